@@ -1,0 +1,74 @@
+"""Purchasing managers' indices (PMI): monthly surveys in which a value above 50 means growth."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from macropanel.functions.columns import present
+from macropanel.functions.numbers import TOLERANCE, is_finite
+from macropanel.functions.periods import month_of_date
+from macropanel.operators.lookups import Members
+from macropanel.plans.cubes.slices import cell_means, known_countries, slice_cube
+from macropanel.sources.tables import read_table
+from macropanel.storage.store import Store
+from macropanel.storage.versions import CsvTable
+
+DATASET = "pmi"
+NEUTRAL_LEVEL = 50
+
+# The standard extract: its three survey indices, its months and the stamp in its name.
+SURVEY_INDICES = "KN.I1;KN.I2;KN.I3"
+TIME_RANGE = "2002M1-2020M12"
+STAMP = "202002"
+
+
+def monthly_survey_rows(cube: DataFrame) -> DataFrame:
+    """The monthly survey rows that have all their keys and a finite value."""
+    rows = slice_cube(cube, DATASET, frequency="M")
+    return rows.where(present("country", "subject", "period") & is_finite("value"))
+
+
+def pmi_series(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    indicators: Members = SURVEY_INDICES,
+    countries: Members | None = None,
+    time_range: str = TIME_RANGE,
+    stamp: str = STAMP,
+) -> DataFrame:
+    """Export the monthly survey indices as CSV under a stamped name and return them read back."""
+    if countries is None:
+        countries = known_countries(spark, input_dir)
+    cube = read_table(spark, input_dir, "cube_observations")
+    rows = slice_cube(
+        cube, DATASET, time_range, frequency="M", subject=indicators, country=countries
+    ).withColumnRenamed("subject", "indicator")
+    export = CsvTable(spark, Store(spark, output_dir).path(f"pmi_series_{stamp}"))
+    return export.replace(cell_means(rows, ["country", "indicator", "frequency"]))
+
+
+def pmi_spells(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find each index's unbroken runs of expansion, contraction or flat months."""
+    excess = F.col("value") - NEUTRAL_LEVEL
+    phase = (
+        F.when(excess > TOLERANCE, "expansion")
+        .when(excess < -TOLERANCE, "contraction")
+        .otherwise("flat")
+    )
+    # Within a run, the month and the count of months in its phase rise in step.
+    in_phase = Window.partitionBy("country", "subject", "phase").orderBy("month")
+    return (
+        monthly_survey_rows(read_table(spark, input_dir, "cube_observations"))
+        .groupBy("country", "subject", F.trunc("period", "month").alias("month"))
+        .agg(F.avg("value").alias("value"))
+        .withColumn("phase", phase)
+        .withColumn("spell", month_of_date("month") - F.row_number().over(in_phase))
+        .groupBy("country", "subject", "phase", "spell")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count("*").cast("int").alias("months"),
+            F.avg("value").alias("mean_value"),
+        )
+        .select("country", "subject", "first_month", "last_month", "phase", "months", "mean_value")
+    )
