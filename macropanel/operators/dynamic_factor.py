@@ -7,7 +7,7 @@ signals profits from the rest. They are learned by expectation-maximisation, in
 runs per location and re-estimation is one aggregation per signal.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.smoothing import smooth_factor
@@ -50,9 +50,11 @@ def _smooth(weighted: DataFrame, persistence: float) -> DataFrame:
     evidence = weighted.groupBy("location", "month").agg(
         F.expr(sums("loading * loading / noise")).alias("precision"),
         F.expr(sums("loading * value / noise")).alias("information"),
+        F.expr("min(if(quarterly, month - 2, month))").alias("covers_from"),
     )
-    # Add the months without readings, and two at the start in case a quarter ends there.
-    previous = F.coalesce(F.lag("month").over(by_month(["location"])), F.col("month") - 3)
+    # Add the months without readings of their own, from the first that any reading covers.
+    start = F.min("covers_from").over(Window.partitionBy("location"))
+    previous = F.coalesce(F.lag("month").over(by_month(["location"])), start - 1)
     every_month = (
         evidence.withColumn("previous", previous)
         .withColumn("filled", F.explode(F.sequence(F.col("previous") + 1, "month")))

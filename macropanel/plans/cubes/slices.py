@@ -36,7 +36,7 @@ def cell_means(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return filled.groupBy("period", *dimensions).agg(F.avg("value").alias("value"))
 
 
-def known_countries(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_country_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The default list of countries: the codes of the country master."""
     return read_table(spark, input_dir, "country_master").select("country_code")
 
@@ -57,7 +57,7 @@ def cube_indicators(
     """
     store = Store(spark, output_dir)
     if countries is None:
-        countries = known_countries(spark, input_dir)
+        countries = read_country_codes(spark, input_dir)
     if subjects is None:
         subjects = read_table(spark, input_dir, "subject_labels").select("subject_code")
     cube = read_table(spark, input_dir, "cube_observations")

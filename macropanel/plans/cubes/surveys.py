@@ -7,7 +7,7 @@ from macropanel.functions.columns import present
 from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.functions.periods import month_of_date
 from macropanel.operators.lookups import Members
-from macropanel.plans.cubes.slices import cell_means, known_countries, slice_cube
+from macropanel.plans.cubes.slices import cell_means, read_country_codes, slice_cube
 from macropanel.sources.tables import read_table
 from macropanel.storage.store import Store
 from macropanel.storage.versions import CsvTable
@@ -38,7 +38,7 @@ def pmi_series(
 ) -> DataFrame:
     """Export the monthly survey indices as CSV under a stamped name and return them read back."""
     if countries is None:
-        countries = known_countries(spark, input_dir)
+        countries = read_country_codes(spark, input_dir)
     cube = read_table(spark, input_dir, "cube_observations")
     rows = slice_cube(
         cube, DATASET, time_range, frequency="M", subject=indicators, country=countries

@@ -33,34 +33,39 @@ EXTRACT_COLUMNS = {
 _BAD_VALUE = "not_a_number"
 
 
-def extract_records(files: DataFrame) -> DataFrame:
-    """Typed records of indicator downloads; malformed ones and bad values have a ``problem``."""
+def with_typed_value(records: DataFrame) -> DataFrame:
+    """Convert the text ``value`` of CSV records; one that is no number becomes a ``problem``."""
     text, number = F.col("value"), parse_decimal(F.col("value"))
     is_bad = text.isNotNull() & number.isNull()
-    return (
-        csv_records(files, EXTRACT_COLUMNS)
-        .drop("header", "fields")
-        .withColumns(
-            {
-                "value": number,
-                "problem": F.coalesce("problem", F.when(is_bad, _BAD_VALUE)),
-                "rejected_text": F.coalesce("rejected_text", F.when(is_bad, text)),
-            }
-        )
+    return records.withColumns(
+        {
+            "value": number,
+            "problem": F.coalesce("problem", F.when(is_bad, _BAD_VALUE)),
+            "rejected_text": F.coalesce("rejected_text", F.when(is_bad, text)),
+        }
     )
 
 
+def well_formed(records: DataFrame) -> DataFrame:
+    """The typed records whose only fault, if any, is their value."""
+    return records.where(F.col("problem").isNull() | (F.col("problem") == _BAD_VALUE))
+
+
+def read_extract_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The typed records of all indicator downloads."""
+    files = read_files(spark, input_dir, "csv_files", EXTRACT_FILES)
+    return with_typed_value(csv_records(files, EXTRACT_COLUMNS).drop("header", "fields"))
+
+
 def indicator_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all indicator downloads as one typed table. A bad value is null and reported."""
     store = Store(spark, output_dir)
-    files = read_files(spark, input_dir, "csv_files", EXTRACT_FILES)
-    with cached(extract_records(files)) as records:
-        whole = records.where(F.col("problem").isNull() | (F.col("problem") == _BAD_VALUE))
+    with cached(read_extract_records(spark, input_dir)) as records:
         return store.publish(
             "indicator_extracts",
-            whole.select("path", "record_no", *EXTRACT_COLUMNS.values()),
+            well_formed(records).select("path", "record_no", *EXTRACT_COLUMNS.values()),
             rejects=rejected(records, *REJECT_COLUMNS),
         )
 
@@ -70,8 +75,7 @@ def indicator_csv_panel(
 ) -> DataFrame:
     """Publish the labelled country panel straight from the downloads and return its cells."""
     store = Store(spark, output_dir)
-    files = read_files(spark, input_dir, "csv_files", EXTRACT_FILES)
-    with cached(extract_records(files)) as records:
+    with cached(read_extract_records(spark, input_dir)) as records:
         panel = store.publish(
             "indicator_extract_panel",
             country_panel(without_rates(accepted(records)), *read_lookups(spark, input_dir)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import present
 from macropanel.operators.lookups import keep_members
 from macropanel.operators.upsert import keep_first, keep_last, stack
-from macropanel.plans.series.inputs import listed_series, read_fetches, read_sheet
+from macropanel.plans.series.inputs import read_listed, read_fetches, read_sheet
 from macropanel.sources.payloads import FETCH_ORDER, REJECT_COLUMNS, parse_metadata
 from macropanel.sources.rejects import accepted, rejected
 from macropanel.storage.scratch import cached, staged
@@ -123,4 +123,4 @@ def series_attribute_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _listed_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     fetches = read_fetches(spark, input_dir, "metadata")
-    return parse_metadata(keep_members(fetches, "series_id", listed_series(spark, input_dir)))
+    return parse_metadata(keep_members(fetches, "series_id", read_listed(spark, input_dir)))

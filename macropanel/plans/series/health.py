@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import present
 from macropanel.operators.lookups import keep_members
 from macropanel.operators.upsert import keep_last, stack
-from macropanel.plans.series.inputs import listed_series, newest_fetches, read_fetches
+from macropanel.plans.series.inputs import read_listed, newest_fetches, read_fetches
 from macropanel.sources.payloads import (
     FETCH_ORDER,
     explode_observations,
@@ -25,7 +25,7 @@ def series_fetch_rejects(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the listed series whose newest fetch of either kind is missing or unusable."""
-    listed = listed_series(spark, input_dir)
+    listed = read_listed(spark, input_dir)
     expected = listed.withColumn("kind", F.explode(F.lit(list(PARSERS))))
 
     def newest_answers(kind: str) -> DataFrame:
@@ -57,7 +57,7 @@ def series_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Age is counted to the day of the last fetch of any series, so the report is reproducible.
     """
-    listed = listed_series(spark, input_dir)
+    listed = read_listed(spark, input_dir)
     fetches = keep_members(read_fetches(spark, input_dir, "observations"), "series_id", listed)
     good = accepted(parse_observations(fetches)).select("series_id", *FETCH_ORDER, "entries")
     newest = staged(keep_last(good, ["series_id"], FETCH_ORDER))

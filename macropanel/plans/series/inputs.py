@@ -18,7 +18,7 @@ def read_sheet(spark: SparkSession, input_dir: str, sheet: str) -> DataFrame:
     return read_table(spark, input_dir, "series_sheets").where(F.col("sheet") == sheet)
 
 
-def listed_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_listed(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distinct ids on the ``codes`` sheet."""
     codes = read_sheet(spark, input_dir, "codes")
     return codes.select("series_id").where(present("series_id")).distinct()

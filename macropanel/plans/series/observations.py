@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.lookups import keep_members
 from macropanel.operators.reshape import panel_cells, pivot_mean
-from macropanel.plans.series.inputs import listed_series, newest_fetches, read_fetches, read_sheet
+from macropanel.plans.series.inputs import read_listed, newest_fetches, read_fetches, read_sheet
 from macropanel.sources.payloads import REJECT_COLUMNS, explode_observations, parse_observations
 from macropanel.sources.rejects import accepted, rejected
 from macropanel.storage.scratch import cached
@@ -32,7 +32,7 @@ def series_observations_refresh(
     pass stale values off as current.
     """
     fetches = read_fetches(spark, input_dir, "observations")
-    newest = keep_members(newest_fetches(fetches), "series_id", listed_series(spark, input_dir))
+    newest = keep_members(newest_fetches(fetches), "series_id", read_listed(spark, input_dir))
     with cached(parse_observations(newest)) as answers:
         return Store(spark, output_dir).publish(
             OBSERVATIONS,

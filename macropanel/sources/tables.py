@@ -45,10 +45,19 @@ def table_path(input_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
-    """Read an input table with its declared schema; with ``missing_ok`` an absent one is empty."""
+    """Read an input table with its declared schema; with ``missing_ok`` an absent one is empty.
+
+    A hand-kept sheet may instead be ``<name>.csv``, with the table's columns as its header.
+    """
     path, reader = table_path(input_dir, name), spark.read.schema(SCHEMAS[name])
-    if missing_ok and not SharedPath(spark, path).exists():
-        return reader.parquet()
+    if not SharedPath(spark, path).exists():
+        sheet = f"{input_dir}/{name}.csv"
+        if SharedPath(spark, sheet).exists():
+            return reader.csv(
+                sheet, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
+            )
+        if missing_ok:
+            return reader.parquet()
     return reader.parquet(path)
 
 

@@ -12,7 +12,7 @@ from macropanel.plans.series.catalog import (
     newest_entries,
     stored_entries,
 )
-from macropanel.plans.series.inputs import listed_series, read_sheet
+from macropanel.plans.series.inputs import read_listed, read_sheet
 from macropanel.plans.series.revisions import dated_values
 from macropanel.sources.payloads import (
     FETCH_ORDER,
@@ -36,7 +36,7 @@ def stream_series_catalog(
 ) -> DataFrame:
     """Keep the catalog of the listed series current as metadata answers arrive."""
     feed = Feed(spark, output_dir, "live_series_catalog", newest_entries)
-    listed = listed_series(spark, input_dir)
+    listed = read_listed(spark, input_dir)
 
     def fold(fetches: DataFrame, number: int) -> None:
         with cached(parse_metadata(keep_members(fetches, "series_id", listed))) as answers:
