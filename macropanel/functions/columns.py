@@ -1,5 +1,6 @@
 """Small building blocks for column expressions."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,6 +14,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, sent to the JVM in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def positions_in(array: str, texts: Iterable[str]) -> Column:
+    """Where each text first occurs in an array column, from 1; 0 if it does not."""
+    return F.transform(text_array(texts), lambda text: F.array_position(array, text).cast("int"))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Conjunction of any number of conditions; true for none."""
     return reduce(operator.and_, conditions, F.lit(True))

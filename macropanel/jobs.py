@@ -13,7 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job: the public functions of ``(spark, input_dir)`` other than the ``read_`` helpers."""
+    """Every job: the public functions of ``(spark, input_dir)`` except the ``read_`` helpers."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -1,12 +1,22 @@
-"""Between Arrow list columns and NumPy, for use inside tasks."""
+"""Handing bounded blocks of rows to NumPy inside tasks."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
 Lists = pa.Array | pa.ChunkedArray
 
 
+def blocks_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for work that costs far more than their bytes suggest.
+
+    Adaptive execution would merge such small partitions into one task; a stated number stays.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).groupBy(*keys)
+
+
 def flatten(lists: Lists) -> np.ndarray:
     """All elements of a list column, end to end."""
     return pc.list_flatten(lists).to_numpy()

@@ -51,7 +51,8 @@ def _fit(points: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
         else:
             model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
             assigned = model.fit(points).transform(points)
-        means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
+        centres = assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features")))
+        means = dict(centres.collect())
         if len(means) == clusters:
             return assigned, np.array([means[cluster].toArray() for cluster in range(clusters)])
     raise RuntimeError(f"no seed gave {clusters} non-empty clusters")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.arrays import densify
+from macropanel.operators.arrays import blocks_by, densify
 from macropanel.operators.timeseries import pack
 
 # A series whose values span no more than this is constant and has no correlation.
@@ -13,7 +13,7 @@ _FLAT = 1e-12
 
 
 def correlate_members(
-    series: DataFrame, members: DataFrame, min_common: int, block_size: int = 128
+    series: DataFrame, members: DataFrame, min_common: int, block_size: int = 256
 ) -> DataFrame:
     """Pearson correlation between the members of each group, over the times that both have.
 
@@ -36,38 +36,39 @@ def correlate_members(
     def correlate(tile: pa.Table) -> pa.Table:
         return _correlate_tile(tile.sort_by("member"), min_common)
 
-    return placed.groupBy("group", "tile").applyInArrow(
+    return blocks_by(placed, "group", "tile").applyInArrow(
         correlate, "group string, first string, second string, common int, correlation double"
     )
 
 
 def _correlate_tile(tile: pa.Table, min_common: int) -> pa.Table:
     values, _ = densify(tile["time"], tile["value"], missing=np.nan)
-    known, block, meets = ~np.isnan(values), tile["block"].to_numpy(), tile["meets"].to_numpy()
-    found = []
-    for first in range(len(values)):
-        later = first + 1 + np.flatnonzero(block[first + 1 :] == meets[first])
-        later = later[(known[later] & known[first]).sum(axis=1) >= min_common]
-        common = known[later] & known[first]
-        own = np.broadcast_to(values[first], common.shape)
-        products = _standardized(own, common) * _standardized(values[later], common)
-        found.append((np.full(len(later), first), later, common.sum(axis=1), products.sum(axis=1)))
-    firsts, seconds, counts, correlations = map(np.concatenate, zip(*found))
+    known, filled = np.isfinite(values).astype(float), np.nan_to_num(values)
+    common = known @ known.T
+    in_tile = tile["meets"].to_numpy()[:, None] == tile["block"].to_numpy()
+    first, second = np.nonzero(np.triu(in_tile & (common >= min_common), 1))
+
+    # Entry [a, b] sums over the times that b has too.
+    sums, squares = filled @ known.T, filled**2 @ known.T
+    with np.errstate(all="ignore"):
+        spread = squares - sums**2 / common
+        pearson = (filled @ filled.T - sums * sums.T / common) / np.sqrt(spread * spread.T)
+    # For a nearly constant series that subtraction loses its digits; such pairs are done again.
+    is_precise = spread > np.maximum(1e-4 * squares, common * _FLAT**2)
+    redo = ~(is_precise & is_precise.T)[first, second]
+    for a, b in zip(first[redo], second[redo]):
+        pearson[a, b] = _careful_pearson(values[[a, b]])
     return pa.table(
         {
-            "group": tile["group"].take(firsts),
-            "first": tile["member"].take(firsts),
-            "second": tile["member"].take(seconds),
-            "common": pa.array(counts, pa.int32()),
-            "correlation": pa.array(correlations, from_pandas=True),
+            "group": tile["group"].take(first),
+            "first": tile["member"].take(first),
+            "second": tile["member"].take(second),
+            "common": common[first, second].astype(np.int32),
+            "correlation": pa.array(pearson[first, second].clip(-1, 1), from_pandas=True),
         }
     )
 
 
-def _standardized(values: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Each row centred and scaled to length 1 over its used entries; NaN if they are constant."""
-    high = values.max(axis=1, where=used, initial=-np.inf, keepdims=True)
-    low = values.min(axis=1, where=used, initial=np.inf, keepdims=True)
-    centred = np.where(used, values - values.mean(axis=1, where=used, keepdims=True), 0.0)
-    length = np.linalg.norm(centred, axis=1, keepdims=True)
-    return centred / np.where(high - low > _FLAT, length, np.nan)
+def _careful_pearson(pair: np.ndarray) -> float:
+    pair = pair[:, np.isfinite(pair).all(axis=0)]
+    return np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).min() > _FLAT else np.nan

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from macropanel.operators.arrays import densify, to_lists
+from macropanel.operators.arrays import blocks_by, densify, to_lists
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
 
@@ -46,7 +46,7 @@ def nearest_profiles(
         return _best_matches(group, group, count)
 
     small = profiles.join(large, "group", "left_anti").select(*_PROFILE)
-    matches = small.groupBy("group").applyInArrow(search_whole, _MATCHES)
+    matches = blocks_by(small, "group").applyInArrow(search_whole, _MATCHES)
     if not large.isEmpty():
         routes = staged(_route(profiles.join(large, "group"), count, reach))
         matches = matches.unionByName(_search_cells(routes, count, cell_size))
@@ -106,12 +106,13 @@ def _every_shard(shards: str) -> Column:
 
 def _cogroup(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasCogroupedOps:
     """Cogroup tables of one origin; renaming gives the right one columns of its own."""
-    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+    return blocks_by(left, *keys).cogroup(blocks_by(right.toDF(*right.columns), *keys))
 
 
 def _compare(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Similarities of all left to all right profiles, where owners differ, and the right matrix."""
-    both = pa.concat_tables([left.select(_PROFILE), right.select(_PROFILE)], promote_options="default")
+    sides = [left.select(_PROFILE), right.select(_PROFILE)]
+    both = pa.concat_tables(sides, promote_options="default")
     matrix, _ = densify(both["months"], both["weights"])
     owners = both["owner"].combine_chunks().dictionary_encode().indices.to_numpy()
     cut = len(left)

@@ -16,7 +16,9 @@ MAX_GROUP_ROWS = 250_000
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
     """Number all rows from 1 without gaps; ``order`` must not have ties.
 
     The rows are sorted into ranges that are numbered separately. Only the size of each range, one

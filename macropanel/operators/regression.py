@@ -36,9 +36,9 @@ def fit_robust_line(
         )
     )
     terms = ["1", *columns]
-    moments = F.expr(f"array({', '.join(f'avg(_w * {a} * {b})' for a, b in product(terms, terms))})")
+    moments = ", ".join(f"avg(_weight * {a} * {b})" for a, b in product(terms, terms))
     for _ in range(passes):
-        sums = plausible.withColumn("_w", weight).agg(moments).first()[0]
+        sums = plausible.withColumn("_weight", weight).selectExpr(f"array({moments})").first()[0]
         gram = np.reshape(sums, (len(terms), len(terms)))
         solution = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1])[0]
         intercept, *slopes = solution.tolist()

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present, quoted
+from macropanel.functions.columns import present, quoted, text_array
 from macropanel.functions.numbers import has_value
 
 # Up to this many labels fit into one generated aggregation, which needs a single shuffle.
@@ -52,7 +52,7 @@ def align(
 
     slots = range(1, len(columns) + 1)
     if len(columns) <= _MAX_INLINE_LABELS:
-        slotted = rows.withColumn("_slot", F.array_position(F.lit(list(columns)), F.col(label)))
+        slotted = rows.withColumn("_slot", F.array_position(text_array(columns), F.col(label)))
         means = [F.expr(mean(f"if(_slot = {slot}, value, NULL)")) for slot in slots]
         panel = slotted.groupBy(*keys).agg(*means)
     else:
@@ -77,12 +77,12 @@ def unpivot(
     Unlike ``DataFrame.unpivot`` this takes columns of mixed types, with any names, or none at all.
     """
     fields = [field for field in wide.schema if field.name not in keys]
-    labels = F.lit([field.metadata.get("label", field.name) for field in fields])
+    labels = text_array(field.metadata.get("label", field.name) for field in fields)
     values = ", ".join(f"CAST({quoted(field.name)} AS {value_type})" for field in fields)
     cells = F.posexplode(F.expr(f"CAST(array({values}) AS array<{value_type}>)"))
     key_columns = [quoted(key) for key in keys]
     return wide.select(*key_columns, cells.alias("_slot", "value")).select(
-        *key_columns, labels.cast("array<string>")[F.col("_slot")].alias(label), "value"
+        *key_columns, labels[F.col("_slot")].alias(label), "value"
     )
 
 

@@ -15,14 +15,28 @@ from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.functions.periods import parse_month
 
 
-def monthly_means(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Average the finite values of facts with complete keys per real ``YYYY-MM`` period."""
+def monthly_means(
+    facts: DataFrame, keys: Sequence[str], partition_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Average the finite values of facts with complete keys per real ``YYYY-MM`` period.
+
+    Keys outweigh values by far, so rows are aggregated, shuffled and sorted as years of twelve
+    means and only then cut into months. The result is partitioned for windows over each series or,
+    with ``partition_by``, over some of the keys.
+    """
+    means = ", ".join(f"avg(value) FILTER (WHERE place = {place})" for place in range(12))
     return (
         facts.where(present(*keys) & is_finite("value"))
         .select(*keys, "value", computed_once(parse_month(F.col("period"))).alias("month"))
         .where(present("month"))
-        .groupBy(*keys, "month")
-        .agg(F.avg("value").alias("value"))
+        .withColumn("place", F.col("month") % 12)
+        .groupBy(*keys, F.expr("month - place AS january"))
+        .agg(F.expr(f"array({means}) AS means"))
+        .repartition(*(partition_by or keys))
+        .sortWithinPartitions(*keys, "january")
+        .selectExpr(*keys, "january", "posexplode(means) AS (place, value)")
+        .where(present("value"))
+        .selectExpr(*keys, "january + place AS month", "value")
     )
 
 
@@ -105,6 +119,37 @@ def adjust_seasonally(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def turning_points(series: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The alternating peaks and troughs of each series, after Bry and Boschan.
+
+    A turn is the first extreme among the ``reach`` months on both sides, the outermost of which
+    must have values. Of several turns of one kind in a row, the most extreme stands.
+    """
+    window, month, value = by_month(keys), F.col("month"), F.col("value")
+    before, after = window.rangeBetween(-reach, -1), window.rangeBetween(1, reach)
+    is_inside = F.max(month).over(after) - F.min(month).over(before) == 2 * reach
+    is_peak = (value > F.max(value).over(before)) & (value >= F.max(value).over(after))
+    is_trough = (value < F.min(value).over(before)) & (value <= F.min(value).over(after))
+    sign, turn = F.col("sign"), F.struct(month, value)
+    return (
+        series.withColumn("sign", F.when(is_inside, is_peak.cast("int") - is_trough.cast("int")))
+        .where(sign != 0)
+        .withColumn("reverses", sign != F.lag(sign).over(window))
+        .withColumn("run", F.count_if("reverses").over(window))
+        .groupBy(*keys, "run", "sign")
+        .agg(F.max_by(turn, F.struct(sign * value, -month)).alias("turn"))
+        .select(*keys, sign, "turn.*")
+        .select(
+            *keys,
+            month,
+            F.when(sign > 0, "peak").otherwise("trough").alias("turn"),
+            value,
+            (month - F.lag(month).over(window)).alias("months_since_turn"),
+            (value - F.lag(value).over(window)).alias("change_since_turn"),
+        )
+    )
+
+
 def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """One row per series, with each column as an array ordered by the first, its time."""
     points = F.sort_array(F.collect_list(F.struct(*columns))).alias("points")
@@ -118,13 +163,14 @@ def unit_profiles(series: DataFrame, keys: Sequence[str], min_months: int) -> Da
 
     Short and constant series have no shape to compare and are left out.
     """
+    squares = F.transform("value", lambda value: value * value)
     return (
         pack(series, keys, "month", "value")
         .where(F.size("value") >= min_months)
         .where(F.array_max("value") - F.array_min("value") > TOLERANCE)
         .withColumn("mean", computed_once(_array_sum(F.col("value")) / F.size("value")))
         .withColumn("value", F.transform("value", lambda value: value - F.col("mean")))
-        .withColumn("norm", computed_once(F.sqrt(_array_sum(F.transform("value", lambda x: x * x)))))
+        .withColumn("norm", computed_once(F.sqrt(_array_sum(squares))))
         .select(
             *keys,
             F.col("month").alias("months"),

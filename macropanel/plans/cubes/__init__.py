@@ -1 +1 @@
-"""Statistical cubes in long form: slices, survey indices and upkeep."""
+"""Statistical cubes in long form: slices, PMI series and upkeep."""

@@ -1,4 +1,4 @@
-"""Purchasing managers' indices (PMI): monthly surveys in which a value above 50 means growth."""
+"""Purchasing managers' indices (PMI): monthly polls in which a value above 50 means growth."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,14 +15,14 @@ from macropanel.storage.versions import CsvTable
 DATASET = "pmi"
 NEUTRAL_LEVEL = 50
 
-# The standard extract: its three survey indices, its months and the stamp in its name.
-SURVEY_INDICES = "KN.I1;KN.I2;KN.I3"
+# The standard extract: its three PMI series, its months and the stamp in its name.
+INDICES = "KN.I1;KN.I2;KN.I3"
 TIME_RANGE = "2002M1-2020M12"
 STAMP = "202002"
 
 
-def monthly_survey_rows(cube: DataFrame) -> DataFrame:
-    """The monthly survey rows that have all their keys and a finite value."""
+def monthly_pmi_rows(cube: DataFrame) -> DataFrame:
+    """The monthly PMI rows that have all their keys and a finite value."""
     rows = slice_cube(cube, DATASET, frequency="M")
     return rows.where(present("country", "subject", "period") & is_finite("value"))
 
@@ -31,12 +31,12 @@ def pmi_series(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    indicators: Members = SURVEY_INDICES,
+    indicators: Members = INDICES,
     countries: Members | None = None,
     time_range: str = TIME_RANGE,
     stamp: str = STAMP,
 ) -> DataFrame:
-    """Export the monthly survey indices as CSV under a stamped name and return them read back."""
+    """Export the monthly PMI series as CSV under a stamped name and return them read back."""
     if countries is None:
         countries = read_country_codes(spark, input_dir)
     cube = read_table(spark, input_dir, "cube_observations")
@@ -58,7 +58,7 @@ def pmi_spells(spark: SparkSession, input_dir: str) -> DataFrame:
     # Within a run, the month and the count of months in its phase rise in step.
     in_phase = Window.partitionBy("country", "subject", "phase").orderBy("month")
     return (
-        monthly_survey_rows(read_table(spark, input_dir, "cube_observations"))
+        monthly_pmi_rows(read_table(spark, input_dir, "cube_observations"))
         .groupBy("country", "subject", F.trunc("period", "month").alias("month"))
         .agg(F.avg("value").alias("value"))
         .withColumn("phase", phase)

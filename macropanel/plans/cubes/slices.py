@@ -9,6 +9,7 @@ from macropanel.functions.columns import present
 from macropanel.functions.numbers import has_value
 from macropanel.functions.periods import month_range
 from macropanel.operators.lookups import Members, keep_members, member_table
+from macropanel.operators.reshape import unpivot
 from macropanel.sources.tables import read_table
 from macropanel.storage.store import Store
 
@@ -36,6 +37,21 @@ def cell_means(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return filled.groupBy("period", *dimensions).agg(F.avg("value").alias("value"))
 
 
+def wide_slice_to_long(
+    wide: DataFrame, dimensions: Sequence[str], rows: Sequence[str] = ()
+) -> DataFrame:
+    """Turn a cube extract with a column per series into ``cell_means``.
+
+    Besides ``period`` and the dimensions in ``rows``, each column is named by its members of
+    ``dimensions`` with semicolons between them, such as ``KOR;PRDIND;M``.
+    """
+    members = F.split("series", ";")
+    cells = unpivot(wide, ["period", *rows], "series").withColumns(
+        {dimension: F.get(members, index) for index, dimension in enumerate(dimensions)}
+    )
+    return cell_means(cells, [*rows, *dimensions])
+
+
 def read_country_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The default list of countries: the codes of the country master."""
     return read_table(spark, input_dir, "country_master").select("country_code")

@@ -74,8 +74,8 @@ WITH monthly AS (
         AND period IS NOT NULL AND isfinite(value)
     GROUP BY country, subject, start
 ), turns AS (
-    SELECT *, if(lag(phase) OVER w = phase AND datediff('month', lag(start) OVER w, start) = 1, 0, 1)
-        AS turn
+    SELECT *, if(lag(phase) OVER w = phase
+        AND datediff('month', lag(start) OVER w, start) = 1, 0, 1) AS turn
     FROM monthly WINDOW w AS (PARTITION BY country, subject ORDER BY start)
 )
 SELECT country, subject, min(start) AS first_month, max(start) AS last_month, phase,

@@ -11,6 +11,7 @@ from macropanel.operators.lookups import lookup
 from macropanel.operators.upsert import keep_last
 from macropanel.sources.tables import read_table
 from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
 SERIES = ["dataset", "country", "subject", "measure"]
@@ -38,19 +39,24 @@ def apply_loads(means: IncrementalTable, cube: DataFrame, before: int) -> None:
     usable = present("country", "subject", "frequency", "period") & is_finite("value")
     loads = cube.where(usable & (F.col("loaded_at") < _moment(before)))
     applied = means.last_number()
-    if applied is not None:
-        loads = loads.where(F.col("loaded_at") >= _moment(applied))
-    added = loads.groupBy(*CELL).agg(F.sum("value").alias("added"), F.count("*").alias("new_rows"))
-    nothing = added.selectExpr(*CELL, "added AS value", "added AS total", "new_rows AS rows")
-    published = means.read(nothing.schema).select(*nothing.columns)
-    changed = lookup(added, published, CELL).selectExpr(
+    if applied is None:
+        cells = _sum_loads(loads).selectExpr("*", "0D AS total", "0L AS rows")
+    elif applied < before:
+        # Staging gives the increment a known size; if it is small, the table is not shuffled.
+        added = staged(_sum_loads(loads.where(F.col("loaded_at") >= _moment(applied))))
+        touched = lookup(means.read().select(*CELL, "total", "rows"), added, CELL, "left_semi")
+        cells = lookup(added, touched.hint("merge"), CELL).fillna(0, ["total", "rows"])
+    else:
+        return
+    changed = cells.selectExpr(
         *CELL,
-        "value AS old_value",
+        "(total + added) / (rows + new_rows) AS value",
+        "total + added AS total",
+        "rows + new_rows AS rows",
+        "try_divide(total, rows) AS old_value",
         "new_rows",
-        "coalesce(total, 0) + added AS total",
-        "coalesce(rows, 0) + new_rows AS rows",
     )
-    means.apply(changed.withColumn("value", F.col("total") / F.col("rows")), before)
+    means.apply(changed, before)
 
 
 def cube_incremental_refresh(
@@ -98,6 +104,10 @@ def cube_frequency_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _sum_loads(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(*CELL).agg(F.sum("value").alias("added"), F.count("*").alias("new_rows"))
+
+
 def _microseconds(moment: datetime) -> int:
     return (moment - _EPOCH) // datetime.resolution
 

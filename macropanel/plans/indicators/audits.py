@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
+from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import has_value, is_finite
 from macropanel.operators.lookups import lookup
 from macropanel.operators.upsert import stack
@@ -55,14 +55,21 @@ def panel_loss_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def averaged_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the panel cells whose mean hides different values, and how many codes went in."""
+    """Show the panel cells whose mean hides different values, and how many codes went in.
+
+    Distinct counts triple the rows of an aggregation, so a cheap pass over hashed cells first finds
+    the few that need them. A hash collision only adds a suspect, which the exact pass then clears.
+    """
+    cell = ["source_file", "location", "period", "indicator"]
     facts = read_table(spark, input_dir, "indicator_facts").where(
         present("location", "period") & is_finite("value")
     )
     labels = read_table(spark, input_dir, "subject_labels").where(present("indicator")).distinct()
+    paired = lookup(facts, labels, ["subject_code"], "inner").withColumn("hash", F.xxhash64(*cell))
+    hashes = paired.groupBy("hash").agg(F.expr("min(value) < max(value) AS is_suspect"))
     return (
-        lookup(facts, labels, ["subject_code"], "inner")
-        .groupBy("source_file", "location", "period", "indicator")
+        paired.join(hashes.where("is_suspect"), "hash", "left_semi")
+        .groupBy(*cell)
         .agg(
             F.count("*").alias("facts"),
             F.count_distinct("subject_code").alias("codes"),
@@ -94,12 +101,14 @@ def approx_series_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     Only fixed-size sketches are shuffled, and the total is the union of the files' sketches.
     """
     counted = {"locations": CELL[:1], "series": CELL[:3], "cells": CELL}
-    sketches = [
-        F.hll_sketch_agg(F.when(present(*CELL), F.xxhash64(*columns)), _SKETCH_BITS).alias(name)
-        for name, columns in counted.items()
-    ]
-    facts = read_table(spark, input_dir, "indicator_facts")
-    per_file = facts.groupBy("source_file").agg(F.count("*").alias("facts"), *sketches)
+    hashes = F.struct(*(F.xxhash64(*columns).alias(name) for name, columns in counted.items()))
+    sketches = [F.hll_sketch_agg(f"hashes.{name}", _SKETCH_BITS).alias(name) for name in counted]
+    per_file = (
+        read_table(spark, input_dir, "indicator_facts")
+        .select("source_file", computed_once(F.when(present(*CELL), hashes)).alias("hashes"))
+        .groupBy("source_file")
+        .agg(F.count("*").alias("facts"), *sketches)
+    )
     total = per_file.agg(
         F.coalesce(F.sum("facts"), F.lit(0)).alias("facts"),
         *(F.hll_union_agg(name).alias(name) for name in counted),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import TOLERANCE, finite_or_null, nan_to_null
+from macropanel.functions.columns import text_array
+from macropanel.functions.numbers import TOLERANCE, finite_or_null, is_finite, nan_to_null
 from macropanel.functions.text import matches_path
 from macropanel.operators.upsert import stack
 from macropanel.sources.tables import read_table
@@ -45,7 +46,7 @@ def merge_releases(history: VersionedTable, facts: DataFrame) -> DataFrame:
         .agg(F.avg(finite_or_null(F.col("value"))).alias("value"), F.lit(1).alias("releases"))
     )
     # Comparing release numbers in place of names keeps this a hash aggregation.
-    by_number = F.lit(names).cast("array<string>")
+    by_number = text_array(names)
     numbered = stack(cells, history.read(cells.schema)).withColumn(
         "number", F.array_position(by_number, F.col("source_file")).cast("int")
     )
@@ -89,6 +90,35 @@ def leading_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.select(*CELL, status.alias("status"), old, new).where("status IS NOT NULL")
 
 
+def leading_revision_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell per subject how far first published values have moved by the latest release.
+
+    Only cells with a value in at least two releases count. A mean revision far from zero means
+    that first estimates are biased; the mean absolute revision says how far to trust them.
+    """
+    facts, revision = read_table(spark, input_dir, "indicator_facts"), F.col("revision")
+    names = release_names(facts)
+    return (
+        facts.where(F.col("source_file").isin(names) & is_finite("value"))
+        .groupBy(*CELL, F.array_position(text_array(names), F.col("source_file")).alias("number"))
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("releases"),
+            (F.max_by("value", "number") - F.min_by("value", "number")).alias("revision"),
+        )
+        .where(F.col("releases") > 1)
+        .groupBy("subject_code")
+        .agg(
+            F.count("*").alias("cells"),
+            F.count_if(F.abs(revision) > TOLERANCE).alias("revised"),
+            F.avg(revision).alias("mean_revision"),
+            F.avg(F.abs(revision)).alias("mean_absolute_revision"),
+            F.max(F.abs(revision)).alias("largest_revision"),
+        )
+    )
+
+
 def snapshot_recovery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

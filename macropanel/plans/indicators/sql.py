@@ -124,7 +124,7 @@ FROM missing m
 """
 
 PANEL_LOSS_AUDIT = """
-WITH judged AS (
+WITH outcomes AS (
     SELECT source_file, CASE
         WHEN source_file LIKE 'leading/%' AND unit = 'Percentage' THEN 'percentage'
         WHEN value IS NULL OR isnan(value) THEN 'no_value'
@@ -140,7 +140,7 @@ WITH judged AS (
 )
 SELECT source_file, outcome, count(*) AS facts,
     count(*) / sum(count(*)) OVER (PARTITION BY source_file) AS share
-FROM judged GROUP BY source_file, outcome
+FROM outcomes GROUP BY source_file, outcome
 """
 
 AVERAGED_CELL_CONFLICTS = """
@@ -177,6 +177,17 @@ FULL JOIN (FROM cells WHERE source_file = {NEWEST_RELEASE}) n USING (cell)
 WHERE status IS NOT NULL
 """
 
+LEADING_REVISION_STATISTICS = f"""
+SELECT subject_code, count(*) AS cells, count(*) FILTER (abs(revision) > 1e-9) AS revised,
+    avg(revision) AS mean_revision, avg(abs(revision)) AS mean_absolute_revision,
+    max(abs(revision)) AS largest_revision
+FROM (
+    SELECT subject_code, arg_max(value, source_file) - arg_min(value, source_file) AS revision
+    FROM {_RELEASE_CELLS} WHERE value IS NOT NULL
+    GROUP BY location, subject_code, measure, period HAVING count(*) > 1)
+GROUP BY ALL
+"""
+
 SNAPSHOT_RECOVERY = f"""
 SELECT if(source_file = {NEWEST_RELEASE}, 'after_restart', 'after_stop') AS stage,
     source_file, location, subject_code, measure, period, if(isnan(value), NULL, value) AS value

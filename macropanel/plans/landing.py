@@ -15,13 +15,13 @@ from macropanel.plans.indicators.downloads import (
 )
 from macropanel.plans.indicators.releases import RELEASE_FILES
 from macropanel.plans.monitor.files import MONITOR_FILES
-from macropanel.sources.folders import list_files, read_csv
+from macropanel.sources.folders import list_files, newest_file, read_csv
 from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_table, table_path
 from macropanel.storage.scratch import cached
 
-# Downloads of any size, which are split among tasks and stored record by record.
-FACT_FILES = (RELEASE_FILES, "short_term/*.csv")
+# Releases and short-term files may be of any size: they are split among tasks and stored as facts.
+SHORT_TERM_FILES = "short_term/*.csv"
 FACT_COLUMNS = {**EXTRACT_COLUMNS, "Measure": "measure"}
 
 # Downloads that are stored whole, by the table that they go to.
@@ -37,30 +37,30 @@ DOCUMENT_FILES = {
 }
 
 
-def land_downloads(spark: SparkSession, downloads_dir: str, input_dir: str) -> None:
+def land_downloads(
+    spark: SparkSession, downloads_dir: str, input_dir: str, newest_release_only: bool = False
+) -> None:
     """Append the downloads whose paths are not yet in the input tables, as new Parquet files.
 
-    Bad records of indicator files go to the table ``indicator_rejects`` beside the others.
+    Bad records of indicator files go to the table ``indicator_rejects`` beside the others. The
+    leading panel needs only the newest release; older ones serve the analysis of revisions.
     """
     for table, patterns in DOCUMENT_FILES.items():
         known = read_table(spark, input_dir, table, missing_ok=True)
         files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in patterns))
         _append(files.join(known, "path", "left_anti").to(known.schema), input_dir, table)
 
+    releases = list_files(spark, downloads_dir, RELEASE_FILES)
+    if newest_release_only:
+        releases = releases.where(F.col("path") == newest_file(spark, downloads_dir, RELEASE_FILES))
+    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_FILES)).select("path")
     facts = read_table(spark, input_dir, "indicator_facts", missing_ok=True)
-    files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in FACT_FILES))
-    new_files = files.select("path").subtract(facts.select("source_file").distinct())
-    for (name,) in new_files.collect():
-        with cached(fact_records(spark, downloads_dir, name)) as records:
-            rejects = rejected(records, "source_file", "problem", "rejected_text")
-            _append(rejects, input_dir, "indicator_rejects")
-            _append(well_formed(records).select(*facts.columns), input_dir, "indicator_facts")
-
-
-def fact_records(spark: SparkSession, downloads_dir: str, name: str) -> DataFrame:
-    """The typed records of one indicator file, tagged with its name."""
-    records = read_csv(spark, f"{downloads_dir}/{name}", FACT_COLUMNS)
-    return with_typed_value(records).withColumn("source_file", F.lit(name))
+    new_files = files.subtract(facts.select("source_file").distinct()).collect()
+    texts = read_csv(spark, downloads_dir, [file.path for file in new_files], FACT_COLUMNS)
+    with cached(with_typed_value(texts).withColumnRenamed("path", "source_file")) as records:
+        rejects = rejected(records, "source_file", "problem", "rejected_text")
+        _append(rejects, input_dir, "indicator_rejects")
+        _append(well_formed(records).select(*facts.columns), input_dir, "indicator_facts")
 
 
 def _append(rows: DataFrame, input_dir: str, table: str) -> None:

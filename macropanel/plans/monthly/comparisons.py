@@ -27,9 +27,9 @@ def leading_and_output(facts: DataFrame) -> DataFrame:
     subject = F.col("subject_code")
     is_leading = in_newest_release(facts) & (subject == LEADING_INDEX)
     is_output = (F.col("source_file") == PRODUCTION_FILE) & (subject == INDUSTRIAL_OUTPUT)
+    both = levels(facts).where(is_leading | is_output)
     return (
-        monthly_means(levels(facts).where(is_leading | is_output), ["location", "subject_code"])
-        .repartition("location")
+        monthly_means(both, ["location", "subject_code"], partition_by=["location"])
         .groupBy("location", "month")
         .agg(
             F.max(F.when(subject == LEADING_INDEX, F.col("value"))).alias("leading"),

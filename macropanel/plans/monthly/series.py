@@ -56,6 +56,28 @@ def indicator_rebase(spark: SparkSession, input_dir: str, base_year: int = 2019)
     return with_period(monthly_means(indices, SERIES).withColumn("rebased", rebased))
 
 
+def monthly_series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how far each series reaches, how complete it is and how far it trails its file.
+
+    A series that is many months behind has been discontinued or recoded, and would leave a hole at
+    the recent end of every panel.
+    """
+    extents = (
+        read_monthly_series(spark, input_dir)
+        .groupBy(*SERIES)
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"), F.count("*").alias("n"))
+    )
+    first, last = F.col("first"), F.col("last")
+    edges = extents.groupBy("source_file").agg(F.max(last).alias("edge"))
+    return extents.join(edges, "source_file").select(
+        *SERIES,
+        month_label(first).alias("first_period"),
+        month_label(last).alias("last_period"),
+        (F.col("n") / (last - first + 1)).alias("completeness"),
+        (F.col("edge") - last).alias("months_behind"),
+    )
+
+
 def monthly_series_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the runs of missing months inside every series."""
     gaps = find_gaps(read_monthly_series(spark, input_dir), SERIES)

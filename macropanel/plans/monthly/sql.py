@@ -39,6 +39,13 @@ SELECT {_KEYS}, period, value, 100 * value / base AS rebased
 FROM monthly LEFT JOIN bases USING (series)
 """
 
+MONTHLY_SERIES_COVERAGE = f"""
+SELECT {_KEYS}, min(period) AS first_period, max(period) AS last_period,
+    count(*) / (max(t) - min(t) + 1) AS completeness,
+    max(max(t)) OVER (PARTITION BY source_file) - max(t) AS months_behind
+FROM ({MONTHLY_VALUES}) GROUP BY {_KEYS}
+"""
+
 _CALENDAR = """
 SELECT * FROM (
     SELECT source_file, location, subject_code, measure, series,
@@ -131,3 +138,42 @@ WHERE y.source_file = 'short_term/production.csv' AND y.subject_code = 'PRDIND'
     AND x.source_file = {NEWEST_RELEASE} AND x.subject_code = 'LDXAMP'
 GROUP BY ALL HAVING count(*) >= 24
 """
+
+_LEADING_INDEX = f"""
+SELECT location, period, t, round(value, 9) AS value FROM ({MONTHLY_VALUES})
+WHERE source_file = {NEWEST_RELEASE} AND subject_code = 'LDXAMP' AND measure = 'Level'
+"""
+
+CYCLE_TURNING_POINTS = f"""
+WITH monthly AS ({_LEADING_INDEX}), candidates AS (
+    SELECT m.*, CASE
+        WHEN bool_and(m.value > n.value OR (m.value = n.value AND m.t <= n.t)) THEN 'peak'
+        WHEN bool_and(m.value < n.value OR (m.value = n.value AND m.t <= n.t)) THEN 'trough'
+        END AS turn
+    FROM monthly m JOIN monthly n ON m.location = n.location AND abs(m.t - n.t) <= 6
+    GROUP BY ALL HAVING min(n.t) = m.t - 6 AND max(n.t) = m.t + 6
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY location ORDER BY t)
+        - row_number() OVER (PARTITION BY location, turn ORDER BY t) AS run
+    FROM candidates WHERE turn IS NOT NULL
+), turns AS (
+    FROM runs QUALIFY row_number() OVER (
+        PARTITION BY location, turn, run ORDER BY if(turn = 'peak', -value, value), t) = 1
+)
+SELECT location, period, turn, value, t - lag(t) OVER w AS months_since_turn,
+    value - lag(value) OVER w AS change_since_turn
+FROM turns WINDOW w AS (PARTITION BY location ORDER BY t)
+"""
+
+CYCLE_PHASE_BY_REGION = f"""
+WITH monthly AS ({_LEADING_INDEX})
+SELECT region, m.period, count(*) AS locations,
+    avg((m.value >= 100 AND m.value > p.value)::INTEGER) AS expansion,
+    avg((m.value >= 100 AND m.value <= p.value)::INTEGER) AS downturn,
+    avg((m.value < 100 AND m.value <= p.value)::INTEGER) AS slowdown,
+    avg((m.value < 100 AND m.value > p.value)::INTEGER) AS recovery
+FROM monthly m
+JOIN monthly p ON p.location = m.location AND p.t = m.t - 3
+JOIN (SELECT DISTINCT country_code, region FROM country_master) ON country_code = m.location
+WHERE region IS NOT NULL GROUP BY ALL
+"""

@@ -1,6 +1,7 @@
 """What the jobs across sources return, as DuckDB SQL over the input tables."""
 
 from macropanel.functions.sql import price
+from macropanel.plans.indicators.sql import IS_SHORT_TERM
 
 ALL_SOURCES_LONG = f"""
 SELECT origin, dataset, location, series, measure, unit, frequency, period, value
@@ -19,6 +20,25 @@ FROM (
 WHERE period IS NOT NULL AND isfinite(value)
 """
 
+CUBE_DOWNLOAD_COMPARE = f"""
+SELECT location, subject_code, count(*) - count(c) AS only_download,
+    count(*) - count(d) AS only_cube, count(c + d) AS shared,
+    count(*) FILTER (abs(c - d) - 0.01 * abs(d) > 1e-9) AS differing
+FROM (
+    SELECT location, subject_code, period, avg(value) AS d FROM indicator_facts
+    WHERE {IS_SHORT_TERM} AND measure = 'Level' AND isfinite(value)
+        AND regexp_full_match(period, '[0-9]{{4}}-(0[1-9]|1[0-2])') AND period >= '0001'
+    GROUP BY ALL
+) FULL JOIN (
+    SELECT country AS location, subject AS subject_code, strftime(period, '%Y-%m') AS period,
+        avg(value) AS c
+    FROM cube_observations
+    WHERE dataset = 'short_term' AND measure = 'ST' AND frequency = 'M' AND isfinite(value)
+    GROUP BY ALL
+) USING (location, subject_code, period)
+WHERE location || subject_code || period IS NOT NULL GROUP BY ALL
+"""
+
 LOOKUP_KEY_CONFLICTS = """
 WITH curated AS (SELECT * EXCLUDE (row_id, seq) FROM series_sheets WHERE sheet = 'curated')
 SELECT lookup, key_value, count(*) AS row_count, count(DISTINCT content) AS variants,

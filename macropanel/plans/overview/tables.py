@@ -1,4 +1,4 @@
-"""The fact tables as one, and the lookup tables side by side."""
+"""The fact tables stacked and compared, and the lookup tables checked together."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
-from macropanel.functions.numbers import is_finite, parse_price
+from macropanel.functions.numbers import TOLERANCE, is_finite, parse_price
+from macropanel.functions.periods import month_of_date, parse_month
 from macropanel.operators.upsert import stack
+from macropanel.plans.cubes.slices import slice_cube
+from macropanel.plans.indicators.panels import SHORT_TERM_FILES
+from macropanel.plans.monthly.comparisons import levels
 from macropanel.plans.series.inputs import read_sheet
 from macropanel.sources.tables import read_table
 from macropanel.storage.store import Store
@@ -32,6 +36,41 @@ def all_sources_long(
     return table.read()
 
 
+def cube_download_compare(
+    spark: SparkSession, input_dir: str, agreement: float = 0.01
+) -> DataFrame:
+    """Compare the monthly levels that arrive both as CSV downloads and through the cube.
+
+    Per location and subject, this counts the months that only one route has, and the shared months
+    whose values differ by more than the share ``agreement`` of the downloaded one.
+    """
+    series = ["location", "subject_code"]
+    facts = levels(read_table(spark, input_dir, "indicator_facts"))
+    downloads = facts.where(F.col("source_file").isin(*SHORT_TERM_FILES) & is_finite("value"))
+    cube = read_table(spark, input_dir, "cube_observations").where(is_finite("value"))
+    both = stack(
+        downloads.select(*series, parse_month(F.col("period")), "value").toDF(
+            *series, "month", "download"
+        ),
+        slice_cube(cube, "short_term", measure="ST", frequency="M")
+        .select("country", "subject", month_of_date("period"), "value")
+        .toDF(*series, "month", "cube"),
+    )
+    excess = F.abs(F.col("cube") - F.col("download")) - agreement * F.abs("download")
+    return (
+        both.groupBy(*series, "month")
+        .agg(F.avg("download").alias("download"), F.avg("cube").alias("cube"))
+        .where(present(*series, "month"))
+        .groupBy(*series)
+        .agg(
+            F.count_if(~present("cube")).alias("only_download"),
+            F.count_if(~present("download")).alias("only_cube"),
+            F.count(excess).alias("shared"),
+            F.count_if(excess > TOLERANCE).alias("differing"),
+        )
+    )
+
+
 def lookup_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find repeated keys in the hand-kept lookups, before they multiply or merge facts."""
     keys = {

@@ -11,7 +11,7 @@ from macropanel.operators.asof import best_known_join
 from macropanel.operators.correlation import correlate_members
 from macropanel.operators.ranking import number_within
 from macropanel.operators.reshape import align
-from macropanel.plans.cubes.surveys import monthly_survey_rows
+from macropanel.plans.cubes.pmi import monthly_pmi_rows
 from macropanel.plans.prices.history import history_table, price_history_update
 from macropanel.plans.prices.quotes import read_quotes, with_returns
 from macropanel.sources.tables import read_table
@@ -79,8 +79,8 @@ def price_indicator_asof(spark: SparkSession, input_dir: str, subject: str = "KN
     revision of an old month does not displace a newer month.
     """
     quotes = read_quotes(spark, input_dir).join(read_watch_lists(spark, input_dir), "instrument")
-    surveys = monthly_survey_rows(read_table(spark, input_dir, "cube_observations"))
-    readings = surveys.where(F.col("subject") == subject).select(
+    indices = monthly_pmi_rows(read_table(spark, input_dir, "cube_observations"))
+    readings = indices.where(F.col("subject") == subject).select(
         F.col("country").alias("market"),
         F.date_add(F.col("loaded_at").cast("date"), 1).alias("trade_date"),
         F.struct("period", "loaded_at", "value").alias("pmi"),

@@ -56,8 +56,8 @@ def price_page_cells(
     tables = extract_tables(pages, container_id).where(table_problem().isNull())
     return (
         table_rows(tables)
-        .select("page_id", "row_idx", "headers", F.posexplode("row").alias("index", "text"))
-        .selectExpr("page_id", "row_idx", "index + 1 AS col_idx", "headers[index] AS header", "text")
+        .select("page_id", "row_idx", "headers", F.posexplode("row").alias("slot", "text"))
+        .selectExpr("page_id", "row_idx", "slot + 1 AS col_idx", "headers[slot] AS header", "text")
     )
 
 

@@ -6,7 +6,7 @@ Windows here run after deduplication, when an instrument has at most one row per
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
+from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import parse_percent, parse_price, parse_volume
 from macropanel.functions.periods import month_label, month_of_date, parse_korean_date
 from macropanel.plans.prices.history import PRICES
@@ -53,6 +53,25 @@ def price_quotes_typed(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def price_bar_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the saved rows whose prices contradict each other, a sign of shifted page columns."""
+    close, opening, high, low = (F.col(f"bar.{name}") for name in PRICES)
+    rules = {
+        "not_positive": F.least(close, opening, high, low) <= 0,
+        "high_below_low": high < low,
+        "close_outside_range": ~close.between(low, high),
+        "open_outside_range": ~opening.between(low, high),
+    }
+    bar = F.struct(*(parse_price(F.col(name)).alias(name) for name in PRICES))
+    broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+    return (
+        read_table(spark, input_dir, "price_history")
+        .withColumn("bar", computed_once(bar))
+        .select("row_id", "instrument", "period", F.explode(broken).alias("rule"), "bar.*")
+        .where(present("rule"))
+    )
+
+
 def price_text_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per instrument and price field the nulls, thousands commas and non-numbers."""
     text = F.col("text")
@@ -115,5 +134,5 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
 
 def price_monthly_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     """Condense daily closes to months, so that they can sit beside monthly indicators."""
-    bars = monthly_bars(read_quotes(spark, input_dir))
-    return bars.withColumn("month", month_label(F.col("month"))).withColumnRenamed("month", "period")
+    bars = monthly_bars(read_quotes(spark, input_dir)).withColumnRenamed("month", "period")
+    return bars.withColumn("period", month_label(F.col("period")))

@@ -49,6 +49,22 @@ SELECT * EXCLUDE given,
 FROM typed
 """
 
+PRICE_BAR_VIOLATIONS = f"""
+SELECT row_id, instrument, period, rule, c AS close_price, o AS open_price, h AS high_price,
+    l AS low_price
+FROM (
+    SELECT *, {price("close_price")} AS c, {price("open_price")} AS o,
+        {price("high_price")} AS h, {price("low_price")} AS l,
+        unnest(['not_positive', 'high_below_low', 'close_outside_range', 'open_outside_range'])
+            AS rule
+    FROM price_history)
+WHERE CASE rule
+    WHEN 'not_positive' THEN c <= 0 OR o <= 0 OR h <= 0 OR l <= 0
+    WHEN 'high_below_low' THEN h < l
+    WHEN 'close_outside_range' THEN c < l OR c > h
+    ELSE o < l OR o > h END
+"""
+
 PRICE_TEXT_PROFILE = f"""
 SELECT instrument, field, count(*) AS total, count(*) - count(text) AS null_values,
     count(*) FILTER (text LIKE '%,%') AS with_comma,
@@ -69,8 +85,9 @@ FROM {_RETURNS} WINDOW recent AS (PARTITION BY instrument ORDER BY trade_date RO
 
 PRICE_FORWARD_FILL = f"""
 WITH quotes AS (FROM {QUOTES}), days AS (
-    SELECT instrument, unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
-        AS calendar_date
+    SELECT instrument,
+        unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
+            AS calendar_date
     FROM quotes GROUP BY instrument
 )
 SELECT d.*, close_value, (calendar_date - trade_date)::INTEGER AS stale_days
@@ -100,7 +117,8 @@ LEFT JOIN (
         AND period IS NOT NULL AND isfinite(value)
 ) ON country = market AND loaded_at < trade_date
 QUALIFY row_number() OVER (
-    PARTITION BY instrument, market, trade_date ORDER BY period DESC, loaded_at DESC, value DESC) = 1
+    PARTITION BY instrument, market, trade_date
+    ORDER BY period DESC, loaded_at DESC, value DESC) = 1
 """
 
 MARKET_CORRELATIONS = f"""

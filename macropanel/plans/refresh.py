@@ -14,8 +14,8 @@ from macropanel.plans.catalogs.countries import country_dimension
 from macropanel.plans.catalogs.topics import indicator_topics
 from macropanel.plans.commodities.index_files import commodity_index_panel
 from macropanel.plans.commodities.price_boards import commodity_price_panel
+from macropanel.plans.cubes.pmi import pmi_series
 from macropanel.plans.cubes.slices import cube_indicators
-from macropanel.plans.cubes.surveys import pmi_series
 from macropanel.plans.indicators.code_lists import short_term_catalog
 from macropanel.plans.indicators.panels import leading_indicator_panel, short_term_panel
 from macropanel.plans.monitor.facts import economic_monitor

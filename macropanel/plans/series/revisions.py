@@ -27,15 +27,16 @@ def series_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
     answers = staged(_good_answers(spark, input_dir).select("series_id", *FETCH_ORDER, "entries"))
     steps = number_within(answers.drop("entries"), ["series_id"], FETCH_ORDER, "step")
     following = steps.selectExpr("series_id", "step - 1 AS step", "fetch_id AS next_fetch")
-    timeline = steps.join(following, ["series_id", "step"], "left")
-    values = dated_values(
-        answers.join(timeline.select("fetch_id", "step", "next_fetch"), "fetch_id"),
-        "series_id",
-        "fetch_id",
-        "step",
-        "next_fetch",
+    timeline = steps.join(following, ["series_id", "step"], "left").drop("series_id", "batch_seq")
+    # Without the hint Spark would hold the answers, which are small only while compressed.
+    placed = answers.join(timeline.hint("shuffle_hash"), "fetch_id")
+    # One shuffle serves the means and the windows; it spreads a much-fetched series over its dates.
+    values = (
+        explode_observations(placed, "series_id", *timeline.columns)
+        .repartition("series_id", "period")
+        .groupBy("series_id", "period", *timeline.columns)
+        .agg(F.avg("value").alias("value"))
     )
-    # A much-fetched series is spread over its dates.
     by_step = Window.partitionBy("series_id", "period").orderBy("step")
     unbroken = F.lag("step").over(by_step) == F.col("step") - 1
     unchanged = F.abs(F.col("value") - F.lag("value").over(by_step)) <= TOLERANCE

@@ -8,7 +8,7 @@ _LISTED = """(
 _IS_NEWEST = """
     row_number() OVER (PARTITION BY series_id, kind ORDER BY batch_seq DESC, fetch_id DESC) = 1"""
 
-JUDGED_FETCHES = """(
+CHECKED_FETCHES = """(
     SELECT *, coalesce(CASE kind
         WHEN 'observations' THEN json_type(body, '$.observations') = 'ARRAY'
         ELSE json_type(body, '$.id') = 'VARCHAR' END, false) AS is_good
@@ -16,15 +16,17 @@ JUDGED_FETCHES = """(
         SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', payload, NULL) AS body
         FROM series_fetches))"""
 
-GOOD_OBSERVATIONS = f"(FROM {JUDGED_FETCHES} WHERE kind = 'observations' AND is_good)"
+GOOD_OBSERVATIONS = f"(FROM {CHECKED_FETCHES} WHERE kind = 'observations' AND is_good)"
 
-_GOOD_METADATA = f"(FROM {JUDGED_FETCHES} WHERE kind = 'metadata' AND is_good)"
+_GOOD_METADATA = f"(FROM {CHECKED_FETCHES} WHERE kind = 'metadata' AND is_good)"
 
 _ENTRIES = f"""(
     SELECT fetch_id, period, value FROM (
         SELECT fetch_id, entry ->> 'date' AS day, TRY_CAST(day AS DATE) AS period,
             {decimal("(entry ->> 'value')")} AS value
-        FROM (SELECT fetch_id, unnest(body -> '$.observations[*]') AS entry FROM {GOOD_OBSERVATIONS}))
+        FROM (
+            SELECT fetch_id, unnest(body -> '$.observations[*]') AS entry
+            FROM {GOOD_OBSERVATIONS}))
     WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND day >= '0001'
         AND period IS NOT NULL AND value IS NOT NULL)"""
 
@@ -71,7 +73,8 @@ SERIES_ATTRIBUTE_PROFILE = f"""
 SELECT batch_seq, attribute, count(*) AS payloads, count(*) - count(value) AS null_values,
     max(run_size) - count(*) AS absent, count(DISTINCT value) AS distinct_values
 FROM (
-    SELECT batch_seq, run_size, unnest(json_keys(body)) AS attribute, unnest(body ->> '$.*') AS value
+    SELECT batch_seq, run_size, unnest(json_keys(body)) AS attribute,
+        unnest(body ->> '$.*') AS value
     FROM (SELECT *, count(*) OVER (PARTITION BY batch_seq) AS run_size FROM {_GOOD_METADATA}))
 GROUP BY ALL
 """
@@ -98,7 +101,7 @@ SELECT series_id, kind,
 FROM (SELECT series_id, unnest(['metadata', 'observations']) AS kind FROM {_LISTED})
 LEFT JOIN (
     SELECT *, count(*) OVER (PARTITION BY series_id, kind, batch_seq) AS tries
-    FROM {JUDGED_FETCHES} QUALIFY {_IS_NEWEST}) USING (series_id, kind)
+    FROM {CHECKED_FETCHES} QUALIFY {_IS_NEWEST}) USING (series_id, kind)
 WHERE reason IS NOT NULL
 """
 

@@ -10,14 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import computed_once
+from macropanel.functions.columns import computed_once, positions_in
 from macropanel.sources.tables import spread
 
 # A quote opens only at the start of a field and, if never closed, runs to the end of the file.
 # Possessive quantifiers keep matching linear and off the call stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 REJECT_COLUMNS = ["path", "record_no", "problem", "rejected_text"]
 
@@ -30,8 +30,8 @@ def csv_records(
     ``columns`` maps exact headers to the names of result columns. A repeated header means its
     leftmost column, and an absent one gives nulls or, if ``required``, one reject for the file.
 
-    Rows also carry ``path``, ``record_no`` (from 1), the arrays ``header`` and ``fields`` (see
-    ``field_text``) and, where they are unusable, ``problem`` and ``rejected_text``.
+    Rows also carry ``path``, ``record_no`` (from 1), the arrays ``header`` and ``fields`` and,
+    where they are unusable, ``problem`` and ``rejected_text``. An empty field is null.
     """
     columns = columns or {}
     headed = _with_headers(spread(files), list(columns))
@@ -55,33 +55,30 @@ def csv_records(
         problem.alias("problem"),
         F.when(problem.isNotNull(), F.col("record")).alias("rejected_text"),
         *(
-            field_text(F.expr(f"get(fields, positions[{index}] - 1)")).alias(name)
+            F.expr(f"get(fields, positions[{index}] - 1)").alias(name)
             for index, name in enumerate(columns.values())
         ),
     )
 
 
-def field_text(field: Column) -> Column:
-    """The value of a raw field: without its quoting, and null if empty."""
-    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1"))
-    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))
-
-
 def _with_headers(files: DataFrame, wanted: list[str]) -> DataFrame:
     """Add each file's header and the positions of the wanted headers, from 1; 0 if absent."""
     content = F.col("content")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    positions = F.array(*(F.array_position("header", name) for name in wanted))
     return (
         files.select("path", unmarked.otherwise(content).alias("content"))
         .withColumn("header_text", F.regexp_extract("content", _RECORD, 0))
-        .withColumn(
-            "header", computed_once(F.transform(_split_fields(F.col("header_text")), field_text))
-        )
-        .withColumn("positions", positions.cast("array<int>"))
+        .withColumn("header", computed_once(_split_fields(F.col("header_text"))))
+        .withColumn("positions", positions_in("header", wanted))
     )
 
 
 def _split_fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    raw_fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.transform(raw_fields, _field_value)
+
+
+def _field_value(field: Column) -> Column:
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1"))
+    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))

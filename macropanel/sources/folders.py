@@ -1,11 +1,15 @@
 """Files where they were downloaded to, before they are rows of an input table."""
 
 import csv
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.operators.upsert import stack
 from macropanel.storage.files import SharedPath
 
 
@@ -18,8 +22,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     paths = [subfolder] if SharedPath(spark, subfolder).exists() else []
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    start = len(SharedPath(spark, folder).qualified()) + 2
-    return files.selectExpr(f"substr(path, {start}) AS path", f"{in_utc} AS modified_at", "content")
+    path = _relative(spark, folder, F.col("path"))
+    return files.select(path, F.expr(in_utc).alias("modified_at"), "content")
 
 
 def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -28,30 +32,59 @@ def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    paths: Sequence[str],
+    columns: Mapping[str, str],
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read a CSV file of any size, taking columns by exact header and giving them new names.
+    """Read CSV files of any size, taking columns by exact header and giving them new names.
 
-    Spark cannot tell ``SUBJECT`` from ``Subject``, so the header line is read first and columns
-    are then taken by position. An absent header gives nulls. A record of the wrong width has a
-    ``problem`` and its ``rejected_text``. With ``multiline``, fields may hold line breaks, but the
-    file can no longer be split among tasks.
+    Spark cannot tell ``SUBJECT`` from ``Subject``, so files are grouped by their header line and
+    columns taken by position; an absent header gives nulls. Rows carry their file's ``path`` and,
+    if they have the wrong width, a ``problem`` and ``rejected_text``. With ``multiline``, fields
+    may hold line breaks, but a file can no longer be split among tasks.
     """
-    first_line = spark.read.text(path).where("value != ''").first()
-    header = next(csv.reader([first_line.value.removeprefix("﻿") if first_line else ""]))
-    fields = [f"field_{index}" for index in range(len(header))]
-    # With column pruning, whether a record counts as malformed would depend on the query.
-    records = spark.read.option("columnPruning", False).csv(
-        path,
-        ", ".join(f"{name} string" for name in [*fields, "rejected_text"]),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        columnNameOfCorruptRecord="rejected_text",
-    )
-    sources = [fields[header.index(text)] if text in header else "string(NULL)" for text in columns]
-    return records.select(
-        *(F.expr(source).alias(name) for source, name in zip(sources, columns.values())),
-        F.when(F.col("rejected_text").isNotNull(), "field_count").alias("problem"),
-        "rejected_text",
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = _relative(spark, folder, file)
+    first_lines = (
+        spark.read.text(_exactly(folder, paths))
+        .where("_metadata.file_block_start = 0 AND value != ''")
+        .select(path, "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("path")
+        .agg(F.min_by("value", "line"))
     )
+    layouts = defaultdict(list)
+    for name, line in first_lines.collect():
+        layouts[line].append(name)
+
+    def read_layout(header_line: str, names: list[str]) -> DataFrame:
+        header = next(csv.reader([header_line]))
+        fields = [f"field_{index}" for index in range(len(header))]
+        # With column pruning, whether a record counts as malformed would depend on the query.
+        records = spark.read.option("columnPruning", False).csv(
+            _exactly(folder, names),
+            ", ".join(f"{name} string" for name in [*fields, "rejected_text"]),
+            header=True,
+            escape='"',
+            multiLine=multiline,
+            columnNameOfCorruptRecord="rejected_text",
+        )
+        found = [fields[header.index(text)] if text in header else "NULL" for text in columns]
+        return records.select(
+            path,
+            *(F.expr(f"string({x})").alias(name) for x, name in zip(found, columns.values())),
+            F.when(F.col("rejected_text").isNotNull(), "field_count").alias("problem"),
+            "rejected_text",
+        )
+
+    return stack(*starmap(read_layout, (layouts or {",".join(columns): []}).items()))
+
+
+def _relative(spark: SparkSession, folder: str, file: Column) -> Column:
+    return F.substr(file, F.lit(len(SharedPath(spark, folder).qualified()) + 2)).alias("path")
+
+
+def _exactly(folder: str, paths: Sequence[str]) -> list[str]:
+    """Full paths in which Spark will not take brackets or stars for a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{path}") for path in paths]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from macropanel.functions.columns import all_of
+from macropanel.functions.columns import all_of, positions_in
 from macropanel.sources.tables import spread
 
 # A tag and the text that follows it: "/" if it closes, its name, its attributes, the text.
@@ -88,9 +88,8 @@ def table_rows(tables: DataFrame, columns: Mapping[str, str] | None = None) -> D
     ``columns``: its leftmost occurrence, or null if the table lacks it.
     """
     columns = columns or {}
-    positions = F.array(*(F.array_position("headers", header) for header in columns))
     return (
-        tables.withColumn("positions", positions.cast("array<int>"))
+        tables.withColumn("positions", positions_in("headers", columns))
         .withColumn("row_idx", F.expr("explode(sequence(1, int(size(cells) div size(headers))))"))
         .withColumn("row", F.expr("slice(cells, (row_idx - 1) * size(headers) + 1, size(headers))"))
         .withColumns(

@@ -93,9 +93,10 @@ def _with_problem(parsed: DataFrame, has_data: Column) -> DataFrame:
 def _last_of_repeated_keys(attributes: Column) -> Column:
     """``from_json`` keeps every occurrence of a key, which other map functions do not expect."""
     keys = F.map_keys(attributes)
-    last_entries = F.filter(
-        F.map_entries(attributes),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"]),
-    )
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    last_entries = F.filter(F.map_entries(attributes), is_last)
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(attributes)

@@ -38,9 +38,10 @@ class Version:
 class VersionedTable:
     """A Parquet table made of named parts that can be read and replaced separately."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_rows_per_file: int | None = None):
         self.spark = spark
         self.path = path
+        self._options = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -97,7 +98,7 @@ class VersionedTable:
         self._version_file(self._newest_number() + 1).create_text(json.dumps(asdict(version)))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.options(**self._options).parquet(folder)
 
     def _load(self, folders: list[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)

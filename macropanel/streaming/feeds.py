@@ -3,14 +3,14 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from macropanel.parallel import together
 from macropanel.sources.tables import SCHEMAS, read_table, table_path
 from macropanel.storage.files import SharedPath
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.store import Store
-from macropanel.storage.versions import WHOLE
+from macropanel.storage.versions import WHOLE, VersionedTable
 
 # A backlog is worked off in at least this many batches, so that a stop loses little.
 _BACKLOG_BATCHES = 3
@@ -38,16 +38,17 @@ class Feed:
         self.table = IncrementalTable(self.store.table(name), resolve)
         self.rejects = IncrementalTable(self.store.rejects(name))
 
-    def follow(self, input_dir: str, table: str) -> DataFrame:
-        """Stream the files of an input table, present and future, with its declared schema."""
+    def follow(self, input_dir: str, table: str, wanted: Column | str = "true") -> DataFrame:
+        """Stream the wanted rows of an input table's files, with the table's declared schema."""
         folder = table_path(input_dir, table)
         if SharedPath(self.spark, folder).is_file():
-            folder = self._split_file(input_dir, table)
+            rows = read_table(self.spark, input_dir, table)
+            folder = self._split_file(folder, rows.where(wanted))
         backlog = len(self.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
         most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
         files_per_batch = min(max(math.ceil(backlog / _BACKLOG_BATCHES), 1), most)
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder).where(wanted)
 
     def catch_up(
         self, stream: DataFrame, fold: Callable[[DataFrame, int], None], mode: str = "append"
@@ -71,17 +72,17 @@ class Feed:
             lambda: self.table.apply(rows, number), lambda: self.rejects.apply(rejects, number)
         )
 
-    def _split_file(self, input_dir: str, table: str) -> str:
+    def _split_file(self, file: str, rows: DataFrame) -> str:
         """Spark streams whole files from folders, so a one-file table is cut into pieces, once."""
-        source = SharedPath(self.spark, table_path(input_dir, table))
+        source = SharedPath(self.spark, file)
         identity = [source.size(), source.modified_at()]
         pieces = self.store.table(f"{self.name}/inbox")
         if not pieces.current():
             count = _BACKLOG_BATCHES * self.spark.sparkContext.defaultParallelism
-            rows = read_table(self.spark, input_dir, table).repartition(count)
-            pieces.replace(rows, source=identity)
+            limited = VersionedTable(self.spark, pieces.path, math.ceil(rows.count() / count))
+            limited.replace(rows, source=identity)
         if pieces.note("source") != identity:
-            raise ValueError(f"{table} has changed; deliver new rows as new files in a folder")
+            raise ValueError(f"{file} has changed; deliver new rows as new files in a folder")
         return f"{pieces.path}/{pieces.current().parts[WHOLE]}"
 
 

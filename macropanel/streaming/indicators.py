@@ -29,10 +29,10 @@ def stream_short_term_panel(
 ) -> DataFrame:
     """Keep the labelled short-term means current; each batch publishes the means it changed."""
     feed = Feed(spark, output_dir, "live_short_term_means", _fullest_means)
-    facts = feed.follow(input_dir, "indicator_facts")
-    usable = facts.where(F.col("source_file").isin(*SHORT_TERM_FILES) & has_value("value"))
+    usable = F.col("source_file").isin(*SHORT_TERM_FILES) & has_value("value")
+    facts = feed.follow(input_dir, "indicator_facts", usable)
     means = (
-        panel_pairings(usable, *read_lookups(spark, input_dir))
+        panel_pairings(facts, *read_lookups(spark, input_dir))
         .where(present(*_CELL))
         .groupBy(*_CELL)
         .agg(

@@ -45,7 +45,7 @@ def stream_series_catalog(
 
     stored = stored_entries(read_sheet(spark, input_dir, "stored"))
     feed.table.start_from(stored.withColumn("fetch_id", F.lit(None).cast("bigint")))
-    feed.catch_up(feed.follow(input_dir, "series_fetches").where("kind = 'metadata'"), fold)
+    feed.catch_up(feed.follow(input_dir, "series_fetches", "kind = 'metadata'"), fold)
     return feed.table.read().select("series_id", *ATTRIBUTES, "fetch_id")
 
 
@@ -60,7 +60,7 @@ def stream_observation_upsert(
             values = dated_values(accepted(answers), "series_id", *FETCH_ORDER)
             feed.commit(number, _newest_values(values), rejected(answers, *REJECT_COLUMNS))
 
-    feed.catch_up(feed.follow(input_dir, "series_fetches").where("kind = 'observations'"), fold)
+    feed.catch_up(feed.follow(input_dir, "series_fetches", "kind = 'observations'"), fold)
     return feed.table.read(_OBSERVATIONS).select("series_id", "period", "value", "fetch_id")
 
 

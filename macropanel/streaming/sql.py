@@ -1,7 +1,7 @@
 """What the streams hold once they have seen all input, as DuckDB SQL over the input tables."""
 
 from macropanel.plans.indicators.sql import IS_SHORT_TERM, PANEL_PAIRINGS
-from macropanel.plans.series.sql import DATED_VALUES, JUDGED_FETCHES, MERGED_CATALOG
+from macropanel.plans.series.sql import DATED_VALUES, CHECKED_FETCHES, MERGED_CATALOG
 
 STREAM_SERIES_CATALOG = f"SELECT * FROM ({MERGED_CATALOG})"
 
@@ -16,7 +16,7 @@ STREAM_FETCH_HEALTH = f"""
 SELECT kind, date_trunc('hour', fetched_at) AS hour_start, count(*) AS fetches,
     count(DISTINCT series_id) AS series, count(*) FILTER (NOT is_good) AS failures,
     failures / fetches AS failure_rate
-FROM (SELECT DISTINCT * EXCLUDE fetch_id FROM {JUDGED_FETCHES})
+FROM (SELECT DISTINCT * EXCLUDE fetch_id FROM {CHECKED_FETCHES})
 GROUP BY kind, hour_start
 """
 

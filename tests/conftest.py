@@ -15,7 +15,6 @@ from tests.support.builders import arrow_table, write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's zone, so the tests use one with daylight saving.

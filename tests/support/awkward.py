@@ -69,7 +69,8 @@ def tables() -> dict[str, list[tuple]]:
 
 def _facts() -> list[tuple]:
     def fact(file, location, subject, period, value, measure="Level", unit="Index", name="Ana"):
-        return file, location, name, subject, subject and subject.title(), measure, unit, period, value
+        subject_name = subject and subject.title()
+        return file, location, name, subject, subject_name, measure, unit, period, value
 
     rows = []
     for phase, location in enumerate(["AAA", "BBB", "CCC", "TWIN"]):
@@ -240,7 +241,7 @@ def _csv_files() -> dict[str, str]:
     topics = "Topic,Series Code,Indicator Name,Unit of measure,Periodicity,Base Period"
     return {
         "indicator_extract/a.csv": (
-            '﻿"LOCATION",Subject,SUBJECT,Country,TIME,Value,Value,Unit\r\n\r\n'
+            '\N{BYTE ORDER MARK}"LOCATION",Subject,SUBJECT,Country,TIME,Value,Value,Unit\r\n\r\n'
             'AAA,"two\r\n\r\nlines, ""quoted""",PRDIND,Ana,2020-01, 1e1 ,9,\r\n'
             "TWIN,5\" pipe,CPIALL,Ana,2020-01,4,9,Index\n"
             ',"",,NA,2020-01,2,9,""\n'

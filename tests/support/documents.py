@@ -20,7 +20,7 @@ def number(text: str | None) -> float | None:
 
 def csv_rows(text: str) -> list[list[str | None]]:
     """All records, the header first, with None for empty fields."""
-    reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
     return [[field or None for field in record] for record in reader if record]
 
 

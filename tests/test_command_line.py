@@ -12,7 +12,7 @@ from macropanel.storage.store import Store
 from tests.support.builders import sheet_xml, workbook
 from tests.support.compare import assert_same_rows, rows_of
 
-RELEASE = """﻿LOCATION,Country,SUBJECT,Subject,TIME,Unit,Value
+RELEASE = """\N{BYTE ORDER MARK}LOCATION,Country,SUBJECT,Subject,TIME,Unit,Value
 KOR,Korea,LI,"Leading, ""smoothed"" index",2020-01,Index,100
 KOR,Korea,LI,Leading,2020-01,Index,102
 KOR,Korea,BC,Confidence,2020-01,,98
@@ -72,6 +72,23 @@ def test_downloads_and_hand_kept_sheets_become_a_panel(spark, tmp_path):
     assert rows_of(panel) == [("2020-01", "한국", "Korea", "High", "Asia", "월간", "OECD", 98, 101)]
 
 
+@pytest.mark.parametrize("flags, files", [([], 3), (["--newest-release-only"], 2)])
+def test_large_files_with_different_headers_land_together(spark, tmp_path, configure, flags, files):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    contents = {
+        "short_term/a+b, 5% [v2].csv": "\nLOCATION,Value\n" + "KOR,1\n" * 900,
+        "leading/2.csv": "Value,Flags,LOCATION\r\n" + "1,,KOR\r\n" * 900,
+        "leading/1.csv": "LOCATION,Value\n" + "KOR,1\n" * 900,
+        "short_term/empty.csv": "",
+    }
+    downloads, tables = write_files(tmp_path / "downloads", contents), str(tmp_path / "tables")
+    for _ in range(2):
+        main(["land", "--downloads", downloads, "--input", tables, *flags])
+    facts = read_table(spark, tables, "indicator_facts")
+    totals = facts.groupBy("source_file", "location").sum("value")
+    assert_same_rows(totals, [(name, "KOR", 900.0) for name in list(contents)[:files]])
+
+
 def test_a_report_takes_parameters_and_is_published_under_its_name(spark, awkward_dir, tmp_path):
     command = ["run", "indicator_wide_panel", "--input", awkward_dir, "--output", str(tmp_path)]
     main([*command, "--set", "subjects=PRDIND,NONE"])

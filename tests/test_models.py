@@ -9,7 +9,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from macropanel.plans.indicators.audits import QUANTILES, approx_series_counts, approx_value_quantiles
+from macropanel.plans.indicators.audits import (
+    QUANTILES,
+    approx_series_counts,
+    approx_value_quantiles,
+)
 from macropanel.plans.indicators.sql import IS_SHORT_TERM, NEWEST_RELEASE
 from macropanel.plans.models.activity import ANCHOR, mixed_frequency_activity_index
 from macropanel.plans.models.cycles import (

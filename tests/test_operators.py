@@ -84,7 +84,8 @@ def test_a_hot_group_is_numbered_like_any_other(frame, many_tasks, max_group_row
 def test_late_news_of_a_lesser_item_does_not_displace_a_greater(frame):
     day = [date(2020, 1, n + 1) for n in range(5)]
     rows = frame("key string, day date", [*(("a", d) for d in day), ("a", day[4]), (None, day[4])])
-    news = frame("key string, day date, item int", [("a", day[1], 5), ("a", day[2], 3), ("a", day[4], 6)])
+    items = [("a", day[1], 5), ("a", day[2], 3), ("a", day[4], 6)]
+    news = frame("key string, day date, item int", items)
     joined = best_known_join(rows, news, "key", "day", "item").orderBy("key", "day")
     assert [row.item for row in joined.collect()] == [None, None, 5, 5, 5, 6, 6]
 
@@ -125,7 +126,7 @@ def test_a_tiled_correlation_matrix_has_every_pair_once(frame):
         common = values[[a, b]][:, ~np.isnan(values[a] + values[b])]
         if common.shape[1] >= 18:
             expected.append(("g", names[a], names[b], common.shape[1], np.corrcoef(common)[0, 1]))
-    points = [(names[m], t, value) for (m, t), value in np.ndenumerate(values) if np.isfinite(value)]
+    points = [(names[m], t, x) for (m, t), x in np.ndenumerate(values) if np.isfinite(x)]
     series = frame("member string, time int, value double", points)
     members = frame("member string, group string", [(name, "g") for name in names])
     assert_same_rows(correlate_members(series, members, 18, block_size=3), expected)

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from macropanel.operators.reshape import align, panel_cells, pivot_mean, unpivot
+from macropanel.plans.cubes.slices import wide_slice_to_long
 from macropanel.plans.indicators.panels import indicator_wide_panel
 from macropanel.storage.store import Store
 from tests.support.compare import assert_same_rows, rows_of
@@ -30,7 +31,8 @@ def test_any_labels_survive_a_stored_panel(spark, frame, tmp_path, more_labels):
     labels = ["Gold", "gold", "gold_", "KEY", "key", "", "a.b", "`", "it's \\", "value", "_slot"]
     labels += [f"item {n}" for n in range(more_labels)]
     cells = [(str(n % 3), label, float(n)) for n, label in enumerate(labels)]
-    panel = Store(spark, tmp_path).publish("panel", pivot_mean(frame(CELLS, cells), ["key"], "label"))
+    wide = pivot_mean(frame(CELLS, cells), ["key"], "label")
+    panel = Store(spark, tmp_path).publish("panel", wide)
     assert_same_rows(panel_cells(panel, ["key"], "label"), cells)
 
 
@@ -50,3 +52,10 @@ def test_unpivot_takes_mixed_types_and_keeps_empty_cells(frame):
     wide = frame("key string, a double, b string", [("k", 1.5, None)]).toDF("key", "2020.0", "b")
     cells = unpivot(wide, ["key"], "label", "string")
     assert rows_of(cells) == [("k", "2020.0", "1.5"), ("k", "b", None)]
+
+
+def test_a_wide_cube_extract_becomes_long_means(frame):
+    rows = [("2020-01", 50.0, None), ("2020-01", 52.0, math.nan)]
+    wide = frame("period string, KOR;KN.I1 double, JPN;KN.I1 double", rows)
+    cells = wide_slice_to_long(wide, ["country", "subject"])
+    assert rows_of(cells) == [("2020-01", "KOR", "KN.I1", 51.0)]

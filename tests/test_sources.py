@@ -8,9 +8,8 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from macropanel.sources.csv_text import csv_records, field_text
+from macropanel.sources.csv_text import csv_records
 from macropanel.sources.html_tables import extract_tables
 from macropanel.sources.payloads import explode_observations, parse_metadata, parse_observations
 from macropanel.sources.workbooks import count_sheets, decode_cells
@@ -36,8 +35,7 @@ def test_csv_records_agree_with_the_csv_module(frame, contents):
         for path, content in files
         for number, record in enumerate(csv_rows(content)[1:], 1)
     ]
-    found = records.select("path", "record_no", "header", F.transform("fields", field_text))
-    assert_same_rows(found, expected)
+    assert_same_rows(records.select("path", "record_no", "header", "fields"), expected)
 
 
 def test_csv_with_a_huge_field_and_many_columns_is_read_whole(frame):
@@ -47,7 +45,7 @@ def test_csv_with_a_huge_field_and_many_columns_is_read_whole(frame):
     assert rows_of(records.select("problem", "note")) == [(None, note)]
 
 
-CELL = texts("1", " ", "&amp;", "&#44;", "<b>x</b>", "<br>", "<!-- <td> -->", " < ", "<i a='>'></i>")
+CELL = texts("1", " ", "&amp;", "&#44;", "<b>x</b>", "<br>", "<!--<td>-->", " < ", "<i a='>'></i>")
 
 
 @in_batches
@@ -69,7 +67,8 @@ def test_page_tables_may_omit_optional_end_tags(frame):
 
 
 def test_cells_without_addresses_follow_each_other(frame):
-    rows = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
+    rows = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row>'
+    rows += "<row><c><v>4</v></c></row>"
     cells = decode_cells(frame("path string, content binary", [("a", workbook({"s": rows}))]))
     expected = [(1, 1, "1"), (1, 28, "2"), (1, 29, "3"), (2, 1, "4")]
     assert rows_of(cells.select("row_idx", "col_idx", "text")) == expected

@@ -61,7 +61,8 @@ def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path, capsys):
 
 
 def test_csv_reads_back_exactly(spark, frame, tmp_path):
-    rows = [(text, 0.1 + 0.2) for text in ('a,"b"', " padded ", "two\nlines", "back\\", "", "NA", None)]
+    texts = 'a,"b"', " padded ", "two\nlines", "back\\", "", "NA", None
+    rows = [(text, 0.1 + 0.2) for text in texts]
     stored = CsvTable(spark, str(tmp_path)).replace(frame("text string, value double", rows))
     assert_same_rows(stored, rows, tolerance=0)
     assert all(file.read_text().startswith("text,value\n") for file in tmp_path.rglob("*.csv"))
