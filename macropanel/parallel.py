@@ -14,6 +14,8 @@ def together(*actions: Callable[[], Any], at_most: int = 8) -> list[Any]:
     A small write then uses the cores that a large one leaves idle. All actions run to their end
     before the first failure is raised, and they keep the caller's job group and tags.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]

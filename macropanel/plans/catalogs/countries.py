@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import present
 from macropanel.operators.components import link_groups
 from macropanel.operators.fuzzy import near_texts
-from macropanel.operators.upsert import keep_first
+from macropanel.operators.upsert import keep_first, stack
 from macropanel.plans.monitor.files import MONITOR_FILES
 from macropanel.sources.csv_text import REJECT_COLUMNS, csv_records
 from macropanel.sources.rejects import accepted, rejected
@@ -68,8 +68,10 @@ def country_name_match(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(F.lower(F.trim("table_name")).alias("match"))
         .agg(F.min("country_code").alias("country_code"))
     )
-    near = near_texts(names.select("text"), catalog.select("match")).join(catalog, "match")
-    nearest = keep_first(near, ["text"], ["distance", "country_code"])
+    exact = catalog.selectExpr("match AS text", "country_code", "0 AS distance")
+    misspelt = names.select("text").join(exact, "text", "left_anti")
+    near = near_texts(misspelt, catalog.select("match")).join(catalog, "match")
+    nearest = keep_first(stack(exact, near), ["text"], ["distance", "country_code"])
     return names.join(nearest, "text", "left").select("country_name", "country_code", "distance")
 
 

@@ -2,7 +2,8 @@
 
 Spark's CSV reader wants one header for all files and cannot tell ``SUBJECT`` from ``Subject``.
 Downloads each have their own header, so they are cut into records and fields with built-in
-expressions, in the task that reads them and without a shuffle.
+expressions. Only that first cut is tied to the task that reads a file: if the scan leaves cores
+idle, records are dealt out in chunks, so that one dominant file is parsed by all of them.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import computed_once, positions_in
+from macropanel.functions.columns import computed_once, positions_in, present
 from macropanel.sources.tables import spread
 
 # A quote opens only at the start of a field and, if never closed, runs to the end of the file.
@@ -19,6 +20,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_CHUNK_RECORDS = 256
+
 REJECT_COLUMNS = ["path", "record_no", "problem", "rejected_text"]
 
 
@@ -34,14 +37,22 @@ def csv_records(
     where they are unusable, ``problem`` and ``rejected_text``. An empty field is null.
     """
     columns = columns or {}
-    headed = _with_headers(spread(files), list(columns))
     lacks_column = F.array_contains("positions", 0) if required else F.lit(False)
     records = F.when(lacks_column, F.array("header_text")).otherwise(
         F.regexp_extract_all("content", F.lit(_RECORD), 0)
     )
+    file = ["path", "header", "positions"]
+    chunks = (
+        _with_headers(files, list(columns))
+        .select(*file, computed_once(records).alias("records"))
+        .withColumn("start", F.expr(f"explode(sequence(0, size(records), {_CHUNK_RECORDS}))"))
+        .withColumn("records", F.slice("records", F.col("start") + 1, _CHUNK_RECORDS))
+    )
     split = (
-        headed.select("path", "header", "positions", F.posexplode(records).alias("no", "record"))
-        .where(lacks_column | (F.col("no") > 0))
+        spread(chunks)
+        .selectExpr(*file, "start", "posexplode_outer(records) AS (offset, record)")
+        .withColumn("record_no", F.expr("bigint(start + offset)"))
+        .where(present("record") & (lacks_column | (F.col("record_no") > 0)))
         .withColumn("fields", computed_once(_split_fields(F.col("record"))))
     )
     problem = F.when(lacks_column, "missing_column").when(
@@ -49,7 +60,7 @@ def csv_records(
     )
     return split.select(
         "path",
-        F.col("no").cast("bigint").alias("record_no"),
+        "record_no",
         "header",
         "fields",
         problem.alias("problem"),

@@ -15,12 +15,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macropanel.parallel import together
 from macropanel.storage.files import SharedPath
 
 WHOLE = "whole"
@@ -89,8 +91,9 @@ class VersionedTable:
     def draft(self, parts: Mapping[str, DataFrame], **notes: Any) -> Version:
         """Write the files of a version. Readers ignore them until it is committed."""
         folders = {name: f"data/{uuid.uuid4().hex}" for name in parts}
-        for name, rows in parts.items():
-            self._save(rows, f"{self.path}/{folders[name]}")
+        together(
+            *(partial(self._save, parts[name], f"{self.path}/{folders[name]}") for name in parts)
+        )
         return Version(folders, next(iter(parts.values())).schema.jsonValue(), notes)
 
     def commit(self, version: Version) -> None:

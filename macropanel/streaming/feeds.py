@@ -84,13 +84,3 @@ class Feed:
         if pieces.note("source") != identity:
             raise ValueError(f"{file} has changed; deliver new rows as new files in a folder")
         return f"{pieces.path}/{pieces.current().parts[WHOLE]}"
-
-
-def store_stateful(table: IncrementalTable, rows: DataFrame, number: int) -> None:
-    """Store the output of a stateful stream.
-
-    Spark saves its state only while a batch is being computed. A repeated batch that the table has
-    already must therefore still be run to its end.
-    """
-    if not table.apply(rows, number):
-        rows.write.format("noop").mode("append").save()

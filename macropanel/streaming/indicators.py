@@ -1,7 +1,5 @@
 """The short-term means and the economic monitor as streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from macropanel.plans.monitor.facts import monitor_cells, monitor_facts
 from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_table
 from macropanel.storage.scratch import cached
-from macropanel.streaming.feeds import Feed, store_stateful
+from macropanel.streaming.feeds import Feed
 
 _CELL = ["source_file", *ROW_KEYS, "indicator"]
 _MEANS = ", ".join([*(f"{name} string" for name in _CELL), "value double", "pairings bigint"])
@@ -40,7 +38,14 @@ def stream_short_term_panel(
             F.sum("copies").alias("pairings"),
         )
     )
-    feed.catch_up(means, partial(store_stateful, feed.table), mode="update")
+
+    def fold(changed: DataFrame, number: int) -> None:
+        # Spark saves its state while a batch is computed, so a batch that is repeated after a stop
+        # must run even if its rows are stored already.
+        if not feed.table.apply(changed, number):
+            changed.write.format("noop").mode("append").save()
+
+    feed.catch_up(means, fold, mode="update")
     return feed.table.read(_MEANS)
 
 

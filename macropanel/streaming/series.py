@@ -23,7 +23,7 @@ from macropanel.sources.payloads import (
 from macropanel.sources.rejects import accepted, rejected
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import cached
-from macropanel.streaming.feeds import Feed, store_stateful
+from macropanel.streaming.feeds import Feed
 
 _OBSERVATIONS = "series_id string, period date, value double, fetch_id bigint"
 _HEALTH = """kind string, hour_start timestamp_ntz, fetches bigint, series bigint, failures bigint,
@@ -69,19 +69,21 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Track the failure rate of fetches per kind and hour, counting twice-stored answers once.
 
-    Streaming state remembers one digest per answer. New answers are appended to a log, from which
-    only the hours that they fall in are counted again.
+    Each batch appends a digest and the outcome of its answers to a log, from which the hours that
+    it touches are counted again. Copies share their hour, so no state has to remember them.
     """
     feed = Feed(spark, output_dir, "live_fetch_health", _fullest_hours)
     log = IncrementalTable(feed.store.table("live_fetch_log"))
 
-    def fold(outcomes: DataFrame, number: int) -> None:
-        store_stateful(log, outcomes.drop("digest"), number)
-        touched = log.read().join(log.last_increment().select(*_HOUR).distinct(), _HOUR, "semi")
-        feed.table.apply(_hourly_health(touched), number)
-
-    outcomes = _fetch_outcomes(feed.follow(input_dir, "series_fetches"))
-    feed.catch_up(outcomes.dropDuplicates(["digest"]), fold)
+    def fold(fetches: DataFrame, number: int) -> None:
+        log.apply(_fetch_outcomes(fetches), number)
+        arrived = log.last_increment()
+        # The bound on the day lets the scan skip older files; the join then picks the hours.
+        recent = log.read().where(F.col("day") >= arrived.agg(F.min("day")).scalar())
+        touched = recent.join(arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
+        feed.table.apply(_hourly_health(touched.distinct()), number)
+
+    feed.catch_up(feed.follow(input_dir, "series_fetches"), fold)
     return feed.table.read(_HEALTH)
 
 
@@ -96,8 +98,8 @@ def _fullest_hours(hours: DataFrame) -> DataFrame:
 def _fetch_outcomes(fetches: DataFrame) -> DataFrame:
     identity = F.array(*(F.col(name).cast("string") for name in fetches.drop("fetch_id").columns))
     # Built from the date, because date_trunc would pass through the session's time zone.
-    hour = F.expr("timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz))")
-    marked = fetches.withColumns(
+    hour = F.expr("timestampadd(HOUR, hour(fetched_at), CAST(day AS timestamp_ntz))")
+    marked = fetches.withColumn("day", F.col("fetched_at").cast("date")).withColumns(
         {"digest": F.unhex(F.sha2(F.to_json(identity), 256)), "hour_start": hour}
     )
     is_observations = F.col("kind") == "observations"
@@ -105,7 +107,7 @@ def _fetch_outcomes(fetches: DataFrame) -> DataFrame:
         parse_observations(marked.where(is_observations)),
         parse_metadata(marked.where(~is_observations)),
     )
-    return answers.select("digest", *_HOUR, "series_id", present("problem").alias("failed"))
+    return answers.select("digest", "day", *_HOUR, "series_id", present("problem").alias("failed"))
 
 
 def _hourly_health(outcomes: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from macropanel.sources.csv_text import csv_records
 from macropanel.sources.html_tables import extract_tables
 from macropanel.sources.payloads import explode_observations, parse_metadata, parse_observations
+from macropanel.sources.tables import read_table
 from macropanel.sources.workbooks import count_sheets, decode_cells
-from tests.support.builders import observations, price_page, sheet_xml, workbook
+from tests.support.builders import observations, price_page, sheet_xml, workbook, write_inputs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import csv_rows, result_table
 
@@ -45,6 +46,15 @@ def test_csv_with_a_huge_field_and_many_columns_is_read_whole(frame):
     assert rows_of(records.select("problem", "note")) == [(None, note)]
 
 
+def test_the_records_of_one_long_csv_file_are_shared_among_tasks(spark, tmp_path):
+    content = "n\n" + "".join(f"{number}\n" for number in range(1, 4096))
+    files = read_table(spark, write_inputs(tmp_path, csv_files=[("a", None, content)]), "csv_files")
+    records = csv_records(files, {"n": "n"})
+    assert_same_rows(records.select("record_no", "n"), [(n, str(n)) for n in range(1, 4096)])
+    tasks = records.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(16, spark.sparkContext.defaultParallelism)
+
+
 CELL = texts("1", " ", "&amp;", "&#44;", "<b>x</b>", "<br>", "<!--<td>-->", " < ", "<i a='>'></i>")
 
 
