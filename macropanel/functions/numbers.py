@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 
 # A plain cast would also accept "NaN", "1d" and hexadecimal floats.
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Suffixes of traded volumes.
 _MAGNITUDES = {"K": 1e3, "M": 1e6, "B": 1e9}
@@ -20,7 +20,8 @@ def is_finite(value: Column | str) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), value)
+    # The remainder leaves finite values exact and makes the rest NaN, evaluating the value once.
+    return nan_to_null(value % float("inf"))
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -35,7 +36,7 @@ def has_value(value: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with optional sign, exponent and outer spaces, else null."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    return finite_or_null(F.when(text.rlike(rf"\A *+{_DECIMAL} *+\z"), text.try_cast("double")))
 
 
 def parse_price(text: Column) -> Column:
@@ -45,15 +46,14 @@ def parse_price(text: Column) -> Column:
 
 def parse_volume(text: Column) -> Column:
     """A price-like number that may end directly in K, M or B, such as ``61.1K``."""
-    bare = F.trim(_without_commas(text))
-    factors = F.create_map(*(F.lit(item) for pair in _MAGNITUDES.items() for item in pair))
-    factor = F.coalesce(F.try_element_at(factors, F.substring(bare, -1, 1)), F.lit(1.0))
-    return finite_or_null(parse_decimal(_without_suffix(bare, "".join(_MAGNITUDES))) * factor)
+    factors = [F.when(text.contains(suffix), factor) for suffix, factor in _MAGNITUDES.items()]
+    number = _before_suffix(text, "".join(_MAGNITUDES))
+    return finite_or_null(number * F.coalesce(*factors, F.lit(1.0)))
 
 
 def parse_percent(text: Column) -> Column:
     """A price-like number that may end directly in a percent sign; it stays in percent."""
-    return parse_decimal(_without_suffix(F.trim(_without_commas(text)), "%"))
+    return finite_or_null(_before_suffix(text, "%"))
 
 
 def percent_change(value: Column, base: Column) -> Column:
@@ -65,5 +65,7 @@ def _without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","))
 
 
-def _without_suffix(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, rf"(?<! )[{characters}]\z", "")
+def _before_suffix(text: Column, suffixes: str) -> Column:
+    bare = _without_commas(text)
+    number = F.btrim(bare, F.lit(f" {suffixes}")).try_cast("double")
+    return F.when(bare.rlike(rf"\A *+{_DECIMAL}[{suffixes}]? *+\z"), number)

@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All of Unicode's white space, the last of which is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def matches_path(path: Column, pattern: str) -> Column:
     """Match a pattern with one ``*`` for any text, in a form that Parquet scans can use."""
@@ -20,7 +23,7 @@ def path_stem(path: Column, pattern: str) -> Column:
 
 def clean_label(label: Column) -> Column:
     """Make double spaces single in one pass, so three become two, and strip outer white space."""
-    return F.regexp_replace(F.replace(label, F.lit("  "), F.lit(" ")), r"(?U)\A\s+|\s+\z", "")
+    return F.btrim(F.replace(label, F.lit("  "), F.lit(" ")), F.lit(_WHITE_SPACE))
 
 
 def split_once(text: Column, separator: str) -> tuple[Column, Column]:

@@ -68,7 +68,7 @@ def averaged_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     paired = lookup(facts, labels, ["subject_code"], "inner").withColumn("hash", F.xxhash64(*cell))
     hashes = paired.groupBy("hash").agg(F.expr("min(value) < max(value) AS is_suspect"))
     return (
-        paired.join(hashes.where("is_suspect"), "hash", "left_semi")
+        paired.join(hashes.where("is_suspect").hint("shuffle_hash"), "hash", "left_semi")
         .groupBy(*cell)
         .agg(
             F.count("*").alias("facts"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
+from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import parse_decimal
 from macropanel.functions.periods import normalize_period
 from macropanel.operators.lookups import keep_members
@@ -36,7 +36,7 @@ def monitor_facts(cells: DataFrame, settings: DataFrame) -> DataFrame:
             "seasonal_adj",
             "category",
             "country_name",
-            parse_decimal(F.col("text")).alias("value"),
+            computed_once(parse_decimal(F.col("text"))).alias("value"),
         )
         .where(present("period", "country_name", "value"))
     )

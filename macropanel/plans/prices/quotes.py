@@ -47,7 +47,7 @@ def price_quotes_typed(spark: SparkSession, input_dir: str) -> DataFrame:
     lost = " + ".join(f"int({name} IS NOT NULL AND typed.{name} IS NULL)" for name in parsers)
     return (
         read_table(spark, input_dir, "price_history")
-        .withColumn("typed", typed)
+        .withColumn("typed", computed_once(typed))
         .select("row_id", "instrument", "typed.*", F.expr(lost).alias("bad_fields"))
         .withColumnRenamed("period", "trade_date")
     )

@@ -170,8 +170,11 @@ class BucketedTable(VersionedTable):
         return super().draft({WHOLE: rows}, buckets=buckets, **notes)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing, unlike repartitioning, lets Spark split a bucket with a hot key.
-        arranged = rows.hint("rebalance", self._BUCKET).sortWithinPartitions(self._BUCKET, self.key)
+        # Rebalancing lets Spark split a bucket with a hot key. With spare partitions, which Spark
+        # drops again, two buckets rarely hash into the same one.
+        partitions = 16 * self.spark.sparkContext.defaultParallelism
+        balanced = rows.hint("rebalance", partitions, self._BUCKET)
+        arranged = balanced.sortWithinPartitions(self._BUCKET, self.key)
         arranged.write.partitionBy(self._BUCKET).parquet(folder)
 
     def read_version(self, version: Version, parts: Iterable[str] | None = None) -> DataFrame:
