@@ -36,7 +36,7 @@ def predict_labels(training: DataFrame, texts: DataFrame) -> DataFrame:
         .select("text", "label", F.round(score, 9).alias("score"))
     )
     most_frequent = priors.agg(F.min_by("label", F.struct(-F.col("examples"), "label"))).scalar()
-    best = keep_first(scores, ["text"], [-F.col("score"), "label"])
+    best = keep_first(scores, ["text"], ["-score", "label"])
     return distinct.join(best, "text", "left").select(
         "text", F.coalesce("label", most_frequent).alias("prediction")
     )

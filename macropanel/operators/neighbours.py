@@ -24,7 +24,8 @@ _MATCHES = """group string, owner string, name string, other_owner string, other
 _ROUTES = """group string, owner string, name string, months array<int>, weights array<double>,
     home int, visits array<int>"""
 
-# Up to this rank, Spark picks the top rows of a group before the shuffle.
+# Up to this rank Spark picks a group's top rows before the shuffle. A group that would need more
+# pivots gets larger cells, with more tiles each.
 _MAX_PIVOTS = 1000
 
 

@@ -1,7 +1,8 @@
 """Deterministic deduplication and merging of new rows into history.
 
 These are aggregations, so each task first reduces its own rows: a key with a billion copies sends
-one row per task through the shuffle. Null is a key like any other, and the whole row wins.
+one row per task through the shuffle. Null is a key like any other, and the whole row wins. An
+``order`` is a list of SQL expressions, compared from left to right with nulls first.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,14 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NUMBERS = {"int", "bigint", "double"}
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Per key, the row that comes last by ``order``, in which nulls come first."""
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that comes last by ``order``."""
     return _keep(F.max_by, rows, keys, order)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Per key, the row that comes first by ``order``, in which nulls come first."""
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that comes first by ``order``."""
     return _keep(F.min_by, rows, keys, order)
 
 
@@ -30,8 +33,12 @@ def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    winner = pick(F.struct(*others), F.struct(*order)).alias("winner")
+    others = {name: kind for name, kind in rows.dtypes if name not in keys}
+    if [others.get(name) for name in order] == ["bigint"] and set(others.values()) <= _NUMBERS:
+        # Plain numbers can be picked in a hash table, whereas a struct makes Spark sort.
+        rank = F.coalesce(*order, F.lit(-(2**63)))
+        return rows.groupBy(*keys).agg(*(pick(F.col(name), rank).alias(name) for name in others))
+    winner = pick(F.struct(*others), F.struct(*map(F.expr, order))).alias("winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import present
 from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.operators.lookups import lookup
-from macropanel.operators.upsert import keep_last
 from macropanel.sources.tables import read_table
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged
@@ -25,9 +24,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 def means_table(store: Store) -> IncrementalTable:
     """The published mean of each cell, with the ``total`` and ``rows`` that let it be extended."""
-    return IncrementalTable(
-        store.table("cube_means"), lambda cells: keep_last(cells, CELL, ["rows"])
-    )
+    return IncrementalTable(store.spark, store.path("cube_means"), CELL, ["rows"])
 
 
 def apply_loads(means: IncrementalTable, cube: DataFrame, before: int) -> None:

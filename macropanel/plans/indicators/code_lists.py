@@ -79,7 +79,7 @@ def unmapped_codes(spark: SparkSession, input_dir: str, output_dir: str | None =
             F.sum("facts").alias("facts"), F.count_distinct("source_file").alias("files")
         )
         names = unknown.where(present("name")).groupBy(*_CODE, "name")
-        usual_names = keep_first(names.agg(F.sum("facts").alias("n")), _CODE, [-F.col("n"), "name"])
+        usual_names = keep_first(names.agg(F.sum("facts").alias("n")), _CODE, ["-n", "name"])
         report = (
             totals.join(usual_names, _CODE, "left")
             .select("*", folded)

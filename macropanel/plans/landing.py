@@ -21,7 +21,7 @@ from macropanel.sources.tables import read_table, table_path
 from macropanel.storage.scratch import cached
 
 # Releases and short-term files may be of any size: they are split among tasks and stored as facts.
-SHORT_TERM_FILES = "short_term/*.csv"
+SHORT_TERM_PATTERN = "short_term/*.csv"
 FACT_COLUMNS = {**EXTRACT_COLUMNS, "Measure": "measure"}
 
 # Downloads that are stored whole, by the table that they go to.
@@ -44,6 +44,7 @@ def land_downloads(
 
     Bad records of indicator files go to the table ``indicator_rejects`` beside the others. The
     leading panel needs only the newest release; older ones serve the analysis of revisions.
+    Each table gets one write, which is as atomic as the cluster's output committer makes it.
     """
     for table, patterns in DOCUMENT_FILES.items():
         known = read_table(spark, input_dir, table, missing_ok=True)
@@ -53,7 +54,7 @@ def land_downloads(
     releases = list_files(spark, downloads_dir, RELEASE_FILES)
     if newest_release_only:
         releases = releases.where(F.col("path") == newest_file(spark, downloads_dir, RELEASE_FILES))
-    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_FILES)).select("path")
+    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_PATTERN)).select("path")
     facts = read_table(spark, input_dir, "indicator_facts", missing_ok=True)
     new_files = files.subtract(facts.select("source_file").distinct()).collect()
     texts = read_csv(spark, downloads_dir, [file.path for file in new_files], FACT_COLUMNS)

@@ -27,6 +27,9 @@ _SERIES = ["location", "signal"]
 # Robust scores are clipped here, so that a slipped decimal point is just one strong reading.
 _CLIP = 5.0
 
+# Fewer readings than this do not tell what is usual for a signal.
+_MIN_READINGS = 5
+
 
 def mixed_frequency_activity_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -62,7 +65,8 @@ def read_signals(spark: SparkSession, input_dir: str) -> DataFrame:
     standard = (clipped - F.avg(clipped).over(whole)) / F.stddev_pop(clipped).over(whole)
     return (
         with_robust_score(changes.where(is_finite(value)), _SERIES)
-        .where(present("score"))
+        .withColumn("readings", F.count("score").over(whole))
+        .where(F.col("readings") >= _MIN_READINGS)
         .withColumns({"quarterly": signal.startswith("quarterly:"), "value": standard})
         .select(*_SERIES, "month", "quarterly", "value")
     )

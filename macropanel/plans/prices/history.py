@@ -22,7 +22,7 @@ PRICES = ["close_price", "open_price", "high_price", "low_price"]
 FIELDS = [*PRICES, "volume", "change_pct"]
 
 # Page rows beat saved rows, which have no run or page; then the newest page; then the top line.
-_PRECEDENCE = "struct(batch_seq, page_id, ~line)"
+PRECEDENCE = ["batch_seq", "page_id", "~line"]
 
 
 def history_table(store: Store) -> BucketedTable:
@@ -39,7 +39,7 @@ def read_saved_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def winning_rows(rows: DataFrame) -> DataFrame:
     """One row per instrument and period out of any mix of saved rows and page rows."""
-    return keep_last(rows, KEYS, [F.expr(_PRECEDENCE)])
+    return keep_last(rows, KEYS, PRECEDENCE)
 
 
 def price_history_update(
@@ -63,7 +63,8 @@ def price_history_update(
 def price_upsert_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview a history update: per instrument, how many periods it adds, changes or leaves."""
     rows = stack(page_rows(_read_price_tables(spark, input_dir)), read_saved_rows(spark, input_dir))
-    texts, precedence, from_page = F.struct(*FIELDS), F.expr(_PRECEDENCE), present("page_id")
+    texts, from_page = F.struct(*FIELDS), present("page_id")
+    precedence = F.struct(*map(F.expr, PRECEDENCE))
     return (
         rows.groupBy(*KEYS)
         .agg(

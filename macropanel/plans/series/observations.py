@@ -12,15 +12,24 @@ from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 
 OBSERVATIONS = "series_observations"
-PANEL_KEYS = ["series_id", "title", "units", "last_updated", "coverage", "period"]
 
+# Columns of the curated sheet that the panel does not show. All others describe its rows.
+HIDDEN_COLUMNS = [
+    "row_id",
+    "sheet",
+    "seq",
+    "observation_start",
+    "observation_end",
+    "frequency_short",
+    "seasonal_adjustment",
+]
 
-def labelled_panel(observations: DataFrame, curated: DataFrame) -> DataFrame:
-    """One column per curated label. The series id is a key, so series never share a row."""
-    coverage = F.concat("observation_start", F.lit("~"), "observation_end").alias("coverage")
-    described = curated.select("series_id", "title", "units", "last_updated", coverage, "indicator")
-    # A repeated curated row would repeat all of a cell's values alike and not move its mean.
-    return pivot_mean(observations.join(described.distinct(), "series_id"), PANEL_KEYS, "indicator")
+
+def describe_series(curated: DataFrame) -> DataFrame:
+    """Each series' panel attributes and ``indicator``, with its date range as ``coverage``."""
+    coverage = F.concat("observation_start", F.lit("~"), "observation_end")
+    # A repeated row would repeat all of a cell's values alike and not move its mean.
+    return curated.withColumn("coverage", coverage).drop(*HIDDEN_COLUMNS).distinct()
 
 
 def series_observations_refresh(
@@ -46,11 +55,14 @@ def series_panel(
 ) -> DataFrame:
     """Publish the saved observations as a panel with curated labels and return its cells.
 
-    Without ``refresh`` the observations already published in ``output_dir`` are used as they are.
+    The series id is one of its keys, so series never share a row. Without ``refresh`` the
+    observations already published in ``output_dir`` are used as they are.
     """
     store = Store(spark, output_dir)
     if refresh:
         series_observations_refresh(spark, input_dir, store.folder)
-    curated = read_sheet(spark, input_dir, "curated")
-    panel = labelled_panel(store.table(OBSERVATIONS).read(), curated)
-    return panel_cells(store.publish("series_panel", panel), PANEL_KEYS, "indicator")
+    described = describe_series(read_sheet(spark, input_dir, "curated"))
+    keys = [*described.drop("indicator").columns, "period"]
+    rows = store.table(OBSERVATIONS).read().join(described, "series_id")
+    panel = store.publish("series_panel", pivot_mean(rows, keys, "indicator"))
+    return panel_cells(panel, keys, "indicator")

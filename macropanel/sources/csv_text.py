@@ -18,6 +18,10 @@ from macropanel.sources.tables import spread
 # Possessive quantifiers keep matching linear and off the call stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+# A quoted field is a chain of adjacent quoted runs; where two meet, the text has one quote.
+_QUOTED_RUN = r'\G"([^"]*+)"?+(?=("?))'
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _CHUNK_RECORDS = 256
@@ -91,5 +95,5 @@ def _split_fields(record: Column) -> Column:
 
 
 def _field_value(field: Column) -> Column:
-    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1"))
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_RUN, "$1$2"))
     return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))

@@ -9,6 +9,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from macropanel.sources.tables import spread
 # Cell texts of one sheet by row and column, both from 1.
 Grid = dict[tuple[int, int], str]
 
+_BATCH_CELLS = 10_000
+
+# What reading a cut-off, encrypted or otherwise broken file can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -48,12 +52,12 @@ def decode_cells(
         + [(name, pa.string()) for name in ("row_label", "text", *header_rows, "problem")]
     )
 
-    def sheet_batch(path: str, name: str, grid: Grid) -> pa.RecordBatch:
-        rows, columns = zip(*grid)
+    def sheet_batch(path: str, name: str, grid: Grid, places: list) -> pa.RecordBatch:
+        rows, columns = zip(*places)
         labels = [grid.get((row, 1)) for row in rows]
         headers = [[grid.get((row, column)) for column in columns] for row in header_rows.values()]
-        size = len(grid)
-        texts = [labels, list(grid.values()), *headers, [None] * size]
+        size = len(places)
+        texts = [labels, [grid[place] for place in places], *headers, [None] * size]
         return pa.record_batch([[path] * size, [name] * size, rows, columns, *texts], schema=schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,8 +65,9 @@ def decode_cells(
             if sheets is None:
                 yield pa.RecordBatch.from_pylist([{"path": path, "problem": "unreadable"}], schema)
             for name, grid in sheets or ():
-                if grid and sheet in (None, name):
-                    yield sheet_batch(path, name, grid)
+                remaining = iter(grid if sheet in (None, name) else ())
+                while places := list(islice(remaining, _BATCH_CELLS)):
+                    yield sheet_batch(path, name, grid, places)
 
     return spread(workbooks.select("path", "content")).mapInArrow(decode, from_arrow_schema(schema))
 

@@ -1,36 +1,36 @@
 """Tables that grow by numbered increments, each of which takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.storage.versions import VersionedTable
 
 
-class IncrementalTable:
-    """Append increments to a versioned table, or upsert them if ``resolve`` is given.
+class IncrementalTable(VersionedTable):
+    """A versioned table to which increments are appended or, if it has ``keys``, upserted.
 
-    ``resolve`` picks the winning row of each key; every increment must itself have one row per key.
-    An increment is stored beside the earlier rows and resolved against them on reading, so applying
-    it costs its own size and not that of the history. Once ``max_parts`` have piled up they are
-    rewritten as one.
+    An increment has one row per key, and among increments the last row by ``order`` wins. It is
+    stored beside the earlier rows and resolved against them on reading, so applying it costs its
+    own size, not that of the history. Once ``max_parts`` have piled up they are rewritten as one.
     """
 
     def __init__(
         self,
-        table: VersionedTable,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
         max_parts: int = 32,
     ):
-        self.table = table
-        self.resolve = resolve
+        super().__init__(spark, path)
+        self.upsert = {"keys": keys, "order": order} if keys else None
         self.max_parts = max_parts
 
     def start_from(self, rows: DataFrame) -> None:
         """Publish the initial rows, unless the table exists already."""
-        if not self.table.current():
-            self.table.replace(rows)
+        if not self.current():
+            self.replace(rows)
 
     def apply(self, rows: DataFrame, number: int) -> bool:
         """Store an increment unless its number has been reached already, and tell which."""
@@ -38,23 +38,15 @@ class IncrementalTable:
         if reached is not None:
             if number <= reached:
                 return False
-            if self.resolve and len(self.table.current().parts) >= self.max_parts:
-                self.table.replace(self.read(), increment=reached)
-        self.table.update({str(number): rows}, increment=number)
+            if self.upsert and len(self.current().parts) >= self.max_parts:
+                self.replace(self.read(), increment=reached)
+        self.update({str(number): rows}, increment=number, upsert=self.upsert)
         return True
 
-    def read(self, if_missing: StructType | str | None = None) -> DataFrame:
-        """The table after the last complete increment."""
-        version = self.table.current()
-        if not version:
-            return self.table.read(if_missing, parts=[])
-        rows = self.table.read_version(version)
-        return self.resolve(rows) if self.resolve and len(version.parts) > 1 else rows
-
     def last_number(self) -> int | None:
         """The number of the last complete increment."""
-        return self.table.note("increment")
+        return self.note("increment")
 
     def last_increment(self) -> DataFrame:
         """The rows that the last increment stored."""
-        return self.table.read(parts=[str(self.last_number())])
+        return self.read(parts=[str(self.last_number())])

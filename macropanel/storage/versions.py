@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macropanel.operators.upsert import keep_last
 from macropanel.parallel import together
 from macropanel.storage.files import SharedPath
 
@@ -70,10 +71,15 @@ class VersionedTable:
         return self._load([], if_missing)
 
     def read_version(self, version: Version, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its parts."""
+        """The rows of a version, or of some of its parts.
+
+        Where parts overlap, the note ``upsert`` tells every reader which row of a key counts.
+        """
         names = version.parts if parts is None else parts
         folders = [f"{self.path}/{version.parts[name]}" for name in names]
-        return self._load(folders, StructType.fromJson(version.schema))
+        rows = self._load(folders, StructType.fromJson(version.schema))
+        upsert = version.notes.get("upsert")
+        return keep_last(rows, **upsert) if upsert and len(folders) > 1 else rows
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows in place of the whole table and return them as stored."""

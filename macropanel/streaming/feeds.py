@@ -1,7 +1,7 @@
 """Reading an input table as a stream and folding its batches into tables exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ _MAX_FILES_PER_CORE = 16
 class Feed:
     """One streaming job: its result table, its rejects and its progress in an output folder.
 
-    ``resolve`` picks the winning row of each key. Without it, rows are appended.
+    With ``keys``, the last row of each key by ``order`` wins. Without, rows are appended.
     """
 
     def __init__(
@@ -30,13 +30,14 @@ class Feed:
         spark: SparkSession,
         output_dir: str | None,
         name: str,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.name = name
         self.store = Store(spark, output_dir)
-        self.table = IncrementalTable(self.store.table(name), resolve)
-        self.rejects = IncrementalTable(self.store.rejects(name))
+        self.table = IncrementalTable(spark, self.store.path(name), keys, order)
+        self.rejects = IncrementalTable(spark, self.store.rejects(name).path)
 
     def follow(self, input_dir: str, table: str, wanted: Column | str = "true") -> DataFrame:
         """Stream the wanted rows of an input table's files, with the table's declared schema."""

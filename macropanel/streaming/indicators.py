@@ -26,7 +26,8 @@ def stream_short_term_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the labelled short-term means current; each batch publishes the means it changed."""
-    feed = Feed(spark, output_dir, "live_short_term_means", _fullest_means)
+    # Of the means published for a cell, the newest is the one over the most pairings.
+    feed = Feed(spark, output_dir, "live_short_term_means", _CELL, ["pairings"])
     usable = F.col("source_file").isin(*SHORT_TERM_FILES) & has_value("value")
     facts = feed.follow(input_dir, "indicator_facts", usable)
     means = (
@@ -72,10 +73,3 @@ def stream_monitor_workbooks(
             F.avg("value").alias("mean_value"),
         )
     )
-
-
-def _fullest_means(means: DataFrame) -> DataFrame:
-    """Of the means published for a cell, the newest is the one over the most pairings."""
-    return means.groupBy(*_CELL).agg(
-        F.max_by("value", "pairings").alias("value"), F.max("pairings").alias("pairings")
-    )

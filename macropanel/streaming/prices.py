@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.plans.prices.history import FIELDS, KEYS, read_saved_rows, winning_rows
+from macropanel.plans.prices.history import FIELDS, KEYS, PRECEDENCE, read_saved_rows, winning_rows
 from macropanel.plans.prices.pages import REJECT_COLUMNS, page_rows, price_tables
 from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_table
@@ -14,7 +14,7 @@ def stream_price_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fold arriving price pages into the saved history; a late page never undoes a newer one."""
-    feed = Feed(spark, output_dir, "live_price_history", winning_rows)
+    feed = Feed(spark, output_dir, "live_price_history", KEYS, PRECEDENCE)
     instruments = read_table(spark, input_dir, "instruments")
 
     def fold(pages: DataFrame, number: int) -> None:

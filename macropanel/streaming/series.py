@@ -35,7 +35,7 @@ def stream_series_catalog(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the catalog of the listed series current as metadata answers arrive."""
-    feed = Feed(spark, output_dir, "live_series_catalog", newest_entries)
+    feed = Feed(spark, output_dir, "live_series_catalog", ["series_id"], FETCH_ORDER)
     listed = read_listed(spark, input_dir)
 
     def fold(fetches: DataFrame, number: int) -> None:
@@ -53,12 +53,14 @@ def stream_observation_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fold arriving observations into a history that keeps dates the publisher has dropped."""
-    feed = Feed(spark, output_dir, "live_observations", _newest_values)
+    keys = ["series_id", "period"]
+    feed = Feed(spark, output_dir, "live_observations", keys, FETCH_ORDER)
 
     def fold(fetches: DataFrame, number: int) -> None:
         with cached(parse_observations(fetches)) as answers:
             values = dated_values(accepted(answers), "series_id", *FETCH_ORDER)
-            feed.commit(number, _newest_values(values), rejected(answers, *REJECT_COLUMNS))
+            newest = keep_last(values, keys, FETCH_ORDER)
+            feed.commit(number, newest, rejected(answers, *REJECT_COLUMNS))
 
     feed.catch_up(feed.follow(input_dir, "series_fetches", "kind = 'observations'"), fold)
     return feed.table.read(_OBSERVATIONS).select("series_id", "period", "value", "fetch_id")
@@ -72,8 +74,8 @@ def stream_fetch_health(
     Each batch appends a digest and the outcome of its answers to a log, from which the hours that
     it touches are counted again. Copies share their hour, so no state has to remember them.
     """
-    feed = Feed(spark, output_dir, "live_fetch_health", _fullest_hours)
-    log = IncrementalTable(feed.store.table("live_fetch_log"))
+    feed = Feed(spark, output_dir, "live_fetch_health", _HOUR, ["fetches"])
+    log = IncrementalTable(spark, feed.store.path("live_fetch_log"))
 
     def fold(fetches: DataFrame, number: int) -> None:
         log.apply(_fetch_outcomes(fetches), number)
@@ -87,14 +89,6 @@ def stream_fetch_health(
     return feed.table.read(_HEALTH)
 
 
-def _newest_values(values: DataFrame) -> DataFrame:
-    return keep_last(values, ["series_id", "period"], FETCH_ORDER)
-
-
-def _fullest_hours(hours: DataFrame) -> DataFrame:
-    return keep_last(hours, _HOUR, ["fetches"])
-
-
 def _fetch_outcomes(fetches: DataFrame) -> DataFrame:
     identity = F.array(*(F.col(name).cast("string") for name in fetches.drop("fetch_id").columns))
     # Built from the date, because date_trunc would pass through the session's time zone.

@@ -14,9 +14,6 @@ from tests.support.builders import arrow_table, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    # Tests run hundreds of short queries, for which the JVM's quick compiler alone is faster.
-    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    os.environ.setdefault("JDK_JAVA_OPTIONS", quick_compiler)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -12,6 +12,7 @@ from macropanel.storage.store import Store
 from tests.support.builders import sheet_xml, workbook
 from tests.support.compare import assert_same_rows, rows_of
 
+# Made up for the tests, with one bad value and one record that is too wide.
 RELEASE = """\N{BYTE ORDER MARK}LOCATION,Country,SUBJECT,Subject,TIME,Unit,Value
 KOR,Korea,LI,"Leading, ""smoothed"" index",2020-01,Index,100
 KOR,Korea,LI,Leading,2020-01,Index,102

@@ -52,6 +52,13 @@ def test_the_whole_row_wins_and_null_is_one_key(frame):
     assert_same_rows(keep_first(new, ["key"], ["run"]), [("a", 1, "x"), (None, 1, "y")])
 
 
+def test_rows_of_plain_numbers_follow_the_same_rules(frame):
+    data = [("a", None, 1.0), ("a", -5, None), ("b", None, 2.0)]
+    rows = frame("key string, run bigint, value double", data)
+    assert_same_rows(keep_last(rows, ["key"], ["run"]), data[1:])
+    assert_same_rows(keep_first(rows, ["key"], ["run"]), data[::2])
+
+
 def test_lookups_match_nulls_and_multiply_but_member_lists_do_not(spark, frame):
     rows = frame("code string", [("a",), ("ab",), (None,)])
     table = frame("code string, label int", [("a", 1), ("a", 2), (None, 3)])

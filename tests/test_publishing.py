@@ -103,9 +103,9 @@ def test_an_interrupted_first_release_reads_as_empty(spark, tmp_path):
 
 def test_refreshed_cube_means_equal_a_rebuild(spark, awkward_dir, store, tmp_path):
     changes = cube_incremental_refresh(spark, awkward_dir, store.folder)
-    version = means_table(store).table.current()
+    version = means_table(store).current()
     assert_same_rows(cube_incremental_refresh(spark, awkward_dir, store.folder), changes)
-    assert means_table(store).table.current() == version
+    assert means_table(store).current() == version
 
     cube = awkward.tables()["cube_observations"]
     revision = (*cube[0][:6], 70.0, datetime(2021, 3, 14, 2, 30))

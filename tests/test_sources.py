@@ -27,7 +27,7 @@ def texts(*pieces: str) -> st.SearchStrategy[str]:
 
 
 @in_batches
-@given(st.lists(texts("a", " ", ",", "\n", "\r\n", ',"",', ',"x,""y""\r\n",', "b\"c"), min_size=40))
+@given(st.lists(texts("a", " ", ",", '"', "\n", "\r\n", ',"",', ',"x,""y""\r\n"'), min_size=60))
 def test_csv_records_agree_with_the_csv_module(frame, contents):
     files = [(str(number), content) for number, content in enumerate(contents)]
     records = csv_records(frame("path string, content string", files))
@@ -84,6 +84,13 @@ def test_cells_without_addresses_follow_each_other(frame):
     assert rows_of(cells.select("row_idx", "col_idx", "text")) == expected
 
 
+def test_a_long_sheet_is_read_whole_with_its_headers(frame):
+    rows = sheet_xml([["month", "Korea"], *([number, 1] for number in range(15_000))])
+    files = frame("path string, content binary", [("a", workbook({"s": rows}))])
+    counts = decode_cells(files, {"header": 1}).groupBy("header").count()
+    assert_same_rows(counts, [("month", 15_001), ("Korea", 15_001)])
+
+
 def test_no_damage_to_a_workbook_fails_the_job(frame):
     whole = workbook({"a": sheet_xml([["x", 1]]), "b": ""})
     cut = [(f"cut {end}", whole[:end]) for end in range(len(whole))]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from macropanel.operators.upsert import keep_last
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged
 from macropanel.storage.versions import BucketedTable, CsvTable, VersionedTable
@@ -68,13 +67,14 @@ def test_csv_reads_back_exactly(spark, frame, tmp_path):
     assert all(file.read_text().startswith("text,value\n") for file in tmp_path.rglob("*.csv"))
 
 
-def test_increments_apply_once_and_are_compacted(table, frame):
-    history = IncrementalTable(table, lambda rows: keep_last(rows, ["key"], ["n"]), max_parts=3)
+def test_increments_apply_once_and_are_compacted(spark, table, frame):
+    history = IncrementalTable(spark, table.path, ["key"], ["n"], max_parts=3)
     for n in range(7):
         assert history.apply(frame("key int, n int", [(n % 2, n)]), n)
         assert not history.apply(frame("key int, n int", [(9, 9)]), n)
         assert len(table.current().parts) <= 3
-    assert_same_rows(history.read(), [(0, 6), (1, 5)])
+    for reader in (history, table):
+        assert_same_rows(reader.read(), [(0, 6), (1, 5)])
     assert rows_of(history.last_increment()) == [(0, 6)]
 
 
