@@ -46,25 +46,28 @@ def country_dimension(
 
 def country_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the codes that shared names link, so that history survives renaming and recoding."""
-    groups = link_groups(_read_code_names(spark, input_dir), "country_code", "table_name")
+    groups = link_groups(read_code_names(spark, input_dir), "country_code", "table_name")
     return groups.toDF("country_code", "group_code", "group_size")
 
 
 def country_name_match(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Match the country names in monitor workbooks, misspelt ones too, to catalog codes.
+    """Match the country names in monitor workbooks, misspelt ones too, to catalog codes."""
+    cells = decode_cells(read_files(spark, input_dir, "workbooks", MONITOR_FILES))
+    headers = cells.where((F.col("row_idx") == 1) & (F.col("col_idx") > 1))
+    names = headers.select(F.col("text").alias("country_name"))
+    return match_names(names, read_code_names(spark, input_dir))
+
+
+def match_names(rows: DataFrame, code_names: DataFrame) -> DataFrame:
+    """``(country_name, country_code, distance)`` for each distinct name; null if nothing is near.
 
     Case and outer spaces are ignored. The nearest name within two edits wins, then the least code.
     """
-    cells = decode_cells(read_files(spark, input_dir, "workbooks", MONITOR_FILES))
-    headers = cells.where((F.col("row_idx") == 1) & (F.col("col_idx") > 1))
     names = staged(
-        headers.select(F.col("text").alias("country_name"))
-        .distinct()
-        .withColumn("text", F.lower(F.trim("country_name")))
+        rows.select("country_name").distinct().withColumn("text", F.lower(F.trim("country_name")))
     )
     catalog = staged(
-        _read_code_names(spark, input_dir)
-        .where(present("table_name"))
+        code_names.where(present("table_name"))
         .groupBy(F.lower(F.trim("table_name")).alias("match"))
         .agg(F.min("country_code").alias("country_code"))
     )
@@ -75,7 +78,8 @@ def country_name_match(spark: SparkSession, input_dir: str) -> DataFrame:
     return names.join(nearest, "text", "left").select("country_name", "country_code", "distance")
 
 
-def _read_code_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_code_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``(country_code, table_name)`` of all catalog records that have a code."""
     files = read_files(spark, input_dir, "csv_files", CATALOG_FILES)
     records = accepted(csv_records(files, COUNTRY_COLUMNS))
     return records.select("country_code", "table_name").where(present("country_code"))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep published tables current as input files arrive.
 
-A job works through the files that have arrived and then stops; started again with the same output
-folder, it continues where it was. Revisions of any age count, so there are no watermarks, and rows
-carry their own precedence, so neither batch boundaries nor arrival order change a result.
+A job works through the files that have arrived and then stops or, given a ``poll`` interval, waits
+for more. Started again with the same output folder, it continues where it was. Revisions of any age
+count, so there are no watermarks, and rows carry their own precedence, so neither batch boundaries
+nor arrival order change a result.
 """

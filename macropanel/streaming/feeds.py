@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from macropanel.parallel import together
 from macropanel.sources.tables import SCHEMAS, read_table, table_path
@@ -12,8 +12,8 @@ from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.store import Store
 from macropanel.storage.versions import WHOLE, VersionedTable
 
-# A backlog is worked off in at least this many batches, so that a stop loses little.
-_BACKLOG_BATCHES = 3
+# A first run over a table is cut into about this many batches, so that a stop loses only a part.
+_FIRST_RUN_BATCHES = 3
 
 # A batch takes at most this many files per core, which bounds the work between two commits.
 _MAX_FILES_PER_CORE = 16
@@ -22,47 +22,49 @@ _MAX_FILES_PER_CORE = 16
 class Feed:
     """One streaming job: its result table, its rejects and its progress in an output folder.
 
-    With ``keys``, the last row of each key by ``order`` wins. Without, rows are appended.
+    With ``keys``, the last row of each key by ``order`` wins; without, rows are appended. With a
+    ``poll`` interval such as ``"1 minute"``, the job keeps running once it has caught up.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        output_dir: str | None,
+        store: Store,
         name: str,
+        poll: str | None = None,
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.name = name
-        self.store = Store(spark, output_dir)
-        self.table = IncrementalTable(spark, self.store.path(name), keys, order)
-        self.rejects = IncrementalTable(spark, self.store.rejects(name).path)
+        self.spark = store.spark
+        self.poll = poll
+        self.table = IncrementalTable(store.spark, store.path(name), keys, order)
+        self.rejects = IncrementalTable(store.spark, store.rejects(name).path)
 
     def follow(self, input_dir: str, table: str, wanted: Column | str = "true") -> DataFrame:
         """Stream the wanted rows of an input table's files, with the table's declared schema."""
-        folder = table_path(input_dir, table)
+        folder, schema = table_path(input_dir, table), SCHEMAS[table]
         if SharedPath(self.spark, folder).is_file():
             rows = read_table(self.spark, input_dir, table)
             folder = self._split_file(folder, rows.where(wanted))
-        backlog = len(self.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-        most = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        files_per_batch = min(max(math.ceil(backlog / _BACKLOG_BATCHES), 1), most)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder).where(wanted)
+        batch_files = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if not self.poll:
+            files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
+            batch_files = min(batch_files, math.ceil(files / _FIRST_RUN_BATCHES) or 1)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+        return reader.parquet(folder).where(wanted)
 
-    def catch_up(
+    def run(
         self, stream: DataFrame, fold: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Pass every outstanding batch, with its number, to ``fold``.
+        """Pass every new batch, with its number, to ``fold``.
 
         After a stop, Spark repeats the unfinished batch under the same number.
         """
+        trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         (
             stream.writeStream.foreachBatch(fold)
             .outputMode(mode)
-            .option("checkpointLocation", self.store.path(f"{self.name}/progress"))
-            .trigger(availableNow=True)
+            .option("checkpointLocation", f"{self.table.path}/progress")
+            .trigger(**trigger)
             .start()
             .awaitTermination()
         )
@@ -77,9 +79,9 @@ class Feed:
         """Spark streams whole files from folders, so a one-file table is cut into pieces, once."""
         source = SharedPath(self.spark, file)
         identity = [source.size(), source.modified_at()]
-        pieces = self.store.table(f"{self.name}/inbox")
+        pieces = VersionedTable(self.spark, f"{self.table.path}/inbox")
         if not pieces.current():
-            count = _BACKLOG_BATCHES * self.spark.sparkContext.defaultParallelism
+            count = _FIRST_RUN_BATCHES * self.spark.sparkContext.defaultParallelism
             limited = VersionedTable(self.spark, pieces.path, math.ceil(rows.count() / count))
             limited.replace(rows, source=identity)
         if pieces.note("source") != identity:

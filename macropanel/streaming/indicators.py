@@ -15,6 +15,7 @@ from macropanel.plans.monitor.facts import monitor_cells, monitor_facts
 from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_table
 from macropanel.storage.scratch import cached
+from macropanel.storage.store import Store
 from macropanel.streaming.feeds import Feed
 
 _CELL = ["source_file", *ROW_KEYS, "indicator"]
@@ -23,11 +24,11 @@ _MONITOR = "source_file string, frequency string, country_name string, period st
 
 
 def stream_short_term_panel(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep the labelled short-term means current; each batch publishes the means it changed."""
     # Of the means published for a cell, the newest is the one over the most pairings.
-    feed = Feed(spark, output_dir, "live_short_term_means", _CELL, ["pairings"])
+    feed = Feed(Store(spark, output_dir), "live_short_term_means", poll, _CELL, ["pairings"])
     usable = F.col("source_file").isin(*SHORT_TERM_FILES) & has_value("value")
     facts = feed.follow(input_dir, "indicator_facts", usable)
     means = (
@@ -46,22 +47,22 @@ def stream_short_term_panel(
         if not feed.table.apply(changed, number):
             changed.write.format("noop").mode("append").save()
 
-    feed.catch_up(means, fold, mode="update")
+    feed.run(means, fold, mode="update")
     return feed.table.read(_MEANS)
 
 
 def stream_monitor_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Append each arriving monitor workbook to the long table once, and summarise that table."""
-    feed = Feed(spark, output_dir, "live_economic_monitor")
+    feed = Feed(Store(spark, output_dir), "live_economic_monitor", poll)
     settings = read_table(spark, input_dir, "workbook_settings")
 
     def fold(workbooks: DataFrame, number: int) -> None:
         with cached(monitor_cells(workbooks, settings)) as cells:
             feed.commit(number, monitor_facts(cells, settings), rejected(cells, "path", "problem"))
 
-    feed.catch_up(feed.follow(input_dir, "workbooks"), fold)
+    feed.run(feed.follow(input_dir, "workbooks"), fold)
     return (
         feed.table.read(_MONITOR)
         .groupBy("source_file", "frequency")

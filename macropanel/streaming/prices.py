@@ -7,14 +7,15 @@ from macropanel.plans.prices.pages import REJECT_COLUMNS, page_rows, price_table
 from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_table
 from macropanel.storage.scratch import cached
+from macropanel.storage.store import Store
 from macropanel.streaming.feeds import Feed
 
 
 def stream_price_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Fold arriving price pages into the saved history; a late page never undoes a newer one."""
-    feed = Feed(spark, output_dir, "live_price_history", KEYS, PRECEDENCE)
+    feed = Feed(Store(spark, output_dir), "live_price_history", poll, KEYS, PRECEDENCE)
     instruments = read_table(spark, input_dir, "instruments")
 
     def fold(pages: DataFrame, number: int) -> None:
@@ -22,5 +23,5 @@ def stream_price_upsert(
             feed.commit(number, winning_rows(page_rows(tables)), rejected(tables, *REJECT_COLUMNS))
 
     feed.table.start_from(winning_rows(read_saved_rows(spark, input_dir)))
-    feed.catch_up(feed.follow(input_dir, "price_pages"), fold)
+    feed.run(feed.follow(input_dir, "price_pages"), fold)
     return feed.table.read().select(*KEYS, *FIELDS, "page_id")

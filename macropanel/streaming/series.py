@@ -23,6 +23,7 @@ from macropanel.sources.payloads import (
 from macropanel.sources.rejects import accepted, rejected
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import cached
+from macropanel.storage.store import Store
 from macropanel.streaming.feeds import Feed
 
 _OBSERVATIONS = "series_id string, period date, value double, fetch_id bigint"
@@ -32,10 +33,10 @@ _HOUR = ["kind", "hour_start"]
 
 
 def stream_series_catalog(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep the catalog of the listed series current as metadata answers arrive."""
-    feed = Feed(spark, output_dir, "live_series_catalog", ["series_id"], FETCH_ORDER)
+    feed = Feed(Store(spark, output_dir), "live_series_catalog", poll, ["series_id"], FETCH_ORDER)
     listed = read_listed(spark, input_dir)
 
     def fold(fetches: DataFrame, number: int) -> None:
@@ -45,16 +46,16 @@ def stream_series_catalog(
 
     stored = stored_entries(read_sheet(spark, input_dir, "stored"))
     feed.table.start_from(stored.withColumn("fetch_id", F.lit(None).cast("bigint")))
-    feed.catch_up(feed.follow(input_dir, "series_fetches", "kind = 'metadata'"), fold)
+    feed.run(feed.follow(input_dir, "series_fetches", "kind = 'metadata'"), fold)
     return feed.table.read().select("series_id", *ATTRIBUTES, "fetch_id")
 
 
 def stream_observation_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Fold arriving observations into a history that keeps dates the publisher has dropped."""
     keys = ["series_id", "period"]
-    feed = Feed(spark, output_dir, "live_observations", keys, FETCH_ORDER)
+    feed = Feed(Store(spark, output_dir), "live_observations", poll, keys, FETCH_ORDER)
 
     def fold(fetches: DataFrame, number: int) -> None:
         with cached(parse_observations(fetches)) as answers:
@@ -62,20 +63,21 @@ def stream_observation_upsert(
             newest = keep_last(values, keys, FETCH_ORDER)
             feed.commit(number, newest, rejected(answers, *REJECT_COLUMNS))
 
-    feed.catch_up(feed.follow(input_dir, "series_fetches", "kind = 'observations'"), fold)
+    feed.run(feed.follow(input_dir, "series_fetches", "kind = 'observations'"), fold)
     return feed.table.read(_OBSERVATIONS).select("series_id", "period", "value", "fetch_id")
 
 
 def stream_fetch_health(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Track the failure rate of fetches per kind and hour, counting twice-stored answers once.
 
     Each batch appends a digest and the outcome of its answers to a log, from which the hours that
     it touches are counted again. Copies share their hour, so no state has to remember them.
     """
-    feed = Feed(spark, output_dir, "live_fetch_health", _HOUR, ["fetches"])
-    log = IncrementalTable(spark, feed.store.path("live_fetch_log"))
+    store = Store(spark, output_dir)
+    feed = Feed(store, "live_fetch_health", poll, _HOUR, ["fetches"])
+    log = IncrementalTable(spark, store.path("live_fetch_log"))
 
     def fold(fetches: DataFrame, number: int) -> None:
         log.apply(_fetch_outcomes(fetches), number)
@@ -85,7 +87,7 @@ def stream_fetch_health(
         touched = recent.join(arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
         feed.table.apply(_hourly_health(touched.distinct()), number)
 
-    feed.catch_up(feed.follow(input_dir, "series_fetches"), fold)
+    feed.run(feed.follow(input_dir, "series_fetches"), fold)
     return feed.table.read(_HEALTH)
 
 

@@ -285,6 +285,7 @@ def _csv_files() -> dict[str, str]:
 
 def _workbooks() -> dict[str, bytes]:
     names = [None, "Korea, Rep.", " japn", None, " japn", "eire", "Atlantis"]
+    january = ["2020M01", 1.5, " 2 ", 3, 4, "..", 5]
     special = (
         '<row r="9"><c r="A9" t="s"><v>0</v></c><c r="B9"><f>1+1</f><v>2</v></c>'
         '<c r="C9" t="e"><v>#N/A</v></c><c r="D9"/><c r="E9" t="s"><v>1</v></c>'
@@ -292,7 +293,7 @@ def _workbooks() -> dict[str, bytes]:
     )
     monitor = workbook(
         {
-            "monthly": sheet_xml([names, [None, 9], ["2020M01", 1.5, " 2 ", 3, 4, ".."]]) + special,
+            "monthly": sheet_xml([names, [None, 9], january]) + special,
             "quarterly": sheet_xml([names, ["2020Q2", 0.5], ["2020Q5", 1], ["Q1", 2], ["1", 3]]),
             "Monthly": sheet_xml([names, [2020.0, 0.75], ["2020M01", 1]]),
             "notes & more": "",

@@ -206,6 +206,14 @@ def monitor_country_list(folder):
     return [(country, len(set(names)), len(names)) for country, names in files.items()]
 
 
+def monitor_country_panel(folder):
+    codes = {name: code for name, code, _ in country_name_match(folder)}
+    return means(
+        ((codes[country], frequency, period, adjusted, indicator), value)
+        for period, frequency, indicator, _, adjusted, _, country, value in economic_monitor(folder)
+    )
+
+
 def stream_monitor_workbooks(folder):
     for key, facts in grouped(((f[3], f[1]), f) for f in economic_monitor(folder)).items():
         periods, *_, countries, values = zip(*facts)

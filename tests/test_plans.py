@@ -22,6 +22,7 @@ PYTHON_JOBS = {
     "market_correlations",
     "mixed_frequency_activity_index",
     "monitor_country_list",
+    "monitor_country_panel",
     "monitor_workbook_audit",
     "price_history_update",
     "price_page_audit",

@@ -39,6 +39,7 @@ def store(spark, tmp_path) -> Store:
         ("country_dimension", "country_dimension", {"missing_column": 1}),
         ("indicator_topics", "indicator_topics", {"missing_column": 1}),
         ("economic_monitor", "economic_monitor", {"unreadable": 1}),
+        ("monitor_country_panel", "monitor_country_panel", {"unknown_country": 1}),
         ("workbook_cells", "workbook_cells", {"unreadable": 4}),
         ("cube_indicators", "cube_indicators", {"no_rows": 5}),
         ("series_catalog_refresh", "series_catalog", {"malformed": 5, "no_data": 1}),

@@ -1,5 +1,7 @@
 """Streams give the same tables however their input arrives and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,6 +84,24 @@ def test_stream_survives_stops_and_late_arrivals(
     assert Store(spark, folders[1]).rejects(kept).read("problem string").count() == rejects
 
 
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, awkward_dir, tmp_path):
+    inbox = empty_inbox(tmp_path / "in", awkward_dir, "price_pages")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_price_upsert, spark, str(inbox.parent), poll="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (inbox / "0.parquet").symlink_to(f"{awkward_dir}/price_pages.parquet")
+                # The first wait may end on a poll that began before the file arrived.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result(), expected_rows(stream_price_upsert, awkward_dir))
+
+
 def test_a_one_file_table_is_streamed_in_several_batches_and_may_not_change(spark, tmp_path):
     tables = awkward.tables()
     folders = write_inputs(tmp_path / "in", **tables), str(tmp_path / "out")
