@@ -7,12 +7,13 @@ from macropanel.operators.upsert import keep_first
 from macropanel.storage.scratch import staged
 
 # Every word counts as seen this often with every label.
-_SMOOTHING = 0.5
+_SMOOTHING = 0.1
 
 
 def predict_labels(training: DataFrame, texts: DataFrame) -> DataFrame:
     """Learn from ``(text, label)`` and give each distinct ``text`` a ``prediction``.
 
+    All words count, the earlier ones more: a title names its subject before its place and scope.
     Labels compete for a text if they share a word with it. A text without any known word gets the
     most frequent label, or null if there is no training data.
     """
@@ -23,15 +24,19 @@ def predict_labels(training: DataFrame, texts: DataFrame) -> DataFrame:
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
     labels = counts.groupBy("label").agg(F.sum("count").alias("mass")).join(priors, "label")
     unseen_word = -F.log(F.col("mass") / _SMOOTHING + vocabulary)
-    score = F.log("examples") + F.col("evidence") + F.size(_words()) * unseen_word
+    weights = F.transform(_words(), lambda _, place: 4 / (place + 2))
+    total_weight = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+    score = F.log("examples") + F.col("evidence") + total_weight * unseen_word
 
     distinct = texts.select("text").distinct()
+    weighted_word = F.inline(F.arrays_zip(_words(), weights)).alias("word", "weight")
     # Texts multiply into words, which Spark's size estimate does not see: never broadcast them.
-    words = distinct.select("text", F.explode(_words()).alias("word")).hint("merge")
     scores = (
-        words.join(counts, "word")
+        distinct.select("text", weighted_word)
+        .hint("merge")
+        .join(counts, "word")
         .groupBy("text", "label")
-        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
+        .agg(F.sum(F.col("weight") * F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
         .join(labels, "label")
         .select("text", "label", F.round(score, 9).alias("score"))
     )

@@ -44,7 +44,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def _fit(points: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
     """Assigned points and their clusters' means, from the first seed that leaves none empty."""
-    clusters = points.select("point").distinct().limit(clusters).count()
+    clusters = points.select(F.xxhash64("point")).distinct().limit(clusters).count()
     for seed in range(_ATTEMPTS):
         if clusters == 1:
             assigned = points.withColumn("cluster_id", F.lit(0))

@@ -19,7 +19,8 @@ _SCHEMA = "group string, block bigint, months array<int>, weights array<double>"
 def leading_factors(profiles: DataFrame, min_profiles: int, block_size: int = 4096) -> DataFrame:
     """Per group, the unit vector with the greatest sum of squared dot products with its profiles.
 
-    Profiles and result are ``(group, months, weights)``; ``profiles`` is read more than once.
+    Profiles and result are ``(group, months, weights)``; ``profiles`` is read more than once. A
+    factor's months have no gaps, so a weight can be found by its distance from the first month.
     """
     sizes = (
         profiles.groupBy("group")
@@ -44,7 +45,10 @@ def _triangle(block: pa.Table) -> pa.Table:
 
 def _direction(block: pa.Table) -> pa.Table:
     matrix, months = densify(block["months"], block["weights"])
-    return _as_rows(block, np.linalg.svd(matrix, full_matrices=False).Vh[:1], months)
+    calendar = np.arange(months[0], months[-1] + 1, dtype=np.int32)
+    factor = np.zeros((1, len(calendar)))
+    factor[0, months - months[0]] = np.linalg.svd(matrix, full_matrices=False).Vh[0]
+    return _as_rows(block, factor, calendar)
 
 
 def _as_rows(block: pa.Table, matrix: np.ndarray, months: np.ndarray) -> pa.Table:

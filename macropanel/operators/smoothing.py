@@ -16,9 +16,9 @@ from macropanel.operators.timeseries import pack
 
 
 def hodrick_prescott(
-    series: DataFrame, keys: Sequence[str], smoothness: float, min_months: int = 3
+    packed: DataFrame, keys: Sequence[str], smoothness: float, min_months: int = 3
 ) -> DataFrame:
-    """Add the Hodrick-Prescott ``trend`` to series of at least ``min_months`` values.
+    """``(*keys, month, value, trend)`` for packed series of at least ``min_months`` values.
 
     Missing months count in the penalty on the trend's curvature but not in its fit.
     """
@@ -29,8 +29,7 @@ def hodrick_prescott(
         return to_lists(_spline(flatten(months), flatten(values), sizes, smoothness), sizes)
 
     return (
-        pack(series, keys, "month", "value")
-        .where(F.size("month") >= min_months)
+        packed.where(F.size("month") >= min_months)
         .withColumn("trend", trend("month", "value"))
         .select(*keys, F.inline(F.arrays_zip("month", "value", "trend")))
     )

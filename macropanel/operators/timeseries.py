@@ -20,18 +20,11 @@ def monthly_means(
 ) -> DataFrame:
     """Average the finite values of facts with complete keys per real ``YYYY-MM`` period.
 
-    Keys outweigh values by far, so rows are aggregated, shuffled and sorted as years of twelve
-    means and only then cut into months. The result is partitioned for windows over each series or,
-    with ``partition_by``, over some of the keys.
+    The result is partitioned for windows over each series or, with ``partition_by``, over some of
+    the keys.
     """
-    means = ", ".join(f"avg(value) FILTER (WHERE place = {place})" for place in range(12))
     return (
-        facts.where(present(*keys) & is_finite("value"))
-        .select(*keys, "value", computed_once(parse_month(F.col("period"))).alias("month"))
-        .where(present("month"))
-        .withColumn("place", F.col("month") % 12)
-        .groupBy(*keys, F.expr("month - place AS january"))
-        .agg(F.expr(f"array({means}) AS means"))
+        _years_of_means(facts, keys)
         .repartition(*(partition_by or keys))
         .sortWithinPartitions(*keys, "january")
         .selectExpr(*keys, "january", "posexplode(means) AS (place, value)")
@@ -40,6 +33,17 @@ def monthly_means(
     )
 
 
+def packed_means(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same means with one row per series, in which ``month`` and ``value`` are arrays."""
+    months = "array_compact(transform(means, (mean, i) -> if(mean IS NULL, NULL, january + i)))"
+    years = _years_of_means(facts, keys).withColumns(
+        {"month": F.expr(months), "value": F.array_compact("means")}
+    )
+    return pack(years, keys, "january", "month", "value").selectExpr(
+        *keys, "flatten(month) AS month", "flatten(value) AS value"
+    )
+
+
 def by_month(keys: Sequence[str]) -> WindowSpec:
     """The window of one series in time order."""
     return Window.partitionBy(*keys).orderBy("month")
@@ -158,15 +162,14 @@ def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     return packed.select(*keys, *(F.col("points")[name].alias(name) for name in columns))
 
 
-def unit_profiles(series: DataFrame, keys: Sequence[str], min_months: int) -> DataFrame:
-    """Each series, centred and scaled to length 1, as a sparse vector ``(months, weights)``.
+def unit_profiles(packed: DataFrame, keys: Sequence[str], min_months: int) -> DataFrame:
+    """Packed series, centred and scaled to length 1, as sparse vectors ``(months, weights)``.
 
     Short and constant series have no shape to compare and are left out.
     """
     squares = F.transform("value", lambda value: value * value)
     return (
-        pack(series, keys, "month", "value")
-        .where(F.size("value") >= min_months)
+        packed.where(F.size("value") >= min_months)
         .where(F.array_max("value") - F.array_min("value") > TOLERANCE)
         .withColumn("mean", computed_once(_array_sum(F.col("value")) / F.size("value")))
         .withColumn("value", F.transform("value", lambda value: value - F.col("mean")))
@@ -179,5 +182,18 @@ def unit_profiles(series: DataFrame, keys: Sequence[str], min_months: int) -> Da
     )
 
 
+def _years_of_means(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys outweigh values by far, so rows are aggregated and shuffled as years of twelve means."""
+    means = ", ".join(f"avg(value) FILTER (WHERE place = {place})" for place in range(12))
+    return (
+        facts.where(present(*keys) & is_finite("value"))
+        .select(*keys, "value", computed_once(parse_month(F.col("period"))).alias("month"))
+        .where(present("month"))
+        .withColumn("place", F.col("month") % 12)
+        .groupBy(*keys, F.expr("month - place AS january"))
+        .agg(F.expr(f"array({means}) AS means"))
+    )
+
+
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

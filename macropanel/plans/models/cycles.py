@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macropanel.operators.clusters import cluster_profiles
 from macropanel.operators.factors import leading_factors
 from macropanel.operators.neighbours import nearest_profiles
-from macropanel.operators.timeseries import monthly_means, unit_profiles
+from macropanel.operators.timeseries import packed_means, unit_profiles
 from macropanel.plans.indicators.releases import in_newest_release
 from macropanel.plans.monthly.comparisons import LEADING_INDEX, LEVEL
 from macropanel.plans.monthly.series import with_period
@@ -26,7 +26,7 @@ def read_profiles(spark: SparkSession, input_dir: str, only: Column | None = Non
     """The profiles ``(*SERIES, months, weights)`` of the newest release, ready for many reads."""
     facts = read_table(spark, input_dir, "indicator_facts")
     release = facts.where(in_newest_release(facts))
-    series = monthly_means(release if only is None else release.where(only), SERIES)
+    series = packed_means(release if only is None else release.where(only), SERIES)
     return staged(unit_profiles(series, SERIES, MIN_MONTHS))
 
 
@@ -51,7 +51,7 @@ def common_cycle_factor(
     factors = staged(factors.toDF("subject_code", "axis", "factor"))
     loading = F.expr(
         """aggregate(
-            zip_with(months, weights, (m, w) -> w * factor[array_position(axis, m) - 1]),
+            zip_with(months, weights, (m, w) -> w * factor[m - axis[0]]),
             0D, (total, term) -> total + term)"""
     )
     fits = profiles.join(factors, "subject_code").select(

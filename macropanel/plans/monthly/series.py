@@ -13,6 +13,7 @@ from macropanel.operators.timeseries import (
     interpolate,
     monthly_means,
     months_earlier,
+    packed_means,
     with_robust_score,
 )
 from macropanel.sources.tables import read_table
@@ -111,5 +112,5 @@ def indicator_trend(
     spark: SparkSession, input_dir: str, smoothness: float = 14400, min_months: int = 24
 ) -> DataFrame:
     """Fit a Hodrick-Prescott trend to every series, so that its cycle can be read off."""
-    series = read_monthly_series(spark, input_dir)
+    series = packed_means(read_table(spark, input_dir, "indicator_facts"), SERIES)
     return with_period(hodrick_prescott(series, SERIES, smoothness, min_months))

@@ -21,11 +21,11 @@ from macropanel.sources.tables import spread
 Token = tuple[str, str, str, str]
 
 _TOKEN = re.compile(
-    r"""(?: <!--.*?(?:-->|\Z)
-          | <script\b.*?(?:</script\s*>|\Z)
-          | <style\b.*?(?:</style\s*>|\Z)
-          | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-        ) ((?:[^<]++|<(?!/?[a-z]|!--))*+)""",
+    r"""< (?: !--.*?(?:-->|\Z)
+            | script\b.*?(?:</script\s*>|\Z)
+            | style\b.*?(?:</style\s*>|\Z)
+            | (/?) ([a-z][^\s/>]*+) ([^>=]*+ (?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+) >?
+          ) ([^<]*+ (?:<(?!/?[a-z]|!--)[^<]*+)*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -114,19 +114,25 @@ def _read_workbook(content: bytes) -> list[tuple[str, Grid]]:
 
 
 def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:
-    grid, row_idx = {}, 0
+    grid, columns, row_idx = {}, {}, 0
     for _, row in ElementTree.iterparse(xml):
         if not row.tag.endswith("}row"):
             continue
         namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         row_idx, col_idx = int(row.get("r", row_idx + 1)), 0
         for cell in row:
             address, kind = cell.get("r"), cell.get("t")
-            row_idx, col_idx = _position(address) if address else (row_idx, col_idx + 1)
+            col_idx += 1
+            if address:
+                letters = address.rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                row_idx, col_idx = int(address[len(letters) :]), columns[letters]
             if kind == "inlineStr":
-                text = "".join(map(_string, cell.findall(f"{namespace}is")))
+                text = "".join(map(_string, cell.findall(inline_tag)))
             else:
-                text = cell.findtext(f"{namespace}v")
+                text = cell.findtext(value_tag)
                 text = strings[int(text)] if text and kind == "s" else text
             if text:
                 grid[row_idx, col_idx] = text
@@ -134,12 +140,11 @@ def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:
     return grid
 
 
-def _position(address: str) -> tuple[int, int]:
-    letters = address.rstrip("0123456789")
-    column = 0
+def _column_number(letters: str) -> int:
+    number = 0
     for letter in letters.upper():
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(address[len(letters) :]), column
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _string(item: ElementTree.Element) -> str:

@@ -20,6 +20,7 @@ from macropanel.operators.neighbours import nearest_profiles
 from macropanel.operators.ranking import number_rows, number_within
 from macropanel.operators.regression import fit_robust_line
 from macropanel.operators.smoothing import hodrick_prescott, smooth_factor
+from macropanel.operators.timeseries import pack
 from macropanel.operators.upsert import keep_first, keep_last, stack
 from tests.support.brute_force import edit_distance, grouped
 from tests.support.compare import assert_same_rows, rows_of
@@ -167,7 +168,8 @@ def test_trend_keeps_a_straight_line_across_a_gap_of_centuries(frame):
     months = [12, 13, *range(24000, 24030), 119_000]
     series = frame("key string, month int, value double", [("a", m, m / 7) for m in months])
     expected = [("a", m, m / 7, m / 7) for m in months]
-    assert_same_rows(hodrick_prescott(series, ["key"], 14400), expected)
+    packed = pack(series, ["key"], "month", "value")
+    assert_same_rows(hodrick_prescott(packed, ["key"], 14400), expected)
 
 
 def test_smoothed_factor_equals_the_dense_posterior(frame):
