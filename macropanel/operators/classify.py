@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookups import lookup
 from macropanel.operators.upsert import keep_first
 from macropanel.storage.scratch import staged
 
@@ -28,23 +29,17 @@ def predict_labels(training: DataFrame, texts: DataFrame) -> DataFrame:
     total_weight = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
     score = F.log("examples") + F.col("evidence") + total_weight * unseen_word
 
-    distinct = texts.select("text").distinct()
-    weighted_word = F.inline(F.arrays_zip(_words(), weights)).alias("word", "weight")
-    # Texts multiply into words, which Spark's size estimate does not see: never broadcast them.
-    scores = (
-        distinct.select("text", weighted_word)
-        .hint("merge")
-        .join(counts, "word")
+    weighted_word = F.inline_outer(F.arrays_zip(_words(), weights)).alias("word", "weight")
+    words = texts.select("text").distinct().select("text", weighted_word)
+    evidence = (
+        lookup(words, counts, ["word"])
         .groupBy("text", "label")
         .agg(F.sum(F.col("weight") * F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
-        .join(labels, "label")
-        .select("text", "label", F.round(score, 9).alias("score"))
     )
+    scores = lookup(evidence, labels, ["label"]).withColumn("score", F.round(score, 9))
+    best = keep_first(scores, ["text"], ["score IS NULL", "-score", "label"])
     most_frequent = priors.agg(F.min_by("label", F.struct(-F.col("examples"), "label"))).scalar()
-    best = keep_first(scores, ["text"], ["-score", "label"])
-    return distinct.join(best, "text", "left").select(
-        "text", F.coalesce("label", most_frequent).alias("prediction")
-    )
+    return best.select("text", F.coalesce("label", most_frequent).alias("prediction"))
 
 
 def _words() -> Column:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookups import lookup
 from macropanel.storage.scratch import staged
 
 
@@ -20,19 +21,15 @@ def link_groups(rows: DataFrame, node: str, shared: str) -> DataFrame:
     share a value are linked to the least of them, not to each other.
     """
     uses = staged(rows.select(F.col(node).alias("node"), F.col(shared).alias("shared")).distinct())
-    hubs = uses.groupBy("shared").agg(F.min("node").alias("parent"))
-    links = _settle(uses.join(hubs, "shared"))
+    hubs = uses.dropna().groupBy("shared").agg(F.min("node").alias("parent"))
+    links = _settle(lookup(uses, hubs, ["shared"], "inner"))
     while not _only_stars(links):
         links = _settle(_small_star(_large_star(links)))
     sizes = links.groupBy(F.col("parent").alias("root")).count()
-    return (
-        uses.select("node")
-        .distinct()
-        .join(links, "node", "left")
-        .withColumn("root", F.coalesce("parent", "node"))
-        .join(sizes, "root", "left")
-        .select("node", "root", (F.coalesce("count", F.lit(0)) + 1).alias("size"))
-    )
+    nodes = uses.select("node").distinct().join(links, "node", "left")
+    rooted = nodes.select("node", F.coalesce("parent", "node").alias("root"))
+    size = (F.coalesce("count", F.lit(0)) + 1).alias("size")
+    return lookup(rooted, sizes, ["root"]).select("node", "root", size)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -42,13 +39,13 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to its parent's least parent."""
     onward = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(onward, "parent", "left")
+    moved = lookup(links, onward, ["parent"])
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node with its least parent, and link its other parents to that one."""
-    return links.join(_least_parents(links), "node").selectExpr(
+    return lookup(links, _least_parents(links), ["node"]).selectExpr(
         "if(parent = least, node, parent) AS node", "least AS parent"
     )
 

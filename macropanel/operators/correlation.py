@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.arrays import blocks_by, densify
+from macropanel.operators.lookups import lookup
 from macropanel.operators.timeseries import pack
 
 # A series whose values span no more than this is constant and has no correlation.
@@ -27,7 +28,7 @@ def correlate_members(
     placed = (
         pack(series, ["member"], "time", "value")
         .where(F.size("time") >= min_common)
-        .join(members.join(sizes, "group"), "member")
+        .join(lookup(members, sizes, ["group"]), "member")
         .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
         .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.sort_array(F.array("block", "meets")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.arrays import densify, to_lists
+from macropanel.operators.lookups import lookup
 
 _FAN_IN = 16
 _SCHEMA = "group string, block bigint, months array<int>, weights array<double>"
@@ -29,7 +30,7 @@ def leading_factors(profiles: DataFrame, min_profiles: int, block_size: int = 40
         .select("group", F.ceil(F.col("count") / block_size).alias("blocks"))
     )
     block = F.pmod(F.xxhash64(*profiles.columns), "blocks").alias("block")
-    rows = profiles.join(sizes, "group").select("group", block, "months", "weights")
+    rows = lookup(profiles, sizes, ["group"], "inner").select("group", block, "months", "weights")
     blocks = sizes.agg(F.max("blocks")).first()[0] or 1
     while blocks > 1:
         rows = rows.groupBy("group", "block").applyInArrow(_triangle, _SCHEMA)

@@ -1,8 +1,10 @@
-"""Joins to hand-kept lookup tables.
+"""Joins of many rows to a table that describes their keys, where a few keys may be very common.
 
-Lookups grow with the data, so nothing here forces a broadcast. Spark broadcasts a lookup whose
+Such tables grow with the data, so nothing here forces a broadcast. Spark broadcasts one whose
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and
-adaptive execution splits the partitions of hot keys.
+adaptive execution splits the partitions of hot keys. It can do so only if both sides come straight
+out of a shuffle, which a plain join to an aggregate on the same key does not give. A null-safe join
+always shuffles on keys of its own, so ``lookup`` is also the way to join rows to per-key totals.
 """
 
 from collections.abc import Sequence
@@ -26,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def keep_members(rows: DataFrame, column: str, members: Members) -> DataFrame:
     """Keep rows whose column is on a list; repeated members count once and null is no member."""
     if isinstance(members, DataFrame):
-        return rows.join(members.toDF("_member"), F.col(column) == F.col("_member"), "left_semi")
+        return lookup(rows, members.toDF(column).dropna(), [column], "left_semi")
     return rows.where(F.col(column).isin(_names(members)))
 
 

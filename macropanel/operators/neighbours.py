@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from macropanel.operators.arrays import blocks_by, densify, to_lists
+from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
 
@@ -46,10 +47,10 @@ def nearest_profiles(
     def search_whole(group: pa.Table) -> pa.Table:
         return _best_matches(group, group, count)
 
-    small = profiles.join(large, "group", "left_anti").select(*_PROFILE)
+    small = lookup(profiles, large, ["group"], "left_anti").select(*_PROFILE)
     matches = blocks_by(small, "group").applyInArrow(search_whole, _MATCHES)
     if not large.isEmpty():
-        routes = staged(_route(profiles.join(large, "group"), count, reach))
+        routes = staged(_route(lookup(profiles, large, ["group"], "inner"), count, reach))
         matches = matches.unionByName(_search_cells(routes, count, cell_size))
     order = [F.desc("similarity"), "other_owner", "other_name"]
     return top_per_group(matches, ["group", *_ID], order, count)

@@ -67,8 +67,10 @@ def averaged_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     labels = read_table(spark, input_dir, "subject_labels").where(present("indicator")).distinct()
     paired = lookup(facts, labels, ["subject_code"], "inner").withColumn("hash", F.xxhash64(*cell))
     hashes = paired.groupBy("hash").agg(F.expr("min(value) < max(value) AS is_suspect"))
+    # With a shuffle of their own, the suspects let Spark split the copies of a hot cell.
+    suspects = hashes.where("is_suspect").hint("rebalance").hint("shuffle_hash")
     return (
-        paired.join(hashes.where("is_suspect").hint("shuffle_hash"), "hash", "left_semi")
+        paired.join(suspects, "hash", "left_semi")
         .groupBy(*cell)
         .agg(
             F.count("*").alias("facts"),

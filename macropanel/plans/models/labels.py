@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
 from macropanel.operators.classify import predict_labels
+from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import number_rows
 from macropanel.operators.upsert import keep_first, stack
 from macropanel.plans.series.inputs import read_sheet
@@ -32,7 +33,7 @@ def series_label_suggestions(
             unlabelled.selectExpr("series_id", "'suggest' AS role", "text"),
         )
     )
-    answered = asked.join(predict_labels(labelled.where(~is_test), asked), "text")
+    answered = lookup(asked, predict_labels(labelled.where(~is_test), asked), ["text"])
     return Store(spark, output_dir).publish(
         "series_label_suggestions",
         answered.selectExpr("series_id", "role", "text AS title", "label AS actual", "prediction"),

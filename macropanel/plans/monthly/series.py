@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import TOLERANCE, percent_change
 from macropanel.functions.periods import month_label
+from macropanel.operators.lookups import lookup
 from macropanel.operators.smoothing import hodrick_prescott
 from macropanel.operators.timeseries import (
     adjust_seasonally,
@@ -70,7 +71,7 @@ def monthly_series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     first, last = F.col("first"), F.col("last")
     edges = extents.groupBy("source_file").agg(F.max(last).alias("edge"))
-    return extents.join(edges, "source_file").select(
+    return lookup(extents, edges, ["source_file"]).select(
         *SERIES,
         month_label(first).alias("first_period"),
         month_label(last).alias("last_period"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
-from macropanel.operators.lookups import keep_members
+from macropanel.operators.lookups import keep_members, lookup
 from macropanel.operators.upsert import keep_last, stack
 from macropanel.plans.series.inputs import read_listed, newest_fetches, read_fetches
 from macropanel.sources.payloads import (
@@ -58,8 +58,9 @@ def series_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
     Age is counted to the day of the last fetch of any series, so the report is reproducible.
     """
     listed = read_listed(spark, input_dir)
-    fetches = keep_members(read_fetches(spark, input_dir, "observations"), "series_id", listed)
-    good = accepted(parse_observations(fetches)).select("series_id", *FETCH_ORDER, "entries")
+    fetches = read_fetches(spark, input_dir, "observations")
+    answers = parse_observations(keep_members(fetches, "series_id", listed))
+    good = accepted(answers).select("series_id", *FETCH_ORDER, "entries")
     newest = staged(keep_last(good, ["series_id"], FETCH_ORDER))
     extent = (
         explode_observations(newest, "series_id")
@@ -72,7 +73,7 @@ def series_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     last_good = newest.select("series_id", F.struct(*FETCH_ORDER).alias("last_good"))
     failures = (
-        fetches.join(last_good, "series_id", "left")
+        lookup(fetches, last_good, ["series_id"])
         .where(~present("last_good") | (F.struct(*FETCH_ORDER) > F.col("last_good")))
         .groupBy("series_id")
         .agg(F.count("*").alias("failures"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
-from macropanel.operators.lookups import keep_members
+from macropanel.operators.lookups import keep_members, lookup
 from macropanel.operators.upsert import keep_last, stack
 from macropanel.plans.series.catalog import (
     ATTRIBUTES,
@@ -84,7 +84,7 @@ def stream_fetch_health(
         arrived = log.last_increment()
         # The bound on the day lets the scan skip older files; the join then picks the hours.
         recent = log.read().where(F.col("day") >= arrived.agg(F.min("day")).scalar())
-        touched = recent.join(arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
+        touched = lookup(recent, arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
         feed.table.apply(_hourly_health(touched.distinct()), number)
 
     feed.run(feed.follow(input_dir, "series_fetches"), fold)

@@ -4,8 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from macropanel.jobs import all_jobs
+from macropanel.operators.lookups import keep_members, lookup
+from macropanel.storage.scratch import staged
 
 # Work that has no built-in equivalent: unpacking documents and linear algebra.
 PYTHON_JOBS = {
@@ -102,3 +105,18 @@ def test_shuffles_by_key(plans_of, name, count):
 
 def test_a_payload_is_parsed_once_however_many_filters_follow(plans_of):
     assert plans_of("series_monthly_resample").count("from_json(ArrayType") == 1
+
+
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.shuffle.partitions", 40)
+    rows = staged(spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load"))
+    totals = rows.groupBy("key").count()
+    for joined in (lookup(rows, totals, ["key"]), keep_members(rows, "key", totals.select("key"))):
+        result = joined.groupBy("key").agg(F.max(F.struct("*")))
+        result.toArrow()
+        result.explain()
+        assert "skew=true" in capsys.readouterr().out
