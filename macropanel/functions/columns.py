@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +19,27 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array of whole numbers, sent like ``text_array``."""
+    return F.from_json(F.lit(json.dumps([int(number) for number in numbers])), "array<bigint>")
+
+
+def cuts_passed(value: Column, cuts: Column, count: int) -> Column:
+    """How many of ``count`` ascending cuts are at most ``value``, by bisection; 0 for null."""
+    steps = long_array(2**power for power in reversed(range(count.bit_length())))
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(cuts, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    return F.aggregate(steps.cast("array<int>"), F.lit(0), advance)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it, even inside array functions."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def positions_in(array: str, texts: Iterable[str]) -> Column:
     """Where each text first occurs in an array column, from 1; 0 if it does not."""
     return F.transform(text_array(texts), lambda text: F.array_position(array, text).cast("int"))

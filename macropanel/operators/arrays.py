@@ -13,8 +13,12 @@ def blocks_by(rows: DataFrame, *keys: str) -> GroupedData:
 
     Adaptive execution would merge such small partitions into one task; a stated number stays.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session means a shuffle to have."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def flatten(lists: Lists) -> np.ndarray:
@@ -32,6 +36,11 @@ def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges ``start, start + 1, ...`` of the given sizes, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def densify(
     times: Lists, values: Lists, missing: float = 0.0, axis: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -22,9 +22,7 @@ def link_groups(rows: DataFrame, node: str, shared: str) -> DataFrame:
     """
     uses = staged(rows.select(F.col(node).alias("node"), F.col(shared).alias("shared")).distinct())
     hubs = uses.dropna().groupBy("shared").agg(F.min("node").alias("parent"))
-    links = _settle(lookup(uses, hubs, ["shared"], "inner"))
-    while not _only_stars(links):
-        links = _settle(_small_star(_large_star(links)))
+    links = connect(lookup(uses, hubs, ["shared"], "inner"))
     sizes = links.groupBy(F.col("parent").alias("root")).count()
     nodes = uses.select("node").distinct().join(links, "node", "left")
     rooted = nodes.select("node", F.coalesce("parent", "node").alias("root"))
@@ -32,6 +30,17 @@ def link_groups(rows: DataFrame, node: str, shared: str) -> DataFrame:
     return lookup(rooted, sizes, ["root"]).select("node", "root", size)
 
 
+def connect(links: DataFrame) -> DataFrame:
+    """Reduce ``(node, parent)`` links to one per node, to the least node of its component.
+
+    That least node has no row of its own. Nodes are texts or numbers.
+    """
+    links = _settle(links)
+    while not _only_stars(links):
+        links = _settle(_small_star(_large_star(links)))
+    return links
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -59,7 +68,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _settle(links: DataFrame) -> DataFrame:
     proper = links.select("node", "parent").where("node != parent").distinct()
-    return staged(proper.mapInArrow(_shortcut, "node string, parent string"))
+    return staged(proper.mapInArrow(_shortcut, proper.schema))
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

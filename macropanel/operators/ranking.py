@@ -6,12 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions.columns import long_array
 from macropanel.operators.lookups import lookup
 from macropanel.storage.scratch import staged
 
-# The largest group that one task is allowed to sort.
-MAX_GROUP_ROWS = 250_000
-
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -24,33 +22,48 @@ def number_rows(
     The rows are sorted into ranges that are numbered separately. Only the size of each range, one
     number per shuffle partition, is collected to shift the ranges into place.
     """
-    ranges = staged(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
-    range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
-    return ranges.withColumn(name, start + F.col(name) % 2**_ROW_BITS)
+    ranges = _sorted_ranges(rows, order, name)
+    start = _range_start(ranges, name, F.lit(1))
+    return ranges.withColumn(name, start + F.col(name) % 2**_ROW_BITS + 1)
+
+
+def total_before(
+    rows: DataFrame, order: Sequence[Column | str], weight: str, name: str = "before"
+) -> DataFrame:
+    """Add the sum of a whole-number, non-null ``weight`` over all earlier rows.
+
+    Like ``number_rows`` this works range by range. Tied rows come in some fixed order.
+    """
+    ranges = _sorted_ranges(rows, order, name)
+    so_far = Window.partitionBy(_range_no(name)).orderBy(name)
+    within = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
+    return ranges.withColumn(name, _range_start(ranges, name, F.col(weight)) + within)
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], row_id: str) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return staged(ranges.withColumn(row_id, F.monotonically_increasing_id()))
+
+
+def _range_no(row_id: str) -> Column:
+    return F.shiftright(row_id, _ROW_BITS).cast("int")
+
+
+def _range_start(ranges: DataFrame, row_id: str, weight: Column) -> Column:
+    """The weight of all ranges before that of a row."""
+    sizes = dict(ranges.groupBy(_range_no(row_id)).agg(F.sum(weight)).collect())
+    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    return long_array(starts)[_range_no(row_id)]
 
 
 def number_within(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    name: str = "position",
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1; ``order`` must not have ties within a group.
 
-    Group sizes are checked first, so ``rows`` is evaluated twice. If a group is too large for a
-    window, all rows are numbered in one distributed sort and each group's start is subtracted.
+    All rows are numbered in one distributed sort and each group's start is subtracted, so a group
+    of any size is shared among tasks.
     """
-    if rows.groupBy(*groups).count().where(F.col("count") > max_group_rows).isEmpty():
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     numbered = number_rows(rows, [*groups, *order], name)
     starts = numbered.groupBy(*groups).agg(F.min(name).alias("_start"))
     return (

@@ -76,8 +76,7 @@ def test_rows_are_numbered_across_partitions(frame, many_tasks):
     assert_same_rows(number_rows(rows, [F.asc_nulls_last("text")]), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [10, 1000])
-def test_a_hot_group_is_numbered_like_any_other(frame, many_tasks, max_group_rows):
+def test_a_hot_group_is_numbered_like_any_other(frame, many_tasks):
     data = [("hot" if n % 2 else [None, "a", "z"][n % 3], n) for n in range(600)]
     expected = [
         (group, n, position)
@@ -85,7 +84,7 @@ def test_a_hot_group_is_numbered_like_any_other(frame, many_tasks, max_group_row
         for position, n in enumerate(reversed(members), 1)
     ]
     rows = frame("key string, n int", data)
-    numbered = number_within(rows, ["key"], [F.desc("n")], max_group_rows=max_group_rows)
+    numbered = number_within(rows, ["key"], [F.desc("n")])
     assert_same_rows(numbered, expected)
 
 
