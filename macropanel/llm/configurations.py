@@ -8,14 +8,17 @@ import numpy as np
 
 _EPSILON = 1e-7
 
+# Every basis is a valid packing, so a search that stalls this long may stop where it is.
+_STALLED_ROUNDS = 25
+
 Plan = list[tuple[np.ndarray, int]]
 
 
 def plan_bins(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float = 1e-4) -> Plan:
     """Configurations and how often to use each, holding exactly ``counts`` items of each size.
 
-    ``sizes`` must not rise. The linear program is solved to within the share ``gap`` of its
-    optimum and rounded down; the few items left over are packed first-fit decreasing.
+    ``sizes`` must not rise. The linear program is improved until it gains less than the share
+    ``gap``, and rounded; the few items left over are packed first-fit decreasing.
     """
     if not len(sizes):
         return []
@@ -51,41 +54,55 @@ def _relaxation(
     sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The revised simplex method with generated columns: a configuration per row, and its use."""
-    basis = np.diag(capacity // sizes)
-    # Groups have equal counts, which would leave many pivots without progress.
-    demand = counts + np.random.default_rng(0).uniform(0, 1e-3, len(counts))
-    while True:
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = inverse @ demand, inverse.sum(axis=0)
-        offers = _dearest_configurations(sizes, prices, capacity)
+    random = np.random.default_rng(0)
+    basis, prices = np.diag(capacity // sizes), 1 / (capacity // sizes)
+    inverse = np.diag(prices)
+    # Groups have equal counts, which without a nudge would leave many pivots without progress.
+    uses = prices * (counts + random.uniform(0, 1e-3, len(counts)))
+    bins = [np.inf] * _STALLED_ROUNDS
+    while uses.sum() < bins[-_STALLED_ROUNDS] * (1 - gap):
+        bins.append(uses.sum())
+        offers = _dearest_configurations(sizes, prices, capacity, random)
+        owner, item = np.nonzero(offers)
         # No packing takes fewer bins than the present ones divided by the dearest offer's price.
-        if (offers @ prices).max() <= 1 + gap:
-            return basis, uses
-        while (worth := offers @ prices).max() > 1 + gap:
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
+        optimal = True
+        while (worth := np.bincount(owner, offers[owner, item] * prices[item])).max() > 1 + gap:
+            entering, optimal = offers[worth.argmax()], False
+            direction = (inverse[:, entering > 0] * entering[entering > 0]).sum(axis=1)
             limiting = np.flatnonzero(direction > _EPSILON)
             leaving = limiting[(uses[limiting] / direction[limiting]).argmin()]
             pivot_row, step = (row[leaving] / direction[leaving] for row in (inverse, uses))
             direction[leaving] -= 1
-            inverse -= np.outer(direction, pivot_row)
+            moved = np.abs(direction) > _EPSILON**2
+            inverse[moved] -= np.outer(direction[moved], pivot_row)
             uses -= direction * step
             prices -= (worth.max() - 1) * pivot_row
             basis[leaving] = entering
+        if optimal:
+            break
+    return basis, uses
+
+
+def _dearest_configurations(
+    sizes: np.ndarray, prices: np.ndarray, capacity: int, random: np.random.Generator
+) -> np.ndarray:
+    """For each size, a configuration of greatest total price that holds it: a knapsack.
+
+    Ties are broken at random, so that the offers do not all compete for the same few items.
+    """
+    value = np.r_[np.zeros(capacity + 1), np.full(capacity, -np.inf)]
 
+    def options(rooms: np.ndarray) -> np.ndarray:
+        """The best value of each room if it takes an item of each size first."""
+        return value[rooms[:, None] - sizes] + prices
 
-def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the configuration of greatest total price that holds it: a knapsack."""
-    value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for start in range(sizes[-1], capacity + 1, sizes[-1]):
-        rooms = np.arange(start, min(start + sizes[-1], capacity + 1))
-        rest = rooms[:, None] - sizes
-        options = np.where(rest >= 0, value[np.maximum(rest, 0)] + prices, 0)
-        value[rooms] = options.max(axis=1, initial=0)
-        last[rooms] = np.where(value[rooms] > 0, options.argmax(axis=1), -1)
-    offers, room = np.eye(len(sizes)), capacity - sizes
-    while len(growing := np.flatnonzero(last[room] >= 0)):
-        added = last[room[growing]]
+    for start in range(sizes[-1], capacity - sizes[-1] + 1, sizes[-1]):
+        rooms = np.arange(start, start + sizes[-1])
+        value[rooms] = options(rooms).max(axis=1, initial=0)
+    offers, room = np.eye(len(sizes), dtype=np.int64), capacity - sizes
+    while len(growing := np.flatnonzero(value[room] > 0)):
+        found = options(room[growing])
+        added = (found + random.uniform(0, _EPSILON, found.shape)).argmax(axis=1)
         offers[growing, added] += 1
         room[growing] -= sizes[added]
     return offers

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -59,6 +60,8 @@ def token_pieces(
 
 
 def _encoder(definition: bytes, by_word: bool) -> Encoder:
+    # A task has one core, and a pool of threads would compete with the other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
