@@ -1,6 +1,6 @@
 """What the corpus operators share: words, document identity and bounded batches of text."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ def encoded_texts_of(batch: pa.RecordBatch) -> list[bytes]:
     return batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def map_characters(text: str, number_of, dtype: type) -> np.ndarray:
+def map_characters(text: str, number_of: Callable[[str], int], dtype: type) -> np.ndarray:
     """A number for every code point of a text; ``number_of`` is asked once per distinct one."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
     counts = np.bincount(codes, minlength=1)
@@ -63,6 +63,18 @@ def map_characters(text: str, number_of, dtype: type) -> np.ndarray:
     return table[codes]
 
 
-def with_columns(batch: pa.RecordBatch, keep: Sequence[str], **added: pa.Array) -> pa.RecordBatch:
-    """Some columns of a batch, followed by new ones."""
-    return pa.record_batch({name: batch[name] for name in keep} | added)
+def with_text_results(
+    docs: DataFrame, columns: Mapping[str, str], compute: Callable[[pa.RecordBatch], list[pa.Array]]
+) -> DataFrame:
+    """Add or replace ``columns``, given with their types, which ``compute`` derives from slices.
+
+    Only ``text`` travels to Python, and only once, whatever filters follow.
+    """
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def results(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.StructArray.from_arrays(compute(s), columns) for s in slices])
+
+    return docs.drop(*columns).select("*", F.inline_outer(F.array(results("text"))))

@@ -15,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from macropanel.llm.documents import map_characters, text_slices, texts_of, with_columns
+from macropanel.llm.documents import map_characters, text_slices, texts_of, with_text_results
 from macropanel.operators.arrays import spans
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
@@ -104,16 +103,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows stay repeated. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.drop("lang_pred", "score")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            names, scores = shared.value.predict(texts_of(batch))
-            languages = pa.array(names, pa.string())
-            yield with_columns(batch, batch.schema.names, lang_pred=languages, score=scores)
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        names, scores = shared.value.predict(texts_of(batch))
+        return [pa.array(names, pa.string()), pa.array(scores)]
 
-    schema = StructType(list(rows.schema)).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema)
+    return with_text_results(docs, {"lang_pred": "string", "score": "double"}, predict)
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:

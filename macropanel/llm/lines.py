@@ -11,7 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -48,13 +48,15 @@ def drop_recurring_lines(
     rows count as one document and are treated alike. Rows with a null id are told apart by their
     texts. The result does not depend on row order or partitioning.
 
-    A leaf with more than ``leaf_lines`` distinct lines is sorted by tokens and cut into even runs
-    for separate tasks. Runs that arrive at the same template count together.
+    A leaf with more than ``leaf_lines`` distinct lines is shared among tasks in two passes: its
+    lines are cut into runs by their ends, and the resulting templates by their beginnings. Equal
+    lines always count together; differing ones do if they meet in either pass.
     """
-    lines = staged(_parse(docs, leading_tokens, min_tokens))
-    general = _templates(_leaf_runs(lines, leaf_lines), similarity, min_tokens)
+    fit = similarity, min_tokens
+    lines = _with_runs(staged(_parse(docs, leading_tokens, min_tokens)), leaf_lines, *fit)
+    general = _templates(_leaves(lines).where("size(members) > 1"), *fit).where("line != template")
     uses = staged(
-        lines.join(general, "line", "left").select(
+        lines.join(general.select("line", "template"), "line", "left").select(
             "document", "line_no", F.coalesce("template", "line").alias("template")
         )
     )
@@ -127,34 +129,50 @@ def _hash(*parts: bytes) -> int:
     return xxh64_intdigest(b" ".join(parts)) - 2**63
 
 
-def _leaf_runs(lines: DataFrame, leaf_lines: int) -> DataFrame:
-    """``(leaf, members)`` with at most ``leaf_lines`` distinct lines per row, sorted by tokens."""
+def _with_runs(lines: DataFrame, leaf_lines: int, similarity: float, min_tokens: int) -> DataFrame:
+    """Replace the lines of crowded leaves by first templates, and give those a ``run``."""
     sizes = lines.groupBy("leaf").agg(F.count_distinct("line").alias("size"))
-    crowded = lines.join(staged(sizes.where(F.col("size") > leaf_lines)), "leaf")
-    distinct = crowded.select("leaf", "size", "tokens", "line").distinct()
-    run = F.expr(f"(position - 1) * ceil(size / {leaf_lines}) DIV size").alias("run")
-    runs = number_within(distinct, ["leaf"], ["tokens", "line"]).select("line", run)
-    grouped = lines.join(staged(runs), "line", "left").groupBy("leaf", "run")
-    return grouped.agg(F.sort_array(F.collect_set(F.struct("tokens", "line"))).alias("members"))
+    crowded = lines.join(staged(sizes.where(F.col("size") > leaf_lines)), "leaf", "left_semi")
+    by_ends = _even_runs(crowded, F.reverse(F.hex("tokens")), leaf_lines)
+    first = staged(_templates(_leaves(by_ends), similarity, min_tokens))
+    runs = _even_runs(first.withColumn("line", F.col("template")), F.col("tokens"), leaf_lines)
+    moved = first.join(runs.selectExpr("line AS template", "run"), "template")
+    moved = staged(moved.selectExpr("line", "template", "tokens AS general", "run"))
+    replaced = {"line": F.coalesce("template", "line"), "tokens": F.coalesce("general", "tokens")}
+    return lines.join(moved, "line", "left").withColumns(replaced).select(*lines.columns, "run")
+
+
+def _even_runs(lines: DataFrame, order: Column, leaf_lines: int) -> DataFrame:
+    """Cut the distinct lines of each leaf, in the given order, into runs of near-equal size."""
+    distinct = staged(lines.select("leaf", "line", "tokens").distinct())
+    numbered = number_within(distinct, ["leaf"], [order, "line"])
+    sized = lookup(numbered, distinct.groupBy("leaf").count(), ["leaf"])
+    return sized.withColumn("run", F.expr(f"(position - 1) * ceil(count / {leaf_lines}) DIV count"))
+
+
+def _leaves(lines: DataFrame) -> DataFrame:
+    """``(leaf, members)``: the distinct lines of each run, sorted so that input order is lost."""
+    members = F.sort_array(F.collect_set(F.struct("tokens", "line"))).alias("members")
+    return lines.groupBy("leaf", "run").agg(members).drop("run")
 
 
 def _templates(leaves: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """``(line, template)`` for the lines that share a template with another."""
+    """Each line's ``template`` with its ``tokens``. A line that is alone is its own template."""
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, templates = [], []
+            results = []
             for leaf, members in zip(batch["leaf"].to_pylist(), batch["members"]):
-                rows, hashes = (field.to_pylist() for field in members.values.flatten())
+                rows, lines = (field.to_pylist() for field in members.values.flatten())
                 tokens = np.frombuffer(b"".join(rows), np.uint16).reshape(len(rows), -1)
                 found, chosen = cluster_lines(tokens, similarity, min_tokens)
-                for no in np.flatnonzero(np.bincount(chosen)[chosen] > 1):
-                    lines.append(hashes[no])
-                    templates.append(_hash(b"%d" % leaf, found[chosen[no]].tobytes()))
-            yield pa.record_batch(list(np.array([lines, templates], np.int64)), ["line", "template"])
+                for line, no, users in zip(lines, chosen, np.bincount(chosen)[chosen]):
+                    general = found[no].tobytes()
+                    template = _hash(b"%d" % leaf, general) if users > 1 else line
+                    results.append((leaf, line, template, general))
+            yield pa.record_batch(list(zip(*results)), ["leaf", "line", "template", "tokens"])
 
-    shared = leaves.where(F.size("members") > 1).select("leaf", "members")
-    return shared.mapInArrow(generalise, "line long, template long")
+    return leaves.mapInArrow(generalise, "leaf long, line long, template long, tokens binary")
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:

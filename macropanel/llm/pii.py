@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.documents import text_slices, texts_of, with_columns
+from macropanel.llm.documents import text_slices, texts_of, with_text_results
 from macropanel.llm.pii_labels import SPAN_LISTS
 from macropanel.llm.pii_patterns import KINDS, SPANS, Span, base_spans
 from macropanel.llm.tagger import Tagger, fit, symbols_of, untrained
@@ -53,25 +53,16 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     does not depend on other rows. A null or empty text has no spans and stays as it is. Repeated
     rows stay repeated. Nothing is shuffled.
     """
-    added = {"base_spans": SPANS, "spans": SPANS, "masked_text": "string"}
-    rows = docs.drop(*added)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            texts = texts_of(batch)
-            base = [base_spans(text) for text in texts]
-            spans = [_merged(*pair) for pair in zip(base, _tagged_spans(texts, tagger))]
-            masked = map(_masked, batch["text"].to_pylist(), spans)
-            yield with_columns(
-                batch,
-                batch.schema.names,
-                base_spans=pa.array(base, SPAN_LISTS),
-                spans=pa.array(spans, SPAN_LISTS),
-                masked_text=pa.array(masked, pa.string()),
-            )
-
-    result = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
-    return rows.mapInArrow(find, result.schema)
+    def find(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = texts_of(batch)
+        base = [base_spans(text) for text in texts]
+        spans = [_merged(*pair) for pair in zip(base, _tagged_spans(texts, tagger))]
+        masked = pa.array(map(_masked, batch["text"].to_pylist(), spans), pa.string())
+        return [pa.array(base, SPAN_LISTS), pa.array(spans, SPAN_LISTS), masked]
+
+    columns = {"base_spans": SPANS, "spans": SPANS, "masked_text": "string"}
+    return with_text_results(docs, columns, find)
 
 
 def _windows(text: str, spans: list[dict], window: int) -> list[bytes]:

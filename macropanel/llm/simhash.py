@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from macropanel.llm.documents import (
-    document_key,
-    encoded_texts_of,
-    keyed,
-    text_slices,
-    with_columns,
-)
+from macropanel.llm.documents import document_key, encoded_texts_of, keyed, text_slices
 from macropanel.llm.hamming import BITS, hamming_links
 from macropanel.operators.components import connect
 from macropanel.operators.lookups import lookup
@@ -64,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             prints = [_simhash(text, shingle_words) for text in encoded_texts_of(batch)]
-            yield with_columns(batch, ["document"], fingerprint=pa.array(prints, pa.int64()))
+            yield pa.record_batch({"document": batch["document"], "fingerprint": prints})
 
     texts = docs.select(document_key(), "text")
     return texts.mapInArrow(compute, "document struct<doc_id: long, digest: long>, fingerprint long")
