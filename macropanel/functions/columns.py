@@ -63,6 +63,11 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def checksum_of(hashes: Column) -> Column:
+    """An aggregate of 64-bit row hashes, as text, that ignores order but not repeats."""
+    return F.sum(hashes.cast("decimal(38)")).cast("string")
+
+
 def computed_once(expression: Column) -> Column:
     """Pin a costly expression to its place in the plan; at most one per ``select``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present, quoted, text_array
 from macropanel.functions.numbers import has_value
+from macropanel.storage.scratch import staged
 
 # Up to this many labels fit into one generated aggregation, which needs a single shuffle.
 _MAX_INLINE_LABELS = 40
@@ -25,12 +26,41 @@ def pivot_mean(
     ``columns`` maps the wanted labels to column names. Without it, every label found gets a
     column, in code point order. ``weight`` says how many times a row counts.
     """
-    filled = rows.where(present(*keys, label) & has_value("value"))
     if columns is None:
-        columns = _name_columns(_find_labels(filled, label), keys)
-    else:
-        filled = filled.where(F.col(label).isin(list(columns)))
-    return align(filled, keys, label, columns, weight)
+        return widen(staged(label_means(rows, keys, label, weight)), keys, label)
+    wanted = _filled(rows, keys, label).where(F.col(label).isin(list(columns)))
+    return align(wanted, keys, label, columns, weight)
+
+
+def label_means(
+    rows: DataFrame, keys: Sequence[str], label: str, weight: str | None = None
+) -> DataFrame:
+    """The cells of ``pivot_mean`` in long form, ``(*keys, label, value)``."""
+    mean = F.expr(_mean("value", weight)).alias("value")
+    return _filled(rows, keys, label).groupBy(*keys, label).agg(mean)
+
+
+def widen(cells: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """A column of means per label, from stored rows without nulls, which are read twice."""
+    return align(cells, keys, label, label_columns(cells, label, keys))
+
+
+def label_columns(rows: DataFrame, label: str, keys: Sequence[str]) -> dict[str, str]:
+    """Every label found, in code point order, with the name of its column."""
+    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = rows.select(label).distinct().orderBy(label).take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{label} has more than spark.sql.pivotMaxValues = {limit} values")
+    return free_names([text for (text,) in found], keys)
+
+
+def name_panel(panel: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Name a panel's columns by position, noting each label that differs from its column's name."""
+    panel = panel.toDF(*keys, *columns.values())
+    for text, name in columns.items():
+        if name != text:
+            panel = panel.withColumn(name, F.col(quoted(name)).alias(name, metadata={"label": text}))
+    return panel
 
 
 def align(
@@ -45,23 +75,14 @@ def align(
     if not columns:
         return rows.select(*keys).distinct()
 
-    def mean(value: str) -> str:
-        if weight is None:
-            return f"avg({value})"
-        return f"sum({value} * {weight}) / sum(if({value} IS NULL, NULL, {weight}))"
-
     slots = range(1, len(columns) + 1)
     if len(columns) <= _MAX_INLINE_LABELS:
         slotted = rows.withColumn("_slot", F.array_position(text_array(columns), F.col(label)))
-        means = [F.expr(mean(f"if(_slot = {slot}, value, NULL)")) for slot in slots]
+        means = [F.expr(_mean(f"if(_slot = {slot}, value, NULL)", weight)) for slot in slots]
         panel = slotted.groupBy(*keys).agg(*means)
     else:
-        panel = rows.groupBy(*keys).pivot(label, list(columns)).agg(F.expr(mean("value")))
-    panel = panel.toDF(*keys, *columns.values())
-    for text, name in columns.items():
-        if name != text:
-            panel = panel.withMetadata(name, {"label": text})
-    return panel
+        panel = rows.groupBy(*keys).pivot(label, list(columns)).agg(F.expr(_mean("value", weight)))
+    return name_panel(panel, keys, columns)
 
 
 def panel_cells(panel: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -95,15 +116,7 @@ def check_column_names(names: Sequence[str]) -> None:
         seen[name.casefold()] = name
 
 
-def _find_labels(rows: DataFrame, label: str) -> list[str]:
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(label).distinct().orderBy(label).take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{label} has more than spark.sql.pivotMaxValues = {limit} values")
-    return [text for (text,) in found]
-
-
-def _name_columns(labels: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
+def free_names(labels: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
     """Name columns by their labels. One that is empty or taken gets underscores appended."""
     taken, columns = {"", *(key.casefold() for key in keys)}, {}
     for text in labels:
@@ -113,3 +126,13 @@ def _name_columns(labels: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
         taken.add(name.casefold())
         columns[text] = name
     return columns
+
+
+def _filled(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    return rows.where(present(*keys, label) & has_value("value"))
+
+
+def _mean(value: str, weight: str | None) -> str:
+    if weight is None:
+        return f"avg({value})"
+    return f"sum({value} * {weight}) / sum(if({value} IS NULL, NULL, {weight}))"

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookups import lookup
+
 _NUMBERS = {"int", "bigint", "double"}
 
 
@@ -24,6 +26,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _keep(F.min_by, rows, keys, order)
 
 
+def apply_changes(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """``keep_last`` over a base with one row per key and its changes.
+
+    Only rows with a changed key are aggregated. If Spark finds the changed keys small enough to
+    broadcast, the rest of the base is not shuffled at all.
+    """
+    changed = changes.select(*keys).distinct()
+    contested = stack(lookup(base, changed, keys, "left_semi"), changes)
+    return stack(keep_last(contested, keys, order), lookup(base, changed, keys, "left_anti"))
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of tables with differing columns, matched by name and filled with nulls."""
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), tables)

@@ -1,7 +1,9 @@
 """The few file operations that the DataFrame reader and writer do not offer."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,12 @@ class SharedPath:
         return self._system.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of everything in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def subfolders(self) -> list[str]:
+        found = self._system.listStatus(self._path)
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
@@ -49,3 +56,8 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         """Have the path removed when the application ends."""
         self._system.deleteOnExit(self._path)
+
+
+def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """A file system and path with which Python code inside a task can reach a shared file."""
+    return FileSystem.from_uri(quote(qualified_path, "/:@"))

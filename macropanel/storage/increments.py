@@ -1,10 +1,17 @@
 """Tables that grow by numbered increments, each of which takes effect exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from macropanel.storage.versions import VersionedTable
+from macropanel.storage.files import SharedPath
+from macropanel.storage.versions import Version, VersionedTable
+
+# The first part counts as the base of a table if it is this many times larger than all others.
+_BASE_RATIO = 4
 
 
 class IncrementalTable(VersionedTable):
@@ -12,7 +19,8 @@ class IncrementalTable(VersionedTable):
 
     An increment has one row per key, and among increments the last row by ``order`` wins. It is
     stored beside the earlier rows and resolved against them on reading, so applying it costs its
-    own size, not that of the history. Once ``max_parts`` have piled up they are rewritten as one.
+    own size, not that of the history. Once ``max_parts`` have piled up, the newest are rewritten as
+    one. A part is left alone as long as it is larger than all later ones together.
     """
 
     def __init__(
@@ -32,15 +40,19 @@ class IncrementalTable(VersionedTable):
         if not self.current():
             self.replace(rows)
 
-    def apply(self, rows: DataFrame, number: int) -> bool:
+    def apply(self, rows: DataFrame, number: int, **notes: Any) -> bool:
         """Store an increment unless its number has been reached already, and tell which."""
-        reached = self.last_number()
-        if reached is not None:
-            if number <= reached:
-                return False
-            if self.upsert and len(self.current().parts) >= self.max_parts:
-                self.replace(self.read(), increment=reached)
-        self.update({str(number): rows}, increment=number, upsert=self.upsert)
+        version = self.current() or Version({}, {}, {})
+        if number <= version.notes.get("increment", number - 1):
+            return False
+        parts = self._compacted(version) if len(version.parts) >= self.max_parts else version.parts
+        added = self.draft({str(number): rows})
+        parts = parts | added.parts
+        sizes = self._sizes(parts, version)
+        first, *later = sizes.values()
+        base = next(iter(parts)) if first > _BASE_RATIO * sum(later) else None
+        notes = {"increment": number, "upsert": self.upsert, "sizes": sizes, "base": base} | notes
+        self.commit(Version(parts, added.schema, version.notes | notes))
         return True
 
     def last_number(self) -> int | None:
@@ -49,4 +61,37 @@ class IncrementalTable(VersionedTable):
 
     def last_increment(self) -> DataFrame:
         """The rows that the last increment stored."""
-        return self.read(parts=[str(self.last_number())])
+        return self.read(parts=list(self.current().parts)[-1:])
+
+    def _compacted(self, version: Version) -> dict[str, str]:
+        names, sizes = list(version.parts), list(self._sizes(version.parts, version).values())
+        kept = 0
+        while kept < len(names) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self.read_version(version, names[kept:]).hint("rebalance")
+        merged = self.draft({names[kept]: rows})
+        return {name: version.parts[name] for name in names[:kept]} | merged.parts
+
+    def _sizes(self, parts: dict[str, str], earlier: Version) -> dict[str, int]:
+        known = earlier.notes.get("sizes", {})
+        return {
+            folder: known.get(folder) or SharedPath(self.spark, f"{self.path}/{folder}").size()
+            for folder in parts.values()
+        }
+
+
+class DailyLog(IncrementalTable):
+    """Appended rows with a date ``day``. Some days can be read without listing the others."""
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        version = self.current()
+        folders = [f"{self.path}/{part}/on={day}" for day in days for part in version.parts.values()]
+        found = [folder for folder in folders if SharedPath(self.spark, folder).exists()]
+        return self._load(found, StructType.fromJson(version.schema))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        by_day = rows.withColumn("on", rows["day"]).hint("rebalance", "on")
+        by_day.write.partitionBy("on").parquet(folder)
+
+    def _load(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

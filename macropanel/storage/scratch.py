@@ -1,6 +1,5 @@
 """Intermediate results that are read more than once and must outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,13 +10,15 @@ from macropanel.storage.files import SharedPath
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``, which all executors share."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
+    """Name a new folder that all executors share.
+
+    It lies below ``spark.checkpoint.dir`` or, if the session names none, in its warehouse.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{root.rstrip('/')}/macropanel-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -36,7 +37,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes within the block. Lost partitions are recomputed."""
+    """Keep a bounded batch for several writes within the block. Lost parts are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -1,10 +1,14 @@
 """The output folder of a run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macropanel.operators.reshape import label_means, panel_cells, widen
 from macropanel.parallel import together
 from macropanel.storage.scratch import scratch_folder
-from macropanel.storage.versions import VersionedTable
+from macropanel.storage.versions import Version, VersionedTable
 
 
 class Store:
@@ -34,6 +38,46 @@ class Store:
         stored, _ = together(lambda: table.replace(rows), lambda: self.quarantine(name, rejects))
         return stored
 
+    def publish_decoded(
+        self,
+        name: str,
+        rows: DataFrame,
+        columns: Sequence[str],
+        reject_columns: Sequence[str],
+        tolerated: Column | None = None,
+    ) -> DataFrame:
+        """Replace a table and its rejects, the rows with a ``problem``, by one pass over ``rows``.
+
+        A rejected row that is ``tolerated`` belongs to both. Returns the table's rows as stored.
+        """
+        outcome = F.when(F.col("problem").isNull(), "accepted")
+        if tolerated is not None:
+            outcome = outcome.when(tolerated, "tolerated")
+        table, needed = self.table(name), dict.fromkeys([*columns, *reject_columns])
+        written = table.draft_split(rows.select(*needed), outcome.otherwise("rejected")).parts
+        bad = {part: f"../../{name}/{at}" for part, at in written.items() if part != "accepted"}
+        good = {part: at for part, at in written.items() if part != "rejected"}
+        self.rejects(name).commit(Version(bad, rows.select(*reject_columns).schema.jsonValue(), {}))
+        table.commit(Version(good, rows.select(*columns).schema.jsonValue(), {}))
+        return table.read()
+
+    def publish_panel(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str,
+        weight: str | None = None,
+        rejects: DataFrame | None = None,
+    ) -> DataFrame:
+        """Publish the means of ``rows`` as ``<name>_cells`` and then, from those, as a wide panel.
+
+        Returns the cells of the stored panel. If there are too many labels for columns, that is an
+        error, but the long table has been published by then.
+        """
+        cells = self.publish(f"{name}_cells", label_means(rows, keys, label, weight), rejects)
+        return panel_cells(self.publish(name, widen(cells, keys, label)), keys, label)
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of rejected input and return its rows as stored."""
         return self.rejects(name).replace(rows)

@@ -13,7 +13,7 @@ table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -22,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macropanel.operators.upsert import keep_last
+from macropanel.operators.upsert import apply_changes, keep_last, stack
 from macropanel.parallel import together
 from macropanel.storage.files import SharedPath
 
 WHOLE = "whole"
 
+# The column by which one write is split into subfolders.
+_SPLIT = "part"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -75,11 +78,18 @@ class VersionedTable:
 
         Where parts overlap, the note ``upsert`` tells every reader which row of a key counts.
         """
-        names = version.parts if parts is None else parts
-        folders = [f"{self.path}/{version.parts[name]}" for name in names]
-        rows = self._load(folders, StructType.fromJson(version.schema))
-        upsert = version.notes.get("upsert")
-        return keep_last(rows, **upsert) if upsert and len(folders) > 1 else rows
+        names = list(version.parts if parts is None else parts)
+        schema, upsert = StructType.fromJson(version.schema), version.notes.get("upsert")
+
+        def load(some: Sequence[str]) -> DataFrame:
+            return self._load([f"{self.path}/{version.parts[name]}" for name in some], schema)
+
+        if not upsert or len(names) < 2:
+            return load(names)
+        # Joining a base to its changes pays off once it outweighs them.
+        if version.notes.get("base") == names[0]:
+            return apply_changes(load(names[:1]), load(names[1:]), **upsert)
+        return keep_last(load(names), **upsert)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows in place of the whole table and return them as stored."""
@@ -106,6 +116,14 @@ class VersionedTable:
         """Make a drafted version the current one."""
         self._version_file(self._newest_number() + 1).create_text(json.dumps(asdict(version)))
 
+    def draft_split(self, rows: DataFrame, part: Column, **notes: Any) -> Version:
+        """Like ``draft``, in one write: each row goes to the part that a plain word or number names."""
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.withColumn(_SPLIT, part).write.partitionBy(_SPLIT).parquet(f"{self.path}/{folder}")
+        written = SharedPath(self.spark, f"{self.path}/{folder}").subfolders()
+        parts = {name.removeprefix(f"{_SPLIT}="): f"{folder}/{name}" for name in written}
+        return Version(parts, rows.schema.jsonValue(), notes)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**self._options).parquet(folder)
 
@@ -147,45 +165,47 @@ class CsvTable(VersionedTable):
 
 
 class BucketedTable(VersionedTable):
-    """A versioned table from which the rows of one key can be read alone.
+    """A versioned table from which the rows of one key can be read, or rewritten, alone.
 
-    Keys are hashed into as many folders as the cluster has cores and sorted within them. A folder
-    per key would mean millions of tiny files, and names that file systems mangle.
+    Keys are hashed into ``buckets`` parts and sorted within them. A part per key would mean
+    millions of tiny files, and names that file systems mangle. A table keeps its number of buckets
+    until it is replaced as a whole.
     """
 
-    _BUCKET = "bucket"
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 8):
         super().__init__(spark, path)
         self.key = key
+        self.buckets = buckets
 
     def read_key(self, value: str) -> DataFrame:
         """The current rows of one key, read from its bucket only."""
-        version = self.current()
-        if not version:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        in_bucket = F.col(self._BUCKET) == self._bucket(F.lit(value), version.notes["buckets"])
-        rows = super().read_version(version)
-        return rows.where(in_bucket & (F.col(self.key) == value)).drop(self._BUCKET)
+        wanted = self.spark.range(1).select(F.lit(value).alias(self.key))
+        return self._read_buckets_of(wanted).where(F.col(self.key) == value)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
+    ) -> None:
+        """Merge rows, which are read twice, into the buckets that they touch; the last row wins."""
+        merged = keep_last(stack(self._read_buckets_of(rows), rows), keys, order)
+        self.update({WHOLE: merged}, buckets=self.note("buckets"), **notes)
 
     def draft(self, parts: Mapping[str, DataFrame], **notes: Any) -> Version:
         if set(parts) != {WHOLE}:
-            raise ValueError("a bucketed table is replaced as a whole")
-        buckets = self.spark.sparkContext.defaultParallelism
-        rows = parts[WHOLE].withColumn(self._BUCKET, self._bucket(F.col(self.key), buckets))
-        return super().draft({WHOLE: rows}, buckets=buckets, **notes)
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing lets Spark split a bucket with a hot key. With spare partitions, which Spark
-        # drops again, two buckets rarely hash into the same one.
-        partitions = 16 * self.spark.sparkContext.defaultParallelism
-        balanced = rows.hint("rebalance", partitions, self._BUCKET)
-        arranged = balanced.sortWithinPartitions(self._BUCKET, self.key)
-        arranged.write.partitionBy(self._BUCKET).parquet(folder)
-
-    def read_version(self, version: Version, parts: Iterable[str] | None = None) -> DataFrame:
-        return super().read_version(version, parts).drop(self._BUCKET)
+            raise ValueError("the parts of a bucketed table follow from its keys")
+        buckets = notes.setdefault("buckets", self.buckets)
+        # Rebalancing lets Spark split a large bucket. With spare partitions, which Spark drops
+        # again, two buckets rarely hash into the same one.
+        placed = parts[WHOLE].withColumn(_SPLIT, self._bucket(buckets))
+        arranged = placed.hint("rebalance", 16 * buckets, _SPLIT)
+        version = self.draft_split(arranged.sortWithinPartitions(_SPLIT, self.key), F.col(_SPLIT))
+        return Version(version.parts, parts[WHOLE].schema.jsonValue(), notes)
+
+    def _read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        version = self.current()
+        if not version:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        touched = rows.select(self._bucket(version.notes["buckets"])).distinct().collect()
+        return self.read_version(version, {str(no) for (no,) in touched} & version.parts.keys())
 
-    @staticmethod
-    def _bucket(key: Column, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets))

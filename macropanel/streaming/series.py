@@ -21,7 +21,7 @@ from macropanel.sources.payloads import (
     parse_observations,
 )
 from macropanel.sources.rejects import accepted, rejected
-from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.increments import DailyLog
 from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 from macropanel.streaming.feeds import Feed
@@ -72,18 +72,17 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Track the failure rate of fetches per kind and hour, counting twice-stored answers once.
 
-    Each batch appends a digest and the outcome of its answers to a log, from which the hours that
-    it touches are counted again. Copies share their hour, so no state has to remember them.
+    Each batch appends a digest and the outcome of its answers to a log. It then reads only the days
+    that it touches and counts its hours again. Copies share their hour, so no state is needed.
     """
     store = Store(spark, output_dir)
     feed = Feed(store, "live_fetch_health", poll, _HOUR, ["fetches"])
-    log = IncrementalTable(spark, store.path("live_fetch_log"))
+    log = DailyLog(spark, store.path("live_fetch_log"))
 
     def fold(fetches: DataFrame, number: int) -> None:
         log.apply(_fetch_outcomes(fetches), number)
         arrived = log.last_increment()
-        # The bound on the day lets the scan skip older files; the join then picks the hours.
-        recent = log.read().where(F.col("day") >= arrived.agg(F.min("day")).scalar())
+        recent = log.read_days(day for (day,) in arrived.select("day").distinct().collect())
         touched = lookup(recent, arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
         feed.table.apply(_hourly_health(touched.distinct()), number)
 

@@ -42,6 +42,14 @@ def test_too_many_labels_are_an_error_not_a_shorter_panel(frame, configure):
         pivot_mean(frame(CELLS, [("k", label, 1.0) for label in "abc"]), ["key"], "label")
 
 
+def test_cells_are_published_even_if_their_panel_is_too_wide(spark, frame, configure, tmp_path):
+    configure("spark.sql.pivotMaxValues", 2)
+    store, cells = Store(spark, tmp_path), [("k", label, 1.0) for label in "abc"]
+    with pytest.raises(ValueError, match="pivotMaxValues"):
+        store.publish_panel("panel", frame(CELLS, cells), ["key"], "label")
+    assert_same_rows(store.table("panel_cells").read(), cells)
+
+
 @pytest.mark.parametrize("subjects", [["A", "a"], ["A", "A"], ["PERIOD"]])
 def test_requested_columns_may_not_collide(spark, awkward_dir, subjects):
     with pytest.raises(ValueError, match="collides"):

@@ -1,12 +1,13 @@
 """Published tables: atomic versions, parts, buckets, CSV and increments."""
 
+from datetime import date
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.increments import DailyLog, IncrementalTable
 from macropanel.storage.scratch import staged
 from macropanel.storage.versions import BucketedTable, CsvTable, VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
@@ -48,15 +49,26 @@ def test_one_part_is_replaced_without_touching_the_others(spark, table):
     assert table.read(parts=["a"]).inputFiles() == files
 
 
-def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path, capsys):
+def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path):
     names = ["USD/원 1.0", "", "a=b%20", "007", *map(str, range(40))]
     rows = [(name, n) for name in names for n in range(2)]
     table = BucketedTable(spark, str(tmp_path), "name")
     assert_same_rows(table.replace(frame("name string, n int", rows)), rows)
     for name in names[:4]:
         assert_same_rows(table.read_key(name), [(name, 0), (name, 1)])
-    table.read_key("007").explain("formatted")
-    assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
+    assert len({file.rpartition("/")[0] for file in table.read_key("007").inputFiles()}) == 1
+    assert len(table.current().parts) == table.buckets
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, frame, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "name", buckets=5)
+    table.replace(frame("name string, n int", [(str(name), 0) for name in range(40)]))
+    before = table.current().parts
+    reopened = BucketedTable(spark, str(tmp_path), "name")
+    reopened.upsert(frame("name string, n int", [("7", 1)]), ["name"], ["n"])
+    assert len(before) == len(table.current().parts) == 5
+    assert len(table.current().parts.items() - before.items()) == 1
+    assert_same_rows(table.read(), [(str(name), int(name == 7)) for name in range(40)])
 
 
 def test_csv_reads_back_exactly(spark, frame, tmp_path):
@@ -78,6 +90,28 @@ def test_increments_apply_once_and_are_compacted(spark, table, frame):
     assert rows_of(history.last_increment()) == [(0, 6)]
 
 
+@pytest.mark.parametrize("keys, count", [(["id"], 200_000), ([], 200_012)])
+def test_small_batches_never_rewrite_a_large_history(spark, table, keys, count):
+    history = IncrementalTable(spark, table.path, keys, ["n"], max_parts=4)
+    history.start_from(spark.range(200_000).selectExpr("id", "5L AS n"))
+    base = set(history.read().inputFiles())
+    for n in range(12):
+        history.apply(spark.range(n, n + 1, numPartitions=1).selectExpr("id", "id AS n"), n)
+        files = set(history.read().inputFiles())
+        assert base <= files and len(files - base) <= 3
+    assert history.read().count() == count
+    assert history.read().where("n != 5").count() == (6 if keys else 11)
+
+
+def test_a_daily_log_opens_only_the_days_asked_for(spark, frame, tmp_path):
+    log, days = DailyLog(spark, str(tmp_path), max_parts=3), [date(2021, 1, n) for n in range(1, 8)]
+    for n, day in enumerate(days):
+        log.apply(frame("day date, n int", [(day, n)]), n)
+    found = log.read_days([days[1], date(2022, 1, 1)])
+    assert len(found.inputFiles()) == 1
+    assert rows_of(found) == [(days[1], 1)]
+
+
 def test_staged_rows_live_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     for file in staged(spark.range(3)).inputFiles():
