@@ -2,8 +2,8 @@
 
 Spark's CSV reader wants one header for all files and cannot tell ``SUBJECT`` from ``Subject``.
 Downloads each have their own header, so they are cut into records and fields with built-in
-expressions. Only that first cut is tied to the task that reads a file: if the scan leaves cores
-idle, records are dealt out in chunks, so that one dominant file is parsed by all of them.
+expressions. Only that first cut is tied to the task that reads a file. Records are then always
+dealt out in chunks, so that one dominant file is parsed by all tasks.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import computed_once, positions_in, present
-from macropanel.sources.tables import spread
+from macropanel.operators.arrays import shuffle_partitions
 
 # A quote opens only at the start of a field and, if never closed, runs to the end of the file.
 # Possessive quantifiers keep matching linear and off the call stack however long a field is.
@@ -52,8 +52,9 @@ def csv_records(
         .withColumn("start", F.expr(f"explode(sequence(0, size(records), {_CHUNK_RECORDS}))"))
         .withColumn("records", F.slice("records", F.col("start") + 1, _CHUNK_RECORDS))
     )
+    tasks = max(shuffle_partitions(files), files.sparkSession.sparkContext.defaultParallelism)
     split = (
-        spread(chunks)
+        chunks.repartition(tasks)
         .selectExpr(*file, "start", "posexplode_outer(records) AS (offset, record)")
         .withColumn("record_no", F.expr("bigint(start + offset)"))
         .where(present("record") & (lacks_column | (F.col("record_no") > 0)))

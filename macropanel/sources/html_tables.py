@@ -22,8 +22,8 @@ Token = tuple[str, str, str, str]
 
 _TOKEN = re.compile(
     r"""< (?: !--.*?(?:-->|\Z)
-            | script\b.*?(?:</script\s*>|\Z)
-            | style\b.*?(?:</style\s*>|\Z)
+            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
+            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
             | (/?) ([a-z][^\s/>]*+) ([^>=]*+ (?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+) >?
           ) ([^<]*+ (?:<(?!/?[a-z]|!--)[^<]*+)*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -125,11 +125,17 @@ def _skip_to_table(tokens: Iterator[Token], container_id: str) -> None:
                 del names[-1], ids[-1]
             if name == "table" and ids[-1:] == [container_id]:
                 return
-            if not attributes.endswith("/"):
+            if not _closes_itself(attributes):
                 names.append(name)
                 ids.append(_element_id(attributes))
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    found = _ATTRIBUTE.finditer(attributes)
+    return attributes.endswith("/") and all(match.end() < len(attributes) for match in found)
+
+
 def _element_id(attributes: str) -> str | None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == "id":

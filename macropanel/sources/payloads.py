@@ -7,7 +7,7 @@ unless the whole text is one JSON object, ``no_data`` if the object lacks what w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import computed_once
+from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import parse_decimal
 from macropanel.functions.periods import parse_iso_date
 from macropanel.sources.tables import spread
@@ -20,6 +20,9 @@ REJECT_COLUMNS = ["series_id", "batch_seq", "fetch_id", "problem", "rejected_tex
 _ENTRY = "struct<date: string, value: string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON text up to the next number outside any string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 
 def parse_observations(fetches: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``entries``, the texts of its ``observations`` array."""
@@ -41,23 +44,28 @@ def parse_metadata(fetches: DataFrame) -> DataFrame:
     """
     parsed = _with_document(fetches, "map<string, string>")
     id_type = F.schema_of_variant(F.from_json("payload", "id variant", _STRICT)["id"])
+    exact = parsed.withColumn("attributes", computed_once(_with_written_numbers(F.col("document"))))
     return _with_problem(
-        parsed.withColumn("attributes", _last_of_repeated_keys(F.col("document"))),
+        exact.withColumn("attributes", _last_of_repeated_keys(F.col("attributes"))),
         id_type.eqNullSafe("STRING"),
     )
 
 
 def explode_observations(fetches: DataFrame, *keep: str) -> DataFrame:
-    """One row ``(*keep, period, value)`` per entry with a real date and a finite number."""
+    """One row ``(*keep, period, value)`` per entry with a real date and a finite number.
+
+    If ``problem`` is kept, an unusable fetch gives one row with neither.
+    """
+    is_reject = present("problem") if "problem" in keep else F.lit(False)
     typed = F.struct(
         parse_iso_date(F.col("entry.date")).alias("period"),
         parse_decimal(F.col("entry.value")).alias("value"),
     )
     return (
-        fetches.select(*keep, F.explode("entries").alias("entry"))
+        fetches.select(*keep, F.explode_outer("entries").alias("entry"))
         .select(*keep, computed_once(typed).alias("typed"))
         .select(*keep, "typed.*")
-        .where("period IS NOT NULL AND value IS NOT NULL")
+        .where(present("period", "value") | is_reject)
     )
 
 
@@ -90,13 +98,24 @@ def _with_problem(parsed: DataFrame, has_data: Column) -> DataFrame:
     )
 
 
-def _last_of_repeated_keys(attributes: Column) -> Column:
-    """``from_json`` keeps every occurrence of a key, which other map functions do not expect."""
-    keys = F.map_keys(attributes)
+def _with_written_numbers(attributes: Column) -> Column:
+    """The entries of the map. ``from_json`` rounds numbers, so those are read again in quotes."""
+    in_quotes = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
+    values = F.zip_with(
+        F.map_values(attributes),
+        F.map_values(F.from_json(in_quotes, "map<string, string>", _STRICT)),
+        lambda read, written: F.when(read.substr(1, 1).isin("[", "{"), read).otherwise(written),
+    )
+    entries = F.zip_with(F.map_keys(attributes), values, lambda k, v: F.struct(k.alias("key"), v))
+    return F.when(attributes.isNotNull(), entries)
+
+
+def _last_of_repeated_keys(entries: Column) -> Column:
+    """A map from entries in which ``from_json`` has kept every occurrence of a key."""
+    keys = entries["key"]
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-    last_entries = F.filter(F.map_entries(attributes), is_last)
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(attributes)
+    return F.map_from_entries(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries))

@@ -55,6 +55,16 @@ def test_the_records_of_one_long_csv_file_are_shared_among_tasks(spark, tmp_path
     assert tasks >= min(16, spark.sparkContext.defaultParallelism)
 
 
+def test_a_long_csv_file_is_shared_even_among_more_files_than_cores(spark, frame, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [("long", "n\n" + "1\n" * 20_000), *((str(n), "n\n1") for n in range(2 * cores))]
+    folder = str(tmp_path / "files")
+    frame("path string, content string", rows).write.option("maxRecordsPerFile", 1).parquet(folder)
+    records = csv_records(spark.read.parquet(folder))
+    tasks = rows_of(records.selectExpr("path", "spark_partition_id()").distinct())
+    assert sum(path == "long" for path, _ in tasks) >= min(cores, 64)
+
+
 CELL = texts("1", " ", "&amp;", "&#44;", "<b>x</b>", "<br>", "<!--<td>-->", " < ", "<i a='>'></i>")
 
 
@@ -76,6 +86,21 @@ def test_page_tables_may_omit_optional_end_tags(frame):
     assert rows_of(tables) == [(["a", "b"], ["1", "2"], [2])]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<script-loader></script-loader><div id="results_box">',
+        '<style-guide>x</style-guide><div id="results_box">',
+        '<div id="results_box" data-u=/x/>',
+        '<div id="results_box"><span a="b"/><script>"<table>"</script>',
+    ],
+)
+def test_custom_elements_and_slashes_do_not_hide_a_table(frame, opening):
+    page = price_page([("mon", "1")]).replace('<div id="results_box">', opening)
+    tables = extract_tables(frame("html string", [(page,)]), "results_box")
+    assert [tables.first().cells] == result_table(page)[1] == [["mon", "1"]]
+
+
 def test_cells_without_addresses_follow_each_other(frame):
     rows = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row>'
     rows += "<row><c><v>4</v></c></row>"
@@ -126,6 +151,13 @@ def test_the_last_of_a_repeated_attribute_counts(frame):
     assert (answer.problem, answer.attributes) == (None, {"id": "b", "title": "x"})
 
 
+def test_unquoted_metadata_numbers_keep_their_text(frame):
+    payload = r'{"id": "a\":1", "n": 1.50, "big": -12345678901234567890.10e1, "all": [1], "t": true}'
+    found = parse_metadata(frame("payload string", [(payload,)])).first().attributes
+    numbers = {"n": "1.50", "big": "-12345678901234567890.10e1"}
+    assert found == {"id": 'a":1', "all": "[1]", "t": "true"} | numbers
+
+
 @pytest.mark.parametrize("tail", ["]}", ", 5]}"])
 def test_a_long_series_is_read_whole(frame, tail):
     payload = observations(*[("2020-01-01", "1")] * 50_000).removesuffix("]}") + tail
