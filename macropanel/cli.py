@@ -37,7 +37,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macropanel", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it is for")
-    land = commands.add_parser("land", help="append new downloads to the input tables")
+    land = commands.add_parser("land", help="load new and replaced downloads into the input tables")
     land.add_argument("--downloads", required=True, help="folder of downloaded files")
     land.add_argument("--input", required=True, help="folder of the input tables")
     land.add_argument("--newest-release-only", action="store_true", help="skip older releases")

@@ -18,7 +18,8 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
-                if inspect.isfunction(member) and _is_job(name, member):
+                is_own = inspect.isfunction(member) and member.__module__ == found.name
+                if is_own and _is_job(name, member):
                     jobs[name] = member
     return dict(sorted(jobs.items()))
 

@@ -37,19 +37,17 @@ def cell_means(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return filled.groupBy("period", *dimensions).agg(F.avg("value").alias("value"))
 
 
-def wide_slice_to_long(
-    wide: DataFrame, dimensions: Sequence[str], rows: Sequence[str] = ()
-) -> DataFrame:
-    """Turn a cube extract with a column per series into ``cell_means``.
-
-    Besides ``period`` and the dimensions in ``rows``, each column is named by its members of
-    ``dimensions`` with semicolons between them, such as ``KOR;PRDIND;M``.
-    """
+def with_members(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Split ``series``, such as ``KOR;PRDIND;M``, into its dimensions; an empty member is null."""
     members = F.split("series", ";")
-    cells = unpivot(wide, ["period", *rows], "series").withColumns(
-        {dimension: F.get(members, index) for index, dimension in enumerate(dimensions)}
+    return cells.withColumns(
+        {name: F.nullif(F.get(members, index), F.lit("")) for index, name in enumerate(dimensions)}
     )
-    return cell_means(cells, [*rows, *dimensions])
+
+
+def wide_slice_to_long(wide: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Turn a table with ``period`` and a column per series into ``cell_means``."""
+    return cell_means(with_members(unpivot(wide, ["period"], "series"), dimensions), dimensions)
 
 
 def read_country_codes(spark: SparkSession, input_dir: str) -> DataFrame:

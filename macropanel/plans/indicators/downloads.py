@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import parse_decimal
-from macropanel.operators.reshape import panel_cells
-from macropanel.plans.indicators.panels import (
-    PANEL_KEYS,
-    country_panel,
-    read_lookups,
-    without_rates,
-)
+from macropanel.plans.indicators.panels import publish_country_panel, without_rates
 from macropanel.sources.csv_text import REJECT_COLUMNS, csv_records
-from macropanel.sources.rejects import accepted, rejected
 from macropanel.sources.tables import read_files
-from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 
 EXTRACT_FILES = "indicator_extract/*.csv"
@@ -30,7 +22,8 @@ EXTRACT_COLUMNS = {
     "Value": "value",
 }
 
-_BAD_VALUE = "not_a_number"
+# A record with only this problem is reported, and kept with a null value.
+BAD_VALUE = "not_a_number"
 
 
 def with_typed_value(records: DataFrame) -> DataFrame:
@@ -40,17 +33,12 @@ def with_typed_value(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
             "value": number,
-            "problem": F.coalesce("problem", F.when(is_bad, _BAD_VALUE)),
+            "problem": F.coalesce("problem", F.when(is_bad, BAD_VALUE)),
             "rejected_text": F.coalesce("rejected_text", F.when(is_bad, text)),
         }
     )
 
 
-def well_formed(records: DataFrame) -> DataFrame:
-    """The typed records whose only fault, if any, is their value."""
-    return records.where(F.col("problem").isNull() | (F.col("problem") == _BAD_VALUE))
-
-
 def read_extract_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed records of all indicator downloads."""
     files = read_files(spark, input_dir, "csv_files", EXTRACT_FILES)
@@ -61,13 +49,13 @@ def indicator_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all indicator downloads as one typed table. A bad value is null and reported."""
-    store = Store(spark, output_dir)
-    with cached(read_extract_records(spark, input_dir)) as records:
-        return store.publish(
-            "indicator_extracts",
-            well_formed(records).select("path", "record_no", *EXTRACT_COLUMNS.values()),
-            rejects=rejected(records, *REJECT_COLUMNS),
-        )
+    return Store(spark, output_dir).publish_decoded(
+        "indicator_extracts",
+        read_extract_records(spark, input_dir),
+        ["path", "record_no", *EXTRACT_COLUMNS.values()],
+        REJECT_COLUMNS,
+        tolerated=F.col("problem") == BAD_VALUE,
+    )
 
 
 def indicator_csv_panel(
@@ -75,10 +63,6 @@ def indicator_csv_panel(
 ) -> DataFrame:
     """Publish the labelled country panel straight from the downloads and return its cells."""
     store = Store(spark, output_dir)
-    with cached(read_extract_records(spark, input_dir)) as records:
-        panel = store.publish(
-            "indicator_extract_panel",
-            country_panel(without_rates(accepted(records)), *read_lookups(spark, input_dir)),
-            rejects=rejected(records, *REJECT_COLUMNS),
-        )
-    return panel_cells(panel, PANEL_KEYS, "indicator")
+    facts = without_rates(indicator_csv_ingest(spark, input_dir, store.folder))
+    rejects = store.rejects("indicator_extracts").read()
+    return publish_country_panel(store, "indicator_extract_panel", facts, input_dir, rejects)

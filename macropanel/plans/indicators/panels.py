@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import nan_to_null
 from macropanel.operators.lookups import lookup
-from macropanel.operators.reshape import check_column_names, panel_cells, pivot_mean
+from macropanel.operators.reshape import check_column_names, pivot_mean
 from macropanel.operators.upsert import stack
 from macropanel.parallel import together
 from macropanel.plans.indicators.code_lists import subject_list
@@ -58,12 +58,14 @@ def without_rates(facts: DataFrame) -> DataFrame:
     return facts.where(~F.col("unit").eqNullSafe(RATE_UNIT))
 
 
-def country_panel(facts: DataFrame, countries: DataFrame, labels: DataFrame) -> DataFrame:
-    """The wide panel of mean values. ``panel_loss_audit`` accounts for the facts it omits."""
-    pairings = panel_pairings(facts, countries, labels).withColumns(
-        {name: F.lit(text) for name, text in PANEL_TAGS.items()}
+def publish_country_panel(
+    store: Store, name: str, facts: DataFrame, input_dir: str, rejects: DataFrame | None = None
+) -> DataFrame:
+    """Publish a panel of mean values and return its cells. ``panel_loss_audit`` shows what it omits."""
+    pairings = panel_pairings(facts, *read_lookups(store.spark, input_dir)).withColumns(
+        {tag: F.lit(text) for tag, text in PANEL_TAGS.items()}
     )
-    return pivot_mean(pairings, PANEL_KEYS, "indicator", weight="copies")
+    return store.publish_panel(name, pairings, PANEL_KEYS, "indicator", "copies", rejects)
 
 
 def leading_indicator_panel(
@@ -73,12 +75,11 @@ def leading_indicator_panel(
     store = Store(spark, output_dir)
     facts = read_table(spark, input_dir, "indicator_facts")
     release = facts.where(in_newest_release(facts))
-    lookups = read_lookups(spark, input_dir)
-    panel, _ = together(
-        lambda: store.publish("leading_panel", country_panel(without_rates(release), *lookups)),
+    cells, _ = together(
+        lambda: publish_country_panel(store, "leading_panel", without_rates(release), input_dir),
         lambda: store.publish("leading_subjects", subject_list(release)),
     )
-    return panel_cells(panel, PANEL_KEYS, "indicator")
+    return cells
 
 
 def short_term_panel(
@@ -90,12 +91,10 @@ def short_term_panel(
     """Publish one labelled panel per short-term indicator file and return the cells of all."""
     store = Store(spark, output_dir)
     facts = read_table(spark, input_dir, "indicator_facts")
-    lookups = read_lookups(spark, input_dir)
 
     def publish(file: str) -> DataFrame:
-        panel = country_panel(facts.where(F.col("source_file") == file), *lookups)
-        stored = store.publish(f"short_term_panel_{PurePosixPath(file).stem}", panel)
-        cells = panel_cells(stored, PANEL_KEYS, "indicator")
+        name, own = f"short_term_panel_{PurePosixPath(file).stem}", F.col("source_file") == file
+        cells = publish_country_panel(store, name, facts.where(own), input_dir)
         return cells.select(F.lit(file).alias("source_file"), "*")
 
     return stack(*together(*(partial(publish, file) for file in files)))

@@ -1,24 +1,33 @@
-"""Loading a folder of downloads into the input tables that all jobs read."""
+"""Loading a folder of downloads into the input tables that all jobs read.
+
+Every function here may be run again at any time. It decodes only new and replaced files, and the
+rows of a replaced file take the place of its earlier ones.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.upsert import stack
+from macropanel.parallel import together
 from macropanel.plans.catalogs import countries, topics
 from macropanel.plans.commodities.index_files import INDEX_FILES, METADATA_FILES
 from macropanel.plans.commodities.price_boards import BOARD_FILES
+from macropanel.plans.cubes.extracts import CUBE_FILES, extract_cells
 from macropanel.plans.indicators.downloads import (
+    BAD_VALUE,
     EXTRACT_COLUMNS,
     EXTRACT_FILES,
-    well_formed,
     with_typed_value,
 )
 from macropanel.plans.indicators.releases import RELEASE_FILES
 from macropanel.plans.monitor.files import MONITOR_FILES
-from macropanel.sources.folders import list_files, newest_file, read_csv
-from macropanel.sources.rejects import rejected
+from macropanel.sources.folders import list_files, newest_file, read_csv, with_text
+from macropanel.sources.landed import LandedTable
 from macropanel.sources.tables import read_table, table_path
-from macropanel.storage.scratch import cached
+from macropanel.storage.files import SharedPath
+from macropanel.storage.scratch import staged
 
 # Releases and short-term files may be of any size: they are split among tasks and stored as facts.
 SHORT_TERM_PATTERN = "short_term/*.csv"
@@ -36,33 +45,86 @@ DOCUMENT_FILES = {
     ),
 }
 
+# Saved responses by table: their files, the folder of their lists, and the column for their text.
+SAVED_RESPONSES = {
+    "series_fetches": ("answers/*.json", "answer_lists", "payload"),
+    "price_pages": ("pages/*.html", "page_lists", "html"),
+}
+
 
 def land_downloads(
     spark: SparkSession, downloads_dir: str, input_dir: str, newest_release_only: bool = False
 ) -> None:
-    """Append the downloads whose paths are not yet in the input tables, as new Parquet files.
+    """Bring all input tables that come from files up to date."""
+    folders = spark, downloads_dir, input_dir
+    together(
+        *(partial(land_documents, *folders, table) for table in DOCUMENT_FILES),
+        *(partial(land_responses, *folders, table) for table in SAVED_RESPONSES),
+        partial(land_facts, *folders, newest_release_only),
+        partial(land_cube_extracts, *folders),
+    )
+
+
+def land_documents(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
+    """Store the workbooks or the smaller CSV files, one row each."""
 
-    Bad records of indicator files go to the table ``indicator_rejects`` beside the others. The
-    leading panel needs only the newest release; older ones serve the analysis of revisions.
-    Each table gets one write, which is as atomic as the cluster's output committer makes it.
+    def decode(files: DataFrame) -> DataFrame:
+        stored = with_text(files) if table == "csv_files" else files
+        return stored.select("path", "modified_at", "content")
+
+    files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in DOCUMENT_FILES[table]))
+    LandedTable(spark, table_path(input_dir, table)).land(files, decode)
+
+
+def land_responses(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
+    """Store saved JSON answers or price pages. An empty file stands for no response.
+
+    A response does not say what was asked or when. So lists in JSON lines give each file's ``path``
+    and the table's other columns, and a file is landed once it is both there and listed.
     """
-    for table, patterns in DOCUMENT_FILES.items():
-        known = read_table(spark, input_dir, table, missing_ok=True)
-        files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in patterns))
-        _append(files.join(known, "path", "left_anti").to(known.schema), input_dir, table)
+    pattern, list_folder, text = SAVED_RESPONSES[table]
+    columns = read_table(spark, input_dir, table, missing_ok=True).withColumnRenamed(text, "path")
+    lists = [path for path in [f"{downloads_dir}/{list_folder}"] if SharedPath(spark, path).exists()]
+    listed = spark.read.json(lists, columns.schema, mode="FAILFAST", recursiveFileLookup=True)
+    listed = staged(listed.distinct())
+
+    def decode(files: DataFrame) -> DataFrame:
+        texts = with_text(files).select("path", F.nullif("content", F.lit("")).alias(text))
+        return listed.join(texts, "path")
+
+    files = list_files(spark, downloads_dir, pattern).join(listed, "path", "left_semi")
+    LandedTable(spark, table_path(input_dir, table)).land(files, decode)
+
+
+def land_facts(
+    spark: SparkSession, downloads_dir: str, input_dir: str, newest_release_only: bool = False
+) -> None:
+    """Store the records of the indicator files.
+
+    The leading panel needs only the newest release; older ones serve the analysis of revisions.
+    """
+
+    def decode(files: DataFrame) -> DataFrame:
+        paths = [path for (path,) in files.select("path").collect()]
+        records = with_typed_value(read_csv(spark, downloads_dir, paths, FACT_COLUMNS))
+        unusable = F.col("problem") != BAD_VALUE
+        return records.withColumns({"source_file": F.col("path"), "unusable": unusable})
 
     releases = list_files(spark, downloads_dir, RELEASE_FILES)
     if newest_release_only:
         releases = releases.where(F.col("path") == newest_file(spark, downloads_dir, RELEASE_FILES))
-    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_PATTERN)).select("path")
-    facts = read_table(spark, input_dir, "indicator_facts", missing_ok=True)
-    new_files = files.subtract(facts.select("source_file").distinct()).collect()
-    texts = read_csv(spark, downloads_dir, [file.path for file in new_files], FACT_COLUMNS)
-    with cached(with_typed_value(texts).withColumnRenamed("path", "source_file")) as records:
-        rejects = rejected(records, "source_file", "problem", "rejected_text")
-        _append(rejects, input_dir, "indicator_rejects")
-        _append(well_formed(records).select(*facts.columns), input_dir, "indicator_facts")
-
-
-def _append(rows: DataFrame, input_dir: str, table: str) -> None:
-    rows.write.mode("append").parquet(table_path(input_dir, table))
+    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_PATTERN))
+    facts = LandedTable(spark, table_path(input_dir, "indicator_facts"))
+    facts.land(files, decode, by_content=False)
+
+
+def land_cube_extracts(spark: SparkSession, downloads_dir: str, input_dir: str) -> None:
+    """Store the cells of cube extracts, as loaded at the time of their file."""
+
+    def decode(files: DataFrame) -> DataFrame:
+        times = files.select("path", F.col("modified_at").alias("loaded_at"))
+        cells = extract_cells(with_text(files)).join(staged(times), "path")
+        return cells.withColumn("unusable", F.col("problem").isNotNull())
+
+    cube = LandedTable(spark, table_path(input_dir, "cube_observations"))
+    cube.land(list_files(spark, downloads_dir, CUBE_FILES), decode)

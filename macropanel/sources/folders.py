@@ -12,18 +12,38 @@ from pyspark.sql import functions as F
 from macropanel.operators.upsert import stack
 from macropanel.storage.files import SharedPath
 
+# Whole fields, and then a quoted one that the line does not close.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(path, modified_at, content)`` of the files that match a pattern such as ``a/*.csv``.
+    """``(path, size, modified_at, content)`` of the files that match a pattern such as ``a/*.csv``.
 
-    Paths are relative to the folder, and a file is opened only if its content is selected.
+    Paths are relative to the folder, and a file is opened only if its content is selected. An empty
+    file has no time.
     """
     subfolder, _, names = f"{folder}/{pattern}".rpartition("/")
     paths = [subfolder] if SharedPath(spark, subfolder).exists() else []
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    path = _relative(spark, folder, F.col("path"))
-    return files.select(path, F.expr(in_utc).alias("modified_at"), "content")
+    micros = "unix_micros(_metadata.file_modification_time)"
+    filled = files.select(
+        _relative(spark, folder, F.col("path")),
+        F.col("_metadata.file_size").alias("size"),
+        F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+        "content",
+    )
+    # Scans skip empty files, so those are taken from the listing that the scan was planned with.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    listing = spark.range(1).select(F.explode(F.regexp_extract_all(F.lit(uris), F.lit("[^ ]+"), 0)))
+    listed = listing.select(_relative(spark, folder, _decoded("col")))
+    empty = listed.join(filled, "path", "left_anti")
+    return stack(filled, empty.selectExpr("path", "0L AS size", "X'' AS content"))
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Read ``content`` as UTF-8, with a replacement character for each invalid sequence."""
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -32,33 +52,35 @@ def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def read_csv(
-    spark: SparkSession,
-    folder: str,
-    paths: Sequence[str],
-    columns: Mapping[str, str],
-    multiline: bool = False,
+    spark: SparkSession, folder: str, paths: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
     """Read CSV files of any size, taking columns by exact header and giving them new names.
 
     Spark cannot tell ``SUBJECT`` from ``Subject``, so files are grouped by their header line and
     columns taken by position; an absent header gives nulls. Rows carry their file's ``path`` and,
-    if they have the wrong width, a ``problem`` and ``rejected_text``. With ``multiline``, fields
-    may hold line breaks, but a file can no longer be split among tasks.
+    if they have the wrong width, a ``problem`` and ``rejected_text``. A file is split among tasks
+    unless one of its lines ends inside quotes, because then a line need not begin a record.
     """
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path = _relative(spark, folder, file)
-    first_lines = (
+    path = _relative(spark, folder, _decoded("_metadata.file_path"))
+    surveyed = (
         spark.read.text(_exactly(folder, paths))
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .select(path, "value", F.monotonically_increasing_id().alias("line"))
+        .where("value != ''")
+        .select(
+            path,
+            "value",
+            F.when(F.expr("_metadata.file_block_start = 0"), F.monotonically_increasing_id()),
+            F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_QUOTES),
+        )
+        .toDF("path", "text", "line", "is_open")
         .groupBy("path")
-        .agg(F.min_by("value", "line"))
+        .agg(F.min_by("text", "line"), F.bool_or("is_open"))
     )
     layouts = defaultdict(list)
-    for name, line in first_lines.collect():
-        layouts[line].append(name)
+    for name, line, multiline in surveyed.collect():
+        layouts[line, multiline].append(name)
 
-    def read_layout(header_line: str, names: list[str]) -> DataFrame:
+    def read_layout(layout: tuple[str, bool], names: list[str]) -> DataFrame:
+        header_line, multiline = layout
         header = next(csv.reader([header_line]))
         fields = [f"field_{index}" for index in range(len(header))]
         # With column pruning, whether a record counts as malformed would depend on the query.
@@ -78,7 +100,11 @@ def read_csv(
             "rejected_text",
         )
 
-    return stack(*starmap(read_layout, (layouts or {",".join(columns): []}).items()))
+    return stack(*starmap(read_layout, (layouts or {(",".join(columns), False): []}).items()))
+
+
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^file:///", "file:/"), F.lit("+"), F.lit("%2B")))
 
 
 def _relative(spark: SparkSession, folder: str, file: Column) -> Column:

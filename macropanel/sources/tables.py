@@ -4,8 +4,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from macropanel.functions.columns import quoted
 from macropanel.functions.text import matches_path
+from macropanel.sources.landed import LandedTable
 from macropanel.storage.files import SharedPath
 
 SCHEMAS = {
@@ -42,25 +45,53 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def table_stamp(spark: SparkSession, input_dir: str, name: str) -> list[int]:
+    """Sizes and times that change whenever a table does, found without reading it."""
+    paths = (SharedPath(spark, f"{input_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
+    return [n for path in paths if path.exists() for n in (path.size(), path.modified_at())]
+
+
 def read_table(
-    spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    name: str,
+    missing_ok: bool = False,
+    added_columns: bool = False,
 ) -> DataFrame:
     """Read an input table with its declared schema; with ``missing_ok`` an absent one is empty.
 
-    A hand-kept sheet may instead be ``<name>.csv``, with the table's columns as its header.
+    A hand-kept sheet may instead be ``<name>.csv``, with the table's columns in its header. With
+    ``added_columns``, any other columns of a sheet follow the declared ones.
     """
-    path, reader = table_path(input_dir, name), spark.read.schema(SCHEMAS[name])
+    path, sheet = table_path(input_dir, name), f"{input_dir}/{name}.csv"
+    landed, reader = LandedTable(spark, path), spark.read.schema(SCHEMAS[name])
+    if landed.ledger.current():
+        return landed.read(SCHEMAS[name])
     if not SharedPath(spark, path).exists():
-        sheet = f"{input_dir}/{name}.csv"
         if SharedPath(spark, sheet).exists():
-            return reader.csv(
-                sheet, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
-            )
+            return _read_sheet(reader.parquet(), sheet, added_columns)
         if missing_ok:
             return reader.parquet()
+    if added_columns:
+        found = spark.read.parquet(path, mergeSchema=True)
+        reader = spark.read.schema(_extended(reader.parquet(), found))
     return reader.parquet(path)
 
 
+def _read_sheet(declared: DataFrame, path: str, added_columns: bool) -> DataFrame:
+    reader = declared.sparkSession.read.options(
+        header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
+    )
+    texts = reader.csv(path)
+    schema = _extended(declared, texts)
+    typed = reader.schema(StructType([schema[name] for name in texts.columns])).csv(path)
+    return typed.select(*map(quoted, schema.names if added_columns else declared.columns))
+
+
+def _extended(declared: DataFrame, found: DataFrame) -> StructType:
+    return StructType([*declared.schema, *found.drop(*declared.columns).schema])
+
+
 def read_files(spark: SparkSession, input_dir: str, name: str, pattern: str) -> DataFrame:
     """The rows of a table of stored files whose path matches a pattern such as ``a/*.csv``."""
     return read_table(spark, input_dir, name).where(matches_path(F.col("path"), pattern))

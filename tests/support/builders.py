@@ -45,6 +45,14 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence] | None) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """A folder with these files, by relative path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def sheet_xml(rows: Sequence[Sequence], first_row: int = 1) -> str:
     """Sheet rows with numbers and inline strings; None leaves a cell out."""
 

@@ -7,9 +7,10 @@ import pytest
 from macropanel.cli import main
 from macropanel.jobs import all_jobs
 from macropanel.sources.folders import newest_file
+from macropanel.sources.landed import LandedTable
 from macropanel.sources.tables import read_table, table_path
 from macropanel.storage.store import Store
-from tests.support.builders import sheet_xml, workbook
+from tests.support.builders import sheet_xml, workbook, write_files
 from tests.support.compare import assert_same_rows, rows_of
 
 # Made up for the tests, with one bad value and one record that is too wide.
@@ -25,13 +26,6 @@ G-7,G7,LI,Leading,2020-01,Index,99
 """
 
 
-def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(folder)
-
-
 def test_downloads_and_hand_kept_sheets_become_a_panel(spark, tmp_path):
     book = workbook({"monthly": sheet_xml([[None, "Korea"], ["2020M01", 1.5]])})
     downloads = write_files(
@@ -59,7 +53,7 @@ def test_downloads_and_hand_kept_sheets_become_a_panel(spark, tmp_path):
     facts = read_table(spark, tables, "indicator_facts")
     assert facts.count() == 8
     assert facts.where("value = 100").first().subject_name == 'Leading, "smoothed" index'
-    rejects = spark.read.parquet(table_path(tables, "indicator_rejects")).drop("source_file")
+    rejects = LandedTable(spark, table_path(tables, "indicator_facts")).rejects().drop("path")
     assert_same_rows(rejects, [("not_a_number", "n/a"), ("field_count", RELEASE.splitlines()[7])])
     for table, file in [
         ("workbooks", ("monitor/CPI, % y-o-y [v2].xlsx", book)),
