@@ -3,6 +3,8 @@
 Periods and prices stay text here, exactly as shown, so that nothing is lost to a parsing rule.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,19 @@ from macropanel.functions.columns import present
 from macropanel.operators.ranking import number_within
 from macropanel.operators.upsert import keep_last, stack
 from macropanel.parallel import together
-from macropanel.plans.prices.pages import REJECT_COLUMNS, page_rows, price_tables
+from macropanel.plans.prices.pages import (
+    CONTAINER_ID,
+    PAGE_COLUMNS,
+    REJECT_COLUMNS,
+    REQUIRED_HEADERS,
+    page_rows,
+    price_tables,
+)
+from macropanel.sources.html_tables import extract_tables, table_problem
 from macropanel.sources.rejects import rejected
-from macropanel.sources.tables import read_table
-from macropanel.storage.scratch import cached
+from macropanel.sources.tables import read_table, table_stamp
+from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 from macropanel.storage.versions import BucketedTable
 
@@ -24,16 +35,24 @@ FIELDS = [*PRICES, "volume", "change_pct"]
 # Page rows beat saved rows, which have no run or page; then the newest page; then the top line.
 PRECEDENCE = ["batch_seq", "page_id", "~line"]
 
+# Parts of a new history. An update rewrites the parts it touches, so a large history wants more.
+BUCKETS = 8
+
+_PAGE = ["page_id", "url", "batch_seq", "instrument"]
+
 
-def history_table(store: Store) -> BucketedTable:
+def history_table(store: Store, buckets: int = BUCKETS) -> BucketedTable:
     """The published history; ``read_key`` gives the rows of one instrument."""
-    return BucketedTable(store.spark, store.path("price_history"), "instrument")
+    return BucketedTable(store.spark, store.path("price_history"), "instrument", buckets)
 
 
 def read_saved_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The saved rows in the layout of page rows; none on a first run."""
     return read_table(spark, input_dir, "price_history", missing_ok=True).selectExpr(
-        *KEYS, *FIELDS, "bigint(NULL) AS batch_seq", "bigint(NULL) AS page_id", "row_id AS line"
+        *KEYS,
+        *FIELDS,
+        "CAST(map() AS map<string, string>) AS other_columns",
+        *("bigint(NULL) AS batch_seq", "bigint(NULL) AS page_id", "row_id AS line"),
     )
 
 
@@ -43,23 +62,52 @@ def winning_rows(rows: DataFrame) -> DataFrame:
 
 
 def price_history_update(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Upsert the rows of the stored pages into the saved history and publish it.
 
     Page rows merged by an earlier run into the same folder stay until newer ones replace them.
     """
-    store = Store(spark, output_dir)
-    table, saved = history_table(store), read_saved_rows(spark, input_dir)
-    earlier = table.read(saved.schema).where(present("page_id"))
-    with cached(_read_price_tables(spark, input_dir)) as tables:
-        history, _ = together(
-            lambda: table.replace(winning_rows(stack(page_rows(tables), earlier, saved))),
-            lambda: store.quarantine("price_history", rejected(tables, *REJECT_COLUMNS)),
-        )
+    history = update_history(Store(spark, output_dir), input_dir, REQUIRED_HEADERS, buckets)
     return history.select(*KEYS, *FIELDS)
 
 
+def update_history(
+    store: Store, input_dir: str, required_headers: Sequence[str], buckets: int = BUCKETS
+) -> DataFrame:
+    """Merge the listed pages that no earlier run has seen, and return all of the history.
+
+    Only the buckets of their instruments are rewritten, unless the saved rows or the required
+    headers have changed too.
+    """
+    history, decoded = history_table(store, buckets), _decode_new_pages(store, input_dir)
+    tables = decoded.read().withColumn("problem", table_problem(required_headers))
+    basis = [table_stamp(store.spark, input_dir, "price_history"), list(required_headers)]
+    notes = {"basis": basis, "run": decoded.last_number()}
+
+    def merge() -> None:
+        if history.note("basis") != basis:
+            saved = read_saved_rows(store.spark, input_dir)
+            history.replace(winning_rows(stack(page_rows(tables), saved)), **notes)
+        elif history.note("run") != notes["run"]:
+            rows = page_rows(tables.where(F.col("run") > history.note("run")))
+            history.upsert(rows, KEYS, PRECEDENCE, **notes)
+
+    unlisted = _read_pages(store.spark, input_dir).where(~present("instrument"))
+    unlisted = unlisted.select(*_PAGE, F.lit("unlisted").alias("problem"))
+    rejects = stack(rejected(tables, *REJECT_COLUMNS), unlisted)
+    together(merge, lambda: store.quarantine("price_history", rejects))
+    return history.read()
+
+
+def history_cells(history: DataFrame) -> DataFrame:
+    """``(instrument, period, header, text, page_id)`` for every text of a history but its dates."""
+    headers = [header for header, name in PAGE_COLUMNS.items() if name in FIELDS]
+    texts = F.map_concat(F.map_from_arrays(F.lit(headers), F.array(*FIELDS)), "other_columns")
+    cells = history.select(*KEYS, F.explode(texts).alias("header", "text"), "page_id")
+    return cells.where(present("text"))
+
+
 def price_upsert_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview a history update: per instrument, how many periods it adds, changes or leaves."""
     rows = stack(page_rows(_read_price_tables(spark, input_dir)), read_saved_rows(spark, input_dir))
@@ -97,3 +145,24 @@ def _read_price_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     return price_tables(
         read_table(spark, input_dir, "price_pages"), read_table(spark, input_dir, "instruments")
     )
+
+
+def _read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    instruments = read_table(spark, input_dir, "instruments").select("url", "instrument")
+    pages = read_table(spark, input_dir, "price_pages")
+    return pages.join(instruments, "url", "left").select(*_PAGE, "html")
+
+
+def _decode_new_pages(store: Store, input_dir: str) -> IncrementalTable:
+    """The extracted table of every listed page so far, with the ``run`` that extracted it."""
+    decoded = IncrementalTable(store.spark, store.path("price_tables"))
+    pages, run = _read_pages(store.spark, input_dir).where(present("instrument")), 0
+    if decoded.current():
+        new = staged(pages.select(*_PAGE).subtract(decoded.read().select(*_PAGE)))
+        if (first := new.agg(F.min("page_id")).first()[0]) is None:
+            return decoded
+        # Ids rise with time, so the bound lets the scan skip the files of older pages.
+        pages = pages.where(F.col("page_id") >= first).join(new, _PAGE, "left_semi")
+        run = decoded.last_number() + 1
+    decoded.apply(extract_tables(pages, CONTAINER_ID).withColumn("run", F.lit(run)), run)
+    return decoded

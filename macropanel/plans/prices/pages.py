@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
+from macropanel.functions.columns import present, text_array
 from macropanel.sources.html_tables import extract_tables, table_problem, table_rows
 from macropanel.sources.rejects import accepted
 from macropanel.sources.tables import read_table
@@ -22,7 +22,8 @@ PAGE_COLUMNS = {
     "거래량": "volume",
     "변동 %": "change_pct",
 }
-REQUIRED_HEADERS = ["날짜", "종가"]
+DATE_HEADER = "날짜"
+REQUIRED_HEADERS = [DATE_HEADER, "종가"]
 
 REJECT_COLUMNS = ["page_id", "url", "batch_seq", "instrument", "problem"]
 
@@ -38,10 +39,16 @@ def price_tables(pages: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def page_rows(tables: DataFrame) -> DataFrame:
-    """The text rows of the usable pages, with the run, page and ``line`` they came from."""
-    return table_rows(accepted(tables), PAGE_COLUMNS).select(
+    """The text rows of the usable pages, with the run, page and ``line`` they came from.
+
+    Texts under headers that have no column of their own are in the map ``other_columns``.
+    """
+    unknown = F.array_except("headers", text_array(PAGE_COLUMNS))
+    leftmost = "transform(unknown, header -> row[int(array_position(headers, header)) - 1])"
+    return table_rows(accepted(tables).withColumn("unknown", unknown), PAGE_COLUMNS).select(
         "instrument",
         *PAGE_COLUMNS.values(),
+        F.map_from_arrays("unknown", F.expr(leftmost)).alias("other_columns"),
         "batch_seq",
         "page_id",
         F.col("row_idx").cast("bigint").alias("line"),
