@@ -9,7 +9,7 @@ from macropanel.operators.upsert import keep_first, keep_last, stack
 from macropanel.plans.series.inputs import read_listed, read_fetches, read_sheet
 from macropanel.sources.payloads import FETCH_ORDER, REJECT_COLUMNS, parse_metadata
 from macropanel.sources.rejects import accepted, rejected
-from macropanel.storage.scratch import cached, staged
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
 # Attributes with a column of their own.
@@ -69,14 +69,14 @@ def series_catalog_refresh(
     """
     store = Store(spark, output_dir)
     stored = stored_entries(read_sheet(spark, input_dir, "stored"))
-    with cached(_listed_answers(spark, input_dir)) as answers:
-        fetched = fetched_entries(answers)
-        earlier = store.table("series_catalog").read(fetched.schema).where(present("fetch_id"))
-        catalog = store.publish(
-            "series_catalog",
-            newest_entries(stack(fetched, earlier, stored)),
-            rejects=rejected(answers, *REJECT_COLUMNS),
-        )
+    answers = staged(_listed_answers(spark, input_dir))
+    fetched = fetched_entries(answers)
+    earlier = store.table("series_catalog").read(fetched.schema).where(present("fetch_id"))
+    catalog = store.publish(
+        "series_catalog",
+        newest_entries(stack(fetched, earlier, stored)),
+        rejects=rejected(answers, *REJECT_COLUMNS),
+    )
     origin = F.when(present("fetch_id"), "fetched").otherwise("stored")
     return catalog.select("series_id", *ATTRIBUTES, origin.alias("origin"))
 

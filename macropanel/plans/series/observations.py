@@ -3,33 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.lookups import keep_members
-from macropanel.operators.reshape import panel_cells, pivot_mean
-from macropanel.plans.series.inputs import read_listed, newest_fetches, read_fetches, read_sheet
+from macropanel.functions.columns import present, quoted
+from macropanel.operators.lookups import keep_members, lookup
+from macropanel.operators.reshape import free_names, label_columns, name_panel, panel_cells
+from macropanel.plans.series.inputs import newest_fetches, read_fetches, read_listed
 from macropanel.sources.payloads import REJECT_COLUMNS, explode_observations, parse_observations
-from macropanel.sources.rejects import accepted, rejected
-from macropanel.storage.scratch import cached
+from macropanel.sources.tables import read_table
 from macropanel.storage.store import Store
 
 OBSERVATIONS = "series_observations"
 
-# Columns of the curated sheet that the panel does not show. All others describe its rows.
-HIDDEN_COLUMNS = [
-    "row_id",
-    "sheet",
-    "seq",
-    "observation_start",
-    "observation_end",
-    "frequency_short",
-    "seasonal_adjustment",
-]
+# Declared columns of the curated sheet that key the panel. So do all that people have added.
+SHOWN_COLUMNS = ["series_id", "title", "units", "last_updated"]
 
-
-def describe_series(curated: DataFrame) -> DataFrame:
-    """Each series' panel attributes and ``indicator``, with its date range as ``coverage``."""
-    coverage = F.concat("observation_start", F.lit("~"), "observation_end")
-    # A repeated row would repeat all of a cell's values alike and not move its mean.
-    return curated.withColumn("coverage", coverage).drop(*HIDDEN_COLUMNS).distinct()
+# Names that the panel needs for itself. An added column of such a name gets an underscore.
+_OWN_NAMES = ["coverage", "period", "fetch_id", "value"]
 
 
 def series_observations_refresh(
@@ -42,12 +30,10 @@ def series_observations_refresh(
     """
     fetches = read_fetches(spark, input_dir, "observations")
     newest = keep_members(newest_fetches(fetches), "series_id", read_listed(spark, input_dir))
-    with cached(parse_observations(newest)) as answers:
-        return Store(spark, output_dir).publish(
-            OBSERVATIONS,
-            explode_observations(accepted(answers), "series_id"),
-            rejects=rejected(answers, *REJECT_COLUMNS),
-        )
+    rows = explode_observations(parse_observations(newest), *REJECT_COLUMNS)
+    columns = ["series_id", "period", "value", "fetch_id"]
+    stored = Store(spark, output_dir).publish_decoded(OBSERVATIONS, rows, columns, REJECT_COLUMNS)
+    return stored.drop("fetch_id")
 
 
 def series_panel(
@@ -61,8 +47,38 @@ def series_panel(
     store = Store(spark, output_dir)
     if refresh:
         series_observations_refresh(spark, input_dir, store.folder)
-    described = describe_series(read_sheet(spark, input_dir, "curated"))
-    keys = [*described.drop("indicator").columns, "period"]
-    rows = store.table(OBSERVATIONS).read().join(described, "series_id")
-    panel = store.publish("series_panel", pivot_mean(rows, keys, "indicator"))
-    return panel_cells(panel, keys, "indicator")
+    return publish_series_panel(store, input_dir).drop("fetch_id")
+
+
+def publish_series_panel(store: Store, input_dir: str) -> DataFrame:
+    """Publish the panel of the stored observations; return its cells with their ``fetch_id``.
+
+    Observations are averaged before they meet any text. A series has one mean per date whatever
+    its labels, so the wide row needs no second aggregation.
+    """
+    described = _describe_series(store.spark, input_dir)
+    observations = store.table(OBSERVATIONS).read()
+    keys = [*described.select("keys.*").columns, "period", "fetch_id"]
+    observed = described.join(observations.select("series_id").distinct(), "series_id")
+    columns = label_columns(observed, "indicator", keys)
+    labels = described.groupBy("series_id", "keys").agg(F.collect_set("indicator").alias("labels"))
+    means = observations.groupBy("series_id", "period", "fetch_id").agg(F.avg("value").alias("mean"))
+    cells = [F.when(F.array_contains("labels", label), F.col("mean")) for label in columns]
+    wide = lookup(means, labels, ["series_id"], "inner").select("keys.*", *keys[-2:], *cells)
+    panel = store.publish("series_panel", name_panel(wide, keys, columns))
+    return panel_cells(panel, keys, "indicator").selectExpr("* EXCEPT (fetch_id)", "fetch_id")
+
+
+def _describe_series(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``(series_id, keys, indicator)`` for the curated rows in which none of these is null."""
+    declared = read_table(spark, input_dir, "series_sheets").columns
+    sheets = read_table(spark, input_dir, "series_sheets", added_columns=True)
+    added = free_names(sheets.columns[len(declared) :], _OWN_NAMES)
+    keys = F.struct(
+        *SHOWN_COLUMNS,
+        F.concat("observation_start", F.lit("~"), "observation_end").alias("coverage"),
+        *(F.col(quoted(header)).alias(name) for header, name in added.items()),
+    )
+    needed = [*SHOWN_COLUMNS, "observation_start", "observation_end", "indicator", *added]
+    curated = sheets.where((F.col("sheet") == "curated") & present(*needed))
+    return curated.select("series_id", keys.alias("keys"), "indicator")

@@ -1,6 +1,6 @@
 """Series through time: every answer restates its whole series, so answers are vintages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
@@ -22,33 +22,33 @@ def dated_values(answers: DataFrame, *keep: str) -> DataFrame:
 def series_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the revision history of every observation, with the fetches that bound each value.
 
-    A version ends with the first usable fetch that changes or withdraws the value.
+    A version ends with the first usable fetch that changes or withdraws the value. Each fetch is
+    compared with the one before it only, so no step holds all fetches of a series.
     """
     answers = staged(_good_answers(spark, input_dir).select("series_id", *FETCH_ORDER, "entries"))
     steps = number_within(answers.drop("entries"), ["series_id"], FETCH_ORDER, "step")
     following = steps.selectExpr("series_id", "step - 1 AS step", "fetch_id AS next_fetch")
     timeline = steps.join(following, ["series_id", "step"], "left").drop("series_id", "batch_seq")
-    # Without the hint Spark would hold the answers, which are small only while compressed.
-    placed = answers.join(timeline.hint("shuffle_hash"), "fetch_id")
-    # One shuffle serves the means and the windows; it spreads a much-fetched series over its dates.
-    values = (
+    # Without the hint Spark would broadcast the answers, which are small only while compressed.
+    placed = answers.join(timeline.hint("merge"), "fetch_id")
+    roles = "stack(2, true, fetch_id, step, false, next_fetch, step + 1) AS (is_own, fetch, at)"
+    value, is_own, starts = F.col("value"), F.col("is_own"), F.col("starts")
+    changes = (
         explode_observations(placed, "series_id", *timeline.columns)
-        .repartition("series_id", "period")
-        .groupBy("series_id", "period", *timeline.columns)
-        .agg(F.avg("value").alias("value"))
+        .selectExpr("series_id", "period", "value", roles)
+        .where(present("fetch"))
+        .groupBy("series_id", "period", "fetch", "at")
+        .agg(F.avg(F.when(is_own, value)).alias("now"), F.avg(F.when(~is_own, value)).alias("was"))
+        .where(F.coalesce(F.abs(F.col("now") - F.col("was")) > TOLERANCE, F.lit(True)))
+        .selectExpr("* EXCEPT (now, was)", "stack(2, true, now, false, was) AS (starts, value)")
+        .where(present("value"))
     )
-    by_step = Window.partitionBy("series_id", "period").orderBy("step")
-    unbroken = F.lag("step").over(by_step) == F.col("step") - 1
-    unchanged = F.abs(F.col("value") - F.lag("value").over(by_step)) <= TOLERANCE
-    return (
-        values.withColumn("starts", F.when(unbroken & unchanged, 0).otherwise(1))
-        .withColumn("version_no", F.sum("starts").over(by_step).cast("int"))
-        .groupBy("series_id", "period", "version_no")
-        .agg(
-            F.min_by("value", "step").alias("value"),
-            F.min_by("fetch_id", "step").alias("from_fetch"),
-            F.max_by("next_fetch", "step").alias("to_fetch"),
-        )
+    # The n-th end of a date belongs to its n-th start.
+    numbered = number_within(changes, ["series_id", "period", "starts"], ["at"])
+    return numbered.groupBy("series_id", "period", F.expr("int(position) AS version_no")).agg(
+        F.max(F.when(starts, value)).alias("value"),
+        F.max(F.when(starts, F.col("fetch"))).alias("from_fetch"),
+        F.max(F.when(~starts, F.col("fetch"))).alias("to_fetch"),
     )
 
 
