@@ -9,10 +9,10 @@ from macropanel.operators.fuzzy import near_texts
 from macropanel.operators.upsert import keep_first, stack
 from macropanel.plans.monitor.files import MONITOR_FILES
 from macropanel.sources.csv_text import REJECT_COLUMNS, csv_records
-from macropanel.sources.rejects import accepted, rejected
+from macropanel.sources.rejects import accepted
 from macropanel.sources.tables import read_files
 from macropanel.sources.workbooks import decode_cells
-from macropanel.storage.scratch import cached, staged
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
 CATALOG_FILES = "country_catalog/*.csv"
@@ -35,13 +35,10 @@ def country_dimension(
 ) -> DataFrame:
     """Publish the country lookup table from the catalog files. The code ``NA`` stays text."""
     files = read_files(spark, input_dir, "csv_files", CATALOG_FILES)
-    parsed = csv_records(files, COUNTRY_COLUMNS, required=True).drop("header", "fields")
-    with cached(parsed) as records:
-        return Store(spark, output_dir).publish(
-            "country_dimension",
-            accepted(records).select(*COUNTRY_COLUMNS.values()),
-            rejects=rejected(records, *REJECT_COLUMNS),
-        )
+    records = csv_records(files, COUNTRY_COLUMNS, required=True)
+    return Store(spark, output_dir).publish_decoded(
+        "country_dimension", records, list(COUNTRY_COLUMNS.values()), REJECT_COLUMNS
+    )
 
 
 def country_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.text import split_once
 from macropanel.sources.csv_text import REJECT_COLUMNS, csv_records
-from macropanel.sources.rejects import accepted, rejected
 from macropanel.sources.tables import read_files
-from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 
 CATALOG_FILES = "indicator_catalog/*.csv"
@@ -30,12 +28,9 @@ def indicator_topics(
 ) -> DataFrame:
     """Publish the indicator catalog with each topic split into theme and indicator."""
     files = read_files(spark, input_dir, "csv_files", CATALOG_FILES)
-    parsed = csv_records(files, INDICATOR_COLUMNS, required=True).drop("header", "fields")
     theme, indicator = split_once(F.col("topic"), ":")
-    with cached(parsed) as records:
-        topics = accepted(records).select(
-            *INDICATOR_COLUMNS.values(), theme.alias("theme"), indicator.alias("indicator")
-        )
-        return Store(spark, output_dir).publish(
-            "indicator_topics", topics.drop("topic"), rejects=rejected(records, *REJECT_COLUMNS)
-        )
+    topic = {"theme": theme, "indicator": indicator}
+    records = csv_records(files, INDICATOR_COLUMNS, required=True).withColumns(topic)
+    columns = [name for name in (*INDICATOR_COLUMNS.values(), *topic) if name != "topic"]
+    store = Store(spark, output_dir)
+    return store.publish_decoded("indicator_topics", records, columns, REJECT_COLUMNS)

@@ -68,7 +68,7 @@ def averaged_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     paired = lookup(facts, labels, ["subject_code"], "inner").withColumn("hash", F.xxhash64(*cell))
     hashes = paired.groupBy("hash").agg(F.expr("min(value) < max(value) AS is_suspect"))
     # With a shuffle of their own, the suspects let Spark split the copies of a hot cell.
-    suspects = hashes.where("is_suspect").hint("rebalance").hint("shuffle_hash")
+    suspects = hashes.where("is_suspect").hint("rebalance")
     return (
         paired.join(suspects, "hash", "left_semi")
         .groupBy(*cell)

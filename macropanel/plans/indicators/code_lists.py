@@ -10,7 +10,7 @@ from macropanel.operators.ranking import number_rows
 from macropanel.operators.upsert import keep_first, stack
 from macropanel.plans.indicators.releases import in_newest_release
 from macropanel.sources.tables import read_table
-from macropanel.storage.scratch import cached
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
 MASTER_FILE = "short_term/master.csv"
@@ -74,19 +74,19 @@ def unmapped_codes(spark: SparkSession, input_dir: str, output_dir: str | None =
     folded = fold_code(F.col("code")).alias("folded")
     near = known.groupBy("dimension", folded).agg(F.min("code").alias("near_match"))
     uses = _code_uses(read_table(spark, input_dir, "indicator_facts"))
-    with cached(uses.join(known, _CODE, "left_anti")) as unknown:
-        totals = unknown.groupBy(*_CODE).agg(
-            F.sum("facts").alias("facts"), F.count_distinct("source_file").alias("files")
-        )
-        names = unknown.where(present("name")).groupBy(*_CODE, "name")
-        usual_names = keep_first(names.agg(F.sum("facts").alias("n")), _CODE, ["-n", "name"])
-        report = (
-            totals.join(usual_names, _CODE, "left")
-            .select("*", folded)
-            .join(near, ["dimension", "folded"], "left")
-            .select(*_CODE, "name", "facts", "files", "near_match")
-        )
-        return Store(spark, output_dir).publish("unmapped_codes", report)
+    unknown = staged(uses.join(known, _CODE, "left_anti"))
+    totals = unknown.groupBy(*_CODE).agg(
+        F.sum("facts").alias("facts"), F.count_distinct("source_file").alias("files")
+    )
+    names = unknown.where(present("name")).groupBy(*_CODE, "name")
+    usual_names = keep_first(names.agg(F.sum("facts").alias("n")), _CODE, ["-n", "name"])
+    report = (
+        totals.join(usual_names, _CODE, "left")
+        .select("*", folded)
+        .join(near, ["dimension", "folded"], "left")
+        .select(*_CODE, "name", "facts", "files", "near_match")
+    )
+    return Store(spark, output_dir).publish("unmapped_codes", report)
 
 
 def _known_codes(countries: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,12 +9,22 @@ from macropanel.functions.periods import normalize_period
 from macropanel.operators.lookups import keep_members
 from macropanel.parallel import together
 from macropanel.plans.monitor.files import monitor_file_catalog, monitor_files, usable_settings
-from macropanel.sources.rejects import rejected
+from macropanel.sources.rejects import accepted
 from macropanel.sources.tables import read_table
 from macropanel.sources.workbooks import decode_cells
-from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 
+FACT_COLUMNS = [
+    "period",
+    "frequency",
+    "indicator",
+    "source_file",
+    "seasonal_adj",
+    "category",
+    "country_name",
+    "value",
+]
+
 
 def monitor_cells(workbooks: DataFrame, settings: DataFrame) -> DataFrame:
     """Decode the workbooks that are in use, and only those; cells carry their country."""
@@ -25,21 +35,7 @@ def monitor_cells(workbooks: DataFrame, settings: DataFrame) -> DataFrame:
 
 def monitor_facts(cells: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per numeric cell with a period and a country, and per settings row of its file."""
-    return (
-        monitor_files(cells.where((F.col("row_idx") > 1) & (F.col("col_idx") > 1)))
-        .join(usable_settings(settings), "source_file")
-        .select(
-            normalize_period(F.col("row_label"), F.col("sheet")).alias("period"),
-            F.col("sheet").alias("frequency"),
-            "indicator",
-            "source_file",
-            "seasonal_adj",
-            "category",
-            "country_name",
-            computed_once(parse_decimal(F.col("text"))).alias("value"),
-        )
-        .where(present("period", "country_name", "value"))
-    )
+    return accepted(_facts_and_rejects(cells, settings)).select(*FACT_COLUMNS)
 
 
 def country_list(facts: DataFrame) -> DataFrame:
@@ -58,12 +54,12 @@ def economic_monitor(
     """
     store = Store(spark, output_dir)
     settings = read_table(spark, input_dir, "workbook_settings")
-    with cached(monitor_cells(read_table(spark, input_dir, "workbooks"), settings)) as cells:
-        unreadable = rejected(cells, "path", "problem")
-        facts, _ = together(
-            lambda: store.publish("economic_monitor", monitor_facts(cells, settings), unreadable),
-            lambda: monitor_file_catalog(spark, input_dir, store.folder),
-        )
+    cells = monitor_cells(read_table(spark, input_dir, "workbooks"), settings)
+    rows = _facts_and_rejects(cells, settings)
+    facts, _ = together(
+        lambda: store.publish_decoded("economic_monitor", rows, FACT_COLUMNS, ["path", "problem"]),
+        lambda: monitor_file_catalog(spark, input_dir, store.folder),
+    )
     store.publish("monitor_countries", country_list(facts))
     return facts
 
@@ -76,3 +72,20 @@ def monitor_country_list(
     cells = monitor_cells(read_table(spark, input_dir, "workbooks"), settings)
     countries = country_list(monitor_facts(cells, settings))
     return Store(spark, output_dir).publish("monitor_countries", countries)
+
+
+def _facts_and_rejects(cells: DataFrame, settings: DataFrame) -> DataFrame:
+    """The facts, and one row with a ``problem`` for each unreadable file."""
+    unreadable, in_body = present("problem"), (F.col("row_idx") > 1) & (F.col("col_idx") > 1)
+    return (
+        monitor_files(cells.where(in_body | unreadable))
+        .withColumn("source_file", F.when(~unreadable, F.col("source_file")))
+        .join(usable_settings(settings), "source_file", "left")
+        .select(
+            "*",
+            normalize_period(F.col("row_label"), F.col("sheet")).alias("period"),
+            F.col("sheet").alias("frequency"),
+            computed_once(parse_decimal(F.col("text"))).alias("value"),
+        )
+        .where(present("indicator", "period", "country_name", "value") | unreadable)
+    )

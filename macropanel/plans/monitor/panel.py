@@ -1,14 +1,19 @@
 """The monitor by country code, which is how every other source names its countries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from macropanel.operators.reshape import panel_cells, pivot_mean
+from macropanel.operators.upsert import stack
 from macropanel.plans.catalogs.countries import match_names, read_code_names
 from macropanel.plans.monitor.facts import economic_monitor
 from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
-PANEL_KEYS = ["country_code", "frequency", "period", "seasonal_adj"]
+# A workbook is one series. Several may share a label, so the workbook is part of the key.
+PANEL_KEYS = ["country_code", "source_file", "frequency", "period", "seasonal_adj"]
+
+# The long table dates every other sheet by year, which would merge months.
+DATED_SHEETS = ("monthly", "quarterly", "annual")
 
 
 def monitor_country_panel(
@@ -16,18 +21,20 @@ def monitor_country_panel(
 ) -> DataFrame:
     """Publish the monitor as a panel by country code, with all spellings united; return its cells.
 
-    Names that match no catalog entry are reported. Without ``refresh`` the long table already
-    published in ``output_dir`` is used as it is.
+    Names that match no catalog entry and sheets of unknown frequency are reported and left out.
+    Without ``refresh`` the long table already published in ``output_dir`` is used as it is.
     """
     store = Store(spark, output_dir)
     if refresh:
         economic_monitor(spark, input_dir, store.folder)
     facts = store.table("economic_monitor").read()
     codes = staged(match_names(facts, read_code_names(spark, input_dir)))
-    unmatched = codes.where("country_code IS NULL")
-    panel = store.publish(
-        "monitor_country_panel",
-        pivot_mean(facts.join(codes, "country_name"), PANEL_KEYS, "indicator"),
-        rejects=unmatched.selectExpr("country_name", "'unknown_country' AS problem"),
+    is_dated = F.col("frequency").isin(*DATED_SHEETS)
+    unmatched = codes.where("country_code IS NULL").select("country_name")
+    undated = facts.where(~is_dated).select("source_file", "frequency").distinct()
+    rejects = stack(
+        unmatched.withColumn("problem", F.lit("unknown_country")),
+        undated.withColumn("problem", F.lit("unknown_frequency")),
     )
-    return panel_cells(panel, PANEL_KEYS, "indicator")
+    rows = facts.where(is_dated).join(codes, "country_name")
+    return store.publish_panel("monitor_country_panel", rows, PANEL_KEYS, "indicator", None, rejects)

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.sources.csv_text import csv_records
-from macropanel.sources.rejects import accepted, rejected
+from macropanel.sources.rejects import rejected
 from macropanel.sources.tables import read_files
 from macropanel.sources.workbooks import decode_cells
-from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
 
 
 def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every sheet of every workbook as one table of cells, reporting unreadable files."""
-    with cached(decode_cells(read_files(spark, input_dir, "workbooks", "*.xlsx"))) as cells:
-        return Store(spark, output_dir).publish(
-            "workbook_cells", accepted(cells), rejects=rejected(cells, "path", "problem")
-        )
+    cells = decode_cells(read_files(spark, input_dir, "workbooks", "*.xlsx"))
+    return Store(spark, output_dir).publish_decoded(
+        "workbook_cells", cells, cells.drop("problem").columns, ["path", "problem"]
+    )
 
 
 def csv_record_rejects(

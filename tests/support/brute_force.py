@@ -209,8 +209,9 @@ def monitor_country_list(folder):
 def monitor_country_panel(folder):
     codes = {name: code for name, code, _ in country_name_match(folder)}
     return means(
-        ((codes[country], frequency, period, adjusted, indicator), value)
-        for period, frequency, indicator, _, adjusted, _, country, value in economic_monitor(folder)
+        ((codes[country], file, sheet, period, adjusted, indicator), value)
+        for period, sheet, indicator, file, adjusted, _, country, value in economic_monitor(folder)
+        if sheet in ("monthly", "quarterly", "annual")
     )
 
 
