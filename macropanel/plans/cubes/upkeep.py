@@ -1,11 +1,9 @@
 """Keeping a cube's published means current and its frequencies consistent."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
+from macropanel.functions.columns import checksum_of, present
 from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.operators.lookups import lookup
 from macropanel.sources.tables import read_table
@@ -19,41 +17,39 @@ CELL = [*SERIES, "frequency", "period"]
 # A quarter agrees with its months if it is within this share of their mean.
 AGREEMENT = 0.01
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def means_table(store: Store) -> IncrementalTable:
-    """The published mean of each cell, with the ``total`` and ``rows`` that let it be extended."""
-    return IncrementalTable(store.spark, store.path("cube_means"), CELL, ["rows"])
+    """The published mean of each cell, with the ``total`` and ``rows`` that let it be extended.
+
+    A cell also records the ``run`` that last changed it, with its ``old_value`` and ``new_rows``.
+    """
+    return IncrementalTable(store.spark, store.path("cube_means"), CELL, ["run"])
 
 
-def apply_loads(means: IncrementalTable, cube: DataFrame, before: int) -> None:
-    """Fold in the rows loaded since the last call and before a moment, in microseconds (UTC).
+def apply_loads(means: IncrementalTable, cube: DataFrame) -> None:
+    """Bring the means up to date with a cube, writing only the cells that get new rows.
 
-    That moment is the number of the increment, so no row is ever counted twice. Only the cells
-    that get new rows are written; they record their ``old_value`` and ``new_rows``.
+    The newest load time is committed with the means, and so is a checksum of all rows up to it. If
+    that checksum has changed, because part of a load came late or rows were withdrawn, the means
+    are rebuilt. Either way they equal those of the whole cube.
     """
-    usable = present("country", "subject", "frequency", "period") & is_finite("value")
-    loads = cube.where(usable & (F.col("loaded_at") < _moment(before)))
-    applied = means.last_number()
-    if applied is None:
-        cells = _sum_loads(loads).selectExpr("*", "0D AS total", "0L AS rows")
-    elif applied < before:
+    loads, old_mark = _usable(cube), means.note("mark")
+    is_old = F.coalesce(F.col("loaded_at") <= F.lit(old_mark).cast("timestamp_ntz"), F.lit(False))
+    mark, checksum, old_checksum = loads.agg(
+        F.max("loaded_at").cast("string"), _checksum(F.lit(True)), _checksum(is_old)
+    ).first()
+    run, notes = means.note("increment", -1) + 1, {"mark": mark, "checksum": checksum}
+    if not means.current():
+        sums = _sum_loads(loads).selectExpr("*", "0D AS old_total", "0L AS old_rows")
+        means.apply(_cells(sums, run), run, **notes)
+    elif old_checksum != means.note("checksum"):
+        means.replace(_rebuilt(_sum_loads(loads), means.read(), run), increment=run, **notes)
+    elif checksum != old_checksum:
         # Staging gives the increment a known size; if it is small, the table is not shuffled.
-        added = staged(_sum_loads(loads.where(F.col("loaded_at") >= _moment(applied))))
-        touched = lookup(means.read().select(*CELL, "total", "rows"), added, CELL, "left_semi")
-        cells = lookup(added, touched.hint("merge"), CELL).fillna(0, ["total", "rows"])
-    else:
-        return
-    changed = cells.selectExpr(
-        *CELL,
-        "(total + added) / (rows + new_rows) AS value",
-        "total + added AS total",
-        "rows + new_rows AS rows",
-        "try_divide(total, rows) AS old_value",
-        "new_rows",
-    )
-    means.apply(changed, before)
+        added = staged(_sum_loads(loads.where(~is_old)))
+        touched = _beside(added, lookup(means.read(), added, CELL, "left_semi").hint("merge"))
+        sums = {name: F.expr(f"{name} + old_{name}") for name in ("total", "rows")}
+        means.apply(_cells(touched.withColumns(sums), run), run, **notes)
 
 
 def cube_incremental_refresh(
@@ -68,46 +64,71 @@ def cube_incremental_refresh(
     """
     cube = read_table(spark, input_dir, "cube_observations")
     means = means_table(Store(spark, output_dir))
-    start = _microseconds(datetime.fromisoformat(cutoff))
-    apply_loads(means, cube, start)
-    newest = cube.agg(F.max("loaded_at")).first()[0] or datetime.min
-    apply_loads(means, cube, max(start, _microseconds(newest)) + 1)
-    return means.last_increment().selectExpr(*CELL, "old_value", "value AS new_value", "new_rows")
+    if not means.current():
+        apply_loads(means, cube.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    apply_loads(means, cube)
+    changed = means.last_increment().where(F.col("run") == max(means.last_number(), 1))
+    return changed.selectExpr(*CELL, "old_value", "value AS new_value", "new_rows")
 
 
-def cube_frequency_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check each quarterly value of the cube against the mean of its three months."""
+def read_quarters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each series' ``reported`` quarters, with the array of its three ``monthly`` means in them."""
     frequency, value = F.col("frequency"), F.col("value")
     place = (F.month("period") - 1) % 3
     month_means = [F.avg(F.when((frequency == "M") & (place == n), value)) for n in range(3)]
+    return (
+        _usable(read_table(spark, input_dir, "cube_observations"))
+        .where(frequency.isin("M", "Q"))
+        .groupBy(*SERIES, F.trunc("period", "quarter").alias("quarter_start"))
+        .agg(
+            F.avg(F.when(frequency == "Q", value)).alias("reported"),
+            F.array(*month_means).alias("monthly"),
+        )
+        .where(present("reported"))
+    )
+
+
+def cube_frequency_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check each quarterly value of the cube against the mean of its three months."""
     reported, derived = F.col("reported"), F.col("derived")
     status = (
         F.when(derived.isNull(), "incomplete")
         .when(F.abs(reported - derived) - AGREEMENT * F.abs(derived) > TOLERANCE, "differs")
         .otherwise("agrees")
     )
-    return (
-        read_table(spark, input_dir, "cube_observations")
-        .where(frequency.isin("M", "Q") & present("country", "subject", "period"))
-        .where(is_finite(value))
-        .groupBy(*SERIES, F.trunc("period", "quarter").alias("quarter_start"))
-        .agg(
-            F.avg(F.when(frequency == "Q", value)).alias("reported"),
-            sum(mean.isNotNull().cast("int") for mean in month_means).alias("months"),
-            (sum(month_means) / 3).alias("derived"),
-        )
-        .where(reported.isNotNull())
-        .withColumn("status", status)
+    compared = read_quarters(spark, input_dir).selectExpr(
+        "* EXCEPT (monthly)",
+        "size(array_compact(monthly)) AS months",
+        "(monthly[0] + monthly[1] + monthly[2]) / 3 AS derived",
     )
+    return compared.withColumn("status", status)
+
+
+def _usable(cube: DataFrame) -> DataFrame:
+    return cube.where(present("country", "subject", "frequency", "period") & is_finite("value"))
+
+
+def _checksum(counted: Column) -> Column:
+    return checksum_of(F.when(counted, F.xxhash64(*CELL, "value", "loaded_at")))
 
 
 def _sum_loads(loads: DataFrame) -> DataFrame:
-    return loads.groupBy(*CELL).agg(F.sum("value").alias("added"), F.count("*").alias("new_rows"))
+    return loads.groupBy(*CELL).agg(F.sum("value").alias("total"), F.count("*").alias("rows"))
 
 
-def _microseconds(moment: datetime) -> int:
-    return (moment - _EPOCH) // datetime.resolution
+def _beside(sums: DataFrame, published: DataFrame) -> DataFrame:
+    old = published.selectExpr(*CELL, "total AS old_total", "rows AS old_rows")
+    return lookup(sums, old, CELL).fillna(0, ["old_total", "old_rows"])
 
 
-def _moment(microseconds: int) -> Column:
-    return F.lit(str(_EPOCH + microseconds * datetime.resolution)).cast("timestamp_ntz")
+def _rebuilt(sums: DataFrame, published: DataFrame, run: int) -> DataFrame:
+    drift = F.abs(F.col("total") - F.col("old_total")) / F.greatest(F.abs("total"), F.lit(1))
+    changed = (F.col("rows") != F.col("old_rows")) | (drift > TOLERANCE)
+    return _cells(_beside(sums, published), F.when(changed, run).otherwise(0))
+
+
+def _cells(sums: DataFrame, run: Column | int) -> DataFrame:
+    return sums.withColumn("run", F.lit(run)).selectExpr(
+        *(*CELL, "total / rows AS value", "total", "rows", "run"),
+        *("try_divide(old_total, old_rows) AS old_value", "rows - old_rows AS new_rows"),
+    )

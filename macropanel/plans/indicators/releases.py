@@ -1,9 +1,9 @@
 """Releases of the leading indicators: files that each restate the past, named in time order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import text_array
+from macropanel.functions.columns import checksum_of, text_array
 from macropanel.functions.numbers import TOLERANCE, finite_or_null, is_finite, nan_to_null
 from macropanel.functions.text import matches_path
 from macropanel.operators.upsert import stack
@@ -32,14 +32,21 @@ def in_newest_release(facts: DataFrame) -> Column:
 def merge_releases(history: VersionedTable, facts: DataFrame) -> DataFrame:
     """Upsert the releases among ``facts`` into a history with one row per cell.
 
-    The names of the merged releases are committed with the rows. A release is therefore read and
-    counted once, and the order of merging does not matter.
+    A checksum of each merged release is committed with the rows. A release is therefore counted
+    once, and the order of merging does not matter. If one has been replaced, the history is built
+    again, for which ``facts`` must still hold all its releases.
     """
-    merged = history.note("releases", [])
-    pending = [name for name in release_names(facts) if name not in merged]
+    merged = history.note("releases", {})
+    releases = facts.where(matches_path(F.col("source_file"), RELEASE_FILES)).groupBy("source_file")
+    found = dict(releases.agg(checksum_of(F.xxhash64(*CELL, "value"))).collect())
+    if any(found.get(name, checksum) != checksum for name, checksum in merged.items()):
+        if missing := sorted(merged.keys() - found.keys()):
+            raise ValueError(f"a release was replaced, but {missing} are no longer there to merge")
+        merged = {}
+    pending = sorted(found.keys() - merged.keys())
     if merged and not pending:
         return history.read()
-    names = sorted(merged + pending)
+    names = sorted(merged | found)
     cells = (
         facts.where(F.col("source_file").isin(pending))
         .groupBy(*CELL, "source_file")
@@ -47,7 +54,7 @@ def merge_releases(history: VersionedTable, facts: DataFrame) -> DataFrame:
     )
     # Comparing release numbers in place of names keeps this a hash aggregation.
     by_number = text_array(names)
-    numbered = stack(cells, history.read(cells.schema)).withColumn(
+    numbered = (stack(cells, history.read()) if merged else cells).withColumn(
         "number", F.array_position(by_number, F.col("source_file")).cast("int")
     )
     newest = numbered.groupBy(*CELL).agg(
@@ -55,7 +62,7 @@ def merge_releases(history: VersionedTable, facts: DataFrame) -> DataFrame:
         F.element_at(by_number, F.max("number")).alias("source_file"),
         F.sum("releases").cast("int").alias("releases"),
     )
-    return history.replace(newest, releases=names)
+    return history.replace(newest, releases=merged | found)
 
 
 def leading_release_merge(
@@ -90,14 +97,23 @@ def leading_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.select(*CELL, status.alias("status"), old, new).where("status IS NOT NULL")
 
 
-def leading_revision_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
+def leading_revision_statistics(
+    spark: SparkSession, input_dir: str, gross_spreads: float = 3.0
+) -> DataFrame:
     """Tell per subject how far first published values have moved by the latest release.
 
     Only cells with a value in at least two releases count. A mean revision far from zero means
     that first estimates are biased; the mean absolute revision says how far to trust them.
+
+    A move of more than ``gross_spreads`` times the series' whole spread, its median distance from
+    its median, is a slipped decimal or the like in one of the releases. So is one of over half its
+    level in a series without spread. These ``gross_errors`` are counted and not averaged.
     """
-    facts, revision = read_table(spark, input_dir, "indicator_facts"), F.col("revision")
-    names = release_names(facts)
+    facts, first = read_table(spark, input_dir, "indicator_facts"), F.col("first")
+    names, series = release_names(facts), Window.partitionBy(*CELL[:-1])
+    moved, spread = F.col("latest") - first, F.col("spread")
+    limit = F.when(spread > TOLERANCE, gross_spreads * spread).otherwise(F.abs("level") / 2)
+    revision = F.when(F.abs(moved) <= limit + TOLERANCE, moved)
     return (
         facts.where(F.col("source_file").isin(names) & is_finite("value"))
         .groupBy(*CELL, F.array_position(text_array(names), F.col("source_file")).alias("number"))
@@ -105,12 +121,16 @@ def leading_revision_statistics(spark: SparkSession, input_dir: str) -> DataFram
         .groupBy(*CELL)
         .agg(
             F.count("*").alias("releases"),
-            (F.max_by("value", "number") - F.min_by("value", "number")).alias("revision"),
+            F.min_by("value", "number").alias("first"),
+            F.max_by("value", "number").alias("latest"),
         )
+        .withColumn("level", F.median(first).over(series))
+        .withColumn("spread", F.median(F.abs(first - F.col("level"))).over(series))
         .where(F.col("releases") > 1)
         .groupBy("subject_code")
         .agg(
             F.count("*").alias("cells"),
+            F.count_if(revision.isNull()).alias("gross_errors"),
             F.count_if(F.abs(revision) > TOLERANCE).alias("revised"),
             F.avg(revision).alias("mean_revision"),
             F.avg(F.abs(revision)).alias("mean_absolute_revision"),

@@ -178,14 +178,21 @@ WHERE status IS NOT NULL
 """
 
 LEADING_REVISION_STATISTICS = f"""
-SELECT subject_code, count(*) AS cells, count(*) FILTER (abs(revision) > 1e-9) AS revised,
+WITH cells AS (
+    SELECT location, subject_code, measure, count(*) AS releases,
+        arg_min(value, source_file) AS original, arg_max(value, source_file) - original AS moved
+    FROM {_RELEASE_CELLS} WHERE value IS NOT NULL GROUP BY location, subject_code, measure, period
+), judged AS (
+    SELECT subject_code, releases, mad(original) OVER w AS spread,
+        if(spread > 1e-9, 3 * spread, abs(median(original) OVER w) / 2) AS most,
+        if(abs(moved) <= most + 1e-9, moved, NULL) AS revision
+    FROM cells WINDOW w AS (PARTITION BY location, subject_code, measure)
+)
+SELECT subject_code, count(*) AS cells, count(*) - count(revision) AS gross_errors,
+    count(*) FILTER (abs(revision) > 1e-9) AS revised,
     avg(revision) AS mean_revision, avg(abs(revision)) AS mean_absolute_revision,
     max(abs(revision)) AS largest_revision
-FROM (
-    SELECT subject_code, arg_max(value, source_file) - arg_min(value, source_file) AS revision
-    FROM {_RELEASE_CELLS} WHERE value IS NOT NULL
-    GROUP BY location, subject_code, measure, period HAVING count(*) > 1)
-GROUP BY ALL
+FROM judged WHERE releases > 1 GROUP BY ALL
 """
 
 SNAPSHOT_RECOVERY = f"""

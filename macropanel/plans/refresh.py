@@ -1,8 +1,8 @@
 """One entry point that brings all sources up to date and can be restarted at any point."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from macropanel.plans.prices.markets import market_close_panel
 from macropanel.plans.series.catalog import series_catalog_refresh
 from macropanel.plans.series.observations import series_observations_refresh, series_panel
 from macropanel.storage.store import Store
-from macropanel.storage.versions import VersionedTable
+from macropanel.storage.versions import Version, VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -73,13 +73,16 @@ def refresh_all_sources(
 ) -> DataFrame:
     """Run the source jobs into one output folder and return how many rows each published.
 
-    Starting a ``run_id`` again, by default today's date, skips the jobs that it has finished. A
+    If the last run did not finish, it is resumed, however much later, and its finished jobs are
+    skipped. Otherwise a new run starts. ``run_id`` names a run to start or resume instead. A
     failure blocks only the jobs that build on it and is raised when all others are done.
     """
     if not jobs or set(jobs) - set(SOURCE_JOBS):
         raise ValueError(f"jobs must be some of {', '.join(SOURCE_JOBS)}; got {list(jobs)}")
     store = Store(spark, output_dir)
-    run_id = run_id or datetime.now(UTC).date().isoformat()
+    log = store.table("last_run")
+    run_id = run_id or log.note("unfinished") or uuid.uuid4().hex
+    log.commit(Version({}, {}, {"run_id": run_id, "unfinished": run_id}))
     outcomes = {job: outcome_table(store, run_id, job) for job in jobs}
 
     def run_with_dependents(job: str, is_blocked: bool = False) -> None:
@@ -97,6 +100,7 @@ def refresh_all_sources(
     unfinished = [job for job, outcome in outcomes.items() if outcome.note("status") != FINISHED]
     if unfinished:
         raise RefreshError(f"run {run_id} in {store.folder} left {', '.join(unfinished)} undone")
+    log.commit(Version({}, {}, {"run_id": run_id}))
     return stack(*(outcome.read() for outcome in outcomes.values())).select("job", "row_count")
 
 

@@ -89,6 +89,20 @@ def test_price_history_starts_from_nothing_and_accumulates(spark, store, tmp_pat
     assert_same_rows(history, [("mon", "1"), ("tue", "2"), ("wed", "2")])
 
 
+def test_only_new_and_newly_listed_pages_are_decoded(spark, store, tmp_path):
+    pages = [(n, url, n, NOON, price_page([("mon", str(n))])) for n, url in enumerate("aba")]
+    folder = write_inputs(tmp_path / "in", price_history=None)
+    for count, listed, closes in [(2, "a", "0"), (2, "a", "0"), (3, "a", "2"), (3, "ab", "21")]:
+        tables = {"price_pages": pages[:count], "instruments": zip(listed, listed)}
+        write_inputs(tmp_path / "in", **tables, price_history=None)
+        history = price_history_update(spark, folder, store.folder, buckets=3)
+        assert_same_rows(history.select("instrument", "close_price"), zip(listed, closes))
+    decoded = store.table("price_tables").read().select("page_id", "run")
+    assert_same_rows(decoded, [(0, 0), (2, 1), (1, 2)])
+    assert history_table(store).note("buckets") == 3
+    assert store.rejects("price_history").read().isEmpty()
+
+
 def test_releases_merge_alike_one_at_a_time_in_any_order(spark, sample_dir, store):
     facts = read_table(spark, sample_dir, "indicator_facts")
     for month in ("03", "01", "03", "02", "01"):
@@ -118,6 +132,15 @@ def test_refreshed_cube_means_equal_a_rebuild(spark, awkward_dir, store, tmp_pat
     assert_same_rows(means_table(store).read().select(*CELL, "value"), run_sql(rebuilt, later))
 
 
+def test_a_load_split_across_runs_or_withdrawn_equals_a_rebuild(spark, store, tmp_path):
+    cell, loaded = awkward.tables()["cube_observations"][0][:6], datetime(2021, 2, 1)
+    for values, change in [([10], (None, 10, 1)), ([10, 30], (10, 20, 1)), ([30], (20, 30, -1))]:
+        rows = [(*cell, value, loaded) for value in values] + [("other", *cell[1:], 1, datetime.min)]
+        folder = write_inputs(tmp_path / "in", cube_observations=rows)
+        assert_same_rows(cube_incremental_refresh(spark, folder, store.folder), [(*cell, *change)])
+        assert_same_rows(means_table(store).read().select("value"), [(1.0,), (float(change[1]),)])
+
+
 def test_one_origin_is_replaced_alone(spark, awkward_dir, store, tmp_path):
     all_sources_long(spark, awkward_dir, store.folder)
     table = all_sources_long(spark, write_inputs(tmp_path / "in"), store.folder, origins=["cube"])
@@ -146,3 +169,19 @@ def test_refresh_isolates_a_failure_and_resumes(spark, awkward_dir, store, monke
     assert_same_rows(counts, alone)
     with pytest.raises(refresh.RefreshError):
         refresh.refresh_all_sources(spark, awkward_dir, store.folder, ["pmi_series"], "next")
+
+
+def test_an_unfinished_refresh_is_resumed_and_a_finished_one_is_not(spark, store, monkeypatch):
+    sizes = {"pmi_series": 1}
+    for job in ("pmi_series", "cube_indicators"):
+        monkeypatch.setitem(refresh.SOURCE_JOBS, job, lambda *_, job=job: spark.range(sizes[job]))
+
+    def run() -> dict[str, int]:
+        jobs = ["pmi_series", "cube_indicators"]
+        return dict(rows_of(refresh.refresh_all_sources(spark, "", store.folder, jobs)))
+
+    with pytest.raises(refresh.RefreshError):
+        run()
+    sizes.update(pmi_series=2, cube_indicators=2)
+    assert run() == {"pmi_series": 1, "cube_indicators": 2}
+    assert run() == sizes
