@@ -123,30 +123,57 @@ def adjust_seasonally(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def turning_points(series: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+def without_wild_values(series: DataFrame, keys: Sequence[str], wild_score: float) -> DataFrame:
+    """Drop the months whose robust score lies beyond ``wild_score``, as data errors."""
+    scored = with_robust_score(series, keys)
+    return scored.where(F.coalesce(F.abs("score"), F.lit(0)) <= wild_score).drop("median", "score")
+
+
+def turning_points(
+    series: DataFrame, keys: Sequence[str], reach: int, min_phase: int, min_cycle: int
+) -> DataFrame:
     """The alternating peaks and troughs of each series, after Bry and Boschan.
 
-    A turn is the first extreme among the ``reach`` months on both sides, the outermost of which
-    must have values. Of several turns of one kind in a row, the most extreme stands.
+    A candidate is the first extreme among the ``reach`` months on both sides, and at least that far
+    from the series' ends. In time order, it is a new turn if it reverses the last one, ``min_phase``
+    months or more after it and ``min_cycle`` after the last of its own kind. Otherwise it takes the
+    place of the last of its kind, and of any turn since, if it is more extreme.
     """
     window, month, value = by_month(keys), F.col("month"), F.col("value")
     before, after = window.rangeBetween(-reach, -1), window.rangeBetween(1, reach)
-    is_inside = F.max(month).over(after) - F.min(month).over(before) == 2 * reach
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_inside = month.between(F.min(month).over(whole) + reach, F.max(month).over(whole) - reach)
     is_peak = (value > F.max(value).over(before)) & (value >= F.max(value).over(after))
     is_trough = (value < F.min(value).over(before)) & (value <= F.min(value).over(after))
-    sign, turn = F.col("sign"), F.struct(month, value)
+
+    def consider(turns: Column, new: Column) -> Column:
+        last = F.try_element_at(turns, F.lit(-1))
+        back = F.when(last["sign"] == new["sign"], 1).otherwise(2)
+        alike = F.try_element_at(turns, -back)
+        reverses = (
+            (new["sign"] * (new["value"] - last["value"]) > 0)
+            & (back == 2)
+            & (new["month"] - last["month"] >= min_phase)
+            & (alike.isNull() | (new["month"] - alike["month"] >= min_cycle))
+        )
+        surpasses = new["sign"] * (new["value"] - alike["value"]) > 0
+        return (
+            F.when(last.isNull() | reverses, F.concat(turns, F.array(new)))
+            .when(surpasses, F.concat(F.slice(turns, 1, F.size(turns) - back), F.array(new)))
+            .otherwise(turns)
+        )
+
+    none = F.array().cast("array<struct<month: int, sign: int, value: double>>")
     return (
         series.withColumn("sign", F.when(is_inside, is_peak.cast("int") - is_trough.cast("int")))
-        .where(sign != 0)
-        .withColumn("reverses", sign != F.lag(sign).over(window))
-        .withColumn("run", F.count_if("reverses").over(window))
-        .groupBy(*keys, "run", "sign")
-        .agg(F.max_by(turn, F.struct(sign * value, -month)).alias("turn"))
-        .select(*keys, sign, "turn.*")
+        .where("sign != 0")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(month, "sign", value))).alias("candidates"))
+        .select(*keys, F.inline(F.aggregate("candidates", none, consider)))
         .select(
             *keys,
             month,
-            F.when(sign > 0, "peak").otherwise("trough").alias("turn"),
+            F.expr("if(sign > 0, 'peak', 'trough') AS turn"),
             value,
             (month - F.lag(month).over(window)).alias("months_since_turn"),
             (value - F.lag(value).over(window)).alias("change_since_turn"),

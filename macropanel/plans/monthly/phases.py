@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
-from macropanel.operators.timeseries import monthly_means, months_earlier, turning_points
+from macropanel.operators.timeseries import (
+    monthly_means,
+    months_earlier,
+    turning_points,
+    without_wild_values,
+)
 from macropanel.plans.indicators.releases import in_newest_release
 from macropanel.plans.monthly.comparisons import LEADING_INDEX, levels
 from macropanel.plans.monthly.series import with_period
@@ -21,9 +26,21 @@ def read_leading_index(spark: SparkSession, input_dir: str) -> DataFrame:
     return monthly_means(index, ["location"]).withColumn("value", F.round("value", 9))
 
 
-def cycle_turning_points(spark: SparkSession, input_dir: str, reach: int = 6) -> DataFrame:
-    """Date the peaks and troughs of each leading index, with each phase's length and depth."""
-    return with_period(turning_points(read_leading_index(spark, input_dir), ["location"], reach))
+def cycle_turning_points(
+    spark: SparkSession,
+    input_dir: str,
+    reach: int = 6,
+    min_phase: int = 5,
+    min_cycle: int = 15,
+    wild_score: float = 10.0,
+) -> DataFrame:
+    """Date the peaks and troughs of each leading index, with each phase's length and depth.
+
+    Values more than ``wild_score`` median distances from their median are errors and make no turn;
+    ``indicator_outliers`` lists such values. The other parameters are months.
+    """
+    index = without_wild_values(read_leading_index(spark, input_dir), ["location"], wild_score)
+    return with_period(turning_points(index, ["location"], reach, min_phase, min_cycle))
 
 
 def cycle_phase_by_region(spark: SparkSession, input_dir: str, months: int = 3) -> DataFrame:

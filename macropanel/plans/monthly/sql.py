@@ -145,24 +145,40 @@ WHERE source_file = {NEWEST_RELEASE} AND subject_code = 'LDXAMP' AND measure = '
 """
 
 CYCLE_TURNING_POINTS = f"""
-WITH monthly AS ({_LEADING_INDEX}), candidates AS (
+WITH RECURSIVE monthly AS (
+    FROM ({_LEADING_INDEX}) WINDOW w AS (PARTITION BY location)
+    QUALIFY mad(value) OVER w <= 1e-9
+        OR abs(value - median(value) OVER w) <= 10 * mad(value) OVER w
+), inside AS (
+    FROM monthly WINDOW w AS (PARTITION BY location)
+    QUALIFY t BETWEEN min(t) OVER w + 6 AND max(t) OVER w - 6
+), extremes AS (
     SELECT m.*, CASE
-        WHEN bool_and(m.value > n.value OR (m.value = n.value AND m.t <= n.t)) THEN 'peak'
-        WHEN bool_and(m.value < n.value OR (m.value = n.value AND m.t <= n.t)) THEN 'trough'
-        END AS turn
-    FROM monthly m JOIN monthly n ON m.location = n.location AND abs(m.t - n.t) <= 6
-    GROUP BY ALL HAVING min(n.t) = m.t - 6 AND max(n.t) = m.t + 6
-), runs AS (
-    SELECT *, row_number() OVER (PARTITION BY location ORDER BY t)
-        - row_number() OVER (PARTITION BY location, turn ORDER BY t) AS run
-    FROM candidates WHERE turn IS NOT NULL
-), turns AS (
-    FROM runs QUALIFY row_number() OVER (
-        PARTITION BY location, turn, run ORDER BY if(turn = 'peak', -value, value), t) = 1
+        WHEN bool_and(m.value > n.value OR (m.value = n.value AND m.t <= n.t)) THEN 1
+        WHEN bool_and(m.value < n.value OR (m.value = n.value AND m.t <= n.t)) THEN -1 END AS sign
+    FROM inside m JOIN monthly n ON m.location = n.location AND abs(m.t - n.t) <= 6
+    GROUP BY ALL HAVING min(n.t) < m.t AND max(n.t) > m.t
+), candidates AS (
+    SELECT location, row_number() OVER (PARTITION BY location ORDER BY t) AS step,
+        struct_pack(period, t, sign, value) AS c
+    FROM extremes WHERE sign IS NOT NULL
+), walk AS (
+    SELECT location, step, [c] AS turns FROM candidates WHERE step = 1
+    UNION ALL
+    SELECT n.location, n.step, CASE
+        WHEN turns[-1].sign = c.sign
+            THEN if(c.sign * (c.value - turns[-1].value) > 0, turns[:-2] || [c], turns)
+        WHEN c.sign * (c.value - turns[-1].value) > 0 AND c.t - turns[-1].t >= 5
+            AND coalesce(c.t - turns[-2].t >= 15, true) THEN turns || [c]
+        WHEN c.sign * (c.value - turns[-2].value) > 0 THEN turns[:-3] || [c]
+        ELSE turns END
+    FROM walk w JOIN candidates n ON n.location = w.location AND n.step = w.step + 1
+), dated AS (
+    SELECT location, unnest(arg_max(turns, step), recursive := true) FROM walk GROUP BY location
 )
-SELECT location, period, turn, value, t - lag(t) OVER w AS months_since_turn,
-    value - lag(value) OVER w AS change_since_turn
-FROM turns WINDOW w AS (PARTITION BY location ORDER BY t)
+SELECT location, period, if(sign > 0, 'peak', 'trough') AS turn, value,
+    t - lag(t) OVER w AS months_since_turn, value - lag(value) OVER w AS change_since_turn
+FROM dated WINDOW w AS (PARTITION BY location ORDER BY t)
 """
 
 CYCLE_PHASE_BY_REGION = f"""
