@@ -3,15 +3,22 @@
 Every location has a hidden monthly factor. A monthly reading is its signal's loading times the
 factor, plus noise; a quarterly reading sees the mean of three months in the same way (after Mariano
 and Murasawa, 2003). Loadings and noise are shared by all locations, so that a location with few
-signals profits from the rest. They are learned by expectation-maximisation, in which smoothing
-runs per location and re-estimation is one aggregation per signal.
+signals profits from the rest. They are learned by expectation-maximisation: each pass smooths the
+locations where they lie and sums five numbers per signal.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.smoothing import smooth_factor
-from macropanel.operators.timeseries import by_month
+from macropanel.operators.arrays import flatten, lengths, spans
+from macropanel.operators.iteration import fixed_point
+from macropanel.operators.smoothing import factor_moments
+from macropanel.operators.timeseries import pack
 from macropanel.storage.scratch import staged
 
 # No signal is trusted beyond this noise variance, or it alone would become the factor.
@@ -20,67 +27,86 @@ _LEAST_NOISE = 0.1
 # Loadings are shrunk towards zero as if by this many readings that show no link.
 _PRIOR_READINGS = 10
 
+_SUMS = ["readings", "square", "cross", "power", "energy"]
+
 
 def fit_dynamic_factor(
-    readings: DataFrame, anchor: str, passes: int = 3, persistence: float = 0.95
+    readings: DataFrame, anchor: str, tolerance: float = 1e-4, persistence: float = 0.95
 ) -> tuple[DataFrame, DataFrame]:
     """Estimate ``(location, month, factor, std_error)`` and ``(signal, loading, noise, readings)``.
 
-    ``readings`` is ``(location, signal, month, quarterly, value)`` with standardised values; a
-    quarter is dated by its last month. It is read in every pass. Learning starts from the signal
-    ``anchor``, which thereby gives the factor its sign.
+    ``readings`` is ``(location, signal, month, quarterly, value)`` with standardised values, at most
+    one per signal and month; a quarter is dated by its last month. Learning starts from the signal
+    ``anchor``, which gives the factor its sign, and every pass rescales the factor to a mean square
+    of 1. It ends when no loading or noise moves by more than ``tolerance``.
     """
-    start = F.when(F.col("signal") == anchor, 1.0).otherwise(0.01)
-    weighted = readings.withColumns({"loading": start, "noise": F.lit(0.5)})
-    for _ in range(max(passes, 1)):
-        loadings = staged(_estimate_loadings(readings, _smooth(weighted, persistence)))
-        weighted = readings.join(loadings, "signal")
-    factor = _smooth(weighted, persistence).selectExpr(
-        "location", "month", "mean[0] AS factor", "sqrt(variance[0]) AS std_error"
-    )
-    return factor, loadings
-
-
-def _smooth(weighted: DataFrame, persistence: float) -> DataFrame:
-    """Sum all readings of a month first, so that a location's size does not depend on theirs."""
-
-    def sums(term: str) -> str:
-        return f"array(sum(if(quarterly, 0, {term})), sum(if(quarterly, {term}, 0)))"
-
-    evidence = weighted.groupBy("location", "month").agg(
-        F.expr(sums("loading * loading / noise")).alias("precision"),
-        F.expr(sums("loading * value / noise")).alias("information"),
-        F.expr("min(if(quarterly, month - 2, month))").alias("covers_from"),
-    )
-    # Add the months without readings of their own, from the first that any reading covers.
-    start = F.min("covers_from").over(Window.partitionBy("location"))
-    previous = F.coalesce(F.lag("month").over(by_month(["location"])), start - 1)
-    every_month = (
-        evidence.withColumn("previous", previous)
-        .withColumn("filled", F.explode(F.sequence(F.col("previous") + 1, "month")))
-        .selectExpr(
-            "location",
-            "filled AS month",
-            "if(filled = month, precision, array(0D, 0D)) AS precision",
-            "if(filled = month, information, array(0D, 0D)) AS information",
+    locations = staged(pack(readings, ["location"], "month", "signal", "quarterly", "value"))
+    names = locations.select(F.explode(F.array_distinct("signal")).alias("signal")).distinct()
+    signals = names.orderBy("signal").toArrow()["signal"].combine_chunks()
+    counts = np.zeros(len(signals), np.int64)
+
+    def improve(weights: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _Posterior(batch, signals, weights, persistence).sums()
+
+        schema = ", ".join(["signal long", *(f"{name} double" for name in _SUMS)])
+        found = locations.mapInArrow(add_up, schema).groupBy("signal").sum(*_SUMS).toArrow()
+        counts[:], square, cross, power, energy = map(np.array, found.sort_by("signal").columns[1:])
+        loading = cross / (power + _PRIOR_READINGS)
+        noise = (square - 2 * loading * cross + loading**2 * power) / counts
+        scale = np.sqrt(energy.sum() / max(counts.sum(), 1))
+        return np.array([loading * scale, np.log(np.maximum(noise, _LEAST_NOISE))])
+
+    start = np.where(pc.equal(signals, anchor), 1.0, 0.01)
+    weights = fixed_point(improve, np.array([start, np.full(len(start), -1.0)]), tolerance)
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _Posterior(batch, signals, weights, persistence).factor()
+
+    learned = [signals, weights[0], np.exp(weights[1]), counts]
+    loadings = pa.table(learned, ["signal", "loading", "noise", "readings"])
+    schema = "location string, month int, factor double, std_error double"
+    return locations.mapInArrow(smooth, schema), readings.sparkSession.createDataFrame(loadings)
+
+
+class _Posterior:
+    """The factor of some locations, given each signal's loading and the logarithm of its noise."""
+
+    def __init__(
+        self, batch: pa.RecordBatch, signals: pa.Array, weights: np.ndarray, persistence: float
+    ):
+        self.locations, self.values = batch["location"], flatten(batch["value"])
+        self.signal = pc.index_in(pc.list_flatten(batch["signal"]), signals).to_numpy()
+        self.kind = pc.list_flatten(batch["quarterly"]).cast(pa.int32()).to_numpy()
+        months, counts = flatten(batch["month"]), lengths(batch["month"])
+        starts = np.cumsum(counts) - counts
+        self.first = np.minimum.reduceat(months - 2 * self.kind, starts)
+        self.sizes = np.maximum.reduceat(months, starts) - self.first + 1
+        self.slot = months + np.repeat(np.cumsum(self.sizes) - self.sizes - self.first, counts)
+
+        loading, total = weights[0][self.signal], self.sizes.sum()
+        trust = loading / np.exp(weights[1])[self.signal]
+        precision, information = (
+            np.bincount(self.kind * total + self.slot, trust * term, 2 * total).reshape(2, -1)
+            for term in (loading, self.values)
         )
-    )
-    return smooth_factor(every_month, ["location"], persistence)
-
-
-def _estimate_loadings(readings: DataFrame, factor: DataFrame) -> DataFrame:
-    kind, value = F.col("quarterly").cast("int"), F.col("value")
-    mean, variance = F.col("mean")[kind], F.col("variance")[kind]
-    cross, power = F.sum(value * mean), F.sum(mean * mean + variance)
-    loading = cross / (power + _PRIOR_READINGS)
-    noise = (F.sum(value * value) - 2 * loading * cross + loading * loading * power) / F.count("*")
-    # Both sides grow with the number of locations, so neither may be broadcast.
-    return (
-        readings.join(factor.hint("shuffle_hash"), ["location", "month"])
-        .groupBy("signal")
-        .agg(
-            loading.alias("loading"),
-            F.greatest(noise, F.lit(_LEAST_NOISE)).alias("noise"),
-            F.count("*").alias("readings"),
+        moments = factor_moments(*precision, *information, self.sizes, persistence)
+        self.mean, self.variance = np.reshape(moments, (2, 2, -1))
+
+    def sums(self) -> pa.RecordBatch:
+        second, seen = self.mean**2 + self.variance, (self.kind, self.slot)
+        terms = None, self.values**2, self.values * self.mean[seen], second[seen], second[0, self.slot]
+        totals = [np.bincount(self.signal, term).astype(float) for term in terms]
+        return pa.record_batch([np.arange(len(totals[0])), *totals], ["signal", *_SUMS])
+
+    def factor(self) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "location": self.locations.take(np.repeat(np.arange(len(self.sizes)), self.sizes)),
+                "month": spans(self.first, self.sizes).astype(np.int32),
+                "factor": self.mean[0],
+                "std_error": np.sqrt(self.variance[0]),
+            }
         )
-    )

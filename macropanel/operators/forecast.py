@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.timeseries import with_robust_score
 
-# Values with a greater robust score are data errors and are not learned from.
-_WILD_SCORE = 10
+
+def with_wild_mark(
+    series: DataFrame, keys: Sequence[str], start: int, wild_score: float
+) -> DataFrame:
+    """Add ``past``, the value if it lies before ``start``, and whether it is ``wild`` among those."""
+    past = series.withColumn("past", F.when(F.col("month") < start, F.col("value")))
+    is_wild = F.coalesce(F.abs("score") > wild_score, F.lit(False))
+    return with_robust_score(past, keys, "past").withColumn("wild", is_wild)
 
 
 def forecast_year(
-    series: DataFrame, keys: Sequence[str], start: int, min_months: int, persistence: float = 0.9
+    series: DataFrame,
+    keys: Sequence[str],
+    start: int,
+    min_months: int,
+    wild_score: float = 10.0,
+    persistence: float = 0.9,
 ) -> DataFrame:
     """``(*keys, month, actual, forecast)`` for the twelve months from month number ``start``.
 
     Each series with ``min_months`` earlier values gets a least-squares fit of one slope and a level
     per month of the year. Its last deviation from that fit, which stands for the business cycle,
-    is carried forward and fades by ``persistence`` a month.
+    is carried forward and fades by ``persistence`` a month. Values with a robust score beyond
+    ``wild_score`` are data errors and are not learned from.
     """
     month, past = F.col("month"), F.col("past")
-    scored = with_robust_score(
-        series.where(month < start + 12).withColumn("past", F.when(month < start, F.col("value"))),
-        keys,
-        "past",
-    )
-    y = F.when(F.coalesce(F.abs("score"), F.lit(0)) <= _WILD_SCORE, past)
+    scored = with_wild_mark(series.where(month < start + 12), keys, start, wild_score)
+    y = F.when(~F.col("wild"), past)
     x = F.when(y.isNotNull(), month)
     seasons = scored.groupBy(*keys, (month % 12).alias("season")).agg(
         F.count(past).alias("history"),

@@ -1,9 +1,9 @@
 """Nearest neighbours among unit profiles of the same group, by dot product.
 
-A small group is searched exactly, as one matrix product in one task. A large group is cut into
-cells around pivots drawn from it, and a profile searches only the cells whose border is close
-compared with the distance within which its neighbours must lie. A cell that is still too large is
-tiled, never truncated. Tasks return each profile's best matches, so pairs are never emitted.
+Every group, whatever its size, is cut into cells around pivots drawn from it. Their number grows
+with the square root of the group, which balances routing against searching. A profile searches the
+cells whose border is close compared with the distance within which its neighbours must lie. A large
+cell is tiled, never truncated. Tasks return each profile's best matches, never all pairs.
 """
 
 import numpy as np
@@ -25,13 +25,12 @@ _MATCHES = """group string, owner string, name string, other_owner string, other
 _ROUTES = """group string, owner string, name string, months array<int>, weights array<double>,
     home int, visits array<int>"""
 
-# Up to this rank Spark picks a group's top rows before the shuffle. A group that would need more
-# pivots gets larger cells, with more tiles each.
-_MAX_PIVOTS = 1000
+# A group of n profiles gets about the square root of n over this many cells.
+_CELL_FACTOR = 4
 
 
 def nearest_profiles(
-    profiles: DataFrame, count: int, cell_size: int = 2048, reach: float = 0.25
+    profiles: DataFrame, count: int, cell_size: int = 2048, reach: float = 0.5
 ) -> DataFrame:
     """For each profile, the ``count`` most similar ones of its group that have another owner.
 
@@ -40,32 +39,27 @@ def nearest_profiles(
 
     With ``reach=1`` every cell that could hold a neighbour is searched and the result is exact.
     Neighbours rarely lie straight across a border, so the default finds nearly all for far less.
+    A task compares at most about ``cell_size`` profiles with as many others.
     """
-    sizes = profiles.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    large = sizes.where(F.col("cells") > 1)
-
-    def search_whole(group: pa.Table) -> pa.Table:
-        return _best_matches(group, group, count)
-
-    small = lookup(profiles, large, ["group"], "left_anti").select(*_PROFILE)
-    matches = blocks_by(small, "group").applyInArrow(search_whole, _MATCHES)
-    if not large.isEmpty():
-        routes = staged(_route(lookup(profiles, large, ["group"], "inner"), count, reach))
-        matches = matches.unionByName(_search_cells(routes, count, cell_size))
+    matches = _search_cells(staged(_route(profiles, count, cell_size, reach)), count, cell_size)
     order = [F.desc("similarity"), "other_owner", "other_name"]
     return top_per_group(matches, ["group", *_ID], order, count)
 
 
-def _route(profiles: DataFrame, count: int, reach: float) -> DataFrame:
+def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> DataFrame:
     """Give every profile its ``home`` cell and the cells that it ``visits``."""
-    # One pivot per owner at most, or an owner with many alike profiles would fill cells alone.
-    one_each = top_per_group(profiles, ["group", "owner"], [F.xxhash64("name"), "name"], 1)
-    pivots = (
-        top_per_group(one_each, ["group"], [F.xxhash64("owner"), "owner"], _MAX_PIVOTS)
-        .where(F.col("position") <= F.col("cells"))
-        .select(*_PROFILE, _every_shard("cells").alias("shard"))
+    draw = F.xxhash64("owner") / 2.0**64 + 0.5
+    share = F.sqrt(F.count("*")) / _CELL_FACTOR / F.count_distinct("owner")
+    sizes = profiles.groupBy("group").agg(
+        F.ceil(F.count("*") / cell_size).alias("shards"),
+        F.greatest(share, F.min(draw)).alias("pivot_share"),
     )
-    shards = profiles.select(*_PROFILE, _own_shard("cells").alias("shard"))
+    sized = lookup(profiles, sizes, ["group"], "inner")
+    # One pivot per owner at most, or an owner with many alike profiles would fill cells alone.
+    drawn = sized.where(draw <= F.col("pivot_share"))
+    pivots = top_per_group(drawn, ["group", "owner"], [F.xxhash64("name"), "name"], 1)
+    pivots = pivots.select(*_PROFILE, _every_shard("shards").alias("shard"))
+    shards = sized.select(*_PROFILE, _own_shard("shards").alias("shard"))
 
     def route(shard: pa.Table, pivots: pa.Table) -> pa.Table:
         return _route_shard(shard.select(_PROFILE), pivots.sort_by("owner"), count, reach)

@@ -7,45 +7,47 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import all_of
+from macropanel.operators.iteration import fixed_point
 
-# Values this many inter-decile ranges from their median are data errors, not information.
-_FENCE = 3.0
+# An example loses weight once one of its values is this many inter-decile ranges from its median.
+_FAR = 3.0
 
 # Huber's constant: residuals beyond this many standard deviations count only linearly.
 _HUBER = 1.345
 
 
 def fit_robust_line(
-    examples: DataFrame, features: Sequence[str], target: str, passes: int = 3
+    examples: DataFrame, features: Sequence[str], target: str, tolerance: float = 1e-6
 ) -> Column:
     """Learn ``target`` from ``features`` and return the prediction as an expression.
 
-    Examples with a wild value get no weight: Huber's loss alone would protect against wild targets
-    but not against wild features. The others are fitted by iteratively reweighted least squares.
+    Every example has a positive weight. Huber's weights protect against wild targets, and weights
+    that fall with distance against wild features. Reweighted least squares is repeated until no
+    coefficient moves by more than ``tolerance``, in units of the inter-decile ranges.
     """
     columns = [*features, target]
     deciles = examples.approxQuantile(columns, [0.1, 0.5, 0.9], 1e-4)
-    prediction, weight = F.lit(0.0), F.lit(1.0)
     if not all(deciles):
-        return prediction
-    plausible = examples.where(
-        all_of(
-            F.abs(F.col(name) - median) <= _FENCE * (high - low)
-            for name, (low, median, high) in zip(columns, deciles)
-        )
-    )
-    terms = ["1", *columns]
-    moments = ", ".join(f"avg(_weight * {a} * {b})" for a, b in product(terms, terms))
-    for _ in range(passes):
-        sums = plausible.withColumn("_weight", weight).selectExpr(f"array({moments})").first()[0]
-        gram = np.reshape(sums, (len(terms), len(terms)))
+        return F.lit(0.0)
+    units = [(median, high - low or 1.0) for low, median, high in deciles]
+    scaled = [(F.col(name) - median) / unit for name, (median, unit) in zip(columns, units)]
+    nearness = (_FAR / F.greatest(F.lit(_FAR), *map(F.abs, scaled))) ** 6
+    terms = [F.lit(1.0), *scaled]
+    names = [f"term_{no}" for no in range(len(terms))]
+    moments = ", ".join(f"avg(weight * {a} * {b})" for a, b in product(names, names))
+
+    def line(coefficients: np.ndarray) -> Column:
+        return sum(term * factor for term, factor in zip(terms, coefficients[:-1].tolist()))
+
+    def refit(coefficients: np.ndarray) -> np.ndarray:
+        """The intercept, the slopes and the deviation of the residuals."""
+        bound = _HUBER * max(float(coefficients[-1]), tolerance)
+        weight = nearness * bound / F.greatest(F.abs(terms[-1] - line(coefficients)), F.lit(bound))
+        weighted = examples.select(weight, *terms).toDF("weight", *names)
+        gram = np.reshape(weighted.selectExpr(f"array({moments})").first()[0], (len(terms), -1))
         solution = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1])[0]
-        intercept, *slopes = solution.tolist()
-        prediction = sum((F.col(name) * slope for name, slope in zip(features, slopes)), intercept)
         variance = (gram[-1, -1] - solution @ gram[:-1, -1]) / gram[0, 0]
-        if variance <= 0:
-            break
-        bound = _HUBER * float(variance) ** 0.5
-        weight = bound / F.greatest(F.abs(F.col(target) - prediction), F.lit(bound))
-    return prediction
+        return np.r_[solution, max(variance, 0) ** 0.5]
+
+    median, unit = units[-1]
+    return median + unit * line(fixed_point(refit, np.eye(len(terms))[-1], tolerance))

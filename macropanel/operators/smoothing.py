@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.arrays import flatten, lengths, to_lists
-from macropanel.operators.timeseries import pack
 
 
 def hodrick_prescott(
@@ -35,37 +34,6 @@ def hodrick_prescott(
     )
 
 
-def smooth_factor(evidence: DataFrame, keys: Sequence[str], persistence: float) -> DataFrame:
-    """Posterior of a hidden monthly AR(1) factor of variance 1, as a Kalman smoother gives it.
-
-    ``evidence`` has a row for every month of a series. Its arrays ``precision`` and ``information``
-    sum ``loading**2 / noise`` and ``loading * reading / noise`` over two kinds of readings: of the
-    month itself, and of the mean of the three months that end with it. The result's arrays ``mean``
-    and ``variance`` describe the same two quantities.
-    """
-    inputs = [f"{name}_{kind}" for name in ("precision", "information") for kind in (0, 1)]
-    outputs = [f"{name}_{kind}" for name in ("mean", "variance") for kind in (0, 1)]
-
-    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in outputs)}>>")
-    def posterior(p0: pa.Array, p1: pa.Array, i0: pa.Array, i1: pa.Array) -> pa.Array:
-        sizes = lengths(p0)
-        moments = _factor_moments(*map(flatten, (p0, p1, i0, i1)), sizes, persistence)
-        return to_lists(pa.StructArray.from_arrays(moments, outputs), sizes)
-
-    flat = evidence.withColumns({name: F.col(name[:-2])[int(name[-1])] for name in inputs})
-    return (
-        pack(flat, keys, "month", *inputs)
-        .select(*keys, F.get("month", 0).alias("first"), posterior(*inputs).alias("moments"))
-        .select(*keys, "first", F.posexplode_outer("moments").alias("step", "moments"))
-        .selectExpr(
-            *keys,
-            "first + step AS month",
-            "array(moments.mean_0, moments.mean_1) AS mean",
-            "array(moments.variance_0, moments.variance_1) AS variance",
-        )
-    )
-
-
 class _BandedSystems:
     """LDL factors of many symmetric five-band matrices that are laid end to end.
 
@@ -129,7 +97,7 @@ def _spline(
     return values - _previous(right * pull) - centre * pull - _next(left * pull)
 
 
-def _factor_moments(
+def factor_moments(
     month_precision: np.ndarray,
     quarter_precision: np.ndarray,
     month_information: np.ndarray,
@@ -137,7 +105,12 @@ def _factor_moments(
     sizes: np.ndarray,
     persistence: float,
 ) -> list[np.ndarray]:
-    """Posterior means and variances. A quarter must lie wholly inside its series to count."""
+    """The posterior of hidden monthly AR(1) factors of variance 1, as a Kalman smoother gives it.
+
+    Precision and information sum ``loading**2 / noise`` and ``loading * reading / noise`` over the
+    readings of a month, and of the quarter that ends with it if that lies inside its series. The
+    result is the mean of the month and of that quarter, followed by their variances.
+    """
     place = _places(sizes)
     has_previous, has_next = place > 0, _next(place) > 0
     stiffness = persistence / (1 - persistence**2)

@@ -27,12 +27,9 @@ _SERIES = ["location", "signal"]
 # Robust scores are clipped here, so that a slipped decimal point is just one strong reading.
 _CLIP = 5.0
 
-# Fewer readings than this do not tell what is usual for a signal.
-_MIN_READINGS = 5
-
 
 def mixed_frequency_activity_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_readings: int = 5
 ) -> DataFrame:
     """Publish a monthly activity index per location, with its standard error.
 
@@ -40,16 +37,22 @@ def mixed_frequency_activity_index(
     values and of monthly returns on the location's watch list. 0 is the location's usual growth and
     1 about one standard deviation above it. The index runs until the last month that any source
     covers, with a wider error where few do. The weight learned for each signal is published too.
+
+    A location's signal with fewer than ``min_readings`` readings, or without any spread, does not
+    tell what is usual for it. It is reported and left out.
     """
-    store = Store(spark, output_dir)
-    factor, loadings = fit_dynamic_factor(staged(read_signals(spark, input_dir)), ANCHOR)
-    store.publish("activity_loadings", loadings)
+    store, enough = Store(spark, output_dir), F.col("readings") >= max(min_readings, 2)
+    signals = staged(read_signals(spark, input_dir))
+    factor, loadings = fit_dynamic_factor(signals.where(enough), ANCHOR)
+    unused = signals.where(~enough).groupBy(*_SERIES).agg(F.count("*").alias("readings"))
+    problem = F.when(enough, "no_spread").otherwise("too_few_readings")
+    store.publish("activity_loadings", loadings, rejects=unused.withColumn("problem", problem))
     index = with_period(factor.withColumnRenamed("factor", "activity_index"))
     return store.publish("activity_index", index)
 
 
 def read_signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All sources as standardised readings ``(location, signal, month, quarterly, value)``."""
+    """All sources, standardised, as ``(location, signal, month, quarterly, value, readings)``."""
     amounts = stack(
         _monthly_levels(read_table(spark, input_dir, "indicator_facts")),
         _quarterly_levels(read_table(spark, input_dir, "cube_observations")),
@@ -62,13 +65,12 @@ def read_signals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     clipped = F.greatest(F.least("score", F.lit(_CLIP)), F.lit(-_CLIP))
     whole = Window.partitionBy(*_SERIES)
-    standard = (clipped - F.avg(clipped).over(whole)) / F.stddev_pop(clipped).over(whole)
+    standard = F.try_divide(clipped - F.avg(clipped).over(whole), F.stddev_pop(clipped).over(whole))
     return (
         with_robust_score(changes.where(is_finite(value)), _SERIES)
         .withColumn("readings", F.count("score").over(whole))
-        .where(F.col("readings") >= _MIN_READINGS)
         .withColumns({"quarterly": signal.startswith("quarterly:"), "value": standard})
-        .select(*_SERIES, "month", "quarterly", "value")
+        .select(*_SERIES, "month", "quarterly", "value", "readings")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
 from macropanel.functions.periods import month_number
-from macropanel.operators.forecast import forecast_year
+from macropanel.operators.forecast import forecast_year, with_wild_mark
 from macropanel.operators.regression import fit_robust_line
 from macropanel.operators.timeseries import monthly_means, months_earlier
 from macropanel.plans.indicators.panels import SHORT_TERM_FILES
@@ -15,15 +15,30 @@ from macropanel.plans.monthly.comparisons import leading_and_output
 from macropanel.plans.monthly.series import SERIES, with_period
 from macropanel.sources.tables import read_table
 from macropanel.storage.scratch import staged
+from macropanel.storage.store import Store
 
 
 def indicator_forecast(
-    spark: SparkSession, input_dir: str, first_month: str = "2020-01", min_months: int = 36
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_month: str = "2020-01",
+    min_months: int = 36,
+    wild_score: float = 10.0,
 ) -> DataFrame:
-    """Backtest a twelve-month forecast of every short-term series with enough history."""
-    facts = read_table(spark, input_dir, "indicator_facts")
+    """Backtest a twelve-month forecast of every short-term series with enough history.
+
+    Values more than ``wild_score`` median distances from their series' median are not learned from.
+    With an ``output_dir`` the forecast is published, and those values as its rejects.
+    """
+    facts, start = read_table(spark, input_dir, "indicator_facts"), month_number(first_month)
     series = monthly_means(facts.where(F.col("source_file").isin(*SHORT_TERM_FILES)), SERIES)
-    return with_period(forecast_year(series, SERIES, month_number(first_month), min_months))
+    forecast = with_period(forecast_year(series, SERIES, start, min_months, wild_score))
+    if not output_dir:
+        return forecast
+    wild = with_wild_mark(series, SERIES, start, wild_score).where("wild")
+    rejects = wild.selectExpr(*SERIES, "month", "value", "score", "'wild_value' AS problem")
+    return Store(spark, output_dir).publish("indicator_forecast", forecast, with_period(rejects))
 
 
 def production_nowcast(

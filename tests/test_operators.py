@@ -19,7 +19,7 @@ from macropanel.operators.lookups import keep_members, lookup, member_table
 from macropanel.operators.neighbours import nearest_profiles
 from macropanel.operators.ranking import number_rows, number_within
 from macropanel.operators.regression import fit_robust_line
-from macropanel.operators.smoothing import hodrick_prescott, smooth_factor
+from macropanel.operators.smoothing import factor_moments, hodrick_prescott
 from macropanel.operators.timeseries import pack
 from macropanel.operators.upsert import keep_first, keep_last, stack
 from tests.support.brute_force import edit_distance, grouped
@@ -171,9 +171,10 @@ def test_trend_keeps_a_straight_line_across_a_gap_of_centuries(frame):
     assert_same_rows(hodrick_prescott(packed, ["key"], 14400), expected)
 
 
-def test_smoothed_factor_equals_the_dense_posterior(frame):
+def test_smoothed_factor_equals_the_dense_posterior():
     rng, evidence, expected = np.random.default_rng(4), [], []
-    for key, size in (("a", 9), ("b", 3), ("c", 14)):
+    sizes = np.array([9, 3, 14])
+    for size in sizes:
         months = np.arange(size)
         precision, information = rng.random((size, 2)), rng.normal(size=(size, 2))
         views = np.vstack([np.eye(size), sum(np.eye(size, k=-k) for k in range(3))[2:] / 3])
@@ -181,14 +182,13 @@ def test_smoothed_factor_equals_the_dense_posterior(frame):
         prior = np.linalg.inv(0.9 ** np.abs(months[:, None] - months))
         covariance = views @ np.linalg.inv(prior + views.T * weights @ views) @ views.T
         mean, variance = covariance @ pulls, covariance.diagonal()
-        evidence += zip([key] * size, months, precision, information)
+        evidence.append(np.c_[months, precision, information])
         for t in range(2, size):
             both = [t, size + t - 2]
-            expected.append((key, t, *mean[both], *variance[both]))
-    schema = "key string, month int, precision array<double>, information array<double>"
-    smoothed = smooth_factor(frame(schema, evidence), ["key"], 0.9).where("month >= 2")
-    moments = ["mean[0]", "mean[1]", "variance[0]", "variance[1]"]
-    assert_same_rows(smoothed.selectExpr("key", "month", *moments), expected)
+            expected.append([*mean[both], *variance[both]])
+    months, *given = np.vstack(evidence).T
+    moments = np.transpose(factor_moments(*given, sizes, 0.9))
+    assert moments[months >= 2] == pytest.approx(np.array(expected), abs=1e-9)
 
 
 def test_dynamic_factor_is_recovered_from_ragged_mixed_signals(frame):
@@ -207,6 +207,8 @@ def test_dynamic_factor_is_recovered_from_ragged_mixed_signals(frame):
     factor, loadings = fit_dynamic_factor(frame(schema, readings), "output")
     learned = dict(rows_of(loadings.select("signal", "loading")))
     assert learned == pytest.approx({"output": 0.9, "jobless": -0.9, "weather": 0}, abs=0.15)
+    _, settled = fit_dynamic_factor(frame(schema, readings), "output", tolerance=1e-8)
+    assert_same_rows(loadings, settled, tolerance=1e-3)
     found = factor.toPandas()
     found["truth"] = [truth[row.location][row.month] for row in found.itertuples()]
     quarterly_only = (found.location == "0") | (found.month >= 70)
@@ -224,6 +226,8 @@ def test_robust_line_ignores_wild_targets_and_wild_features(frame):
     line = fit_robust_line(examples, ["x"], "y")
     predictions = frame("x double", [(0.0,), (1.0,)]).select(line)
     assert_same_rows(predictions, [(2.0,), (5.0,)], tolerance=0.02)
+    settled = fit_robust_line(examples, ["x"], "y", tolerance=1e-9)
+    assert_same_rows(examples.select(line), examples.select(settled), tolerance=1e-5)
 
 
 def test_forecast_continues_trend_and_season_despite_a_slipped_decimal(frame):
