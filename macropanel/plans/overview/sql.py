@@ -1,7 +1,8 @@
 """What the jobs across sources return, as DuckDB SQL over the input tables."""
 
 from macropanel.functions.sql import price
-from macropanel.plans.indicators.sql import IS_SHORT_TERM
+from macropanel.plans.indicators.sql import IS_SHORT_TERM, NEWEST_RELEASE
+from macropanel.plans.prices.sql import QUOTES
 
 ALL_SOURCES_LONG = f"""
 SELECT origin, dataset, location, series, measure, unit, frequency, period, value
@@ -51,3 +52,31 @@ FROM (
     UNION ALL SELECT 'curated', series_id, to_json(t) FROM curated t)
 GROUP BY ALL HAVING count(*) > 1
 """
+
+COUNTRY_MONTH_PANEL = f"""
+WITH dated AS (
+    SELECT location, if({IS_SHORT_TERM}, 'short_term', 'leading') AS origin, subject_code AS series,
+        CASE period[6] WHEN '' THEN 'A' WHEN 'Q' THEN 'Q' ELSE 'M' END AS frequency,
+        make_date(period[:4]::INT, CASE frequency
+            WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * period[7]::INT ELSE period[6:]::INT END, 1) AS day,
+        value
+    FROM indicator_facts
+    WHERE measure = 'Level' AND ({IS_SHORT_TERM} OR source_file = {NEWEST_RELEASE})
+        AND regexp_full_match(period, '[0-9]{{4}}(-0[1-9]|-1[0-2]|-Q[1-4])?') AND period >= '0001'
+    UNION ALL
+    SELECT country, if(dataset = 'pmi', 'pmi', 'cube'), subject, frequency, period, value
+    FROM cube_observations
+    WHERE frequency IN ('M', 'Q', 'A')
+        AND (dataset = 'pmi' OR dataset = 'short_term' AND measure = 'ST')
+    UNION ALL
+    SELECT market, 'prices', kind, 'D', trade_date, close_value
+    FROM {QUOTES} JOIN (SELECT DISTINCT instrument, market, kind FROM instruments)
+        USING (instrument)
+)
+SELECT location,
+    printf('%04d-%02d', year(day),
+        CASE frequency WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * quarter(day) ELSE month(day) END) AS period,
+    origin, series, frequency, avg(value) AS value
+FROM dated WHERE location || series IS NOT NULL AND day IS NOT NULL AND isfinite(value)
+GROUP BY ALL
+"""

@@ -19,6 +19,7 @@ PYTHON_JOBS = {
     "country_cycle_clusters",
     "country_identity_groups",
     "country_name_match",
+    "cube_monthly_disaggregation",
     "economic_monitor",
     "indicator_trend",
     "market_close_panel",
@@ -67,6 +68,8 @@ def test_no_job_depends_on_its_data_being_small(plans_of, configure, name):
     assert "CartesianProduct" not in plan
     assert not re.search(r"SinglePartition.*\n\n\(\d+\) (Sort|Window)\n", plan)
     assert "BatchEvalPython" not in plan
+    assert "InMemoryRelation" not in plan
+    assert "ShuffledHashJoin" not in plan
     assert ("Arrow" in plan) == (name in PYTHON_JOBS)
 
 
@@ -75,6 +78,12 @@ def test_a_panel_scans_only_its_release_and_columns(plans_of):
     assert "EqualTo(source_file,leading/release_2.csv)" in plan
     assert "measure:string" not in plan
     assert "Join type: LeftOuter" not in plan
+    assert plan.count("ReadSchema: struct<subject_code:string,indicator:string>") == 1
+
+
+def test_observations_are_averaged_before_they_meet_their_titles(plans_of):
+    means = re.findall(r"Keys \[\d+\]: (.*)\nFunctions.*avg\(", plans_of("series_panel"))
+    assert means and not any("title" in keys or "keys" in keys for keys in means)
 
 
 @pytest.mark.parametrize(
