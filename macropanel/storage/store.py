@@ -75,8 +75,8 @@ class Store:
         Returns the cells of the stored panel. If there are too many labels for columns, that is an
         error, but the long table has been published by then.
         """
-        cells = self.publish(f"{name}_cells", label_means(rows, keys, label, weight), rejects)
-        return panel_cells(self.publish(name, widen(cells, keys, label)), keys, label)
+        cells = self.publish(f"{name}_cells", label_means(rows, keys, label, weight))
+        return panel_cells(self.publish(name, widen(cells, keys, label), rejects), keys, label)
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of rejected input and return its rows as stored."""
