@@ -23,6 +23,9 @@ from macropanel.storage.scratch import staged
 
 UNDETERMINED = "und"
 
+# The model is collected and broadcast, so one with more entries than this is refused.
+MAX_ENTRIES = 10_000_000
+
 # The level of whole words; level n > 0 holds the character n-grams.
 _WORDS = 0
 
@@ -31,36 +34,51 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
-class LanguageModel:
-    """Per level, the known features and their log frequencies as ``[language, feature]``."""
+class Level:
+    """The known features of one level. Feature ``i`` has the entries from ``starts[i]`` on.
+
+    An entry is a ``language`` that has the feature and its ``gain`` in log frequency over one that
+    lacks it. Only these differences decide, so nothing is stored for the languages that lack it.
+    """
+
+    features: pd.Index
+    starts: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
 
+
+@dataclass
+class LanguageModel:
     languages: list[str]
-    features: list[pd.Index]
-    log_frequencies: list[np.ndarray]
+    levels: list[Level]
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and that language's share of the likelihood of a mean word."""
         names, shares = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             words = _Words(texts)
-            found, scores = _means(self._word_scores(words), words.text_no)
-            names[found] = np.array(self.languages, object)[scores.argmax(axis=0)]
-            shares[found] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+            found = words.per_text > 0
+            scores = self._total_scores(words)[found] / words.per_text[found, None]
+            names[found] = np.array(self.languages, object)[scores.argmax(axis=1)]
+            shares[found] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         return names, shares
 
-    def _word_scores(self, words: "_Words") -> np.ndarray:
-        """``[language, word]``. A word without one known letter favours no language."""
-        scores = np.zeros((len(self.languages), len(words.starts)), np.float32)
-        unscored = np.ones(len(words.starts), bool)
-        for level in [_WORDS, *range(len(self.features) - 1, 0, -1)]:
-            word_no, hashes = words.features(level, np.flatnonzero(unscored))
-            column = self.features[level].get_indexer(hashes)
-            known = column >= 0
-            found, values = word_no[known], self.log_frequencies[level].take(column[known], axis=1)
-            if level != _WORDS:
-                found, values = _means(values, found)
-            scores[:, found], unscored[found] = values, False
-        return scores
+    def _total_scores(self, words: "_Words") -> np.ndarray:
+        """``[text, language]``. A word without one known letter favours no language."""
+        width = len(self.languages)
+        scores = np.zeros(len(words.per_text) * width)
+        row_of_word = np.repeat(np.arange(0, len(scores), width), words.per_text)
+        unscored = np.ones(len(row_of_word), bool)
+        for no in [_WORDS, *range(len(self.levels) - 1, 0, -1)]:
+            level, (word, hashes) = self.levels[no], words.features(no, np.flatnonzero(unscored))
+            feature = level.features.get_indexer(hashes)
+            word, feature = word[feature >= 0], feature[feature >= 0]
+            sizes = level.starts[feature + 1] - level.starts[feature]
+            entry, owner = spans(level.starts[feature], sizes), np.repeat(word, sizes)
+            gains = level.gain[entry] / np.bincount(word)[owner]
+            scores += np.bincount(row_of_word[owner] + level.language[entry], gains, len(scores))
+            unscored[word] = False
+        return scores.reshape(-1, width)
 
 
 def train_language_model(
@@ -92,7 +110,10 @@ def train_language_model(
     counts = staged(partial.groupBy(*levels, "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy(*levels).agg(F.sum("n").alias("total"))
     frequent = top_per_group(counts, levels, [F.desc("n"), "feature"], features_per_level)
-    return _model(frequent.join(totals, levels).toArrow().to_pandas(), longest_gram)
+    entries = frequent.join(totals, levels).limit(MAX_ENTRIES + 1).toArrow()
+    if len(entries) > MAX_ENTRIES:
+        raise ValueError("the model is too large for so many languages; lower features_per_level")
+    return _model(entries.to_pandas(), longest_gram)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,16 +141,17 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 
 
 def _model(counts: pd.DataFrame, longest_gram: int) -> LanguageModel:
-    model = LanguageModel(sorted(set(counts["lang"])), [], [])
-    counts["value"] = np.log(counts["n"] / counts["total"])
-    for level in range(longest_gram + 1):
-        found = counts[counts["level"] == level]
-        table = found.pivot(index="lang", columns="feature", values="value")
+    counts["language"], languages = pd.factorize(counts["lang"], sort=True)
+    levels = []
+    for no in range(longest_gram + 1):
+        found = counts[counts["level"] == no].sort_values(["feature", "language"])
+        features, starts = np.unique(found["feature"], return_index=True)
+        frequency = (found["n"] / found["total"]).to_numpy(np.float32)
         # What a language lacks counts as a tenth as frequent as the rarest feature of any.
-        table = table.reindex(model.languages).fillna(found["value"].min() - np.log(10))
-        model.features.append(table.columns)
-        model.log_frequencies.append(np.ascontiguousarray(table, np.float32))
-    return model
+        gain = np.log(10 * frequency / frequency.min(initial=1))
+        language = found["language"].to_numpy(np.int32)
+        levels.append(Level(pd.Index(features), np.r_[starts, len(found)], language, gain))
+    return LanguageModel(list(languages), levels)
 
 
 class _Words:
@@ -142,8 +164,7 @@ class _Words:
         lettered = np.bitwise_or.reduceat(codes, starts) & 1 == 1
         self.starts, self.ends = starts[lettered], ends[lettered]
         text_ends = np.cumsum([len(text) + 1 for text in texts])
-        per_text = np.diff(np.searchsorted(self.starts, text_ends), prepend=0)
-        self.text_no = np.repeat(np.arange(len(texts)), per_text)
+        self.per_text = np.diff(np.searchsorted(self.starts, text_ends), prepend=0)
         # Prefix sums of a polynomial hash give the hash of any stretch in constant time.
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + 1) * _powers(_HASH_BASE, len(codes)), out=self._sums[1:])
@@ -172,10 +193,3 @@ def _letter_code(character: str) -> int:
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
-
-
-def _means(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct owners, which must be sorted, and the mean of each one's columns."""
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    sums = np.add.reduceat(values, starts, axis=1, dtype=np.float64)
-    return owners[starts], sums / np.diff(starts, append=len(owners))

@@ -65,8 +65,8 @@ def test_the_model_is_bounded_and_independent_of_order_and_copies(frame):
         train_language_model(frame(LABELLED, some), texts_per_language=5, features_per_level=20)
         for some in (rows, rows[::-1] + rows[:40])
     )
-    assert all(0 < len(level) <= 3 * 20 for level in first.features)
-    assert all((a == b).all() for a, b in zip(first.log_frequencies, second.log_frequencies))
+    assert all(0 < len(level.gain) <= 3 * 20 for level in first.levels)
+    assert all((a.gain == b.gain).all() for a, b in zip(first.levels, second.levels))
 
 
 def test_without_labels_nothing_is_determined(frame):
