@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import let, long_array
@@ -20,6 +20,7 @@ from macropanel.llm.documents import SPACE, WORD, document_key
 from macropanel.operators.arrays import shuffle_partitions, spans
 from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import top_per_group, total_before
+from macropanel.operators.upsert import stack
 from macropanel.storage.scratch import staged
 
 # One total per source is collected, so more sources than this are refused.
@@ -86,8 +87,10 @@ def mix_sources(
         .where("words > 0")
         .drop("source_no", "block", "limit")
     )
-    taken = stretches.groupBy(F.col("place").alias("at")).agg(F.sum("words").alias("taken"))
-    documents = laid_out.join(taken, F.expr("place = at AND size > 0"), "left").selectExpr(
+    taken = stretches.groupBy("place").agg(F.sum("words").alias("taken"))
+    # Documents without words share their place, so they stay out of the join.
+    counted = laid_out.where("size > 0").join(taken, "place", "left")
+    documents = stack(counted, laid_out.where("size = 0")).selectExpr(
         "document.doc_id", "source", "size", "source_size", "target", "nvl(taken, 0) AS taken"
     )
     return Mix(documents, stretches)
@@ -95,7 +98,7 @@ def mix_sources(
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix of ``docs`` as ``(shard, slot, source, doc_ids, texts)``, one row per block."""
-    cuts = _with_texts(docs, mix, ["shard", "slot", "offset"], ["place", "epoch"])
+    cuts = _with_texts(docs, mix, ["shard", "slot", "offset"])
     parts = cuts.select("row.source", "document.doc_id", F.inline("cuts"))
     blocks = parts.groupBy("shard", "slot", "source").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts")
@@ -108,7 +111,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Where an epoch takes only some of a document's blocks, its text is cut down to those words.
     """
-    cuts = _with_texts(docs, mix, [], ["place", "epoch"])
+    cuts = _with_texts(docs, mix, [])
     row = F.col("row").withField("text", F.array_join("cuts.text", ""))
     return cuts.select(row.alias("row")).select("row.*")
 
@@ -192,7 +195,8 @@ def _slots(
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in batch["id"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(shard_counts(blocks, lot, shard_blocks, seed)))
+                drawn = shard_counts(blocks, lot, shard_blocks, seed)
+                yield pa.RecordBatch.from_pylist(list(drawn))
 
     def fill(shard: int, firsts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         source = np.repeat(np.arange(len(counts)), counts)
@@ -202,7 +206,8 @@ def _slots(
         keys = _scramble(_scramble(_scramble(np.full(len(source), seed)) ^ source) ^ epoch)
         block[whole] = permute(block[whole], full[source[whole]], keys[whole])
         slot = np.random.default_rng([seed, shard, 1]).permutation(len(source))
-        return pa.record_batch([np.full(len(slot), shard), slot, source, epoch, block, limit], names)
+        columns = [np.full_like(slot, shard), slot, source, epoch, block, limit]
+        return pa.record_batch(columns, names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,10 +239,10 @@ def _block_parts(laid_out: DataFrame, sizes: np.ndarray, block_words: int) -> Da
     )
 
 
-def _with_texts(docs: DataFrame, mix: Mix, details: list[str], per: list[str]) -> DataFrame:
-    """Each document's ``row`` with the ``cuts`` of its text that are taken, in their order."""
+def _with_texts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
+    """Per epoch, each document's ``row`` with the ``cuts`` of its text that are taken."""
     keys = ["document", "source"]
-    wanted = mix.stretches.groupBy(*keys, *per).agg(
+    wanted = mix.stretches.groupBy(*keys, "place", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words", *details))).alias("cuts")
     )
     rows = docs.select(document_key(), "source", F.struct("*").alias("row"))
@@ -245,8 +250,8 @@ def _with_texts(docs: DataFrame, mix: Mix, details: list[str], per: list[str]) -
     # The plan already counts a repeated row as often as it occurs.
     single = top_per_group(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1)
 
-    def cut_from(words):
-        def text_of(cut):
+    def cut_from(words: Column) -> Column:
+        def text_of(cut: Column) -> Column:
             taken = F.slice(words, (cut["first_word"] + 1).cast("int"), cut["words"].cast("int"))
             return cut.withField("text", F.array_join(taken, ""))
 

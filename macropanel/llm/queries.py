@@ -121,15 +121,15 @@ def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = Non
 
     Without a ``folder``, the archives last until the application ends.
     """
-    if folder is None:
-        folder = scratch_folder(spark, "archives")
-        write_archives(spread(read_corpus(spark, input_dir, "pages")), folder)
-        SharedPath(spark, folder).remove_at_exit()
-    else:
-        write_archives(read_corpus(spark, input_dir, "pages"), folder)
+    scratch = scratch_folder(spark, "archives")
+    write_archives(spread(read_corpus(spark, input_dir, "pages")), folder or scratch)
+    SharedPath(spark, scratch).remove_at_exit()
+    records, gaps = read_archives(spark, folder or scratch)
+    if gap := gaps.first():
+        raise OSError(f"an archive was damaged in writing: {gap}")
     fields = F.col("fields")
     index = staged(
-        read_archives(spark, folder).records.select(
+        records.select(
             fields[PAGE_ID_FIELD.lower()].cast("bigint").alias("page_id"),
             F.length("payload").cast("bigint").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
