@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+# The type of ``document_key``.
+KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
+
 
 def doc_id() -> Column:
     """The id as a 64-bit number, whichever integer type the table has."""

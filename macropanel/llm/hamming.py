@@ -6,7 +6,7 @@ Cut the bits into m partitions and give partition i a threshold t_i >= -1. If th
 each fingerprint takes the one under which it expects the fewest candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import ceil, comb, log2
@@ -146,7 +146,9 @@ def _profile(prints: DataFrame, groups: list[np.ndarray], max_distance: int) ->
     return [Partition(bits, near[2 * no : 2 * no + 2]) for no, bits in enumerate(groups)]
 
 
-def _summed(prints: DataFrame, counts_of, size: int) -> np.ndarray:
+def _summed(
+    prints: DataFrame, counts_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
     """Add up a vector of ``size`` counts over all fingerprints."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +248,7 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _flips(bits, distance: int) -> list[int]:
+def _flips(bits: Iterable[int], distance: int) -> list[int]:
     return [sum(1 << int(bit) for bit in chosen) for chosen in combinations(bits, distance)]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from macropanel.llm.documents import document_key, encoded_texts_of, keyed, text_slices
+from macropanel.llm.documents import KEY_TYPE, document_key, encoded_texts_of, keyed, text_slices
 from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import number_within
 from macropanel.storage.scratch import staged
@@ -102,7 +102,7 @@ def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
                 yield pa.record_batch([batch["document"].take(rows), *columns], names)
 
     names = ["document", "line_no", "leaf", "line", "tokens"]
-    kinds = ["struct<doc_id: long, digest: long>", "long", "long", "long", "binary"]
+    kinds = [KEY_TYPE, "long", "long", "long", "binary"]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
     return docs.select(document_key(), "text").mapInArrow(parse, schema)
 

@@ -55,7 +55,8 @@ def pack_pieces(
     def fill(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("position")
         fresh = range(planned + lot["task"][0].as_py(), 2**63, tasks)
-        places = _best_fit(lot["length"].to_pylist(), lot["sequence_id"].to_pylist(), capacity, fresh)
+        lengths, sequences = lot["length"].to_pylist(), lot["sequence_id"].to_pylist()
+        places = _best_fit(lengths, sequences, capacity, fresh)
         for name, values in zip(("sequence_id", "offset"), zip(*places)):
             lot = lot.set_column(lot.schema.get_field_index(name), name, pa.array(values))
         return lot

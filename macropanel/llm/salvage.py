@@ -8,16 +8,15 @@ archives through Arrow's file systems: HDFS, object stores or a shared mount.
 from collections.abc import Iterator
 from io import BufferedReader
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from macropanel.llm.warc_members import damage_at, salvage
 from macropanel.operators.arrays import shuffle_partitions
+from macropanel.storage.files import task_file_system
 from macropanel.storage.scratch import staged
 
 _BUFFER_BYTES = 2**20
@@ -94,7 +93,7 @@ def _dealt(parts: DataFrame) -> DataFrame:
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BinaryIO, dict]]:
     for batch in batches:
         for part in batch.to_pylist():
-            system, path = FileSystem.from_uri(quote(part["path"], "/:@"))
+            system, path = task_file_system(part["path"])
             with BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
                 yield file, part
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from macropanel.llm.documents import document_key, encoded_texts_of, keyed, text_slices
+from macropanel.llm.documents import KEY_TYPE, document_key, encoded_texts_of, keyed, text_slices
 from macropanel.llm.hamming import BITS, hamming_links
 from macropanel.operators.components import connect
 from macropanel.operators.lookups import lookup
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield pa.record_batch({"document": batch["document"], "fingerprint": prints})
 
     texts = docs.select(document_key(), "text")
-    return texts.mapInArrow(compute, "document struct<doc_id: long, digest: long>, fingerprint long")
+    return texts.mapInArrow(compute, f"document {KEY_TYPE}, fingerprint long")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -81,9 +81,7 @@ def containment(inner: Column, outer: Column, k: int = SKETCH_SIZE) -> Column:
     smaller set that it has no such hash, the result is null.
     """
     judged = F.filter(inner, lambda value: F.coalesce(value <= F.get(outer, k - 1), F.lit(True)))
-    return let(
-        judged, lambda known: F.when((F.size(known) > 0) | (F.size(inner) == 0), _share_in(known, outer))
-    )
+    return let(judged, lambda known: F.when(_stands_for(known, inner), _share_in(known, outer)))
 
 
 def distinct_count(hashes: Column, k: int = SKETCH_SIZE) -> Column:
@@ -98,6 +96,10 @@ def to_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _stands_for(sample: Column, hashes: Column) -> Column:
+    return (F.size(sample) > 0) | (F.size(hashes) == 0)
+
+
 def _share_in(sample: Column, others: Column) -> Column:
     found = F.size(F.array_intersect(sample, others))
     return F.when(F.size(sample) == 0, 1.0).otherwise(found / F.size(sample))

@@ -145,4 +145,4 @@ def _digest_matches(labelled: str, block: bytes) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value == digest.hex() or value.strip("=") == b32encode(digest).decode().lower().strip("=")
+    return value.strip("=") in (digest.hex(), b32encode(digest).decode().lower().strip("="))

@@ -24,7 +24,9 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(frame, axes, bits):
     assert max(max(row[1:]) for row in walk[: 2 ** len(axes)]) == 1
 
 
-@pytest.mark.parametrize("rows", [[], odd_documents(), [document(1, "hot")] * 109 + odd_documents()])
+@pytest.mark.parametrize(
+    "rows", [[], odd_documents(), [document(1, "hot")] * 109 + odd_documents()]
+)
 def test_counts_differ_by_one_at_most_and_slots_have_no_gaps(spark, tmp_path, rows):
     sharded = document_shards(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))
     contents = [(row[0], (row[1] or "").encode()) for row in rows]

@@ -46,7 +46,8 @@ def close_pairs(prints, distance: int) -> list[tuple[int, int]]:
 def corpus() -> list[tuple]:
     base = prose(1, 1500)
     near = [document(no, f"{base} {prose(no, 3 * no)}") for no in range(30)]
-    copies = [document(no, prose(2, 40).upper() if no % 2 else prose(2, 40)) for no in range(40, 60)]
+    copy = prose(2, 40)
+    copies = [document(no, copy.upper() if no % 2 else copy) for no in range(40, 60)]
     return near + copies + odd_documents()
 
 

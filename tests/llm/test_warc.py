@@ -31,7 +31,8 @@ def record(payload: bytes) -> bytes:
 
 def test_the_round_trip_agrees_with_sql(spark, tmp_path):
     rows = [(no, f"https://example.org/{no}", prose(no % 4, 50, "cc")) for no in range(30, 0, -1)]
-    rows += [(40, None, None), (41, "", ""), (42, "http://x/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1\r\n")]
+    rows += [(40, None, None), (41, "", "")]
+    rows += [(42, "http://x/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1\r\n")]
     rows += [(no, "u", "é" * 49 + "x" * (1 + no % 2)) for no in range(50, 54)]
     folder = write_table(tmp_path, "pages", PAGES, rows + rows[-8:])
     with duckdb.connect() as connection:
