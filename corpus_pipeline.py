@@ -20,7 +20,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those where no language is likelier than all others together.
+    """Drop texts without a letter, and those where no language outweighs all others together.
 
     A null ``lang`` is filled with the prediction. Without any label to learn from, every text with
     a letter stays.
@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line in its first document only, and drop texts that this makes blank."""
+    """Leave each recurring line in its first document only, and drop texts left blank."""
     cleaned = drop_recurring_lines(_wrapped(docs), keep_first=True)
     left = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD))
     return _recounted(_unwrapped(left))
@@ -47,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that each source has its weight. Repeats keep the id."""
+    """Repeat, cut or leave out documents until each source has its weight. Repeats keep the id."""
     return _recounted(mixed_documents(docs, mix_sources(docs, SOURCE_WEIGHTS)))
 
 
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Set each row aside in a struct, where the columns that an operator adds cannot replace any."""
+    """Set each row aside in a struct, where an operator's own columns cannot replace any."""
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     return docs.select("doc_id", "text", row)
 
