@@ -32,10 +32,11 @@ def spread_quarters(quarters: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = denton(flatten(reported), flatten(indicators).reshape(-1, 3), linked)
         return to_lists(values.ravel(), 3 * sizes)
 
+    values = F.posexplode_outer(fit("month", "reported", "indicators")).alias("at", "value")
     return (
         pack(quarters, keys, "month", "reported", "indicators")
         .withColumn("indicators", F.flatten("indicators"))
-        .select("*", F.posexplode_outer(fit("month", "reported", "indicators")).alias("at", "value"))
+        .select("*", values)
         .selectExpr(
             *keys,
             "month[at DIV 3] + at % 3 AS month",

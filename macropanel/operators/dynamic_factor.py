@@ -35,8 +35,8 @@ def fit_dynamic_factor(
 ) -> tuple[DataFrame, DataFrame]:
     """Estimate ``(location, month, factor, std_error)`` and ``(signal, loading, noise, readings)``.
 
-    ``readings`` is ``(location, signal, month, quarterly, value)`` with standardised values, at most
-    one per signal and month; a quarter is dated by its last month. Learning starts from the signal
+    ``readings`` is ``(location, signal, month, quarterly, value)`` with one standardised value
+    per signal and month; a quarter is dated by its last month. Learning starts from the signal
     ``anchor``, which gives the factor its sign, and every pass rescales the factor to a mean square
     of 1. It ends when no loading or noise moves by more than ``tolerance``.
     """
@@ -97,7 +97,8 @@ class _Posterior:
 
     def sums(self) -> pa.RecordBatch:
         second, seen = self.mean**2 + self.variance, (self.kind, self.slot)
-        terms = None, self.values**2, self.values * self.mean[seen], second[seen], second[0, self.slot]
+        cross = self.values * self.mean[seen]
+        terms = None, self.values**2, cross, second[seen], second[0, self.slot]
         totals = [np.bincount(self.signal, term).astype(float) for term in terms]
         return pa.record_batch([np.arange(len(totals[0])), *totals], ["signal", *_SUMS])
 

@@ -11,7 +11,7 @@ from macropanel.operators.timeseries import with_robust_score
 def with_wild_mark(
     series: DataFrame, keys: Sequence[str], start: int, wild_score: float
 ) -> DataFrame:
-    """Add ``past``, the value if it lies before ``start``, and whether it is ``wild`` among those."""
+    """Add ``past``, a value from before ``start``, and whether it is ``wild`` among those."""
     past = series.withColumn("past", F.when(F.col("month") < start, F.col("value")))
     is_wild = F.coalesce(F.abs("score") > wild_score, F.lit(False))
     return with_robust_score(past, keys, "past").withColumn("wild", is_wild)

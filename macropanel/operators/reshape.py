@@ -59,7 +59,8 @@ def name_panel(panel: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
     panel = panel.toDF(*keys, *columns.values())
     for text, name in columns.items():
         if name != text:
-            panel = panel.withColumn(name, F.col(quoted(name)).alias(name, metadata={"label": text}))
+            labelled = F.col(quoted(name)).alias(name, metadata={"label": text})
+            panel = panel.withColumn(name, labelled)
     return panel
 
 

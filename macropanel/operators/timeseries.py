@@ -135,9 +135,9 @@ def turning_points(
     """The alternating peaks and troughs of each series, after Bry and Boschan.
 
     A candidate is the first extreme among the ``reach`` months on both sides, and at least that far
-    from the series' ends. In time order, it is a new turn if it reverses the last one, ``min_phase``
-    months or more after it and ``min_cycle`` after the last of its own kind. Otherwise it takes the
-    place of the last of its kind, and of any turn since, if it is more extreme.
+    from the series' ends. In time order, it is a new turn if it reverses the last one at least
+    ``min_phase`` months after it and ``min_cycle`` after the last of its own kind. Otherwise it
+    takes the place of the last of its kind, and of any turn since, if it is more extreme.
     """
     window, month, value = by_month(keys), F.col("month"), F.col("value")
     before, after = window.rangeBetween(-reach, -1), window.rangeBetween(1, reach)

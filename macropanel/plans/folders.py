@@ -1,4 +1,4 @@
-"""From a folder of saved files straight to a published result. Each may be run again at any time."""
+"""From a folder of saved files straight to a published result. Reruns are always safe."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ def download_cells(store: Store) -> LandedTable:
 def refresh_download_cells(spark: SparkSession, downloads_dir: str, output_dir: str) -> DataFrame:
     """Keep the cells of all CSV files and workbooks in a folder, and publish an inventory of them.
 
-    The inventory has each present file's ``status`` in this run, and its stored non-empty ``cells``,
-    their ``characters`` and its ``rejects``. Rows of a CSV file count from 1 below its header.
+    The inventory has each present file's ``status`` in this run, and its stored ``cells``,
+    their ``characters`` and its ``rejects``. Empty cells are left out, and the rows of a CSV file
+    count from 1 below its header.
     """
     store = Store(spark, output_dir)
     table = download_cells(store)

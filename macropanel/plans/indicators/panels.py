@@ -61,7 +61,7 @@ def without_rates(facts: DataFrame) -> DataFrame:
 def publish_country_panel(
     store: Store, name: str, facts: DataFrame, input_dir: str, rejects: DataFrame | None = None
 ) -> DataFrame:
-    """Publish a panel of mean values and return its cells. ``panel_loss_audit`` shows what it omits."""
+    """Publish a panel of means and return its cells. ``panel_loss_audit`` shows what it omits."""
     pairings = panel_pairings(facts, *read_lookups(store.spark, input_dir)).withColumns(
         {tag: F.lit(text) for tag, text in PANEL_TAGS.items()}
     )

@@ -84,7 +84,8 @@ def land_responses(spark: SparkSession, downloads_dir: str, input_dir: str, tabl
     """
     pattern, list_folder, text = SAVED_RESPONSES[table]
     columns = read_table(spark, input_dir, table, missing_ok=True).withColumnRenamed(text, "path")
-    lists = [path for path in [f"{downloads_dir}/{list_folder}"] if SharedPath(spark, path).exists()]
+    folder = f"{downloads_dir}/{list_folder}"
+    lists = [folder] if SharedPath(spark, folder).exists() else []
     listed = spark.read.json(lists, columns.schema, mode="FAILFAST", recursiveFileLookup=True)
     listed = staged(listed.distinct())
 

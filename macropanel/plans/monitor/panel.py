@@ -37,4 +37,6 @@ def monitor_country_panel(
         undated.withColumn("problem", F.lit("unknown_frequency")),
     )
     rows = facts.where(is_dated).join(codes, "country_name")
-    return store.publish_panel("monitor_country_panel", rows, PANEL_KEYS, "indicator", None, rejects)
+    return store.publish_panel(
+        "monitor_country_panel", rows, PANEL_KEYS, "indicator", rejects=rejects
+    )

@@ -24,7 +24,8 @@ def country_month_panel(
     Days fall on their month, quarters on their last month and years on January, and nothing is
     filled in. A column is named ``origin:frequency:series``.
     """
-    quotes = read_quotes(spark, input_dir).join(read_watch_lists(spark, input_dir, "kind"), "instrument")
+    watch_lists = read_watch_lists(spark, input_dir, "kind")
+    quotes = read_quotes(spark, input_dir).join(watch_lists, "instrument")
     rows = stack(
         _indicator_rows(read_table(spark, input_dir, "indicator_facts")),
         _cube_rows(read_table(spark, input_dir, "cube_observations")),
@@ -68,7 +69,8 @@ def _indicator_rows(facts: DataFrame) -> DataFrame:
 
 
 def _cube_rows(cube: DataFrame) -> DataFrame:
-    month, frequency, is_survey = month_of_date("period"), F.col("frequency"), F.expr("dataset = 'pmi'")
+    month, frequency = month_of_date("period"), F.col("frequency")
+    is_survey = F.col("dataset") == "pmi"
     placed = (
         F.when(frequency == "M", month)
         .when(frequency == "Q", month - month % 3 + 2)

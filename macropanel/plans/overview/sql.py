@@ -57,8 +57,8 @@ COUNTRY_MONTH_PANEL = f"""
 WITH dated AS (
     SELECT location, if({IS_SHORT_TERM}, 'short_term', 'leading') AS origin, subject_code AS series,
         CASE period[6] WHEN '' THEN 'A' WHEN 'Q' THEN 'Q' ELSE 'M' END AS frequency,
-        make_date(period[:4]::INT, CASE frequency
-            WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * period[7]::INT ELSE period[6:]::INT END, 1) AS day,
+        try(make_date(period[:4]::INT, CASE frequency
+            WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * period[7]::INT ELSE period[6:]::INT END, 1)) AS day,
         value
     FROM indicator_facts
     WHERE measure = 'Level' AND ({IS_SHORT_TERM} OR source_file = {NEWEST_RELEASE})
@@ -74,8 +74,8 @@ WITH dated AS (
         USING (instrument)
 )
 SELECT location,
-    printf('%04d-%02d', year(day),
-        CASE frequency WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * quarter(day) ELSE month(day) END) AS period,
+    printf('%04d-%02d', year(day), CASE frequency
+        WHEN 'A' THEN 1 WHEN 'Q' THEN 3 * quarter(day) ELSE month(day) END) AS period,
     origin, series, frequency, avg(value) AS value
 FROM dated WHERE location || series IS NOT NULL AND day IS NOT NULL AND isfinite(value)
 GROUP BY ALL

@@ -58,13 +58,14 @@ def publish_series_panel(store: Store, input_dir: str) -> DataFrame:
     """
     described = _describe_series(store.spark, input_dir)
     observations = store.table(OBSERVATIONS).read()
-    keys = [*described.select("keys.*").columns, "period", "fetch_id"]
+    dated = ["period", "fetch_id"]
+    keys = [*described.select("keys.*").columns, *dated]
     observed = described.join(observations.select("series_id").distinct(), "series_id")
     columns = label_columns(observed, "indicator", keys)
     labels = described.groupBy("series_id", "keys").agg(F.collect_set("indicator").alias("labels"))
-    means = observations.groupBy("series_id", "period", "fetch_id").agg(F.avg("value").alias("mean"))
+    means = observations.groupBy("series_id", *dated).agg(F.avg("value").alias("mean"))
     cells = [F.when(F.array_contains("labels", label), F.col("mean")) for label in columns]
-    wide = lookup(means, labels, ["series_id"], "inner").select("keys.*", *keys[-2:], *cells)
+    wide = lookup(means, labels, ["series_id"], "inner").select("keys.*", *dated, *cells)
     panel = store.publish("series_panel", name_panel(wide, keys, columns))
     return panel_cells(panel, keys, "indicator").selectExpr("* EXCEPT (fetch_id)", "fetch_id")
 

@@ -104,7 +104,8 @@ def read_csv(
 
 
 def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^file:///", "file:/"), F.lit("+"), F.lit("%2B")))
+    short = F.regexp_replace(uri, "^([a-z0-9]+):///", "$1:/")
+    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
 
 
 def _relative(spark: SparkSession, folder: str, file: Column) -> Column:

@@ -57,7 +57,8 @@ class LandedTable:
         changed = compared.where(F.col("status") != UNCHANGED)
         rows = decode(recent.join(changed, "path", "left_semi"))
         rows.withColumn("landing", F.lit(landing)).write.mode("append").parquet(self.path)
-        self.ledger.replace(stack(known.join(compared, "path", "left_anti"), compared.drop("status")))
+        untouched = known.join(compared, "path", "left_anti")
+        self.ledger.replace(stack(untouched, compared.drop("status")))
         statuses = files.select("path").distinct().join(compared, "path", "left")
         return statuses.select("path", "status").fillna(UNCHANGED)
 
@@ -76,7 +77,8 @@ class LandedTable:
         empty = self.spark.read.schema(schema).parquet()
         if not SharedPath(self.spark, self.path).exists():
             return empty
-        stored = empty.withColumns({"path": F.lit(""), "landing": F.lit(""), "unusable": F.lit(True)})
+        marks = {"path": F.lit(""), "landing": F.lit(""), "unusable": F.lit(True)}
+        stored = empty.withColumns(marks)
         rows = self.spark.read.schema(stored.schema).parquet(self.path).where(condition)
         current = rows.join(self.ledger.read(), ["path", "landing"], "left_semi")
         return stack(current, rows.where("landing IS NULL")).select(*empty.columns)

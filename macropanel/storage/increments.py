@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,8 @@ class DailyLog(IncrementalTable):
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         version = self.current()
-        folders = [f"{self.path}/{part}/on={day}" for day in days for part in version.parts.values()]
+        pairs = product(version.parts.values(), days)
+        folders = [f"{self.path}/{part}/on={day}" for part, day in pairs]
         found = [folder for folder in folders if SharedPath(self.spark, folder).exists()]
         return self._load(found, StructType.fromJson(version.schema))
 

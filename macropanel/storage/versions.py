@@ -117,7 +117,7 @@ class VersionedTable:
         self._version_file(self._newest_number() + 1).create_text(json.dumps(asdict(version)))
 
     def draft_split(self, rows: DataFrame, part: Column, **notes: Any) -> Version:
-        """Like ``draft``, in one write: each row goes to the part that a plain word or number names."""
+        """Like ``draft``, in one write. A plain word or number names the part of each row."""
         folder = f"data/{uuid.uuid4().hex}"
         rows.withColumn(_SPLIT, part).write.partitionBy(_SPLIT).parquet(f"{self.path}/{folder}")
         written = SharedPath(self.spark, f"{self.path}/{folder}").subfolders()

@@ -44,6 +44,14 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(samples) -> str:
+    """Sample tables with nulls, repeated rows and repeated keys throughout."""
+    if not (samples / "odd").exists():
+        pytest.skip("the sample folder has no odd tables")
+    return str(samples / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())

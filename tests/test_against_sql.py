@@ -15,6 +15,7 @@ def sql_of(job: Job) -> str | None:
     return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
 
 
+@pytest.mark.parametrize("input_dir", ["sample_dir", "odd_dir", "awkward_dir"], indirect=True)
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
 def test_job_agrees_with_sql(spark, input_dir, job):
     actual, expected = job(spark, input_dir).toArrow(), run_sql(sql_of(job), input_dir)

@@ -57,7 +57,8 @@ def test_typing_errors_are_counted_apart_and_make_no_bias(spark, tmp_path):
     latest = first + np.r_[0.5, -0.5, np.zeros(18)]
     first[5], latest[6] = 0, 10 * latest[6]
     folder = write_inputs(tmp_path, indicator_facts=facts(first) + facts(latest, "leading/2.csv"))
-    assert_same_rows(leading_revision_statistics(spark, folder), [("LDXAMP", 20, 2, 2, 0.0, 1 / 18, 0.5)])
+    statistics = leading_revision_statistics(spark, folder)
+    assert_same_rows(statistics, [("LDXAMP", 20, 2, 2, 0.0, 1 / 18, 0.5)])
 
 
 def test_two_series_or_two_months_never_share_a_monitor_cell(spark, tmp_path):
@@ -65,11 +66,12 @@ def test_two_series_or_two_months_never_share_a_monitor_cell(spark, tmp_path):
         rows = sheet_xml([[None, "Korea"], ["2020M01", value], ["2020M02", 2 * value]])
         return workbook({"monthly": rows, "Monthly": rows})
 
+    catalog = "Country Code,Short Name,Table Name,Long Name\nKOR,Korea,Korea,Korea"
     folder = write_inputs(
         tmp_path,
         workbooks=[("monitor/index.xlsx", NOON, book(100)), ("monitor/usd.xlsx", NOON, book(3))],
         workbook_settings=[(name, "SA", IN_USE, "trade", "exports") for name in ("index", "usd")],
-        csv_files=[("country_catalog/a.csv", NOON, "Country Code,Short Name,Table Name,Long Name\nKOR,Korea,Korea,Korea")],
+        csv_files=[("country_catalog/a.csv", NOON, catalog)],
     )
     cells = monitor_country_panel(spark, folder).select("country_code", "period", "value")
     expected = [("KOR", f"2020-0{n}", n * value) for n in (1, 2) for value in (100.0, 3.0)]
@@ -90,7 +92,7 @@ def test_quarters_fall_on_their_last_month_and_years_on_january(spark, tmp_path)
     folder = write_inputs(
         tmp_path,
         indicator_facts=facts([1, 2, 3, 5, 9, 9], PRODUCTION, "a:b", periods),
-        cube_observations=[("pmi", "A", "I", None, kind, date(2020, 5, 9), 7, NOON) for kind in "QAW"],
+        cube_observations=[("pmi", "A", "I", None, f, date(2020, 5, 9), 7, NOON) for f in "QAW"],
     )
     assert_same_rows(
         country_month_panel(spark, folder).drop("location"),
@@ -129,5 +131,6 @@ def test_each_quarter_takes_the_first_usable_guide_and_gaps_end_a_run(spark, tmp
     folder = write_inputs(tmp_path, cube_observations=own + quarters, indicator_facts=output)
     found = cube_monthly_disaggregation(spark, folder).orderBy("month_start").collect()
     assert [row.guide for row in found[::3]] == ["own", "output", "flat", "flat"]
-    assert [row.value for row in found] == pytest.approx([10, 20, 30, 12, 8, 4, *[-1] * 3, *[9] * 3])
+    expected = [10, 20, 30, 12, 8, 4, -1, -1, -1, 9, 9, 9]
+    assert [row.value for row in found] == pytest.approx(expected)
     assert found[-1].month_start == date(2001, 3, 1)

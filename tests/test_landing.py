@@ -1,4 +1,4 @@
-"""Landing sees replaced files, ignores unchanged ones and survives a stop. All files are made up."""
+"""Landing sees replaced files, skips unchanged ones and survives a stop. The files are made up."""
 
 import json
 from datetime import date
@@ -40,7 +40,10 @@ def test_a_replaced_release_replaces_its_facts_and_history(spark, folders, deliv
     deliver({"leading/1.csv": header + "A,x,jan,1\n"})
     for records, expected in [
         ("A,x,jan,2\nA,x,feb,2\n", [("jan", 2.0, 2), ("feb", 2.0, 1)]),
-        ('A,"two\nlines, ""quoted""",feb,3\nA,5",mar,4', [("jan", 1.0, 1), ("feb", 3.0, 1), ("mar", 4.0, 1)]),
+        (
+            'A,"two\nlines, ""quoted""",feb,3\nA,5",mar,4',
+            [("jan", 1.0, 1), ("feb", 3.0, 1), ("mar", 4.0, 1)],
+        ),
     ]:
         deliver({"leading/2.csv": header + records})
         land_facts(spark, downloads, tables)
@@ -135,7 +138,7 @@ def test_saved_pages_keep_columns_never_seen_before(spark, folders, deliver, tmp
         "pages/2.html": price_page([("", "mon", "x", "9")], ["Bid", "날짜", "Bid", "bid"]),
         "pages/3.html": price_page([("7",)], ["종가"]),
     }
-    entries = ({"path": path, "page_id": n, "batch_seq": n, "url": "u"} for n, path in enumerate(pages))
+    entries = ({"path": at, "page_id": n, "batch_seq": n, "url": "u"} for n, at in enumerate(pages))
     deliver(pages | {"page_lists/a.json": listing(*entries)})
     expected = [("oil", "mon", "Bid", "", 1), ("oil", "mon", "bid", "9", 1)]
     assert_same_rows(history_from_saved_pages(spark, *folders), expected)

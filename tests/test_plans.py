@@ -33,10 +33,13 @@ PYTHON_JOBS = {
     "price_page_cells",
     "price_upsert_changes",
     "similar_series_search",
+    "stream_monitor_workbooks",
+    "stream_price_upsert",
     "workbook_cells",
 }
 
-BATCH_JOBS = [name for name in all_jobs() if not name.startswith(("stream_", "refresh_"))]
+# The full refresh only runs other jobs.
+JOBS = [name for name in all_jobs() if name != "refresh_all_sources"]
 
 
 @pytest.fixture
@@ -60,7 +63,7 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"Arguments: (hash|range)partitioning", plan))
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", JOBS)
 def test_no_job_depends_on_its_data_being_small(plans_of, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plans_of(name)
@@ -68,7 +71,7 @@ def test_no_job_depends_on_its_data_being_small(plans_of, configure, name):
     assert "CartesianProduct" not in plan
     assert not re.search(r"SinglePartition.*\n\n\(\d+\) (Sort|Window)\n", plan)
     assert "BatchEvalPython" not in plan
-    assert "InMemoryRelation" not in plan
+    assert "InMemoryRelation" not in plan or name.startswith("stream_")
     assert "ShuffledHashJoin" not in plan
     assert ("Arrow" in plan) == (name in PYTHON_JOBS)
 

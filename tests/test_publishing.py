@@ -135,7 +135,8 @@ def test_refreshed_cube_means_equal_a_rebuild(spark, awkward_dir, store, tmp_pat
 def test_a_load_split_across_runs_or_withdrawn_equals_a_rebuild(spark, store, tmp_path):
     cell, loaded = awkward.tables()["cube_observations"][0][:6], datetime(2021, 2, 1)
     for values, change in [([10], (None, 10, 1)), ([10, 30], (10, 20, 1)), ([30], (20, 30, -1))]:
-        rows = [(*cell, value, loaded) for value in values] + [("other", *cell[1:], 1, datetime.min)]
+        rows = [(*cell, value, loaded) for value in values]
+        rows += [("other", *cell[1:], 1, datetime.min)]
         folder = write_inputs(tmp_path / "in", cube_observations=rows)
         assert_same_rows(cube_incremental_refresh(spark, folder, store.folder), [(*cell, *change)])
         assert_same_rows(means_table(store).read().select("value"), [(1.0,), (float(change[1]),)])

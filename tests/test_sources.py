@@ -152,7 +152,7 @@ def test_the_last_of_a_repeated_attribute_counts(frame):
 
 
 def test_unquoted_metadata_numbers_keep_their_text(frame):
-    payload = r'{"id": "a\":1", "n": 1.50, "big": -12345678901234567890.10e1, "all": [1], "t": true}'
+    payload = r'{"id": "a\":1", "n": 1.50, "big": -12345678901234567890.10e1, "all":[1], "t":true}'
     found = parse_metadata(frame("payload string", [(payload,)])).first().attributes
     numbers = {"n": "1.50", "big": "-12345678901234567890.10e1"}
     assert found == {"id": 'a":1', "all": "[1]", "t": "true"} | numbers
