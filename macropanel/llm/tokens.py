@@ -1,8 +1,9 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import os
+import string
 import struct
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +28,10 @@ _PIECES = pa.schema(
     }
 )
 
-Encoder = Callable[[list[bytes]], list[bytes]]
+_PUNCTUATION = string.punctuation.encode()
+
+# Stands for a letter that only the whole tokenizer can handle.
+_SPECIAL = " "
 
 
 def token_pieces(
@@ -38,18 +42,19 @@ def token_pieces(
     A null or empty text is one piece holding ``end_id``. Repeated rows give repeated pieces, a null
     id stays null, and other columns are ignored. ``tokenizer_file`` is read once, where the job is
     started. ``by_word`` encodes each distinct word once, which is several times faster; it gives
-    the same ids only if the tokenizer drops white space and never merges across it.
+    the same ids only if the tokenizer drops white space and splits punctuation from letters.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     end, width = struct.pack("<I", end_id), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        encoder = None
         for batch in text_slices(batches):
-            encode = encode or _encoder(definition.value, by_word)
+            if encoder is None:
+                encoder = Encoder(definition.value)
             pieces = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encode(encoded_texts_of(batch))):
-                ids += end
+            for doc, text in zip(batch["doc_id"].to_pylist(), encoded_texts_of(batch)):
+                ids = (encoder.by_word(text) if by_word else encoder.whole(text)) + end
                 for no, start in enumerate(range(0, len(ids), width)):
                     piece = ids[start : start + width]
                     pieces.append((doc, no, no * capacity, len(piece) // ID_BYTES, piece))
@@ -59,28 +64,53 @@ def token_pieces(
     return docs.select(doc_id(), "text").mapInArrow(cut, schema)
 
 
-def _encoder(definition: bytes, by_word: bool) -> Encoder:
-    # A task has one core, and a pool of threads would compete with the other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[bytes, bytes] = {}
-
-    def whole(texts: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(
-            [text.decode(errors="replace") for text in texts], add_special_tokens=False
-        )
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in found]
-
-    def wordwise(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, whole(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Frequent words turn up early, so the latest ones are forgotten first.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        return encoded
-
-    return wordwise if by_word else whole
+class Encoder(dict):
+    """A tokenizer from UTF-8 text to packed ids, and a memo of the words that it has seen."""
+
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge, self._letters = self._tokenizer.model.tokenize, _Letters(self._tokenizer)
+
+    def whole(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._word(word)
+        # Frequent words turn up early, so a full memo just stops growing.
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        """Preparing a word costs the tokenizer more than merging it, so plain letters skip that."""
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode(errors="replace")
+        if not letters.isalpha():
+            return self.whole(word)
+        if stem != word:
+            return self[stem] + self[word[len(stem) :]]
+        prepared = letters.translate(self._letters)
+        if _SPECIAL in prepared or not unicodedata.is_normalized("NFKC", letters):
+            return self.whole(word)
+        ids = [token.id for token in self._merge(prepared)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Letters(dict):
+    """What a tokenizer's own preparation makes of each letter inside a word, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        probe = f"a{chr(code)}a"
+        normal = self._normalizer.normalize_str(probe) if self._normalizer is not None else probe
+        (piece, _), *others = self._splitter.pre_tokenize_str(normal)
+        self[code] = piece[1:-1] if not others and piece[0] == piece[-1] == "a" else _SPECIAL
+        return self[code]

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from macropanel.llm.configurations import plan_bins
 from macropanel.llm.packing import assemble_sequences, linear_groups, pack_pieces
 from macropanel.llm.queries import TOKENIZER_FILE, packed_sequences
-from macropanel.llm.tokens import token_pieces
+from macropanel.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import DOCUMENTS, TEXTS, odd_documents, prose, with_clashes, write_table
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -46,6 +47,17 @@ def test_pieces_of_odd_documents_are_those_of_the_whole_text(spark, tmp_path):
     assert count_valid_sequences(packed, 2048) == -(-sum(row[3] for row in expected) // 2048)
 
 
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    return Encoder(Path(tokenizer_file()).read_bytes())
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.text() | st.text("aSsé'.,1 \n\x0b\x1c\x85\xa0İΣ\u0301\u1100\u1161ǅª漢"))
+def test_encoding_by_word_equals_encoding_the_whole(encoder, text):
+    assert encoder.by_word(text.encode()) == encoder.whole(text.encode())
+
+
 def test_sequences_decode_back_to_their_documents(frame):
     file = tokenizer_file("byte_bpe_50k.json")
     texts = {no: f" {prose(no, no)}\n\n" for no in range(12)}
