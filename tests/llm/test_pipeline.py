@@ -45,4 +45,6 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, frame):
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).isEmpty()
+    output = str(tmp_path / "plan")
+    corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, []), output])
+    assert spark.read.parquet(output).isEmpty()
