@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return the column
 A stage treats nulls, repeated rows and empty tables as the operator that it calls does.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from macropanel.llm.lines import drop_recurring_lines
 from macropanel.llm.mixing import mix_sources, mixed_documents
 from macropanel.llm.queries import SOURCE_WEIGHTS, packing_plan, read_corpus
 from macropanel.llm.simhash import drop_near_duplicates
+from macropanel.session import build_session
 from macropanel.sources.tables import spread
 from macropanel.storage.scratch import staged
 
@@ -73,6 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Plan training sequences from raw documents.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.input).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set each row aside in a struct, where an operator's own columns cannot replace any."""
     row = F.struct("*").withField("text", F.lit("")).alias("row")
@@ -88,3 +101,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     count = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(count, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
