@@ -91,13 +91,11 @@ class Encoder(dict):
         """Preparing a word costs the tokenizer more than merging it, so plain letters skip that."""
         stem = word.rstrip(_PUNCTUATION)
         letters = stem.decode(errors="replace")
-        if not letters.isalpha():
+        prepared = letters.translate(self._letters) if letters.isalpha() else _SPECIAL
+        if _SPECIAL in prepared or not unicodedata.is_normalized("NFKC", letters):
             return self.whole(word)
         if stem != word:
             return self[stem] + self[word[len(stem) :]]
-        prepared = letters.translate(self._letters)
-        if _SPECIAL in prepared or not unicodedata.is_normalized("NFKC", letters):
-            return self.whole(word)
         ids = [token.id for token in self._merge(prepared)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
