@@ -1,10 +1,12 @@
 """What the corpus operators share: words, document identity and bounded batches of text."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,3 +83,16 @@ def with_text_results(
         return pa.concat_arrays([pa.StructArray.from_arrays(compute(s), columns) for s in slices])
 
     return docs.drop(*columns).select("*", F.inline_outer(F.array(results("text"))))
+
+
+def broadcast(rows: DataFrame, value: object) -> Broadcast:
+    """Send a bounded object to each executor once, with its classes, as task functions are sent."""
+    return rows.sparkSession.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

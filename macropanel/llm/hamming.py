@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.llm.documents import broadcast
 from macropanel.operators.arrays import blocks_by, spans
 from macropanel.storage.scratch import staged
 
@@ -67,7 +68,7 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_rows: int = 32_768)
     count, correlation = _bit_correlation(prints)
     # A partition about log2(count) bits wide balances probes against chance candidates.
     groups = group_bits(correlation, min(max(round(BITS / log2(count + 2)), 2), 4))
-    partitions = prints.sparkSession.sparkContext.broadcast(_profile(prints, groups, max_distance))
+    partitions = broadcast(prints, _profile(prints, groups, max_distance))
     cell_bits = min(ceil(log2(4 * count / tile_rows + 1)), min(map(len, groups)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

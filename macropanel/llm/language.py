@@ -16,7 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.documents import map_characters, text_slices, texts_of, with_text_results
+from macropanel.llm.documents import (
+    broadcast,
+    map_characters,
+    text_slices,
+    texts_of,
+    with_text_results,
+)
 from macropanel.operators.arrays import spans
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
@@ -123,7 +129,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language, the result is ``und`` with score 0. Ties go to the language that sorts first. Repeated
     rows stay repeated. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs, model)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         names, scores = shared.value.predict(texts_of(batch))
