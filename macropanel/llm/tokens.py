@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from macropanel.llm.documents import doc_id, encoded_texts_of, text_slices
+from macropanel.llm.documents import broadcast, doc_id, encoded_texts_of, text_slices
 
 # Ids are stored as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
 
-# Words whose ids a task remembers.
-_REMEMBERED_WORDS = 600_000
+# Words whose ids a worker remembers.
+_REMEMBERED_WORDS = 1_000_000
 
 _PIECES = pa.schema(
     {
@@ -44,15 +44,13 @@ def token_pieces(
     started. ``by_word`` encodes each distinct word once, which is several times faster; it gives
     the same ids only if the tokenizer drops white space and splits punctuation from letters.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    shared = broadcast(docs, Encoder(Path(tokenizer_file).read_bytes()))
     end, width = struct.pack("<I", end_id), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            if encoder is None:
-                encoder = Encoder(definition.value)
-            pieces = []
+            encoder, pieces = shared.value, []
             for doc, text in zip(batch["doc_id"].to_pylist(), encoded_texts_of(batch)):
                 ids = (encoder.by_word(text) if by_word else encoder.whole(text)) + end
                 for no, start in enumerate(range(0, len(ids), width)):
@@ -68,11 +66,14 @@ class Encoder(dict):
     """A tokenizer from UTF-8 text to packed ids, and a memo of the words that it has seen."""
 
     def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge, self._letters = self._tokenizer.model.tokenize, _Letters(self._tokenizer)
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
+
     def whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
