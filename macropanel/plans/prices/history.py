@@ -22,7 +22,7 @@ from macropanel.plans.prices.pages import (
 )
 from macropanel.sources.html_tables import extract_tables, table_problem
 from macropanel.sources.rejects import rejected
-from macropanel.sources.tables import read_table, table_stamp
+from macropanel.sources.tables import read_table, read_with_landing, table_stamp
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
@@ -77,12 +77,13 @@ def update_history(
 ) -> DataFrame:
     """Merge the listed pages that no earlier run has seen, and return all of the history.
 
-    Only the buckets of their instruments are rewritten, unless the saved rows or the required
-    headers have changed too.
+    Only the buckets of their instruments are rewritten, unless a page has been replaced or the
+    saved rows or required headers have changed.
     """
     history, decoded = history_table(store, buckets), _decode_new_pages(store, input_dir)
     tables = decoded.read().withColumn("problem", table_problem(required_headers))
-    basis = [table_stamp(store.spark, input_dir, "price_history"), list(required_headers)]
+    saved_stamp = table_stamp(store.spark, input_dir, "price_history")
+    basis = [saved_stamp, list(required_headers), decoded.note("replaced_in")]
     notes = {"basis": basis, "run": decoded.last_number()}
 
     def merge() -> None:
@@ -149,20 +150,30 @@ def _read_price_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     instruments = read_table(spark, input_dir, "instruments").select("url", "instrument")
-    pages = read_table(spark, input_dir, "price_pages")
-    return pages.join(instruments, "url", "left").select(*_PAGE, "html")
+    pages = read_with_landing(spark, input_dir, "price_pages")
+    return pages.join(instruments, "url", "left").select(*_PAGE, "landing", "html")
 
 
 def _decode_new_pages(store: Store, input_dir: str) -> IncrementalTable:
     """The extracted table of every listed page so far, with the ``run`` that extracted it."""
     decoded = IncrementalTable(store.spark, store.path("price_tables"))
-    pages, run = _read_pages(store.spark, input_dir).where(present("instrument")), 0
-    if decoded.current():
-        new = staged(pages.select(*_PAGE).subtract(decoded.read().select(*_PAGE)))
-        if (first := new.agg(F.min("page_id")).first()[0]) is None:
-            return decoded
+    pages = _read_pages(store.spark, input_dir).where(present("instrument"))
+    run = decoded.note("increment", -1) + 1
+
+    def tables_of(some: DataFrame) -> DataFrame:
+        return extract_tables(some, CONTAINER_ID).withColumn("run", F.lit(run))
+
+    if not decoded.current():
+        decoded.apply(tables_of(pages), run)
+        return decoded
+    earlier = decoded.read()
+    new = staged(pages.drop("html").subtract(earlier.select(*_PAGE, "landing")))
+    if (first := new.agg(F.min("page_id")).first()[0]) is not None:
         # Ids rise with time, so the bound lets the scan skip the files of older pages.
-        pages = pages.where(F.col("page_id") >= first).join(new, _PAGE, "left_semi")
-        run = decoded.last_number() + 1
-    decoded.apply(extract_tables(pages, CONTAINER_ID).withColumn("run", F.lit(run)), run)
+        tables = tables_of(pages.where(F.col("page_id") >= first).join(new, _PAGE, "left_semi"))
+        if earlier.join(new, _PAGE, "left_semi").isEmpty():
+            decoded.apply(tables, run)
+        else:
+            current = stack(earlier.join(new, _PAGE, "left_anti"), tables)
+            decoded.replace(current, increment=run, replaced_in=run)
     return decoded

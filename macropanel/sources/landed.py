@@ -41,6 +41,8 @@ class LandedTable:
         digest decides, or without ``by_content``, for files too large to hold, it is replaced.
         """
         known = self.ledger.read(_LEDGER)
+        if not (folder := SharedPath(self.spark, self.path)).exists():
+            folder.make_folder()
         if not self.ledger.current():
             self.ledger.commit(Version({}, known.schema.jsonValue(), {}))
         touched = staged(files.select(*_STAMP).subtract(known.select(*_STAMP)))
@@ -75,8 +77,6 @@ class LandedTable:
 
     def _current(self, schema: str, condition: str) -> DataFrame:
         empty = self.spark.read.schema(schema).parquet()
-        if not SharedPath(self.spark, self.path).exists():
-            return empty
         marks = {"path": F.lit(""), "landing": F.lit(""), "unusable": F.lit(True)}
         stored = empty.withColumns(marks)
         rows = self.spark.read.schema(stored.schema).parquet(self.path).where(condition)

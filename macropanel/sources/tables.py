@@ -78,6 +78,14 @@ def read_table(
     return reader.parquet(path)
 
 
+def read_with_landing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A Parquet table with each row's ``landing``, which changes when its file is replaced."""
+    path, schema = table_path(input_dir, name), f"{SCHEMAS[name]}, landing string"
+    if (landed := LandedTable(spark, path)).ledger.current():
+        return landed.read(schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _read_sheet(declared: DataFrame, path: str, added_columns: bool) -> DataFrame:
     reader = declared.sparkSession.read.options(
         header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"

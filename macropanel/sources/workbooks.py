@@ -8,7 +8,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -60,14 +60,18 @@ def decode_cells(
         texts = [labels, [grid[place] for place in places], *headers, [None] * size]
         return pa.record_batch([[path] * size, [name] * size, rows, columns, *texts], schema=schema)
 
+    def sheet_batches(path: str, name: str, grid: Grid) -> list[pa.RecordBatch]:
+        remaining, found = iter(grid if sheet in (None, name) else ()), []
+        while places := list(islice(remaining, _BATCH_CELLS)):
+            found.append(sheet_batch(path, name, grid, places))
+        return found
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, sheets in _read_all(batches):
+        for path, sheets in _read_all(batches, sheet_batches):
             if sheets is None:
                 yield pa.RecordBatch.from_pylist([{"path": path, "problem": "unreadable"}], schema)
-            for name, grid in sheets or ():
-                remaining = iter(grid if sheet in (None, name) else ())
-                while places := list(islice(remaining, _BATCH_CELLS)):
-                    yield sheet_batch(path, name, grid, places)
+            for found in sheets or ():
+                yield from found
 
     return spread(workbooks.select("path", "content")).mapInArrow(decode, from_arrow_schema(schema))
 
@@ -77,7 +81,7 @@ def count_sheets(workbooks: DataFrame) -> DataFrame:
     schema = pa.schema([("path", pa.string()), ("sheets", pa.int32())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, sheets in _read_all(batches):
+        for path, sheets in _read_all(batches, lambda *_: None):
             number = None if sheets is None else len(sheets)
             yield pa.record_batch([[path], [number]], schema=schema)
 
@@ -85,18 +89,19 @@ def count_sheets(workbooks: DataFrame) -> DataFrame:
 
 
 def _read_all(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[str, list[tuple[str, Grid]] | None]]:
+    batches: Iterator[pa.RecordBatch], condense: Callable[[str, str, Grid], object]
+) -> Iterator[tuple[str, list | None]]:
+    """Only a whole file counts, so each sheet is condensed and kept until the last is read."""
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:
-                sheets = _read_workbook(content.as_py())
+                sheets = [condense(path, *sheet) for sheet in _read_workbook(content.as_py())]
             except _DAMAGE:
                 sheets = None
-            yield path.as_py(), sheets
+            yield path, sheets
 
 
-def _read_workbook(content: bytes) -> list[tuple[str, Grid]]:
+def _read_workbook(content: bytes) -> Iterator[tuple[str, Grid]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, strings = {}, []
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -104,13 +109,11 @@ def _read_workbook(content: bytes) -> list[tuple[str, Grid]]:
             parts[link.attrib["Id"]] = part
             if link.attrib["Type"].endswith("/sharedStrings"):
                 strings = [_string(item) for item in ElementTree.fromstring(archive.read(part))]
-        sheets = []
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         for tab in book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
             with archive.open(parts[attributes["id"]]) as xml:
-                sheets.append((attributes["name"], _read_sheet(xml, strings)))
-        return sheets
+                yield attributes["name"], _read_sheet(xml, strings)
 
 
 def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:

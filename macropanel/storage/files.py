@@ -35,6 +35,9 @@ class SharedPath:
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

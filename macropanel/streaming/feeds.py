@@ -49,8 +49,10 @@ class Feed:
         if not self.poll:
             files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
             batch_files = min(batch_files, math.ceil(files / _FIRST_RUN_BATCHES) or 1)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
-        return reader.parquet(folder).where(wanted)
+        # A landed table also holds its malformed records, marked as such.
+        reader = self.spark.readStream.schema(f"{schema}, unusable boolean")
+        rows = reader.option("maxFilesPerTrigger", batch_files).parquet(folder)
+        return rows.where("unusable IS NOT TRUE").drop("unusable").where(wanted)
 
     def run(
         self, stream: DataFrame, fold: Callable[[DataFrame, int], None], mode: str = "append"

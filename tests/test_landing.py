@@ -15,7 +15,9 @@ from macropanel.plans.landing import land_cube_extracts, land_documents, land_fa
 from macropanel.plans.overview.raw_files import workbook_cells
 from macropanel.sources.landed import LandedTable
 from macropanel.sources.tables import read_table, table_path
+from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
+from macropanel.streaming.feeds import Feed
 from tests.support.builders import observations, price_page, sheet_xml, workbook, write_files
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -142,3 +144,14 @@ def test_saved_pages_keep_columns_never_seen_before(spark, folders, deliver, tmp
     deliver(pages | {"page_lists/a.json": listing(*entries)})
     expected = [("oil", "mon", "Bid", "", 1), ("oil", "mon", "bid", "9", 1)]
     assert_same_rows(history_from_saved_pages(spark, *folders), expected)
+    deliver({"pages/2.html": "blocked"})
+    assert rows_of(history_from_saved_pages(spark, *folders)) == [("oil", "mon", "종가", "1", 0)]
+
+
+def test_a_stream_over_landed_facts_skips_malformed_records(spark, folders, deliver):
+    downloads, tables, output = folders
+    deliver({"short_term/a.csv": "LOCATION,Value\nA,1\nB,2,3\n"})
+    land_facts(spark, downloads, tables)
+    feed = Feed(Store(spark, output), "copy")
+    feed.run(feed.follow(tables, "indicator_facts"), feed.table.apply)
+    assert rows_of(feed.table.read().select("location")) == [("A",)]
