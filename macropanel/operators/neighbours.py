@@ -69,7 +69,8 @@ def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> Dat
 
 def _search_cells(routes: DataFrame, count: int, cell_size: int) -> DataFrame:
     # Identical profiles are interchangeable: this many of them fill any other owner's list.
-    copies = routes.withColumn("shape", F.sha2(F.to_json(F.struct("months", "weights")), 256))
+    shape = F.struct(F.xxhash64("months", "weights"), F.xxhash64("weights", "months"))
+    copies = routes.withColumn("shape", shape)
     per_owner = top_per_group(copies, ["group", "shape", "owner"], ["name"], count)
     needed = top_per_group(per_owner, ["group", "shape"], _ID, 2 * count)
     members = staged(needed.select(*_PROFILE, F.col("home").alias("cell")))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macropanel.parallel import together
 from macropanel.plans.prices.history import FIELDS, KEYS, PRECEDENCE, read_saved_rows, winning_rows
 from macropanel.plans.prices.pages import REJECT_COLUMNS, page_rows, price_tables
 from macropanel.sources.rejects import rejected
@@ -22,6 +23,9 @@ def stream_price_upsert(
         with cached(price_tables(pages, instruments)) as tables:
             feed.commit(number, winning_rows(page_rows(tables)), rejected(tables, *REJECT_COLUMNS))
 
-    feed.table.start_from(winning_rows(read_saved_rows(spark, input_dir)))
-    feed.run(feed.follow(input_dir, "price_pages"), fold)
+    _, pages = together(
+        lambda: feed.table.start_from(winning_rows(read_saved_rows(spark, input_dir))),
+        lambda: feed.follow(input_dir, "price_pages"),
+    )
+    feed.run(pages, fold)
     return feed.table.read().select(*KEYS, *FIELDS, "page_id")
