@@ -28,7 +28,9 @@ def document_key() -> Column:
 
     The key is never null and tells apart different texts under one id. Keys sort by id, null first.
     """
-    return F.struct(doc_id(), F.xxhash64("text").alias("digest")).alias("document")
+    # The cast gives the key the type that it has once stored. A join would otherwise cast it, and
+    # its shuffle could not serve the next step too.
+    return F.struct(doc_id(), F.xxhash64("text")).cast(KEY_TYPE).alias("document")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def mix_sources(
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix of ``docs`` as ``(shard, slot, source, doc_ids, texts)``, one row per block."""
     cuts = _with_texts(docs, mix, ["shard", "slot", "offset"])
-    parts = cuts.select("row.source", "document.doc_id", F.inline("cuts"))
+    parts = cuts.select("row.source", "row.doc_id", F.inline("cuts"))
     blocks = parts.groupBy("shard", "slot", "source").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts")
     )
@@ -245,8 +245,9 @@ def _with_texts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
     wanted = mix.stretches.groupBy(*keys, "place", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words", *details))).alias("cuts")
     )
-    rows = docs.select(document_key(), "source", F.struct("*").alias("row"))
-    rows, wanted = (side.withColumn("key", F.struct(*keys)) for side in (rows, wanted))
+    wanted = wanted.select(F.struct(*keys).alias("key"), "cuts")
+    key = F.struct(document_key(), "source").cast(wanted.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     # The plan already counts a repeated row as often as it occurs.
     single = top_per_group(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1)
 
@@ -258,7 +259,7 @@ def _with_texts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
         return F.transform("cuts", text_of)
 
     words = F.regexp_extract_all("row.text", F.lit(f"{SPACE}*+{WORD}{SPACE}*+"), 0)
-    return single.join(wanted.select("key", "cuts"), "key").withColumn("cuts", let(words, cut_from))
+    return single.join(wanted, "key").withColumn("cuts", let(words, cut_from))
 
 
 def _weights_of(names: list[str | None], weights: Weights) -> np.ndarray:

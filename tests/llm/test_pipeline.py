@@ -1,5 +1,9 @@
 """Each stage's decisions reach the next one."""
 
+import re
+
+import pytest
+
 import corpus_pipeline
 from macropanel.storage.scratch import staged
 from tests.llm.corpus import (
@@ -44,6 +48,14 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, frame):
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
+def test_texts_are_shuffled_once(spark, frame, configure, capsys, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = staged(frame(DOCUMENTS, [document(no, prose(no, 9)) for no in range(9)]))
+    dict(corpus_pipeline.STAGES)[name](spark, docs, "").explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     output = str(tmp_path / "plan")
     corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, []), output])
