@@ -141,7 +141,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    least = top_per_group(drawn.drop("text").distinct(), ["lang"], ["draw"], texts_per_language)
+    draws = staged(drawn.drop("text").distinct())
+    # Hashes are uniform, so this keeps about twice the sample, however common the language.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    counted = draws.join(staged(draws.groupBy("lang").count()), "lang")
+    near = counted.where(expected_rank <= 2 * texts_per_language + 50)
+    least = top_per_group(near, ["lang"], ["draw"], texts_per_language)
     limits = staged(least.groupBy("lang").agg(F.max("draw").alias("limit")))
     return drawn.join(limits, "lang").where("draw <= limit").select("lang", "text").distinct()
 
