@@ -220,7 +220,8 @@ def _slots(
         draw, "shard long, firsts array<long>, counts array<long>"
     )
     dealt = shards.repartition(min(lots * _SHARDS_PER_LOT + 1, shuffle_partitions(shards)))
-    return dealt.mapInArrow(expand, ", ".join(f"{name} long" for name in names))
+    # Unless they are stored, Spark takes the slots to be as few as the lots and broadcasts them.
+    return staged(dealt.mapInArrow(expand, ", ".join(f"{name} long" for name in names)))
 
 
 def _block_parts(laid_out: DataFrame, sizes: np.ndarray, block_words: int) -> DataFrame:
