@@ -6,7 +6,9 @@ import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,6 +20,9 @@ ID_BYTES = 4
 # Words whose ids a worker remembers.
 _REMEMBERED_WORDS = 1_000_000
 
+# Text that is encoded at a time. The more there is, the fewer of its words are distinct.
+_SLICE_BYTES = 2**23
+
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,10 +54,11 @@ def token_pieces(
     end, width = struct.pack("<I", end_id), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            encoder, pieces = shared.value, []
-            for doc, text in zip(batch["doc_id"].to_pylist(), encoded_texts_of(batch)):
-                ids = (encoder.by_word(text) if by_word else encoder.whole(text)) + end
+        for batch in text_slices(batches, _SLICE_BYTES):
+            encoder, texts, pieces = shared.value, encoded_texts_of(batch), []
+            encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
+            for doc, body in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = body + end
                 for no, start in enumerate(range(0, len(ids), width)):
                     piece = ids[start : start + width]
                     pieces.append((doc, no, no * capacity, len(piece) // ID_BYTES, piece))
@@ -78,11 +84,17 @@ class Encoder(dict):
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def by_word(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. Arrow finds the distinct words, and only those are looked up."""
+        words = _split_words(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        per_text = pa.LargeListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(per_text, pa.scalar(b"", ids.type)).to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._word(word)
+        ids = self._word(word.strip())
         # Frequent words turn up early, so a full memo just stops growing.
         if len(self) < _REMEMBERED_WORDS:
             self[word] = ids
@@ -96,11 +108,29 @@ class Encoder(dict):
         if _SPECIAL in prepared or not unicodedata.is_normalized("NFKC", letters):
             return self.whole(word)
         if stem != word:
-            return self[stem] + self[word[len(stem) :]]
+            return self[b" " + stem] + self[word[len(stem) :]]
         ids = [token.id for token in self._merge(prepared)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _split_words(texts: list[bytes]) -> pa.LargeListArray:
+    """Cut each text before spaces and line feeds, and before a point or comma that follows a to z.
+
+    No byte is left out, so the words share one buffer, and most of them begin with a space.
+    """
+    joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    codes, is_cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+    before, after = codes[:-1], codes[1:]
+    is_cut[1:-1] = (after == ord(".")) | (after == ord(","))
+    is_cut[1:-1] &= (before >= ord("a")) & (before <= ord("z"))
+    is_cut[1:-1] |= (after == ord(" ")) | (after == ord("\n"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+
+
 class _Letters(dict):
     """What a tokenizer's own preparation makes of each letter inside a word, by code point."""
 

@@ -20,6 +20,9 @@ from tests.support.compare import assert_same_rows, rows_of
 
 PIECES = "no bigint, length bigint"
 
+TRICKY_PARTS = [*"aSsé'.,1 \n\x0b\x1c\x85\xa0İΣ\u0301\u1100\u1161ǅª漢", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS)).map("".join)
+
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -53,9 +56,10 @@ def encoder() -> Encoder:
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.text() | st.text("aSsé'.,1 \n\x0b\x1c\x85\xa0İΣ\u0301\u1100\u1161ǅª漢"))
-def test_encoding_by_word_equals_encoding_the_whole(encoder, text):
-    assert encoder.by_word(text.encode()) == encoder.whole(text.encode())
+@given(st.lists(st.text() | TRICKY_TEXTS, min_size=1, max_size=3))
+def test_encoding_by_word_equals_encoding_the_whole(encoder, texts):
+    encoded = [text.encode() for text in texts]
+    assert encoder.by_word(encoded) == list(map(encoder.whole, encoded))
 
 
 def test_sequences_decode_back_to_their_documents(frame):
