@@ -25,6 +25,7 @@ _WILDCARD = 0
 
 _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]")
+_HAS_LETTER = re.compile(r"[^\W\d_]")
 
 
 def drop_recurring_lines(
@@ -35,14 +36,19 @@ def drop_recurring_lines(
     similarity: float = 0.6,
     min_tokens: int = 3,
     leaf_lines: int = 1024,
+    min_documents_if_short: int = 10,
 ) -> DataFrame:
     """Remove from ``text`` every line whose template occurs in ``min_documents`` documents or more.
 
     ``n_lines`` and ``dropped_lines``, their numbers from 0, are added or replaced; other columns
     stay. Lines end at line feeds and tokens at white space. A token with a digit is a wildcard from
     the start. A line fits a template if the share ``similarity`` of its positions agree, among
-    them ``min_tokens`` fixed ones; so shorter and blank lines always stay. With ``keep_first`` a
-    template stays in the document with the least id, so that copies do not all lose their text.
+    them ``min_tokens`` fixed ones. With ``keep_first`` a template stays in the document with the
+    least id, so that copies do not all lose their text.
+
+    A line with fewer tokens, such as "Read more" or any line in a script without spaces, is its own
+    template. Such lines are often equal by chance, so they go from ``min_documents_if_short``
+    documents on. Those without a letter, such as blank lines and closing braces, always stay.
 
     A null or empty text stays as it is, and a text that loses all lines becomes empty. Repeated
     rows count as one document and are treated alike. Rows with a null id are told apart by their
@@ -57,12 +63,14 @@ def drop_recurring_lines(
     general = _templates(_leaves(lines).where("size(members) > 1"), *fit).where("line != template")
     uses = staged(
         lines.join(general.select("line", "template"), "line", "left").select(
-            "document", "line_no", F.coalesce("template", "line").alias("template")
+            "document", "line_no", "short", F.coalesce("template", "line").alias("template")
         )
     )
-    users = uses.select("template", "document").distinct().groupBy("template")
+    users = uses.select("template", "short", "document").distinct().groupBy("template", "short")
     counted = users.agg(F.count("*").alias("documents"), F.min("document").alias("first"))
-    hits = lookup(uses, counted.where(F.col("documents") >= min_documents), ["template"], "inner")
+    needed = F.when(F.col("short"), min_documents_if_short).otherwise(min_documents)
+    recurring = counted.where(F.col("documents") >= needed).select("template", "first")
+    hits = lookup(uses, recurring, ["template"], "inner")
     if keep_first:
         hits = hits.where("document != first")
     drops = hits.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
@@ -90,10 +98,13 @@ def cluster_lines(tokens: np.ndarray, similarity: float, min_tokens: int) -> tup
 def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
     """A row per line, with hashes of its leaf, of itself and of each of its tokens."""
 
+    def leaf_of(words: list[bytes]) -> int:
+        return _hash(b"%d" % len(words), *words[:leading_tokens])
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [
-                (row, no, _hash(b"%d" % len(words), *words[:leading_tokens]), *_line(words))
+                (row, no, len(words) < min_tokens, leaf_of(words), *_line(words))
                 for row, text in enumerate(encoded_texts_of(batch))
                 for no, words in _masked_lines(text, min_tokens)
             ]
@@ -101,8 +112,8 @@ def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
                 rows, *columns = map(pa.array, zip(*found))
                 yield pa.record_batch([batch["document"].take(rows), *columns], names)
 
-    names = ["document", "line_no", "leaf", "line", "tokens"]
-    kinds = [KEY_TYPE, "long", "long", "long", "binary"]
+    names = ["document", "line_no", "short", "leaf", "line", "tokens"]
+    kinds = [KEY_TYPE, "long", "boolean", "long", "long", "binary"]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
     return docs.select(document_key(), "text").mapInArrow(parse, schema)
 
@@ -116,7 +127,7 @@ def _masked_lines(text: bytes, min_tokens: int) -> Iterator[tuple[int, list[byte
             masked = [b"" if _HAS_DIGIT.search(word) else word for word in words]
             if len(masked) - masked.count(b"") >= min_tokens:
                 words = masked
-        if len(words) >= max(min_tokens, 1):
+        if words and (len(words) >= min_tokens or _HAS_LETTER.search(line.decode(errors="ignore"))):
             yield no, words
 
 

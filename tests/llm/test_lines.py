@@ -34,6 +34,14 @@ def test_templates_with_variable_fields_go_and_everything_else_stays(frame):
     assert cleaned(frame, texts) == expected
 
 
+def test_short_lines_go_only_if_many_documents_have_exactly_them(frame):
+    def kept(no: int) -> list[str]:
+        return [prose(no, 20), f"Chapter {no}", "}", "", *["Yes."] * (no > 0)]
+
+    texts = ["\n".join(["Read more", *kept(no), "版权所有，禁止转载。"]) for no in range(10)]
+    assert cleaned(frame, texts) == ["\n".join(kept(no)) for no in range(10)]
+
+
 def test_a_crowded_leaf_is_split_without_losing_a_template(frame):
     hot = [f"Sent from my {prose(no, 1)}{'x' * no} phone" for no in range(60)]
     unrelated = [f"Sent from {prose(no, 3)}" for no in range(100, 160)]
