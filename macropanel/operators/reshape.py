@@ -13,6 +13,10 @@ from macropanel.storage.scratch import staged
 _MAX_INLINE_LABELS = 40
 
 
+class TooManyLabels(ValueError):
+    """A panel would have more columns than ``spark.sql.pivotMaxValues`` allows."""
+
+
 def pivot_mean(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,7 +54,7 @@ def label_columns(rows: DataFrame, label: str, keys: Sequence[str]) -> dict[str,
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = rows.select(label).distinct().orderBy(label).take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"{label} has more than spark.sql.pivotMaxValues = {limit} values")
+        raise TooManyLabels(f"{label} has more than spark.sql.pivotMaxValues = {limit} values")
     return free_names([text for (text,) in found], keys)
 
 

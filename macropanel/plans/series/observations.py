@@ -61,11 +61,14 @@ def publish_series_panel(store: Store, input_dir: str) -> DataFrame:
     dated = ["period", "fetch_id"]
     keys = [*described.select("keys.*").columns, *dated]
     observed = described.join(observations.select("series_id").distinct(), "series_id")
-    columns = label_columns(observed, "indicator", keys)
     labels = described.groupBy("series_id", "keys").agg(F.collect_set("indicator").alias("labels"))
-    means = observations.groupBy("series_id", *dated).agg(F.avg("value").alias("mean"))
-    cells = [F.when(F.array_contains("labels", label), F.col("mean")) for label in columns]
-    wide = lookup(means, labels, ["series_id"], "inner").select("keys.*", *dated, *cells)
+    means = observations.groupBy("series_id", *dated).agg(F.avg("value").alias("value"))
+    labelled = lookup(means, labels, ["series_id"], "inner")
+    long = labelled.select("keys.*", *dated, F.explode("labels").alias("indicator"), "value")
+    with store.keeping_cells("series_panel", long):
+        columns = label_columns(observed, "indicator", keys)
+    cells = [F.when(F.array_contains("labels", label), F.col("value")) for label in columns]
+    wide = labelled.select("keys.*", *dated, *cells)
     panel = store.publish("series_panel", name_panel(wide, keys, columns))
     return panel_cells(panel, keys, "indicator").selectExpr("* EXCEPT (fetch_id)", "fetch_id")
 
