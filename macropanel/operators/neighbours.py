@@ -2,8 +2,9 @@
 
 Every group, whatever its size, is cut into cells around pivots drawn from it. Their number grows
 with the square root of the group, which balances routing against searching. A profile searches the
-cells whose border is close compared with the distance within which its neighbours must lie. A large
-cell is tiled, never truncated. Tasks return each profile's best matches, never all pairs.
+cells whose border is close compared with the distance within which its neighbours must lie. Small
+cells share a bundle, to which a profile travels once however many of them it visits. A large bundle
+is tiled, never truncated. Tasks return each profile's best matches, never all pairs.
 """
 
 import numpy as np
@@ -12,18 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from macropanel.operators.arrays import blocks_by, densify, to_lists
+from macropanel.operators.arrays import blocks_by, densify, flatten, lengths, to_lists
 from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
 
 _ID = ["owner", "name"]
 _PROFILE = ["group", *_ID, "months", "weights"]
-_TILE = ["group", "cell", "query_shard", "member_shard"]
+_TILE = ["group", "bundle", "query_shard", "member_shard"]
 _MATCHES = """group string, owner string, name string, other_owner string, other_name string,
     similarity double"""
 _ROUTES = """group string, owner string, name string, months array<int>, weights array<double>,
-    home int, visits array<int>"""
+    shards bigint, home int, visits array<int>"""
 
 # A group of n profiles gets about the square root of n over this many cells.
 _CELL_FACTOR = 4
@@ -47,7 +48,7 @@ def nearest_profiles(
 
 
 def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> DataFrame:
-    """Give every profile its ``home`` cell and the cells that it ``visits``."""
+    """Give every profile its ``home`` cell, those that it ``visits`` and its group's ``shards``."""
     draw = F.xxhash64("owner") / 2.0**64 + 0.5
     share = F.sqrt(F.count("*")) / _CELL_FACTOR / F.count_distinct("owner")
     sizes = profiles.groupBy("group").agg(
@@ -59,10 +60,10 @@ def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> Dat
     drawn = sized.where(draw <= F.col("pivot_share"))
     pivots = top_per_group(drawn, ["group", "owner"], [F.xxhash64("name"), "name"], 1)
     pivots = pivots.select(*_PROFILE, _every_shard("shards").alias("shard"))
-    shards = sized.select(*_PROFILE, _own_shard("shards").alias("shard"))
+    shards = sized.select(*_PROFILE, "shards", _own_shard("shards").alias("shard"))
 
     def route(shard: pa.Table, pivots: pa.Table) -> pa.Table:
-        return _route_shard(shard.select(_PROFILE), pivots.sort_by("owner"), count, reach)
+        return _route_shard(shard.drop_columns("shard"), pivots.sort_by("owner"), count, reach)
 
     return _cogroup(shards, pivots, ["group", "shard"]).applyInArrow(route, _ROUTES)
 
@@ -73,21 +74,24 @@ def _search_cells(routes: DataFrame, count: int, cell_size: int) -> DataFrame:
     copies = routes.withColumn("shape", shape)
     per_owner = top_per_group(copies, ["group", "shape", "owner"], ["name"], count)
     needed = top_per_group(per_owner, ["group", "shape"], _ID, 2 * count)
-    members = staged(needed.select(*_PROFILE, F.col("home").alias("cell")))
-    queries = routes.select(*_PROFILE, F.explode("visits").alias("cell"))
+    members = staged(needed.selectExpr(*_PROFILE, "home", "home % shards AS bundle"))
+    bundles = F.expr("explode(array_distinct(transform(visits, cell -> cell % shards)))")
+    queries = routes.withColumn("bundle", bundles).selectExpr(
+        *_PROFILE, "filter(visits, cell -> cell % shards = bundle) AS visits", "bundle"
+    )
 
     def shard_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("group", "cell").agg(F.ceil(F.count("*") / cell_size).alias(name))
+        return rows.groupBy("group", "bundle").agg(F.ceil(F.count("*") / cell_size).alias(name))
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
         return _best_matches(queries, members, count)
 
-    cell = ["group", "cell"]
-    grid = staged(shard_counts(queries, "rows").join(shard_counts(members, "columns"), cell))
-    query_tiles = queries.join(grid, cell).select(
+    bundle = ["group", "bundle"]
+    grid = staged(shard_counts(queries, "rows").join(shard_counts(members, "columns"), bundle))
+    query_tiles = queries.join(grid, bundle).select(
         "*", _own_shard("rows").alias("query_shard"), _every_shard("columns").alias("member_shard")
     )
-    member_tiles = members.join(grid, cell).select(
+    member_tiles = members.join(grid, bundle).select(
         "*", _every_shard("rows").alias("query_shard"), _own_shard("columns").alias("member_shard")
     )
     return _cogroup(query_tiles, member_tiles, _TILE).applyInArrow(search, _MATCHES)
@@ -133,6 +137,7 @@ def _route_shard(shard: pa.Table, pivots: pa.Table, count: int, reach: float) ->
 
 def _best_matches(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     similarity, eligible, _ = _compare(queries, members)
+    eligible &= _visited(queries["visits"], members["home"].to_numpy())
     similarity[~eligible] = -np.inf
     if len(members) > count:
         beaten = np.argpartition(similarity, -count, axis=1)[:, :-count]
@@ -147,5 +152,13 @@ def _best_matches(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     )
 
 
+def _visited(visits: pa.ChunkedArray, homes: np.ndarray) -> np.ndarray:
+    """``[query, member]``: whether the query visits the member's cell."""
+    cells, column = np.unique(np.r_[homes, flatten(visits)], return_inverse=True)
+    visited = np.zeros((len(visits), len(cells)), bool)
+    visited[np.repeat(np.arange(len(visits)), lengths(visits)), column[len(homes) :]] = True
+    return visited[:, column[: len(homes)]]
+
+
 def _distance(similarity: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * similarity, 0))
