@@ -36,8 +36,8 @@ class Mix(NamedTuple):
     """``documents``: ``(doc_id, source, size, source_size, target, taken)`` per input row.
 
     ``stretches``: a row per run of words in the output. It lies at ``offset`` in the block at
-    ``(shard, slot)`` and holds ``words`` words of ``document`` from ``first_word`` on. ``epoch``
-    counts earlier passes over its ``source``, and ``place`` tells repeated input rows apart.
+    ``(shard, slot)`` and holds ``words`` of the ``size`` words of ``document``, from ``first_word``
+    on. ``epoch`` counts earlier passes over its ``source``; ``place`` tells repeated rows apart.
     """
 
     documents: DataFrame
@@ -98,8 +98,8 @@ def mix_sources(
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix of ``docs`` as ``(shard, slot, source, doc_ids, texts)``, one row per block."""
-    cuts = _with_texts(docs, mix, ["shard", "slot", "offset"])
-    parts = cuts.select("row.source", "row.doc_id", F.inline("cuts"))
+    cuts = _with_cuts(docs, mix, ["shard", "slot", "offset"])
+    parts = cuts.select("row.source", "row.doc_id", F.inline(_cuts_with_texts()))
     blocks = parts.groupBy("shard", "slot", "source").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts")
     )
@@ -111,9 +111,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Where an epoch takes only some of a document's blocks, its text is cut down to those words.
     """
-    cuts = _with_texts(docs, mix, [])
-    row = F.col("row").withField("text", F.array_join("cuts.text", ""))
-    return cuts.select(row.alias("row")).select("row.*")
+    cut_down = F.array_join(_cuts_with_texts()["text"], "")
+    text = F.when(F.col("whole"), F.col("row.text")).otherwise(cut_down)
+    row = F.col("row").withField("text", text)
+    return _with_cuts(docs, mix, []).select(row.alias("row")).select("row.*")
 
 
 def capped_shares(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
@@ -233,24 +234,30 @@ def _block_parts(laid_out: DataFrame, sizes: np.ndarray, block_words: int) -> Da
     begin = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + block_words)
     return parts.withColumn("block", F.explode(touched)).select(
-        *("source_no", "block", "source", "document", "place"),
+        *("source_no", "block", "source", "document", "place", "size"),
         (begin - block_start).alias("offset"),
         (begin - F.col("start")).alias("first_word"),
         (end - begin).alias("words"),
     )
 
 
-def _with_texts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
-    """Per epoch, each document's ``row`` with the ``cuts`` of its text that are taken."""
+def _with_cuts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
+    """Per epoch, each document's ``row``, the ``cuts`` taken, and if they are the ``whole``."""
     keys = ["document", "source"]
     wanted = mix.stretches.groupBy(*keys, "place", "epoch").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words", *details))).alias("cuts")
+        F.sort_array(F.collect_list(F.struct("first_word", "words", *details))).alias("cuts"),
+        (F.sum("words") == F.max("size")).alias("whole"),
     )
-    wanted = wanted.select(F.struct(*keys).alias("key"), "cuts")
+    wanted = wanted.select(F.struct(*keys).alias("key"), "cuts", "whole")
     key = F.struct(document_key(), "source").cast(wanted.schema["key"].dataType)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     # The plan already counts a repeated row as often as it occurs.
     single = top_per_group(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1)
+    return single.join(wanted, "key")
+
+
+def _cuts_with_texts() -> Column:
+    """The ``cuts`` of a ``row``, each with its ``text``. Words keep the white space around them."""
 
     def cut_from(words: Column) -> Column:
         def text_of(cut: Column) -> Column:
@@ -260,7 +267,7 @@ def _with_texts(docs: DataFrame, mix: Mix, details: list[str]) -> DataFrame:
         return F.transform("cuts", text_of)
 
     words = F.regexp_extract_all("row.text", F.lit(f"{SPACE}*+{WORD}{SPACE}*+"), 0)
-    return single.join(wanted, "key").withColumn("cuts", let(words, cut_from))
+    return let(words, cut_from)
 
 
 def _weights_of(names: list[str | None], weights: Weights) -> np.ndarray:
