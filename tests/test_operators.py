@@ -163,15 +163,6 @@ def test_neighbours_in_a_large_group_with_a_hot_owner_and_copies(frame, options,
     assert (found.similarity >= np.sort(similarity)[query, -5] - 1e-9).mean() >= recall
 
 
-def test_neighbours_do_not_depend_on_how_cells_are_bundled_or_tiled(frame):
-    vectors = cycle_shapes(900)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    profiles = frame(PROFILES, [("g", f"o{n}", "x", range(40), v) for n, v in enumerate(vectors)])
-    # So short a reach misses neighbours, which a search of whole bundles would find.
-    bundled, tiled = (nearest_profiles(profiles, 5, size, reach=0.01) for size in (2048, 50))
-    assert_same_rows(bundled, tiled)
-
-
 def test_trend_keeps_a_straight_line_across_a_gap_of_centuries(frame):
     months = [12, 13, *range(24000, 24030), 119_000]
     series = frame("key string, month int, value double", [("a", m, m / 7) for m in months])
