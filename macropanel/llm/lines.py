@@ -6,23 +6,27 @@ whose differing positions become wildcards, or starts one of its own.
 """
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from macropanel.llm.documents import KEY_TYPE, document_key, encoded_texts_of, keyed, text_slices
+from macropanel.operators.components import connect
 from macropanel.operators.lookups import lookup
-from macropanel.operators.ranking import number_within
 from macropanel.storage.scratch import staged
 
 # Within a leaf, tokens are compared by 16-bit hashes, of which this one stands for a wildcard.
 _WILDCARD = 0
 
+_BATCH_ROWS = 2**14
+
 _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
@@ -54,15 +58,13 @@ def drop_recurring_lines(
     rows count as one document and are treated alike. Rows with a null id are told apart by their
     texts. The result does not depend on row order or partitioning.
 
-    A leaf with more than ``leaf_lines`` distinct lines is shared among tasks in two passes: its
-    lines are cut into runs by their ends, and the resulting templates by their beginnings. Equal
-    lines always count together; differing ones do if they meet in either pass.
+    A leaf with more than ``leaf_lines`` distinct lines is shared among tasks, in groups that cannot
+    fit each other's templates. So ``leaf_lines`` does not change the result either.
     """
-    fit = similarity, min_tokens
-    lines = _with_runs(staged(_parse(docs, leading_tokens, min_tokens)), leaf_lines, *fit)
-    general = _templates(_leaves(lines).where("size(members) > 1"), *fit).where("line != template")
+    lines = staged(_parse(docs, leading_tokens, min_tokens))
+    general = _templates(lines.where("NOT short"), leaf_lines, similarity, min_tokens)
     uses = staged(
-        lines.join(general.select("line", "template"), "line", "left").select(
+        lines.join(general, "line", "left").select(
             "document", "line_no", "short", F.coalesce("template", "line").alias("template")
         )
     )
@@ -80,21 +82,27 @@ def drop_recurring_lines(
 def cluster_lines(tokens: np.ndarray, similarity: float, min_tokens: int) -> tuple[np.ndarray, ...]:
     """The templates of one leaf's ``[line, position]`` tokens, and the template of each line."""
     templates, chosen, count = tokens.copy(), np.zeros(len(tokens), np.intp), 1
-    needed = similarity * tokens.shape[1] - 1e-9
     for no in range(1, len(tokens)):
-        agree = templates[:count] == tokens[no]
-        scores = agree.sum(axis=1)
-        near = np.flatnonzero(scores >= needed)
-        if len(near):
-            near = near[(agree[near] & (tokens[no] != _WILDCARD)).sum(axis=1) >= min_tokens]
-        if len(near):
-            chosen[no] = best = near[scores[near].argmax()]
-            templates[best, ~agree[best]] = _WILDCARD
-        else:
+        if (best := _best_fit(templates[:count], tokens[no], similarity, min_tokens)) is None:
             chosen[no], templates[count], count = count, tokens[no], count + 1
+        else:
+            chosen[no] = best
+            templates[best, templates[best] != tokens[no]] = _WILDCARD
     return templates[:count], chosen
 
 
+def _best_fit(
+    templates: np.ndarray, tokens: np.ndarray, similarity: float, min_tokens: int
+) -> int | None:
+    """The first of the most similar templates that a line fits, if any."""
+    agree = templates == tokens
+    scores = agree.sum(axis=1)
+    near = np.flatnonzero(scores >= similarity * len(tokens) - 1e-9)
+    if len(near):
+        near = near[(agree[near] & (tokens != _WILDCARD)).sum(axis=1) >= min_tokens]
+    return near[scores[near].argmax()] if len(near) else None
+
+
 def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
     """A row per line, with hashes of its leaf, of itself and of each of its tokens."""
 
@@ -140,50 +148,137 @@ def _hash(*parts: bytes) -> int:
     return xxh64_intdigest(b" ".join(parts)) - 2**63
 
 
-def _with_runs(lines: DataFrame, leaf_lines: int, similarity: float, min_tokens: int) -> DataFrame:
-    """Replace the lines of crowded leaves by first templates, and give those a ``run``."""
+def _templates(lines: DataFrame, leaf_lines: int, similarity: float, min_tokens: int) -> DataFrame:
+    """``(line, template)`` for each distinct line that shares its template with another."""
+    fit = similarity, min_tokens
+    lines = lines.select("leaf", "line", "tokens")
     sizes = lines.groupBy("leaf").agg(F.count_distinct("line").alias("size"))
-    crowded = lines.join(staged(sizes.where(F.col("size") > leaf_lines)), "leaf", "left_semi")
-    by_ends = _even_runs(crowded, F.reverse(F.hex("tokens")), leaf_lines)
-    first = staged(_templates(_leaves(by_ends), similarity, min_tokens))
-    runs = _even_runs(first.withColumn("line", F.col("template")), F.col("tokens"), leaf_lines)
-    moved = first.join(runs.selectExpr("line AS template", "run"), "template")
-    moved = staged(moved.selectExpr("line", "template", "tokens AS general", "run"))
-    replaced = {"line": F.coalesce("template", "line"), "tokens": F.coalesce("general", "tokens")}
-    return lines.join(moved, "line", "left").withColumns(replaced).select(*lines.columns, "run")
-
-
-def _even_runs(lines: DataFrame, order: Column, leaf_lines: int) -> DataFrame:
-    """Cut the distinct lines of each leaf, in the given order, into runs of near-equal size."""
-    distinct = staged(lines.select("leaf", "line", "tokens").distinct())
-    numbered = number_within(distinct, ["leaf"], [order, "line"])
-    sized = lookup(numbered, distinct.groupBy("leaf").count(), ["leaf"])
-    return sized.withColumn("run", F.expr(f"(position - 1) * ceil(count / {leaf_lines}) DIV count"))
-
-
-def _leaves(lines: DataFrame) -> DataFrame:
-    """``(leaf, members)``: the distinct lines of each run, sorted so that input order is lost."""
-    members = F.sort_array(F.collect_set(F.struct("tokens", "line"))).alias("members")
-    return lines.groupBy("leaf", "run").agg(members).drop("run")
+    crowded = staged(sizes.where(F.col("size") > leaf_lines))
+    general = _leaf_templates(lines.join(crowded, "leaf", "left_anti"), *fit)
+    if crowded.isEmpty():
+        return general
+    groups = _groups(staged(lines.join(crowded, "leaf", "left_semi").distinct()), *fit)
+    return general.unionByName(_group_templates(groups, *fit))
 
 
-def _templates(leaves: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """Each line's ``template`` with its ``tokens``. A line that is alone is its own template."""
+def _leaf_templates(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
+    """Cluster each leaf whole, with its lines sorted so that input order is lost."""
 
-    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         for batch in batches:
-            results = []
             for leaf, members in zip(batch["leaf"].to_pylist(), batch["members"]):
-                rows, lines = (field.to_pylist() for field in members.values.flatten())
+                rows, hashes = (field.to_pylist() for field in members.values.flatten())
                 tokens = np.frombuffer(b"".join(rows), np.uint16).reshape(len(rows), -1)
-                found, chosen = cluster_lines(tokens, similarity, min_tokens)
-                for line, no, users in zip(lines, chosen, np.bincount(chosen)[chosen]):
-                    general = found[no].tobytes()
-                    template = _hash(b"%d" % leaf, general) if users > 1 else line
-                    results.append((leaf, line, template, general))
-            yield pa.record_batch(list(zip(*results)), ["leaf", "line", "template", "tokens"])
-
-    return leaves.mapInArrow(generalise, "leaf long, line long, template long, tokens binary")
+                yield from _shared(leaf, hashes, *cluster_lines(tokens, similarity, min_tokens))
+
+    members = F.sort_array(F.collect_set(F.struct("tokens", "line"))).alias("members")
+    return _mapped(lines.groupBy("leaf").agg(members).where("size(members) > 1"), generalise)
+
+
+def _ranked_keys(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
+    """A row per ``key`` that a line shares with another, with its ``rank`` from the commonest.
+
+    A key stands for the leaf itself or for a fixed token at a position in it. A line that fits a
+    template has ``needed`` keys in common with the line that started the template.
+    """
+    width = (F.length("tokens") / 2).cast("int")
+
+    def key_at(position: Column) -> Column:
+        token = F.substring("tokens", 2 * position + 1, 2)
+        fixed = token != F.lit(np.uint16(_WILDCARD).tobytes())
+        return F.when(fixed, F.xxhash64("leaf", position, token))
+
+    keys = F.array_compact(F.transform(F.sequence(F.lit(0), width - 1), key_at))
+    beyond_wildcards = F.ceil(similarity * width - 1e-9) - (width - F.size("keys"))
+    needed = F.greatest(beyond_wildcards, F.lit(min_tokens)) + 1
+    listed = lines.withColumn("keys", keys).withColumn("needed", needed)
+    key = F.explode(F.array_append("keys", F.col("leaf"))).alias("key")
+    uses = listed.select("line", "needed", key)
+    shared = lookup(uses, uses.groupBy("key").count().where("count > 1"), ["key"], "inner")
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "key")
+    return shared.withColumn("rank", F.row_number().over(commonest_first)).drop("count")
+
+
+def _groups(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
+    """The lines that may share a template, each with its ``group``, ``keys`` and ``probes``.
+
+    This is prefix filtering. The rarest of ``needed`` common keys has at least that rank in both
+    lines. So a line fits only templates whose first line has one of its ``probes`` as a key, and
+    the groups that such keys connect can be clustered apart.
+    """
+    ranked = staged(_ranked_keys(lines, similarity, min_tokens).where(F.col("rank") > min_tokens))
+    probing = F.col("rank") >= F.col("needed")
+    least = F.min("line").alias("parent"), F.min("needed").alias("least")
+    hubs = ranked.where(probing).groupBy("key").agg(*least)
+    held = staged(lookup(ranked, hubs, ["key"], "inner").where("rank >= least"))
+    links = connect(held.withColumnRenamed("line", "node")).withColumnRenamed("node", "line")
+    keys = held.groupBy("line").agg(
+        F.collect_list("key").alias("keys"),
+        F.collect_list(F.when(probing, F.col("key"))).alias("probes"),
+    )
+    linked = lines.join(keys, "line").join(links, "line", "left")
+    return linked.withColumn("group", F.coalesce("parent", "line")).drop("parent")
+
+
+def _group_templates(groups: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
+    """Cluster each group as a stream, in the order that its lines have in the whole leaf."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            plain = (batch[name].to_pylist() for name in ("leaf", "group", "line", "tokens"))
+            yield from zip(*plain, batch["keys"], batch["probes"])
+
+    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for (leaf, _), rows in groupby(members(batches), lambda row: row[:2]):
+            found = _cluster_group((row[2:] for row in rows), similarity, min_tokens)
+            yield from _shared(leaf, *found)
+
+    dealt = groups.repartition("leaf", "group")
+    return _mapped(dealt.sortWithinPartitions("leaf", "group", "tokens", "line"), generalise)
+
+
+def _cluster_group(members: Iterable[tuple], similarity: float, min_tokens: int) -> tuple:
+    """The lines, and what ``cluster_lines`` gives for them, found through an index of keys."""
+    lines, chosen, holders, templates, count = array("q"), array("q"), {}, None, 0
+    for line, row, keys, probes in members:
+        tokens = np.frombuffer(row, np.uint16)
+        if templates is None:
+            templates = np.empty((1, len(tokens)), np.uint16)
+        listed = b"".join(holders.get(key, b"") for key in probes.values.to_numpy().tolist())
+        near = np.unique(np.frombuffer(listed, np.int64))
+        lines.append(line)
+        if (best := _best_fit(templates[near], tokens, similarity, min_tokens)) is None:
+            if count == len(templates):
+                templates = np.concatenate([templates, np.empty_like(templates)])
+            for key in keys.values.to_numpy().tolist():
+                holders.setdefault(key, array("q")).append(count)
+            chosen.append(count)
+            templates[count], count = tokens, count + 1
+        else:
+            chosen.append(best := near[best])
+            templates[best, templates[best] != tokens] = _WILDCARD
+    return lines, templates[:count], np.frombuffer(chosen, np.int64)
+
+
+def _shared(
+    leaf: int, lines: Iterable[int], templates: np.ndarray, chosen: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Each line that is not alone in its template, with the hash of that template."""
+    users = np.bincount(chosen)
+    for line, no in zip(lines, chosen):
+        if users[no] > 1:
+            yield line, _hash(b"%d" % leaf, templates[no].tobytes())
+
+
+def _mapped(rows: DataFrame, generalise: Callable[..., Iterator[tuple[int, int]]]) -> DataFrame:
+    """The ``(line, template)`` pairs that ``generalise`` makes of batches of rows."""
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = generalise(batches)
+        while some := list(islice(pairs, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), ["line", "template"])
+
+    return rows.mapInArrow(batched, "line long, template long")
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Recurring line templates are dropped, and prose is not."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 
@@ -51,6 +52,23 @@ def test_a_crowded_leaf_is_split_without_losing_a_template(frame):
         assert found == [""] * 65 + unrelated
 
 
+def test_a_crowded_leaf_finds_a_template_that_varies_at_both_ends(frame):
+    # These forum lines are made up for the test.
+    rare = [f"Posted by {prose(no, 1)} in the forum {prose(no + 50, 1)}" for no in range(5)]
+    unrelated = [f"Posted by {prose(no, 5)}" for no in range(100, 400)]
+    for leaf_lines in (1024, 16):
+        assert cleaned(frame, rare + unrelated, leaf_lines=leaf_lines) == [""] * 5 + unrelated
+
+
+def test_splitting_leaves_changes_nothing_where_templates_compete(frame):
+    random, words = Random(1), [*prose(1, 25).split(), *"12345678"]
+    texts = [" ".join(["So it", *random.choices(words, k=4 + no % 4)]) for no in range(1200)]
+    options = {"min_documents": 3, "keep_first": True}
+    whole = cleaned(frame, texts, leaf_lines=1024, **options)
+    assert 100 < whole.count("") < 1100
+    assert cleaned(frame, texts, leaf_lines=16, **options) == whole
+
+
 def test_the_first_document_can_keep_its_lines(frame):
     text = f"{prose(1, 20)}\n{prose(2, 20)}"
     assert cleaned(frame, [text] * 6, keep_first=True) == [text] + [""] * 5
