@@ -53,6 +53,8 @@ def drop_recurring_lines(
     A line with fewer tokens, such as "Read more" or any line in a script without spaces, is its own
     template. Such lines are often equal by chance, so they go from ``min_documents_if_short``
     documents on. Those without a letter, such as blank lines and closing braces, always stay.
+    A longer line with too few fixed tokens, such as "Order ID: 839201", also counts for the
+    template with its digit fields masked, if a letter remains. That has the same stricter limit.
 
     A null or empty text stays as it is, and a text that loses all lines becomes empty. Repeated
     rows count as one document and are treated alike. Rows with a null id are told apart by their
@@ -112,7 +114,7 @@ def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [
-                (row, no, len(words) < min_tokens, leaf_of(words), *_line(words))
+                (row, no, _fixed(words) < min_tokens, leaf_of(words), *_line(words))
                 for row, text in enumerate(encoded_texts_of(batch))
                 for no, words in _masked_lines(text, min_tokens)
             ]
@@ -127,18 +129,31 @@ def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
 
 
 def _masked_lines(text: bytes, min_tokens: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Number and tokens of each line. A wildcard is empty; a row of figures keeps its own."""
+    """Number and tokens of each line. A wildcard is empty; a row of figures keeps its own.
+
+    A line that masking leaves with a letter but too few fixed tokens comes masked and unmasked.
+    """
     has_digit = any(digit in text for digit in _DIGITS)
     for no, line in enumerate(text.split(b"\n")):
         words = line.split()
         if has_digit and _HAS_DIGIT.search(line):
             masked = [b"" if _HAS_DIGIT.search(word) else word for word in words]
-            if len(masked) - masked.count(b"") >= min_tokens:
+            if _fixed(masked) >= min_tokens:
                 words = masked
-        if words and (len(words) >= min_tokens or _HAS_LETTER.search(line.decode(errors="ignore"))):
+            elif len(words) >= min_tokens and _has_letter(b" ".join(masked)):
+                yield no, masked
+        if words and (len(words) >= min_tokens or _has_letter(line)):
             yield no, words
 
 
+def _fixed(words: list[bytes]) -> int:
+    return len(words) - words.count(b"")
+
+
+def _has_letter(text: bytes) -> bool:
+    return bool(_HAS_LETTER.search(text.decode(errors="ignore")))
+
+
 def _line(words: list[bytes]) -> tuple[int, bytes]:
     tokens = np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
     return _hash(*words), tokens.tobytes()

@@ -43,6 +43,22 @@ def test_short_lines_go_only_if_many_documents_have_exactly_them(frame):
     assert cleaned(frame, texts) == ["\n".join(kept(no)) for no in range(10)]
 
 
+def test_few_words_with_a_changing_field_go_at_the_stricter_limit(frame):
+    # These dates and order numbers are made up for the test.
+    def lines(no: int) -> list[tuple[str, bool]]:
+        return [
+            (f"Posted on 2021-03-04T10:22:3{no}", False),
+            (f"Order ID: 83920{no}", False),
+            (f"{no} + {no} = {2 * no}", True),
+            *[(f"Only nine {no}", True)] * (no < 9),
+            *[("Copyright 2021 Example", False)] * (no < 5),
+        ]
+
+    texts = ["\n".join(line for line, _ in lines(no)) for no in range(10)]
+    expected = ["\n".join(line for line, stays in lines(no) if stays) for no in range(10)]
+    assert cleaned(frame, texts) == expected
+
+
 def test_a_crowded_leaf_is_split_without_losing_a_template(frame):
     hot = [f"Sent from my {prose(no, 1)}{'x' * no} phone" for no in range(60)]
     unrelated = [f"Sent from {prose(no, 3)}" for no in range(100, 160)]
