@@ -21,7 +21,8 @@ from macropanel.storage.scratch import staged
 
 _BUFFER_BYTES = 2**20
 
-# An unbroken run of valid members, and the check that fails right after it.
+# An unbroken run of valid members and the check that fails right after it, or one partly damaged
+# member and the check that fails in it.
 _RUNS = pa.schema(
     {
         "path": pa.string(),
@@ -29,6 +30,7 @@ _RUNS = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "reason": pa.string(),
+        "damaged": pa.bool_(),
     }
 )
 
@@ -55,11 +57,16 @@ def read_archives(
 ) -> Salvage:
     """Read the archives in a folder or matching a pattern, gzip-compressed or not.
 
-    A record must pass the gzip checksum and have a version line, a well-formed header with the
-    mandatory fields, its stated length and its stated block digest. Every byte belongs to exactly
-    one valid member or one gap, whose ``reason`` is the check that failed at its start. A member
-    that inflates beyond ``max_member_bytes`` is a gap too. Field names are lower-cased. Repeated
-    records are all returned, and an empty archive or folder gives no rows.
+    A record must have a version line, a well-formed header with the mandatory fields, its stated
+    length and its stated block digest. ``max_member_bytes`` bounds the block of each record; a gzip
+    member of many records is streamed by one task, whatever its size. Every byte belongs to exactly
+    one valid member or one gap, whose ``reason`` is the check that its first member failed. Field
+    names are lower-cased. Repeated records are all returned, and an empty archive or folder gives
+    no rows.
+
+    A gzip member of one record must pass the gzip checksum. A damaged member of several is a gap
+    too, but the valid records that can be inflated from it are returned, with its offset. If it is
+    corrupt rather than cut short, those are the ones that a block digest vouches for.
 
     A first pass maps the valid runs. Records are decoded again when used, instead of being stored.
     """
@@ -79,7 +86,8 @@ def read_archives(
 
     runs = _without_nested(staged(_dealt(ranges).mapInArrow(survey, from_arrow_schema(_RUNS))))
     resumes = F.lead("start").over(Window.partitionBy("path").orderBy("start", "end"))
-    gaps = runs.select("path", "end", F.coalesce(resumes, "size"), "reason")
+    breaks = F.when(F.col("damaged"), F.col("start")).otherwise(F.col("end"))
+    gaps = runs.select("path", breaks, F.coalesce(resumes, "size"), "reason")
     return Salvage(
         _dealt(runs.where("start < end")).mapInArrow(decode, from_arrow_schema(_RECORDS)),
         gaps.toDF("path", "start", "end", "reason").where("start < end"),
@@ -100,12 +108,15 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BinaryIO, dict]
 
 def _valid_runs(file: BinaryIO, start: int, end: int, max_bytes: int) -> list[dict]:
     """A file's first run may be empty, so that every gap follows a run."""
-    runs = [] if start else [{"start": 0, "end": 0}]
+    runs = [] if start else [{"start": 0, "end": 0, "reason": None, "damaged": False}]
     for member in salvage(file, start, end, max_bytes):
-        if not runs or runs[-1]["end"] != member.start:
-            runs.append({"start": member.start})
+        damaged = member.damage is not None
+        if not runs or runs[-1]["end"] != member.start or runs[-1]["damaged"] or damaged:
+            runs.append({"start": member.start, "reason": member.damage, "damaged": damaged})
         runs[-1]["end"] = member.end
-    return [run | {"reason": damage_at(file, run["end"], max_bytes)} for run in runs]
+    for run in runs:
+        run["reason"] = run["reason"] or damage_at(file, run["end"], max_bytes)
+    return runs
 
 
 def _without_nested(runs: DataFrame) -> DataFrame:
@@ -123,8 +134,8 @@ def _records(file: BinaryIO, run: dict, max_bytes: int) -> Iterator[pa.RecordBat
             kind = record.fields["warc-type"]
             rows.append((run["path"], member.start, kind, record.fields, record.payload()))
             held += len(record.block) + sum(map(len, record.fields.values()))
-        if held >= _BUFFER_BYTES:
-            yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
-            rows, held = [], 0
+            if held >= _BUFFER_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+                rows, held = [], 0
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)

@@ -4,11 +4,11 @@ A member is a gzip member, or a bare record in an uncompressed archive.
 """
 
 import hashlib
+import math
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
-from io import BytesIO
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -21,6 +21,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 2**13
 _HEADER_BYTES = 2**20
 
+# By chance, the first bytes of a member can complete the last record of a cut stream before it.
+_OVERRUN_BYTES = 16
+
 
 class Damage(Exception):
     """A failed check, which the message names."""
@@ -39,13 +42,72 @@ class Record(NamedTuple):
 
 
 class Member(NamedTuple):
+    """The valid records, to be read once, and the check that the rest of the member fails."""
+
     start: int
     end: int
-    records: list[Record]
+    records: Iterable[Record]
+    damage: str | None = None
+
+
+class _Inflated:
+    """The content of a gzip member as a stream that can go back as far as its last ``release``.
+
+    Once it is exhausted, ``damage`` says why it broke off, or else ``end`` where the member ends.
+    """
+
+    def __init__(self, file: BinaryIO, start: int):
+        self.end, self.damage = start, None
+        self._pieces, self._held = _inflate(file, start), bytearray()
+        self._released = self._at = 0
+
+    def tell(self) -> int:
+        return self._released + self._at
+
+    def seek(self, position: int) -> None:
+        self._at = position - self._released
+
+    def release(self) -> None:
+        del self._held[: self._at]
+        self._released, self._at = self.tell(), 0
+
+    def exhausted(self) -> bool:
+        return self._at == len(self._held) and not self._fill()
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._at + size and self._fill():
+            pass
+        data = bytes(memoryview(self._held)[self._at : self._at + size])
+        self._at += len(data)
+        return data
+
+    def readline(self, size: int) -> bytes:
+        while (found := self._held.find(b"\n", self._at, self._at + size)) < 0:
+            if len(self._held) >= self._at + size or not self._fill():
+                return self.read(size)
+        return self.read(found + 1 - self._at)
+
+    def skip_to_version_line(self) -> None:
+        while not (found := _VERSION_LINE.search(self._held, self._at)):
+            self._at = max(self._at, len(self._held) - len(b"WARC/1.1\r"))
+            self.release()
+            if not self._fill():
+                break
+        self._at = found.start() if found else len(self._held)
+
+    def _fill(self) -> bool:
+        try:
+            for piece, self.end in self._pieces:
+                if piece:
+                    self._held += piece
+                    return True
+        except Damage as damage:
+            self.damage = str(damage)
+        return False
 
 
 def salvage(file: BinaryIO, start: int, end: int, max_bytes: int) -> Iterator[Member]:
-    """The valid members that begin in a range. After a failed check, search on for the next."""
+    """The readable members that begin in a range. After a failed check, search on for the next."""
     while start < end:
         try:
             member = read_member(file, start, max_bytes)
@@ -66,18 +128,58 @@ def damage_at(file: BinaryIO, start: int, max_bytes: int) -> str | None:
 
 
 def read_member(file: BinaryIO, start: int, max_bytes: int) -> Member:
-    """The member at a position, if all its records pass all checks."""
+    """The member at a position, unless damage leaves none of its records."""
     file.seek(start)
     compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(start)
     if not compressed:
         record = _read_record(file, max_bytes)
         return Member(start, file.tell(), [record])
-    content, end = _inflate(file, max_bytes)
-    stream, records = BytesIO(content), []
-    while stream.tell() < len(content):
-        records.append(_read_record(stream, max_bytes))
-    return Member(start, end, records)
+    return _read_gzip_member(file, start, max_bytes)
+
+
+def _read_gzip_member(file: BinaryIO, start: int, max_bytes: int) -> Member:
+    """Check a member to its end. Several records are not held, but inflated again when used."""
+    stream, count, failed, last_valid, last_digested = _Inflated(file, start), 0, None, 0, 0
+    for found in _scan(stream, max_bytes):
+        count += 1
+        if isinstance(found, Record):
+            last_valid = stream.tell()
+            last_digested = last_valid if _has_digest(found) else last_digested
+        else:
+            failed = failed or found
+    damage = stream.damage or failed
+    if count <= 1 and not damage:
+        return Member(start, stream.end, [found] if count else [])
+    # A failed gzip check condemns a lone record. Among several, their own digests must decide.
+    corrupt = stream.damage == "bad_gzip"
+    last = last_digested if corrupt else last_valid
+    if count <= 1 or not last:
+        raise Damage(damage)
+    end = stream.end
+    if stream.damage:
+        # The inflater may have run on into later members, so this one ends with its last record.
+        end = max(position for _, position in _inflate(file, start, last))
+        end = min(end, _next_candidate(file, max(start + 1, end - _OVERRUN_BYTES), end))
+    records = (
+        found
+        for found in _scan(_Inflated(file, start), max_bytes, last)
+        if isinstance(found, Record) and (not corrupt or _has_digest(found))
+    )
+    return Member(start, end, records, damage)
+
+
+def _scan(stream: _Inflated, max_bytes: int, end: float = math.inf) -> Iterator[Record | str]:
+    """Each record, or the check that it fails, after which the next version line is sought."""
+    while (start := stream.tell()) < end and not stream.exhausted():
+        try:
+            found = _read_record(stream, max_bytes)
+        except Damage as damage:
+            found = str(damage)
+            stream.seek(start + 1)
+            stream.skip_to_version_line()
+        stream.release()
+        yield found
 
 
 def _next_candidate(file: BinaryIO, start: int, end: int) -> int:
@@ -88,21 +190,34 @@ def _next_candidate(file: BinaryIO, start: int, end: int) -> int:
     return end
 
 
-def _inflate(file: BinaryIO, max_bytes: int) -> tuple[bytearray, int]:
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
+def _inflate(
+    file: BinaryIO, position: int, wanted: float = math.inf
+) -> Iterator[tuple[bytes, int]]:
+    """Pieces of a gzip member's content up to ``wanted`` bytes, each with the position reached.
+
+    A chunk that fails or has the last wanted byte is taken again byte by byte, to stop just there.
+    """
+    inflater, step = zlib.decompressobj(zlib.MAX_WBITS | 16), _CHUNK_BYTES
+    while wanted > 0 and not inflater.eof:
+        file.seek(position)
+        if not (chunk := file.read(step)):
             raise Damage("truncated")
+        before = inflater.copy() if step > 1 else None
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
-            raise Damage("bad_gzip") from error
-        if len(content) > max_bytes:
-            raise Damage("too_large")
-    return content, file.tell() - len(inflater.unused_data)
+            if step == 1:
+                raise Damage("bad_gzip") from error
+            piece = None
+        if step > 1 and (piece is None or len(piece) >= wanted):
+            inflater, step = before, 1
+        else:
+            position += len(chunk) - len(inflater.unused_data)
+            wanted -= len(piece)
+            yield piece, position
 
 
-def _read_record(stream: BinaryIO, max_bytes: int) -> Record:
+def _read_record(stream: BinaryIO | _Inflated, max_bytes: int) -> Record:
     if not _VERSION_LINE.fullmatch(stream.read(len(b"WARC/1.1\r\n"))):
         raise Damage("no_version_line")
     fields = _read_fields(stream)
@@ -113,12 +228,12 @@ def _read_record(stream: BinaryIO, max_bytes: int) -> Record:
     block, trailer = stream.read(length), stream.read(len(_BLANK_LINE))
     if trailer != _BLANK_LINE:
         raise Damage("truncated" if len(trailer) < len(_BLANK_LINE) else "bad_length")
-    if not _digest_matches(fields.get("warc-block-digest", ""), block):
+    if not _digest_matches(fields, block):
         raise Damage("bad_digest")
     return Record(fields, block)
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(stream: BinaryIO | _Inflated) -> dict[str, str]:
     fields, name, room = {}, None, _HEADER_BYTES
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
@@ -139,9 +254,19 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _digest_matches(labelled: str, block: bytes) -> bool:
-    """Digests come in hexadecimal or base 32. An absent or unknown one cannot fail."""
+def _stated_digest(fields: dict[str, str]) -> tuple[str, str]:
+    labelled = fields.get("warc-block-digest", "")
     algorithm, _, value = labelled.lower().replace("-", "").partition(":")
+    return algorithm, value
+
+
+def _has_digest(record: Record) -> bool:
+    return _stated_digest(record.fields)[0] in _DIGESTS
+
+
+def _digest_matches(fields: dict[str, str], block: bytes) -> bool:
+    """Digests come in hexadecimal or base 32. An absent or unknown one cannot fail."""
+    algorithm, value = _stated_digest(fields)
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()

@@ -1,7 +1,9 @@
 """Archives round-trip, and damage costs only the records it touches. All damage is made up."""
 
 import gzip
+import zlib
 from base64 import b32encode
+from contextlib import suppress
 from hashlib import sha1, sha256
 from io import BytesIO
 
@@ -90,6 +92,47 @@ def test_every_byte_is_a_record_or_a_logged_gap(spark, tmp_path, range_bytes):
     assert_same_rows(gaps.drop("path"), wanted_gaps)
 
 
+@pytest.mark.parametrize("range_bytes", [997, 2**20])
+def test_one_gzip_stream_gives_every_valid_record(spark, tmp_path, range_bytes):
+    payloads = [prose(no, 100).encode() for no in range(60)]
+    good = [record(text) for text in payloads]
+    wrong = record(b"lost").replace(b"lost", b"lust")
+    overlong = record(b"lost").replace(b"Length: 4", b"Length: 999")
+    mixed = [good[0], wrong, good[1], overlong, good[2], record(bytes(20_000)), good[3]]
+    unvouched = record(b"unsure").replace(b"Block-Digest", b"Other")
+    parts = [
+        (gzip.compress(b"".join(good)), payloads, None),
+        (gzip.compress(b"".join(mixed)), payloads[:4], "bad_digest"),
+        (gzip.compress(unvouched + b"".join(good), 0)[:-8] + bytes(8), payloads, "bad_gzip"),
+        (gzip.compress(good[0]), payloads[:1], None),
+        (gzip.compress(b"".join(good))[:-40], payloads[:-1], "truncated"),
+    ]
+    (tmp_path / "streams.warc.gz").write_bytes(b"".join(part[0] for part in parts))
+    wanted_records, wanted_gaps, start = [], [], 0
+    for content, kept, reason in parts:
+        wanted_records += [(start, text) for text in kept]
+        wanted_gaps += [(start, start + len(content), reason)] if reason else []
+        start += len(content)
+    records, gaps = read_archives(spark, str(tmp_path), range_bytes, max_member_bytes=10_000)
+    assert_same_rows(records.select("offset", "payload"), wanted_records)
+    assert_same_rows(gaps.drop("path"), wanted_gaps)
+
+
+@pytest.mark.parametrize("level", [0, 9])
+def test_a_stream_cut_anywhere_keeps_its_whole_records_and_the_next_member(level):
+    payloads = [prose(no, 20).encode() for no in range(6)]
+    whole = gzip.compress(b"".join(map(record, payloads)), level)
+    for cut in range(len(whole) // 2, len(whole)):
+        damaged = whole[:cut] + gzip.compress(record(b"next"), mtime=0)
+        inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+        with suppress(zlib.error):
+            for byte in damaged:
+                content += inflater.decompress(bytes([byte]))
+        found = salvage(BytesIO(damaged), 0, len(damaged), 10_000)
+        recovered = [entry.block for member in found for entry in member.records]
+        assert recovered == [text for text in payloads if record(text) in content] + [b"next"]
+
+
 @settings(deadline=None)
 @given(st.booleans(), st.integers(0, 1500), st.integers(0, 400), st.binary(max_size=30))
 def test_untouched_records_survive_any_splice(compressed, start, length, junk):
