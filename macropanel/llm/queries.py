@@ -1,11 +1,16 @@
 """Each corpus operator applied to a whole table of an input folder, as a compact report."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.functions.columns import computed_once, text_array
+from macropanel.llm.centroids import assign_clusters, complete_vectors, fit_centroids, with_inertia
 from macropanel.llm.language import identify_language, train_language_model
+from macropanel.llm.license_rules import PLAIN_NAMES, RULES
+from macropanel.llm.licenses import scan_licenses
 from macropanel.llm.lines import drop_recurring_lines
 from macropanel.llm.mixing import mix_sources
 from macropanel.llm.packing import pack_pieces
@@ -150,3 +155,37 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell how many words of each document a mix with the standard source weights takes."""
     mix = mix_sources(spread(read_corpus(spark, input_dir)), SOURCE_WEIGHTS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str, dimensions: int = 64) -> DataFrame:
+    """Cluster the embeddings around eight centroids and tell how tight each cluster is."""
+    embeddings = spread(read_corpus(spark, input_dir, "embeddings"))
+    vector = computed_once(quantise(F.col("embedding"))).alias("vector")
+    vectors = staged(complete_vectors(embeddings.select("vec_id", vector), dimensions))
+    centroids = fit_centroids(vectors, dimensions, clusters=8, passes=10, seed=3)
+    digests = (sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids)
+    assigned = staged(assign_clusters(vectors, centroids).select("vec_id", "cluster", "distance"))
+    digest = text_array(digests)[F.col("cluster")]
+    return with_inertia(assigned).withColumn("centroid_sha256", digest)
+
+
+def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each document's licences, and where it spells out one of the commonest names."""
+    scanned = scan_licenses(spread(read_corpus(spark, input_dir).select("doc_id", "text")))
+    plain = [RULES.index(rule) for rule in PLAIN_NAMES]
+    base = F.filter("matches", lambda match: match["rule"].isin(plain))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").cast("bigint").alias("first_word"),
+        F.array_max("base.start").cast("bigint").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "licenses")).alias("labels"),
+        "score",
+        listed(F.col("licenses")).alias("resolved_labels"),
+    )

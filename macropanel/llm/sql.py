@@ -30,3 +30,44 @@ SELECT page_id, payload_bytes, payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM linked
 """
+
+_ASSIGNED = """
+assigned_{no} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+        list_sum([(vector[i] - centre[i]) * (vector[i] - centre[i]) FOR i IN range(1, 65)])::BIGINT
+            AS distance
+    FROM vectors, centroids_{no}
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centre) AS centre
+    FROM centroids_{no} LEFT JOIN (
+        SELECT cluster, list(component ORDER BY i) AS mean
+        FROM (
+            SELECT cluster, i, floor(sum(vector[i]) / count(*))::BIGINT AS component
+            FROM assigned_{no}, range(1, 65) components(i) GROUP BY ALL
+        ) GROUP BY ALL
+    ) USING (cluster)
+)"""
+
+_PASSES = ",".join(f"{_ASSIGNED},{_MOVED}".format(no=no, next=no + 1) for no in range(10))
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, vec_id,
+        [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT row_number() OVER (ORDER BY sha256('3:' || vec_id), vector)::INT - 1 AS cluster,
+        vector AS centre
+    FROM vectors QUALIFY cluster < 8
+), {_PASSES}, {_ASSIGNED.format(no=10)}
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia,
+    sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned_10 JOIN centroids_10 USING (cluster)
+"""
