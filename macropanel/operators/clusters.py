@@ -12,6 +12,7 @@ from macropanel.operators.arrays import densify, flatten, to_lists
 from macropanel.storage.scratch import staged
 
 _ATTEMPTS = 10
+_MAX_PASSES = 10_000
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
@@ -49,8 +50,11 @@ def _fit(points: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray]:
         if clusters == 1:
             assigned = points.withColumn("cluster_id", F.lit(0))
         else:
-            model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
-            assigned = model.fit(points).transform(points)
+            fitter = KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster_id")
+            model = fitter.fit(points)
+            if model.summary.numIter >= _MAX_PASSES:
+                raise ArithmeticError(f"the clusters have not settled after {_MAX_PASSES} passes")
+            assigned = model.transform(points)
         centres = assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features")))
         means = dict(centres.collect())
         if len(means) == clusters:

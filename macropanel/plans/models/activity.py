@@ -24,12 +24,15 @@ ANCHOR = f"monthly:{INDUSTRIAL_OUTPUT}"
 
 _SERIES = ["location", "signal"]
 
-# Robust scores are clipped here, so that a slipped decimal point is just one strong reading.
-_CLIP = 5.0
+MAX_SCORE = 5.0
 
 
 def mixed_frequency_activity_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_readings: int = 5
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    min_readings: int = 5,
+    max_score: float = MAX_SCORE,
 ) -> DataFrame:
     """Publish a monthly activity index per location, with its standard error.
 
@@ -39,10 +42,11 @@ def mixed_frequency_activity_index(
     covers, with a wider error where few do. The weight learned for each signal is published too.
 
     A location's signal with fewer than ``min_readings`` readings, or without any spread, does not
-    tell what is usual for it. It is reported and left out.
+    tell what is usual for it. It is reported and left out. A reading whose robust score exceeds
+    ``max_score`` counts with that score, so that a slipped decimal point is just one strong reading.
     """
     store, enough = Store(spark, output_dir), F.col("readings") >= max(min_readings, 2)
-    signals = staged(read_signals(spark, input_dir))
+    signals = staged(read_signals(spark, input_dir, max_score))
     factor, loadings = fit_dynamic_factor(signals.where(enough), ANCHOR)
     unused = signals.where(~enough).groupBy(*_SERIES).agg(F.count("*").alias("readings"))
     problem = F.when(enough, "no_spread").otherwise("too_few_readings")
@@ -51,7 +55,7 @@ def mixed_frequency_activity_index(
     return store.publish("activity_index", index)
 
 
-def read_signals(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_signals(spark: SparkSession, input_dir: str, max_score: float = MAX_SCORE) -> DataFrame:
     """All sources, standardised, as ``(location, signal, month, quarterly, value, readings)``."""
     amounts = stack(
         _monthly_levels(read_table(spark, input_dir, "indicator_facts")),
@@ -63,7 +67,7 @@ def read_signals(spark: SparkSession, input_dir: str) -> DataFrame:
     changes = amounts.withColumn(
         "value", F.when(signal.startswith("daily:"), value).otherwise(yearly_growth)
     )
-    clipped = F.greatest(F.least("score", F.lit(_CLIP)), F.lit(-_CLIP))
+    clipped = F.greatest(F.least("score", F.lit(max_score)), F.lit(-max_score))
     whole = Window.partitionBy(*_SERIES)
     standard = F.try_divide(clipped - F.avg(clipped).over(whole), F.stddev_pop(clipped).over(whole))
     return (
