@@ -91,6 +91,17 @@ def parse_month(label: Column) -> Column:
     return F.when(label.rlike(rf"\A{_YEAR}-(?:0[1-9]|1[0-2])\z"), year * 12 + month - 1)
 
 
+def year_span(label: Column) -> Column:
+    """The year that a label begins with, or ``undated``. It decides only where a row is stored."""
+    return F.when(label.rlike(r"\A[0-9]{4}"), F.substring(label, 1, 4)).otherwise("undated")
+
+
+def month_span(label: Column) -> Column:
+    """Like ``year_span``, as ``2020-07`` for a label that begins with year and month in any form."""
+    month = F.regexp_extract(label, rf"\A[0-9]{{4}}[^0-9]+({_MONTH})(?![0-9])", 1)
+    return F.concat_ws("-", year_span(label), F.lpad(F.nullif(month, F.lit("")), 2, "0"))
+
+
 def month_of_date(day: Column | str) -> Column:
     """Month number of a date."""
     return F.year(day) * 12 + F.month(day) - 1

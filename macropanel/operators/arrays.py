@@ -16,6 +16,12 @@ def blocks_by(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
+def dealt_out(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Deal rows that each stand for much work to all tasks in turn, or to ``count`` at most."""
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(tasks, count or tasks))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session means a shuffle to have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,11 @@ def together(*actions: Callable[[], Any], at_most: int = 8) -> list[Any]:
     """Run actions in threads and return their results in order.
 
     A small write then uses the cores that a large one leaves idle. All actions run to their end
-    before the first failure is raised, and they keep the caller's job group and tags.
+    before the first failure is raised, and they keep the caller's job group, tags and context.
     """
     if len(actions) == 1:
         return [actions[0]()]
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(at_most) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

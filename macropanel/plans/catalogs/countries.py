@@ -49,9 +49,10 @@ def country_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def country_name_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match the country names in monitor workbooks, misspelt ones too, to catalog codes."""
-    cells = decode_cells(read_files(spark, input_dir, "workbooks", MONITOR_FILES))
-    headers = cells.where((F.col("row_idx") == 1) & (F.col("col_idx") > 1))
-    names = headers.select(F.col("text").alias("country_name"))
+    is_header = (F.col("row_idx") == 1) & (F.col("col_idx") > 1)
+    files = read_files(spark, input_dir, "workbooks", MONITOR_FILES)
+    cells = decode_cells(files, refine=lambda rows: rows.where(is_header | present("problem")))
+    names = accepted(cells).select(F.col("text").alias("country_name"))
     return match_names(names, read_code_names(spark, input_dir))
 
 

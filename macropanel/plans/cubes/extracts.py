@@ -7,33 +7,40 @@ from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import parse_decimal
 from macropanel.functions.periods import parse_iso_date
 from macropanel.plans.cubes.slices import DIMENSIONS, with_members
-from macropanel.sources.csv_text import csv_records
+from macropanel.sources.csv_files import CsvFiles
+from macropanel.sources.csv_text import field_value
+from macropanel.storage.scratch import staged
 
 # An extract is ``cubes/<dataset>.csv`` or ``cubes/<dataset>/<any name>.csv``.
 CUBE_FILES = "cubes/*.csv"
 
 
-def extract_cells(files: DataFrame) -> DataFrame:
-    """One cube row per filled cell of ``(path, content)``, however many series a file has.
+def extract_cells(extracts: CsvFiles) -> DataFrame:
+    """One cube row per filled cell, loaded at the time of its file.
 
     The first column holds dates, and every other header names a series' members, such as
-    ``KOR;PRDIND;ST;M``. A record of the wrong width or a cell that is no number has a ``problem``.
+    ``KOR;PRDIND;ST;M``. Records are unpivoted without their header, and cells find their series by
+    position, so an extract may be both very long and very wide. A record of the wrong width or a
+    cell that is no number has a ``problem``.
     """
-    records = csv_records(files).withColumns(
-        {
-            "dataset": F.regexp_extract("path", r"/([^/]*?)(/|\.csv\z)", 1),
-            "period": parse_iso_date(F.get("fields", 0)),
-        }
+    headers = extracts.headers.select("path", F.posexplode("header").alias("position", "series"))
+    series = staged(with_members(headers, DIMENSIONS).drop("series"))
+    records = extracts.records().select(
+        *("path", "problem", "rejected_text"),
+        F.regexp_extract("path", r"/([^/]*?)(/|\.csv\z)", 1).alias("dataset"),
+        parse_iso_date(field_value(F.get("fields", 0))).alias("period"),
+        F.col("modified_at").alias("loaded_at"),
+        F.when(~present("problem"), F.col("fields")).alias("fields"),
     )
-    pairs = F.slice(F.arrays_zip("header", "fields"), 2, F.size("header"))
-    filled = F.when(~present("problem"), F.filter(pairs, lambda pair: pair["fields"].isNotNull()))
     cells = (
-        records.select("*", F.inline_outer(filled).alias("series", "text"))
-        .where(present("problem") | present("text"))
+        records.select("*", F.posexplode_outer("fields").alias("position", "field"))
+        .withColumn("text", field_value(F.col("field")))
+        .where(present("problem") | present("text") & (F.col("position") > 0))
         .withColumn("value", computed_once(parse_decimal(F.col("text"))))
+        .select(
+            *("path", "position", "dataset", "period", "value", "loaded_at"),
+            F.coalesce("problem", F.when(~present("value"), "not_a_number")).alias("problem"),
+            F.when(~present("value"), F.coalesce("rejected_text", "text")).alias("rejected_text"),
+        )
     )
-    return with_members(cells, DIMENSIONS).select(
-        *("path", "dataset", *DIMENSIONS, "period", "value"),
-        F.coalesce("problem", F.when(~present("value"), "not_a_number")).alias("problem"),
-        F.when(~present("value"), F.coalesce("rejected_text", "text")).alias("rejected_text"),
-    )
+    return cells.join(series, ["path", "position"], "left").drop("position")

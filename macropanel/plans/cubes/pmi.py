@@ -27,6 +27,11 @@ def monthly_pmi_rows(cube: DataFrame) -> DataFrame:
     return rows.where(present("country", "subject", "period") & is_finite("value"))
 
 
+def pmi_export(store: Store, stamp: str = STAMP) -> CsvTable:
+    """The published CSV files with a stamp."""
+    return CsvTable(store.spark, store.path(f"pmi_series_{stamp}"))
+
+
 def pmi_series(
     spark: SparkSession,
     input_dir: str,
@@ -43,7 +48,7 @@ def pmi_series(
     rows = slice_cube(
         cube, DATASET, time_range, frequency="M", subject=indicators, country=countries
     ).withColumnRenamed("subject", "indicator")
-    export = CsvTable(spark, Store(spark, output_dir).path(f"pmi_series_{stamp}"))
+    export = pmi_export(Store(spark, output_dir), stamp)
     return export.replace(cell_means(rows, ["country", "indicator", "frequency"]))
 
 

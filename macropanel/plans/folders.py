@@ -1,5 +1,7 @@
 """From a folder of saved files straight to a published result. Reruns are always safe."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from macropanel.plans.prices.pages import DATE_HEADER
 from macropanel.plans.series.catalog import series_catalog_refresh
 from macropanel.plans.series.observations import publish_series_panel, series_observations_refresh
 from macropanel.sources.csv_text import csv_records
-from macropanel.sources.folders import list_files, with_text
-from macropanel.sources.landed import LandedTable
+from macropanel.sources.folders import list_files, with_content, with_text
+from macropanel.sources.landed import UNCHANGED, LandedTable
 from macropanel.sources.workbooks import decode_cells
 from macropanel.storage.store import Store
 
 FILE_CELLS = "path string, sheet string, row_idx bigint, col_idx int, text string, problem string"
 
+_COUNTS = "path string, cells bigint, characters bigint, rejects bigint"
+
 
 def download_cells(store: Store) -> LandedTable:
     """The cells of all downloads, to be read as ``FILE_CELLS``. A reject has no ``text``."""
@@ -30,19 +34,28 @@ def refresh_download_cells(spark: SparkSession, downloads_dir: str, output_dir:
 
     The inventory has each present file's ``status`` in this run, and its stored ``cells``,
     their ``characters`` and its ``rejects``. Empty cells are left out, and the rows of a CSV file
-    count from 1 below its header.
+    count from 1 below its header. Only new and replaced files are decoded and counted.
     """
     store = Store(spark, output_dir)
     table = download_cells(store)
-    files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in ("*.csv", "*.xlsx")))
-    statuses = table.land(files, _cells)
-    counts = {
-        "cells": F.count("text"),
-        "characters": F.sum(F.length("text")),
-        "rejects": F.count("problem"),
-    }
-    stored = table.read(FILE_CELLS).groupBy("path").agg(*counts.values()).toDF("path", *counts)
-    return store.publish("download_inventory", statuses.join(stored, "path", "left").fillna(0))
+    files = list_files(spark, downloads_dir, "*.csv", "*.xlsx")
+    table.land(files, _cells, partial(with_content, folder=downloads_dir))
+
+    tally = store.table("download_counts")
+    counted_run = tally.note("run", 0)
+    changed = table.changed_files(after=counted_run)
+    cells = table.read(FILE_CELLS, after=counted_run)
+    counts = cells.groupBy("path").agg(
+        F.count("text").alias("cells"),
+        F.sum(F.length("text")).alias("characters"),
+        F.count("problem").alias("rejects"),
+    )
+    kept = tally.read(_COUNTS).join(changed, "path", "left_anti")
+    if counted_run != table.last_run():
+        tally.replace(stack(kept, counts), run=table.last_run())
+    statuses = files.select("path").join(changed, "path", "left").fillna(UNCHANGED)
+    inventory = statuses.join(tally.read(_COUNTS), "path", "left").fillna(0)
+    return store.publish("download_inventory", inventory)
 
 
 def panel_from_saved_answers(

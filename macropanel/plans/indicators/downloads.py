@@ -39,9 +39,8 @@ def with_typed_value(records: DataFrame) -> DataFrame:
     )
 
 
-def read_extract_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The typed records of all indicator downloads."""
-    files = read_files(spark, input_dir, "csv_files", EXTRACT_FILES)
+def extract_records(files: DataFrame) -> DataFrame:
+    """The typed records of indicator downloads that are stored as ``(path, content)``."""
     return with_typed_value(csv_records(files, EXTRACT_COLUMNS).drop("header", "fields"))
 
 
@@ -51,7 +50,7 @@ def indicator_csv_ingest(
     """Publish all indicator downloads as one typed table. A bad value is null and reported."""
     return Store(spark, output_dir).publish_decoded(
         "indicator_extracts",
-        read_extract_records(spark, input_dir),
+        extract_records(read_files(spark, input_dir, "csv_files", EXTRACT_FILES)),
         ["path", "record_no", *EXTRACT_COLUMNS.values()],
         REJECT_COLUMNS,
         tolerated=F.col("problem") == BAD_VALUE,

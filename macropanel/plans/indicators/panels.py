@@ -82,6 +82,11 @@ def leading_indicator_panel(
     return cells
 
 
+def short_term_table(file: str) -> str:
+    """The name under which the panel of a short-term file is published."""
+    return f"short_term_panel_{PurePosixPath(file).stem}"
+
+
 def short_term_panel(
     spark: SparkSession,
     input_dir: str,
@@ -93,8 +98,8 @@ def short_term_panel(
     facts = read_table(spark, input_dir, "indicator_facts")
 
     def publish(file: str) -> DataFrame:
-        name, own = f"short_term_panel_{PurePosixPath(file).stem}", F.col("source_file") == file
-        cells = publish_country_panel(store, name, facts.where(own), input_dir)
+        own = facts.where(F.col("source_file") == file)
+        cells = publish_country_panel(store, short_term_table(file), own, input_dir)
         return cells.select(F.lit(file).alias("source_file"), "*")
 
     return stack(*together(*(partial(publish, file) for file in files)))

@@ -5,11 +5,12 @@ rows of a replaced file take the place of its earlier ones.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.upsert import stack
+from macropanel.functions.text import matches_path
 from macropanel.parallel import together
 from macropanel.plans.catalogs import countries, topics
 from macropanel.plans.commodities.index_files import INDEX_FILES, METADATA_FILES
@@ -23,11 +24,12 @@ from macropanel.plans.indicators.downloads import (
 )
 from macropanel.plans.indicators.releases import RELEASE_FILES
 from macropanel.plans.monitor.files import MONITOR_FILES
-from macropanel.sources.folders import list_files, newest_file, read_csv, with_text
+from macropanel.sources.csv_files import RANGE_BYTES, CsvFiles, read_csv
+from macropanel.sources.folders import list_files, newest_file, with_content, with_text
 from macropanel.sources.landed import LandedTable
-from macropanel.sources.tables import read_table, table_path
-from macropanel.storage.files import SharedPath
-from macropanel.storage.scratch import staged
+from macropanel.sources.responses import bind_responses, read_lists
+from macropanel.sources.tables import landed_table, read_table
+from macropanel.storage.scratch import temporary_stages
 
 # Releases and short-term files may be of any size: they are split among tasks and stored as facts.
 SHORT_TERM_PATTERN = "short_term/*.csv"
@@ -45,10 +47,20 @@ DOCUMENT_FILES = {
     ),
 }
 
-# Saved responses by table: their files, the folder of their lists, and the column for their text.
+
+class SavedResponses(NamedTuple):
+    """Where responses and their lists are saved, and the column for their text."""
+
+    files: str
+    list_folder: str
+    text: str
+    correctable: bool
+
+
+# An answer is a vintage and never changes. A page that came out blocked may be saved again.
 SAVED_RESPONSES = {
-    "series_fetches": ("answers/*.json", "answer_lists", "payload"),
-    "price_pages": ("pages/*.html", "page_lists", "html"),
+    "series_fetches": SavedResponses("answers/*.json", "answer_lists", "payload", False),
+    "price_pages": SavedResponses("pages/*.html", "page_lists", "html", True),
 }
 
 
@@ -57,75 +69,86 @@ def land_downloads(
 ) -> None:
     """Bring all input tables that come from files up to date."""
     folders = spark, downloads_dir, input_dir
-    together(
-        *(partial(land_documents, *folders, table) for table in DOCUMENT_FILES),
-        *(partial(land_responses, *folders, table) for table in SAVED_RESPONSES),
-        partial(land_facts, *folders, newest_release_only),
-        partial(land_cube_extracts, *folders),
-    )
+    with temporary_stages():
+        together(
+            *(partial(land_documents, *folders, table) for table in DOCUMENT_FILES),
+            *(partial(land_responses, *folders, table) for table in SAVED_RESPONSES),
+            partial(land_facts, *folders, newest_release_only),
+            partial(land_cube_extracts, *folders),
+        )
 
 
 def land_documents(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
     """Store the workbooks or the smaller CSV files, one row each."""
+    land_whole_files(landed_table(spark, input_dir, table), downloads_dir, table)
+
+
+def land_whole_files(target: LandedTable, downloads_dir: str, kind: str) -> None:
+    """Store one kind of ``DOCUMENT_FILES`` in any landed table."""
 
     def decode(files: DataFrame) -> DataFrame:
-        stored = with_text(files) if table == "csv_files" else files
-        return stored.select("path", "modified_at", "content")
+        return (with_text(files) if kind == "csv_files" else files).drop("size")
 
-    files = stack(*(list_files(spark, downloads_dir, pattern) for pattern in DOCUMENT_FILES[table]))
-    LandedTable(spark, table_path(input_dir, table)).land(files, decode)
+    files = list_files(target.spark, downloads_dir, *DOCUMENT_FILES[kind])
+    target.land(files, decode, partial(with_content, folder=downloads_dir))
 
 
 def land_responses(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
     """Store saved JSON answers or price pages. An empty file stands for no response.
 
-    A response does not say what was asked or when. So lists in JSON lines give each file's ``path``
-    and the table's other columns, and a file is landed once it is both there and listed.
+    A response is landed once it is both saved and listed. Saved again under its old name and listed
+    with a new id, it is one more row, and the earlier one stays. Unusable lines become rejects.
     """
-    pattern, list_folder, text = SAVED_RESPONSES[table]
+    pattern, list_folder, text, correctable = SAVED_RESPONSES[table]
+    target = landed_table(spark, input_dir, table)
     columns = read_table(spark, input_dir, table, missing_ok=True).withColumnRenamed(text, "path")
-    folder = f"{downloads_dir}/{list_folder}"
-    lists = [folder] if SharedPath(spark, folder).exists() else []
-    listed = spark.read.json(lists, columns.schema, mode="FAILFAST", recursiveFileLookup=True)
-    listed = staged(listed.distinct())
 
     def decode(files: DataFrame) -> DataFrame:
-        texts = with_text(files).select("path", F.nullif("content", F.lit("")).alias(text))
-        return listed.join(texts, "path")
+        content = F.nullif("content", F.lit("")).alias(text)
+        entries = with_text(files).withColumn("entry", F.col("entry").dropFields("path"))
+        return entries.select("path", "entry.*", content)
 
-    files = list_files(spark, downloads_dir, pattern).join(listed, "path", "left_semi")
-    LandedTable(spark, table_path(input_dir, table)).land(files, decode)
+    listed, files = together(
+        partial(read_lists, spark, f"{downloads_dir}/{list_folder}", columns.schema),
+        partial(list_files, spark, downloads_dir, pattern),
+    )
+    due, rejects = bind_responses(listed, files, target.files(), correctable)
+    read = partial(with_content, folder=downloads_dir, path="file")
+    together(partial(target.land, due, decode, read), partial(target.refuse, rejects))
 
 
 def land_facts(
-    spark: SparkSession, downloads_dir: str, input_dir: str, newest_release_only: bool = False
+    spark: SparkSession,
+    downloads_dir: str,
+    input_dir: str,
+    newest_release_only: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> None:
-    """Store the records of the indicator files.
+    """Store the records of the indicator files, which tasks read in ranges of ``range_bytes``.
 
     The leading panel needs only the newest release; older ones serve the analysis of revisions.
     """
 
     def decode(files: DataFrame) -> DataFrame:
-        paths = [path for (path,) in files.select("path").collect()]
-        records = with_typed_value(read_csv(spark, downloads_dir, paths, FACT_COLUMNS))
-        unusable = F.col("problem") != BAD_VALUE
-        return records.withColumns({"source_file": F.col("path"), "unusable": unusable})
+        records = read_csv(CsvFiles(files, downloads_dir, range_bytes), FACT_COLUMNS)
+        marks = {"source_file": F.col("path"), "unusable": F.col("problem") != BAD_VALUE}
+        return with_typed_value(records).withColumns(marks)
 
-    releases = list_files(spark, downloads_dir, RELEASE_FILES)
+    files, path = list_files(spark, downloads_dir, RELEASE_FILES, SHORT_TERM_PATTERN), F.col("path")
     if newest_release_only:
-        releases = releases.where(F.col("path") == newest_file(spark, downloads_dir, RELEASE_FILES))
-    files = stack(releases, list_files(spark, downloads_dir, SHORT_TERM_PATTERN))
-    facts = LandedTable(spark, table_path(input_dir, "indicator_facts"))
-    facts.land(files, decode, by_content=False)
+        newest = newest_file(spark, downloads_dir, RELEASE_FILES)
+        files = files.where(~matches_path(path, RELEASE_FILES) | (path == newest))
+    landed_table(spark, input_dir, "indicator_facts").land(files, decode)
 
 
-def land_cube_extracts(spark: SparkSession, downloads_dir: str, input_dir: str) -> None:
-    """Store the cells of cube extracts, as loaded at the time of their file."""
+def land_cube_extracts(
+    spark: SparkSession, downloads_dir: str, input_dir: str, range_bytes: int = RANGE_BYTES
+) -> None:
+    """Store the cells of cube extracts by dataset. Tasks read them in ranges of ``range_bytes``."""
 
     def decode(files: DataFrame) -> DataFrame:
-        times = files.select("path", F.col("modified_at").alias("loaded_at"))
-        cells = extract_cells(with_text(files)).join(staged(times), "path")
+        cells = extract_cells(CsvFiles(files, downloads_dir, range_bytes))
         return cells.withColumn("unusable", F.col("problem").isNotNull())
 
-    cube = LandedTable(spark, table_path(input_dir, "cube_observations"))
+    cube = landed_table(spark, input_dir, "cube_observations")
     cube.land(list_files(spark, downloads_dir, CUBE_FILES), decode)

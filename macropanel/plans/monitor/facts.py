@@ -33,9 +33,9 @@ def monitor_cells(workbooks: DataFrame, settings: DataFrame) -> DataFrame:
     return decode_cells(files, {"country_name": 1})
 
 
-def monitor_facts(cells: DataFrame, settings: DataFrame) -> DataFrame:
+def monitor_facts(cells: DataFrame, settings: DataFrame, *keep: str) -> DataFrame:
     """One row per numeric cell with a period and a country, and per settings row of its file."""
-    return accepted(_facts_and_rejects(cells, settings)).select(*FACT_COLUMNS)
+    return accepted(_facts_and_rejects(cells, settings)).select(*FACT_COLUMNS, *keep)
 
 
 def country_list(facts: DataFrame) -> DataFrame:

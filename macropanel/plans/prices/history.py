@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
+from macropanel.functions.periods import month_span
+from macropanel.operators.lookups import keep_members, lookup
 from macropanel.operators.ranking import number_within
 from macropanel.operators.upsert import keep_last, stack
 from macropanel.parallel import together
@@ -22,11 +24,12 @@ from macropanel.plans.prices.pages import (
 )
 from macropanel.sources.html_tables import extract_tables, table_problem
 from macropanel.sources.rejects import rejected
-from macropanel.sources.tables import read_table, read_with_landing, table_stamp
+from macropanel.sources.tables import read_table, read_with_origin, table_stamp
+from macropanel.storage.history import HistoryTable
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
-from macropanel.storage.versions import BucketedTable
+from macropanel.storage.versions import ORIGIN, VersionedTable
 
 KEYS = ["instrument", "period"]
 PRICES = ["close_price", "open_price", "high_price", "low_price"]
@@ -35,15 +38,20 @@ FIELDS = [*PRICES, "volume", "change_pct"]
 # Page rows beat saved rows, which have no run or page; then the newest page; then the top line.
 PRECEDENCE = ["batch_seq", "page_id", "~line"]
 
-# Parts of a new history. An update rewrites the parts it touches, so a large history wants more.
-BUCKETS = 8
+# Unless told otherwise, a new history gets two buckets, and one more for so many bytes of input.
+_BUCKET_BYTES = 2**34
 
 _PAGE = ["page_id", "url", "batch_seq", "instrument"]
 
 
-def history_table(store: Store, buckets: int = BUCKETS) -> BucketedTable:
-    """The published history; ``read_key`` gives the rows of one instrument."""
-    return BucketedTable(store.spark, store.path("price_history"), "instrument", buckets)
+def history_table(store: Store, buckets: int = 2) -> HistoryTable:
+    """The published history, stored by month and by hash of the instrument.
+
+    ``read_key`` gives the rows of one instrument, and ``read_spans("2021-01", "2021-03")`` those of
+    some months.
+    """
+    span = month_span(F.col("period"))
+    return HistoryTable(store.spark, store.path("price_history"), "instrument", buckets, span)
 
 
 def read_saved_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,7 +70,7 @@ def winning_rows(rows: DataFrame) -> DataFrame:
 
 
 def price_history_update(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Upsert the rows of the stored pages into the saved history and publish it.
 
@@ -73,31 +81,53 @@ def price_history_update(
 
 
 def update_history(
-    store: Store, input_dir: str, required_headers: Sequence[str], buckets: int = BUCKETS
+    store: Store, input_dir: str, required_headers: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """Merge the listed pages that no earlier run has seen, and return all of the history.
 
-    Only the buckets of their instruments are rewritten, unless a page has been replaced or the
-    saved rows or required headers have changed.
+    Only the months that they show are touched, and only in the buckets of their instruments. A
+    replaced page gives way to the rows that it had displaced. The history is built anew only if
+    the saved rows or the required headers have changed.
     """
-    history, decoded = history_table(store, buckets), _decode_new_pages(store, input_dir)
-    tables = decoded.read().withColumn("problem", table_problem(required_headers))
-    saved_stamp = table_stamp(store.spark, input_dir, "price_history")
-    basis = [saved_stamp, list(required_headers), decoded.note("replaced_in")]
-    notes = {"basis": basis, "run": decoded.last_number()}
+    spark, decoded = store.spark, _decode_new_pages(store, input_dir)
+    stamps = [table_stamp(spark, input_dir, name) for name in ("price_history", "price_pages")]
+    size = sum(stamp[0] for stamp in stamps if stamp)
+    history = history_table(store, buckets or 2 + size // _BUCKET_BYTES)
+    notes = {"basis": [stamps[0], list(required_headers)], "run": decoded.last_number()}
+
+    def checked(tables: DataFrame) -> DataFrame:
+        return tables.withColumn("problem", table_problem(required_headers))
+
+    def unseen_by(table: VersionedTable) -> DataFrame | None:
+        """The tables that were decoded since it was published; None if it must be built anew."""
+        if table.note("basis") != notes["basis"]:
+            return None
+        seen = table.note("run")
+        return checked(decoded.read_since(seen).where(F.col("run") > seen))
 
     def merge() -> None:
-        if history.note("basis") != basis:
-            saved = read_saved_rows(store.spark, input_dir)
-            history.replace(winning_rows(stack(page_rows(tables), saved)), **notes)
+        saved, fresh = read_saved_rows(spark, input_dir), unseen_by(history)
+        if fresh is None:
+            history.replace(winning_rows(stack(page_rows(checked(decoded.read())), saved)), **notes)
         elif history.note("run") != notes["run"]:
-            rows = page_rows(tables.where(F.col("run") > history.note("run")))
-            history.upsert(rows, KEYS, PRECEDENCE, **notes)
+            rows, stale = page_rows(fresh), None
+            if decoded.note("replaced_in", -1) > history.note("run"):
+                stale = _keys_won(history, fresh.where("replaces"))
+                rows = stack(rows, _rows_for(stale, checked(decoded.read()), saved))
+            history.upsert(winning_rows(rows), KEYS, PRECEDENCE, stale, **notes)
+
+    def report() -> None:
+        rejects = store.rejects("price_history")
+        unlisted = _read_pages(spark, input_dir).where(~present("instrument"))
+        known = unlisted.select(*_PAGE, F.lit("unlisted").alias("problem"))
+        if (fresh := unseen_by(rejects)) is None:
+            fresh = checked(decoded.read())
+        else:
+            earlier = rejects.read().where(present("instrument"))
+            known = stack(known, earlier.join(fresh, _PAGE, "left_anti"))
+        rejects.replace(stack(known, rejected(fresh, *REJECT_COLUMNS)), **notes)
 
-    unlisted = _read_pages(store.spark, input_dir).where(~present("instrument"))
-    unlisted = unlisted.select(*_PAGE, F.lit("unlisted").alias("problem"))
-    rejects = stack(rejected(tables, *REJECT_COLUMNS), unlisted)
-    together(merge, lambda: store.quarantine("price_history", rejects))
+    together(merge, report)
     return history.read()
 
 
@@ -136,7 +166,7 @@ def price_history_export(
     """Store the saved history without repeats, by instrument and numbered newest first."""
     rows = winning_rows(read_saved_rows(spark, input_dir))
     numbered = number_within(rows, ["instrument"], [F.desc_nulls_last("period")])
-    export = BucketedTable(spark, Store(spark, output_dir).path("price_export"), "instrument")
+    export = HistoryTable(spark, Store(spark, output_dir).path("price_export"), "instrument")
     return export.replace(
         numbered.select("instrument", F.col("position").cast("int"), "period", *FIELDS)
     )
@@ -150,12 +180,14 @@ def _read_price_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     instruments = read_table(spark, input_dir, "instruments").select("url", "instrument")
-    pages = read_with_landing(spark, input_dir, "price_pages")
-    return pages.join(instruments, "url", "left").select(*_PAGE, "landing", "html")
+    # A page that was not landed has a single version, which its id names.
+    origin = F.coalesce(ORIGIN, F.col("page_id").cast("string")).alias(ORIGIN)
+    pages = read_with_origin(spark, input_dir, "price_pages")
+    return pages.join(instruments, "url", "left").select(*_PAGE, origin, "html")
 
 
 def _decode_new_pages(store: Store, input_dir: str) -> IncrementalTable:
-    """The extracted table of every listed page so far, with the ``run`` that extracted it."""
+    """The table of every listed page, the ``run`` that extracted it and whether it ``replaces``."""
     decoded = IncrementalTable(store.spark, store.path("price_tables"))
     pages = _read_pages(store.spark, input_dir).where(present("instrument"))
     run = decoded.note("increment", -1) + 1
@@ -164,16 +196,30 @@ def _decode_new_pages(store: Store, input_dir: str) -> IncrementalTable:
         return extract_tables(some, CONTAINER_ID).withColumn("run", F.lit(run))
 
     if not decoded.current():
-        decoded.apply(tables_of(pages), run)
+        decoded.apply(tables_of(pages).withColumn("replaces", F.lit(False)), run)
         return decoded
-    earlier = decoded.read()
-    new = staged(pages.drop("html").subtract(earlier.select(*_PAGE, "landing")))
-    if (first := new.agg(F.min("page_id")).first()[0]) is not None:
+    earlier = decoded.read().select(*_PAGE, F.col(ORIGIN).alias("old")).distinct()
+    compared = pages.drop("html").distinct().join(earlier, _PAGE, "left")
+    new = staged(compared.where(~F.col("old").eqNullSafe(F.col(ORIGIN))))
+    first, replaced = new.agg(F.min("page_id"), F.count("old")).first()
+    if first is not None:
+        marks = new.select(*_PAGE, present("old").alias("replaces"))
         # Ids rise with time, so the bound lets the scan skip the files of older pages.
-        tables = tables_of(pages.where(F.col("page_id") >= first).join(new, _PAGE, "left_semi"))
-        if earlier.join(new, _PAGE, "left_semi").isEmpty():
-            decoded.apply(tables, run)
+        tables = tables_of(pages.where(F.col("page_id") >= first).join(marks, _PAGE))
+        if replaced:
+            gone = new.select(F.col("old").alias(ORIGIN)).dropna()
+            decoded.apply(tables, run, gone, replaced_in=run)
         else:
-            current = stack(earlier.join(new, _PAGE, "left_anti"), tables)
-            decoded.replace(current, increment=run, replaced_in=run)
+            decoded.apply(tables, run)
     return decoded
+
+
+def _keys_won(history: HistoryTable, pages: DataFrame) -> DataFrame:
+    """The keys whose stored row came from one of these pages."""
+    rows = history.read_buckets_of(pages).join(pages, ["instrument", "page_id"], "left_semi")
+    return staged(rows.select(*KEYS))
+
+
+def _rows_for(keys: DataFrame, tables: DataFrame, saved: DataFrame) -> DataFrame:
+    own = keep_members(tables, "instrument", keys.select("instrument"))
+    return lookup(stack(page_rows(own), saved), keys, KEYS, "left_semi")

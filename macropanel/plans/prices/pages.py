@@ -28,17 +28,17 @@ REQUIRED_HEADERS = [DATE_HEADER, "종가"]
 REJECT_COLUMNS = ["page_id", "url", "batch_seq", "instrument", "problem"]
 
 
-def price_tables(pages: DataFrame, instruments: DataFrame) -> DataFrame:
+def price_tables(pages: DataFrame, instruments: DataFrame, *keep: str) -> DataFrame:
     """Each page with its instrument, its extracted table and, if it is unusable, a ``problem``."""
     problem = F.when(present("instrument"), table_problem(REQUIRED_HEADERS)).otherwise("unlisted")
     return (
-        extract_tables(pages.select("page_id", "url", "batch_seq", "html"), CONTAINER_ID)
+        extract_tables(pages.select("page_id", "url", "batch_seq", "html", *keep), CONTAINER_ID)
         .join(instruments.select("url", "instrument"), "url", "left")
         .withColumn("problem", problem)
     )
 
 
-def page_rows(tables: DataFrame) -> DataFrame:
+def page_rows(tables: DataFrame, *keep: str) -> DataFrame:
     """The text rows of the usable pages, with the run, page and ``line`` they came from.
 
     Texts under headers that have no column of their own are in the map ``other_columns``.
@@ -52,6 +52,7 @@ def page_rows(tables: DataFrame) -> DataFrame:
         "batch_seq",
         "page_id",
         F.col("row_idx").cast("bigint").alias("line"),
+        *keep,
     )
 
 

@@ -1,28 +1,38 @@
-"""One entry point that brings all sources up to date and can be restarted at any point."""
+"""One entry point that brings all sources up to date and can be run again at any time.
+
+Each job records which rows its inputs held when it last published. A run compares those records
+with the tables as they are, so the same call serves the daily refresh and the restart after a stop.
+"""
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from macropanel.operators.upsert import stack
 from macropanel.parallel import together
 from macropanel.plans.catalogs.countries import country_dimension
 from macropanel.plans.catalogs.topics import indicator_topics
 from macropanel.plans.commodities.index_files import commodity_index_panel
 from macropanel.plans.commodities.price_boards import commodity_price_panel
-from macropanel.plans.cubes.pmi import pmi_series
+from macropanel.plans.cubes.pmi import pmi_export, pmi_series
 from macropanel.plans.cubes.slices import cube_indicators
 from macropanel.plans.indicators.code_lists import short_term_catalog
-from macropanel.plans.indicators.panels import leading_indicator_panel, short_term_panel
+from macropanel.plans.indicators.panels import (
+    SHORT_TERM_FILES,
+    leading_indicator_panel,
+    short_term_panel,
+    short_term_table,
+)
 from macropanel.plans.monitor.facts import economic_monitor
 from macropanel.plans.prices.history import price_history_update
 from macropanel.plans.prices.markets import market_close_panel
 from macropanel.plans.series.catalog import series_catalog_refresh
 from macropanel.plans.series.observations import series_observations_refresh, series_panel
+from macropanel.sources.fingerprints import file_checksum, row_checksum
+from macropanel.sources.tables import read_table
+from macropanel.storage.scratch import temporary_stages
 from macropanel.storage.store import Store
 from macropanel.storage.versions import Version, VersionedTable
 
@@ -52,16 +62,59 @@ UPSTREAM = {
     "market_close_panel": "price_history_update",
 }
 
-FINISHED, FAILED, BLOCKED = "finished", "failed", "blocked"
+_SERIES = ["series_fetches", "series_sheets"]
+_PRICES = ["price_pages", "instruments", "price_history"]
+_PANELS = ["indicator_facts", "country_master", "subject_labels"]
+
+# The input tables that each job's result depends on.
+INPUTS = {
+    "series_observations_refresh": _SERIES,
+    "series_panel": _SERIES,
+    "price_history_update": _PRICES,
+    "market_close_panel": _PRICES,
+    "leading_indicator_panel": _PANELS,
+    "short_term_panel": _PANELS,
+    "economic_monitor": ["workbooks", "workbook_settings"],
+    "commodity_index_panel": ["csv_files"],
+    "commodity_price_panel": ["workbooks"],
+    "series_catalog_refresh": _SERIES,
+    "short_term_catalog": ["indicator_facts"],
+    "cube_indicators": ["cube_observations", "country_master", "subject_labels"],
+    "pmi_series": ["cube_observations", "country_master"],
+    "country_dimension": ["csv_files"],
+    "indicator_topics": ["csv_files"],
+}
 
+# Where a job's result is published in long form, if not under the job's own name.
+RESULT_TABLES = {
+    "series_observations_refresh": ["series_observations"],
+    "series_panel": ["series_panel_cells"],
+    "price_history_update": ["price_history"],
+    "leading_indicator_panel": ["leading_panel_cells"],
+    "short_term_panel": [f"{short_term_table(file)}_cells" for file in SHORT_TERM_FILES],
+    "commodity_price_panel": ["commodity_price_panel_cells"],
+    "series_catalog_refresh": ["series_catalog"],
+}
 
-class RefreshError(RuntimeError):
-    """Some jobs of a refresh did not finish. All others have published their results."""
+# How the jobs read these tables.
+_READ_OPTIONS = {"price_history": {"missing_ok": True}, "series_sheets": {"added_columns": True}}
 
+PUBLISHED, UNCHANGED, FAILED, BLOCKED = "published", "unchanged", "failed", "blocked"
 
-def outcome_table(store: Store, run_id: str, job: str) -> VersionedTable:
-    """The one-row record ``(job, status, row_count, error)`` of a job's last attempt in a run."""
-    return store.table(f"runs/{run_id}/{job}")
+_REPORT = pa.schema(
+    {
+        "run_no": pa.int32(),
+        "job": pa.string(),
+        "status": pa.string(),
+        "result_run": pa.int32(),
+        "row_count": pa.int64(),
+        "error": pa.string(),
+    }
+)
+
+
+class RefreshError(RuntimeError):
+    """Some jobs of a refresh did not finish. All others are up to date."""
 
 
 def refresh_all_sources(
@@ -69,62 +122,114 @@ def refresh_all_sources(
     input_dir: str,
     output_dir: str | None = None,
     jobs: Sequence[str] = tuple(SOURCE_JOBS),
-    run_id: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
-    """Run the source jobs into one output folder and return how many rows each published.
+    """Run the source jobs whose input has changed and return how many rows each has published.
 
-    If the last run did not finish, it is resumed, however much later, and its finished jobs are
-    skipped. Otherwise a new run starts. ``run_id`` names a run to start or resume instead. A
-    failure blocks only the jobs that build on it and is raised when all others are done.
+    A failure blocks only the jobs that build on it and is raised when all others are done. With
+    ``force``, as after a change of code, jobs run even if their input is the same.
+    """
+    store = Store(spark, output_dir)
+    report = refresh_sources(store, input_dir, jobs, force)
+    if undone := [job for (job,) in report.where("error IS NOT NULL").select("job").collect()]:
+        raise RefreshError(f"{', '.join(undone)} left undone; see {store.path('refresh_report')}")
+    return report.select("job", "row_count")
+
+
+def refresh_sources(
+    store: Store, input_dir: str, jobs: Sequence[str] = tuple(SOURCE_JOBS), force: bool = False
+) -> DataFrame:
+    """Do one run and publish its report, ``(run_no, job, status, result_run, row_count, error)``.
+
+    A job has ``failed`` if an input is unreadable or it raises, and is ``blocked`` if the job before
+    it did not finish. It is ``unchanged``, and not run, if its inputs hold the same rows as when it
+    last published, in whatever files. Unless it is ``published``, its earlier result stays.
+    ``result_run`` and ``row_count`` describe what readers get now, and are null if that is nothing.
     """
     if not jobs or set(jobs) - set(SOURCE_JOBS):
         raise ValueError(f"jobs must be some of {', '.join(SOURCE_JOBS)}; got {list(jobs)}")
-    store = Store(spark, output_dir)
-    log = store.table("last_run")
-    run_id = run_id or log.note("unfinished") or uuid.uuid4().hex
-    log.commit(Version({}, {}, {"run_id": run_id, "unfinished": run_id}))
-    outcomes = {job: outcome_table(store, run_id, job) for job in jobs}
-
-    def run_with_dependents(job: str, is_blocked: bool = False) -> None:
-        if outcomes[job].note("status") == FINISHED:
-            status = FINISHED
-        elif is_blocked:
-            status = _record(outcomes[job], job, BLOCKED, error=f"{UPSTREAM[job]} did not finish")
+    run = _Run(store, input_dir, list(dict.fromkeys(jobs)), force)
+    first_jobs = [job for job in run.jobs if UPSTREAM.get(job) not in run.jobs]
+    together(*(partial(run.refresh, job) for job in first_jobs))
+    lines = pa.Table.from_pylist(together(*(partial(run.report, job) for job in run.jobs)), _REPORT)
+    return store.publish("refresh_report", store.spark.createDataFrame(lines).coalesce(1))
+
+
+class _Run:
+    """One refresh. Its memory is small records below ``refresh/`` in the output folder."""
+
+    def __init__(self, store: Store, input_dir: str, jobs: list[str], force: bool):
+        self.store, self.input_dir, self.jobs, self.force = store, input_dir, jobs, force
+        counter = store.table("refresh/runs")
+        self.number = counter.note("number", 0) + 1
+        _note(counter, number=self.number)
+        names = sorted({name for job in jobs for name in INPUTS[job]})
+        self.inputs = dict(zip(names, together(*(partial(self._inspect, name) for name in names))))
+
+    def refresh(self, job: str) -> None:
+        """Bring a job up to date, and then those that build on it."""
+        record, upstream = self._record(job), UPSTREAM.get(job)
+        states = [self.inputs[name] for name in INPUTS[job]]
+        basis = [state.get("rows") for state in states]
+        if upstream:
+            basis.append(self._record(upstream).note("result_run"))
+        if errors := [state["error"] for state in states if "error" in state]:
+            _note(record, status=FAILED, error="\n".join(errors))
+        elif upstream in self.jobs and self._record(upstream).note("error"):
+            _note(record, status=BLOCKED, error=f"{upstream} did not finish")
+        elif record.note("basis") == basis and not self.force:
+            _note(record, status=UNCHANGED, error=None)
+        else:
+            self._publish(job, basis)
+        for dependent in (other for other in self.jobs if UPSTREAM.get(other) == job):
+            self.refresh(dependent)
+
+    def report(self, job: str) -> dict:
+        line = {"run_no": self.number, "job": job} | self._record(job).current().notes
+        if "result_run" in line:
+            line["row_count"] = sum(table.read().count() for table in self._results(job))
+        return line
+
+    def _publish(self, job: str, basis: list) -> None:
+        record = self._record(job)
+        # Until the job has finished, its tables may stem from either input.
+        _note(record, status=FAILED, error="stopped", basis=None)
+        try:
+            with temporary_stages():
+                SOURCE_JOBS[job](self.store.spark, self.input_dir, self.store.folder)
+        except Exception as error:
+            _log.exception("job %s failed", job)
+            _note(record, error=_reason(error))
         else:
-            status = _attempt(job, input_dir, store, outcomes[job])
-        for dependent in (other for other in outcomes if UPSTREAM.get(other) == job):
-            run_with_dependents(dependent, is_blocked=status != FINISHED)
-
-    first_jobs = [job for job in outcomes if UPSTREAM.get(job) not in outcomes]
-    together(*(partial(run_with_dependents, job) for job in first_jobs))
-    unfinished = [job for job, outcome in outcomes.items() if outcome.note("status") != FINISHED]
-    if unfinished:
-        raise RefreshError(f"run {run_id} in {store.folder} left {', '.join(unfinished)} undone")
-    log.commit(Version({}, {}, {"run_id": run_id}))
-    return stack(*(outcome.read() for outcome in outcomes.values())).select("job", "row_count")
-
-
-def _attempt(job: str, input_dir: str, store: Store, outcome: VersionedTable) -> str:
-    try:
-        row_count = SOURCE_JOBS[job](store.spark, input_dir, store.folder).count()
-    except Exception as error:
-        _log.exception("job %s failed", job)
-        return _record(outcome, job, FAILED, error=str(error))
-    return _record(outcome, job, FINISHED, row_count)
-
-
-def _record(
-    outcome: VersionedTable,
-    job: str,
-    status: str,
-    row_count: int | None = None,
-    error: str | None = None,
-) -> str:
-    record = outcome.spark.range(1, numPartitions=1).select(
-        F.lit(job).alias("job"),
-        F.lit(status).alias("status"),
-        F.lit(row_count).cast("bigint").alias("row_count"),
-        F.lit(error).cast("string").alias("error"),
-    )
-    outcome.replace(record, status=status)
-    return status
+            _note(record, status=PUBLISHED, error=None, basis=basis, result_run=self.number)
+
+    def _inspect(self, name: str) -> dict:
+        """The checksum of a table's ``rows``, or an ``error``. Untouched files are not read again."""
+        spark, record = self.store.spark, self.store.table(f"refresh/inputs/{name}")
+        try:
+            files = file_checksum(spark, self.input_dir, name)
+            if files is None or record.note("files") != files:
+                rows = read_table(spark, self.input_dir, name, **_READ_OPTIONS.get(name, {}))
+                _note(record, files=files, rows=row_checksum(rows))
+        except Exception as error:
+            _log.error("input %s is unreadable: %s", name, _reason(error))
+            return {"error": f"{name} is unreadable: {_reason(error)}"}
+        return {"rows": record.note("rows")}
+
+    def _record(self, job: str) -> VersionedTable:
+        return self.store.table(f"refresh/jobs/{job}")
+
+    def _results(self, job: str) -> list[VersionedTable]:
+        if job == "pmi_series":
+            return [pmi_export(self.store)]
+        return [self.store.table(name) for name in RESULT_TABLES.get(job, [job])]
+
+
+def _note(record: VersionedTable, **notes: object) -> None:
+    earlier = record.current()
+    record.commit(Version({}, {}, (earlier.notes if earlier else {}) | notes))
+
+
+def _reason(error: Exception) -> str:
+    """An error's type and message, without any stack trace."""
+    return f"{type(error).__name__}: " + str(error).partition("\n\tat ")[0]

@@ -65,11 +65,13 @@ def publish_series_panel(store: Store, input_dir: str) -> DataFrame:
     means = observations.groupBy("series_id", *dated).agg(F.avg("value").alias("value"))
     labelled = lookup(means, labels, ["series_id"], "inner")
     long = labelled.select("keys.*", *dated, F.explode("labels").alias("indicator"), "value")
-    with store.keeping_cells("series_panel", long):
+
+    def wide() -> DataFrame:
         columns = label_columns(observed, "indicator", keys)
-    cells = [F.when(F.array_contains("labels", label), F.col("value")) for label in columns]
-    wide = labelled.select("keys.*", *dated, *cells)
-    panel = store.publish("series_panel", name_panel(wide, keys, columns))
+        cells = [F.when(F.array_contains("labels", label), F.col("value")) for label in columns]
+        return name_panel(labelled.select("keys.*", *dated, *cells), keys, columns)
+
+    panel = store.publish_both_forms("series_panel", long, wide)
     return panel_cells(panel, keys, "indicator").selectExpr("* EXCEPT (fetch_id)", "fetch_id")
 
 

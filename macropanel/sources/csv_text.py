@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import computed_once, positions_in, present
-from macropanel.operators.arrays import shuffle_partitions
+from macropanel.operators.arrays import dealt_out
 
 # A quote opens only at the start of a field and, if never closed, runs to the end of the file.
 # Possessive quantifiers keep matching linear and off the call stack however long a field is.
@@ -52,13 +52,12 @@ def csv_records(
         .withColumn("start", F.expr(f"explode(sequence(0, size(records), {_CHUNK_RECORDS}))"))
         .withColumn("records", F.slice("records", F.col("start") + 1, _CHUNK_RECORDS))
     )
-    tasks = max(shuffle_partitions(files), files.sparkSession.sparkContext.defaultParallelism)
     split = (
-        chunks.repartition(tasks)
+        dealt_out(chunks)
         .selectExpr(*file, "start", "posexplode_outer(records) AS (offset, record)")
         .withColumn("record_no", F.expr("bigint(start + offset)"))
         .where(present("record") & (lacks_column | (F.col("record_no") > 0)))
-        .withColumn("fields", computed_once(_split_fields(F.col("record"))))
+        .withColumn("fields", computed_once(split_fields(F.col("record"))))
     )
     problem = F.when(lacks_column, "missing_column").when(
         F.size("fields") != F.size("header"), "field_count"
@@ -77,6 +76,23 @@ def csv_records(
     )
 
 
+def split_fields(record: Column) -> Column:
+    """The values of a record's fields."""
+    return F.transform(raw_fields(record), field_value)
+
+
+def raw_fields(record: Column) -> Column:
+    """A record's fields as they are written, with any quotes."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def field_value(field: Column) -> Column:
+    """The text that a written field stands for; null if that is empty."""
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_RUN, "$1$2"))
+    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))
+
+
 def _with_headers(files: DataFrame, wanted: list[str]) -> DataFrame:
     """Add each file's header and the positions of the wanted headers, from 1; 0 if absent."""
     content = F.col("content")
@@ -84,17 +100,6 @@ def _with_headers(files: DataFrame, wanted: list[str]) -> DataFrame:
     return (
         files.select("path", unmarked.otherwise(content).alias("content"))
         .withColumn("header_text", F.regexp_extract("content", _RECORD, 0))
-        .withColumn("header", computed_once(_split_fields(F.col("header_text"))))
+        .withColumn("header", computed_once(split_fields(F.col("header_text"))))
         .withColumn("positions", positions_in("header", wanted))
     )
-
-
-def _split_fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    raw_fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-    return F.transform(raw_fields, _field_value)
-
-
-def _field_value(field: Column) -> Column:
-    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_RUN, "$1$2"))
-    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))

@@ -1,44 +1,77 @@
-"""Files where they were downloaded to, before they are rows of an input table."""
+"""Files where they were downloaded to, before they are rows of an input table.
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import starmap
+Folders are listed and files are read by tasks. Names stay in DataFrames throughout, so a plan is
+the same for a hundred files as for a billion, and a join decides which files are opened.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.functions.columns import any_of, text_array
+from macropanel.functions.text import matches_path
+from macropanel.operators.arrays import dealt_out
 from macropanel.operators.upsert import stack
-from macropanel.storage.files import SharedPath
+from macropanel.storage.files import SharedPath, task_file_system
+from macropanel.storage.scratch import staged
+
+LISTING = "path string, size bigint, modified_at timestamp_ntz"
+
+_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
 
-# Whole fields, and then a quoted one that the line does not close.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# A task holds files of about this many bytes at a time, or one larger file.
+_HELD_BYTES = 2**24
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(path, size, modified_at, content)`` of the files that match a pattern such as ``a/*.csv``.
+def list_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """``(path, size, modified_at)`` of the files that match any pattern such as ``a/*.csv``.
 
-    Paths are relative to the folder, and a file is opened only if its content is selected. An empty
-    file has no time.
+    Paths are relative to the folder, and ``*`` spans subfolders. Empty files are listed. Names that
+    begin with a point or an underscore are not, and an absent folder has no files. Each level of
+    the tree is one job, in which the folders found so far are shared among tasks.
     """
-    subfolder, _, names = f"{folder}/{pattern}".rpartition("/")
-    paths = [subfolder] if SharedPath(spark, subfolder).exists() else []
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    micros = "unix_micros(_metadata.file_modification_time)"
-    filled = files.select(
-        _relative(spark, folder, F.col("path")),
-        F.col("_metadata.file_size").alias("size"),
-        F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
-        "content",
-    )
-    # Scans skip empty files, so those are taken from the listing that the scan was planned with.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
-    listing = spark.range(1).select(F.explode(F.regexp_extract_all(F.lit(uris), F.lit("[^ ]+"), 0)))
-    listed = listing.select(_relative(spark, folder, _decoded("col")))
-    empty = listed.join(filled, "path", "left_anti")
-    return stack(filled, empty.selectExpr("path", "0L AS size", "X'' AS content"))
+    root = SharedPath(spark, folder).qualified()
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = task_file_system(root)
+        for batch in batches:
+            for parent in batch["path"].to_pylist():
+                yield from _entries(system, base, parent).to_batches(10_000)
+
+    # The path of a folder ends in a slash.
+    tops = {pattern[: pattern.rfind("/", 0, pattern.index("*")) + 1] for pattern in patterns}
+    tops = sorted(top for top in tops if not top.startswith(tuple(tops - {top})))
+    folders, count = spark.range(1).select(F.explode(text_array(tops)).alias("path")), len(tops)
+    levels, path = [], F.col("path")
+    while count:
+        levels.append(staged(dealt_out(folders, count).mapInArrow(list_folders, LISTING)))
+        folders = levels[-1].where(path.endswith("/")).select(path)
+        count = folders.count()
+    return stack(*levels).where(any_of(matches_path(path, pattern) for pattern in patterns))
+
+
+def with_content(files: DataFrame, folder: str, path: str = "path") -> DataFrame:
+    """Add each listed file's bytes as ``content``. A file that has gone since is left out."""
+    root = SharedPath(files.sparkSession, folder).qualified()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = task_file_system(root)
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            _, starts = np.unique((np.cumsum(sizes) - sizes) // _HELD_BYTES, return_index=True)
+            for start, end in pairwise([*starts, len(batch)]):
+                held = batch.slice(start, end - start)
+                found = [_content(system, f"{base}/{name}") for name in held[path].to_pylist()]
+                contents = pa.array(found, pa.binary())
+                yield held.append_column("content", contents).filter(contents.is_valid())
+
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return dealt_out(files).mapInArrow(read, schema)
 
 
 def with_text(files: DataFrame) -> DataFrame:
@@ -51,67 +84,18 @@ def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return list_files(spark, folder, pattern).agg(F.max("path")).first()[0]
 
 
-def read_csv(
-    spark: SparkSession, folder: str, paths: Sequence[str], columns: Mapping[str, str]
-) -> DataFrame:
-    """Read CSV files of any size, taking columns by exact header and giving them new names.
+def _entries(system: FileSystem, base: str, parent: str) -> pa.Table:
+    endings = {FileType.File: "", FileType.Directory: "/"}
+    listed = system.get_file_info(FileSelector(f"{base}/{parent}".rstrip("/"), allow_not_found=True))
+    shown = [entry for entry in listed if entry.type in endings and entry.base_name[0] not in "._"]
+    paths = [parent + entry.base_name + endings[entry.type] for entry in shown]
+    times = [(entry.mtime_ns or 0) // 1000 for entry in shown]
+    return pa.table([paths, [entry.size for entry in shown], times], schema=_ENTRIES)
 
-    Spark cannot tell ``SUBJECT`` from ``Subject``, so files are grouped by their header line and
-    columns taken by position; an absent header gives nulls. Rows carry their file's ``path`` and,
-    if they have the wrong width, a ``problem`` and ``rejected_text``. A file is split among tasks
-    unless one of its lines ends inside quotes, because then a line need not begin a record.
-    """
-    path = _relative(spark, folder, _decoded("_metadata.file_path"))
-    surveyed = (
-        spark.read.text(_exactly(folder, paths))
-        .where("value != ''")
-        .select(
-            path,
-            "value",
-            F.when(F.expr("_metadata.file_block_start = 0"), F.monotonically_increasing_id()),
-            F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_QUOTES),
-        )
-        .toDF("path", "text", "line", "is_open")
-        .groupBy("path")
-        .agg(F.min_by("text", "line"), F.bool_or("is_open"))
-    )
-    layouts = defaultdict(list)
-    for name, line, multiline in surveyed.collect():
-        layouts[line, multiline].append(name)
-
-    def read_layout(layout: tuple[str, bool], names: list[str]) -> DataFrame:
-        header_line, multiline = layout
-        header = next(csv.reader([header_line]))
-        fields = [f"field_{index}" for index in range(len(header))]
-        # With column pruning, whether a record counts as malformed would depend on the query.
-        records = spark.read.option("columnPruning", False).csv(
-            _exactly(folder, names),
-            ", ".join(f"{name} string" for name in [*fields, "rejected_text"]),
-            header=True,
-            escape='"',
-            multiLine=multiline,
-            columnNameOfCorruptRecord="rejected_text",
-        )
-        found = [fields[header.index(text)] if text in header else "NULL" for text in columns]
-        return records.select(
-            path,
-            *(F.expr(f"string({x})").alias(name) for x, name in zip(found, columns.values())),
-            F.when(F.col("rejected_text").isNotNull(), "field_count").alias("problem"),
-            "rejected_text",
-        )
-
-    return stack(*starmap(read_layout, (layouts or {(",".join(columns), False): []}).items()))
-
-
-def _decoded(uri: str) -> Column:
-    short = F.regexp_replace(uri, "^([a-z0-9]+):///", "$1:/")
-    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
-
-
-def _relative(spark: SparkSession, folder: str, file: Column) -> Column:
-    return F.substr(file, F.lit(len(SharedPath(spark, folder).qualified()) + 2)).alias("path")
-
-
-def _exactly(folder: str, paths: Sequence[str]) -> list[str]:
-    """Full paths in which Spark will not take brackets or stars for a pattern."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{path}") for path in paths]
+
+def _content(system: FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None

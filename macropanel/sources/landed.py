@@ -1,95 +1,189 @@
 """Input tables that are kept current from files, which may be replaced under the same name.
 
-Rows are only ever appended, so that streams can follow the table. Each row names its file and the
-landing that wrote it, and a ledger tells which landing of each file counts. The ledger is published
-last, so the rows of a replaced file and those of a stopped landing are not seen.
+Each landing writes the rows of its new and replaced files to a folder of its own. It then adds
+these files to a ledger, which tells which landing of each file counts. Batch jobs and streams both
+go by the ledger, so neither sees a stopped landing, and both see a replacement in one step.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.upsert import stack
 from macropanel.storage.files import SharedPath
-from macropanel.storage.scratch import staged
-from macropanel.storage.versions import Version, VersionedTable
+from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.scratch import staged, temporary_stages
+from macropanel.storage.versions import ORIGIN, Version, VersionedTable
 
 NEW, REPLACED, UNCHANGED = "new", "replaced", "unchanged"
 
-_STAMP = ["path", "size", "modified_at"]
-_LEDGER = "path string, size bigint, modified_at timestamp_ntz, digest string, landing string"
+_LEDGER = """path string, size bigint, modified_at timestamp_ntz, digest string, landing string,
+    replaces string, run int"""
 _REJECTS = "path string, problem string, rejected_text string"
+_USABLE = "unusable IS NOT TRUE"
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def origin(landing: Column, path: Column | str = "path") -> Column:
+    """What names one version of one file."""
+    return F.concat(landing, F.lit("/"), path).alias(ORIGIN)
 
 
 class LandedTable:
-    """The Parquet folder ``path``, with its ledger beside it."""
+    """The folder ``path``, with its ledger beside it. Only landings may write to it, one at a time.
+
+    Rows are stored in subfolders by the columns ``partition_by``, so filters on those skip files.
+    Any schema that rows are read with may ask for their ``origin``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.ledger = VersionedTable(spark, f"{path}.ledger")
+        self.partition_by = list(partition_by)
+        self.ledger = IncrementalTable(spark, f"{path}.ledger", ["path"], ["run"])
+        self._refused = VersionedTable(spark, f"{path}.rejects")
 
-    def land(
-        self, files: DataFrame, decode: Callable[[DataFrame], DataFrame], by_content: bool = True
-    ) -> DataFrame:
-        """Store the rows of new and replaced files, and return every file's ``(path, status)``.
+    def land(self, files: DataFrame, decode: Step, read: Step | None = None) -> None:
+        """Store the rows of new and replaced files.
 
-        ``files`` comes from ``list_files``. ``decode`` gets those that have changed and returns
-        rows with their ``path``. A file with its recorded size and time is unchanged. Otherwise its
-        digest decides, or without ``by_content``, for files too large to hold, it is replaced.
+        ``files`` has a row per ``path``, and one with its recorded ``size`` and ``modified_at`` is
+        not opened. ``read`` adds the ``content`` of the others, whose digest then decides. Without
+        it, for files too large to hold, they all count as changed. ``decode`` gets the changed ones
+        and returns rows with their ``path``.
         """
-        known = self.ledger.read(_LEDGER)
-        if not (folder := SharedPath(self.spark, self.path)).exists():
-            folder.make_folder()
-        if not self.ledger.current():
-            self.ledger.commit(Version({}, known.schema.jsonValue(), {}))
-        touched = staged(files.select(*_STAMP).subtract(known.select(*_STAMP)))
-        count, since = touched.selectExpr("count(*)", "string(min(modified_at))").first()
-        if not count:
-            return files.select("path", F.lit(UNCHANGED).alias("status")).distinct()
-        # This filter reaches the file listing, so files from before that moment are not opened.
-        recent = files.where((F.col("modified_at") >= F.lit(since)) | (F.col("size") == 0))
-        digest = F.sha2("content", 256) if by_content else F.lit(None).cast("string")
-        opened = recent.select(*_STAMP, digest.alias("digest")).join(touched, "path", "left_semi")
-        landing = uuid.uuid4().hex
-        compared = staged(_compared(opened.distinct(), known, landing))
-
-        changed = compared.where(F.col("status") != UNCHANGED)
-        rows = decode(recent.join(changed, "path", "left_semi"))
-        rows.withColumn("landing", F.lit(landing)).write.mode("append").parquet(self.path)
-        untouched = known.join(compared, "path", "left_anti")
-        self.ledger.replace(stack(untouched, compared.drop("status")))
-        statuses = files.select("path").distinct().join(compared, "path", "left")
-        return statuses.select("path", "status").fillna(UNCHANGED)
-
-    def read(self, schema: str) -> DataFrame:
-        """The rows of the current version of each file, and any that another writer has added.
+        self._open()
+        run, live = self.last_run() + 1, self.ledger.note("live")
+        landing = f"{_label(run)}-{uuid.uuid4().hex}"
+        with temporary_stages():
+            touched = staged(_touched(files, self.files()))
+            if touched.isEmpty():
+                return
+            compared = _compared(touched, read)
+            changed = compared.where("changed")
+            counts = dict(changed.groupBy("old_landing").count().collect())
+            if counts:
+                rows = decode(changed.select(*files.columns, *(["content"] if read else [])))
+                rows.write.partitionBy(self.partition_by).parquet(self._folder(landing))
+                live[landing] = {"files": sum(counts.values()), "replaced": 0}
+            replaced = sorted(counts.keys() - {None})
+            for earlier in replaced:
+                live[earlier]["replaced"] += counts[earlier]
+            live = {name: state for name, state in live.items() if state["replaced"] < state["files"]}
+            entries = compared.select(
+                *("path", "size", "modified_at", "digest"),
+                F.when(F.col("changed"), landing).otherwise(F.col("old_landing")).alias("landing"),
+                F.when(F.col("changed"), F.col("old_landing")).alias("replaces"),
+                F.lit(run).alias("run"),
+            )
+            added = landing if counts else None
+            self.ledger.apply(entries, run, landing=added, replaced=replaced, live=live)
+
+    def refuse(self, rejects: DataFrame) -> None:
+        """Replace the rejects that belong to no landed file."""
+        self._refused.replace(rejects)
+
+    def last_run(self) -> int:
+        """The number of the last completed landing, from 1; 0 before the first."""
+        return self.ledger.note("increment", 0)
+
+    def files(self) -> DataFrame:
+        """The ledger's entry for each file that has ever been landed."""
+        return self.ledger.read(_LEDGER)
+
+    def changed_files(self, after: int) -> DataFrame:
+        """``(path, status)`` of the files that were new or replaced in the runs after one."""
+        status = F.when(F.col("replaces").isNull(), NEW).otherwise(REPLACED).alias("status")
+        return self.files().where(F.col("landing") > _label(after + 1)).select("path", status)
+
+    def read(self, schema: str, after: int = 0) -> DataFrame:
+        """The rows of the current version of each file, or only of those landed ``after`` a run.
 
         Rows that ``decode`` has marked ``unusable`` are only among the rejects.
         """
-        return self._current(schema, "unusable IS NOT TRUE")
+        return self._current(schema, _USABLE, after)
 
     def rejects(self) -> DataFrame:
-        """``(path, problem, rejected_text)`` of the current rows that have a problem."""
-        return self._current(_REJECTS, "problem IS NOT NULL")
-
-    def _current(self, schema: str, condition: str) -> DataFrame:
-        empty = self.spark.read.schema(schema).parquet()
+        """``(path, problem, rejected_text)`` of all current input that has a problem."""
+        return stack(self._current(_REJECTS, "problem IS NOT NULL"), self._refused.read(_REJECTS))
+
+    def changes(self, version: Version, schema: str) -> DataFrame:
+        """What one landing did: its rows with ``weight`` 1, and the rows it replaced with -1."""
+        columns = self._empty(schema).columns
+        added = self._rows([version.notes["landing"]], schema).withColumn("weight", F.lit(1))
+        if (gone := self.withdrawn(version)) is not None:
+            earlier = self._rows(version.notes["replaced"], schema).join(gone, ORIGIN, "left_semi")
+            added = stack(added, earlier.withColumn("weight", F.lit(-1)))
+        return added.where(_USABLE).select(*columns, "weight")
+
+    def withdrawn(self, version: Version) -> DataFrame | None:
+        """The ``origin`` of each file that one landing replaced, if there are any."""
+        if not version.notes["replaced"]:
+            return None
+        entries = self.ledger.read_version(version, list(version.parts)[-1:])
+        return entries.where("replaces IS NOT NULL").select(origin(F.col("replaces")))
+
+    def _open(self) -> None:
+        """Start the ledger before any row is written, so that none is ever read without it."""
+        folder = SharedPath(self.spark, self.path)
+        if not self.ledger.current():
+            if folder.exists() and (folder.is_file() or folder.holds("[^._]*")):
+                raise ValueError(f"{self.path} holds rows that were not landed; use another folder")
+            folder.make_folder()
+            self.ledger.commit(Version({}, self.files().schema.jsonValue(), {"live": {}}))
+        self._check_only_landings()
+
+    def _check_only_landings(self) -> None:
+        if SharedPath(self.spark, self.path).holds("[^._]*.parquet"):
+            raise ValueError(f"{self.path} holds files beside its landings; use another folder")
+
+    def _current(self, schema: str, condition: str, after: int = 0) -> DataFrame:
+        """Wholly replaced landings are not listed, and only partly replaced ones need a join."""
+        self._check_only_landings()
+        version = self.ledger.current()
+        live = {n: state for n, state in version.notes["live"].items() if n > _label(after + 1)}
+        partly = [name for name, state in live.items() if state["replaced"]]
+        rows = self._rows(sorted(live.keys() - partly), schema)
+        if partly:
+            current = self.ledger.read_version(version).select(origin(F.col("landing")))
+            rows = stack(rows, self._rows(partly, schema).join(current, ORIGIN, "left_semi"))
+        return rows.where(condition).select(*self._empty(schema).columns)
+
+    def _rows(self, landings: Iterable[str], schema: str) -> DataFrame:
         marks = {"path": F.lit(""), "landing": F.lit(""), "unusable": F.lit(True)}
-        stored = empty.withColumns(marks)
-        rows = self.spark.read.schema(stored.schema).parquet(self.path).where(condition)
-        current = rows.join(self.ledger.read(), ["path", "landing"], "left_semi")
-        return stack(current, rows.where("landing IS NULL")).select(*empty.columns)
-
-
-def _compared(opened: DataFrame, known: DataFrame, landing: str) -> DataFrame:
-    before = known.selectExpr("path", "digest AS old_digest", "landing AS old_landing")
-    same = F.col("digest") == F.col("old_digest")
-    status = F.when(same, UNCHANGED).when(F.col("old_landing").isNull(), NEW).otherwise(REPLACED)
-    return opened.join(before, "path", "left").select(
-        *opened.columns,
-        F.when(same, F.col("old_landing")).otherwise(landing).alias("landing"),
-        status.alias("status"),
+        reader = self.spark.read.schema(self._empty(schema).drop(ORIGIN).withColumns(marks).schema)
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, landings))
+        return rows.select("*", origin(F.col("landing")))
+
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet()
+
+    def _folder(self, landing: str) -> str:
+        return f"{self.path}/landing={landing}"
+
+
+def _label(run: int) -> str:
+    """How the name of a run's landing begins. Names sort by run."""
+    return f"{run:08d}"
+
+
+def _touched(files: DataFrame, known: DataFrame) -> DataFrame:
+    stamp = F.struct("size", "modified_at")
+    before = known.withColumn("stamp", stamp).selectExpr(
+        "path", "stamp", "digest AS old_digest", "landing AS old_landing"
+    )
+    return files.join(before, "path", "left").where(~stamp.eqNullSafe(F.col("stamp"))).drop("stamp")
+
+
+def _compared(touched: DataFrame, read: Step | None) -> DataFrame:
+    """Add ``digest`` and ``changed``. Contents are kept, so that what is decoded has that digest."""
+    if read is None:
+        return touched.selectExpr("*", "string(NULL) AS digest", "true AS changed")
+    return staged(
+        read(touched)
+        .withColumn("digest", F.sha2("content", 256))
+        .withColumn("changed", F.expr("digest IS DISTINCT FROM old_digest"))
+        .withColumn("content", F.when(F.col("changed"), F.col("content")))
     )

@@ -10,6 +10,7 @@ from macropanel.functions.columns import quoted
 from macropanel.functions.text import matches_path
 from macropanel.sources.landed import LandedTable
 from macropanel.storage.files import SharedPath
+from macropanel.storage.versions import ORIGIN
 
 SCHEMAS = {
     "indicator_facts": """source_file string, location string, country string,
@@ -37,6 +38,9 @@ SCHEMAS = {
         category string, indicator string""",
 }
 
+# Tables that are stored in subfolders by some columns, so that a slice opens only its own files.
+PARTITIONS = {"cube_observations": ["dataset"]}
+
 # By default Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -45,6 +49,18 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def landed_table(spark: SparkSession, input_dir: str, name: str) -> LandedTable:
+    """An input table that is filled from files."""
+    return LandedTable(spark, table_path(input_dir, name), PARTITIONS.get(name, ()))
+
+
+def append_rows(rows: DataFrame, input_dir: str, name: str) -> None:
+    """Add rows to an input table that is filled by other means than landing."""
+    if landed_table(rows.sparkSession, input_dir, name).ledger.current():
+        raise ValueError(f"{name} is a landed table; deliver its rows as files")
+    rows.write.parquet(table_path(input_dir, name), "append", PARTITIONS.get(name))
+
+
 def table_stamp(spark: SparkSession, input_dir: str, name: str) -> list[int]:
     """Sizes and times that change whenever a table does, found without reading it."""
     paths = (SharedPath(spark, f"{input_dir}/{name}.{kind}") for kind in ("parquet", "csv"))
@@ -72,18 +88,20 @@ def read_table(
             return _read_sheet(reader.parquet(), sheet, added_columns)
         if missing_ok:
             return reader.parquet()
+    schema = StructType.fromDDL(SCHEMAS[name])
     if added_columns:
-        found = spark.read.parquet(path, mergeSchema=True)
-        reader = spark.read.schema(_extended(reader.parquet(), found))
-    return reader.parquet(path)
+        schema = _extended(reader.parquet(), spark.read.parquet(path, mergeSchema=True))
+    rows = spark.read.schema(schema).parquet(path)
+    # Spark moves the columns of subfolders to the end.
+    return rows.select(*map(quoted, schema.names)) if name in PARTITIONS else rows
 
 
-def read_with_landing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A Parquet table with each row's ``landing``, which changes when its file is replaced."""
-    path, schema = table_path(input_dir, name), f"{SCHEMAS[name]}, landing string"
-    if (landed := LandedTable(spark, path)).ledger.current():
-        return landed.read(schema)
-    return spark.read.schema(schema).parquet(path)
+def read_with_origin(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A Parquet table with each landed row's ``origin``, which changes if its file is replaced."""
+    landed = landed_table(spark, input_dir, name)
+    if landed.ledger.current():
+        return landed.read(f"{SCHEMAS[name]}, {ORIGIN} string")
+    return read_table(spark, input_dir, name).withColumn(ORIGIN, F.lit(None).cast("string"))
 
 
 def _read_sheet(declared: DataFrame, path: str, added_columns: bool) -> DataFrame:

@@ -1,11 +1,14 @@
 """Cells of XLSX workbooks that are stored as rows ``(path, content)``.
 
-A workbook is a zip archive and cannot be split, so each is unpacked by the task that reads it.
-Only stored cell values are taken; everything that gives them meaning happens in Spark.
+A workbook is a zip archive, so one task takes it apart. Its sheets, which cost far more to parse,
+are then dealt out to all tasks, still compressed. Only stored cell values are taken; everything
+that gives them meaning happens in Spark.
 """
 
+import gzip
 import io
 import posixpath
+import shutil
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -14,15 +17,27 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from macropanel.sources.tables import spread
+from macropanel.operators.arrays import dealt_out
+from macropanel.operators.upsert import stack
+from macropanel.storage.scratch import staged
 
 # Cell texts of one sheet by row and column, both from 1.
 Grid = dict[tuple[int, int], str]
 
+UNREADABLE = "unreadable"
+
 _BATCH_CELLS = 10_000
 
+# A unit of work: sheets with a copy of their workbook's shared strings, or nulls if it is damaged.
+_SHEETS = pa.list_(pa.struct({"name": pa.string(), "xml": pa.binary()}))
+_BUNDLES = pa.schema({"path": pa.string(), "strings": pa.binary(), "sheets": _SHEETS})
+
+# A sheet travels with the next ones if the shared strings are over this many times its size.
+_MAX_OVERHEAD = 4
+
 # What reading a cut-off, encrypted or otherwise broken file can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -37,13 +52,20 @@ _DAMAGE = (
 
 
 def decode_cells(
-    workbooks: DataFrame, header_rows: Mapping[str, int] | None = None, sheet: str | None = None
+    workbooks: DataFrame,
+    header_rows: Mapping[str, int] | None = None,
+    sheet: str | None = None,
+    refine: Callable[[DataFrame], DataFrame] = lambda cells: cells,
 ) -> DataFrame:
     """One row ``(path, sheet, row_idx, col_idx, row_label, text)`` per non-empty cell.
 
     ``row_label`` is the text of column A in the same row. ``header_rows`` names further columns
     that hold the text of a given row in the same column, which saves a shuffle of all cells to
     join them to their headers. An unreadable file gives one row with only a ``problem``.
+
+    Only a whole file counts, so the cells are stored and those of files with a damaged sheet are
+    then left out. ``refine`` may filter and convert rows before they are stored, one by one; it must
+    keep ``path``, ``problem`` and the rows that have one.
     """
     header_rows = dict(header_rows or {})
     schema = pa.schema(
@@ -60,60 +82,94 @@ def decode_cells(
         texts = [labels, [grid[place] for place in places], *headers, [None] * size]
         return pa.record_batch([[path] * size, [name] * size, rows, columns, *texts], schema=schema)
 
-    def sheet_batches(path: str, name: str, grid: Grid) -> list[pa.RecordBatch]:
-        remaining, found = iter(grid if sheet in (None, name) else ()), []
-        while places := list(islice(remaining, _BATCH_CELLS)):
-            found.append(sheet_batch(path, name, grid, places))
-        return found
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, sheets in _read_all(batches, sheet_batches):
-            if sheets is None:
-                yield pa.RecordBatch.from_pylist([{"path": path, "problem": "unreadable"}], schema)
-            for found in sheets or ():
-                yield from found
+    def decode(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, name, grid in _read_sheets(bundles):
+            if grid is None:
+                yield pa.RecordBatch.from_pylist([{"path": path, "problem": UNREADABLE}], schema)
+            elif sheet in (None, name):
+                remaining = iter(grid)
+                while places := list(islice(remaining, _BATCH_CELLS)):
+                    yield sheet_batch(path, name, grid, places)
 
-    return spread(workbooks.select("path", "content")).mapInArrow(decode, from_arrow_schema(schema))
+    rows = staged(refine(_sheet_bundles(workbooks).mapInArrow(decode, from_arrow_schema(schema))))
+    damaged = staged(rows.where(F.col("problem") == UNREADABLE).distinct())
+    return stack(rows.join(damaged.select("path"), "path", "left_anti"), damaged)
 
 
 def count_sheets(workbooks: DataFrame) -> DataFrame:
     """``(path, sheets)``, counting empty sheets too; null for an unreadable file."""
-    schema = pa.schema([("path", pa.string()), ("sheets", pa.int32())])
+    schema = pa.schema({"path": pa.string(), "sheet": pa.string(), "is_whole": pa.bool_()})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, sheets in _read_all(batches, lambda *_: None):
-            number = None if sheets is None else len(sheets)
-            yield pa.record_batch([[path], [number]], schema=schema)
+    def check(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, name, grid in _read_sheets(bundles):
+            yield pa.record_batch([[path], [name], [grid is not None]], schema=schema)
 
-    return spread(workbooks.select("path", "content")).mapInArrow(count, from_arrow_schema(schema))
+    sheets = F.when(F.bool_and("is_whole"), F.count("sheet")).cast("int").alias("sheets")
+    checked = _sheet_bundles(workbooks).mapInArrow(check, from_arrow_schema(schema))
+    return checked.groupBy("path").agg(sheets)
 
 
-def _read_all(
-    batches: Iterator[pa.RecordBatch], condense: Callable[[str, str, Grid], object]
-) -> Iterator[tuple[str, list | None]]:
-    """Only a whole file counts, so each sheet is condensed and kept until the last is read."""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                sheets = [condense(path, *sheet) for sheet in _read_workbook(content.as_py())]
-            except _DAMAGE:
-                sheets = None
-            yield path, sheets
+def _sheet_bundles(workbooks: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                try:
+                    for strings, sheets in _unpacked(content.as_py()):
+                        yield pa.record_batch([[path], [strings], [sheets]], schema=_BUNDLES)
+                except _DAMAGE:
+                    yield pa.record_batch([[path], [None], [None]], schema=_BUNDLES)
+
+    files = workbooks.select("path", "content")
+    return dealt_out(files.mapInArrow(unpack, from_arrow_schema(_BUNDLES)))
 
 
-def _read_workbook(content: bytes) -> Iterator[tuple[str, Grid]]:
+def _unpacked(content: bytes) -> Iterator[tuple[bytes, list[tuple[str, bytes]]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts, strings = {}, []
+        parts, strings = {}, b""
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
             part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = part
             if link.attrib["Type"].endswith("/sharedStrings"):
-                strings = [_string(item) for item in ElementTree.fromstring(archive.read(part))]
-        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        for tab in book.iterfind("{*}sheets/{*}sheet"):
+                strings = _packed(archive, part)
+        tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
+        sheets = []
+        for tab in tabs:
+            if sheets and _MAX_OVERHEAD * sum(len(xml) for _, xml in sheets) >= len(strings):
+                yield strings, sheets
+                sheets = []
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-            with archive.open(parts[attributes["id"]]) as xml:
-                yield attributes["name"], _read_sheet(xml, strings)
+            sheets.append((attributes["name"], _packed(archive, parts[attributes["id"]])))
+        yield strings, sheets
+
+
+def _packed(archive: zipfile.ZipFile, part: str) -> bytes:
+    """One part as a gzip stream of its own, without ever holding it uncompressed."""
+    packed = io.BytesIO()
+    with archive.open(part) as source, gzip.GzipFile(None, "wb", 1, packed, mtime=0) as target:
+        shutil.copyfileobj(source, target)
+    return packed.getvalue()
+
+
+def _read_sheets(
+    bundles: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[str, str | None, Grid | None]]:
+    """Path, name and cells of each sheet in turn; the cells are None where damage shows.
+
+    A workbook without sheets gives an empty one without a name.
+    """
+    for batch in bundles:
+        for bundle in batch.to_struct_array():
+            path, packed, sheets = bundle.as_py().values()
+            try:
+                items = ElementTree.fromstring(gzip.decompress(packed)) if packed else ()
+                strings = [_string(item) for item in items]
+                for sheet in sheets or ():
+                    with gzip.open(io.BytesIO(sheet["xml"])) as xml:
+                        yield path, sheet["name"], _read_sheet(xml, strings)
+            except _DAMAGE:
+                sheets = None
+            if not sheets:
+                yield path, None, None if sheets is None else {}
 
 
 def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:

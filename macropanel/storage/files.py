@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame reader and writer do not offer."""
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -32,6 +33,10 @@ class SharedPath:
         found = self._system.listStatus(self._path)
         return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name directly in the folder matches a glob pattern."""
+        return bool(self._system.globStatus(self._new_path(self._path, pattern)))
+
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
@@ -60,7 +65,12 @@ class SharedPath:
         """Have the path removed when the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Remove the path now if, and only if, it was to be removed at exit."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
 
 def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
     """A file system and path with which Python code inside a task can reach a shared file."""
-    return FileSystem.from_uri(quote(qualified_path, "/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), "/:@"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macropanel.storage.files import SharedPath
-from macropanel.storage.versions import Version, VersionedTable
+from macropanel.storage.versions import ORIGIN, Version, VersionedTable
 
 # The first part counts as the base of a table if it is this many times larger than all others.
 _BASE_RATIO = 4
@@ -22,6 +22,9 @@ class IncrementalTable(VersionedTable):
     stored beside the earlier rows and resolved against them on reading, so applying it costs its
     own size, not that of the history. Once ``max_parts`` have piled up, the newest are rewritten as
     one. A part is left alone as long as it is larger than all later ones together.
+
+    An increment may also withdraw earlier rows by their ``origin``. Readers pass over those rows
+    until their parts are next rewritten.
     """
 
     def __init__(
@@ -41,19 +44,31 @@ class IncrementalTable(VersionedTable):
         if not self.current():
             self.replace(rows)
 
-    def apply(self, rows: DataFrame, number: int, **notes: Any) -> bool:
+    def apply(
+        self, rows: DataFrame, number: int, withdrawn: DataFrame | None = None, **notes: Any
+    ) -> bool:
         """Store an increment unless its number has been reached already, and tell which."""
         version = self.current() or Version({}, {}, {})
         if number <= version.notes.get("increment", number - 1):
             return False
-        parts = self._compacted(version) if len(version.parts) >= self.max_parts else version.parts
-        added = self.draft({str(number): rows})
-        parts = parts | added.parts
-        sizes = self._sizes(parts, version)
+        if len(version.parts) >= self.max_parts:
+            version = self._compacted(version)
+        added, lists = self.draft({str(number): rows}), version.notes.get("withdrawn", [])
+        if withdrawn is not None:
+            lists = [*lists, self._saved_list(withdrawn)]
+        parts = version.parts | added.parts
+        names, sizes = list(parts), self._sizes(parts, version)
         first, *later = sizes.values()
-        base = next(iter(parts)) if first > _BASE_RATIO * sum(later) else None
-        notes = {"increment": number, "upsert": self.upsert, "sizes": sizes, "base": base} | notes
-        self.commit(Version(parts, added.schema, version.notes | notes))
+        # Joining a base to its changes pays off once it outweighs them.
+        bases = int(first > _BASE_RATIO * sum(later))
+        own = {
+            "increment": number,
+            "upsert": self.upsert,
+            "sizes": sizes,
+            "overlap": [names[:bases], names[bases:]],
+            "withdrawn": lists,
+        }
+        self.commit(Version(parts, added.schema, version.notes | own | notes))
         return True
 
     def last_number(self) -> int | None:
@@ -64,14 +79,34 @@ class IncrementalTable(VersionedTable):
         """The rows that the last increment stored."""
         return self.read(parts=list(self.current().parts)[-1:])
 
-    def _compacted(self, version: Version) -> dict[str, str]:
+    def read_since(self, number: int) -> DataFrame:
+        """The parts that hold the increments after one. The first may hold earlier ones too."""
+        names = list(self.current().parts)
+        following = [*map(int, names[1:]), self.last_number() + 1]
+        return self.read(parts=[name for name, end in zip(names, following) if end > number + 1])
+
+    def rows_from(self, origins: DataFrame) -> DataFrame:
+        """All stored rows of some origins, whether or not they still count."""
+        version = self.current()
+        stored = self.read_version(Version(version.parts, version.schema, {}))
+        return stored.join(origins, ORIGIN, "left_semi")
+
+    def _compacted(self, version: Version) -> Version:
         names, sizes = list(version.parts), list(self._sizes(version.parts, version).values())
         kept = 0
         while kept < len(names) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         rows = self.read_version(version, names[kept:]).hint("rebalance")
         merged = self.draft({names[kept]: rows})
-        return {name: version.parts[name] for name in names[:kept]} | merged.parts
+        parts = {name: version.parts[name] for name in names[:kept]} | merged.parts
+        lists = version.notes.get("withdrawn", []) if kept else []
+        if len(lists) > 1:
+            lists = [self._saved_list(self._origins(lists))]
+        return Version(parts, version.schema, version.notes | {"withdrawn": lists})
+
+    def _saved_list(self, origins: DataFrame) -> str:
+        listed = origins.select(ORIGIN).hint("rebalance")
+        return VersionedTable(self.spark, self.path).draft({ORIGIN: listed}).parts[ORIGIN]
 
     def _sizes(self, parts: dict[str, str], earlier: Version) -> dict[str, int]:
         known = earlier.notes.get("sizes", {})

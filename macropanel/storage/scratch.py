@@ -3,22 +3,28 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.storage.files import SharedPath
 
+# What has been staged within the innermost block of ``temporary_stages``.
+_temporary: ContextVar[list[SharedPath]] = ContextVar("temporary")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that all executors share.
 
-    It lies below ``spark.checkpoint.dir`` or, if the session names none, in its warehouse.
+    It lies below ``spark.checkpoint.dir`` or, if the session names none, in its warehouse. Spark's
+    default warehouse is on the disk of one machine, so on a cluster it is refused.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        is_default = root.startswith("file:") and root.rstrip("/").endswith("/spark-warehouse")
+        if is_default and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{root.rstrip('/')}/macropanel-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -26,15 +32,30 @@ def staged(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared Parquet files and continue from there.
 
     This cuts the lineage, and later steps get column pruning and true sizes for their join
-    choices. The files are removed when the application ends.
+    choices. The files are removed when the application, or a ``temporary_stages`` block, ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
+    written = SharedPath(spark, folder)
+    written.remove_at_exit()
+    _temporary.get([]).append(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what the block stages at its end, so that a long-running job does not pile it up."""
+    written = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in written:
+            folder.remove_early()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a bounded batch for several writes within the block. Lost parts are recomputed."""

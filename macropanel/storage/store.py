@@ -1,12 +1,11 @@
 """The output folder of a run."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.reshape import TooManyLabels, label_means, panel_cells, widen
+from macropanel.operators.reshape import label_means, panel_cells, widen
 from macropanel.parallel import together
 from macropanel.storage.scratch import scratch_folder
 from macropanel.storage.versions import Version, VersionedTable
@@ -79,20 +78,22 @@ class Store:
         cells = self.publish(f"{name}_cells", label_means(rows, keys, label, weight))
         return panel_cells(self.publish(name, widen(cells, keys, label), rejects), keys, label)
 
-    @contextmanager
-    def keeping_cells(self, name: str, cells: DataFrame) -> Iterator[None]:
-        """Publish ``<name>_cells`` if the block fails because the panel has too many labels.
+    def publish_both_forms(
+        self,
+        name: str,
+        cells: DataFrame,
+        wide: Callable[[], DataFrame],
+        rejects: DataFrame | None = None,
+    ) -> DataFrame:
+        """Publish ``<name>_cells`` and a wide panel that is built without them; return the panel.
 
-        Once that table exists it is replaced on every run, so that its readers never see old cells.
+        The cells are published even if the panel has too many labels for columns.
         """
-        table = self.table(f"{name}_cells")
-        try:
-            yield
-        except TooManyLabels:
-            table.replace(cells)
-            raise
-        if table.current():
-            table.replace(cells)
+        _, panel = together(
+            lambda: self.publish(f"{name}_cells", cells),
+            lambda: self.publish(name, wide(), rejects),
+        )
+        return panel
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of rejected input and return its rows as stored."""

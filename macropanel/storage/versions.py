@@ -19,15 +19,18 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macropanel.functions.columns import quoted
 from macropanel.operators.upsert import apply_changes, keep_last, stack
 from macropanel.parallel import together
 from macropanel.storage.files import SharedPath
 
 WHOLE = "whole"
 
+# The column that says where a row came from, in tables whose rows can be withdrawn.
+ORIGIN = "origin"
+
 # The column by which one write is split into subfolders.
 _SPLIT = "part"
 
@@ -52,7 +55,15 @@ class VersionedTable:
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
         number = self._newest_number()
-        return Version(**json.loads(self._version_file(number).read_text())) if number else None
+        return self.version(number) if number else None
+
+    def version(self, number: int) -> Version:
+        """A committed version. The first has number 1."""
+        return Version(**json.loads(self._version_file(number).read_text()))
+
+    def version_files(self) -> str:
+        """A pattern for the files of all committed versions, which a stream can follow."""
+        return f"{self.path}/versions/*.json"
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was committed together with the current rows."""
@@ -76,20 +87,30 @@ class VersionedTable:
     def read_version(self, version: Version, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its parts.
 
-        Where parts overlap, the note ``upsert`` tells every reader which row of a key counts.
+        Its notes tell every reader which rows count. Those whose origin is ``withdrawn`` do not.
+        Where parts ``overlap``, as bases and the layers over them, ``upsert`` picks a key's row.
+        That row must then meet the condition ``visible``.
         """
-        names = list(version.parts if parts is None else parts)
-        schema, upsert = StructType.fromJson(version.schema), version.notes.get("upsert")
+        names, notes = list(version.parts if parts is None else parts), version.notes
+        schema, upsert = StructType.fromJson(version.schema), notes.get("upsert")
 
         def load(some: Sequence[str]) -> DataFrame:
-            return self._load([f"{self.path}/{version.parts[name]}" for name in some], schema)
-
-        if not upsert or len(names) < 2:
-            return load(names)
-        # Joining a base to its changes pays off once it outweighs them.
-        if version.notes.get("base") == names[0]:
-            return apply_changes(load(names[:1]), load(names[1:]), **upsert)
-        return keep_last(load(names), **upsert)
+            rows = self._load([f"{self.path}/{version.parts[name]}" for name in some], schema)
+            if not notes.get("withdrawn"):
+                return rows
+            gone = self._origins(notes["withdrawn"])
+            return rows.join(gone, rows[ORIGIN] == gone[ORIGIN], "left_anti")
+
+        bases, layers = (sorted({*names} & {*some}) for some in notes.get("overlap", [[], names]))
+        if not upsert or not layers or len(names) < 2:
+            rows = load(names)
+        else:
+            changes = load(layers)
+            resolve = partial(apply_changes, load(bases)) if bases else keep_last
+            rows = resolve(changes, **upsert).select(*map(quoted, changes.columns))
+            if apart := sorted({*names} - {*bases, *layers}):
+                rows = stack(rows, load(apart))
+        return rows.where(notes["visible"]) if "visible" in notes else rows
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows in place of the whole table and return them as stored."""
@@ -130,6 +151,10 @@ class VersionedTable:
     def _load(self, folders: list[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _origins(self, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(f"{ORIGIN} string").parquet(*paths)
+
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/versions/{number:08d}.json")
 
@@ -162,50 +187,3 @@ class CsvTable(VersionedTable):
         return self.spark.read.csv(
             folders, schema, header=True, escape='"', multiLine=True, nullValue="\0"
         )
-
-
-class BucketedTable(VersionedTable):
-    """A versioned table from which the rows of one key can be read, or rewritten, alone.
-
-    Keys are hashed into ``buckets`` parts and sorted within them. A part per key would mean
-    millions of tiny files, and names that file systems mangle. A table keeps its number of buckets
-    until it is replaced as a whole.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 8):
-        super().__init__(spark, path)
-        self.key = key
-        self.buckets = buckets
-
-    def read_key(self, value: str) -> DataFrame:
-        """The current rows of one key, read from its bucket only."""
-        wanted = self.spark.range(1).select(F.lit(value).alias(self.key))
-        return self._read_buckets_of(wanted).where(F.col(self.key) == value)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
-    ) -> None:
-        """Merge rows, which are read twice, into the buckets that they touch; the last row wins."""
-        merged = keep_last(stack(self._read_buckets_of(rows), rows), keys, order)
-        self.update({WHOLE: merged}, buckets=self.note("buckets"), **notes)
-
-    def draft(self, parts: Mapping[str, DataFrame], **notes: Any) -> Version:
-        if set(parts) != {WHOLE}:
-            raise ValueError("the parts of a bucketed table follow from its keys")
-        buckets = notes.setdefault("buckets", self.buckets)
-        # Rebalancing lets Spark split a large bucket. With spare partitions, which Spark drops
-        # again, two buckets rarely hash into the same one.
-        placed = parts[WHOLE].withColumn(_SPLIT, self._bucket(buckets))
-        arranged = placed.hint("rebalance", 16 * buckets, _SPLIT)
-        version = self.draft_split(arranged.sortWithinPartitions(_SPLIT, self.key), F.col(_SPLIT))
-        return Version(version.parts, parts[WHOLE].schema.jsonValue(), notes)
-
-    def _read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        version = self.current()
-        if not version:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        touched = rows.select(self._bucket(version.notes["buckets"])).distinct().collect()
-        return self.read_version(version, {str(no) for (no,) in touched} & version.parts.keys())
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(buckets))

@@ -4,4 +4,7 @@ A job works through the files that have arrived and then stops or, given a ``pol
 for more. Started again with the same output folder, it continues where it was. Revisions of any age
 count, so there are no watermarks, and rows carry their own precedence, so neither batch boundaries
 nor arrival order change a result.
+
+Over a landed table a batch is one completed landing. It also takes back the rows of the files that
+the landing replaced, so a stream always agrees with the batch job over the same table.
 """

@@ -1,16 +1,22 @@
-"""Reading an input table as a stream and folding its batches into tables exactly once."""
+"""Reading an input table as a stream of changes and folding them into tables exactly once."""
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from macropanel.parallel import together
+from macropanel.sources.fingerprints import row_checksum
+from macropanel.sources.landed import LandedTable, origin
 from macropanel.sources.tables import SCHEMAS, read_table, table_path
 from macropanel.storage.files import SharedPath
 from macropanel.storage.increments import IncrementalTable
+from macropanel.storage.scratch import temporary_stages
 from macropanel.storage.store import Store
-from macropanel.storage.versions import WHOLE, VersionedTable
+from macropanel.storage.versions import ORIGIN, WHOLE, VersionedTable
 
 # A first run over a table is cut into about this many batches, so that a stop loses only a part.
 _FIRST_RUN_BATCHES = 3
@@ -19,6 +25,41 @@ _FIRST_RUN_BATCHES = 3
 _MAX_FILES_PER_CORE = 16
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One step of a stream. After a stop, an unfinished one is repeated under the same ``number``.
+
+    ``changes`` are the rows that arrived, with ``weight`` 1, and those of the files that they
+    replace, with -1. Each has its ``origin``, and ``withdrawn`` lists the origins of the latter.
+    Rows that were not landed have no origin and are never replaced.
+    """
+
+    number: int
+    changes: DataFrame
+    landing: str | None = None
+    withdrawn: DataFrame | None = None
+
+    @property
+    def added(self) -> DataFrame:
+        return self.changes.where("weight > 0").drop("weight")
+
+    @property
+    def retracted(self) -> DataFrame:
+        return self.changes.where("weight < 0").drop("weight")
+
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Mark rows that were made from the added files, whose ``path`` they carry."""
+        return rows.select("*", origin(F.lit(self.landing).cast("string")))
+
+
+@dataclass(frozen=True)
+class Source:
+    """A stream, and what each of its numbered batches means; None if it changes nothing."""
+
+    stream: DataFrame
+    batch: Callable[[DataFrame, int], Batch | None]
+
+
 class Feed:
     """One streaming job: its result table, its rejects and its progress in an output folder.
 
@@ -39,44 +80,92 @@ class Feed:
         self.table = IncrementalTable(store.spark, store.path(name), keys, order)
         self.rejects = IncrementalTable(store.spark, store.rejects(name).path)
 
-    def follow(self, input_dir: str, table: str, wanted: Column | str = "true") -> DataFrame:
-        """Stream the wanted rows of an input table's files, with the table's declared schema."""
-        folder, schema = table_path(input_dir, table), SCHEMAS[table]
-        if SharedPath(self.spark, folder).is_file():
-            rows = read_table(self.spark, input_dir, table)
-            folder = self._split_file(folder, rows.where(wanted))
-        batch_files = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        if not self.poll:
-            files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
-            batch_files = min(batch_files, math.ceil(files / _FIRST_RUN_BATCHES) or 1)
-        # A landed table also holds its malformed records, marked as such.
-        reader = self.spark.readStream.schema(f"{schema}, unusable boolean")
-        rows = reader.option("maxFilesPerTrigger", batch_files).parquet(folder)
-        return rows.where("unusable IS NOT TRUE").drop("unusable").where(wanted)
+    def follow(self, input_dir: str, table: str, wanted: Column | str = "true") -> Source:
+        """The changes to the wanted rows of an input table, with the table's declared schema.
+
+        A landed table, or one that does not exist yet, gives a batch per completed landing. Any
+        other gives its Parquet files as they appear.
+        """
+        landed = LandedTable(self.spark, table_path(input_dir, table))
+        is_landed = bool(landed.ledger.current()) or not SharedPath(self.spark, landed.path).exists()
+        self._insist("source", is_landed, f"{table} is no longer delivered in the same way")
+        if is_landed:
+            return self._landings(landed, SCHEMAS[table], wanted)
+
+        def batch(rows: DataFrame, number: int) -> Batch:
+            if landed.ledger.current():
+                raise ValueError(f"{table} is now a landed table; use a new output folder")
+            return Batch(number, rows.selectExpr("*", f"string(NULL) AS {ORIGIN}", "1 AS weight"))
 
-    def run(
-        self, stream: DataFrame, fold: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Pass every new batch, with its number, to ``fold``.
+        return Source(self._files(input_dir, table, wanted), batch)
 
-        After a stop, Spark repeats the unfinished batch under the same number.
+    def fixed(self, input_dir: str, *tables: str) -> list[DataFrame]:
+        """Copies of lookup tables, made at the first start. It is an error if one has changed.
+
+        A row can be taken back only under the labels that it was counted with.
         """
+
+        def copy_of(name: str) -> DataFrame:
+            rows = read_table(self.spark, input_dir, name)
+            self._insist(name, row_checksum(rows), f"{name} has changed since the first batch")
+            copy = VersionedTable(self.spark, f"{self.table.path}/lookups/{name}")
+            return copy.read() if copy.current() else copy.replace(rows)
+
+        return together(*(partial(copy_of, name) for name in tables))
+
+    def run(self, source: Source, fold: Callable[[Batch], None]) -> None:
+        """Pass every new batch to ``fold``. What that stages is removed after each batch."""
+
+        def take(rows: DataFrame, number: int) -> None:
+            if batch := source.batch(rows, number):
+                with temporary_stages():
+                    fold(batch)
+
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         (
-            stream.writeStream.foreachBatch(fold)
-            .outputMode(mode)
+            source.stream.writeStream.foreachBatch(take)
             .option("checkpointLocation", f"{self.table.path}/progress")
             .trigger(**trigger)
             .start()
             .awaitTermination()
         )
 
-    def commit(self, number: int, rows: DataFrame, rejects: DataFrame) -> None:
-        """Store the rows and rejects of a batch; a table that has them already skips them."""
+    def commit(self, batch: Batch, rows: DataFrame, rejects: DataFrame) -> None:
+        """Store rows and rejects in place of those whose ``origin`` the batch withdraws.
+
+        A table that has the batch already skips it.
+        """
         together(
-            lambda: self.table.apply(rows, number), lambda: self.rejects.apply(rejects, number)
+            partial(self.table.apply, rows, batch.number, batch.withdrawn),
+            partial(self.rejects.apply, rejects, batch.number, batch.withdrawn),
         )
 
+    def _landings(self, landed: LandedTable, schema: str, wanted: Column | str) -> Source:
+        """The stream is that of the ledger's version files, each of which completes a landing."""
+
+        def batch(_: DataFrame, number: int) -> Batch | None:
+            # Versions have no gaps. Going by number keeps their order even where file times tie.
+            version = landed.ledger.version(number + 1)
+            if not version.notes.get("landing"):
+                return None
+            changes = landed.changes(version, f"{schema}, {ORIGIN} string").where(wanted)
+            return Batch(number, changes, version.notes["landing"], landed.withdrawn(version))
+
+        reader = self.spark.readStream.option("maxFilesPerTrigger", 1)
+        return Source(reader.text(landed.ledger.version_files()), batch)
+
+    def _files(self, input_dir: str, table: str, wanted: Column | str) -> DataFrame:
+        folder, schema = table_path(input_dir, table), SCHEMAS[table]
+        if SharedPath(self.spark, folder).is_file():
+            rows = read_table(self.spark, input_dir, table)
+            folder = self._split_file(folder, rows.where(wanted))
+        batch_files = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if not self.poll:
+            files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
+            batch_files = min(batch_files, math.ceil(files / _FIRST_RUN_BATCHES) or 1)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+        return reader.parquet(folder).where(wanted)
+
     def _split_file(self, file: str, rows: DataFrame) -> str:
         """Spark streams whole files from folders, so a one-file table is cut into pieces, once."""
         source = SharedPath(self.spark, file)
@@ -89,3 +178,11 @@ class Feed:
         if pieces.note("source") != identity:
             raise ValueError(f"{file} has changed; deliver new rows as new files in a folder")
         return f"{pieces.path}/{pieces.current().parts[WHOLE]}"
+
+    def _insist(self, name: str, value: object, otherwise: str) -> None:
+        """Record something that must stay as it is at the first start."""
+        record = SharedPath(self.spark, f"{self.table.path}/premises/{name}")
+        if not record.exists():
+            record.create_text(str(value))
+        elif record.read_text() != str(value):
+            raise ValueError(f"{otherwise}; use a new output folder")

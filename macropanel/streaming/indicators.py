@@ -1,66 +1,72 @@
-"""The short-term means and the economic monitor as streams."""
+"""Country means and the economic monitor as streams."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present
-from macropanel.functions.numbers import has_value
+from macropanel.functions.text import matches_path
+from macropanel.operators.upsert import stack
+from macropanel.parallel import together
+from macropanel.plans.indicators.downloads import EXTRACT_FILES, extract_records
 from macropanel.plans.indicators.panels import (
+    PANEL_TAGS,
     ROW_KEYS,
     SHORT_TERM_FILES,
     panel_pairings,
-    read_lookups,
+    without_rates,
 )
 from macropanel.plans.monitor.facts import monitor_cells, monitor_facts
-from macropanel.sources.rejects import rejected
-from macropanel.sources.tables import read_table
-from macropanel.storage.scratch import cached
+from macropanel.sources.csv_text import REJECT_COLUMNS
+from macropanel.sources.rejects import accepted, rejected
+from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
-from macropanel.streaming.feeds import Feed
+from macropanel.storage.versions import ORIGIN
+from macropanel.streaming.feeds import Batch, Feed
+from macropanel.streaming.means import RunningMeans
+
+COUNTRY_CELL = ["indicator", "country_name", "frequency", "period"]
 
-_CELL = ["source_file", *ROW_KEYS, "indicator"]
-_MEANS = ", ".join([*(f"{name} string" for name in _CELL), "value double", "pairings bigint"])
+_LOOKUPS = ["country_master", "subject_labels"]
 _MONITOR = "source_file string, frequency string, country_name string, period string, value double"
 
 
 def stream_short_term_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
-    """Keep the labelled short-term means current; each batch publishes the means it changed."""
-    # Of the means published for a cell, the newest is the one over the most pairings.
-    feed = Feed(Store(spark, output_dir), "live_short_term_means", poll, _CELL, ["pairings"])
-    usable = F.col("source_file").isin(*SHORT_TERM_FILES) & has_value("value")
-    facts = feed.follow(input_dir, "indicator_facts", usable)
-    means = (
-        panel_pairings(facts, *read_lookups(spark, input_dir))
-        .where(present(*_CELL))
-        .groupBy(*_CELL)
-        .agg(
-            F.expr("sum(value * copies) / sum(copies)").alias("value"),
-            F.sum("copies").alias("pairings"),
-        )
-    )
+    """Keep the labelled short-term means current; each batch publishes the means it changed.
+
+    The facts of a replaced file are taken back out of them.
+    """
+    store, name = Store(spark, output_dir), "live_short_term_means"
+    feed = Feed(store, name, poll)
+    means = RunningMeans(store, name, ["source_file", *ROW_KEYS, "indicator"])
+    lookups = feed.fixed(input_dir, *_LOOKUPS)
 
-    def fold(changed: DataFrame, number: int) -> None:
-        # Spark saves its state while a batch is computed, so a batch that is repeated after a stop
-        # must run even if its rows are stored already.
-        if not feed.table.apply(changed, number):
-            changed.write.format("noop").mode("append").save()
+    def fold(batch: Batch) -> None:
+        pairings = panel_pairings(batch.changes, *lookups)
+        means.apply(pairings.withColumn("weight", F.expr("weight * copies")), batch.number)
 
-    feed.run(means, fold, mode="update")
-    return feed.table.read(_MEANS)
+    wanted = F.col("source_file").isin(*SHORT_TERM_FILES)
+    feed.run(feed.follow(input_dir, "indicator_facts", wanted), fold)
+    return means.read().withColumnRenamed("count", "pairings")
 
 
 def stream_monitor_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
-    """Append each arriving monitor workbook to the long table once, and summarise that table."""
+    """Append each arriving monitor workbook to the long table once, and summarise that table.
+
+    A replaced workbook loses its rows, or its reject, without being decoded again.
+    """
     feed = Feed(Store(spark, output_dir), "live_economic_monitor", poll)
-    settings = read_table(spark, input_dir, "workbook_settings")
+    (settings,) = feed.fixed(input_dir, "workbook_settings")
 
-    def fold(workbooks: DataFrame, number: int) -> None:
-        with cached(monitor_cells(workbooks, settings)) as cells:
-            feed.commit(number, monitor_facts(cells, settings), rejected(cells, "path", "problem"))
+    def fold(batch: Batch) -> None:
+        cells = batch.with_origin(monitor_cells(batch.added, settings))
+        rejects = rejected(cells, "path", "problem", ORIGIN)
+        feed.commit(batch, monitor_facts(cells, settings, ORIGIN), rejects)
 
     feed.run(feed.follow(input_dir, "workbooks"), fold)
     return (
@@ -74,3 +80,56 @@ def stream_monitor_workbooks(
             F.avg("value").alias("mean_value"),
         )
     )
+
+
+def stream_country_means(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
+) -> DataFrame:
+    """Keep the country means of indicator downloads and monitor workbooks current.
+
+    Many files contribute to a mean. A replaced one takes back all that it contributed, even if its
+    new version is empty or unreadable, so the means are always those of the current files.
+    """
+    store = Store(spark, output_dir)
+
+    def follow(kind: str, table: str, lookups: list[str], decode: Callable) -> DataFrame:
+        name = f"live_{kind}_means"
+        feed, means = Feed(store, name, poll), RunningMeans(store, name, COUNTRY_CELL)
+        fixed = feed.fixed(input_dir, *lookups)
+
+        def fold(batch: Batch) -> None:
+            values, rejects = decode(batch.added, *fixed)
+            if batch.withdrawn is not None:
+                old_values, _ = decode(batch.retracted, *fixed)
+                values = stack(values, old_values.withColumn("weight", -F.col("weight")))
+            rejects = batch.with_origin(rejects)
+            together(
+                partial(means.apply, values, batch.number),
+                partial(feed.rejects.apply, rejects, batch.number, batch.withdrawn),
+            )
+
+        feed.run(feed.follow(input_dir, table), fold)
+        return means.read().select(F.lit(kind).alias("origin"), *COUNTRY_CELL, "count", "value")
+
+    return stack(
+        *together(
+            partial(follow, "extract", "csv_files", _LOOKUPS, _extract_values),
+            partial(follow, "monitor", "workbooks", ["workbook_settings"], _monitor_values),
+        )
+    )
+
+
+def _extract_values(
+    files: DataFrame, countries: DataFrame, labels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The weighted values of the indicator downloads among stored files, and their rejects."""
+    records = staged(extract_records(files.where(matches_path(F.col("path"), EXTRACT_FILES))))
+    pairings = panel_pairings(without_rates(accepted(records)), countries, labels)
+    tags = {"frequency": F.lit(PANEL_TAGS["frequency"]), "weight": F.col("copies")}
+    return pairings.dropna(subset=ROW_KEYS).withColumns(tags), rejected(records, *REJECT_COLUMNS)
+
+
+def _monitor_values(workbooks: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    cells = monitor_cells(workbooks, settings)
+    values = monitor_facts(cells, settings).withColumn("weight", F.lit(1))
+    return values, rejected(cells, "path", "problem")

@@ -2,26 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macropanel.operators.lookups import keep_members, lookup
+from macropanel.operators.upsert import stack
 from macropanel.parallel import together
 from macropanel.plans.prices.history import FIELDS, KEYS, PRECEDENCE, read_saved_rows, winning_rows
 from macropanel.plans.prices.pages import REJECT_COLUMNS, page_rows, price_tables
 from macropanel.sources.rejects import rejected
-from macropanel.sources.tables import read_table
-from macropanel.storage.scratch import cached
+from macropanel.sources.tables import read_table, read_with_origin
+from macropanel.storage.scratch import cached, staged
 from macropanel.storage.store import Store
-from macropanel.streaming.feeds import Feed
+from macropanel.storage.versions import ORIGIN
+from macropanel.streaming.feeds import Batch, Feed
 
 
 def stream_price_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
-    """Fold arriving price pages into the saved history; a late page never undoes a newer one."""
+    """Fold arriving price pages into the saved history; a late page never undoes a newer one.
+
+    A replaced page loses its rows, and those that it had displaced come back.
+    """
     feed = Feed(Store(spark, output_dir), "live_price_history", poll, KEYS, PRECEDENCE)
     instruments = read_table(spark, input_dir, "instruments")
 
-    def fold(pages: DataFrame, number: int) -> None:
-        with cached(price_tables(pages, instruments)) as tables:
-            feed.commit(number, winning_rows(page_rows(tables)), rejected(tables, *REJECT_COLUMNS))
+    def displaced_by(withdrawn: DataFrame) -> DataFrame:
+        """All remaining rows for the keys that the withdrawn pages may have won."""
+        keys = staged(feed.table.rows_from(withdrawn).select(*KEYS).distinct())
+        urls = keep_members(instruments, "instrument", keys.select("instrument")).select("url")
+        pages = keep_members(read_with_origin(spark, input_dir, "price_pages"), "url", staged(urls))
+        rows = page_rows(price_tables(pages, instruments, ORIGIN), ORIGIN)
+        return lookup(stack(rows, read_saved_rows(spark, input_dir)), keys, KEYS, "left_semi")
+
+    def fold(batch: Batch) -> None:
+        with cached(price_tables(batch.added, instruments, ORIGIN)) as tables:
+            rows = page_rows(tables, ORIGIN)
+            if batch.withdrawn is not None:
+                rows = stack(rows, displaced_by(batch.withdrawn))
+            feed.commit(batch, winning_rows(rows), rejected(tables, *REJECT_COLUMNS, ORIGIN))
 
     _, pages = together(
         lambda: feed.table.start_from(winning_rows(read_saved_rows(spark, input_dir))),

@@ -24,7 +24,8 @@ from macropanel.sources.rejects import accepted, rejected
 from macropanel.storage.increments import DailyLog
 from macropanel.storage.scratch import cached
 from macropanel.storage.store import Store
-from macropanel.streaming.feeds import Feed
+from macropanel.storage.versions import ORIGIN
+from macropanel.streaming.feeds import Batch, Feed
 
 _OBSERVATIONS = "series_id string, period date, value double, fetch_id bigint"
 _HEALTH = """kind string, hour_start timestamp_ntz, fetches bigint, series bigint, failures bigint,
@@ -39,10 +40,10 @@ def stream_series_catalog(
     feed = Feed(Store(spark, output_dir), "live_series_catalog", poll, ["series_id"], FETCH_ORDER)
     listed = read_listed(spark, input_dir)
 
-    def fold(fetches: DataFrame, number: int) -> None:
-        with cached(parse_metadata(keep_members(fetches, "series_id", listed))) as answers:
+    def fold(batch: Batch) -> None:
+        with cached(parse_metadata(keep_members(_fetches(batch), "series_id", listed))) as answers:
             entries = newest_entries(fetched_entries(answers))
-            feed.commit(number, entries, rejected(answers, *REJECT_COLUMNS))
+            feed.commit(batch, entries, rejected(answers, *REJECT_COLUMNS))
 
     stored = stored_entries(read_sheet(spark, input_dir, "stored"))
     feed.table.start_from(stored.withColumn("fetch_id", F.lit(None).cast("bigint")))
@@ -57,11 +58,11 @@ def stream_observation_upsert(
     keys = ["series_id", "period"]
     feed = Feed(Store(spark, output_dir), "live_observations", poll, keys, FETCH_ORDER)
 
-    def fold(fetches: DataFrame, number: int) -> None:
-        with cached(parse_observations(fetches)) as answers:
+    def fold(batch: Batch) -> None:
+        with cached(parse_observations(_fetches(batch))) as answers:
             values = dated_values(accepted(answers), "series_id", *FETCH_ORDER)
             newest = keep_last(values, keys, FETCH_ORDER)
-            feed.commit(number, newest, rejected(answers, *REJECT_COLUMNS))
+            feed.commit(batch, newest, rejected(answers, *REJECT_COLUMNS))
 
     feed.run(feed.follow(input_dir, "series_fetches", "kind = 'observations'"), fold)
     return feed.table.read(_OBSERVATIONS).select("series_id", "period", "value", "fetch_id")
@@ -79,17 +80,24 @@ def stream_fetch_health(
     feed = Feed(store, "live_fetch_health", poll, _HOUR, ["fetches"])
     log = DailyLog(spark, store.path("live_fetch_log"))
 
-    def fold(fetches: DataFrame, number: int) -> None:
-        log.apply(_fetch_outcomes(fetches), number)
+    def fold(batch: Batch) -> None:
+        log.apply(_fetch_outcomes(_fetches(batch)), batch.number)
         arrived = log.last_increment()
         recent = log.read_days(day for (day,) in arrived.select("day").distinct().collect())
         touched = lookup(recent, arrived.select(*_HOUR).distinct(), _HOUR, "left_semi")
-        feed.table.apply(_hourly_health(touched.distinct()), number)
+        feed.table.apply(_hourly_health(touched.distinct()), batch.number)
 
     feed.run(feed.follow(input_dir, "series_fetches"), fold)
     return feed.table.read(_HEALTH)
 
 
+def _fetches(batch: Batch) -> DataFrame:
+    """The answers that arrived. Landing binds an id to its first answer, so none is taken back."""
+    if batch.withdrawn is not None:
+        raise ValueError("a stored answer has been replaced; save new answers under new ids")
+    return batch.added.drop(ORIGIN)
+
+
 def _fetch_outcomes(fetches: DataFrame) -> DataFrame:
     identity = F.array(*(F.col(name).cast("string") for name in fetches.drop("fetch_id").columns))
     # Built from the date, because date_trunc would pass through the session's time zone.
