@@ -66,8 +66,8 @@ def indicator_csv_ingest(folder):
         yield path, record_no, *values[:-1], number(values[-1])
 
 
-def indicator_csv_panel(folder):
-    return means(
+def _extract_pairings(folder):
+    return (
         ((period, name, country, income, region, "월간", "OECD", indicator), value)
         for *_, location, country, subject, _, period, unit, value in indicator_csv_ingest(folder)
         for code, name, income, region, _ in table(folder, "country_master")
@@ -77,6 +77,10 @@ def indicator_csv_panel(folder):
     )
 
 
+def indicator_csv_panel(folder):
+    return means(_extract_pairings(folder))
+
+
 def country_dimension(folder):
     names = ["Country Code", "Short Name", "Table Name", "Long Name", "2-alpha code", "Region"]
     names += ["Income Group", "WB-2 code"]
@@ -221,6 +225,13 @@ def stream_monitor_workbooks(folder):
         yield *key, len(facts), len(set(countries)), min(periods), max(periods), fmean(values)
 
 
+def stream_country_means(folder):
+    pairings = [pair for pair in _extract_pairings(folder) if None not in (*pair[0], pair[1])]
+    values = [(("extract", key[7], key[1], key[5], key[0]), value) for key, value in pairings]
+    values += [(("monitor", f[2], f[6], f[1], f[0]), f[7]) for f in economic_monitor(folder)]
+    return [(*cell, len(own), fmean(own)) for cell, own in grouped(values).items()]
+
+
 def monitor_workbook_audit(folder):
     files = {p[8:-5]: tabs for p, tabs in _workbooks(folder).items() if p.startswith("monitor/")}
     settings = grouped((s[0], s) for s in table(folder, "workbook_settings") if s[0] is not None)

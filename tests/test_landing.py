@@ -11,13 +11,15 @@ from macropanel.plans.folders import (
     refresh_download_cells,
 )
 from macropanel.plans.indicators.releases import leading_release_merge
-from macropanel.plans.landing import land_cube_extracts, land_documents, land_facts
+from macropanel.plans.landing import land_cube_extracts, land_documents, land_facts, land_responses
 from macropanel.plans.overview.raw_files import workbook_cells
+from macropanel.plans.series.revisions import series_vintages
 from macropanel.sources.landed import LandedTable
-from macropanel.sources.tables import read_table, table_path
+from macropanel.sources.tables import SCHEMAS, append_rows, landed_table, read_table, table_path
 from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
 from macropanel.streaming.feeds import Feed
+from macropanel.streaming.series import stream_observation_upsert
 from tests.support.builders import observations, price_page, sheet_xml, workbook, write_files
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -153,5 +155,82 @@ def test_a_stream_over_landed_facts_skips_malformed_records(spark, folders, deli
     deliver({"short_term/a.csv": "LOCATION,Value\nA,1\nB,2,3\n"})
     land_facts(spark, downloads, tables)
     feed = Feed(Store(spark, output), "copy")
-    feed.run(feed.follow(tables, "indicator_facts"), feed.table.apply)
+    facts = feed.follow(tables, "indicator_facts")
+    feed.run(facts, lambda batch: feed.table.apply(batch.added, batch.number))
     assert rows_of(feed.table.read().select("location")) == [("A",)]
+
+
+def fetch(number: int, path: str = "answers/A.json") -> dict:
+    about = {"series_id": "A", "kind": "observations"}
+    return {"path": path, "fetch_id": number, "batch_seq": number} | about
+
+
+def test_an_answer_saved_again_under_its_name_adds_a_vintage(spark, folders, deliver):
+    downloads, tables, output = folders
+    first, second = observations(("2020-01-01", "1")), observations(("2020-01-01", "22"))
+
+    def land(files: dict) -> tuple[list, list]:
+        deliver(files)
+        land_responses(spark, downloads, tables, "series_fetches")
+        rows = read_table(spark, tables, "series_fetches").select("fetch_id", "payload")
+        rejects = landed_table(spark, tables, "series_fetches").rejects()
+        return sorted(rows_of(rows)), sorted(row.problem for row in rejects.collect())
+
+    only_first = [(1, first)]
+    assert land({"answers/A.json": first, "answer_lists/1": listing(fetch(1))}) == (only_first, [])
+    assert land({"answers/A.json": second}) == (only_first, [])
+    both = [(1, first), (3, second)]
+    assert land({"answer_lists/2": listing(fetch(2), fetch(3))}) == (both, ["overwritten"])
+    assert land({"answer_lists/3": listing(fetch(4))}) == (both, ["not_saved", "overwritten"])
+
+    assert sorted(row.value for row in series_vintages(spark, tables).collect()) == [1, 22]
+    live = stream_observation_upsert(spark, tables, output)
+    assert rows_of(live) == [("A", date(2020, 1, 1), 22, 3)]
+
+
+def test_a_bad_list_line_is_a_reject_and_the_other_answers_land(spark, folders, deliver):
+    downloads, tables, _ = folders
+    lines = [listing(fetch(no, f"answers/{no}.json")) for no in range(8)]
+    malformed = ["not json", "[]", "null", lines[2][:-9], lines[3] + lines[3], f"{lines[4]}] x"]
+    malformed += [lines[5].replace(": 5,", ': "five",'), lines[6].replace('"kind"', '"sort"')]
+    disputed = [lines[7], lines[7].replace('"A"', '"B"')]
+    deliver({f"answers/{no}.json": "{}" for no in range(8)})
+    content = "\n".join([lines[0], "", *malformed, lines[1], lines[1], *disputed])
+    deliver({"answer_lists/a.json": "\N{BYTE ORDER MARK}" + content})
+    land_responses(spark, downloads, tables, "series_fetches")
+    assert_same_rows(read_table(spark, tables, "series_fetches").select("fetch_id"), [(0,), (1,)])
+    assert_same_rows(
+        landed_table(spark, tables, "series_fetches").rejects().drop("path"),
+        [*(("malformed", line) for line in malformed), ("repeated_id", disputed[1])],
+    )
+
+
+def test_a_table_is_either_landed_or_appended_to(spark, frame, folders):
+    downloads, tables, _ = folders
+    append_rows(frame(SCHEMAS["csv_files"], [("a",)]), tables, "csv_files")
+    with pytest.raises(ValueError, match="not landed"):
+        land_documents(spark, downloads, tables, "csv_files")
+    land_documents(spark, downloads, tables, "workbooks")
+    assert read_table(spark, tables, "workbooks").isEmpty()
+    with pytest.raises(ValueError, match="landed table"):
+        append_rows(frame(SCHEMAS["workbooks"], []), tables, "workbooks")
+
+
+def test_an_inventory_counts_only_changed_files_even_after_a_stop(
+    spark, folders, deliver, tmp_path, monkeypatch
+):
+    downloads, _, output = folders
+
+    def stop(*_, **__):
+        raise OSError("stopped by the test")
+
+    deliver({"a.csv": "n\n1\n", "b.csv": "n\n2\n"})
+    refresh_download_cells(spark, downloads, output)
+    for file in (tmp_path / "out" / "download_cells").rglob("*.parquet"):
+        file.write_bytes(b"corrupted by the test, so that reading it would fail")
+    deliver({"b.csv": "n\n333\n4\n"})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(VersionedTable, "replace", stop)
+        refresh_download_cells(spark, downloads, output)
+    expected = [("a.csv", "unchanged", 1, 1, 0), ("b.csv", "replaced", 2, 4, 0)]
+    assert_same_rows(refresh_download_cells(spark, downloads, output), expected)

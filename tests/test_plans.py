@@ -19,9 +19,11 @@ PYTHON_JOBS = {
     "country_cycle_clusters",
     "country_identity_groups",
     "country_name_match",
+    "country_panel_regression",
     "cube_monthly_disaggregation",
     "economic_monitor",
     "indicator_trend",
+    "local_commodity_prices",
     "market_close_panel",
     "market_correlations",
     "mixed_frequency_activity_index",
@@ -33,6 +35,7 @@ PYTHON_JOBS = {
     "price_page_cells",
     "price_upsert_changes",
     "similar_series_search",
+    "stream_country_means",
     "stream_monitor_workbooks",
     "stream_price_upsert",
     "workbook_cells",

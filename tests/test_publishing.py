@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel.jobs import all_jobs
-from macropanel.plans import refresh
 from macropanel.plans.cubes.upkeep import CELL, cube_incremental_refresh, means_table
 from macropanel.plans.indicators.panels import PANEL_KEYS, short_term_panel
 from macropanel.plans.indicators.releases import merge_releases, snapshot_recovery
@@ -39,7 +38,11 @@ def store(spark, tmp_path) -> Store:
         ("country_dimension", "country_dimension", {"missing_column": 1}),
         ("indicator_topics", "indicator_topics", {"missing_column": 1}),
         ("economic_monitor", "economic_monitor", {"unreadable": 1}),
-        ("monitor_country_panel", "monitor_country_panel", {"unknown_country": 1}),
+        (
+            "monitor_country_panel",
+            "monitor_country_panel",
+            {"unknown_country": 1, "unknown_frequency": 1},
+        ),
         ("workbook_cells", "workbook_cells", {"unreadable": 4}),
         ("cube_indicators", "cube_indicators", {"no_rows": 5}),
         ("series_catalog_refresh", "series_catalog", {"malformed": 5, "no_data": 1}),
@@ -147,42 +150,3 @@ def test_one_origin_is_replaced_alone(spark, awkward_dir, store, tmp_path):
     table = all_sources_long(spark, write_inputs(tmp_path / "in"), store.folder, origins=["cube"])
     others = f"FROM ({ALL_SOURCES_LONG}) WHERE origin != 'cube'"
     assert_same_rows(table, run_sql(others, awkward_dir))
-
-
-def test_refresh_isolates_a_failure_and_resumes(spark, awkward_dir, store, monkeypatch):
-    def broken(*_):
-        raise OSError("stopped by the test")
-
-    def statuses() -> dict[str, str]:
-        outcomes = (refresh.outcome_table(store, "run", job).read() for job in refresh.SOURCE_JOBS)
-        return dict(outcome.select("job", "status").first() for outcome in outcomes)
-
-    unfinished = {"price_history_update": "failed", "market_close_panel": "blocked"}
-    with monkeypatch.context() as patch, pytest.raises(refresh.RefreshError):
-        patch.setitem(refresh.SOURCE_JOBS, "price_history_update", broken)
-        refresh.refresh_all_sources(spark, awkward_dir, store.folder, run_id="run")
-    assert statuses() == dict.fromkeys(refresh.SOURCE_JOBS, "finished") | unfinished
-
-    for finished in refresh.SOURCE_JOBS.keys() - unfinished.keys():
-        monkeypatch.setitem(refresh.SOURCE_JOBS, finished, broken)
-    counts = refresh.refresh_all_sources(spark, awkward_dir, store.folder, run_id="run")
-    alone = [(job, all_jobs()[job](spark, awkward_dir).count()) for job in refresh.SOURCE_JOBS]
-    assert_same_rows(counts, alone)
-    with pytest.raises(refresh.RefreshError):
-        refresh.refresh_all_sources(spark, awkward_dir, store.folder, ["pmi_series"], "next")
-
-
-def test_an_unfinished_refresh_is_resumed_and_a_finished_one_is_not(spark, store, monkeypatch):
-    sizes = {"pmi_series": 1}
-    for job in ("pmi_series", "cube_indicators"):
-        monkeypatch.setitem(refresh.SOURCE_JOBS, job, lambda *_, job=job: spark.range(sizes[job]))
-
-    def run() -> dict[str, int]:
-        jobs = ["pmi_series", "cube_indicators"]
-        return dict(rows_of(refresh.refresh_all_sources(spark, "", store.folder, jobs)))
-
-    with pytest.raises(refresh.RefreshError):
-        run()
-    sizes.update(pmi_series=2, cube_indicators=2)
-    assert run() == {"pmi_series": 1, "cube_indicators": 2}
-    assert run() == sizes

@@ -1,15 +1,19 @@
 """Published tables: atomic versions, parts, buckets, CSV and increments."""
 
 from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from macropanel.parallel import together
+from macropanel.storage.history import HistoryTable
 from macropanel.storage.increments import DailyLog, IncrementalTable
-from macropanel.storage.scratch import staged
-from macropanel.storage.versions import BucketedTable, CsvTable, VersionedTable
+from macropanel.storage.scratch import scratch_folder, staged, temporary_stages
+from macropanel.storage.versions import CsvTable, VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -52,7 +56,7 @@ def test_one_part_is_replaced_without_touching_the_others(spark, table):
 def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path):
     names = ["USD/원 1.0", "", "a=b%20", "007", *map(str, range(40))]
     rows = [(name, n) for name in names for n in range(2)]
-    table = BucketedTable(spark, str(tmp_path), "name")
+    table = HistoryTable(spark, str(tmp_path), "name")
     assert_same_rows(table.replace(frame("name string, n int", rows)), rows)
     for name in names[:4]:
         assert_same_rows(table.read_key(name), [(name, 0), (name, 1)])
@@ -61,14 +65,16 @@ def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, frame, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), "name", buckets=5)
-    table.replace(frame("name string, n int", [(str(name), 0) for name in range(40)]))
-    before = table.current().parts
-    reopened = BucketedTable(spark, str(tmp_path), "name")
-    reopened.upsert(frame("name string, n int", [("7", 1)]), ["name"], ["n"])
+    table = HistoryTable(spark, str(tmp_path), "name", buckets=5)
+    table.replace(frame("name string, n int", [(str(name), 0) for name in range(200)]))
+    before, rewritten = table.current().parts, []
+    reopened = HistoryTable(spark, str(tmp_path), "name")
+    for n in range(1, 6):
+        reopened.upsert(frame("name string, n int", [("7", n)]), ["name"], ["n"])
+        rewritten.append(len(before.items() - table.current().parts.items()))
+    assert rewritten == [0, 0, 0, 0, 1]
     assert len(before) == len(table.current().parts) == 5
-    assert len(table.current().parts.items() - before.items()) == 1
-    assert_same_rows(table.read(), [(str(name), int(name == 7)) for name in range(40)])
+    assert_same_rows(table.read(), [(str(name), 5 * (name == 7)) for name in range(200)])
 
 
 def test_csv_reads_back_exactly(spark, frame, tmp_path):
@@ -103,6 +109,17 @@ def test_small_batches_never_rewrite_a_large_history(spark, table, keys, count):
     assert history.read().where("n != 5").count() == (6 if keys else 11)
 
 
+@pytest.mark.parametrize("base_rows", [1, 50_000])
+def test_withdrawn_rows_stay_away_through_compactions(spark, table, frame, base_rows):
+    log = IncrementalTable(spark, table.path, max_parts=3)
+    log.apply(spark.range(base_rows).selectExpr("'0' AS origin", "id"), 0)
+    for n in range(1, 8):
+        gone = frame("origin string", [(str(n - 1),)]) if n != 3 else None
+        log.apply(frame("origin string, id bigint", [(str(n), n)]), n, gone)
+    assert_same_rows(table.read(), [("2", 2), ("7", 7)])
+    assert len(table.note("withdrawn")) <= 3
+
+
 def test_a_daily_log_opens_only_the_days_asked_for(spark, frame, tmp_path):
     log, days = DailyLog(spark, str(tmp_path), max_parts=3), [date(2021, 1, n) for n in range(1, 8)]
     for n, day in enumerate(days):
@@ -116,3 +133,22 @@ def test_staged_rows_live_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     for file in staged(spark.range(3)).inputFiles():
         assert urlparse(file).path.startswith(urlparse(shared).path)
+
+
+def test_a_block_removes_what_it_staged_in_any_thread_and_nothing_else(spark):
+    outer = staged(spark.range(3))
+    with temporary_stages():
+        inner = [staged(outer), *together(lambda: staged(outer), lambda: staged(outer))]
+    assert not any(Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in inner)
+    assert outer.count() == 3
+
+
+def test_a_cluster_may_not_stage_in_the_default_local_warehouse():
+    def session(master: str, warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert scratch_folder(session("local[2]", "file:/home/spark-warehouse"), "x")
+    assert scratch_folder(session("yarn", "hdfs://shared/warehouse"), "x").startswith("hdfs:")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(session("yarn", "file:/home/spark-warehouse"), "x")

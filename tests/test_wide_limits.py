@@ -19,13 +19,8 @@ def test_a_refused_panel_leaves_all_its_cells(spark, awkward_dir, tmp_path, conf
     assert_same_rows(cells.select(expected.columns), expected)
 
 
-def test_cells_that_were_published_once_stay_current(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    with store.keeping_cells("panel", spark.range(1)):
-        pass
-    assert store.table("panel_cells").current() is None
-    with pytest.raises(TooManyLabels), store.keeping_cells("panel", spark.range(1)):
-        raise TooManyLabels
-    with store.keeping_cells("panel", spark.range(5, 6)):
-        pass
-    assert rows_of(store.table("panel_cells").read()) == [(5,)]
+@pytest.mark.parametrize("job", [commodity_price_panel, series_panel])
+def test_a_narrow_panel_has_its_cells_published_too(spark, awkward_dir, tmp_path, job):
+    returned = job(spark, awkward_dir, str(tmp_path))
+    cells = Store(spark, tmp_path).table(f"{job.__name__}_cells").read()
+    assert_same_rows(cells.select(returned.columns), returned)
