@@ -28,15 +28,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/macropanel-{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared Parquet files and continue from there.
+def staged(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into shared Parquet files, with any writer options, and go on from there.
 
     This cuts the lineage, and later steps get column pruning and true sizes for their join
     choices. The files are removed when the application, or a ``temporary_stages`` block, ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     written = SharedPath(spark, folder)
     written.remove_at_exit()
     _temporary.get([]).append(written)
