@@ -1,15 +1,14 @@
 """Dropping boilerplate lines that recur across documents, even with changing fields.
 
-Lines are parsed like log messages (He et al., "Drain", 2017). A tree of fixed depth sends a line to
-a leaf by its number of tokens and its leading tokens. There it joins the most similar template,
-whose differing positions become wildcards, or starts one of its own.
+Lines are parsed like log messages (He et al., "Drain", 2017): a tree of fixed depth sends a line to
+a leaf by its number of tokens and its leading tokens. Within the leaf, each token is counted at its
+position, and a line's rarest tokens become wildcards (Zhang et al., "FT-tree", 2017). All of this
+is counting by 64-bit keys, so no task ever holds a leaf, however crowded it is.
 """
 
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from zlib import crc32
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from macropanel.functions.columns import computed_once, let
 from macropanel.llm.documents import KEY_TYPE, document_key, encoded_texts_of, keyed, text_slices
-from macropanel.operators.components import connect
+from macropanel.operators.arrays import to_lists
 from macropanel.operators.lookups import lookup
 from macropanel.storage.scratch import staged
 
-# Within a leaf, tokens are compared by 16-bit hashes, of which this one stands for a wildcard.
-_WILDCARD = 0
-
-_BATCH_ROWS = 2**14
-
 _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
@@ -39,97 +34,84 @@ def drop_recurring_lines(
     leading_tokens: int = 2,
     similarity: float = 0.6,
     min_tokens: int = 3,
-    leaf_lines: int = 1024,
     min_documents_if_short: int = 10,
+    positions: int = 12,
+    min_variants: int = 3,
 ) -> DataFrame:
     """Remove from ``text`` every line whose template occurs in ``min_documents`` documents or more.
 
     ``n_lines`` and ``dropped_lines``, their numbers from 0, are added or replaced; other columns
-    stay. Lines end at line feeds and tokens at white space. A token with a digit is a wildcard from
-    the start. A line fits a template if the share ``similarity`` of its positions agree, among
-    them ``min_tokens`` fixed ones. With ``keep_first`` a template stays in the document with the
-    least id, so that copies do not all lose their text.
-
-    A line with fewer tokens, such as "Read more" or any line in a script without spaces, is its own
-    template. Such lines are often equal by chance, so they go from ``min_documents_if_short``
-    documents on. Those without a letter, such as blank lines and closing braces, always stay.
-    A longer line with too few fixed tokens, such as "Order ID: 839201", also counts for the
-    template with its digit fields masked, if a letter remains. That has the same stricter limit.
-
-    A null or empty text stays as it is, and a text that loses all lines becomes empty. Repeated
-    rows count as one document and are treated alike. Rows with a null id are told apart by their
-    texts. The result does not depend on row order or partitioning.
-
-    A leaf with more than ``leaf_lines`` distinct lines is shared among tasks, in groups that cannot
-    fit each other's templates. So ``leaf_lines`` does not change the result either.
+    stay. Lines end at line feeds and tokens at white space. A token with a digit is masked, and the
+    masked line is a template in itself. With ``keep_first`` a template stays in the document with
+    the least id, so that copies do not all lose their text.
+
+    After its leading tokens a line has up to ``positions`` positions; in a longer line each holds
+    several tokens. Making its rarest positions wildcards gives further templates. Such a template
+    must keep the share ``similarity`` of the line and, beyond the leading tokens, more than it
+    loses. At least ``min_variants`` different lines must have it, and most of those that hold its
+    rarest fixed token, so common words that merely happen to meet are no template. It needs half of
+    ``min_documents`` more documents for each wildcard beyond the second.
+
+    A line of fewer than ``min_tokens`` tokens, such as "Read more" or any line in a script without
+    spaces, is never generalised. Such lines are often equal by chance, so they go from
+    ``min_documents_if_short`` documents on, and those without a letter, such as closing braces,
+    always stay. That limit also holds where masking leaves so few, as in "Order ID: 839201".
+
+    Texts and lines of any length are read whole. A null or empty text stays as it is, a text that
+    loses all lines becomes empty, and an empty table gives no rows. Repeated rows count as one
+    document and are treated alike. Rows with a null id are told apart by their texts. Equally rare
+    positions become wildcards together, so the result does not depend on order or partitioning.
     """
-    lines = staged(_parse(docs, leading_tokens, min_tokens))
-    general = _templates(lines.where("NOT short"), leaf_lines, similarity, min_tokens)
-    uses = staged(
-        lines.join(general, "line", "left").select(
-            "document", "line_no", "short", F.coalesce("template", "line").alias("template")
-        )
+    lines = staged(_parse(docs, leading_tokens, min_tokens, positions))
+    general = staged(_templates(lines.where("NOT short"), similarity, min_variants))
+    place = ["document", "line_no"]
+    if_plain = F.when(F.col("short"), min_documents_if_short).otherwise(min_documents)
+    if_general = min_documents * F.greatest(F.col("wildcards") / 2, F.lit(1))
+    fitted = lookup(lines, general, ["line"], "inner")
+    uses = staged(fitted.select(*place, "template", if_general.alias("needed"))).union(
+        lines.select(*place, "line", if_plain)
     )
-    users = uses.select("template", "short", "document").distinct().groupBy("template", "short")
+    users = uses.select("template", "document").distinct().groupBy("template")
     counted = users.agg(F.count("*").alias("documents"), F.min("document").alias("first"))
-    needed = F.when(F.col("short"), min_documents_if_short).otherwise(min_documents)
-    recurring = counted.where(F.col("documents") >= needed).select("template", "first")
-    hits = lookup(uses, recurring, ["template"], "inner")
+    recurring = counted.where(F.col("documents") >= min(min_documents, min_documents_if_short))
+    hits = lookup(uses, staged(recurring), ["template"], "inner").where("documents >= needed")
     if keep_first:
         hits = hits.where("document != first")
     drops = hits.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     return _without_lines(keyed(docs.drop("n_lines", "dropped_lines")), staged(drops))
 
 
-def cluster_lines(tokens: np.ndarray, similarity: float, min_tokens: int) -> tuple[np.ndarray, ...]:
-    """The templates of one leaf's ``[line, position]`` tokens, and the template of each line."""
-    templates, chosen, count = tokens.copy(), np.zeros(len(tokens), np.intp), 1
-    for no in range(1, len(tokens)):
-        if (best := _best_fit(templates[:count], tokens[no], similarity, min_tokens)) is None:
-            chosen[no], templates[count], count = count, tokens[no], count + 1
-        else:
-            chosen[no] = best
-            templates[best, templates[best] != tokens[no]] = _WILDCARD
-    return templates[:count], chosen
-
-
-def _best_fit(
-    templates: np.ndarray, tokens: np.ndarray, similarity: float, min_tokens: int
-) -> int | None:
-    """The first of the most similar templates that a line fits, if any."""
-    agree = templates == tokens
-    scores = agree.sum(axis=1)
-    near = np.flatnonzero(scores >= similarity * len(tokens) - 1e-9)
-    if len(near):
-        near = near[(agree[near] & (tokens != _WILDCARD)).sum(axis=1) >= min_tokens]
-    return near[scores[near].argmax()] if len(near) else None
-
+def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int, positions: int) -> DataFrame:
+    """A row per line, with hashes of its leaf, of itself and of each position that is not masked."""
 
-def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int) -> DataFrame:
-    """A row per line, with hashes of its leaf, of itself and of each of its tokens."""
-
-    def leaf_of(words: list[bytes]) -> int:
-        return _hash(b"%d" % len(words), *words[:leading_tokens])
+    def describe(words: list[bytes]) -> tuple:
+        leaf, runs = _hash(b"%d" % len(words), *words[:leading_tokens]), words[leading_tokens:]
+        if (step := -(-len(runs) // positions)) > 1:
+            runs = [b" ".join(runs[at : at + step]) for at in range(0, len(runs), step)]
+        keys = [xxh64_intdigest(run, seed) for seed, run in enumerate(runs, leaf) if run.strip()]
+        return _fixed(words) < min_tokens, leaf, _hash(*words), leading_tokens + len(runs), keys
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [
-                (row, no, _fixed(words) < min_tokens, leaf_of(words), *_line(words))
+                (row, no, *describe(words))
                 for row, text in enumerate(encoded_texts_of(batch))
                 for no, words in _masked_lines(text, min_tokens)
             ]
             if found:
-                rows, *columns = map(pa.array, zip(*found))
-                yield pa.record_batch([batch["document"].take(rows), *columns], names)
+                rows, *columns, keys = zip(*found)
+                flat = np.fromiter(chain.from_iterable(keys), np.uint64).view(np.int64)
+                columns = [*map(pa.array, columns), to_lists(flat, list(map(len, keys)))]
+                yield pa.record_batch([batch["document"].take(pa.array(rows)), *columns], names)
 
-    names = ["document", "line_no", "short", "leaf", "line", "tokens"]
-    kinds = [KEY_TYPE, "long", "boolean", "long", "long", "binary"]
+    names = ["document", "line_no", "short", "leaf", "line", "width", "keys"]
+    kinds = [KEY_TYPE, "long", "boolean", "long", "long", "long", "array<long>"]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
     return docs.select(document_key(), "text").mapInArrow(parse, schema)
 
 
 def _masked_lines(text: bytes, min_tokens: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Number and tokens of each line. A wildcard is empty; a row of figures keeps its own.
+    """Number and tokens of each line. A masked token is empty; a row of figures keeps its own.
 
     A line that masking leaves with a letter but too few fixed tokens comes masked and unmasked.
     """
@@ -154,155 +136,50 @@ def _has_letter(text: bytes) -> bool:
     return bool(_HAS_LETTER.search(text.decode(errors="ignore")))
 
 
-def _line(words: list[bytes]) -> tuple[int, bytes]:
-    tokens = np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
-    return _hash(*words), tokens.tobytes()
-
-
 def _hash(*parts: bytes) -> int:
     return xxh64_intdigest(b" ".join(parts)) - 2**63
 
 
-def _templates(lines: DataFrame, leaf_lines: int, similarity: float, min_tokens: int) -> DataFrame:
-    """``(line, template)`` for each distinct line that shares its template with another."""
-    fit = similarity, min_tokens
-    lines = lines.select("leaf", "line", "tokens")
+def _templates(lines: DataFrame, similarity: float, min_variants: int) -> DataFrame:
+    """``(line, template, wildcards)`` for each template that a distinct line shares with others."""
     sizes = lines.groupBy("leaf").agg(F.count_distinct("line").alias("size"))
-    crowded = staged(sizes.where(F.col("size") > leaf_lines))
-    general = _leaf_templates(lines.join(crowded, "leaf", "left_anti"), *fit)
-    if crowded.isEmpty():
-        return general
-    groups = _groups(staged(lines.join(crowded, "leaf", "left_semi").distinct()), *fit)
-    return general.unionByName(_group_templates(groups, *fit))
-
-
-def _leaf_templates(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """Cluster each leaf whole, with its lines sorted so that input order is lost."""
-
-    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for batch in batches:
-            for leaf, members in zip(batch["leaf"].to_pylist(), batch["members"]):
-                rows, hashes = (field.to_pylist() for field in members.values.flatten())
-                tokens = np.frombuffer(b"".join(rows), np.uint16).reshape(len(rows), -1)
-                yield from _shared(leaf, hashes, *cluster_lines(tokens, similarity, min_tokens))
-
-    members = F.sort_array(F.collect_set(F.struct("tokens", "line"))).alias("members")
-    return _mapped(lines.groupBy("leaf").agg(members).where("size(members) > 1"), generalise)
-
-
-def _ranked_keys(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """A row per ``key`` that a line shares with another, with its ``rank`` from the commonest.
-
-    A key stands for the leaf itself or for a fixed token at a position in it. A line that fits a
-    template has ``needed`` keys in common with the line that started the template.
-    """
-    width = (F.length("tokens") / 2).cast("int")
-
-    def key_at(position: Column) -> Column:
-        token = F.substring("tokens", 2 * position + 1, 2)
-        fixed = token != F.lit(np.uint16(_WILDCARD).tobytes())
-        return F.when(fixed, F.xxhash64("leaf", position, token))
-
-    keys = F.array_compact(F.transform(F.sequence(F.lit(0), width - 1), key_at))
-    beyond_wildcards = F.ceil(similarity * width - 1e-9) - (width - F.size("keys"))
-    needed = F.greatest(beyond_wildcards, F.lit(min_tokens)) + 1
-    listed = lines.withColumn("keys", keys).withColumn("needed", needed)
-    key = F.explode(F.array_append("keys", F.col("leaf"))).alias("key")
-    uses = listed.select("line", "needed", key)
-    shared = lookup(uses, uses.groupBy("key").count().where("count > 1"), ["key"], "inner")
-    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "key")
-    return shared.withColumn("rank", F.row_number().over(commonest_first)).drop("count")
-
-
-def _groups(lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """The lines that may share a template, each with its ``group``, ``keys`` and ``probes``.
-
-    This is prefix filtering. The rarest of ``needed`` common keys has at least that rank in both
-    lines. So a line fits only templates whose first line has one of its ``probes`` as a key, and
-    the groups that such keys connect can be clustered apart.
-    """
-    ranked = staged(_ranked_keys(lines, similarity, min_tokens).where(F.col("rank") > min_tokens))
-    probing = F.col("rank") >= F.col("needed")
-    least = F.min("line").alias("parent"), F.min("needed").alias("least")
-    hubs = ranked.where(probing).groupBy("key").agg(*least)
-    held = staged(lookup(ranked, hubs, ["key"], "inner").where("rank >= least"))
-    links = connect(held.withColumnRenamed("line", "node")).withColumnRenamed("node", "line")
-    keys = held.groupBy("line").agg(
-        F.collect_list("key").alias("keys"),
-        F.collect_list(F.when(probing, F.col("key"))).alias("probes"),
+    varied = staged(sizes.where(F.col("size") >= min_variants))
+    variants = lines.join(varied, "leaf", "left_semi").select("line", "width", "keys").distinct()
+    held = staged(variants).selectExpr("line", "width", "size(keys) AS own", "explode(keys) AS key")
+    counts = held.groupBy("key").agg(F.count("*").alias("holders"))
+    common = lookup(held, staged(counts.where(F.col("holders") >= min_variants)), ["key"], "inner")
+
+    # For each key: the keys of its line that are at least as common. They name a template.
+    fixed = Window.partitionBy("line").orderBy(F.desc("holders"))
+    kept, wildcards, width = F.count("*").over(fixed), F.col("wildcards"), F.col("width")
+    candidates = staged(
+        common.withColumn("template", F.bit_xor("key").over(fixed))
+        .withColumns({"kept": kept, "wildcards": F.col("own") - kept})
+        .where(F.col("kept") > F.greatest(wildcards, F.lit(1)))
+        .where(width - wildcards >= similarity * width - 1e-9)
+        .select("line", "template", "wildcards", "holders")
+        .distinct()
     )
-    linked = lines.join(keys, "line").join(links, "line", "left")
-    return linked.withColumn("group", F.coalesce("parent", "line")).drop("parent")
-
-
-def _group_templates(groups: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """Cluster each group as a stream, in the order that its lines have in the whole leaf."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            plain = (batch[name].to_pylist() for name in ("leaf", "group", "line", "tokens"))
-            yield from zip(*plain, batch["keys"], batch["probes"])
-
-    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for (leaf, _), rows in groupby(members(batches), lambda row: row[:2]):
-            found = _cluster_group((row[2:] for row in rows), similarity, min_tokens)
-            yield from _shared(leaf, *found)
-
-    dealt = groups.repartition("leaf", "group")
-    return _mapped(dealt.sortWithinPartitions("leaf", "group", "tokens", "line"), generalise)
-
-
-def _cluster_group(members: Iterable[tuple], similarity: float, min_tokens: int) -> tuple:
-    """The lines, and what ``cluster_lines`` gives for them, found through an index of keys."""
-    lines, chosen, holders, templates, count = array("q"), array("q"), {}, None, 0
-    for line, row, keys, probes in members:
-        tokens = np.frombuffer(row, np.uint16)
-        if templates is None:
-            templates = np.empty((1, len(tokens)), np.uint16)
-        listed = b"".join(holders.get(key, b"") for key in probes.values.to_numpy().tolist())
-        near = np.unique(np.frombuffer(listed, np.int64))
-        lines.append(line)
-        if (best := _best_fit(templates[near], tokens, similarity, min_tokens)) is None:
-            if count == len(templates):
-                templates = np.concatenate([templates, np.empty_like(templates)])
-            for key in keys.values.to_numpy().tolist():
-                holders.setdefault(key, array("q")).append(count)
-            chosen.append(count)
-            templates[count], count = tokens, count + 1
-        else:
-            chosen.append(best := near[best])
-            templates[best, templates[best] != tokens] = _WILDCARD
-    return lines, templates[:count], np.frombuffer(chosen, np.int64)
-
-
-def _shared(
-    leaf: int, lines: Iterable[int], templates: np.ndarray, chosen: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """Each line that is not alone in its template, with the hash of that template."""
-    users = np.bincount(chosen)
-    for line, no in zip(lines, chosen):
-        if users[no] > 1:
-            yield line, _hash(b"%d" % leaf, templates[no].tobytes())
-
-
-def _mapped(rows: DataFrame, generalise: Callable[..., Iterator[tuple[int, int]]]) -> DataFrame:
-    """The ``(line, template)`` pairs that ``generalise`` makes of batches of rows."""
-
-    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = generalise(batches)
-        while some := list(islice(pairs, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*some)), ["line", "template"])
-
-    return rows.mapInArrow(batched, "line long, template long")
+    is_template = (F.count("*") >= min_variants) & (2 * F.count("*") > F.min("holders"))
+    accepted = candidates.groupBy("template").agg(is_template.alias("accepted")).where("accepted")
+    return lookup(candidates, accepted, ["template"], "left_semi").drop("holders")
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
-    split = docs.join(drops, "document", "left").withColumn("lines", F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.size("lines") - 1), "dropped")
-    rejoined = F.array_join(F.transform(kept, lambda no: F.col("lines")[no]), "\n")
-    text = F.when(F.col("dropped").isNotNull(), rejoined).otherwise(F.col("row.text"))
-    return split.select(
-        F.col("row").withField("text", text).alias("row"),
-        F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).alias("n_lines"),
-        F.coalesce("dropped", F.array()).alias("dropped_lines"),
-    ).select("row.*", "n_lines", "dropped_lines")
+    text, dropped = F.col("row.text"), F.col("dropped")
+
+    def rebuilt(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.size(lines) - 1), dropped)
+        rejoined = F.array_join(F.transform(kept, lambda no: lines[no]), "\n")
+        return F.struct(
+            F.when(dropped.isNotNull(), rejoined).otherwise(text).alias("text"),
+            F.when(text != "", F.size(lines)).otherwise(0).alias("n_lines"),
+        )
+
+    new = computed_once(let(F.split(text, "\n"), rebuilt))
+    return (
+        docs.join(drops, "document", "left")
+        .withColumn("new", new)
+        .withColumn("row", F.col("row").withField("text", F.col("new.text")))
+        .select("row.*", "new.n_lines", F.coalesce(dropped, F.array()).alias("dropped_lines"))
+    )

@@ -1,11 +1,13 @@
 """Recurring line templates are dropped, and prose is not."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from random import Random
+from string import ascii_lowercase
 
-import numpy as np
+import pytest
 
-from macropanel.llm.lines import cluster_lines, drop_recurring_lines
+from macropanel.llm.lines import drop_recurring_lines
 from macropanel.llm.queries import deduplicated_lines, read_corpus
 from tests.llm.corpus import DOCUMENTS, TEXTS, document, odd_documents, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
@@ -59,30 +61,85 @@ def test_few_words_with_a_changing_field_go_at_the_stricter_limit(frame):
     assert cleaned(frame, texts) == expected
 
 
-def test_a_crowded_leaf_is_split_without_losing_a_template(frame):
+def test_a_rare_template_is_found_beside_a_dominant_one(frame):
     hot = [f"Sent from my {prose(no, 1)}{'x' * no} phone" for no in range(60)]
     unrelated = [f"Sent from {prose(no, 3)}" for no in range(100, 160)]
     rare = [f"Sent from {prose(no, 1)} with love" for no in range(200, 205)]
-    for leaf_lines in (1024, 16):
-        found = cleaned(frame, hot + rare + unrelated, leaf_lines=leaf_lines, similarity=0.8)
-        assert found == [""] * 65 + unrelated
+    assert cleaned(frame, hot + rare + unrelated, similarity=0.8) == [""] * 65 + unrelated
 
 
 def test_a_crowded_leaf_finds_a_template_that_varies_at_both_ends(frame):
     # These forum lines are made up for the test.
     rare = [f"Posted by {prose(no, 1)} in the forum {prose(no + 50, 1)}" for no in range(5)]
     unrelated = [f"Posted by {prose(no, 5)}" for no in range(100, 400)]
-    for leaf_lines in (1024, 16):
-        assert cleaned(frame, rare + unrelated, leaf_lines=leaf_lines) == [""] * 5 + unrelated
-
-
-def test_splitting_leaves_changes_nothing_where_templates_compete(frame):
-    random, words = Random(1), [*prose(1, 25).split(), *"12345678"]
-    texts = [" ".join(["So it", *random.choices(words, k=4 + no % 4)]) for no in range(1200)]
-    options = {"min_documents": 3, "keep_first": True}
-    whole = cleaned(frame, texts, leaf_lines=1024, **options)
-    assert 100 < whole.count("") < 1100
-    assert cleaned(frame, texts, leaf_lines=16, **options) == whole
+    assert cleaned(frame, rare + unrelated) == [""] * 5 + unrelated
+
+
+def test_many_unrelated_lines_in_one_leaf_all_stay(frame):
+    random = Random(1)
+    unique = ["".join(random.choices(ascii_lowercase, k=10)) for _ in range(450_000)]
+    common = random.choices(unique[:20], k=30_000)
+    lines = [
+        " ".join([start, *words[at : at + 3]])
+        for start, words in {"It was": unique, "He had": common}.items()
+        for at in range(0, len(words), 3)
+    ]
+    texts = list(dict.fromkeys(lines))
+    assert cleaned(frame, texts) == texts
+
+
+def test_sentences_that_only_begin_alike_stay(frame):
+    endings = ["dark night", "good idea", "long way", "close call", "fine day", "real shame"]
+    texts = [f"It was a {ending}" for ending in endings]
+    assert cleaned(frame, texts) == texts
+
+
+def plainly_cleaned(lines: list[str], min_documents: int, keep_first: bool) -> list[str]:
+    """The rules on real tokens, for documents of one line that has enough unmasked tokens."""
+    forms = [tuple("" if re.search(r"\d", word) else word for word in x.split()) for x in lines]
+    keys = {}
+    for form in set(forms):
+        step = -(-(len(form) - 2) // 12)
+        runs = [(len(form), form[:2], at, form[at : at + step]) for at in range(2, len(form), step)]
+        keys[form] = [run for run in runs if any(run[-1])], 2 + len(runs)
+    holders, members = Counter(key for own, _ in keys.values() for key in own), defaultdict(dict)
+    for form, (own, width) in keys.items():
+        for rarest in own:
+            fixed = frozenset(key for key in own if holders[key] >= holders[rarest])
+            wildcards = len(own) - len(fixed)
+            if len(fixed) > max(wildcards, 1) and 5 * wildcards <= 2 * width:
+                members[fixed][form] = wildcards
+    templates = [{form: 0} for form in keys] + [
+        variants
+        for fixed, variants in members.items()
+        if len(variants) >= 3 and 2 * len(variants) > min(map(holders.get, fixed))
+    ]
+    result = list(lines)
+    for variants in templates:
+        users = [no for no, form in enumerate(forms) if form in variants]
+        for no in users[keep_first:]:
+            if 2 * len(users) >= min_documents * max(variants[forms[no]], 2):
+                result[no] = ""
+    return result
+
+
+@pytest.mark.parametrize("min_documents, keep_first", [(3, True), (5, False)])
+def test_competing_templates_equal_a_plain_version(frame, configure, min_documents, keep_first):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    random, words = Random(min_documents), prose(1, 60).split()
+    patterns = [random.choices(words, k=random.choice([3, 4, 6, 12, 13, 70])) for _ in range(120)]
+
+    def varied(pattern: list[str]) -> str:
+        fields = random.sample([0, 0, 0, 1, len(pattern) // 2, -2], random.randint(0, 4))
+        line = list(pattern)
+        for at in fields:
+            line[at] = random.choice([*words, *"1234"])
+        return " ".join(["So it", *line])
+
+    texts = [varied(random.choice(patterns)) for _ in range(700)]
+    expected = plainly_cleaned(texts, min_documents, keep_first)
+    assert 100 < expected.count("") < 600
+    assert cleaned(frame, texts, min_documents=min_documents, keep_first=keep_first) == expected
 
 
 def test_the_first_document_can_keep_its_lines(frame):
@@ -90,13 +147,6 @@ def test_the_first_document_can_keep_its_lines(frame):
     assert cleaned(frame, [text] * 6, keep_first=True) == [text] + [""] * 5
 
 
-def test_a_line_joins_the_most_similar_template():
-    tokens = np.array([[1, 2, 3, 4, 5], [1, 2, 6, 7, 8], [1, 2, 3, 7, 8], [1, 2, 9, 9, 9]])
-    templates, chosen = cluster_lines(tokens, 0.6, 3)
-    assert templates.tolist() == [[1, 2, 3, 4, 5], [1, 2, 0, 7, 8], [1, 2, 9, 9, 9]]
-    assert chosen.tolist() == [0, 1, 1, 2]
-
-
 def test_odd_rows_stay_and_repeated_rows_count_once(frame):
     rows = odd_documents() + [document(1, "one row stored many times")] * 9
     docs = with_clashes(frame(DOCUMENTS, rows), "lines", "dropped", "document", "n_lines")
