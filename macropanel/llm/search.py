@@ -1,20 +1,27 @@
 """Exact top-k inner-product search by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Each dimension is a term and each run of consecutive ids a block. A block's bound for a query is the
-sum over terms of the most that any of its vectors adds: the block's maximum under a positive query
-weight, its minimum under a negative one. A query scores blocks in falling order of bound and stops
-when the bound is below its k-th best score.
+Vectors are renumbered so that similar ones are neighbours. Each dimension is then a term and each
+run of consecutive numbers a block. A block's bound for a query is the sum over terms of the most
+that any of its vectors adds: the block's maximum under a positive query weight, its minimum under a
+negative one. A query scores blocks in falling order of bound and stops when the bound is below its
+k-th best score. The same test, on coarser ranges, decides which shards it is sent to at all.
 """
 
+from collections.abc import Iterator
+from itertools import product
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.arrays import blocks_by, flatten, lengths, shuffle_partitions
-from macropanel.operators.ranking import number_rows, top_per_group
+from macropanel.llm.documents import broadcast
+from macropanel.llm.ordering import bisection_order, order_by_similarity, padded, summed_maxima
+from macropanel.operators.arrays import blocks_by, lengths, shuffle_partitions, spans
+from macropanel.operators.lookups import lookup
+from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
 
 # Scores that a task holds at a time.
@@ -36,59 +43,100 @@ def top_k_search(
     block_rows: int = 32,
     shard_rows: int = 32_768,
     query_rows: int = 16_384,
+    work: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, as ``(query_id, rank, vec_id, score)``.
 
     ``vectors`` has ``vec_id`` and ``queries`` has ``query_id``, and both a whole-number array
     ``vector``. A query never finds its own id, and ties go to the smaller id. Rows with a null id,
-    vector or component take no part. A shorter or empty vector counts as padded with zeros. Scores
-    are exact, and stop at the ends of the 64-bit range. A repeated vector row is a candidate each
-    time; a repeated query row is asked once. Other columns are ignored.
-
-    A task meets at most ``shard_rows`` consecutive vectors with about ``query_rows`` queries, so
-    neither side is collected or broadcast.
+    vector or component take no part. A shorter or empty vector counts as padded with zeros, and a
+    very long one costs only its own length. Scores are exact, and stop at the ends of the 64-bit
+    range. A repeated vector row is a candidate each time; a repeated query row is asked once. Other
+    columns are ignored, and an empty table on either side gives no rows.
+
+    A query first searches the shard of its greatest bound, and then only those whose bound reaches
+    the k-th score found there. A task meets at most ``shard_rows`` vectors with about ``query_rows``
+    queries. ``work`` adds up an array of the pairs that met in a task and those that were scored.
     """
     asked = staged(_usable(queries, "query_id").distinct())
-    ordered = number_rows(_usable(vectors, "vec_id"), ["vec_id"])
-    count, lots = ordered.count(), max(ceil(asked.count() / query_rows), 1)
+    candidates = staged(_usable(vectors, "vec_id"))
+    if not (count := candidates.count()):
+        return candidates.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0L AS score")
+    ordered, cells = order_by_similarity(candidates)
     shard_rows = min(shard_rows, max(ceil(count / shuffle_partitions(ordered)), block_rows))
-    index = ordered.withColumns(
-        {"shard": F.expr(f"(position - 1) DIV {shard_rows}"), "lot": _each_of(lots)}
-    )
-    probes = asked.withColumns(
-        {
-            "lot": F.pmod(F.xxhash64("query_id"), F.lit(lots)),
-            "shard": _each_of(max(ceil(count / shard_rows), 1)),
-        }
-    )
+    index = ordered.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows}"))
+    shared = broadcast(ordered, cells)
+
+    def bounds_of(vector: pa.Array) -> Iterator[np.ndarray]:
+        for start in range(0, len(vector), 256):
+            yield from np.maximum(shared.value.bounds(vector.slice(start, 256)), _LONG.min)
+
+    @F.arrow_udf("bigint")
+    def best_shard(vector: pa.Array) -> pa.Array:
+        middles = (shared.value.first + shared.value.last) // 2 - 1
+        return pa.array(middles[[bounds.argmax() for bounds in bounds_of(vector)]] // shard_rows)
+
+    def other_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last = ((ends - 1) // shard_rows for ends in (shared.value.first, shared.value.last))
+        for batch in batches:
+            for no, bounds in enumerate(bounds_of(batch["vector"])):
+                reached = bounds >= batch["floor"][no].as_py()
+                shards = spans(first[reached], (last - first + 1)[reached])
+                shards = np.setdiff1d(shards, batch["shard"][no].as_py())
+                yield batch.slice(no, 1).append_column("others", pa.array([shards]))
 
     def search(shard: pa.Table, lot: pa.Table) -> pa.Table:
-        return _search_tile(shard.sort_by("position"), lot, k, block_rows)
-
-    tiles = blocks_by(index, "shard", "lot").cogroup(blocks_by(probes, "shard", "lot"))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        found, scored = _search_tile(shard, lot, k, block_rows)
+        if work is not None:
+            work.add(np.array([len(shard) * len(lot), scored]))
+        return found
+
+    def visit(probes: DataFrame) -> DataFrame:
+        """Each shard meets its visitors, and is copied only if they are too many for one task."""
+        lots = staged(probes.groupBy("shard").agg(F.ceil(F.count("*") / query_rows).alias("lots")))
+        shards = index.join(lots, "shard").selectExpr("*", "explode(sequence(0L, lots - 1)) AS lot")
+        own_lot = F.pmod(F.xxhash64("query_id"), "lots")
+        visitors = lookup(probes, lots, ["shard"], "inner").withColumn("lot", own_lot).drop("lots")
+        tiles = blocks_by(shards, "shard", "lot").cogroup(blocks_by(visitors, "shard", "lot"))
+        return tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    no_floor = F.lit(int(_LONG.min))
+    at_home = staged(asked.withColumn("shard", best_shard("vector")))
+    near = staged(best_of(visit(at_home.withColumn("floor", no_floor))))
+    kth = near.where(F.col("position") == k).select("query_id", F.col("score").alias("floor"))
+    floored = at_home.join(kth, "query_id", "left").withColumn("floor", F.nvl("floor", no_floor))
+    routed = floored.mapInArrow(other_shards, f"{floored.schema.toDDL()}, others array<bigint>")
+    far = visit(staged(routed).withColumn("shard", F.explode("others")).drop("others"))
+    best = best_of(near.drop("position").union(far))
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 class BlockIndex:
-    """The forward index of each block of vectors, sorted by id, with its extremes per term."""
+    """The forward index of each block of similar vectors, with its extremes per term."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        starts = np.arange(0, len(ids), block_rows)
-        self.ids, self.vectors = ids, vectors
-        self.blocks = [slice(start, start + block_rows) for start in starts]
-        self.maxima = np.maximum.reduceat(vectors, starts)
-        self.minima = np.minimum.reduceat(vectors, starts)
-
-    def scores(self, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        order = bisection_order(vectors.astype(float), block_rows)
+        starts = range(0, len(ids), block_rows)
+        self.ids = ids
+        self.blocks = [order[start : start + block_rows] for start in starts]
+        self.forward = [vectors[block].T for block in self.blocks]
+        self.maxima = np.maximum.reduceat(vectors[order], starts)
+        self.minima = np.minimum.reduceat(vectors[order], starts)
+
+    def scores(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> np.ndarray:
         """``[query, vector]``, with minus infinity for what was pruned and for a query's own id.
 
-        All queries advance together, by twice as many blocks each turn, so that one matrix product
-        serves all that have come to a block.
+        ``floors`` are k-th scores known from elsewhere. All queries advance together, by twice as
+        many blocks each turn, so that one matrix product serves all that have come to a block.
         """
-        bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
+        bounds = summed_maxima(queries, self.minima, self.maxima)
         place = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
+        place[np.maximum(bounds, _LONG.min) < np.reshape(floors, (-1, 1))] = -1
         scores = np.full((len(ids), len(self.ids)), -np.inf, queries.dtype)
         best = np.full((len(ids), k), -np.inf, queries.dtype)
         done = 0
@@ -96,27 +144,35 @@ class BlockIndex:
         while (due := (place >= done) & (place <= 2 * done) & (bounds >= best[:, :1])).any():
             for no in np.flatnonzero(due.any(axis=0)):
                 asking, block = np.flatnonzero(due[:, no]), self.blocks[no]
-                found = queries[asking] @ self.vectors[block].T
+                found = queries[asking] @ self.forward[no]
                 found[ids[asking, None] == self.ids[block]] = -np.inf
-                scores[asking, block] = found
+                scores[asking[:, None], block] = found
                 best[asking] = np.sort(np.hstack([best[asking], found]), axis=1)[:, -k:]
             done = 2 * done + 1
         return scores
 
 
-def _search_tile(shard: pa.Table, lot: pa.Table, k: int, block_rows: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(shard) and len(lot):
-        vectors, queries = _matrices(shard["vector"], lot["vector"])
-        index = BlockIndex(shard["vec_id"].to_numpy(), vectors, block_rows)
-        query_ids, step = lot["query_id"].to_numpy(), ceil(_SCORES_AT_ONCE / len(shard))
-        for start in range(0, len(lot), step):
-            ids = query_ids[start : start + step]
-            scores = index.scores(ids, queries[start : start + step], k)
+def _search_tile(shard: pa.Table, lot: pa.Table, k: int, block_rows: int) -> tuple[pa.Table, int]:
+    """The best vectors of each query, and how many pairs were scored."""
+    found, scored = [np.empty((3, 0), np.int64)], 0
+    for members, asking in product(_by_length(shard.sort_by("vec_id")), _by_length(lot)):
+        vectors, queries = _matrices(members["vector"], asking["vector"])
+        index = BlockIndex(members["vec_id"].to_numpy(), vectors, block_rows)
+        query_ids, floors = asking["query_id"].to_numpy(), asking["floor"].to_numpy()
+        step = ceil(_SCORES_AT_ONCE / len(members))
+        for some in (slice(start, start + step) for start in range(0, len(asking), step)):
+            scores = index.scores(query_ids[some], queries[some], k, floors[some])
             rows, columns = _best_cells(scores, k)
             kept = np.clip(scores[rows, columns], _LONG.min, _LONG.max).astype(np.int64)
-            found.append(np.array([ids[rows], index.ids[columns], kept]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            found.append(np.array([query_ids[some][rows], index.ids[columns], kept]))
+            scored += np.count_nonzero(scores > -np.inf)
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"]), scored
+
+
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    """Groups of vectors whose lengths are within a factor of two, so that padding stays small."""
+    classes = np.frexp(lengths(rows["vector"]))[1] if len(rows) else []
+    return [rows.filter(classes == own) for own in np.unique(classes)]
 
 
 def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +185,11 @@ def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at one width: as doubles where every sum is exact in them, else as integers."""
-    width, matrices = max(1, *(lengths(side).max() for side in sides)), []
-    reach = float(width)
-    for side in sides:
-        matrix = np.zeros((len(side), width), np.int64)
-        matrix[np.arange(width) < lengths(side)[:, None]] = flatten(side)
+    """The terms that both sides have: as doubles if every sum is exact in them, else as integers."""
+    width = max(min(int(lengths(side).max()) for side in sides), 1)
+    matrices, reach = [padded(side, width) for side in sides], float(width)
+    for matrix in matrices:
         reach *= max(float(matrix.max()), -float(matrix.min()), 1)
-        matrices.append(matrix)
     return [matrix.astype(np.float64 if reach < 2**53 else object) for matrix in matrices]
 
 
@@ -145,7 +198,3 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.where(whole).select(
         F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>")
     )
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))

@@ -5,6 +5,7 @@ from random import Random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from macropanel.llm.queries import nearest_vectors
 from macropanel.llm.search import BlockIndex, quantise, top_k_search
@@ -63,6 +64,32 @@ def test_blocks_that_cannot_matter_are_not_scored():
     assert sorted(scores[0])[-10:] == sorted(vectors @ vectors[700])[-10:]
 
 
+def test_clustered_vectors_with_shuffled_ids_skip_most_shards_and_blocks(spark, frame):
+    random = np.random.default_rng(0)
+    centres = random.integers(-500, 500, (30, 32))
+    points = centres[random.integers(30, size=20_000)] + random.integers(-20, 20, (20_000, 32))
+    vectors = frame("vec_id bigint, vector array<int>", enumerate(points.tolist()))
+    queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    work = spark.sparkContext.accumulator(np.zeros(2, int), AddingAccumulatorParam(0))
+
+    scores = points[::100] @ points.T
+    scores[range(200), range(0, 20_000, 100)] = -(2**62)
+    expected = [
+        (100 * no, rank, int(other), int(own[other]))
+        for no, own in enumerate(scores)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:10], 1)
+    ]
+    assert_same_rows(top_k_search(vectors, queries, shard_rows=1000, work=work), expected)
+    met, scored = work.value / scores.size
+    assert 0 < scored < 0.08 and met < 0.25, (met, scored)
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    rows = [(no, [no % 7 - 3, no % 4]) for no in range(400)]
+    rows += [(no, [1, -1] * 100_000) for no in (400, 401)]
+    assert_same_rows(search(spark, rows, k=3), all_pairs(rows, 3))
+
+
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = [[0.5, -0.0001], [float("nan")], [1.0, float("-inf")], [None], None, []]
     vectors = spark.createDataFrame(list(zip(rows)), "x array<float>")
