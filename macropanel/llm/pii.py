@@ -1,6 +1,7 @@
 """Finding and masking personal data: checked patterns, and a learned tagger for what they miss."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,15 @@ from macropanel.llm.pii_labels import SPAN_LISTS
 from macropanel.llm.pii_patterns import KINDS, SPANS, Span, base_spans
 from macropanel.llm.tagger import Tagger, fit, symbols_of, untrained
 
-# No value of any kind has fewer characters than "a@b.de".
-_SHORTEST_SPAN = 6
+# Tags are stored in one signed byte.
+MAX_KINDS = 127
+
+
+class SpanTagger(NamedTuple):
+    """A trained network, whose tag n stands for the n-th of the ``kinds``, from 1."""
+
+    kinds: list[str]
+    network: Tagger
 
 
 def train_tagger(
@@ -21,37 +29,43 @@ def train_tagger(
     max_windows: int = 16_000,
     window: int = 80,
     hidden: int = 8,
-    steps: int = 600,
-) -> Tagger | None:
-    """Learn from ``text`` and its ``spans`` of ``(kind, start, end)``; None if there is no text.
+    steps: int = 1200,
+) -> SpanTagger | None:
+    """Learn from ``text`` and its ``spans`` of ``(kind, start, end)``; None if there is no span.
 
-    Tasks cut the texts into windows. The ``max_windows`` distinct ones with the least hashes are
-    collected for the fit, which bounds its memory and makes it independent of row order. Null
-    spans and spans of unknown kinds count as none.
+    The kinds are whichever the labels name. Tasks cut the texts into windows. The ``max_windows``
+    distinct ones with the least hashes are collected for the fit, which bounds its memory and makes
+    it independent of row order. A span that is null or holds a null counts as none.
     """
+    named = labelled.select(F.explode("spans.kind")).dropna().distinct().limit(MAX_KINDS + 1)
+    kinds = sorted(kind for (kind,) in named.collect())
+    if len(kinds) > MAX_KINDS:
+        raise ValueError(f"the labels name more than {MAX_KINDS} kinds")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = zip(texts_of(batch), batch["spans"].to_pylist())
-            found = [part for text, spans in rows for part in _windows(text, spans or [], window)]
+            found = [part for row in rows for part in _windows(*row, kinds, window)]
             yield pa.record_batch({"example": pa.array(found, pa.binary())})
 
     windows = labelled.select("text", "spans").mapInArrow(cut, "example binary").distinct()
     sample = windows.orderBy(F.xxhash64("example"), "example").limit(max_windows).collect()
-    if not sample:
+    if not sample or not kinds:
         return None
     examples = np.frombuffer(b"".join(row[0] for row in sample), np.uint8).reshape(-1, 2, window)
-    return fit(untrained(len(KINDS) + 1, hidden, hidden), examples[:, 0], examples[:, 1], steps)
+    network = untrained(len(kinds) + 1, hidden, hidden)
+    return SpanTagger(kinds, fit(network, examples[:, 0], examples[:, 1], steps))
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
     """Add ``base_spans``, ``spans`` and ``masked_text``, replacing columns of those names.
 
     ``base_spans`` are the checked pattern matches. ``spans`` adds what the tagger finds elsewhere
-    in the text. Both are ordered by kind and start and count code points. In ``masked_text`` each
-    span reads ``<kind>``. The tagger sees every character of a text of any length, and a result
-    does not depend on other rows. A null or empty text has no spans and stays as it is. Repeated
-    rows stay repeated. Nothing is shuffled.
+    in the text. Both count code points and are ordered by kind, those of the patterns first, and
+    then by start. In ``masked_text`` each span reads ``<kind>``. The tagger sees every character of
+    a text of any length, and a result does not depend on other rows. A null or empty text has no
+    spans and stays as it is. Repeated rows stay repeated, and an empty table stays empty. Nothing
+    is shuffled.
     """
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -65,26 +79,26 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     return with_text_results(docs, columns, find)
 
 
-def _windows(text: str, spans: list[dict], window: int) -> list[bytes]:
+def _windows(text: str, spans: list[dict] | None, kinds: list[str], window: int) -> list[bytes]:
     """The symbols and then the tags of each window of a labelled text."""
     example = np.zeros((2, -(-len(text) // window) * window), np.uint8)
     symbols, tags = example[:, : len(text)]
     symbols[:] = symbols_of(text)
-    for span in filter(None, spans):
-        if span["kind"] in KINDS and None not in span.values():
-            tags[span["start"] : span["end"]] = KINDS.index(span["kind"]) + 1
+    for span in filter(None, spans or []):
+        if None not in span.values():
+            tags[span["start"] : span["end"]] = kinds.index(span["kind"]) + 1
     return [example[:, start : start + window].tobytes() for start in range(0, len(text), window)]
 
 
-def _tagged_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
+def _tagged_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[Span]]:
     found = [[] for _ in texts]
     if tagger is not None:
-        tags, starts = tagger.tag(texts), np.cumsum([0, *map(len, texts)])
+        tags, starts = tagger.network.tag(texts), np.cumsum([0, *map(len, texts)])
         edges = np.union1d(np.flatnonzero(np.diff(tags)) + 1, starts)
-        wanted = (tags[edges[:-1]] > 0) & (np.diff(edges) >= _SHORTEST_SPAN)
+        wanted = tags[edges[:-1]] > 0
         for start, end in zip(edges[:-1][wanted], edges[1:][wanted]):
             no = np.searchsorted(starts, start, "right") - 1
-            found[no].append((KINDS[tags[start] - 1], start - starts[no], end - starts[no]))
+            found[no].append((tagger.kinds[tags[start] - 1], start - starts[no], end - starts[no]))
     return found
 
 
@@ -93,7 +107,7 @@ def _merged(base: list[Span], tagged: list[Span]) -> list[Span]:
     for _, start, end in base:
         taken[start:end] = b"\1" * (end - start)
     added = [(kind, start, end) for kind, start, end in tagged if not any(taken[start:end])]
-    return sorted(base + added, key=lambda span: (KINDS.index(span[0]), span[1]))
+    return sorted(base + added, key=lambda span: ([*KINDS, span[0]].index(span[0]), span))
 
 
 def _masked(text: str | None, spans: list[Span]) -> str | None:

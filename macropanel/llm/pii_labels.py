@@ -13,45 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.documents import texts_of
-from macropanel.llm.pii_patterns import KINDS, SPANS, Span, plausible_spans
+from macropanel.llm.pii_patterns import SPANS, Span, plausible_spans
 from macropanel.storage.scratch import staged
 
-# Notations. N is a digit, B a number up to 255, X a hexadecimal digit, W a word of the document,
-# T a top-level domain and P any punctuation mark.
+# Notations. N is a digit, C the first digit of a card, Y a year, B a number up to 255, X a
+# hexadecimal digit, Z a letter or digit, U a capital or digit, W a word of the document, T a
+# top-level domain and P any punctuation mark.
 PERSONAL = {
     "email": [
         *("W@W.T", "W.W@W.T", "WNN@W.T", "W_W@W-W.T", "W.NN@WN.W.T", "W+W@W.W.T", "W-W.N@W.T"),
         *("W @ W.T", "W.W @ W.T", "W(at)W.T", "W.W[at]W.T"),
     ],
-    "ip": ["B.B.B.B", "B.B.B.B", "B.B.N.N", "B.N.N.B", "B[.]B[.]B[.]B"],
+    "ip": [
+        *("B.B.B.B", "B.B.B.B", "B.B.N.N", "B.N.N.B", "B[.]B[.]B[.]B"),
+        *("2XXX" + ":XXXX" * 7, "2XXX:XXX:XXXX::XXXX:XXX:XXXX", "2XXX:XXX::X", "fe80::XXX:XXXX"),
+    ],
     "card": [
-        *("NNNNNNNNNNNNNNNN", "NNNNNNNNNNNNNNN", "NNNN NNNNNN NNNNN"),
-        *("NNNN NNNN NNNN NNNN", "NNNN-NNNN-NNNN-NNNN", "NNNN.NNNN.NNNN.NNNN"),
+        *("CNNNNNNNNNNNNNNN", "CNNNNNNNNNNNNNN", "CNNN NNNNNN NNNNN"),
+        *("CNNN NNNN NNNN NNNN", "CNNN-NNNN-NNNN-NNNN", "CNNN.NNNN.NNNN.NNNN"),
     ],
     "phone": [
         *("+N (NNN) NNN-NNNN", "+NN NN NNNN NNNN", "+NNNNNNNNNNN", "+N-NNN-NNN-NNNN"),
         *("+NN N NN NN NN NN", "(NNN) NNN-NNNN", "NNN-NNN-NNNN", "NNN.NNN.NNNN"),
+        *("0NN NNNN NNNN", "0N NN NN NN NN", "0NN/NNNNNNN", "0NNN NNNNNNN", "0NN-NNNN-NNNN"),
+    ],
+    "secret": [
+        *("X" * 24, "X" * 32, "X" * 40, "Z" * 24, "Z" * 40, "U" * 20, "AKIA" + "U" * 16),
+        *("ghp_" + "Z" * 36, "sk-" + "Z" * 32, "sk_live_" + "Z" * 24),
     ],
 }
 HARMLESS = [
     *("N", "NN", "NNN", "NNNN", "NNNNN", "NNNNNNN", "N.N", "NN.NN", "N,NNN,NNN", "$NNN.NN", "NN%"),
-    *("+N.N%", "(NNNN)", "[NN]", "NNNN-NNNN", "NNN-NNN", "NN NNN", "N.N.N", "vN.NN.N", "#NNNNN"),
-    *("NNNN-NN-NN", "NN/NN/NNNN", "NN.NN.NNNN", "NN:NN:NN", "NNNN-NN-NN NN:NN", "W-W N.N."),
+    *("+N.N%", "(Y)", "[NN]", "Y-Y", "NNN-NNN", "NN NNN", "N.N.N", "vN.NN.N", "#NNNNN"),
+    *("Y-NN-NN", "NN/NN/Y", "NN.NN.Y", "NN:NN:NN", "Y-NN-NN NN:NN", "W-W N.N."),
+    *("Y Y Y Y", "Y Y Y Y Y", "1NNNNNNNNN", "1NNNNNNNNNNNN", "978-N-NN-NNNNNN-N", "978NNNNNNNNNN"),
     *("W.T", "W.W.T", "https://W.T/W/NNNNN", "@W", "W(W)", "W[N]", "W_W", "W-W", "WNN", "W's"),
-    *("W=XXXXXXXXXXXXXXXXXX", 'W = "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX"', "XXXXXXXX-XXXX"),
-    *("P", "PPP", "WP", "WPPP", "PWP", "W P W"),
+    *("W=W", 'W = "W"', "WWWW", "UUUU", "AAAAAAAAAA", "P", "PPP", "WP", "WPPP", "PWP", "W P W"),
 ]
 
 _FIELDS = {
     "N": string.digits,
+    "C": "3456",
+    "Y": [str(year) for year in range(1800, 2050)],
     "B": [str(number) for number in range(256)],
     "X": "0123456789abcdef",
+    "Z": string.ascii_letters + string.digits,
+    "U": string.ascii_uppercase + string.digits,
     "T": ["com", "org", "net", "info", "de", "fr", "co.uk"],
     "P": string.punctuation,
 }
 
 # What stands around a value.
 _SETTINGS = ["{}"] * 8 + ["{}.", "{},", "({})", "<{}>", '"{}"', "W: {}", "{}P", "{}PPP", "{}\n"]
+_SETTINGS += ["W={}", 'W = "{}"', "W_W: {}"]
 
 SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -89,7 +103,7 @@ def example(text: str, found: list[Span], random: Random) -> tuple[str, list[Spa
         return "".join(random.choice(fields.get(field, field)) for field in notation)
 
     for _ in range(random.choice([0, 1, 1, 2, 2, 3])):
-        kind = random.choice([*KINDS, None, None, None, None])
+        kind = random.choice([*PERSONAL, *[None] * len(PERSONAL)])
         value = filled(random.choice(PERSONAL.get(kind, HARMLESS)))
         if found and random.random() < 0.5:
             kind, first, last = random.choice(found)

@@ -1,9 +1,10 @@
 """A character-level bidirectional LSTM with a linear-chain CRF on top, in NumPy.
 
 It reads the shapes of characters, not their identities: all lower-case letters are one symbol, as
-are capitals and digits. What it learns therefore holds in any language. Tag 0 means outside any
-span. Arrays are laid out as ``[time, direction, feature, window]``, so that one step of many
-windows is one matrix product.
+are capitals and each of four groups of digits. What it learns therefore holds in any language. Tag 0
+means outside any span. Arrays are laid out as ``[time, direction, feature, window]``, so that one
+step of many windows is one matrix product. Values are squashed by softsign, ``x / (1 + |x|)``, which
+is several times cheaper than tanh on processors without wide vector units.
 """
 
 import string
@@ -12,14 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 
 from macropanel.llm.documents import map_characters
+from macropanel.llm.paths import best_path
 from macropanel.operators.arrays import spans
 
 PADDING = 0
-_SHAPES = (str.isupper, str.isalpha, str.isdigit, "\n".__eq__, str.isspace)
+
+# Digits are told apart as far as they begin area codes, years and card numbers.
+_DIGIT_GROUPS = ("0".__contains__, "12".__contains__, "3456".__contains__, str.isdigit)
+_SHAPES = (str.isupper, str.isalpha, *_DIGIT_GROUPS, "\n".__eq__, str.isspace)
 _SYMBOLS = 2 + len(_SHAPES) + len(string.punctuation)
 
-# Windows that are decoded side by side.
+# Windows that pass the network side by side, and those whose scores are held at a time.
 _WINDOWS_AT_ONCE = 1024
+_WINDOWS_PER_LOT = 4096
 
 Arrays = list[np.ndarray]
 
@@ -45,25 +51,33 @@ class Tagger:
     readout: np.ndarray
     transitions: np.ndarray
 
-    def tag(self, texts: list[str], window: int = 384, overlap: int = 64) -> np.ndarray:
+    def tag(self, texts: list[str], stride: int = 320, margin: int = 32) -> np.ndarray:
         """The tag of every code point of the texts, end to end.
 
-        Each text is covered by overlapping windows, which are decoded on their own and then
-        reconciled into one path through the whole text.
+        The network reads windows that overlap by a ``margin`` on either side, and each character is
+        scored by the window that has it in the middle. One best path then runs through each whole
+        text. Every text ends in padding, which is outside, so no text affects another.
         """
-        sizes, stride = np.array([len(text) for text in texts], np.int64), window - overlap
-        counts = np.maximum(-(-(sizes - overlap) // stride), 1)
-        ends = np.repeat(np.cumsum(sizes), counts)
-        starts = ends - np.repeat(sizes, counts) + stride * spans(0, counts)
-        symbols = np.pad(symbols_of("".join(texts)), (0, window))
-        inside = np.arange(window) < (ends - starts)[:, None]
+        sizes, window = np.array([len(text) for text in texts], np.int64), stride + 2 * margin
+        counts = sizes // stride + 1
+        offsets = stride * spans(0, counts)[:, None] - margin
+        steps, left = np.arange(window), np.repeat(sizes, counts)[:, None] - offsets
+        inside = (steps >= -offsets) & (steps < left)
+        starts = np.repeat(np.cumsum(sizes) - sizes, counts) + offsets[:, 0] + margin
+        symbols = np.pad(symbols_of("".join(texts)), (margin, window))
         windows = np.lib.stride_tricks.sliding_window_view(symbols, window)[starts] * inside
-        lots = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
-        paths = np.vstack([self.decode(np.ascontiguousarray(lot.T)).T for lot in lots])
-        return paths[inside & reconcile(paths, starts + window < ends, overlap)]
+        middle = slice(margin, margin + stride)
+
+        def scored(lot: np.ndarray) -> tuple[np.ndarray, bool]:
+            parts = np.array_split(lot, -(-len(lot) // _WINDOWS_AT_ONCE))
+            scores = [self.emissions(np.ascontiguousarray(part.T))[middle] for part in parts]
+            return np.concatenate(scores, axis=2), lot[-1, middle][-1] != PADDING
+
+        lots = np.array_split(windows, -(-len(windows) // _WINDOWS_PER_LOT))
+        return best_path(map(scored, lots), self.transitions)[inside[:, middle]]
 
-    def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The best tags for symbols laid out as ``[time, window]``."""
+    def emissions(self, symbols: np.ndarray) -> np.ndarray:
+        """The scores ``[time, tag, window]`` of symbols ``[time, window]``, relative to tag 0."""
         steps, count = symbols.shape
         inputs, cell = self._initial(count)
         scores = np.zeros((steps, len(self.transitions), count), cell.dtype)
@@ -72,7 +86,8 @@ class Tagger:
             emitted = self.readout @ inputs[:, : cell.shape[1]]
             scores[time] += emitted[0]
             scores[~time] += emitted[1]
-        return viterbi(_outside_padding(scores, symbols), self.transitions)
+        scores = _outside_padding(scores, symbols)
+        return scores - scores[:, :1]
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Arrays]:
         """The negative log likelihood of the tags, and its gradient for each weight array."""
@@ -109,16 +124,14 @@ class Tagger:
         size = cell.shape[1]
         for direction, symbols in enumerate(pair):
             inputs[direction, size:-1] = self.embedding.T.take(symbols, axis=0).T
-        gates = self.gates @ inputs
-        np.tanh(gates, out=gates)
-        # The logistic function is a rescaled tanh.
+        gates = _squashed(self.gates @ inputs)
         gates[:, : 3 * size] += 1
         gates[:, : 3 * size] *= 0.5
         write, keep, show, candidate = _quarters(gates)
         cell *= keep
         cell += write * candidate
         cell *= (pair != PADDING).astype(cell.dtype)[:, None]
-        np.multiply(show, np.tanh(cell), out=inputs[:, :size])
+        np.multiply(show, _squashed(cell), out=inputs[:, :size])
         return gates
 
     def _through_time(
@@ -126,14 +139,14 @@ class Tagger:
     ) -> np.ndarray:
         """Propagate back to the inputs of the gates."""
         write, keep, show, candidate = _quarters(gates)
-        squashed, size = np.tanh(cells), cells.shape[2]
-        to_cell = show * (1 - squashed**2)
+        squashed, size = _squashed(cells), cells.shape[2]
+        to_cell = show * _slope(squashed)
         d_gates = np.concatenate(
             [
-                2 * write * (1 - write) * candidate,
-                2 * keep * (1 - keep) * _delayed(cells),
-                2 * show * (1 - show) * squashed,
-                write * (1 - candidate**2),
+                _slope(2 * write - 1) / 2 * candidate,
+                _slope(2 * keep - 1) / 2 * _delayed(cells),
+                _slope(2 * show - 1) / 2 * squashed,
+                _slope(candidate) * write,
             ],
             axis=2,
         )
@@ -182,33 +195,6 @@ def fit(
     return model
 
 
-def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best path through ``[time, tag, window]`` scores, which are overwritten."""
-    for time in range(1, len(scores)):
-        scores[time] += (scores[time - 1][:, None] + transitions[:, :, None]).max(axis=0)
-    path = np.empty((len(scores), scores.shape[2]), np.int8)
-    path[-1], arrivals = scores[-1].argmax(axis=0), np.ascontiguousarray(transitions.T)
-    for time in reversed(range(len(scores) - 1)):
-        path[time] = (arrivals.take(path[time + 1], axis=0) + scores[time].T).argmax(axis=1)
-    return path
-
-
-def reconcile(paths: np.ndarray, continued: np.ndarray, overlap: int) -> np.ndarray:
-    """Which positions of each window count, so that every character is decided exactly once.
-
-    A window that is ``continued`` hands over to the next where their paths agree, as near to the
-    middle of the overlap as possible. The joined path then has only transitions that were decoded.
-    """
-    count, window = paths.shape
-    left = np.flatnonzero(continued)
-    differ = paths[left, window - overlap :] != paths[left + 1, :overlap]
-    handover = (differ * overlap + np.abs(np.arange(overlap) - overlap // 2)).argmin(axis=1)
-    first, last = np.zeros(count, np.int32), np.full(count, window, np.int32)
-    first[left + 1], last[left] = handover, window - overlap + handover
-    positions = np.arange(window, dtype=np.int32)
-    return (positions >= first[:, None]) & (positions < last[:, None])
-
-
 def _crf_loss(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -233,6 +219,17 @@ def _crf_loss(
     return loss, (forward * backward - truth).astype(scores.dtype), expected_moves - true_moves
 
 
+def _squashed(values: np.ndarray) -> np.ndarray:
+    result = np.abs(values)
+    result += 1
+    return np.divide(values, result, out=result)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the squashing function, from its result."""
+    return (1 - np.abs(squashed)) ** 2
+
+
 def _outside_padding(scores: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     scores[:, 0][symbols == PADDING] += 100
     return scores
