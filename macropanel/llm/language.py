@@ -88,16 +88,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame,
-    texts_per_language: int = 1000,
-    features_per_level: int = 30_000,
-    longest_gram: int = 5,
+    labelled: DataFrame, texts_per_language: int = 1000, longest_gram: int = 5
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null, or without a letter, are unused.
 
     The sample is the ``texts_per_language`` distinct texts with the least hashes, so it does not
-    depend on ids, row order or copies. The model keeps each language's ``features_per_level`` most
-    frequent words and as many n-grams of each length, which bounds it whatever the corpus.
+    depend on ids, row order or copies. The model keeps every word and n-gram that the sample shows.
+    It is an error if those are more than ``MAX_ENTRIES``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +111,9 @@ def train_language_model(
     sample = _sample(labelled, texts_per_language).sortWithinPartitions("lang")
     partial = sample.mapInArrow(count, "lang string, level bigint, feature bigint, n bigint")
     counts = staged(partial.groupBy(*levels, "feature").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy(*levels).agg(F.sum("n").alias("total"))
-    frequent = top_per_group(counts, levels, [F.desc("n"), "feature"], features_per_level)
-    entries = frequent.join(totals, levels).limit(MAX_ENTRIES + 1).toArrow()
-    if len(entries) > MAX_ENTRIES:
-        raise ValueError("the model is too large for so many languages; lower features_per_level")
-    return _model(entries.to_pandas(), longest_gram)
+    if counts.count() > MAX_ENTRIES:
+        raise ValueError("the model is too large to broadcast; lower texts_per_language")
+    return _model(counts.toArrow().to_pandas(), longest_gram)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,6 +147,7 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 
 def _model(counts: pd.DataFrame, longest_gram: int) -> LanguageModel:
     counts["language"], languages = pd.factorize(counts["lang"], sort=True)
+    counts["total"] = counts.groupby(["language", "level"])["n"].transform("sum")
     levels = []
     for no in range(longest_gram + 1):
         found = counts[counts["level"] == no].sort_values(["feature", "language"])

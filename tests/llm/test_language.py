@@ -1,5 +1,9 @@
 """Language identification on held-out texts, and the order of its backoff."""
 
+import math
+import re
+from collections import Counter
+from statistics import fmean
 from zlib import crc32
 
 import pytest
@@ -59,16 +63,50 @@ def test_odd_rows_keep_their_columns(frame):
         assert lang == "aa" or doc_id not in (904, 905, 906, 907)
 
 
-def test_the_model_is_bounded_and_independent_of_order_and_copies(frame):
+def test_the_sample_is_bounded_and_independent_of_order_and_copies(frame):
     rows = [(prose(no, 40, lang), lang) for no in range(30) for lang in SYLLABLES]
     first, second = (
-        train_language_model(frame(LABELLED, some), texts_per_language=5, features_per_level=20)
+        train_language_model(frame(LABELLED, some), texts_per_language=5)
         for some in (rows, rows[::-1] + rows[:40])
     )
-    assert all(0 < len(level.gain) <= 3 * 20 for level in first.levels)
+    assert 0 < len(first.levels[0].gain) <= 3 * 5 * 40
     assert all((a.gain == b.gain).all() for a, b in zip(first.levels, second.levels))
 
 
+def test_every_word_of_the_sample_is_kept(frame):
+    words = ["".join(chr(97 + int(digit)) for digit in str(no)) for no in range(50_000)]
+    model = train_language_model(frame(LABELLED, [(" ".join(words), "aa")]))
+    assert len(model.levels[0].features) == len(words)
+
+
+def test_scores_equal_a_plain_backoff_over_strings(frame):
+    def features(text: str, level: int) -> list[str]:
+        words = [f" {word} " if level > 1 else word for word in re.findall(r"\w+", text.lower())]
+        grams = [word[at : at + level] for word in words for at in range(len(word) - level + 1)]
+        return grams if level else words
+
+    training = {lang: prose(1, 150, lang) for lang in SYLLABLES}
+    logs = []
+    for level in range(6):
+        counts = {lang: Counter(features(text, level)) for lang, text in training.items()}
+        logs.append({(f, to): math.log(c[f] / c.total()) for to, c in counts.items() for f in c})
+
+    def word_score(word: str, lang: str) -> float:
+        for level in (0, 5, 4, 3, 2, 1):
+            table, lacking = logs[level], min(logs[level].values()) - math.log(10)
+            if known := [f for f in features(word, level) if any((f, x) in table for x in training)]:
+                return fmean(table.get((feature, lang), lacking) for feature in known)
+        return 0
+
+    texts = [f"{prose(no, no % 4)} {prose(no, 2, 'bb')} Zyq {'да' * (no % 3)}" for no in range(30)]
+    model = train_language_model(frame(LABELLED, zip(training.values(), training)))
+    for text, name, share in zip(texts, *model.predict(texts)):
+        words = features(text, 0)
+        odds = {to: math.exp(fmean(word_score(word, to) for word in words)) for to in training}
+        assert name == max(odds, key=odds.get)
+        assert share == pytest.approx(odds[name] / sum(odds.values()), rel=1e-4)
+
+
 def test_without_labels_nothing_is_determined(frame):
     model = train_language_model(frame(LABELLED, []))
     assert identify_language(frame(LABELLED, []), model).count() == 0
