@@ -1,7 +1,8 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns that they got.
-A stage treats nulls, repeated rows and empty tables as the operator that it calls does.
+Each stage takes what the one before it kept, and reads every text whole, however long. All but the
+last return the columns that they got, also extra ones whose names an operator uses itself. A stage
+treats nulls, ties and repeated rows as the operator that it calls does. An empty table stays empty.
 """
 
 import argparse
@@ -13,10 +14,12 @@ from macropanel.llm.documents import WORD
 from macropanel.llm.language import identify_language, train_language_model
 from macropanel.llm.lines import drop_recurring_lines
 from macropanel.llm.mixing import mix_sources, mixed_documents
-from macropanel.llm.queries import SOURCE_WEIGHTS, packing_plan, read_corpus
+from macropanel.llm.packing import assemble_sequences, pack_tokens
+from macropanel.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_corpus, tokenizer_file
 from macropanel.llm.simhash import drop_near_duplicates
+from macropanel.llm.tokens import token_pieces
 from macropanel.session import build_session
-from macropanel.sources.tables import spread
+from macropanel.sources.tables import spread, table_path
 from macropanel.storage.scratch import staged
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -55,8 +58,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
-    return packing_plan(docs)
+    """Place every piece of every row in a training sequence, with its token ``ids``.
+
+    Rows that share an id, as the repeats of a mix do, are numbered by ``copy``. Other columns go.
+    """
+    options = {"by_word": True, "with_document": True}
+    pieces = token_pieces(spread(docs), tokenizer_file(), SEQUENCE_TOKENS, **options)
+    return pack_tokens(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -77,13 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run the pipeline from the command line."""
-    parser = argparse.ArgumentParser(description="Plan training sequences from raw documents.")
+    """Run the pipeline and write its ``sequences``, and the ``pieces`` that say what lies where."""
+    parser = argparse.ArgumentParser(description="Build training sequences from raw documents.")
     parser.add_argument("input", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for sequences.parquet and pieces.parquet")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    run(spark, options.input).write.parquet(options.output)
+    pieces = run(spark, options.input)
+    pieces.drop("ids").write.parquet(table_path(options.output, "pieces"))
+    assemble_sequences(pieces).write.parquet(table_path(options.output, "sequences"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

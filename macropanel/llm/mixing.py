@@ -61,7 +61,8 @@ def mix_sources(
 
     A null source is a source. A null or blank text has size 0 and is never taken, a long one spans
     many blocks, and each repeated row counts. Other columns are ignored. Equal input and ``seed``
-    give an equal mix under any partitioning. No text is shuffled.
+    give an equal mix under any partitioning. An empty table gives an empty mix. No text is
+    shuffled.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = staged(docs.select(document_key(), "source", size.alias("size")))

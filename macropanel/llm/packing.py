@@ -6,6 +6,7 @@ alone. The real pieces then take the planned places, and small pieces go best-fi
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import cuts_passed, let, long_array
 from macropanel.llm.configurations import plan_bins
 from macropanel.operators.arrays import blocks_by
-from macropanel.operators.ranking import number_rows
+from macropanel.operators.ranking import number_rows, number_within
 from macropanel.storage.scratch import staged
 
 
@@ -25,13 +26,14 @@ def pack_pieces(
     large_share: float = 0.25,
     groups: int = 256,
     task_pieces: int = 20_000,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing such columns.
 
     A piece is large if it is longer than ``large_share`` of the capacity. Offsets run from 0
     without gaps; sequence ids may skip numbers. A null length counts as 0, and a length outside 0
-    to ``capacity`` is an error. Equal lengths are ordered by a hash of the row, so reruns agree,
-    and each repeated row gets its own place.
+    to ``capacity`` is an error. Equal lengths are ordered by a hash of the columns ``ties``, or of
+    all, so reruns agree. Each repeated row gets its own place, and an empty table stays empty.
 
     At most ``capacity + 1`` counts are collected. For the best-fit step, planned sequences and
     ranked small pieces are dealt in turn to tasks of about ``task_pieces`` pieces, so that each
@@ -46,8 +48,9 @@ def pack_pieces(
     large = {size: count for size, count in histogram.items() if size > large_share * capacity}
     sequence, planned = _planned_sequence(F.col("position") - 1, large, capacity, groups)
     tasks = sum(histogram.values()) // task_pieces + 1
+    identity = F.struct(*(F.col("row")[name] for name in ties)) if ties else F.col("row")
     placed = (
-        number_rows(rows, [F.desc("length"), F.xxhash64(F.to_json("row"))])
+        number_rows(rows, [F.desc("length"), F.xxhash64(F.to_json(identity))])
         .withColumns({"sequence_id": sequence, "offset": F.lit(None).cast("bigint")})
         .withColumn("task", F.coalesce("sequence_id", "position") % tasks)
     )
@@ -65,6 +68,20 @@ def pack_pieces(
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def pack_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack ``token_pieces`` that have their ``document``, keeping their ``ids``.
+
+    Documents that share an id, equal or not, are told apart by ``copy``, from 0 and longest first.
+    The ids are stored once and joined back when all places are known, so they are shuffled once.
+    """
+    marked = pieces.withColumn("row_no", F.monotonically_increasing_id())
+    stored = staged(marked, compression="zstd")
+    numbered = number_within(stored.drop("ids"), ["doc_id", "piece"], [F.desc("document")], "copy")
+    numbered = numbered.withColumn("copy", F.col("copy") - 1).drop("document")
+    placed = staged(pack_pieces(numbered, capacity, ties=["doc_id", "copy", "piece"]))
+    return placed.join(stored.select("row_no", "ids").hint("merge"), "row_no").drop("row_no")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into ``(sequence_id, ids, doc_ids, offsets)``, as a trainer reads them."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -31,6 +31,9 @@ from macropanel.storage.scratch import scratch_folder, staged
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# No value in a table can be longer, so no record written from one is too large to read back.
+LARGEST_VALUE_BYTES = 2**31
+
 # Repeated over the sources in sorted order.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -40,6 +43,11 @@ def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(input_dir, name))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The standard tokenizer, by default in the folder of the variable ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id among its near duplicates."""
     docs = spread(read_corpus(spark, input_dir))
@@ -66,17 +74,9 @@ def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(read_corpus(spark, input_dir), tokenizer_dir)
-
-
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise and pack documents, keeping a checksum of each piece's ids.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(spread(docs), file, SEQUENCE_TOKENS, by_word=True)
+    """Place every piece of every document in a training sequence, with a checksum of its ids."""
+    docs = spread(read_corpus(spark, input_dir))
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS, by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -129,7 +129,7 @@ def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = Non
     scratch = scratch_folder(spark, "archives")
     write_archives(spread(read_corpus(spark, input_dir, "pages")), folder or scratch)
     SharedPath(spark, scratch).remove_at_exit()
-    records, gaps = read_archives(spark, folder or scratch)
+    records, gaps = read_archives(spark, folder or scratch, max_member_bytes=LARGEST_VALUE_BYTES)
     if gap := gaps.first():
         raise OSError(f"an archive was damaged in writing: {gap}")
     fields = F.col("fields")

@@ -58,11 +58,11 @@ def read_archives(
     """Read the archives in a folder or matching a pattern, gzip-compressed or not.
 
     A record must have a version line, a well-formed header with the mandatory fields, its stated
-    length and its stated block digest. ``max_member_bytes`` bounds the block of each record; a gzip
-    member of many records is streamed by one task, whatever its size. Every byte belongs to exactly
-    one valid member or one gap, whose ``reason`` is the check that its first member failed. Field
-    names are lower-cased. Repeated records are all returned, and an empty archive or folder gives
-    no rows.
+    length and its stated block digest. ``max_member_bytes`` bounds each record's header and its
+    block; a gzip member of many records is streamed by one task, whatever its size. Every byte
+    belongs to exactly one valid member or one gap, whose ``reason`` is the check that its first
+    member failed. Field names are lower-cased. Repeated records are all returned, and an empty
+    archive or folder gives no rows.
 
     A gzip member of one record must pass the gzip checksum. A damaged member of several is a gap
     too, but the valid records that can be inflated from it are returned, with its offset. If it is

@@ -28,7 +28,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and no link is missed. Equal
     fingerprints are merged before the search, so copies cost nothing there. A null or blank text
     has fingerprint zero, which links like any other; long texts count in full. Repeated rows each
-    get a row. A null id names a component only if it has no other. Other columns are ignored.
+    get a row. A null id names a component only if it has no other. Other columns are ignored, and
+    an empty table gives no rows.
     """
     prints = staged(fingerprints(docs, shingle_words))
     classes = _classes(prints, max_distance)

@@ -23,7 +23,7 @@ _PART_SHINGLES = 4096
 def with_sketch(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = 5) -> DataFrame:
     """Add the ``sketch`` of ``text`` and its estimate ``n_shingles``, replacing such columns.
 
-    Every row stays, repeated or not, and no other column is looked at.
+    Every row stays, repeated or not, and no other column is looked at. An empty table stays empty.
     """
     sketched = docs.withColumn("sketch", sketch(F.col("text"), k, shingle_words))
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))

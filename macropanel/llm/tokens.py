@@ -10,15 +10,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from macropanel.llm.documents import broadcast, doc_id, encoded_texts_of, text_slices
 
 # Ids are stored as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
 
-# Words whose ids a worker remembers.
-_REMEMBERED_WORDS = 1_000_000
+# The memory that a worker spends on remembered words, and what each takes beside text and ids.
+MEMO_BYTES = 2**27
+_ENTRY_BYTES = 120
 
 # Text that is encoded at a time. The more there is, the fewer of its words are distinct.
 _SLICE_BYTES = 2**23
@@ -30,6 +33,7 @@ _PIECES = pa.schema(
         "start": pa.int64(),
         "length": pa.int64(),
         "ids": pa.binary(),
+        "document": pa.struct({"length": pa.int64(), "digest": pa.int64()}),
     }
 )
 
@@ -40,7 +44,12 @@ _SPECIAL = " "
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int = 0,
+    by_word: bool = False,
+    with_document: bool = False,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each text's ids and ``end_id``, cut at ``capacity``.
 
@@ -48,6 +57,8 @@ def token_pieces(
     id stays null, and other columns are ignored. ``tokenizer_file`` is read once, where the job is
     started. ``by_word`` encodes each distinct word once, which is several times faster; it gives
     the same ids only if the tokenizer drops white space and splits punctuation from letters.
+    ``with_document`` adds the ``length`` and ``digest`` of all the ids of each piece's ``document``.
+    Texts of any length are encoded whole, and an empty table gives no rows.
     """
     # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
     shared = broadcast(docs, Encoder(Path(tokenizer_file).read_bytes()))
@@ -59,26 +70,28 @@ def token_pieces(
             encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
             for doc, body in zip(batch["doc_id"].to_pylist(), encoded):
                 ids = body + end
+                whole = len(ids) // ID_BYTES, xxh64_intdigest(ids) - 2**63
                 for no, start in enumerate(range(0, len(ids), width)):
                     piece = ids[start : start + width]
-                    pieces.append((doc, no, no * capacity, len(piece) // ID_BYTES, piece))
+                    pieces.append((doc, no, no * capacity, len(piece) // ID_BYTES, piece, whole))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.select(doc_id(), "text").mapInArrow(cut, schema)
+    pieces = docs.select(doc_id(), "text").mapInArrow(cut, from_arrow_schema(_PIECES))
+    return pieces if with_document else pieces.drop("document")
 
 
 class Encoder(dict):
     """A tokenizer from UTF-8 text to packed ids, and a memo of the words that it has seen."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, memo_bytes: int = MEMO_BYTES):
+        self._memo_bytes = self._room = memo_bytes
         self._definition, self._tokenizer = definition, Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge, self._letters = self._tokenizer.model.tokenize, _Letters(self._tokenizer)
 
     def __reduce__(self) -> tuple:
-        return Encoder, (self._definition,)
+        return Encoder, (self._definition, self._memo_bytes)
 
     def whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -96,8 +109,8 @@ class Encoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self._word(word.strip())
         # Frequent words turn up early, so a full memo just stops growing.
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
+        if (size := len(word) + len(ids) + _ENTRY_BYTES) <= self._room:
+            self[word], self._room = ids, self._room - size
         return ids
 
     def _word(self, word: bytes) -> bytes:

@@ -19,7 +19,6 @@ _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _BLANK_LINE = b"\r\n\r\n"
 
 _CHUNK_BYTES = 2**13
-_HEADER_BYTES = 2**20
 
 # By chance, the first bytes of a member can complete the last record of a cut stream before it.
 _OVERRUN_BYTES = 16
@@ -220,7 +219,7 @@ def _inflate(
 def _read_record(stream: BinaryIO | _Inflated, max_bytes: int) -> Record:
     if not _VERSION_LINE.fullmatch(stream.read(len(b"WARC/1.1\r\n"))):
         raise Damage("no_version_line")
-    fields = _read_fields(stream)
+    fields = _read_fields(stream, max_bytes)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("bad_length")
     if (length := int(fields["content-length"])) > max_bytes:
@@ -233,8 +232,8 @@ def _read_record(stream: BinaryIO | _Inflated, max_bytes: int) -> Record:
     return Record(fields, block)
 
 
-def _read_fields(stream: BinaryIO | _Inflated) -> dict[str, str]:
-    fields, name, room = {}, None, _HEADER_BYTES
+def _read_fields(stream: BinaryIO | _Inflated, room: int) -> dict[str, str]:
+    fields, name = {}, None
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
         text = line.decode(errors="replace")

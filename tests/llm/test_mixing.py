@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from macropanel.llm.documents import document_key
 from macropanel.llm.mixing import (
     capped_shares,
     mix_sources,
@@ -96,6 +98,23 @@ def test_blocks_and_documents_hold_the_same_words_under_any_partitioning(frame):
     assert dict(taken) == Counter(int(word.split(":")[0]) for word in words.elements())
 
 
+def test_the_blocks_are_those_of_each_source_laid_end_to_end(frame):
+    rows = [document(no, prose(no, 11 * no), source="ab"[no % 2]) for no in range(16)]
+    docs = frame(DOCUMENTS, rows)
+    shuffled = docs.orderBy(F.xxhash64(document_key(), F.lit(0))).collect()
+    mix = mix_sources(docs, {"a": 3, "b": 1}, block_words=16, shard_blocks=10)
+    found, total = mixed_blocks(docs, mix).collect(), sum(len(words_of(row[1])) for row in rows)
+    for source, share in {"a": 0.75, "b": 0.25}.items():
+        words = [word for row in shuffled if row.source == source for word in words_of(row.text)]
+        blocks = [tuple(words[at : at + 16]) for at in range(0, len(words), 16)]
+        epochs, rest = divmod(round(share * total), len(words))
+        drawn = Counter(tuple(words_of(" ".join(r.texts))) for r in found if r.source == source)
+        drawn.subtract(blocks * epochs)
+        assert set(drawn.values()) <= {0, 1}
+        assert sorted(map(len, +drawn)) == [rest % 16] + [16] * (rest // 16)
+        assert all(any(block[: len(part)] == part for block in blocks) for part in +drawn)
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None)]])
 def test_nothing_to_mix(frame, rows):
     docs = frame(DOCUMENTS, rows)

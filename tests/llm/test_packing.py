@@ -50,6 +50,13 @@ def test_pieces_of_odd_documents_are_those_of_the_whole_text(spark, tmp_path):
     assert count_valid_sequences(packed, 2048) == -(-sum(row[3] for row in expected) // 2048)
 
 
+def test_the_memo_is_bounded_in_bytes_even_by_text_without_spaces():
+    small = Encoder(Path(tokenizer_file()).read_bytes(), memo_bytes=50_000)
+    texts = [("漢字" * 500 + str(no)).encode() for no in range(40)]
+    assert small.by_word(texts) == list(map(small.whole, texts))
+    assert 0 < sum(len(word) + len(ids) for word, ids in small.items()) <= 50_000
+
+
 @pytest.fixture(scope="module")
 def encoder() -> Encoder:
     return Encoder(Path(tokenizer_file()).read_bytes())

@@ -2,9 +2,13 @@
 
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from macropanel.llm.queries import read_corpus, tokenizer_file
 from macropanel.storage.scratch import staged
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -59,4 +63,26 @@ def test_texts_are_shuffled_once(spark, frame, configure, capsys, name):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     output = str(tmp_path / "plan")
     corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, []), output])
-    assert spark.read.parquet(output).isEmpty()
+    assert read_corpus(spark, output, "pieces").isEmpty()
+    assert read_corpus(spark, output, "sequences").isEmpty()
+
+
+def test_the_written_sequences_hold_exactly_the_mixed_texts(spark, tmp_path, monkeypatch):
+    def note_mix(spark, docs, folder):
+        mixed.extend(docs.collect())
+        return corpus_pipeline.pack_sequences(spark, docs, folder)
+
+    mixed, rows = [], [document(no, prose(no, 300 * no), source="abb"[no % 3]) for no in range(1, 9)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[3], ("pack", note_mix)])
+    corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, rows), str(tmp_path)])
+
+    sequences = pq.read_table(tmp_path / "sequences.parquet").to_pylist()
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in sequences}
+    restored = {}
+    for piece in pq.read_table(tmp_path / "pieces.parquet").sort_by("piece").to_pylist():
+        own = ids[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        restored.setdefault((piece["doc_id"], piece["copy"]), []).extend(own)
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    wanted = [(row.doc_id, [*encode(row.text, add_special_tokens=False).ids, 0]) for row in mixed]
+    assert sorted((doc_id, own) for (doc_id, _), own in restored.items()) == sorted(wanted)
+    assert max(copy for _, copy in restored) == 2

@@ -39,6 +39,29 @@ def test_counts_differ_by_one_at_most_and_slots_have_no_gaps(spark, tmp_path, ro
     assert_same_rows(sharded.select("shard", "slot"), slots)
 
 
+def test_each_row_gets_the_shard_and_slot_of_a_recursively_drawn_curve(frame):
+    curve = [(0, 0)]
+    for side in (1, 2, 4, 8):
+        curve = [
+            *((y, x) for x, y in curve),
+            *((x, y + side) for x, y in curve),
+            *((x + side, y + side) for x, y in curve),
+            *((2 * side - 1 - y, side - 1 - x) for x, y in curve),
+        ]
+    random = Random(1)
+    rows = [(no, random.choice("aaaabcdefgh"), random.randrange(50)) for no in range(203)]
+
+    def cell(row: tuple, axis: int) -> int:
+        halves = sum((other[axis] < row[axis]) + (other[axis] <= row[axis]) for other in rows)
+        return 16 * halves // (2 * len(rows))
+
+    ordered = sorted(rows, key=lambda row: (curve.index((cell(row, 1), cell(row, 2))), row[0]))
+    places = [(shard, slot) for shard in range(10) for slot in range(20 + (shard < 3))]
+    sharded = assign_shards(frame("no int, site string, n int", rows), ["site", "n"], 10, ["no"], 4)
+    expected = [(row[0], *place) for row, place in zip(ordered, places)]
+    assert_same_rows(sharded.select("no", "shard", "slot"), expected)
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, frame, tmp_path):
     random = Random(0)
     rows = [(f"site{random.randrange(100):02}", random.lognormvariate(0, 3)) for _ in range(3000)]

@@ -42,6 +42,17 @@ def test_the_round_trip_agrees_with_sql(spark, tmp_path):
         assert_same_rows(archived_pages(spark, folder), connection.sql(ARCHIVED_PAGES).fetchall())
 
 
+def test_a_very_long_url_is_read_back_and_the_index_equals_a_plain_loop(spark, tmp_path):
+    rows = [(no, "é" * 200_000 * (no < 3), prose(no % 3, 5 + 20 * (no % 3))) for no in range(9)]
+    first_with, expected = {}, []
+    for no, _, html in rows:
+        payload = html.encode()
+        first = first_with.setdefault(payload, no) if len(payload) >= 100 else no
+        kind = ("response", None) if first == no else ("revisit", first)
+        expected.append((no, len(payload), sha256(payload).hexdigest(), *kind))
+    assert_same_rows(archived_pages(spark, write_table(tmp_path, "pages", PAGES, rows)), expected)
+
+
 def test_archives_are_plain_gzip_even_with_a_huge_page(spark, frame, tmp_path):
     rows = [(1, "u", "x" * 2**24), (None, None, "y" * 200), (2, "v", "y" * 200)]
     pages = with_clashes(frame(PAGES, rows), "text", "digest", "original")
