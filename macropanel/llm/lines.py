@@ -1,9 +1,10 @@
 """Dropping boilerplate lines that recur across documents, even with changing fields.
 
 Lines are parsed like log messages (He et al., "Drain", 2017): a tree of fixed depth sends a line to
-a leaf by its number of tokens and its leading tokens. Within the leaf, each token is counted at its
-position, and a line's rarest tokens become wildcards (Zhang et al., "FT-tree", 2017). All of this
-is counting by 64-bit keys, so no task ever holds a leaf, however crowded it is.
+a leaf by its number of tokens and its leading tokens. Within the leaf, the lines that hold a rare
+token at one position vote on the other positions, and where no token has a majority their template
+has a wildcard. All of this is counting by 64-bit keys, so no task ever holds a leaf, however
+crowded.
 """
 
 import re
@@ -46,11 +47,12 @@ def drop_recurring_lines(
     the least id, so that copies do not all lose their text.
 
     After its leading tokens a line has up to ``positions`` positions; in a longer line each holds
-    several tokens. Making its rarest positions wildcards gives further templates. Such a template
-    must keep the share ``similarity`` of the line and, beyond the leading tokens, more than it
-    loses. At least ``min_variants`` different lines must have it, and most of those that hold its
-    rarest fixed token, so common words that merely happen to meet are no template. It needs half of
-    ``min_documents`` more documents for each wildcard beyond the second.
+    several tokens. A token at a position gives a further template: itself, and the tokens that
+    are at least as common in the leaf and that most different lines with it share. A line with that
+    token fits if it agrees in the share ``similarity`` of its positions and, beyond the leading
+    tokens, in more than it differs. At least ``min_variants`` different lines must fit, and most of
+    those with the token, so common words that merely happen to meet are no template. A line that
+    differs in more than two positions needs half of ``min_documents`` more documents for each.
 
     A line of fewer than ``min_tokens`` tokens, such as "Read more" or any line in a script without
     spaces, is never generalised. Such lines are often equal by chance, so they go from
@@ -59,8 +61,8 @@ def drop_recurring_lines(
 
     Texts and lines of any length are read whole. A null or empty text stays as it is, a text that
     loses all lines becomes empty, and an empty table gives no rows. Repeated rows count as one
-    document and are treated alike. Rows with a null id are told apart by their texts. Equally rare
-    positions become wildcards together, so the result does not depend on order or partitioning.
+    document and are treated alike. Rows with a null id are told apart by their texts. A tied vote
+    is a wildcard, so the result does not depend on order or partitioning.
     """
     lines = staged(_parse(docs, leading_tokens, min_tokens, positions))
     general = staged(_templates(lines.where("NOT short"), similarity, min_variants))
@@ -82,7 +84,7 @@ def drop_recurring_lines(
 
 
 def _parse(docs: DataFrame, leading_tokens: int, min_tokens: int, positions: int) -> DataFrame:
-    """A row per line, with hashes of its leaf, of itself and of each position that is not masked."""
+    """A row per line, with hashes of its leaf, of itself and of each unmasked position."""
 
     def describe(words: list[bytes]) -> tuple:
         leaf, runs = _hash(b"%d" % len(words), *words[:leading_tokens]), words[leading_tokens:]
@@ -149,17 +151,28 @@ def _templates(lines: DataFrame, similarity: float, min_variants: int) -> DataFr
     counts = held.groupBy("key").agg(F.count("*").alias("holders"))
     common = lookup(held, staged(counts.where(F.col("holders") >= min_variants)), ["key"], "inner")
 
-    # For each key: the keys of its line that are at least as common. They name a template.
-    fixed = Window.partitionBy("line").orderBy(F.desc("holders"))
-    kept, wildcards, width = F.count("*").over(fixed), F.col("wildcards"), F.col("width")
-    candidates = staged(
-        common.withColumn("template", F.bit_xor("key").over(fixed))
-        .withColumns({"kept": kept, "wildcards": F.col("own") - kept})
-        .where(F.col("kept") > F.greatest(wildcards, F.lit(1)))
-        .where(width - wildcards >= similarity * width - 1e-9)
-        .select("line", "template", "wildcards", "holders")
-        .distinct()
+    def fitting(rows: DataFrame, agreeing: Column) -> DataFrame:
+        wildcards, width = F.col("wildcards"), F.col("width")
+        return rows.withColumn("wildcards", F.col("own") - F.size(agreeing)).where(
+            (F.col("own") - wildcards > F.greatest(wildcards, F.lit(1)))
+            & (width - wildcards >= similarity * width - 1e-9)
+        )
+
+    # A line votes only under its few rarest keys: those that leave it enough commoner ones to fit.
+    as_common = F.collect_list("key").over(Window.partitionBy("line").orderBy(F.desc("holders")))
+    anchored = common.withColumn("keys", as_common).withColumnRenamed("key", "anchor")
+    voters = staged(fitting(anchored, F.col("keys")))
+    majorities = (
+        voters.select("anchor", "holders", F.explode("keys").alias("key"))
+        .groupBy("anchor", "holders", "key")
+        .count()
+        .where("2 * count > holders")
+        .groupBy("anchor")
+        .agg(F.collect_list("key").alias("fixed"), F.bit_xor("key").alias("template"))
     )
+    compared = lookup(voters, majorities.where("size(fixed) > 1"), ["anchor"], "inner")
+    members = fitting(compared, F.array_intersect("keys", "fixed"))
+    candidates = staged(members.select("line", "template", "wildcards", "holders").distinct())
     is_template = (F.count("*") >= min_variants) & (2 * F.count("*") > F.min("holders"))
     accepted = candidates.groupBy("template").agg(is_template.alias("accepted")).where("accepted")
     return lookup(candidates, accepted, ["template"], "left_semi").drop("holders")

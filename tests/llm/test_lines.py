@@ -68,10 +68,11 @@ def test_a_rare_template_is_found_beside_a_dominant_one(frame):
     assert cleaned(frame, hot + rare + unrelated, similarity=0.8) == [""] * 65 + unrelated
 
 
-def test_a_crowded_leaf_finds_a_template_that_varies_at_both_ends(frame):
+@pytest.mark.parametrize("others", [300, 20_000])
+def test_a_crowded_leaf_finds_a_template_that_varies_at_both_ends(frame, others):
     # These forum lines are made up for the test.
     rare = [f"Posted by {prose(no, 1)} in the forum {prose(no + 50, 1)}" for no in range(5)]
-    unrelated = [f"Posted by {prose(no, 5)}" for no in range(100, 400)]
+    unrelated = [f"Posted by {prose(no, 5)}" for no in range(100, 100 + others)]
     assert cleaned(frame, rare + unrelated) == [""] * 5 + unrelated
 
 
@@ -103,12 +104,20 @@ def plainly_cleaned(lines: list[str], min_documents: int, keep_first: bool) -> l
         runs = [(len(form), form[:2], at, form[at : at + step]) for at in range(2, len(form), step)]
         keys[form] = [run for run in runs if any(run[-1])], 2 + len(runs)
     holders, members = Counter(key for own, _ in keys.values() for key in own), defaultdict(dict)
-    for form, (own, width) in keys.items():
-        for rarest in own:
-            fixed = frozenset(key for key in own if holders[key] >= holders[rarest])
-            wildcards = len(own) - len(fixed)
-            if len(fixed) > max(wildcards, 1) and 5 * wildcards <= 2 * width:
-                members[fixed][form] = wildcards
+
+    def fits(form: tuple, fixed: set) -> bool:
+        own, width = keys[form]
+        wildcards = len({*own} - fixed)
+        return len(own) - wildcards > max(wildcards, 1) and 5 * wildcards <= 2 * width
+
+    for anchor, count in holders.items():
+        as_common = {key for key in holders if holders[key] >= count >= 3}
+        voters = [form for form in keys if anchor in keys[form][0] and fits(form, as_common)]
+        votes = Counter(key for form in voters for key in keys[form][0] if key in as_common)
+        fixed = frozenset(key for key in votes if 2 * votes[key] > count)
+        for form in voters:
+            if fits(form, fixed):
+                members[fixed][form] = len({*keys[form][0]} - fixed)
     templates = [{form: 0} for form in keys] + [
         variants
         for fixed, variants in members.items()
