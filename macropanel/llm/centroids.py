@@ -103,7 +103,7 @@ def _distance(centroid: Sequence[int]) -> Column:
 
 
 def _column_sums(points: DataFrame, dimensions: int) -> Column:
-    """An array of one plain sum per component: in 64 bits if none can overflow, else in decimals."""
+    """One plain sum per component: in 64 bits if none can overflow, else in decimals."""
     count, least, greatest = points.selectExpr(
         "count(*)", "min(array_min(vector))", "max(array_max(vector))"
     ).first()

@@ -28,12 +28,12 @@ _COLUMNS = ["n_words", "matches", "detections", "licenses", "score"]
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
     """Add ``n_words``, ``matches``, ``detections``, ``licenses`` and ``score``, replacing such.
 
-    ``matches`` has a ``(start, end, rule, kind, label)`` for every place where a rule fits, in order
-    of place; words count from 0 and the end is exclusive. ``detections`` are the matches that no
-    other suppresses. A match suppresses those of lower priority that it overlaps, and those of its
-    own priority that it contains; on the same words the earlier rule wins. A guard, which has no
-    label, only suppresses. ``licenses`` are the distinct labels detected, sorted, and ``score`` is
-    the confidence of the best detection, 0 without any. A rule sees ``reach`` words either way.
+    ``matches`` has a ``(start, end, rule, kind, label)`` for every place where a rule fits, in
+    order of place; words count from 0 and the end is exclusive. ``detections`` are the matches that
+    no other suppresses. A match suppresses those of lower priority that it overlaps, and those of
+    its own priority that it contains; on the same words the earlier rule wins. A guard, which has
+    no label, only suppresses. ``licenses`` are the distinct labels detected, sorted, and ``score``
+    is the confidence of the best detection, 0 without any. A rule sees ``reach`` words either way.
 
     Texts of any length are scanned whole. A null or empty one has no words and no matches. All
     rows and other columns stay, repeated rows too, and nothing is shuffled.

@@ -3,7 +3,8 @@
 Viterbi's algorithm is sequential, and one step at a time is slow in NumPy. So a text is cut into
 segments, which all advance together, each from a guess of the scores with which it is entered.
 Segments whose guess turns out wrong are done again, until none is. The result is that of a single
-pass (Maleki, Musuvathi and Mytkowicz, "Parallelizing dynamic programming through rank convergence").
+pass (Maleki, Musuvathi and Mytkowicz, "Parallelizing dynamic programming through rank
+convergence").
 """
 
 from collections.abc import Iterable
@@ -58,7 +59,7 @@ def _advance(scores: np.ndarray, transitions: np.ndarray, arriving: np.ndarray |
 
 
 def _backward(best: np.ndarray, transitions: np.ndarray, followers: int) -> list[np.ndarray]:
-    """The path ``[time, segment]`` for each of the first ``followers`` tags coming after the lot."""
+    """The path ``[time, segment]`` for each of the first ``followers`` tags after the lot."""
     arrivals, paths = np.ascontiguousarray(transitions.T), []
 
     def trace(scores: np.ndarray, tags: np.ndarray) -> np.ndarray:

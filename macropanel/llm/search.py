@@ -55,8 +55,9 @@ def top_k_search(
     columns are ignored, and an empty table on either side gives no rows.
 
     A query first searches the shard of its greatest bound, and then only those whose bound reaches
-    the k-th score found there. A task meets at most ``shard_rows`` vectors with about ``query_rows``
-    queries. ``work`` adds up an array of the pairs that met in a task and those that were scored.
+    the k-th score found there. A task meets at most ``shard_rows`` vectors with about
+    ``query_rows`` queries. ``work`` adds up an array of the pairs that met in a task and those that
+    were scored.
     """
     asked = staged(_usable(queries, "query_id").distinct())
     candidates = staged(_usable(vectors, "vec_id"))
@@ -185,7 +186,7 @@ def _best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """The terms that both sides have: as doubles if every sum is exact in them, else as integers."""
+    """The terms that both sides have: as doubles if all sums are exact in them, else integers."""
     width = max(min(int(lengths(side).max()) for side in sides), 1)
     matrices, reach = [padded(side, width) for side in sides], float(width)
     for matrix in matrices:

@@ -1,10 +1,10 @@
 """A character-level bidirectional LSTM with a linear-chain CRF on top, in NumPy.
 
 It reads the shapes of characters, not their identities: all lower-case letters are one symbol, as
-are capitals and each of four groups of digits. What it learns therefore holds in any language. Tag 0
-means outside any span. Arrays are laid out as ``[time, direction, feature, window]``, so that one
-step of many windows is one matrix product. Values are squashed by softsign, ``x / (1 + |x|)``, which
-is several times cheaper than tanh on processors without wide vector units.
+are capitals and each of four groups of digits. What it learns therefore holds in any language. Tag
+0 means outside any span. Arrays are laid out as ``[time, direction, feature, window]``, so that one
+step of many windows is one matrix product. Values are squashed by softsign, ``x / (1 + |x|)``,
+which is several times cheaper than tanh on processors without wide vector units.
 """
 
 import string

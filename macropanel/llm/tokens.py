@@ -57,8 +57,8 @@ def token_pieces(
     id stays null, and other columns are ignored. ``tokenizer_file`` is read once, where the job is
     started. ``by_word`` encodes each distinct word once, which is several times faster; it gives
     the same ids only if the tokenizer drops white space and splits punctuation from letters.
-    ``with_document`` adds the ``length`` and ``digest`` of all the ids of each piece's ``document``.
-    Texts of any length are encoded whole, and an empty table gives no rows.
+    ``with_document`` adds the ``length`` and ``digest`` of all the ids of each piece's
+    ``document``. Texts of any length are encoded whole, and an empty table gives no rows.
     """
     # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
     shared = broadcast(docs, Encoder(Path(tokenizer_file).read_bytes()))

@@ -94,7 +94,8 @@ def test_scores_equal_a_plain_backoff_over_strings(frame):
     def word_score(word: str, lang: str) -> float:
         for level in (0, 5, 4, 3, 2, 1):
             table, lacking = logs[level], min(logs[level].values()) - math.log(10)
-            if known := [f for f in features(word, level) if any((f, x) in table for x in training)]:
+            known = [f for f in features(word, level) if any((f, to) in table for to in training)]
+            if known:
                 return fmean(table.get((feature, lang), lacking) for feature in known)
         return 0
 

@@ -117,7 +117,7 @@ def test_crowded_overlapping_statements_equal_a_plain_scan(frame):
     def fragment() -> str:
         return " ".join(example(random.choice(RULES), random).split()[random.choice([0, 0, 1]) :])
 
-    texts = [random.choice([" ", ", ", "\n# "]).join(fragment() for _ in range(12)) for _ in "x" * 50]
+    texts = [gap.join(fragment() for _ in range(12)) for gap in [" ", ", ", "\n# "] * 17]
     for row in scanned(frame, texts):
         matches, detections = plain_scan(row.text)
         assert [match[:3] for match in row.matches] == matches

@@ -72,7 +72,8 @@ def test_the_written_sequences_hold_exactly_the_mixed_texts(spark, tmp_path, mon
         mixed.extend(docs.collect())
         return corpus_pipeline.pack_sequences(spark, docs, folder)
 
-    mixed, rows = [], [document(no, prose(no, 300 * no), source="abb"[no % 3]) for no in range(1, 9)]
+    mixed = []
+    rows = [document(no, prose(no, 300 * no), source="abb"[no % 3]) for no in range(1, 9)]
     monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[3], ("pack", note_mix)])
     corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, rows), str(tmp_path)])
 
