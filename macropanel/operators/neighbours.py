@@ -1,18 +1,23 @@
 """Nearest neighbours among unit profiles of the same group, by dot product.
 
 Every group, whatever its size, is cut into cells around pivots drawn from it. Their number grows
-with the square root of the group, which balances routing against searching. A profile searches the
-cells whose border is close compared with the distance within which its neighbours must lie. A large
-cell is tiled, never truncated. Tasks return each profile's best matches, never all pairs.
+with the square root of the group, which balances routing against searching. A profile first looks
+among the others of its home cell, which tells within what distance its neighbours must lie. It then
+searches the cells whose border is close compared with that distance. A large cell is tiled, never
+truncated. Tasks return each profile's best matches, never all pairs.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from macropanel.operators.arrays import blocks_by, densify, to_lists
+from macropanel.operators.arrays import blocks_by, densify, flatten, lengths, to_lists
 from macropanel.operators.lookups import lookup
 from macropanel.operators.ranking import top_per_group
 from macropanel.storage.scratch import staged
@@ -20,17 +25,26 @@ from macropanel.storage.scratch import staged
 _ID = ["owner", "name"]
 _PROFILE = ["group", *_ID, "months", "weights"]
 _TILE = ["group", "cell", "query_shard", "member_shard"]
-_MATCHES = """group string, owner string, name string, other_owner string, other_name string,
-    similarity double"""
-_ROUTES = """group string, owner string, name string, months array<int>, weights array<double>,
-    home int, visits array<int>"""
+_MATCH = "other_owner string, other_name string, similarity double"
+_NAMED = "group string, owner string, name string"
+_HOMED = f"{_NAMED}, months array<int>, weights array<double>, home int"
+
+# Profiles at least this similar are the same but for rounding.
+_IDENTICAL = 1 - 1e-12
 
 # A group of n profiles gets about the square root of n over this many cells.
 _CELL_FACTOR = 4
 
+# Most neighbours outside the home cell lie behind its nearest borders. ``reach`` spares so many.
+_NEAREST_BORDERS = 3
+
 
 def nearest_profiles(
-    profiles: DataFrame, count: int, cell_size: int = 2048, reach: float = 0.5
+    profiles: DataFrame,
+    count: int,
+    cell_size: int = 2048,
+    reach: float = 0.5,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """For each profile, the ``count`` most similar ones of its group that have another owner.
 
@@ -39,15 +53,33 @@ def nearest_profiles(
 
     With ``reach=1`` every cell that could hold a neighbour is searched and the result is exact.
     Neighbours rarely lie straight across a border, so the default finds nearly all for far less.
-    A task compares at most about ``cell_size`` profiles with as many others.
+    A task compares at most about ``cell_size`` profiles with as many others at a time. ``compared``
+    counts all such pairs, including those with pivots.
     """
-    matches = _search_cells(staged(_route(profiles, count, cell_size, reach)), count, cell_size)
+
+    def tally(left: pa.Table, right: pa.Table) -> None:
+        if compared is not None:
+            compared.add(len(left) * len(right))
+
+    def look_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for mates in _cell_mates(batches, cell_size):
+            tally(mates, mates)
+            yield from _narrow_routes(mates, count).to_batches()
+
+    # Rebalancing keeps a cell together unless it is too large for one task.
+    by_cell = _route(profiles, count, cell_size, reach, tally).hint("rebalance", "group", "home")
+    schema = f"{_HOMED}, visits array<int>, needed boolean, copies array<struct<{_MATCH}>>"
+    routes = staged(by_cell.sortWithinPartitions("group", "home").mapInArrow(look_at_home, schema))
+    settled = routes.select("group", *_ID, F.inline("copies"))
+    matches = _search_cells(routes, count, cell_size, tally).union(settled)
     order = [F.desc("similarity"), "other_owner", "other_name"]
     return top_per_group(matches, ["group", *_ID], order, count)
 
 
-def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> DataFrame:
-    """Give every profile its ``home`` cell and the cells that it ``visits``."""
+def _route(
+    profiles: DataFrame, count: int, cell_size: int, reach: float, tally: Callable
+) -> DataFrame:
+    """Give every profile its ``home``, and ``cells`` with the ``radii`` at which they matter."""
     draw = F.xxhash64("owner") / 2.0**64 + 0.5
     share = F.sqrt(F.count("*")) / _CELL_FACTOR / F.count_distinct("owner")
     sizes = profiles.groupBy("group").agg(
@@ -62,35 +94,35 @@ def _route(profiles: DataFrame, count: int, cell_size: int, reach: float) -> Dat
     shards = sized.select(*_PROFILE, _own_shard("shards").alias("shard"))
 
     def route(shard: pa.Table, pivots: pa.Table) -> pa.Table:
+        tally(shard, pivots)
         return _route_shard(shard.select(_PROFILE), pivots.sort_by("owner"), count, reach)
 
-    return _cogroup(shards, pivots, ["group", "shard"]).applyInArrow(route, _ROUTES)
+    schema = f"{_HOMED}, cells array<int>, radii array<double>"
+    return _cogroup(shards, pivots, ["group", "shard"]).applyInArrow(route, schema)
 
 
-def _search_cells(routes: DataFrame, count: int, cell_size: int) -> DataFrame:
-    # Identical profiles are interchangeable: this many of them fill any other owner's list.
-    shape = F.struct(F.xxhash64("months", "weights"), F.xxhash64("weights", "months"))
-    copies = routes.withColumn("shape", shape)
-    per_owner = top_per_group(copies, ["group", "shape", "owner"], ["name"], count)
-    needed = top_per_group(per_owner, ["group", "shape"], _ID, 2 * count)
-    members = staged(needed.select(*_PROFILE, F.col("home").alias("cell")))
+def _search_cells(routes: DataFrame, count: int, cell_size: int, tally: Callable) -> DataFrame:
+    members = routes.where("needed").select(*_PROFILE, F.col("home").alias("cell"))
     queries = routes.select(*_PROFILE, F.explode("visits").alias("cell"))
 
-    def shard_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("group", "cell").agg(F.ceil(F.count("*") / cell_size).alias(name))
-
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+        tally(queries, members)
         return _best_matches(queries, members, count)
 
-    cell = ["group", "cell"]
-    grid = staged(shard_counts(queries, "rows").join(shard_counts(members, "columns"), cell))
+    cell, asks = ["group", "cell"], F.col("asks")
+    both = queries.withColumn("asks", F.lit(True)).union(members.withColumn("asks", F.lit(False)))
+    shard_counts = both.groupBy(*cell).agg(
+        F.ceil(F.count_if(asks) / cell_size).alias("rows"),
+        F.ceil(F.count_if(~asks) / cell_size).alias("columns"),
+    )
+    grid = staged(shard_counts.where("rows > 0 AND columns > 0"))
     query_tiles = queries.join(grid, cell).select(
         "*", _own_shard("rows").alias("query_shard"), _every_shard("columns").alias("member_shard")
     )
     member_tiles = members.join(grid, cell).select(
         "*", _every_shard("rows").alias("query_shard"), _own_shard("columns").alias("member_shard")
     )
-    return _cogroup(query_tiles, member_tiles, _TILE).applyInArrow(search, _MATCHES)
+    return _cogroup(query_tiles, member_tiles, _TILE).applyInArrow(search, f"{_NAMED}, {_MATCH}")
 
 
 def _own_shard(shards: str) -> Column:
@@ -124,10 +156,59 @@ def _route_shard(shard: pa.Table, pivots: pa.Table, count: int, reach: float) ->
     to_pivots = np.sort(np.where(eligible, _distance(similarity), np.inf), axis=1)
     radius = to_pivots[:, count - 1 : count] if len(pivots) >= count else np.inf
     to_border = lead / np.maximum(_distance(centres[home] @ centres.T), 1e-6)
-    visits = (to_border <= reach * radius) | (_distance(similarity) <= radius)
-    cells = np.nonzero(visits)[1].astype(np.int32)
-    return shard.append_column("home", pa.array(home, pa.int32())).append_column(
-        "visits", to_lists(cells, visits.sum(axis=1))
+    is_adjacent = to_border.argsort(axis=1).argsort(axis=1) <= _NEAREST_BORDERS
+    radii = np.minimum(np.where(is_adjacent, to_border, to_border / reach), _distance(similarity))
+    wanted = radii <= radius
+    cells, sizes = np.nonzero(wanted)[1].astype(np.int32), wanted.sum(axis=1)
+    return (
+        shard.append_column("home", pa.array(home, pa.int32()))
+        .append_column("cells", to_lists(cells, sizes))
+        .append_column("radii", to_lists(radii[wanted], sizes))
+    )
+
+
+def _cell_mates(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Runs of at most ``size`` profiles with the same home."""
+    for batch in batches:
+        start = 0
+        for _, run in groupby(zip(batch["group"].to_pylist(), batch["home"].to_pylist())):
+            end = start + sum(1 for _ in run)
+            for first in range(start, end, size):
+                yield pa.table(batch[first : min(first + size, end)])
+            start = end
+
+
+def _narrow_routes(mates: pa.Table, count: int) -> pa.Table:
+    """The cells that each profile still ``visits``, and whether others have ``needed`` it.
+
+    A profile that finds enough identical ``copies`` among its mates has its result and visits none.
+    """
+    similarity, eligible, _ = _compare(mates, mates)
+    same = similarity >= _IDENTICAL
+    # Identical profiles are interchangeable: this many of them fill any other owner's list.
+    earlier = np.tril(same, -1)
+    needed = (earlier & ~eligible).sum(axis=1) < count
+    needed &= (earlier & needed).sum(axis=1) < 2 * count
+
+    copies = same & eligible
+    is_settled = copies.sum(axis=1) >= count
+    rows, columns = np.nonzero(copies & (copies.cumsum(axis=1) <= count) & is_settled[:, None])
+    others = mates.select(_ID).take(columns).rename_columns(["other_owner", "other_name"])
+    found = others.append_column("similarity", pa.array(similarity[rows, columns]))
+    matches = pa.StructArray.from_arrays([x.combine_chunks() for x in found], found.column_names)
+
+    distances = np.where(eligible, _distance(similarity), np.inf)
+    radius = np.full(len(mates), np.inf)
+    if len(mates) > count:
+        radius = np.partition(distances, count - 1, axis=1)[:, count - 1]
+    holder = np.repeat(np.arange(len(mates)), lengths(mates["cells"]))
+    kept = (flatten(mates["radii"]) <= radius[holder]) & ~is_settled[holder]
+    sizes = np.bincount(holder[kept], minlength=len(mates))
+    return (
+        mates.drop_columns(["cells", "radii"])
+        .append_column("visits", to_lists(flatten(mates["cells"])[kept], sizes))
+        .append_column("needed", pa.array(needed))
+        .append_column("copies", to_lists(matches, count * is_settled))
     )
 
 
