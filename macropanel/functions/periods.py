@@ -97,7 +97,7 @@ def year_span(label: Column) -> Column:
 
 
 def month_span(label: Column) -> Column:
-    """Like ``year_span``, as ``2020-07`` for a label that begins with year and month in any form."""
+    """Like ``year_span``, as ``2020-07`` for a label that begins with a year and a month."""
     month = F.regexp_extract(label, rf"\A[0-9]{{4}}[^0-9]+({_MONTH})(?![0-9])", 1)
     return F.concat_ws("-", year_span(label), F.lpad(F.nullif(month, F.lit("")), 2, "0"))
 

@@ -27,7 +27,7 @@ _SHARES = 256
 
 
 def two_way_slopes(observations: DataFrame, min_variation: float = 1e-6) -> DataFrame:
-    """``(group, observations, units, slope, std_error)`` of ``y`` on ``x``, for each text ``group``.
+    """``(group, observations, units, slope, std_error)`` of ``y`` on ``x``, by text ``group``.
 
     ``observations`` has one row per group, ``unit`` and whole-number ``time``, with finite values.
     The error is clustered by unit, without a correction for small samples. Slope and error are null

@@ -27,8 +27,8 @@ def local_commodity_prices(spark: SparkSession, input_dir: str, base_year: int =
     """Convert dollar commodity prices into each location's currency and deflate them.
 
     A dollar price is the mean over the price boards, each counting once. ``real_price`` is in the
-    consumer prices of ``base_year``; it is null without all twelve of them and that of its own month.
-    No other month stands in for a missing rate or price.
+    consumer prices of ``base_year``; it is null without all twelve of them and that of its own
+    month. No other month stands in for a missing rate or price.
     """
     boards = label_means(read_item_prices(spark, input_dir), ["path", "period"], "item")
     dollars = staged(boards.groupBy("item", "period").agg(F.avg("value").alias("dollar_price")))
@@ -44,8 +44,9 @@ def local_commodity_prices(spark: SparkSession, input_dir: str, base_year: int =
 def conversion_rates(readings: DataFrame, base_year: int) -> DataFrame:
     """``(location, period, rate, rate_origin, level, base)`` for each month that has a rate.
 
-    ``readings`` has each month's ``reported`` rate, ``quoted`` rate and price ``level``. Quotes serve
-    only a location that reports no rate at all, so that no series jumps between the two sources.
+    ``readings`` has each month's ``reported`` rate, ``quoted`` rate and price ``level``. Quotes
+    serve only a location that reports no rate at all, so that no series jumps between the two
+    sources.
     """
     location = Window.partitionBy("location")
     reports = F.count("reported").over(location) > 0

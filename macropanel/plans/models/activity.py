@@ -43,7 +43,8 @@ def mixed_frequency_activity_index(
 
     A location's signal with fewer than ``min_readings`` readings, or without any spread, does not
     tell what is usual for it. It is reported and left out. A reading whose robust score exceeds
-    ``max_score`` counts with that score, so that a slipped decimal point is just one strong reading.
+    ``max_score`` counts with that score, so that a slipped decimal point is just one strong
+    reading.
     """
     store, enough = Store(spark, output_dir), F.col("readings") >= max(min_readings, 2)
     signals = staged(read_signals(spark, input_dir, max_score))

@@ -27,9 +27,9 @@ def country_panel_regression(
 ) -> DataFrame:
     """Estimate how strongly each short-term indicator's growth moves with industrial output's.
 
-    Growth is over twelve months, in percent. What a location always has and what all locations share
-    in a month are taken out first. Growth outside ``plausible_growth`` is put down to a slipped
-    decimal point and ignored. Subjects observed in fewer than ``min_locations`` get no row.
+    Growth is over twelve months, in percent. What a location always has and what all locations
+    share in a month are taken out first. Growth outside ``plausible_growth`` is put down to a
+    slipped decimal point and ignored. Subjects observed in fewer than ``min_locations`` get no row.
     """
     facts = levels(read_table(spark, input_dir, "indicator_facts"))
     series = monthly_means(facts.where(F.col("source_file").isin(*SHORT_TERM_FILES)), _SERIES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
-from macropanel.functions.periods import month_span
+from macropanel.functions.periods import month_number, month_span, parse_month
 from macropanel.operators.lookups import keep_members, lookup
 from macropanel.operators.ranking import number_within
 from macropanel.operators.upsert import keep_last, stack
@@ -131,6 +131,26 @@ def update_history(
     return history.read()
 
 
+def price_history_months(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_month: str = "2021-01",
+    last_month: str = "2021-12",
+    refresh: bool = True,
+) -> DataFrame:
+    """Return a range of months of the merged history, without opening the files of any other.
+
+    Without ``refresh`` the history already published in ``output_dir`` is used as it is.
+    """
+    store, months = Store(spark, output_dir), [month_number(first_month), month_number(last_month)]
+    if refresh:
+        update_history(store, input_dir, REQUIRED_HEADERS)
+    rows = history_table(store).read_spans(first_month, last_month)
+    month = parse_month(month_span(F.col("period")))
+    return rows.where(month.between(*months)).select(*KEYS, *FIELDS)
+
+
 def history_cells(history: DataFrame) -> DataFrame:
     """``(instrument, period, header, text, page_id)`` for every text of a history but its dates."""
     headers = [header for header, name in PAGE_COLUMNS.items() if name in FIELDS]

@@ -141,9 +141,9 @@ def refresh_sources(
 ) -> DataFrame:
     """Do one run and publish its report, ``(run_no, job, status, result_run, row_count, error)``.
 
-    A job has ``failed`` if an input is unreadable or it raises, and is ``blocked`` if the job before
-    it did not finish. It is ``unchanged``, and not run, if its inputs hold the same rows as when it
-    last published, in whatever files. Unless it is ``published``, its earlier result stays.
+    A job has ``failed`` if an input is unreadable or it raises, and is ``blocked`` if the job
+    before it did not finish. It is ``unchanged``, and not run, if its inputs hold the same rows as
+    when it last published, in whatever files. Unless it is ``published``, its earlier result stays.
     ``result_run`` and ``row_count`` describe what readers get now, and are null if that is nothing.
     """
     if not jobs or set(jobs) - set(SOURCE_JOBS):
@@ -204,7 +204,7 @@ class _Run:
             _note(record, status=PUBLISHED, error=None, basis=basis, result_run=self.number)
 
     def _inspect(self, name: str) -> dict:
-        """The checksum of a table's ``rows``, or an ``error``. Untouched files are not read again."""
+        """The checksum of a table's ``rows``, or an ``error``. Untouched files are not read."""
         spark, record = self.store.spark, self.store.table(f"refresh/inputs/{name}")
         try:
             files = file_checksum(spark, self.input_dir, name)

@@ -11,11 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long tables repeat their keys and compress about fiftyfold, so small files hold much work.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streaming state never expires, because revisions may be of any age, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same plan fragments. One class loader and a larger cache compile each once.

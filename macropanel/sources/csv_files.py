@@ -50,7 +50,8 @@ class CsvFiles:
     """Files as ``list_files`` gives them. One that changes while it is being read is an error.
 
     ``headers`` has a row for each file that is not blank, with its first record as ``header``.
-    ``range_bytes`` changes no result. A task holds one range, and the record that reaches out of it.
+    ``range_bytes`` changes no result. A task holds one range, and the record that reaches out of
+    it.
     """
 
     def __init__(
@@ -66,11 +67,12 @@ class CsvFiles:
         self.headers = staged(found.withColumn("header", split_fields(_decoded("header"))))
 
     def records(self, **of_header: Column) -> DataFrame:
-        """A row per record after the header: ``path``, ``modified_at`` and the still quoted ``fields``.
+        """``path``, ``modified_at`` and the still quoted ``fields`` of each record after a header.
 
         ``of_header`` names further columns, which are computed once per file from its ``header``. A
         record has a ``problem`` and ``rejected_text`` if it is not as wide as the header or longer
-        than ``max_record_bytes``, as an unclosed quote can make it. Of the latter the start is kept.
+        than ``max_record_bytes``, as an unclosed quote can make it. Of the latter the start is
+        kept.
         """
         described = self.headers.withColumns({"width": F.size("header"), **of_header})
         pieces = self._pieces().join(described.select("path", "width", *of_header), "path")

@@ -21,7 +21,8 @@ def row_checksum(rows: DataFrame) -> str:
 
 def file_checksum(spark: SparkSession, input_dir: str, name: str) -> str | None:
     """A checksum of the names, sizes and times of an input table's files. None is opened."""
-    places = (f"{input_dir}/{name}.{kind}" for kind in ("parquet", "csv", "parquet.ledger/versions"))
+    endings = "parquet", "csv", "parquet.ledger/versions"
+    places = (f"{input_dir}/{name}.{ending}" for ending in endings)
     found = [place for place in places if SharedPath(spark, place).exists()]
     files = spark.read.load(found, "binaryFile", recursiveFileLookup=True)
     return files.agg(checksum_of(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -86,7 +86,8 @@ def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 def _entries(system: FileSystem, base: str, parent: str) -> pa.Table:
     endings = {FileType.File: "", FileType.Directory: "/"}
-    listed = system.get_file_info(FileSelector(f"{base}/{parent}".rstrip("/"), allow_not_found=True))
+    folder = FileSelector(f"{base}/{parent}".rstrip("/"), allow_not_found=True)
+    listed = system.get_file_info(folder)
     shown = [entry for entry in listed if entry.type in endings and entry.base_name[0] not in "._"]
     paths = [parent + entry.base_name + endings[entry.type] for entry in shown]
     times = [(entry.mtime_ns or 0) // 1000 for entry in shown]

@@ -71,7 +71,8 @@ class LandedTable:
             replaced = sorted(counts.keys() - {None})
             for earlier in replaced:
                 live[earlier]["replaced"] += counts[earlier]
-            live = {name: state for name, state in live.items() if state["replaced"] < state["files"]}
+                if live[earlier]["replaced"] == live[earlier]["files"]:
+                    del live[earlier]
             entries = compared.select(
                 *("path", "size", "modified_at", "digest"),
                 F.when(F.col("changed"), landing).otherwise(F.col("old_landing")).alias("landing"),
@@ -178,7 +179,7 @@ def _touched(files: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _compared(touched: DataFrame, read: Step | None) -> DataFrame:
-    """Add ``digest`` and ``changed``. Contents are kept, so that what is decoded has that digest."""
+    """Add ``digest`` and ``changed``. Contents are kept, so what is decoded has that digest."""
     if read is None:
         return touched.selectExpr("*", "string(NULL) AS digest", "true AS changed")
     return staged(

@@ -19,8 +19,8 @@ from macropanel.storage.scratch import staged
 def read_lists(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """``(entry, problem, rejected_text)`` for each id, the first of ``columns``, and each bad line.
 
-    A line is ``malformed`` unless it is one JSON object with a fitting value for every column. Equal
-    lines count once, and an id that lines disagree about is a ``repeated_id``.
+    A line is ``malformed`` unless it is one JSON object with a fitting value for every column.
+    Equal lines count once, and an id that lines disagree about is a ``repeated_id``.
     """
     lists = [folder] if SharedPath(spark, folder).exists() else []
     line = F.regexp_replace(F.make_valid_utf8("value"), "\\A\N{BYTE ORDER MARK}", "")

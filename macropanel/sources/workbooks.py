@@ -64,8 +64,8 @@ def decode_cells(
     join them to their headers. An unreadable file gives one row with only a ``problem``.
 
     Only a whole file counts, so the cells are stored and those of files with a damaged sheet are
-    then left out. ``refine`` may filter and convert rows before they are stored, one by one; it must
-    keep ``path``, ``problem`` and the rows that have one.
+    then left out. ``refine`` may filter and convert rows before they are stored, one by one; it
+    must keep ``path``, ``problem`` and the rows that have one.
     """
     header_rows = dict(header_rows or {})
     schema = pa.schema(

@@ -19,9 +19,9 @@ _MAX_LAYERS = 4
 class HistoryTable(VersionedTable):
     """A versioned table with a part for each span of time and each bucket of keys.
 
-    ``span`` gives a row's span as a plain word, such as ``2021-03``. Keys are hashed into ``buckets``
-    and sorted within them: a part per key would mean millions of tiny files, and names that file
-    systems mangle. A table keeps its number of buckets until it is replaced as a whole.
+    ``span`` gives a row's span as a plain word, such as ``2021-03``. Keys are hashed into
+    ``buckets`` and sorted within them: a part per key would mean millions of tiny files, and names
+    that file systems mangle. A table keeps its number of buckets until it is replaced as a whole.
 
     A part is named ``<span>_<bucket>``, and the layers that lie over it ``<part>+<number>``.
     """
@@ -64,9 +64,10 @@ class HistoryTable(VersionedTable):
     ) -> None:
         """Merge rows with distinct ``keys``, which decide their part; the last by ``order`` wins.
 
-        Stored rows with the keys of ``dropped`` go first, whatever their order. A winner that is not
-        ``visible`` deletes its key. Parts that get no rows are neither read nor written. A part that
-        gets few keeps its files, and readers resolve the new rows against it. Others are rewritten.
+        Stored rows with the keys of ``dropped`` go first, whatever their order. A winner that is
+        not ``visible`` deletes its key. Parts that get no rows are neither read nor written. A part
+        that gets few keeps its files, and readers resolve the new rows against it. Others are
+        rewritten.
         """
         version = self.current()
         if not version:

@@ -87,7 +87,8 @@ class Feed:
         other gives its Parquet files as they appear.
         """
         landed = LandedTable(self.spark, table_path(input_dir, table))
-        is_landed = bool(landed.ledger.current()) or not SharedPath(self.spark, landed.path).exists()
+        exists = SharedPath(self.spark, landed.path).exists()
+        is_landed = bool(landed.ledger.current()) or not exists
         self._insist("source", is_landed, f"{table} is no longer delivered in the same way")
         if is_landed:
             return self._landings(landed, SCHEMAS[table], wanted)

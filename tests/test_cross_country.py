@@ -54,7 +54,7 @@ def test_slopes_on_gappy_chained_split_and_degenerate_panels(frame, configure):
         "single": [(0, 0)],
     }
     panels = {
-        name: [(unit, time, random.gauss(unit, 1), random.gauss(time % 7, 1)) for unit, time in cells]
+        name: [(unit, at, random.gauss(unit, 1), random.gauss(at % 7, 1)) for unit, at in cells]
         for name, cells in layouts.items()
     }
     rows = [(name, *row) for name, panel in panels.items() for row in panel]
@@ -112,9 +112,10 @@ def test_quotes_stand_in_only_for_a_location_without_any_reported_rate(spark, tm
         return "short_term/group2.csv", location, None, subject, None, "Level", None, period, value
 
     board = [[None, "Oil"], [None, "($)"], [None, "OIL"], ["2020M01", 10], ["2020M02", 20]]
+    book = workbook({"Monthly Prices": sheet_xml(board, first_row=5)})
     folder = write_inputs(
         tmp_path,
-        workbooks=[("commodity_prices/a.xlsx", None, workbook({"Monthly Prices": sheet_xml(board, 5)}))],
+        workbooks=[("commodity_prices/a.xlsx", None, book)],
         indicator_facts=[
             *(fact("A", "CPIALL", f"2019-{month:02d}", 50) for month in range(1, 13)),
             *(fact("B", "CPIALL", f"2019-{month:02d}", 50) for month in range(1, 12)),

@@ -9,11 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel.functions.periods import month_span
-from macropanel.plans.prices.history import history_table, price_history_update
+from macropanel.plans.prices.history import (
+    history_table,
+    price_history_months,
+    price_history_update,
+)
 from macropanel.sources.tables import SCHEMAS, append_rows
 from macropanel.storage.history import HistoryTable
 from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
+from tests.support import brute_force
 from tests.support.awkward import NOON
 from tests.support.builders import price_page, write_inputs
 from tests.support.compare import assert_same_rows, rows_of
@@ -82,9 +87,18 @@ def test_one_new_page_leaves_every_stored_file_in_place_and_adds_its_rejects(sto
     assert_same_rows(store.rejects("price_history").read().select("page_id"), [(0,), (101,)])
 
 
+def test_a_range_of_months_comes_from_their_files_alone(spark, sample_dir):
+    found = price_history_months(spark, sample_dir, first_month="2020-12", last_month="2021-02")
+    months = "2020년 12월", "2021년 01월", "2021년 02월"
+    history = brute_force.price_history_update(sample_dir)
+    assert_same_rows(found, [row for row in history if (row[1] or "").startswith(months)])
+    spans = {file.split("part=")[1][:7] for file in found.inputFiles()}
+    assert spans == {"2020-12", "2021-01", "2021-02"}
+
+
 def test_any_run_of_upserts_drops_and_deletions_equals_a_dictionary(spark, frame, tmp_path):
     schema, keys = "name string, period string, n int, shown boolean", ["name", "period"]
-    periods = [None, "total", *(f"2021-0{month}-{day}" for month in (1, 2) for day in range(10, 14))]
+    periods = [None, "total", *(f"2021-0{month}-1{day}" for month in (1, 2) for day in range(4))]
     every_key = [(name, period) for name in (None, *NAMES) for period in periods]
     random, expected, layered = Random(1), {}, []
     for step, size in enumerate([len(every_key), 2, 3, 2, 2, 60, 1, 0]):

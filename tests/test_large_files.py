@@ -49,7 +49,8 @@ def test_records_do_not_depend_on_where_ranges_are_cut(spark, tmp_path, range_by
 
 def test_one_file_whose_quoted_lines_look_like_records_is_landed_by_many_tasks(spark, tmp_path):
     notes = ["XXX,decoy,9\n" * (no % 7 if no != 900 else 2000) + 'say "hi"' for no in range(3000)]
-    lines = (f'L{no},"{note.replace(chr(34), 2 * chr(34))}",{no}\n' for no, note in enumerate(notes))
+    doubled = (note.replace('"', '""') for note in notes)
+    lines = (f'L{no},"{note}",{no}\n' for no, note in enumerate(doubled))
     content = "LOCATION,Subject,Value\n" + "".join(lines)
     downloads, tables = write_files(tmp_path / "in", {"short_term/a.csv": content}), str(tmp_path)
     land_facts(spark, downloads, tables, range_bytes=5000)
@@ -156,8 +157,8 @@ def test_a_listing_has_nested_and_empty_files_but_no_hidden_ones(spark, tmp_path
 def test_the_plan_of_a_listing_does_not_grow_with_the_folder(spark, tmp_path, capsys):
     plans = []
     for name, count in {"a": 100, "b": 20_000}.items():
-        folder = write_files(tmp_path / name, {f"{no % 20}/page{no}.html": "" for no in range(count)})
-        files = list_files(spark, folder, "*.html")
+        pages = {f"{no % 20}/page{no}.html": "" for no in range(count)}
+        files = list_files(spark, write_files(tmp_path / name, pages), "*.html")
         assert len(set(rows_of(files.select("path")))) == count
         assert len(files.inputFiles()) > 8
         files.explain("formatted")

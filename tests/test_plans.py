@@ -30,6 +30,7 @@ PYTHON_JOBS = {
     "monitor_country_list",
     "monitor_country_panel",
     "monitor_workbook_audit",
+    "price_history_months",
     "price_history_update",
     "price_page_audit",
     "price_page_cells",

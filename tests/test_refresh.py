@@ -11,7 +11,7 @@ from macropanel.sources.fingerprints import row_checksum
 from macropanel.storage.store import Store
 from tests.support import awkward
 from tests.support.builders import write_inputs
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def broken(*_):
 
 
 def outcomes(report) -> dict[str, tuple]:
-    return {job: tuple(rest) for job, *rest in rows_of(report.select("job", "status", "result_run"))}
+    return {line.job: (line.status, line.result_run) for line in report.collect()}
 
 
 def test_refresh_isolates_a_failure_and_resumes(spark, awkward_dir, store, monkeypatch):

@@ -5,6 +5,8 @@ All files are made up for the tests.
 
 import json
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from random import Random
 
@@ -131,6 +133,25 @@ def test_short_term_means_follow_replacements_and_stops(spark, folders, deliver,
         stream()
 
 
+def test_a_polling_stream_takes_landings_as_they_complete(spark, folders, deliver):
+    downloads, tables, output = folders
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_short_term_panel, spark, tables, output, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for value in (100, 2000):
+                    deliver({"short_term/production.csv": facts(jan=value)})
+                    land_facts(spark, downloads, tables)
+                # The first wait may end on a poll that began before the landing was complete.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result().select("value")) == [(2000,)]
+
+
 def test_a_replaced_workbook_loses_its_rows_and_its_reject(spark, folders, deliver, stopped):
     downloads, tables, output = folders
     store = Store(spark, output)
@@ -145,7 +166,7 @@ def test_a_replaced_workbook_loses_its_rows_and_its_reject(spark, folders, deliv
         stream_monitor_workbooks(spark, tables, output)
         live = store.table("live_economic_monitor").read()
         assert sorted(row.value for row in live.collect()) == values
-        assert [row.path for row in store.rejects("live_economic_monitor").read().collect()] == rejects
+        assert_same_rows(store.rejects("live_economic_monitor").read().select("path"), zip(rejects))
     assert_same_rows(live.select(*FACT_COLUMNS), economic_monitor(spark, tables))
 
 
@@ -195,7 +216,8 @@ def test_a_replaced_page_gives_way_to_the_rows_it_displaced(spark, folders, deli
 
 def test_means_are_exact_whatever_has_passed_through_them(frame):
     random = Random(0)
-    extremes = [math.inf, -math.inf, 0.0, 5e-324, 1.7976931348623157e308, 256.0, math.nextafter(256, 0)]
+    extremes = [math.inf, -math.inf, 0.0, 5e-324, 256.0]
+    extremes += [math.nextafter(limit, 0) for limit in (256, math.inf)]
     values = extremes + [random.gauss(0, 1) * 10.0 ** random.randint(-30, 30) for _ in range(300)]
     staying = [(str(no % 9), value, no % 3 + 1) for no, value in enumerate(values[2:])]
     passing = [(str(no % 10), value, 10**12) for no, value in enumerate(values)]
