@@ -33,7 +33,8 @@ _BATCH_CELLS = 10_000
 
 # A unit of work: sheets with a copy of their workbook's shared strings, or nulls if it is damaged.
 _SHEETS = pa.list_(pa.struct({"name": pa.string(), "xml": pa.binary()}))
-_BUNDLES = pa.schema({"path": pa.string(), "strings": pa.binary(), "sheets": _SHEETS})
+_FILE = {"path": pa.string(), "file": pa.int64()}
+_BUNDLES = pa.schema(_FILE | {"strings": pa.binary(), "sheets": _SHEETS})
 
 # A sheet travels with the next ones if the shared strings are over this many times its size.
 _MAX_OVERHEAD = 4
@@ -64,62 +65,65 @@ def decode_cells(
     join them to their headers. An unreadable file gives one row with only a ``problem``.
 
     Only a whole file counts, so the cells are stored and those of files with a damaged sheet are
-    then left out. ``refine`` may filter and convert rows before they are stored, one by one; it
-    must keep ``path``, ``problem`` and the rows that have one.
+    then left out. ``refine`` may filter and convert rows one by one before they are stored. It must
+    keep ``problem``, the rows that have one, and the hash ``file``, which tells workbooks apart.
     """
     header_rows = dict(header_rows or {})
     schema = pa.schema(
-        [("path", pa.string()), ("sheet", pa.string())]
+        [*_FILE.items(), ("sheet", pa.string())]
         + [("row_idx", pa.int32()), ("col_idx", pa.int32())]
         + [(name, pa.string()) for name in ("row_label", "text", *header_rows, "problem")]
     )
 
-    def sheet_batch(path: str, name: str, grid: Grid, places: list) -> pa.RecordBatch:
+    def sheet_batch(file: dict, name: str, grid: Grid, places: list) -> pa.RecordBatch:
         rows, columns = zip(*places)
         labels = [grid.get((row, 1)) for row in rows]
         headers = [[grid.get((row, column)) for column in columns] for row in header_rows.values()]
         size = len(places)
         texts = [labels, [grid[place] for place in places], *headers, [None] * size]
-        return pa.record_batch([[path] * size, [name] * size, rows, columns, *texts], schema=schema)
+        names = [[value] * size for value in (*file.values(), name)]
+        return pa.record_batch([*names, rows, columns, *texts], schema=schema)
 
     def decode(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, name, grid in _read_sheets(bundles):
+        for file, name, grid in _read_sheets(bundles):
             if grid is None:
-                yield pa.RecordBatch.from_pylist([{"path": path, "problem": UNREADABLE}], schema)
+                yield pa.RecordBatch.from_pylist([file | {"problem": UNREADABLE}], schema)
             elif sheet in (None, name):
                 remaining = iter(grid)
                 while places := list(islice(remaining, _BATCH_CELLS)):
-                    yield sheet_batch(path, name, grid, places)
+                    yield sheet_batch(file, name, grid, places)
 
     rows = staged(refine(_sheet_bundles(workbooks).mapInArrow(decode, from_arrow_schema(schema))))
     damaged = staged(rows.where(F.col("problem") == UNREADABLE).distinct())
-    return stack(rows.join(damaged.select("path"), "path", "left_anti"), damaged)
+    return stack(rows.join(damaged.select("file"), "file", "left_anti"), damaged).drop("file")
 
 
 def count_sheets(workbooks: DataFrame) -> DataFrame:
     """``(path, sheets)``, counting empty sheets too; null for an unreadable file."""
-    schema = pa.schema({"path": pa.string(), "sheet": pa.string(), "is_whole": pa.bool_()})
+    schema = pa.schema(_FILE | {"sheet": pa.string(), "is_whole": pa.bool_()})
 
     def check(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, name, grid in _read_sheets(bundles):
-            yield pa.record_batch([[path], [name], [grid is not None]], schema=schema)
+        for file, name, grid in _read_sheets(bundles):
+            found = file | {"sheet": name, "is_whole": grid is not None}
+            yield pa.RecordBatch.from_pylist([found], schema)
 
-    sheets = F.when(F.bool_and("is_whole"), F.count("sheet")).cast("int").alias("sheets")
+    sheets = F.when(F.bool_and("is_whole"), F.count_distinct("sheet")).cast("int").alias("sheets")
     checked = _sheet_bundles(workbooks).mapInArrow(check, from_arrow_schema(schema))
-    return checked.groupBy("path").agg(sheets)
+    return checked.groupBy(*_FILE).agg(sheets).drop("file")
 
 
 def _sheet_bundles(workbooks: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for no, content in enumerate(batch["content"]):
+                file = batch.select(list(_FILE)).slice(no, 1).columns
                 try:
                     for strings, sheets in _unpacked(content.as_py()):
-                        yield pa.record_batch([[path], [strings], [sheets]], schema=_BUNDLES)
+                        yield pa.record_batch([*file, [strings], [sheets]], schema=_BUNDLES)
                 except _DAMAGE:
-                    yield pa.record_batch([[path], [None], [None]], schema=_BUNDLES)
+                    yield pa.record_batch([*file, [None], [None]], schema=_BUNDLES)
 
-    files = workbooks.select("path", "content")
+    files = workbooks.select("path", F.xxhash64("path", "content").alias("file"), "content")
     return dealt_out(files.mapInArrow(unpack, from_arrow_schema(_BUNDLES)))
 
 
@@ -152,24 +156,25 @@ def _packed(archive: zipfile.ZipFile, part: str) -> bytes:
 
 def _read_sheets(
     bundles: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[str, str | None, Grid | None]]:
-    """Path, name and cells of each sheet in turn; the cells are None where damage shows.
+) -> Iterator[tuple[dict, str | None, Grid | None]]:
+    """File, name and cells of each sheet in turn; the cells are None where damage shows.
 
     A workbook without sheets gives an empty one without a name.
     """
     for batch in bundles:
         for bundle in batch.to_struct_array():
-            path, packed, sheets = bundle.as_py().values()
+            file = bundle.as_py()
+            packed, sheets = file.pop("strings"), file.pop("sheets")
             try:
                 items = ElementTree.fromstring(gzip.decompress(packed)) if packed else ()
                 strings = [_string(item) for item in items]
                 for sheet in sheets or ():
                     with gzip.open(io.BytesIO(sheet["xml"])) as xml:
-                        yield path, sheet["name"], _read_sheet(xml, strings)
+                        yield file, sheet["name"], _read_sheet(xml, strings)
             except _DAMAGE:
                 sheets = None
             if not sheets:
-                yield path, None, None if sheets is None else {}
+                yield file, None, None if sheets is None else {}
 
 
 def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:

@@ -165,14 +165,16 @@ def test_neighbours_in_a_large_group_with_a_hot_owner_and_copies(frame, options,
 
 def test_the_share_of_pairs_compared_falls_as_a_group_grows(spark, frame):
     shares = []
-    for count in (500, 6000):
+    for count in (500, 6000, 18_000):
         vectors, compared = cycle_shapes(count), spark.sparkContext.accumulator(0)
         rows = [("g", str(n), "", range(40), vector) for n, vector in enumerate(vectors)]
         found = nearest_profiles(frame(PROFILES, rows), 5, compared=compared).toPandas()
-        fifth_best = np.partition(vectors @ vectors.T, -6)[:, -6]
+        parts = np.array_split(vectors, count // 500)
+        fifth_best = np.concatenate([np.partition(x @ vectors.T, -6)[:, -6].copy() for x in parts])
         assert (found.similarity >= fifth_best[found.owner.astype(int)] - 1e-9).sum() >= 4.8 * count
         shares.append(compared.value / count**2)
-    assert shares[1] < min(0.25, shares[0] / 2)
+    assert shares[1] < shares[0] / 2
+    assert shares[2] < min(0.25, shares[1])
 
 
 def test_trend_keeps_a_straight_line_across_a_gap_of_centuries(frame):

@@ -99,7 +99,6 @@ def test_observations_are_averaged_before_they_meet_their_titles(plans_of):
         ("commodity_index_long", 0),
         ("price_page_cells", 0),
         ("price_quotes_typed", 0),
-        ("workbook_cells", 0),
         ("cube_frequency_reconcile", 1),
         ("indicator_wide_panel", 1),
         ("leading_release_revisions", 1),
@@ -119,6 +118,12 @@ def test_shuffles_by_key(plans_of, name, count):
     assert shuffles(plans_of(name)) == count
 
 
+def test_of_all_workbook_cells_only_the_rejects_are_shuffled_by_key(plans_of):
+    (shuffling,) = filter(shuffles, plans_of("workbook_cells").split("== Physical Plan =="))
+    assert shuffles(shuffling) == shuffling.count("PushedFilters") == 1
+    assert "EqualTo(problem,unreadable)" in shuffling
+
+
 def test_a_payload_is_parsed_once_however_many_filters_follow(plans_of):
     assert plans_of("series_monthly_resample").count("from_json(ArrayType") == 1
 
