@@ -60,6 +60,12 @@ def test_texts_are_shuffled_once(spark, frame, configure, capsys, name):
     assert len(re.findall(r"Exchange\nInput.*\brow#", capsys.readouterr().out)) == 1
 
 
+def test_without_any_label_every_text_with_a_letter_stays(spark, frame):
+    rows = [document(no, text, None) for no, text in enumerate(["漢字", "a 1", "12 ?", "", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(DOCUMENTS, rows), "")
+    assert sorted(kept.collect()) == rows[:2]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     output = str(tmp_path / "plan")
     corpus_pipeline.main([write_table(tmp_path, "documents", DOCUMENTS, []), output])
