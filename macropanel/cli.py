@@ -23,7 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "land":
-        land_downloads(_session(), options.downloads, options.input, options.newest_release_only)
+        folders = options.downloads, options.input
+        land_downloads(_session(), *folders, options.newest_release_only, options.mirror)
     else:
         job = jobs[options.job]
         try:
@@ -41,6 +42,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     land.add_argument("--downloads", required=True, help="folder of downloaded files")
     land.add_argument("--input", required=True, help="folder of the input tables")
     land.add_argument("--newest-release-only", action="store_true", help="skip older releases")
+    land.add_argument("--mirror", action="store_true", help="withdraw files that have gone")
     run = commands.add_parser("run", help="run a job and publish its result")
     run.add_argument("job", choices=job_names, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the input tables")

@@ -1,7 +1,9 @@
 """Loading a folder of downloads into the input tables that all jobs read.
 
 Every function here may be run again at any time. It decodes only new and replaced files, and the
-rows of a replaced file take the place of its earlier ones.
+rows of a replaced file take the place of its earlier ones. A file that has left the folder keeps
+its rows, unless the landing is to ``mirror`` the folder. Saved answers and pages are a record of
+what was fetched, and always stay.
 """
 
 from functools import partial
@@ -25,7 +27,13 @@ from macropanel.plans.indicators.downloads import (
 from macropanel.plans.indicators.releases import RELEASE_FILES
 from macropanel.plans.monitor.files import MONITOR_FILES
 from macropanel.sources.csv_files import RANGE_BYTES, CsvFiles, read_csv
-from macropanel.sources.folders import list_files, newest_file, with_content, with_text
+from macropanel.sources.folders import (
+    list_files,
+    newest_file,
+    require_entries,
+    with_content,
+    with_text,
+)
 from macropanel.sources.landed import LandedTable
 from macropanel.sources.responses import bind_responses, read_lists
 from macropanel.sources.tables import landed_table, read_table
@@ -65,32 +73,41 @@ SAVED_RESPONSES = {
 
 
 def land_downloads(
-    spark: SparkSession, downloads_dir: str, input_dir: str, newest_release_only: bool = False
+    spark: SparkSession,
+    downloads_dir: str,
+    input_dir: str,
+    newest_release_only: bool = False,
+    mirror: bool = False,
 ) -> None:
     """Bring all input tables that come from files up to date."""
     folders = spark, downloads_dir, input_dir
     with temporary_stages():
         together(
-            *(partial(land_documents, *folders, table) for table in DOCUMENT_FILES),
+            *(partial(land_documents, *folders, table, mirror) for table in DOCUMENT_FILES),
             *(partial(land_responses, *folders, table) for table in SAVED_RESPONSES),
-            partial(land_facts, *folders, newest_release_only),
-            partial(land_cube_extracts, *folders),
+            partial(land_facts, *folders, newest_release_only, mirror=mirror),
+            partial(land_cube_extracts, *folders, mirror=mirror),
         )
 
 
-def land_documents(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
+def land_documents(
+    spark: SparkSession, downloads_dir: str, input_dir: str, table: str, mirror: bool = False
+) -> None:
     """Store the workbooks or the smaller CSV files, one row each."""
-    land_whole_files(landed_table(spark, input_dir, table), downloads_dir, table)
+    land_whole_files(landed_table(spark, input_dir, table), downloads_dir, table, mirror)
 
 
-def land_whole_files(target: LandedTable, downloads_dir: str, kind: str) -> None:
+def land_whole_files(
+    target: LandedTable, downloads_dir: str, kind: str, mirror: bool = False
+) -> None:
     """Store one kind of ``DOCUMENT_FILES`` in any landed table."""
 
     def decode(files: DataFrame) -> DataFrame:
         return (with_text(files) if kind == "csv_files" else files).drop("size")
 
     files = list_files(target.spark, downloads_dir, *DOCUMENT_FILES[kind])
-    target.land(files, decode, partial(with_content, folder=downloads_dir))
+    read = partial(with_content, folder=downloads_dir)
+    target.land(files, decode, read, _kept(files, downloads_dir, mirror))
 
 
 def land_responses(spark: SparkSession, downloads_dir: str, input_dir: str, table: str) -> None:
@@ -123,6 +140,7 @@ def land_facts(
     input_dir: str,
     newest_release_only: bool = False,
     range_bytes: int = RANGE_BYTES,
+    mirror: bool = False,
 ) -> None:
     """Store the records of the indicator files, which tasks read in ranges of ``range_bytes``.
 
@@ -135,14 +153,19 @@ def land_facts(
         return with_typed_value(records).withColumns(marks)
 
     files, path = list_files(spark, downloads_dir, RELEASE_FILES, SHORT_TERM_PATTERN), F.col("path")
+    kept = _kept(files, downloads_dir, mirror)
     if newest_release_only:
         newest = newest_file(spark, downloads_dir, RELEASE_FILES)
         files = files.where(~matches_path(path, RELEASE_FILES) | (path == newest))
-    landed_table(spark, input_dir, "indicator_facts").land(files, decode)
+    landed_table(spark, input_dir, "indicator_facts").land(files, decode, keep_only=kept)
 
 
 def land_cube_extracts(
-    spark: SparkSession, downloads_dir: str, input_dir: str, range_bytes: int = RANGE_BYTES
+    spark: SparkSession,
+    downloads_dir: str,
+    input_dir: str,
+    range_bytes: int = RANGE_BYTES,
+    mirror: bool = False,
 ) -> None:
     """Store the cells of cube extracts by dataset. Tasks read them in ranges of ``range_bytes``."""
 
@@ -151,4 +174,13 @@ def land_cube_extracts(
         return cells.withColumn("unusable", F.col("problem").isNotNull())
 
     cube = landed_table(spark, input_dir, "cube_observations")
-    cube.land(list_files(spark, downloads_dir, CUBE_FILES), decode)
+    files = list_files(spark, downloads_dir, CUBE_FILES)
+    cube.land(files, decode, keep_only=_kept(files, downloads_dir, mirror))
+
+
+def _kept(listed: DataFrame, downloads_dir: str, mirror: bool) -> DataFrame | None:
+    """The only files that stay landed, or None if all do."""
+    if not mirror:
+        return None
+    require_entries(listed.sparkSession, downloads_dir)
+    return listed

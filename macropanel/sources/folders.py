@@ -55,6 +55,12 @@ def list_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     return stack(*levels).where(any_of(matches_path(path, pattern) for pattern in patterns))
 
 
+def require_entries(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that is absent or empty, as an unmounted share or a mistyped path is."""
+    if not SharedPath(spark, folder).holds("[^._]*"):
+        raise ValueError(f"{folder} is absent or empty; mirroring it would withdraw every file")
+
+
 def with_content(files: DataFrame, folder: str, path: str = "path") -> DataFrame:
     """Add each listed file's bytes as ``content``. A file that has gone since is left out."""
     root = SharedPath(files.sparkSession, folder).qualified()

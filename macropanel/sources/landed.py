@@ -2,7 +2,8 @@
 
 Each landing writes the rows of its new and replaced files to a folder of its own. It then adds
 these files to a ledger, which tells which landing of each file counts. Batch jobs and streams both
-go by the ledger, so neither sees a stopped landing, and both see a replacement in one step.
+go by the ledger, so neither sees a stopped landing, and both see a replacement in one step. A file
+that is withdrawn gets an entry without a size, and is thereby replaced by nothing.
 """
 
 import uuid
@@ -17,12 +18,13 @@ from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged, temporary_stages
 from macropanel.storage.versions import ORIGIN, Version, VersionedTable
 
-NEW, REPLACED, UNCHANGED = "new", "replaced", "unchanged"
+NEW, REPLACED, WITHDRAWN, UNCHANGED = "new", "replaced", "withdrawn", "unchanged"
 
 _LEDGER = """path string, size bigint, modified_at timestamp_ntz, digest string, landing string,
     replaces string, run int"""
 _REJECTS = "path string, problem string, rejected_text string"
 _USABLE = "unusable IS NOT TRUE"
+_EXISTS = "size IS NOT NULL"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -46,28 +48,42 @@ class LandedTable:
         self.ledger = IncrementalTable(spark, f"{path}.ledger", ["path"], ["run"])
         self._refused = VersionedTable(spark, f"{path}.rejects")
 
-    def land(self, files: DataFrame, decode: Step, read: Step | None = None) -> None:
+    def land(
+        self,
+        files: DataFrame,
+        decode: Step,
+        read: Step | None = None,
+        keep_only: DataFrame | None = None,
+    ) -> None:
         """Store the rows of new and replaced files.
 
         ``files`` has a row per ``path``, and one with its recorded ``size`` and ``modified_at`` is
         not opened. ``read`` adds the ``content`` of the others, whose digest then decides. Without
         it, for files too large to hold, they all count as changed. ``decode`` gets the changed ones
         and returns rows with their ``path``.
+
+        Landed files whose ``path`` is not in ``keep_only`` are withdrawn in the same step, so a
+        renamed one never counts twice. One that comes back later is new again.
         """
         self._open()
         run, live = self.last_run() + 1, self.ledger.note("live")
         landing = f"{_label(run)}-{uuid.uuid4().hex}"
         with temporary_stages():
-            touched = staged(_touched(files, self.files()))
+            touched = staged(_touched(files, self.files(), keep_only))
             if touched.isEmpty():
                 return
-            compared = _compared(touched, read)
+            compared = _compared(touched.where(_EXISTS), read)
+            if keep_only is not None:
+                gone = touched.where(f"NOT {_EXISTS}")
+                compared = stack(compared, gone.withColumn("changed", F.lit(True)))
             changed = compared.where("changed")
-            counts = dict(changed.groupBy("old_landing").count().collect())
-            if counts:
-                rows = decode(changed.select(*files.columns, *(["content"] if read else [])))
+            tally = changed.groupBy("old_landing").agg(F.count("*"), F.count("size")).collect()
+            counts = {earlier: count for earlier, count, _ in tally}
+            if arrived := sum(existing for *_, existing in tally):
+                fresh = changed.where(_EXISTS)
+                rows = decode(fresh.select(*files.columns, *(["content"] if read else [])))
                 rows.write.partitionBy(self.partition_by).parquet(self._folder(landing))
-                live[landing] = {"files": sum(counts.values()), "replaced": 0}
+                live[landing] = {"files": arrived, "replaced": 0}
             replaced = sorted(counts.keys() - {None})
             for earlier in replaced:
                 live[earlier]["replaced"] += counts[earlier]
@@ -79,7 +95,7 @@ class LandedTable:
                 F.when(F.col("changed"), F.col("old_landing")).alias("replaces"),
                 F.lit(run).alias("run"),
             )
-            added = landing if counts else None
+            added = landing if arrived else None
             self.ledger.apply(entries, run, landing=added, replaced=replaced, live=live)
 
     def refuse(self, rejects: DataFrame) -> None:
@@ -91,13 +107,14 @@ class LandedTable:
         return self.ledger.note("increment", 0)
 
     def files(self) -> DataFrame:
-        """The ledger's entry for each file that has ever been landed."""
-        return self.ledger.read(_LEDGER)
+        """The ledger's entry for each file that has been landed and not withdrawn."""
+        return self.ledger.read(_LEDGER).where(_EXISTS)
 
     def changed_files(self, after: int) -> DataFrame:
-        """``(path, status)`` of the files that were new or replaced in the runs after one."""
-        status = F.when(F.col("replaces").isNull(), NEW).otherwise(REPLACED).alias("status")
-        return self.files().where(F.col("landing") > _label(after + 1)).select("path", status)
+        """``(path, status)`` of the files that were new, replaced or withdrawn after a run."""
+        status = F.when(F.col("replaces").isNull(), NEW).when(F.expr(_EXISTS), REPLACED)
+        entries = self.ledger.read(_LEDGER).where(F.col("landing") > _label(after + 1))
+        return entries.select("path", status.otherwise(WITHDRAWN).alias("status"))
 
     def read(self, schema: str, after: int = 0) -> DataFrame:
         """The rows of the current version of each file, or only of those landed ``after`` a run.
@@ -112,15 +129,15 @@ class LandedTable:
 
     def changes(self, version: Version, schema: str) -> DataFrame:
         """What one landing did: its rows with ``weight`` 1, and the rows it replaced with -1."""
-        columns = self._empty(schema).columns
-        added = self._rows([version.notes["landing"]], schema).withColumn("weight", F.lit(1))
+        columns, landing = self._empty(schema).columns, version.notes["landing"]
+        added = self._rows([landing] if landing else [], schema).withColumn("weight", F.lit(1))
         if (gone := self.withdrawn(version)) is not None:
             earlier = self._rows(version.notes["replaced"], schema).join(gone, ORIGIN, "left_semi")
             added = stack(added, earlier.withColumn("weight", F.lit(-1)))
         return added.where(_USABLE).select(*columns, "weight")
 
     def withdrawn(self, version: Version) -> DataFrame | None:
-        """The ``origin`` of each file that one landing replaced, if there are any."""
+        """The ``origin`` of each file that one landing replaced or withdrew, if there are any."""
         if not version.notes["replaced"]:
             return None
         entries = self.ledger.read_version(version, list(version.parts)[-1:])
@@ -170,12 +187,15 @@ def _label(run: int) -> str:
     return f"{run:08d}"
 
 
-def _touched(files: DataFrame, known: DataFrame) -> DataFrame:
+def _touched(files: DataFrame, known: DataFrame, keep_only: DataFrame | None) -> DataFrame:
     stamp = F.struct("size", "modified_at")
     before = known.withColumn("stamp", stamp).selectExpr(
         "path", "stamp", "digest AS old_digest", "landing AS old_landing"
     )
-    return files.join(before, "path", "left").where(~stamp.eqNullSafe(F.col("stamp"))).drop("stamp")
+    touched = files.join(before, "path", "left").where(~stamp.eqNullSafe(F.col("stamp")))
+    if keep_only is not None:
+        touched = stack(touched, before.join(keep_only, "path", "left_anti"))
+    return touched.drop("stamp")
 
 
 def _compared(touched: DataFrame, read: Step | None) -> DataFrame:

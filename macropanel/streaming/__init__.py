@@ -6,5 +6,5 @@ count, so there are no watermarks, and rows carry their own precedence, so neith
 nor arrival order change a result.
 
 Over a landed table a batch is one completed landing. It also takes back the rows of the files that
-the landing replaced, so a stream always agrees with the batch job over the same table.
+the landing replaced or withdrew, so a stream always agrees with the batch job over the same table.
 """

@@ -29,8 +29,8 @@ _MAX_FILES_PER_CORE = 16
 class Batch:
     """One step of a stream. After a stop, an unfinished one is repeated under the same ``number``.
 
-    ``changes`` are the rows that arrived, with ``weight`` 1, and those of the files that they
-    replace, with -1. Each has its ``origin``, and ``withdrawn`` lists the origins of the latter.
+    ``changes`` are the rows that arrived, with ``weight`` 1, and those of replaced or withdrawn
+    files, with -1. Each has its ``origin``, and ``withdrawn`` lists the origins of the latter.
     Rows that were not landed have no origin and are never replaced.
     """
 
@@ -147,7 +147,7 @@ class Feed:
         def batch(_: DataFrame, number: int) -> Batch | None:
             # Versions have no gaps. Going by number keeps their order even where file times tie.
             version = landed.ledger.version(number + 1)
-            if not version.notes.get("landing"):
+            if not (version.notes.get("landing") or version.notes.get("replaced")):
                 return None
             changes = landed.changes(version, f"{schema}, {ORIGIN} string").where(wanted)
             return Batch(number, changes, version.notes["landing"], landed.withdrawn(version))
