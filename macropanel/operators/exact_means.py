@@ -38,6 +38,18 @@ def signed_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _summed(banded.withColumns({"count": weight, "units": units}), keys)
 
 
+def regrouped_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up results of ``signed_sums`` by other keys, each row counted ``weight`` times.
+
+    Rows with a null key are left out, and so are sums that cancel.
+    """
+    weight = F.col("weight")
+    terms = sums.where(present(*keys)).withColumns(
+        {"count": F.col("count") * weight, "units": F.col("units") * weight.cast("decimal(18)")}
+    )
+    return _summed(terms, keys).where("count != 0 OR units != 0")
+
+
 def means_of_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, value, count, sums)`` from a few results of ``signed_sums`` stacked together.
 

@@ -11,6 +11,7 @@ from macropanel.operators.upsert import stack
 from macropanel.parallel import together
 from macropanel.plans.indicators.downloads import EXTRACT_FILES, extract_records
 from macropanel.plans.indicators.panels import (
+    COUNTRY_ATTRIBUTES,
     PANEL_TAGS,
     ROW_KEYS,
     SHORT_TERM_FILES,
@@ -20,11 +21,13 @@ from macropanel.plans.indicators.panels import (
 from macropanel.plans.monitor.facts import monitor_cells, monitor_facts
 from macropanel.sources.csv_text import REJECT_COLUMNS
 from macropanel.sources.rejects import accepted, rejected
+from macropanel.sources.tables import read_table
 from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 from macropanel.storage.versions import ORIGIN
 from macropanel.streaming.feeds import Batch, Feed
 from macropanel.streaming.means import RunningMeans
+from macropanel.streaming.relabelling import LabelledMeans
 
 COUNTRY_CELL = ["indicator", "country_name", "frequency", "period"]
 
@@ -53,6 +56,42 @@ def stream_short_term_panel(
     return means.read().withColumnRenamed("count", "pairings")
 
 
+def stream_curated_panel(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    poll: str | None = None,
+    lookup_dir: str | None = None,
+) -> DataFrame:
+    """Keep the labelled short-term means current while facts arrive and the lookups are edited.
+
+    A new label, a corrected country or a deleted row applies to all facts so far, which are not
+    read again. Edits are noticed at the start and after each batch. The lookups are read from
+    ``lookup_dir`` if they are kept apart from the facts.
+    """
+
+    def countries() -> DataFrame:
+        rows = read_table(spark, lookup_dir or input_dir, "country_master")
+        by_row = rows.groupBy(F.col("country_code").alias("location"), *COUNTRY_ATTRIBUTES)
+        return by_row.agg(F.count("*").alias("copies"))
+
+    def labels() -> DataFrame:
+        rows = read_table(spark, lookup_dir or input_dir, "subject_labels")
+        return rows.distinct().withColumn("copies", F.lit(1))
+
+    def fold(batch: Batch) -> None:
+        means.apply(batch.changes, batch.number)
+        means.relabel()
+
+    store, name = Store(spark, output_dir), "live_curated_means"
+    feed, keys = Feed(store, name, poll), ["source_file", *ROW_KEYS, "indicator"]
+    means = LabelledMeans(store, name, keys, {"location": countries, "subject_code": labels})
+    source = feed.follow(input_dir, "indicator_facts", F.col("source_file").isin(*SHORT_TERM_FILES))
+    means.relabel()
+    feed.run(source, fold)
+    return means.read().withColumnRenamed("count", "pairings")
+
+
 def stream_monitor_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """A published table of means that follows values as they arrive and are taken back."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +16,44 @@ from macropanel.storage.store import Store
 
 
 class RunningMeans:
-    """The ``value`` and ``count`` per cell of text ``keys``, among them period and country name.
+    """The ``value`` and ``count`` per cell of ``keys``, among them ``period`` and ``sort_key``.
 
     A batch reads only the years that it touches, and shuffles only the cells that it changes.
     Readers do not see a cell that has lost all its values.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], buckets: int = 1):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        sort_key: str = "country_name",
+    ):
         span = year_span(F.col("period"))
-        self.table = HistoryTable(store.spark, store.path(name), "country_name", buckets, span)
+        self.table = HistoryTable(store.spark, store.path(name), sort_key, buckets, span)
         self.keys = list(keys)
 
     def apply(self, rows: DataFrame, number: int) -> None:
         """Count each ``value`` ``weight`` times, unless this batch has been applied already."""
-        if number <= self.table.note("increment", -1):
+        self.add(signed_sums(rows, self.keys), number)
+
+    def add(self, sums: DataFrame, number: int, **notes: Any) -> None:
+        """Like ``apply``, for the ``signed_sums`` of a batch. Notes are committed with them."""
+        if number <= self.last_number():
             return
-        sums = signed_sums(rows, self.keys)
         if self.table.current():
             sums = staged(sums)
             cells = sums.select(*self.keys)
             earlier = lookup(self.table.read_near(cells), cells, self.keys, "left_semi")
             sums = stack(sums, earlier.select(*self.keys, F.inline("sums")))
         means = means_of_sums(sums, self.keys).withColumn("batch", F.lit(number))
-        self.table.upsert(means, self.keys, ["batch"], visible="count != 0", increment=number)
+        notes["increment"] = number
+        self.table.upsert(means, self.keys, ["batch"], visible="count != 0", **notes)
+
+    def last_number(self) -> int:
+        """The number of the last batch that was applied; -1 before the first."""
+        return self.table.note("increment", -1)
 
     def read(self) -> DataFrame:
         """``(*keys, value, count)`` as last published."""

@@ -25,3 +25,5 @@ SELECT source_file, period, country_name, country, income_group, region, indicat
     avg(value) AS value, count(*) AS pairings
 FROM {PANEL_PAIRINGS} WHERE {IS_SHORT_TERM} GROUP BY ALL
 """
+
+STREAM_CURATED_PANEL = STREAM_SHORT_TERM_PANEL

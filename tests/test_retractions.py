@@ -1,4 +1,4 @@
-"""Streams over landed tables equal their batch jobs after replacements and stops.
+"""Streams over landed tables equal their batch jobs after replacements, edits and stops.
 
 All files are made up for the tests.
 """
@@ -14,16 +14,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from macropanel.cli import main
 from macropanel.operators.exact_means import means_of_sums, signed_sums
 from macropanel.plans.indicators.panels import short_term_panel
 from macropanel.plans.landing import land_documents, land_facts, land_responses
 from macropanel.plans.monitor.facts import FACT_COLUMNS, economic_monitor
 from macropanel.plans.prices.history import price_history_update
+from macropanel.sources.tables import landed_table, read_table
 from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
 from macropanel.streaming.feeds import Feed
 from macropanel.streaming.indicators import (
     stream_country_means,
+    stream_curated_panel,
     stream_monitor_workbooks,
     stream_short_term_panel,
 )
@@ -133,6 +136,93 @@ def test_short_term_means_follow_replacements_and_stops(spark, folders, deliver,
         stream()
 
 
+def test_a_mirror_takes_back_deleted_and_renamed_files(spark, folders, deliver, stopped, tmp_path):
+    downloads, tables, output = folders
+    folder, table = tmp_path / "downloads/short_term", landed_table(spark, tables, "indicator_facts")
+
+    def land(mirror: bool = True) -> list[float]:
+        land_facts(spark, downloads, tables, mirror=mirror)
+        return sorted(row.value for row in table.read("value double").collect())
+
+    deliver({"short_term/a.csv": facts(jan=1) + "too,short\n", "short_term/b.csv": facts(jan=2)})
+    assert land() == [1, 2]
+    (folder / "a.csv").unlink()
+    stopped(land, ".ledger")
+    assert land(mirror=False) == [1, 2] and table.rejects().count() == 1
+    assert land() == land() == [2] and table.rejects().isEmpty()
+
+    (folder / "b.csv").rename(folder / "a.csv")
+    assert land() == [2]
+    statuses = [("short_term/a.csv", "new"), ("short_term/b.csv", "withdrawn")]
+    assert_same_rows(table.changed_files(after=2), statuses)
+    assert len(table.ledger.note("live")) == 1
+
+    feed, batches = Feed(Store(spark, output), "copy"), []
+    feed.run(
+        feed.follow(tables, "indicator_facts"),
+        lambda batch: batches.append(sorted(rows_of(batch.changes.select("value", "weight")))),
+    )
+    assert batches == [[(1, 1), (2, 1)], [(1, -1)], [(2, -1), (2, 1)]]
+
+
+def test_a_mirror_keeps_skipped_releases_and_refuses_a_lost_folder(spark, folders, deliver):
+    downloads, tables, _ = folders
+    for number in (1, 2):
+        deliver({f"leading/{number}.csv": facts(jan=number)})
+        land_facts(spark, downloads, tables, newest_release_only=True, mirror=True)
+    with pytest.raises(ValueError, match="absent or empty"):
+        main(["land", "--downloads", f"{downloads}-lost", "--input", tables, "--mirror"])
+    assert_same_rows(read_table(spark, tables, "indicator_facts").select("value"), [(1.0,), (2.0,)])
+
+
+def test_a_deleted_workbook_leaves_the_monitor_stream(spark, folders, deliver, tmp_path):
+    downloads, tables, output = folders
+    deliver({"monitor/a.xlsx": book(jan=1), "monitor/b.xlsx": book(jan=3)})
+    land_documents(spark, downloads, tables, "workbooks")
+    (tmp_path / "downloads/monitor/a.xlsx").unlink()
+    land_documents(spark, downloads, tables, "workbooks", mirror=True)
+    summary = stream_monitor_workbooks(spark, tables, output)
+    assert rows_of(summary.select("source_file", "mean_value")) == [("b", 3)]
+    assert rows_of(read_table(spark, tables, "workbooks").select("path")) == [("monitor/b.xlsx",)]
+
+
+def test_edited_lookups_move_the_facts_counted_so_far(spark, folders, deliver, stopped, tmp_path):
+    downloads, tables, output = folders
+    means = Store(spark, output).table("live_curated_means")
+
+    def stream() -> list[tuple]:
+        cells = stream_curated_panel(spark, tables, output)
+        return sorted(rows_of(cells.select("country_name", "indicator", "value", "pairings")))
+
+    def land(korean_output: float) -> None:
+        others = "KOR,Korea,Q,jan,4\nKOR,Korea,,jan,10\nJPN,Japan,P,jan,7\n"
+        deliver({"short_term/production.csv": facts(jan=korean_output) + others})
+        land_facts(spark, downloads, tables)
+
+    def edit(sheet: str, *lines: str) -> None:
+        header = SHEETS[sheet].splitlines()[0]
+        write_files(tmp_path / "tables", {sheet: "\n".join([header, *lines])})
+
+    land(1e300)
+    assert stream() == [("한국", "output", 1e300, 2)]
+
+    # Both lookups are edited while a batch has reached only one of the two tables.
+    land(1)
+    stopped(stream, "/by_code")
+    edit("subject_labels.csv", "P,output", "Q,output", "Q,sales", ",output")
+    edit("country_master.csv", "KOR,한국,High,Asia,", "JPN,일본,High,Asia,")
+    assert stream() == [("일본", "output", 7, 1), ("한국", "output", 5, 3), ("한국", "sales", 4, 1)]
+
+    edit("subject_labels.csv", "P,output", "P,output")
+    stopped(stream, "/live_curated_means")
+    stopped(stream, "/live_curated_means", after_commit=True)
+    version = means.current()
+    assert stream() == [("일본", "output", 7, 1), ("한국", "output", 1, 1)]
+    assert means.current() == version
+    written = means.read().where(F.col("batch") == version.notes["increment"])
+    assert rows_of(written.select("country_name")) == [("한국",)]
+
+
 def test_a_polling_stream_takes_landings_as_they_complete(spark, folders, deliver):
     downloads, tables, output = folders
     with ThreadPoolExecutor(1) as pool:
