@@ -42,6 +42,10 @@ _UNDER = "(licen[cs]ed|released|distributed|available|published) under (the term
 _GPL = f"(?<!lesser )(?<!library )(?<!affero )general #public {_LICENSE}"
 _FSF = f"({_LICENSE} )?(a?l?gpl )?(as published by the free software foundation (either )?)?"
 _SPDX = f"#spdx {_LICENSE} identifier"
+_ANY_FEE = "distribute this software for any purpose with or without fee is #hereby granted"
+_COMPLY = f"the {_LICENSE} you may not use this file except in #compliance"
+_ENDORSE = "be used to #endorse or promote products derived from this software"
+_ACT = "(use|copy|modify|distribute|redistribute|reproduce)"
 _CC = "creative #commons attribution"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative works)"
 
@@ -54,7 +58,7 @@ PLAIN_NAMES = _rules(
     ("mit", "#mit license"),
 )
 
-# Denials, and everyday phrases that look like a licence.
+# Denials, everyday phrases that look like a licence, and passages of one that look like another.
 _GUARDS = _rules(
     GUARD,
     (None, "(not|never|no longer) (yet )?in the #public domain"),
@@ -70,6 +74,8 @@ _GUARDS = _rules(
     (None, "#gpl (in)?compatib(le|ility)"),
     (None, "(au|carburant|gaz|gas|impianto|voiture) #gpl"),
     (None, "#mit (media lab|press|sloan|campus)"),
+    (None, "section [0-9]+ of the gnu #gpl [0-9]+(?! 0)"),
+    (None, f"{_ENDORSE} without specific prior written permission [0-9]+ this package"),
 )
 
 # Identifiers and addresses that are meant for machines.
@@ -121,6 +127,7 @@ _TAGS = _rules(
     ("pddl", "#opendatacommons org licenses pddl"),
     ("ofl", "scripts sil org #ofl"),
     ("ogl-uk", "#nationalarchives gov uk doc open government licence"),
+    ("unicode", "#unicode org (copyright|terms of use|license)"),
     ("unlicense", "#unlicense org"),
 )
 
@@ -130,37 +137,54 @@ _WORDINGS = _rules(
     ("mit", "permission is #hereby granted free of charge to any person obtaining a copy of this"),
     ("mit", "to deal in the software without #restriction including without limitation"),
     ("mit", "shall be included in all copies or substantial #portions of the software"),
-    ("isc", "distribute this software for any purpose with or without fee is #hereby granted"),
+    ("mit-modern", "#hereby granted without written agreement and without license or royalty fees"),
+    ("isc", f"{_ANY_FEE} provided"),
+    ("0bsd", f"{_ANY_FEE} the software is provided"),
     ("hpnd", "and its documentation for any purpose and without fee is #hereby granted"),
+    ("hpnd-sell", "sell this software and its documentation for any purpose is #hereby granted"),
     ("bsd", "#redistribution and use in source and binary forms with or without modification"),
+    ("bsd", "#redistribution and use in source and binary forms (are|is) permitted"),
     ("bsd", "#redistributions of source code must retain the above copyright notice"),
     ("bsd", "#redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-3-clause", "be used to #endorse or promote products derived from this software"),
+    ("bsd-2-clause", "other #materials provided with the distribution this software is provided"),
+    ("bsd-3-clause", _ENDORSE),
     ("bsd-4-clause", "all advertising materials #mentioning features or use of this software"),
-    ("apache-2.0", f"you may not use this file except in #compliance with the {_LICENSE} you may"),
+    ("apache-2.0", f"apache {_LICENSE} {_V}2 0 {_COMPLY}"),
     ("apache-2.0", "to the #apache software foundation asf under one or more contributor"),
     ("apache-2.0", "terms and conditions for use #reproduction and distribution"),
     ("apache-1.1", "this product includes software developed by the #apache group"),
     ("agpl-3.0", "to ensure #cooperation with the community in the case of network server"),
     ("gpl-3.0", f"a free #copyleft {_LICENSE} for software and other kinds of works(?! specif)"),
     ("gfdl", "with no #invariant sections (with )?no front cover texts"),
+    ("mpl-1.1", f"mozilla public {_LICENSE} {_V}1 1 {_COMPLY}"),
     ("mpl-2.0", "if a copy of the #mpl was not distributed with this file"),
     ("mpl-2.0", "this source code form is #incompatible with secondary licenses"),
     ("cddl", "include this #cddl header in each file"),
+    ("artistic-1.0", "maintains some semblance of #artistic control over the development of the"),
+    ("artistic-2.0", "holder maintains some #artistic control over the development of that"),
     ("zlib", "the origin of this software must not be #misrepresented"),
     ("zlib", "altered source versions must be #plainly marked as such"),
     ("bsl-1.0", "#hereby granted free of charge to any person or organization obtaining a copy"),
     ("ncsa", "to deal with the software without #restriction"),
     ("postgresql", "without fee and without a written agreement is #hereby granted"),
+    ("tcl", f"#hereby grant permission to use copy modify distribute and {_LICENSE} this software"),
+    ("unicode", "to any person obtaining a copy of the #unicode data files"),
+    ("ijg", "based in part on the work of the independent #jpeg group"),
     ("openssl", "this product includes software developed by the #openssl project"),
     ("json", "the software shall be used for good not #evil"),
     ("beerware", "you think this stuff is worth it you can buy me a #beer in return"),
     ("fsfap", "are permitted in any medium without #royalty provided the copyright notice"),
+    ("fsful", "gives #unlimited permission to copy (and or )?distribute"),
+    ("latex2e", "permission is granted to make and distribute #verbatim copies of this manual"),
+    ("opl", "the open #publication works may be reproduced and distributed"),
+    ("bitstream-vera", "to any person obtaining a copy of the #fonts accompanying this"),
     ("ofl", "neither the #font software nor any of its individual components"),
     ("unlicense", "free and #unencumbered software released into the public domain"),
     ("cc0", "(waived|dedicated) all copyright and related (or|and) #neighboring rights"),
     ("public-domain", "the authors? #disclaims copyright to this source code"),
     ("public-domain", "#hereby (place|release|dedicate)[sd]? (this work )?(in|to|into) the public"),
+    ("public-domain", "dedicates? any and all #copyright interest in this (code|work) to the"),
+    ("public-domain", "is not subject to #copyright in any jurisdiction"),
     ("us-government", "the (u ?s|united states) government and is not subject to #copyright"),
     ("proprietary", "no part of this (book|publication|work|document|site) may be #reproduced"),
     ("proprietary", "may not be published broadcast rewritten or #redistributed"),
@@ -293,12 +317,13 @@ _NAMES = _rules(
     ("busl", f"business #source {_LICENSE}"),
     ("ncsa", f"#ncsa open source {_LICENSE}"),
     ("psf", f"#python software foundation {_LICENSE}"),
+    ("cnri-python", f"#cnri (s python 1 6|python|open source) {_LICENSE}"),
     ("php", f"#php {_LICENSE}"),
     ("ruby", f"#ruby (s )?{_LICENSE}"),
     ("postgresql", f"#postgresql {_LICENSE}"),
     ("openssl", f"#openssl {_LICENSE}"),
     ("zlib", f"#zlib (libpng )?{_LICENSE}"),
-    ("unicode", f"#unicode (data files and software )?{_LICENSE}"),
+    ("unicode", f"#unicode (inc |data files and software )?{_LICENSE}"),
     ("w3c", f"#w3c (software |document )(and document |notice and )?{_LICENSE}"),
     ("sleepycat", f"#sleepycat {_LICENSE}"),
     ("blueoak", f"blue #oak model {_LICENSE}"),
@@ -306,6 +331,7 @@ _NAMES = _rules(
     ("polyform-nc", f"#polyform {_NC}"),
     ("commons-clause", f"#commons clause ({_LICENSE} )?(condition|restriction)"),
     ("ofl", f"(sil )?open #font {_LICENSE}"),
+    ("opl", f"open #publication {_LICENSE}"),
     ("unlicense", "the #unlicense"),
     ("cc-by-sa", "#cc by sa"),
     ("cc-by-nd", "#cc by nd"),
@@ -375,6 +401,8 @@ _HINTS = _rules(
     ("creative-commons", "creative #commons"),
     ("creative-commons", "some rights #reserved"),
     ("public-domain", "in the #public domain"),
+    ("permissive", f"#permission is (hereby )?granted (to anyone )?to (freely )?{_ACT}"),
+    ("permissive", f"#permission to {_ACT} {_ACT} (and |or |and or )?{_ACT}"),
     ("non-commercial", "for (personal (and |or )?)?non #commercial (use|purposes) only"),
     ("non-commercial", "not for #commercial use"),
     ("copyright", "#copyright (c |© ?)?(19|20)[0-9][0-9]"),

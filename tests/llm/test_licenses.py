@@ -36,6 +36,19 @@ NOTICES = {
     "© Exemple. Tous droits réservés.": "all-rights-reserved",
     "This is free and unencumbered software released into the public domain.": "unlicense",
     "Licensed under the Example Community License.": "other",
+    'subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file'
+    " except in compliance with the License. You may obtain a copy": "mpl-1.1",
+    "may not be used to endorse or promote products derived from this software without specific"
+    " prior written permission.\n\n10. THIS PACKAGE IS PROVIDED": "",
+    "without being bound by section 3 of the GNU GPL.\n\n2. Conveying Modified Versions.": "",
+    "and/or distribute this software for any purpose with or without fee is hereby granted."
+    "\n\nTHE SOFTWARE IS PROVIDED": "0bsd",
+    "and/or distribute this software for any purpose with or without fee is hereby granted,"
+    " provided that": "isc",
+    "other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED": "bsd-2-clause",
+    "The author gives unlimited permission to copy and/or distribute it.": "fsful",
+    "Permission is granted to use these tables for anything.": "permissive",
+    "She asked for permission to use the kitchen.": "",
     "This code is not licensed under the MIT License.": "",
     "The film is not in the public domain.": "",
     "I was put on CC by mistake.": "",
