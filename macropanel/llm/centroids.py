@@ -5,7 +5,7 @@ A pass is one scan with the centroids as literals in its plan, and each task han
 column sums per cluster. No vector is shuffled, however large a cluster is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,15 @@ def fit_centroids(
     centroids = [row.vector for row in first.collect()]
     if not centroids:
         return []
-    sums = _column_sums(points, dimensions)
+    rows, least, greatest = points.selectExpr(
+        "count(*)", "min(array_min(vector))", "max(array_max(vector))"
+    ).first()
+    extent = max(greatest, -least)
+    sums = _column_sums(dimensions, rows * extent)
+    # Centroids stay within the extent of the vectors, which bounds every distance.
+    measure = _shifted_distance if dimensions * (2 * extent) ** 2 <= FARTHEST else _distance
     for _ in range(passes):
-        assigned = points.select("vector", _nearest(centroids)["cluster"].alias("cluster"))
+        assigned = points.select("vector", _nearest(centroids, measure)["cluster"].alias("cluster"))
         moved = list(centroids)
         for cluster, count, totals in assigned.groupBy("cluster").agg(F.count("*"), sums).collect():
             moved[cluster] = [int(total) // count for total in totals]
@@ -62,7 +68,7 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """
     nearest = F.lit(None).cast("struct<distance: bigint, cluster: int>")
     if centroids:
-        nearest = F.when(_is_complete(len(centroids[0])), _nearest(centroids))
+        nearest = F.when(_is_complete(len(centroids[0])), _nearest(centroids, _distance))
     return vectors.drop("cluster", "distance").select("*", F.inline_outer(F.array(nearest)))
 
 
@@ -86,27 +92,34 @@ def _is_complete(dimensions: int) -> Column:
     return (F.size("vector") == dimensions) & F.forall("vector", lambda x: x.isNotNull())
 
 
-def _nearest(centroids: Centroids) -> Column:
+def _nearest(centroids: Centroids, measure: Callable[[Sequence[int]], Column]) -> Column:
     """``(distance, cluster)`` of the nearest centroid, as the least of all such structs."""
     choices = (
-        F.struct(_distance(centroid).alias("distance"), F.lit(no).alias("cluster"))
+        F.struct(measure(centroid).alias("distance"), F.lit(no).alias("cluster"))
         for no, centroid in enumerate(centroids)
     )
     return F.array_min(F.array(*choices))
 
 
 def _distance(centroid: Sequence[int]) -> Column:
-    literal = F.expr(f"array({', '.join(f'{component}L' for component in centroid)})")
+    literal = F.expr(_literal(centroid))
     gaps = F.zip_with("vector", literal, lambda x, centre: F.try_subtract(x, centre))
     total = F.aggregate(gaps, F.expr("0L"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
     return F.coalesce(total, F.lit(FARTHEST))
 
 
-def _column_sums(points: DataFrame, dimensions: int) -> Column:
-    """One plain sum per component: in 64 bits if none can overflow, else in decimals."""
-    count, least, greatest = points.selectExpr(
-        "count(*)", "min(array_min(vector))", "max(array_max(vector))"
-    ).first()
-    kind = "bigint" if count * max(greatest, -least) <= FARTHEST else "decimal(38)"
+def _shifted_distance(centroid: Sequence[int]) -> Column:
+    """The distance less the vector's squared length. It ranks centroids alike, in fewer steps."""
+    terms = f"zip_with(vector, {_literal(-2 * c for c in centroid)}, (x, factor) -> x * factor)"
+    return F.expr(f"aggregate({terms}, {sum(c * c for c in centroid)}L, (total, x) -> total + x)")
+
+
+def _literal(components: Iterable[int]) -> str:
+    return f"array({', '.join(f'{component}L' for component in components)})"
+
+
+def _column_sums(dimensions: int, bound: int) -> Column:
+    """One plain sum per component: in 64 bits if their ``bound`` fits, else in decimals."""
+    kind = "bigint" if bound <= FARTHEST else "decimal(38)"
     sums = (f"sum(CAST(vector[{no}] AS {kind}))" for no in range(dimensions))
     return F.expr(f"array({', '.join(sums)})")

@@ -1,6 +1,7 @@
 """Integer k-means equals a plain loop, whatever the partitioning."""
 
 from hashlib import sha256
+from math import isqrt
 from random import Random
 
 import duckdb
@@ -59,6 +60,14 @@ def test_ties_repeats_few_vectors_and_huge_ones_equal_a_plain_loop(spark, extent
     assert_same_rows(result.select(*columns), expected)
 
 
+@pytest.mark.parametrize("extent", [isqrt(FARTHEST // 8), isqrt(FARTHEST // 8) + 1])
+def test_opposite_corners_on_either_side_of_an_overflow(spark, extent):
+    corners = [[x * extent, y * extent] for x in (-1, 1) for y in (-1, 0, 1)]
+    rows = list(enumerate(corners))
+    centroids = fit_centroids(spark.createDataFrame(rows, VECTORS), 2, clusters=2, passes=2)
+    assert centroids == plain_centroids(rows, 2, 2)
+
+
 def test_a_centroid_without_vectors_stays_and_assigning_shuffles_nothing(spark, capsys):
     vectors = spark.createDataFrame([(no, [7, -7]) for no in range(4)], VECTORS)
     centroids = fit_centroids(vectors, 2, clusters=2)
