@@ -1,5 +1,7 @@
 """Releases of the leading indicators: files that each restate the past, named in time order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from macropanel.functions.columns import checksum_of, text_array
 from macropanel.functions.numbers import TOLERANCE, finite_or_null, is_finite, nan_to_null
 from macropanel.functions.text import matches_path
 from macropanel.operators.upsert import stack
-from macropanel.sources.tables import read_table
+from macropanel.sources.landed import WITHDRAWN
+from macropanel.sources.tables import landed_table, read_table
 from macropanel.storage.store import Store
 from macropanel.storage.versions import WHOLE, VersionedTable
 
@@ -29,18 +32,21 @@ def in_newest_release(facts: DataFrame) -> Column:
     return F.col("source_file").isin(release_names(facts, newest=1))
 
 
-def merge_releases(history: VersionedTable, facts: DataFrame) -> DataFrame:
+def merge_releases(
+    history: VersionedTable, facts: DataFrame, withdrawn: Sequence[str] = ()
+) -> DataFrame:
     """Upsert the releases among ``facts`` into a history with one row per cell.
 
     A checksum of each merged release is committed with the rows. A release is therefore counted
-    once, and the order of merging does not matter. If one has been replaced, the history is built
-    again, for which ``facts`` must still hold all its releases.
+    once, and the order of merging does not matter. If one has been replaced or ``withdrawn``, the
+    history is built again, for which ``facts`` must still hold all its other releases.
     """
     merged = history.note("releases", {})
     releases = facts.where(matches_path(F.col("source_file"), RELEASE_FILES)).groupBy("source_file")
     found = dict(releases.agg(checksum_of(F.xxhash64(*CELL, "value"))).collect())
-    if any(found.get(name, checksum) != checksum for name, checksum in merged.items()):
-        if missing := sorted(merged.keys() - found.keys()):
+    known = dict.fromkeys(withdrawn) | found
+    if any(known.get(name, checksum) != checksum for name, checksum in merged.items()):
+        if missing := sorted(merged.keys() - known.keys()):
             raise ValueError(f"a release was replaced, but {missing} are no longer there to merge")
         merged = {}
     pending = sorted(found.keys() - merged.keys())
@@ -70,7 +76,11 @@ def leading_release_merge(
 ) -> DataFrame:
     """Merge all releases into one history in which the newest release of each cell wins."""
     history = Store(spark, output_dir).table("leading_history")
-    return merge_releases(history, read_table(spark, input_dir, "indicator_facts"))
+    landed, withdrawn = landed_table(spark, input_dir, "indicator_facts"), []
+    if landed.ledger.current():
+        gone = landed.changed_files(after=0).where(F.col("status") == WITHDRAWN)
+        withdrawn = release_names(gone.withColumnRenamed("path", "source_file"))
+    return merge_releases(history, read_table(spark, input_dir, "indicator_facts"), withdrawn)
 
 
 def leading_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:

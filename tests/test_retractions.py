@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from macropanel.cli import main
 from macropanel.operators.exact_means import means_of_sums, signed_sums
 from macropanel.plans.indicators.panels import short_term_panel
-from macropanel.plans.landing import land_documents, land_facts, land_responses
+from macropanel.plans.indicators.releases import leading_release_merge
+from macropanel.plans.landing import land_cube_extracts, land_documents, land_facts, land_responses
 from macropanel.plans.monitor.facts import FACT_COLUMNS, economic_monitor
 from macropanel.plans.prices.history import price_history_update
 from macropanel.sources.tables import landed_table, read_table
@@ -138,7 +139,8 @@ def test_short_term_means_follow_replacements_and_stops(spark, folders, deliver,
 
 def test_a_mirror_takes_back_deleted_and_renamed_files(spark, folders, deliver, stopped, tmp_path):
     downloads, tables, output = folders
-    folder, table = tmp_path / "downloads/short_term", landed_table(spark, tables, "indicator_facts")
+    folder = tmp_path / "downloads/short_term"
+    table = landed_table(spark, tables, "indicator_facts")
 
     def land(mirror: bool = True) -> list[float]:
         land_facts(spark, downloads, tables, mirror=mirror)
@@ -165,14 +167,30 @@ def test_a_mirror_takes_back_deleted_and_renamed_files(spark, folders, deliver,
     assert batches == [[(1, 1), (2, 1)], [(1, -1)], [(2, -1), (2, 1)]]
 
 
-def test_a_mirror_keeps_skipped_releases_and_refuses_a_lost_folder(spark, folders, deliver):
-    downloads, tables, _ = folders
+def test_a_release_goes_if_deleted_but_not_if_skipped_or_lost(spark, folders, deliver, tmp_path):
+    downloads, tables, output = folders
+
+    def merged() -> list[tuple]:
+        return rows_of(leading_release_merge(spark, tables, output).select("value", "releases"))
+
     for number in (1, 2):
         deliver({f"leading/{number}.csv": facts(jan=number)})
         land_facts(spark, downloads, tables, newest_release_only=True, mirror=True)
     with pytest.raises(ValueError, match="absent or empty"):
         main(["land", "--downloads", f"{downloads}-lost", "--input", tables, "--mirror"])
-    assert_same_rows(read_table(spark, tables, "indicator_facts").select("value"), [(1.0,), (2.0,)])
+    assert merged() == [(2, 2)]
+    (tmp_path / "downloads/leading/2.csv").unlink()
+    main(["land", "--downloads", downloads, "--input", tables, "--mirror"])
+    assert merged() == [(1, 1)]
+
+
+def test_a_deleted_extract_leaves_the_cube(spark, folders, deliver, tmp_path):
+    downloads, tables, _ = folders
+    deliver({f"cubes/{name}.csv": "Date,KOR;P;ST;M\n2020-01-01,1\n" for name in ("pmi", "old")})
+    land_cube_extracts(spark, downloads, tables)
+    (tmp_path / "downloads/cubes/old.csv").unlink()
+    land_cube_extracts(spark, downloads, tables, mirror=True)
+    assert rows_of(read_table(spark, tables, "cube_observations").select("dataset")) == [("pmi",)]
 
 
 def test_a_deleted_workbook_leaves_the_monitor_stream(spark, folders, deliver, tmp_path):
