@@ -4,12 +4,14 @@ Folders are listed and files are read by tasks. Names stay in DataFrames through
 the same for a hundred files as for a billion, and a join decides which files are opened.
 """
 
+import os
 from collections.abc import Iterator
-from itertools import pairwise
+from contextlib import suppress
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa
 # A task holds files of about this many bytes at a time, or one larger file.
 _HELD_BYTES = 2**24
 
+# The task that lists a mounted folder holds this many names at a time, and looks up the first lot.
+_LOT_ENTRIES = 10_000
+
 
 def list_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     """``(path, size, modified_at)`` of the files that match any pattern such as ``a/*.csv``.
@@ -34,25 +39,33 @@ def list_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     Paths are relative to the folder, and ``*`` spans subfolders. Empty files are listed. Names that
     begin with a point or an underscore are not, and an absent folder has no files. Each level of
     the tree is one job, in which the folders found so far are shared among tasks.
+
+    On a mounted file system each size and time costs a request of its own. Of a crowded folder one
+    task therefore streams only the names, and all tasks of the next job look them up.
     """
     root = SharedPath(spark, folder).qualified()
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = task_file_system(root)
         for batch in batches:
-            for parent in batch["path"].to_pylist():
-                yield from _entries(system, base, parent).to_batches(10_000)
+            names = []
+            for path in batch["path"].to_pylist():
+                if not path or path.endswith("/"):
+                    yield from _entries(system, base, path)
+                else:
+                    names.append(path)
+            yield _looked_up(system, base, names)
 
-    # The path of a folder ends in a slash.
     tops = {pattern[: pattern.rfind("/", 0, pattern.index("*")) + 1] for pattern in patterns}
     tops = sorted(top for top in tops if not top.startswith(tuple(tops - {top})))
-    folders, count = spark.range(1).select(F.explode(text_array(tops)).alias("path")), len(tops)
+    pending, count = spark.range(1).select(F.explode(text_array(tops)).alias("path")), len(tops)
     levels, path = [], F.col("path")
     while count:
-        levels.append(staged(dealt_out(folders, count).mapInArrow(list_folders, LISTING)))
-        folders = levels[-1].where(path.endswith("/")).select(path)
-        count = folders.count()
-    return stack(*levels).where(any_of(matches_path(path, pattern) for pattern in patterns))
+        levels.append(staged(dealt_out(pending, count).mapInArrow(list_folders, LISTING)))
+        pending = levels[-1].where("size IS NULL").select(path)
+        count = pending.count()
+    files = stack(*levels).where("size IS NOT NULL")
+    return files.where(any_of(matches_path(path, pattern) for pattern in patterns))
 
 
 def require_entries(spark: SparkSession, folder: str) -> None:
@@ -90,14 +103,44 @@ def newest_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return list_files(spark, folder, pattern).agg(F.max("path")).first()[0]
 
 
-def _entries(system: FileSystem, base: str, parent: str) -> pa.Table:
-    endings = {FileType.File: "", FileType.Directory: "/"}
-    folder = FileSelector(f"{base}/{parent}".rstrip("/"), allow_not_found=True)
-    listed = system.get_file_info(folder)
-    shown = [entry for entry in listed if entry.type in endings and entry.base_name[0] not in "._"]
-    paths = [parent + entry.base_name + endings[entry.type] for entry in shown]
-    times = [(entry.mtime_ns or 0) // 1000 for entry in shown]
-    return pa.table([paths, [entry.size for entry in shown], times], schema=_ENTRIES)
+def _entries(system: FileSystem, base: str, parent: str) -> Iterator[pa.RecordBatch]:
+    """What a folder holds. Entries without a size have yet to be looked at."""
+    folder = f"{base}/{parent}".rstrip("/")
+    if not isinstance(system, LocalFileSystem):
+        listed = system.get_file_info(FileSelector(folder, allow_not_found=True))
+        for some in _lots(entry for entry in listed if _is_shown(entry.base_name)):
+            yield _described([parent + entry.base_name for entry in some], some)
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as listed:
+        lots = _lots(parent + entry.name for entry in listed if _is_shown(entry.name))
+        yield _looked_up(system, base, next(lots, []))
+        for paths in lots:
+            yield pa.RecordBatch.from_pylist([{"path": path} for path in paths], _ENTRIES)
+
+
+def _is_shown(name: str) -> bool:
+    return name[0] not in "._"
+
+
+def _lots(items: Iterator) -> Iterator[list]:
+    while lot := list(islice(items, _LOT_ENTRIES)):
+        yield lot
+
+
+def _looked_up(system: FileSystem, base: str, paths: list[str]) -> pa.RecordBatch:
+    return _described(paths, system.get_file_info([f"{base}/{path}" for path in paths]))
+
+
+def _described(paths: list[str], entries: list[FileInfo]) -> pa.RecordBatch:
+    """The files and folders among entries. The path of a folder ends in a slash."""
+    rows = []
+    for path, entry in zip(paths, entries):
+        if entry.type == FileType.Directory:
+            rows.append({"path": f"{path}/"})
+        elif entry.type == FileType.File:
+            time = (entry.mtime_ns or 0) // 1000
+            rows.append({"path": path, "size": entry.size, "modified_at": time})
+    return pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
 
 def _content(system: FileSystem, path: str) -> bytes | None:

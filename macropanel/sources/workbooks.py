@@ -1,8 +1,8 @@
 """Cells of XLSX workbooks that are stored as rows ``(path, content)``.
 
 A workbook is a zip archive, so one task takes it apart. Its sheets, which cost far more to parse,
-are then dealt out to all tasks, still compressed. Only stored cell values are taken; everything
-that gives them meaning happens in Spark.
+are then dealt out to all tasks, still compressed, and long ones in ranges of rows. Only stored cell
+values are taken; everything that gives them meaning happens in Spark.
 """
 
 import gzip
@@ -12,6 +12,7 @@ import shutil
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from macropanel.operators.arrays import dealt_out
 from macropanel.operators.upsert import stack
+from macropanel.sources.sheet_ranges import IrregularSheet, row_ranges
 from macropanel.storage.scratch import staged
 
 # Cell texts of one sheet by row and column, both from 1.
@@ -29,10 +31,13 @@ Grid = dict[tuple[int, int], str]
 
 UNREADABLE = "unreadable"
 
+# A task parses about this much of a sheet's XML at a time, which is some 100,000 cells.
+RANGE_BYTES = 2**22
+
 _BATCH_CELLS = 10_000
 
 # A unit of work: sheets with a copy of their workbook's shared strings, or nulls if it is damaged.
-_SHEETS = pa.list_(pa.struct({"name": pa.string(), "xml": pa.binary()}))
+_SHEETS = pa.list_(pa.struct({"name": pa.string(), "rows_before": pa.int64(), "xml": pa.binary()}))
 _FILE = {"path": pa.string(), "file": pa.int64()}
 _BUNDLES = pa.schema(_FILE | {"strings": pa.binary(), "sheets": _SHEETS})
 
@@ -57,6 +62,7 @@ def decode_cells(
     header_rows: Mapping[str, int] | None = None,
     sheet: str | None = None,
     refine: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """One row ``(path, sheet, row_idx, col_idx, row_label, text)`` per non-empty cell.
 
@@ -67,6 +73,9 @@ def decode_cells(
     Only a whole file counts, so the cells are stored and those of files with a damaged sheet are
     then left out. ``refine`` may filter and convert rows one by one before they are stored. It must
     keep ``problem``, the rows that have one, and the hash ``file``, which tells workbooks apart.
+
+    A sheet with more than ``range_bytes`` of XML is shared among tasks, with the same result. One
+    whose rows are not numbered in order, or that holds XML comments, is parsed by a single task.
     """
     header_rows = dict(header_rows or {})
     schema = pa.schema(
@@ -85,40 +94,41 @@ def decode_cells(
         return pa.record_batch([*names, rows, columns, *texts], schema=schema)
 
     def decode(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, name, grid in _read_sheets(bundles):
+        for file, name, grid, rows_before in _read_sheets(bundles):
             if grid is None:
                 yield pa.RecordBatch.from_pylist([file | {"problem": UNREADABLE}], schema)
             elif sheet in (None, name):
-                remaining = iter(grid)
+                remaining = (place for place in grid if not 0 < place[0] <= rows_before)
                 while places := list(islice(remaining, _BATCH_CELLS)):
                     yield sheet_batch(file, name, grid, places)
 
-    rows = staged(refine(_sheet_bundles(workbooks).mapInArrow(decode, from_arrow_schema(schema))))
+    work = _sheet_bundles(workbooks, range_bytes, max(header_rows.values(), default=0))
+    rows = staged(refine(work.mapInArrow(decode, from_arrow_schema(schema))))
     damaged = staged(rows.where(F.col("problem") == UNREADABLE).distinct())
     return stack(rows.join(damaged.select("file"), "file", "left_anti"), damaged).drop("file")
 
 
-def count_sheets(workbooks: DataFrame) -> DataFrame:
+def count_sheets(workbooks: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``(path, sheets)``, counting empty sheets too; null for an unreadable file."""
     schema = pa.schema(_FILE | {"sheet": pa.string(), "is_whole": pa.bool_()})
 
     def check(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, name, grid in _read_sheets(bundles):
+        for file, name, grid, _ in _read_sheets(bundles):
             found = file | {"sheet": name, "is_whole": grid is not None}
             yield pa.RecordBatch.from_pylist([found], schema)
 
     sheets = F.when(F.bool_and("is_whole"), F.count_distinct("sheet")).cast("int").alias("sheets")
-    checked = _sheet_bundles(workbooks).mapInArrow(check, from_arrow_schema(schema))
+    checked = _sheet_bundles(workbooks, range_bytes).mapInArrow(check, from_arrow_schema(schema))
     return checked.groupBy(*_FILE).agg(sheets).drop("file")
 
 
-def _sheet_bundles(workbooks: DataFrame) -> DataFrame:
+def _sheet_bundles(workbooks: DataFrame, range_bytes: int, head_rows: int = 0) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for no, content in enumerate(batch["content"]):
                 file = batch.select(list(_FILE)).slice(no, 1).columns
                 try:
-                    for strings, sheets in _unpacked(content.as_py()):
+                    for strings, sheets in _unpacked(content.as_py(), range_bytes, head_rows):
                         yield pa.record_batch([*file, [strings], [sheets]], schema=_BUNDLES)
                 except _DAMAGE:
                     yield pa.record_batch([*file, [None], [None]], schema=_BUNDLES)
@@ -127,7 +137,9 @@ def _sheet_bundles(workbooks: DataFrame) -> DataFrame:
     return dealt_out(files.mapInArrow(unpack, from_arrow_schema(_BUNDLES)))
 
 
-def _unpacked(content: bytes) -> Iterator[tuple[bytes, list[tuple[str, bytes]]]]:
+def _unpacked(
+    content: bytes, range_bytes: int, head_rows: int
+) -> Iterator[tuple[bytes, list[tuple[str, int, bytes]]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, strings = {}, b""
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -138,14 +150,26 @@ def _unpacked(content: bytes) -> Iterator[tuple[bytes, list[tuple[str, bytes]]]]
         tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
         sheets = []
         for tab in tabs:
-            if sheets and _MAX_OVERHEAD * sum(len(xml) for _, xml in sheets) >= len(strings):
-                yield strings, sheets
-                sheets = []
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-            sheets.append((attributes["name"], _packed(archive, parts[attributes["id"]])))
+            for piece in _packed_ranges(archive, parts[attributes["id"]], range_bytes, head_rows):
+                if sheets and _MAX_OVERHEAD * sum(len(xml) for *_, xml in sheets) >= len(strings):
+                    yield strings, sheets
+                    sheets = []
+                sheets.append((attributes["name"], *piece))
         yield strings, sheets
 
 
+def _packed_ranges(
+    archive: zipfile.ZipFile, part: str, range_bytes: int, head_rows: int
+) -> list[tuple[int, bytes]]:
+    """The ranges of a sheet as gzip streams, each with the number of the last row before it."""
+    if archive.getinfo(part).file_size > range_bytes:
+        with suppress(IrregularSheet), archive.open(part) as xml:
+            ranges = row_ranges(xml, range_bytes, head_rows)
+            return [(before, gzip.compress(document, 1, mtime=0)) for before, document in ranges]
+    return [(0, _packed(archive, part))]
+
+
 def _packed(archive: zipfile.ZipFile, part: str) -> bytes:
     """One part as a gzip stream of its own, without ever holding it uncompressed."""
     packed = io.BytesIO()
@@ -156,10 +180,10 @@ def _packed(archive: zipfile.ZipFile, part: str) -> bytes:
 
 def _read_sheets(
     bundles: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[dict, str | None, Grid | None]]:
-    """File, name and cells of each sheet in turn; the cells are None where damage shows.
+) -> Iterator[tuple[dict, str | None, Grid | None, int]]:
+    """File, name, cells and ``rows_before`` of each sheet or range of one in turn.
 
-    A workbook without sheets gives an empty one without a name.
+    The cells are None where damage shows. A workbook without sheets gives an empty, nameless one.
     """
     for batch in bundles:
         for bundle in batch.to_struct_array():
@@ -170,11 +194,11 @@ def _read_sheets(
                 strings = [_string(item) for item in items]
                 for sheet in sheets or ():
                     with gzip.open(io.BytesIO(sheet["xml"])) as xml:
-                        yield file, sheet["name"], _read_sheet(xml, strings)
+                        yield file, sheet["name"], _read_sheet(xml, strings), sheet["rows_before"]
             except _DAMAGE:
                 sheets = None
             if not sheets:
-                yield file, None, None if sheets is None else {}
+                yield file, None, None if sheets is None else {}, 0
 
 
 def _read_sheet(xml: io.BufferedIOBase, strings: list[str]) -> Grid:

@@ -1,7 +1,10 @@
 """Single large files and crowded folders are shared among tasks. All files are made up."""
 
+from collections import Counter
 from datetime import date, timedelta
+from io import BytesIO
 from random import Random
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,11 +15,12 @@ from macropanel.plans.landing import land_cube_extracts, land_facts
 from macropanel.sources.csv_files import CsvFiles, read_csv
 from macropanel.sources.csv_text import field_value
 from macropanel.sources.folders import list_files, with_content
+from macropanel.sources.sheet_ranges import row_ranges
 from macropanel.sources.tables import append_rows, read_table
 from macropanel.sources.workbooks import count_sheets, decode_cells
 from tests.support.builders import sheet_xml, workbook, write_files
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.documents import csv_rows
+from tests.support.documents import csv_rows, workbook_sheets
 
 FILES = "path string, content binary"
 
@@ -140,6 +144,72 @@ def test_a_workbook_with_any_damaged_sheet_gives_only_its_reject(frame):
     assert_same_rows(count_sheets(files), zip(books, [5, 0, None, None]))
 
 
+@pytest.mark.parametrize("range_bytes", [7, 3000])
+def test_one_long_sheet_is_parsed_by_several_tasks_and_keeps_its_headers(frame, range_bytes):
+    random = Random(range_bytes)
+    texts = [None, None, 1.5, "</row>", "금 & <row r='1'>"]
+    book = workbook({"long": sheet_xml([random.choices(texts, k=6) for _ in range(400)], 2)})
+    cells = decode_cells(
+        frame(FILES, [("a", book)]),
+        {"absent": 1, "name": 3, "unit": 5},
+        refine=lambda rows: rows.withColumn("task", F.spark_partition_id()),
+        range_bytes=range_bytes,
+    )
+    grid = workbook_sheets(book)["long"]
+    expected = [
+        (row, column, grid.get((row, 1)), text, *(grid.get((no, column)) for no in (1, 3, 5)), None)
+        for (row, column), text in grid.items()
+    ]
+    assert_same_rows(cells.drop("path", "sheet", "task"), expected)
+    assert cells.select("task").distinct().count() >= 8
+
+
+def test_irregular_and_damaged_sheets_give_the_same_cells_in_ranges_as_whole(frame):
+    upper, lower = sheet_xml([["a", 1]] * 20), sheet_xml([["b", 2]] * 20, 30)
+    quoted = f'<row r="25"><c t="inlineStr"><is><t><![CDATA[{lower}]]></t></is></c></row>'
+    sheets = {
+        "comment": f"{upper}<!-- {lower} -->",
+        "quoted rows": upper + quoted,
+        "unnumbered": upper + "<row><c><v>7</v></c></row>" * 20,
+        "out of order": lower + upper,
+        "repeated": upper + upper.replace(">a<", ">c<"),
+        "empty rows": upper + '<row r="21"/>\n<row spans="1:2" r="22"></row>\n' + lower,
+        "bad middle": f'{upper}<row r="25"><c></row>{lower}',
+        "bad end": f"{upper}{lower}<",
+    }
+    files = frame(FILES, [(name, workbook({"tab": xml})) for name, xml in sheets.items()])
+    in_ranges = decode_cells(files, {"name": 1}, range_bytes=300)
+    assert_same_rows(in_ranges, decode_cells(files, {"name": 1}))
+    counts = [(name, None if name.startswith("bad") else 1) for name in sheets]
+    assert_same_rows(count_sheets(files, range_bytes=300), counts)
+
+
+def test_ranges_are_bounded_documents_also_with_prefixed_tags():
+    rows = "".join(f'\n<x:row r="{no}"><x:c><x:v>1</x:v></x:c></x:row>' for no in range(1, 500))
+    xml = (
+        '\N{BYTE ORDER MARK}<?xml version="1.0"?>\r\n<x:worksheet xmlns:x="urn:test"><x:cols/>'
+        f"<x:sheetData>{rows}</x:sheetData><x:rowBreaks/></x:worksheet>"
+    )
+    owned = []
+    for rows_before, document in row_ranges(BytesIO(xml.encode()), 500, head_rows=2):
+        numbers = [int(row.get("r")) for row in ElementTree.fromstring(document)[1]]
+        assert numbers[:2] == [1, 2] and len(document) < 1000
+        owned += [no for no in numbers if no > rows_before]
+    assert owned == list(range(1, 500))
+
+
+def test_the_files_of_one_crowded_folder_are_looked_up_by_several_tasks(spark, tmp_path):
+    pages = {f"pages/{no}.html": "x" * (no % 3) for no in range(25_000)}
+    pages |= {f"pages/folder{no}.html/inner.html": "y" for no in range(20)}
+    folder = write_files(tmp_path, pages | {f"pages/.{no}.html": "" for no in range(20)})
+    (tmp_path / "pages/dangling.html").symlink_to(tmp_path / "absent")
+    files = list_files(spark, folder, "pages/*.html")
+    assert_same_rows(files.select("path", "size"), [(n, len(text)) for n, text in pages.items()])
+    assert files.where("modified_at IS NULL").isEmpty()
+    per_task = Counter(rows_of(files.select(F.input_file_name())))
+    assert len(per_task) > 8 and max(per_task.values()) <= 10_000
+
+
 def test_a_listing_has_nested_and_empty_files_but_no_hidden_ones(spark, tmp_path):
     wanted = {"a/1.csv": "x", "a/b/c/금 5%+[2].csv": "yy", "a/empty.csv": "", "z/d.csv/2.txt": "z"}
     others = ["a/.draft.csv", "a/_temporary/3.csv", "a/4.csv.bak", "ab/5.csv", "6.csv"]
