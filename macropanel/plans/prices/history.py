@@ -50,8 +50,12 @@ def history_table(store: Store, buckets: int = 2) -> HistoryTable:
     ``read_key`` gives the rows of one instrument, and ``read_spans("2021-01", "2021-03")`` those of
     some months.
     """
-    span = month_span(F.col("period"))
-    return HistoryTable(store.spark, store.path("price_history"), "instrument", buckets, span)
+    return by_month(store, "price_history", "instrument", buckets)
+
+
+def by_month(store: Store, name: str, key: str, buckets: int = 1) -> HistoryTable:
+    """A published table that is stored by the month of its ``period`` and by hash of a key."""
+    return HistoryTable(store.spark, store.path(name), key, buckets, month_span(F.col("period")))
 
 
 def read_saved_rows(spark: SparkSession, input_dir: str) -> DataFrame:

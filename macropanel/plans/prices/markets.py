@@ -1,6 +1,8 @@
 """Instruments seen together, by the market whose watch list they are on."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from macropanel.operators.asof import best_known_join
 from macropanel.operators.correlation import correlate_members
 from macropanel.operators.ranking import number_within
 from macropanel.operators.reshape import align
+from macropanel.parallel import together
 from macropanel.plans.cubes.pmi import monthly_pmi_rows
-from macropanel.plans.prices.history import history_table, price_history_update
+from macropanel.plans.prices.history import by_month, history_table, price_history_update
 from macropanel.plans.prices.quotes import read_quotes, with_returns
+from macropanel.sources.fingerprints import row_checksum
 from macropanel.sources.tables import read_table
+from macropanel.storage.history import HistoryTable
 from macropanel.storage.store import Store
 
 # The six kinds of instrument on a market's watch list.
@@ -30,8 +35,7 @@ WATCHED_KINDS = (
 
 def read_watch_lists(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """The distinct ``(instrument, market, *columns)`` of the instruments that have a market."""
-    instruments = read_table(spark, input_dir, "instruments")
-    return instruments.where(present("market")).select("instrument", "market", *columns).distinct()
+    return _watch_lists(read_table(spark, input_dir, "instruments"), *columns)
 
 
 def market_close_panel(
@@ -45,21 +49,56 @@ def market_close_panel(
 
     A day stays even if none of its closes is a number; such closes are reported. Without
     ``refresh`` the history already published in ``output_dir`` is used as it is.
+
+    The rows are also kept by month, as ``market_closes``, so only the months that have changed in
+    the history are read and aligned again. Positions move with every new day, and are numbered
+    afresh from that table.
     """
-    store = Store(spark, output_dir)
+    store, name = Store(spark, output_dir), "market_close_panel"
     if refresh:
         price_history_update(spark, input_dir, store.folder)
-    history = history_table(store).read().select("instrument", "period", "close_price")
-    closes = history.withColumn("value", parse_price(F.col("close_price")))
-    watched = read_watch_lists(spark, input_dir, "kind").where(F.col("kind").isin(*kinds))
-    listed = closes.where(present("period")).join(watched, "instrument")
-    aligned = align(listed, ["market", "period"], "kind", dict(zip(kinds, kinds)))
-    panel = number_within(aligned, ["market"], [F.desc("period")])
-    return store.publish(
-        "market_close_panel",
-        panel.select("market", "period", F.col("position").cast("int"), *kinds),
-        rejects=closes.where(present("close_price") & ~present("value")).drop("value"),
+    sources, instruments = [history_table(store)], read_table(spark, input_dir, "instruments")
+    closes = publish_closes(store, "market_closes", sources, instruments, kinds, rejects=name)
+    panel = number_within(closes, ["market"], [F.desc("period")])
+    position = F.col("position").cast("int")
+    return store.publish(name, panel.select("market", "period", position, *kinds))
+
+
+def publish_closes(
+    store: Store,
+    name: str,
+    sources: Sequence[HistoryTable],
+    instruments: DataFrame,
+    kinds: Sequence[str] = WATCHED_KINDS,
+    history: Callable[..., DataFrame] = lambda rows: rows,
+    rejects: str | None = None,
+) -> DataFrame:
+    """Bring the table ``(market, period, *kinds)`` up to date in the months that have changed.
+
+    ``history`` turns some months of the ``sources`` into one ``close_price`` per ``instrument`` and
+    ``period``. Closes that are no numbers are kept alike, among the rejects of this table or of the
+    one named by ``rejects``. After a change of instruments or kinds all months are built again.
+    """
+    watched = _watch_lists(instruments, "kind").where(F.col("kind").isin(*kinds))
+    basis = json.dumps([row_checksum(instruments), *kinds])
+
+    def closes(*months: DataFrame) -> DataFrame:
+        texts = history(*months).select("instrument", "period", "close_price")
+        return texts.withColumn("value", parse_price(F.col("close_price")))
+
+    def aligned(*months: DataFrame) -> DataFrame:
+        listed = closes(*months).where(present("period")).join(watched, "instrument")
+        return align(listed, ["market", "period"], "kind", dict(zip(kinds, kinds)))
+
+    def unusable(*months: DataFrame) -> DataFrame:
+        return closes(*months).where(present("close_price") & ~present("value")).drop("value")
+
+    refused = by_month(store, f"rejects/{rejects or name}", "instrument")
+    panel, _ = together(
+        partial(by_month(store, name, "market").derive_from, sources, aligned, basis),
+        partial(refused.derive_from, sources, unusable, basis),
     )
+    return panel
 
 
 def market_correlations(spark: SparkSession, input_dir: str, min_days: int = 20) -> DataFrame:
@@ -93,3 +132,7 @@ def price_indicator_asof(spark: SparkSession, input_dir: str, subject: str = "KN
         "pmi.period AS pmi_period",
         "pmi.value AS pmi_value",
     )
+
+
+def _watch_lists(instruments: DataFrame, *columns: str) -> DataFrame:
+    return instruments.where(present("market")).select("instrument", "market", *columns).distinct()

@@ -1,6 +1,8 @@
 """Tables of many series over time, laid out so that an update costs what is new."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,7 @@ class HistoryTable(VersionedTable):
 
     def read_spans(self, first: str, last: str) -> DataFrame:
         """The current rows of a range of spans, ends included, read from their parts only."""
-        return self._read_where(lambda part: first <= part.rpartition("_")[0] <= last)
+        return self._read_where(lambda part: first <= _span_of(part) <= last)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The buckets that hold the keys of some rows, over all time."""
@@ -102,6 +104,29 @@ class HistoryTable(VersionedTable):
         }
         self.commit(Version(parts, written.schema, version.notes | resolution | notes))
 
+    def derive_from(
+        self, sources: Sequence["HistoryTable"], derive: Callable[..., DataFrame], basis: str
+    ) -> DataFrame:
+        """Make this table equal ``derive`` of the rows of each source, and return it.
+
+        A span of the result must depend only on the same span of the sources. Just the spans that
+        have changed in one of them since the last call are read and written, however many updates
+        lie between. ``basis`` stands for all else that ``derive`` uses; a new one rebuilds all.
+        """
+        stamps, version = _span_stamps(sources), self.current()
+        is_known = bool(version) and version.notes.get("basis") == basis
+        if not is_known:
+            version = Version({}, {}, {"buckets": self.buckets, "basis": basis, "spans": {}})
+        stale = {span for span, _ in stamps.items() ^ version.notes["spans"].items()}
+        if stale or not is_known:
+            rows = derive(*(s._read_where(lambda part: _span_of(part) in stale) for s in sources))
+            written = self.draft({WHOLE: rows}, **(version.notes | {"spans": stamps}))
+            kept = {name: at for name, at in version.parts.items() if _span_of(name) not in stale}
+            if strays := sorted({*map(_span_of, written.parts)} - stale):
+                raise ValueError(f"rows for {strays} were derived from other spans")
+            self.commit(Version(kept | written.parts, written.schema, written.notes))
+        return self.read()
+
     def draft(self, parts: Mapping[str, DataFrame], **notes: Any) -> Version:
         if set(parts) != {WHOLE}:
             raise ValueError("the parts of a history follow from its rows")
@@ -129,6 +154,19 @@ def _under(name: str) -> str:
     return name.partition("+")[0]
 
 
+def _span_of(part: str) -> str:
+    return part.rpartition("_")[0]
+
+
+def _span_stamps(tables: Sequence[HistoryTable]) -> dict[str, str]:
+    """A digest of the folders of each span. A folder is written once, so new rows change it."""
+    digests = defaultdict(sha256)
+    for version in filter(None, (table.current() for table in tables)):
+        for name, folder in sorted(version.parts.items()):
+            digests[_span_of(name)].update(folder.encode())
+    return {span: digest.hexdigest() for span, digest in digests.items()}
+
+
 def _outweigh(layers: list[int], rows: int) -> bool:
     return len(layers) > _MAX_LAYERS or _LAYER_RATIO * sum(layers) > rows
 

@@ -324,3 +324,7 @@ def market_close_panel(folder):
         for position, (period, closes) in enumerate(sorted(grouped(quotes).items())[::-1], 1):
             by_kind = dict(means(((kind,), close) for kind, close in closes))
             yield market, period, position, *map(by_kind.get, WATCHED_KINDS)
+
+
+def stream_market_closes(folder):
+    return [(market, period, *closes) for market, period, _, *closes in market_close_panel(folder)]

@@ -3,8 +3,10 @@
 import io
 import json
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
@@ -53,6 +55,19 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Corrupt the files with these addresses within the block, so that reading any would fail."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    contents = [path.read_bytes() for path in paths]
+    assert paths
+    for path in paths:
+        path.write_bytes(b"corrupted by the test")
+    yield
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+
+
 def sheet_xml(rows: Sequence[Sequence], first_row: int = 1) -> str:
     """Sheet rows with numbers and inline strings; None leaves a cell out."""
 

@@ -1,26 +1,26 @@
 """A history is stored by month and bucket, and an update touches only what it must."""
 
 from datetime import date, timedelta
-from pathlib import Path
 from random import Random
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from macropanel.functions.periods import month_span
 from macropanel.plans.prices.history import (
+    by_month,
     history_table,
     price_history_months,
     price_history_update,
 )
+from macropanel.plans.prices.markets import market_close_panel
 from macropanel.sources.tables import SCHEMAS, append_rows
 from macropanel.storage.history import HistoryTable
 from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
 from tests.support import brute_force
 from tests.support.awkward import NOON
-from tests.support.builders import price_page, write_inputs
+from tests.support.builders import price_page, unreadable, write_inputs
 from tests.support.compare import assert_same_rows, rows_of
 
 NAMES = [f"index {no}" for no in range(12)]
@@ -43,7 +43,7 @@ def update(spark, frame, store, tmp_path):
     folder = write_inputs(
         tmp_path / "in",
         price_history=[(no, *row) for no, row in enumerate(saved)],
-        instruments=zip(NAMES, NAMES),
+        instruments=[(name, name, name, "crude_oil") for name in NAMES],
         price_pages=None,
     )
 
@@ -59,22 +59,63 @@ def update(spark, frame, store, tmp_path):
 def test_a_new_day_for_every_instrument_neither_reads_nor_writes_older_months(store, update):
     history = history_table(store)
     older = history.read_spans("2020-12", "2021-01").inputFiles()
-    paths = [Path(unquote(urlparse(file).path)) for file in older]
-    contents = [path.read_bytes() for path in paths]
-    for path in paths:
-        path.write_bytes(b"corrupted by the test, so that reading it would fail")
-
     days = [DAYS[-1], DAYS[-1] + timedelta(1)]
-    update(1, dict.fromkeys(NAMES, price_page([(label(day), "new") for day in days])))
-
-    for path, content in zip(paths, contents):
-        path.write_bytes(content)
+    with unreadable(older):
+        update(1, dict.fromkeys(NAMES, price_page([(label(day), "new") for day in days])))
     assert sorted(history.read_spans("2020-12", "2021-01").inputFiles()) == sorted(older)
     closes = dict.fromkeys(DAYS, "old") | dict.fromkeys(days, "new")
     expected = [(name, label(day), close) for name in NAMES for day, close in closes.items()]
     assert_same_rows(history.read().select("instrument", "period", "close_price"), expected)
 
 
+def test_the_market_panel_aligns_only_the_months_that_changed(spark, store, update, tmp_path):
+    def panel(output_dir):
+        return market_close_panel(spark, str(tmp_path / "in"), output_dir, kinds=["crude_oil"])
+
+    def older_files(name):
+        return sorted(by_month(store, name, "any").read_spans("2020-12", "2021-01").inputFiles())
+
+    panel(store.folder)
+    derived = {name: older_files(name) for name in ("market_closes", "rejects/market_close_panel")}
+    days = [DAYS[-1] + timedelta(1), DAYS[-1]]
+    with unreadable(older_files("price_history")):
+        update(1, dict.fromkeys(NAMES, price_page([(label(day), "1,200") for day in days])))
+        found = panel(store.folder)
+    assert all(files and files == older_files(name) for name, files in derived.items())
+    expected = [
+        (name, label(day), position, 1200.0 if day in days else None)
+        for name in NAMES
+        for position, day in enumerate([days[0], *reversed(DAYS)], 1)
+    ]
+    assert_same_rows(found, expected)
+    rejects = [(name, label(day), "old") for name in NAMES for day in DAYS[:-1]]
+    assert_same_rows(store.rejects("market_close_panel").read(), rejects)
+
+
+def test_a_derived_table_follows_missed_updates_emptied_months_and_a_new_basis(frame, store):
+    schema, keys, seen = "name string, period string, n int", ["name", "period"], []
+    source, target = by_month(store, "source", "name"), by_month(store, "target", "name")
+
+    def scaled(factor: int):
+        def derive(rows):
+            seen.append(sorted(period for (period,) in rows_of(rows.select("period"))))
+            return rows.withColumn("n", F.col("n") * factor)
+
+        return target.derive_from([source], derive, str(factor)).drop("name")
+
+    source.replace(frame(schema, [("a", f"2021-0{month}", month) for month in (1, 2, 3)]))
+    scaled(2)
+    scaled(2)
+    source.upsert(frame(schema, [("a", "2021-04", 4)]), keys, ["n"])
+    source.upsert(frame(schema, []), keys, ["n"], frame(schema, [("a", "2021-02")]).drop("n"))
+    assert_same_rows(scaled(2), [("2021-01", 2), ("2021-03", 6), ("2021-04", 8)])
+    assert_same_rows(scaled(10), [("2021-01", 10), ("2021-03", 30), ("2021-04", 40)])
+    assert seen[1:] == [["2021-04"], ["2021-01", "2021-03", "2021-04"]]
+    with pytest.raises(ValueError, match="other spans"):
+        target.derive_from([source], lambda rows: rows.withColumn("period", F.lit("1999")), "late")
+    assert target.read().count() == 3
+
+
 def test_one_new_page_leaves_every_stored_file_in_place_and_adds_its_rejects(store, update):
     history = history_table(store)
     before = set(history.read().inputFiles())

@@ -37,6 +37,7 @@ PYTHON_JOBS = {
     "price_upsert_changes",
     "similar_series_search",
     "stream_country_means",
+    "stream_market_closes",
     "stream_monitor_workbooks",
     "stream_price_upsert",
     "workbook_cells",

@@ -20,7 +20,8 @@ from macropanel.plans.indicators.panels import short_term_panel
 from macropanel.plans.indicators.releases import leading_release_merge
 from macropanel.plans.landing import land_cube_extracts, land_documents, land_facts, land_responses
 from macropanel.plans.monitor.facts import FACT_COLUMNS, economic_monitor
-from macropanel.plans.prices.history import price_history_update
+from macropanel.plans.prices.history import by_month, price_history_update
+from macropanel.plans.prices.markets import market_close_panel
 from macropanel.sources.tables import landed_table, read_table
 from macropanel.storage.store import Store
 from macropanel.storage.versions import VersionedTable
@@ -31,8 +32,9 @@ from macropanel.streaming.indicators import (
     stream_monitor_workbooks,
     stream_short_term_panel,
 )
+from macropanel.streaming.markets import stream_market_closes
 from macropanel.streaming.prices import stream_price_upsert
-from tests.support.builders import price_page, sheet_xml, workbook, write_files
+from tests.support.builders import price_page, sheet_xml, unreadable, workbook, write_files
 from tests.support.compare import assert_same_rows, rows_of
 
 HEADER = "LOCATION,Country,SUBJECT,TIME,Value\n"
@@ -322,6 +324,65 @@ def test_a_replaced_page_gives_way_to_the_rows_it_displaced(spark, folders, deli
     assert_same_rows(live.select("period", "close_price"), closes)
 
 
+@pytest.fixture
+def save_pages(spark, folders, deliver):
+    """Save, list and land pages, given by ``(page_id, url)`` as their closes by period."""
+
+    def save(pages: dict) -> None:
+        for (no, url), closes in pages.items():
+            entry = {"path": f"pages/{no}.html", "page_id": no, "url": url, "batch_seq": 1}
+            line = json.dumps(entry | {"fetched_at": "2021-03-14T02:30:00"})
+            deliver({entry["path"]: price_page(closes.items()), f"page_lists/{no}.json": line})
+        land_responses(spark, *folders[:2], "price_pages")
+
+    return save
+
+
+def test_market_closes_follow_pages_stops_and_edits(spark, folders, save_pages, stopped, tmp_path):
+    _, tables, output = folders
+    store, kinds = Store(spark, output), ["crude_oil"]
+
+    def stream():
+        return stream_market_closes(spark, tables, output, kinds=kinds)
+
+    def watch(*lines: str) -> None:
+        sheet = "url,instrument,market,kind\n" + "".join(f"{line},crude_oil\n" for line in lines)
+        write_files(tmp_path / "tables", {"instruments.csv": sheet})
+
+    def january(name: str) -> list[str]:
+        return by_month(store, name, "any").read_spans("2021-01", "2021-01").inputFiles()
+
+    watch("u,oil,KOR", "v,oil,KOR")
+    save_pages(
+        {
+            (1, "u"): {"2021-01-29": "1", "2021-02-01": "2"},
+            (2, "v"): {"2021-02-02": "3"},
+            (3, "u"): dict.fromkeys(["2021-02-01", "2021-02-02", "2021-03-01", "mon"], "99"),
+            (4, "w"): {"2021-01-29": "1,000"},
+            (5, "v"): {},
+        }
+    )
+    assert sorted(rows_of(stream().select("crude_oil"))) == [(1,), *[(99,)] * 4]
+    assert rows_of(store.rejects("live_page_closes").read().select("page_id")) == [(5,)]
+
+    save_pages({(3, "u"): {"2021-02-03": "4"}, (5, "v"): {"2021-02-04": "5"}})
+    with unreadable(january("live_page_closes") + january("live_market_closes")):
+        stopped(stream, "out/live_page_closes", after_commit=True)
+        stream()
+    days = ["2021-01-29", *(f"2021-02-0{day}" for day in range(1, 5))]
+    expected = [("KOR", day, float(no)) for no, day in enumerate(days, 1)]
+    assert_same_rows(store.table("live_market_closes").read(), [*expected, ("KOR", "mon", None)])
+    assert rows_of(store.rejects("live_market_closes").read()) == [("oil", "mon", "saved")]
+
+    watch("u,oil,KOR", "w,gas,JPN")
+    corrected = SHEETS["price_history.csv"].replace("saved", "7")
+    write_files(tmp_path / "tables", {"price_history.csv": corrected})
+    with unreadable(read_table(spark, tables, "price_pages").inputFiles()):
+        closes = stream()
+    assert {("JPN", "2021-01-29", 1000), ("KOR", "mon", 7)} < set(rows_of(closes))
+    assert_same_rows(closes, market_close_panel(spark, tables, kinds=kinds).drop("position"))
+
+
 def test_means_are_exact_whatever_has_passed_through_them(frame):
     random = Random(0)
     extremes = [math.inf, -math.inf, 0.0, 5e-324, 256.0]
