@@ -5,7 +5,8 @@ A pass is one scan with the centroids as literals in its plan, and each task han
 column sums per cluster. No vector is shuffled, however large a cluster is.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ Centroids = Sequence[Sequence[int]]
 # Distances and their sums stop at the greatest 64-bit number.
 FARTHEST = 2**63 - 1
 
+# Turns a length computed in floating point into a sure upper bound.
+_ROUNDING_MARGIN = 1 + 1e-6
+
 
 def complete_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     """The rows whose ``vector`` has exactly so many components, none of them null."""
@@ -42,16 +46,12 @@ def fit_centroids(
     centroids = [row.vector for row in first.collect()]
     if not centroids:
         return []
-    rows, least, greatest = points.selectExpr(
-        "count(*)", "min(array_min(vector))", "max(array_max(vector))"
-    ).first()
-    extent = max(greatest, -least)
-    sums = _column_sums(dimensions, rows * extent)
-    # Centroids stay within the extent of the vectors, which bounds every distance.
-    measure = _shifted_distance if dimensions * (2 * extent) ** 2 <= FARTHEST else _distance
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    rows, longest = points.selectExpr("count(*)", f"max({length})").first()
+    radius = int(longest * _ROUNDING_MARGIN) + 1
+    sums = _column_sums(dimensions, rows * radius)
     for _ in range(passes):
-        assigned = points.select("vector", _nearest(centroids, measure)["cluster"].alias("cluster"))
-        moved = list(centroids)
+        assigned, moved = _clustered(points.select("vector"), centroids, radius), list(centroids)
         for cluster, count, totals in assigned.groupBy("cluster").agg(F.count("*"), sums).collect():
             moved[cluster] = [int(total) // count for total in totals]
         if moved == centroids:
@@ -68,7 +68,7 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """
     nearest = F.lit(None).cast("struct<distance: bigint, cluster: int>")
     if centroids:
-        nearest = F.when(_is_complete(len(centroids[0])), _nearest(centroids, _distance))
+        nearest = F.when(_is_complete(len(centroids[0])), _nearest(map(_distance, centroids)))
     return vectors.drop("cluster", "distance").select("*", F.inline_outer(F.array(nearest)))
 
 
@@ -92,11 +92,11 @@ def _is_complete(dimensions: int) -> Column:
     return (F.size("vector") == dimensions) & F.forall("vector", lambda x: x.isNotNull())
 
 
-def _nearest(centroids: Centroids, measure: Callable[[Sequence[int]], Column]) -> Column:
+def _nearest(distances: Iterable[Column]) -> Column:
     """``(distance, cluster)`` of the nearest centroid, as the least of all such structs."""
     choices = (
-        F.struct(measure(centroid).alias("distance"), F.lit(no).alias("cluster"))
-        for no, centroid in enumerate(centroids)
+        F.struct(distance.alias("distance"), F.lit(no).alias("cluster"))
+        for no, distance in enumerate(distances)
     )
     return F.array_min(F.array(*choices))
 
@@ -108,10 +108,37 @@ def _distance(centroid: Sequence[int]) -> Column:
     return F.coalesce(total, F.lit(FARTHEST))
 
 
-def _shifted_distance(centroid: Sequence[int]) -> Column:
-    """The distance less the vector's squared length. It ranks centroids alike, in fewer steps."""
-    terms = f"zip_with(vector, {_literal(-2 * c for c in centroid)}, (x, factor) -> x * factor)"
-    return F.expr(f"aggregate({terms}, {sum(c * c for c in centroid)}L, (total, x) -> total + x)")
+def _clustered(vectors: DataFrame, centroids: Centroids, radius: int) -> DataFrame:
+    """The ``cluster`` of ``assign_clusters`` in fewer steps, for vectors no longer than ``radius``.
+
+    The distance less the vector's own squared length ranks centroids alike, and needs only an inner
+    product. That is at most the product of the two lengths, so it seldom needs 64 bits. Centroids
+    therefore share a literal array, each in bits of its own, and one walk gives all their products.
+    """
+    literals, starts, distances, used = [], [], [], FARTHEST.bit_length()
+    for centroid in centroids:
+        square = sum(c * c for c in centroid)
+        bound = radius * (isqrt(square) + 1)
+        if square + 2 * bound > FARTHEST // 2:
+            return assign_clusters(vectors, centroids)
+        bits = (2 * bound).bit_length()
+        if used + bits > FARTHEST.bit_length():
+            literals.append([0] * len(centroid))
+            starts.append(0)
+            used = 0
+        literals[-1] = [shared + (c << used) for shared, c in zip(literals[-1], centroid)]
+        # Starting from its bound, a sum is never negative and so never borrows from the next.
+        starts[-1] += bound << used
+        product = f"((shiftright(sum{len(starts)}, {used}) & {2**bits - 1}L) - {bound}L)"
+        distances.append(F.expr(f"{square}L - 2 * {product}"))
+        used += bits
+    terms = (f"zip_with(vector, {_literal(shared)}, (x, c) -> x * c)" for shared in literals)
+    sums = (
+        f"aggregate({own}, {start}L, (total, x) -> total + x) AS sum{no}"
+        for no, (own, start) in enumerate(zip(terms, starts), 1)
+    )
+    walked = vectors.selectExpr("vector", *sums)
+    return walked.select("vector", _nearest(distances)["cluster"].alias("cluster"))
 
 
 def _literal(components: Iterable[int]) -> str:

@@ -1,6 +1,7 @@
 """Integer k-means equals a plain loop, whatever the partitioning."""
 
 from hashlib import sha256
+from itertools import product
 from math import isqrt
 from random import Random
 
@@ -68,6 +69,14 @@ def test_opposite_corners_on_either_side_of_an_overflow(spark, extent):
     assert centroids == plain_centroids(rows, 2, 2)
 
 
+@pytest.mark.parametrize("extent", [0, 1, 511, 512, 2**14, 2**29 - 1])
+def test_products_at_their_bounds_do_not_disturb_centroids_that_share_a_literal(spark, extent):
+    corners = [list(corner) for corner in product((-extent, extent), repeat=4)]
+    rows = list(enumerate([*corners, [0] * 4, [extent, 0, 0, 0], [0, -extent // 3, 0, 0]]))
+    centroids = fit_centroids(spark.createDataFrame(rows, VECTORS).coalesce(1), 4, 11, passes=2)
+    assert centroids == plain_centroids(rows, 11, 2)
+
+
 def test_a_centroid_without_vectors_stays_and_assigning_shuffles_nothing(spark, capsys):
     vectors = spark.createDataFrame([(no, [7, -7]) for no in range(4)], VECTORS)
     centroids = fit_centroids(vectors, 2, clusters=2)
