@@ -42,11 +42,14 @@ _UNDER = "(licen[cs]ed|released|distributed|available|published) under (the term
 _GPL = f"(?<!lesser )(?<!library )(?<!affero )general #public {_LICENSE}"
 _FSF = f"({_LICENSE} )?(a?l?gpl )?(as published by the free software foundation (either )?)?"
 _SPDX = f"#spdx {_LICENSE} identifier"
+_SPDX_SECOND = f"{_LICENSE} #identifier( (?!or |and )[^ ]+){{1,8}}( or later)? (or|and)"
 _ANY_FEE = "distribute this software for any purpose with or without fee is #hereby granted"
 _COMPLY = f"the {_LICENSE} you may not use this file except in #compliance"
 _ENDORSE = "be used to #endorse or promote products derived from this software"
 _ACT = "(use|copy|modify|distribute|redistribute|reproduce)"
 _CC = "creative #commons attribution"
+_CC_DE = "creative #commons (lizenz )?namensnennung"
+_CC_ES = "creative #commons (atribución|reconocimiento)"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative works)"
 
 # The commonest names, in exactly one spelling.
@@ -78,27 +81,51 @@ _GUARDS = _rules(
     (None, f"{_ENDORSE} without specific prior written permission [0-9]+ this package"),
 )
 
+# Places where the full text of a licence speaks of other terms without granting them.
+_CROSS_REFERENCES = _rules(
+    GUARD,
+    (None, f"you legal #permission to {_ACT}"),
+    (None, "#permission is granted to copy distribute and or modify this document under"),
+    (None, "your modifications in the #public domain or otherwise"),
+    (None, f"(covered by|use) the gnu (lesser|library) general #public {_LICENSE} instead"),
+    (None, "why not #lgpl"),
+    (None, f"13 use with the gnu #affero general public {_LICENSE}"),
+    (None, f"of the gnu #affero general public {_LICENSE} (into a single combined|section 13)"),
+    (None, f"secondary {_LICENSE} means either the #gnu general public {_LICENSE}"),
+    (None, f"2 0 the gnu lesser general public {_LICENSE} version 2 1 the gnu #affero general"),
+    (None, f"(it complements|free software {_LICENSE} such as) the #gnu general public"),
+    (None, "#cc by sa means the creative commons attribution"),
+    (None, "in the site under #cc by sa on the same site"),
+    (None, "creative #commons corporation"),
+)
+
+# Common SPDX identifiers by their label, as words.
+_SPDX_NAMES = {
+    "0bsd": "0bsd",
+    "agpl-3.0": "agpl 3 0",
+    "apache-2.0": "apache 2 0",
+    "bsd-2-clause": "bsd 2 clause",
+    "bsd-3-clause": "bsd 3 clause",
+    "bsl-1.0": "bsl 1 0",
+    "cc0": "cc0 1 0",
+    "epl-2.0": "epl 2 0",
+    "gpl-2.0": "gpl 2 0",
+    "gpl-3.0": "gpl 3 0",
+    "isc": "isc",
+    "lgpl-2.1": "lgpl 2 1",
+    "lgpl-3.0": "lgpl 3 0",
+    "mit": "mit",
+    "mit-0": "mit 0",
+    "mpl-2.0": "mpl 2 0",
+    "unlicense": "unlicense",
+    "zlib": "zlib",
+}
+
 # Identifiers and addresses that are meant for machines.
 _TAGS = _rules(
     TAG,
-    ("0bsd", f"{_SPDX} 0bsd"),
-    ("agpl-3.0", f"{_SPDX} agpl 3 0"),
-    ("apache-2.0", f"{_SPDX} apache 2 0"),
-    ("bsd-2-clause", f"{_SPDX} bsd 2 clause"),
-    ("bsd-3-clause", f"{_SPDX} bsd 3 clause"),
-    ("bsl-1.0", f"{_SPDX} bsl 1 0"),
-    ("cc0", f"{_SPDX} cc0 1 0"),
-    ("epl-2.0", f"{_SPDX} epl 2 0"),
-    ("gpl-2.0", f"{_SPDX} gpl 2 0"),
-    ("gpl-3.0", f"{_SPDX} gpl 3 0"),
-    ("isc", f"{_SPDX} isc"),
-    ("lgpl-2.1", f"{_SPDX} lgpl 2 1"),
-    ("lgpl-3.0", f"{_SPDX} lgpl 3 0"),
-    ("mit", f"{_SPDX} mit"),
-    ("mit-0", f"{_SPDX} mit 0"),
-    ("mpl-2.0", f"{_SPDX} mpl 2 0"),
-    ("unlicense", f"{_SPDX} unlicense"),
-    ("zlib", f"{_SPDX} zlib"),
+    *((label, f"{_SPDX} {name}") for label, name in _SPDX_NAMES.items()),
+    *((label, f"{_SPDX_SECOND} {name}") for label, name in _SPDX_NAMES.items()),
     ("cc-by", "#creativecommons org licenses by"),
     ("cc-by-nc", "#creativecommons org licenses by nc"),
     ("cc-by-nc-nd", "#creativecommons org licenses by (nc nd|nd nc)"),
@@ -259,6 +286,8 @@ _VERSIONS = _rules(
     ("ofl-1.1", f"open #font {_LICENSE} (ofl )?{_V}1 1"),
     ("ofl-1.1", f"#ofl {_V}1 1"),
     ("lppl-1.3", f"#latex project public {_LICENSE} (either )?{_V}1 3[abc]?"),
+    ("psf-2.0", f"#python software foundation {_LICENSE} {_V}2( 0)?"),
+    ("psf-2.0", f"#psf {_LICENSE} {_V}2( 0)?"),
     ("elastic-2.0", f"#elastic {_LICENSE} {_V}2( 0)?"),
     ("busl-1.1", f"#busl {_V}1 1"),
     ("cecill-b", "#cecill b"),
@@ -344,17 +373,23 @@ _NAMES = _rules(
     ("cc-by-nc", f"{_CC} {_NC}"),
     ("cc-by-nc-sa", f"{_CC} {_NC} {_SA}"),
     ("cc-by-nc-nd", f"{_CC} {_NC} {_ND}"),
-    ("cc-by", "creative #commons (lizenz )?namensnennung"),
-    ("cc-by-sa", "creative #commons (lizenz )?namensnennung weitergabe unter gleichen"),
-    ("cc-by-nd", "creative #commons (lizenz )?namensnennung keine ?bearbeitung(en)?"),
-    ("cc-by-nc", "creative #commons (lizenz )?namensnennung nicht ?kommerziell"),
+    ("cc-by", _CC_DE),
+    ("cc-by-sa", f"{_CC_DE} weitergabe unter gleichen"),
+    ("cc-by-nd", f"{_CC_DE} keine ?bearbeitung(en)?"),
+    ("cc-by-nc", f"{_CC_DE} nicht ?kommerziell"),
+    ("cc-by-nc-sa", f"{_CC_DE} nicht ?kommerziell weitergabe unter gleichen"),
+    ("cc-by-nc-nd", f"{_CC_DE} nicht ?kommerziell keine ?bearbeitung(en)?"),
     ("cc-by-sa", f"{_CC} partage (dans les mêmes conditions|à l.identique)"),
     ("cc-by-nd", f"{_CC} pas de modifications?"),
     ("cc-by-nc", f"{_CC} pas d.utilisation commerciale"),
-    ("cc-by", "creative #commons (atribución|reconocimiento)"),
-    ("cc-by-sa", "creative #commons (atribución|reconocimiento) compartir ?igual"),
-    ("cc-by-nd", "creative #commons (atribución|reconocimiento) sin ?(obra ?)?derivadas?"),
-    ("cc-by-nc", "creative #commons (atribución|reconocimiento) no ?comercial"),
+    ("cc-by-nc-sa", f"{_CC} pas d.utilisation commerciale partage"),
+    ("cc-by-nc-nd", f"{_CC} pas d.utilisation commerciale pas de modifications?"),
+    ("cc-by", _CC_ES),
+    ("cc-by-sa", f"{_CC_ES} compartir ?igual"),
+    ("cc-by-nd", f"{_CC_ES} sin ?(obra ?)?derivadas?"),
+    ("cc-by-nc", f"{_CC_ES} no ?comercial"),
+    ("cc-by-nc-sa", f"{_CC_ES} no ?comercial compartir ?igual"),
+    ("cc-by-nc-nd", f"{_CC_ES} no ?comercial sin ?(obra ?)?derivadas?"),
     ("cc0", "creative #commons (zero|cc0|public domain dedication)"),
     ("cc0", f"#cc0 (1 0|{_LICENSE})( universal)?( public domain dedication)?"),
     ("cc0", "#cc zero"),
@@ -410,4 +445,13 @@ _HINTS = _rules(
     ("other", "#licensed under (the terms of )?the( [^ ]+){1,4}? license"),
 )
 
-RULES = (*PLAIN_NAMES, *_GUARDS, *_TAGS, *_WORDINGS, *_VERSIONS, *_NAMES, *_HINTS)
+RULES = (
+    *PLAIN_NAMES,
+    *_GUARDS,
+    *_CROSS_REFERENCES,
+    *_TAGS,
+    *_WORDINGS,
+    *_VERSIONS,
+    *_NAMES,
+    *_HINTS,
+)

@@ -26,6 +26,19 @@ NOTICES = {
     "# SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
     " * under the terms of the GNU Lesser General Public\n * License as published by the Free"
     " Software Foundation; either\n * version 2.1 of the License": "lgpl-2.1",
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+    "/* SPDX-License-Identifier: (GPL-2.0-or-later AND Zlib) */": "gpl-2.0,zlib",
+    "SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note OR MIT-0": "gpl-2.0,mit-0",
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser'
+    " General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0": "",
+    "this license which gives you legal permission to copy, distribute and/or modify it": "",
+    "If so, use the GNU Lesser General Public License instead of this License.": "",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+    " GNU Free Documentation License, Version 1.3": "gfdl-1.3",
+    "Creative Commons Namensnennung - Nicht-kommerziell - Keine Bearbeitung 4.0": "cc-by-nc-nd",
+    "Creative Commons Atribución-NoComercial-CompartirIgual 4.0": "cc-by-nc-sa",
+    "Creative Commons Attribution - Pas d’Utilisation Commerciale - Partage": "cc-by-nc-sa",
+    "dual licensed under the PSF License Version 2 and the Zero-Clause BSD license": "0bsd,psf-2.0",
     "the GNU Affero General Public License": "agpl",
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
     "Photo: CC BY-NC-SA 4.0. Map: CC-BY.": "cc-by,cc-by-nc-sa",
