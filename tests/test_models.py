@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from macropanel.operators.clusters import cluster_profiles
 from macropanel.plans.indicators.audits import (
     QUANTILES,
     approx_series_counts,
@@ -224,3 +225,10 @@ def test_copies_of_a_profile_do_not_make_more_clusters(spark, tmp_path, shapes):
     ]
     result = country_cycle_clusters(spark, write_inputs(tmp_path, indicator_facts=facts))
     assert {row.cluster_id for row in result.collect()} == set(range(min(shapes, 5)))
+
+
+def test_clusters_that_have_not_settled_are_an_error(frame, monkeypatch):
+    monkeypatch.setattr("macropanel.operators.clusters._MAX_PASSES", 1)
+    rows = [([0, 1], [math.sin(no), math.cos(no)]) for no in range(40)]
+    with pytest.raises(ArithmeticError, match="have not settled"):
+        cluster_profiles(frame("months array<int>, weights array<double>", rows), 3)
