@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.columns import present, quoted, text_array
+from macropanel.functions.columns import long_array, present, quoted, text_array
 from macropanel.functions.numbers import has_value
+from macropanel.operators.partitions import partitioned
 from macropanel.storage.scratch import staged
 
-# Up to this many labels fit into one generated aggregation, which needs a single shuffle.
+# Up to this many labels fit into one generated aggregation, with a slot for each in every group.
 _MAX_INLINE_LABELS = 40
 
 
@@ -41,12 +42,12 @@ def label_means(
 ) -> DataFrame:
     """The cells of ``pivot_mean`` in long form, ``(*keys, label, value)``."""
     mean = F.expr(_mean("value", weight)).alias("value")
-    return _filled(rows, keys, label).groupBy(*keys, label).agg(mean)
+    return partitioned(_filled(rows, keys, label), [*keys, label]).groupBy(*keys, label).agg(mean)
 
 
 def widen(cells: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """A column of means per label, from stored rows without nulls, which are read twice."""
-    return align(cells, keys, label, label_columns(cells, label, keys))
+    """A column of means per label, from stored rows without nulls, which are read repeatedly."""
+    return align(partitioned(cells, keys), keys, label, label_columns(cells, label, keys))
 
 
 def label_columns(rows: DataFrame, label: str, keys: Sequence[str]) -> dict[str, str]:
@@ -81,18 +82,37 @@ def align(
         return rows.select(*keys).distinct()
 
     slots = range(1, len(columns) + 1)
+    slotted = rows.withColumn("_slot", F.array_position(text_array(columns), F.col(label)))
     if len(columns) <= _MAX_INLINE_LABELS:
-        slotted = rows.withColumn("_slot", F.array_position(text_array(columns), F.col(label)))
         means = [F.expr(_mean(f"if(_slot = {slot}, value, NULL)", weight)) for slot in slots]
         panel = slotted.groupBy(*keys).agg(*means)
     else:
-        panel = rows.groupBy(*keys).pivot(label, list(columns)).agg(F.expr(_mean("value", weight)))
+        # A group holds only its filled cells. Rows get their full width on the way out.
+        filled = "sort_array(collect_list(struct(_slot, value)) FILTER (WHERE _slot > 0))"
+        step = "int(cell._slot - coalesce(get(_cells, i - 1)._slot, 0))"
+        # Inserting beyond the end of an array fills the gap with nulls.
+        row = f"flatten(transform(_cells, (cell, i) -> array_insert(array(), {step}, cell.value)))"
+        panel = (
+            slotted.groupBy(*keys, "_slot")
+            .agg(F.expr(_mean("value", weight)).alias("value"))
+            .groupBy(*keys)
+            .agg(F.expr(filled).alias("_cells"))
+            .withColumn("_row", F.expr(row))
+            .select(*keys, *(F.expr(f"get(_row, {slot - 1})") for slot in slots))
+        )
     return name_panel(panel, keys, columns)
 
 
 def panel_cells(panel: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The inverse of ``pivot_mean``: one row ``(*keys, label, value)`` per filled cell."""
-    return unpivot(panel, keys, label).where("value IS NOT NULL")
+    labels, values = _labels_and_values(panel, keys, "double")
+    key_columns, row = [quoted(key) for key in keys], F.col("_values")
+    slots = long_array(range(len(labels))).cast("array<int>")
+    cells = F.transform(
+        F.filter(slots, lambda slot: row[slot].isNotNull()),
+        lambda slot: F.struct(text_array(labels)[slot].alias(label), row[slot].alias("value")),
+    )
+    return panel.select(*key_columns, values.alias("_values")).select(*key_columns, F.inline(cells))
 
 
 def unpivot(
@@ -102,13 +122,10 @@ def unpivot(
 
     Unlike ``DataFrame.unpivot`` this takes columns of mixed types, with any names, or none at all.
     """
-    fields = [field for field in wide.schema if field.name not in keys]
-    labels = text_array(field.metadata.get("label", field.name) for field in fields)
-    values = ", ".join(f"CAST({quoted(field.name)} AS {value_type})" for field in fields)
-    cells = F.posexplode(F.expr(f"CAST(array({values}) AS array<{value_type}>)"))
+    labels, values = _labels_and_values(wide, keys, value_type)
     key_columns = [quoted(key) for key in keys]
-    return wide.select(*key_columns, cells.alias("_slot", "value")).select(
-        *key_columns, labels[F.col("_slot")].alias(label), "value"
+    return wide.select(*key_columns, F.posexplode(values).alias("_slot", "value")).select(
+        *key_columns, text_array(labels)[F.col("_slot")].alias(label), "value"
     )
 
 
@@ -133,6 +150,15 @@ def free_names(labels: Sequence[str], keys: Sequence[str]) -> dict[str, str]:
     return columns
 
 
+def _labels_and_values(
+    wide: DataFrame, keys: Sequence[str], value_type: str
+) -> tuple[list[str], Column]:
+    fields = [field for field in wide.schema if field.name not in keys]
+    labels = [field.metadata.get("label", field.name) for field in fields]
+    values = ", ".join(f"CAST({quoted(field.name)} AS {value_type})" for field in fields)
+    return labels, F.expr(f"CAST(array({values}) AS array<{value_type}>)")
+
+
 def _filled(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     return rows.where(present(*keys, label) & has_value("value"))
 
