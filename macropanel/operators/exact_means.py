@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.columns import present
 from macropanel.functions.numbers import has_value, is_finite
+from macropanel.operators.partitions import partitioned
 
 _BAND_BITS = 8
 _LAST_BAND = 127
@@ -34,44 +35,55 @@ def signed_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     band = F.when(is_finite(value), finite_band).otherwise(infinite_band).cast("int")
     scaled = F.when(is_finite(value), value / _scale(F.col("band"))).otherwise(F.signum(value))
     units = (scaled * _UNITS).cast("bigint").cast("decimal(19)") * weight.cast("decimal(18)")
-    banded = rows.where(present(*keys) & has_value(value)).withColumn("band", band)
+    usable = rows.where(present(*keys) & has_value(value))
+    banded = partitioned(usable, keys).withColumn("band", band)
     return _summed(banded.withColumns({"count": weight, "units": units}), keys)
 
 
-def regrouped_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up results of ``signed_sums`` by other keys, each row counted ``weight`` times.
+def weighted_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Results of ``signed_sums`` under other keys, each row counted ``weight`` times.
 
-    Rows with a null key are left out, and so are sums that cancel.
+    Rows with a null key are left out. Those that now share a key are not yet added up.
     """
     weight = F.col("weight")
     terms = sums.where(present(*keys)).withColumns(
         {"count": F.col("count") * weight, "units": F.col("units") * weight.cast("decimal(18)")}
     )
+    return terms.select(*keys, "band", "count", "units")
+
+
+def regrouped_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up ``weighted_sums``, leaving out the sums that cancel."""
+    terms = partitioned(weighted_sums(sums, keys), keys)
     return _summed(terms, keys).where("count != 0 OR units != 0")
 
 
-def means_of_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def means_of_sums(sums: DataFrame, keys: Sequence[str], *greatest: str) -> DataFrame:
     """``(*keys, value, count, sums)`` from a few results of ``signed_sums`` stacked together.
 
     Inlining ``sums`` gives such a result again. A key that has lost all its values has count 0.
+    Each column in ``greatest`` follows with its key's maximum. Sums that are partitioned by some of
+    the keys are not shuffled again.
     """
     term = F.when(F.col("count") != 0, F.struct("band", "count", "units"))
+    terms = F.sort_array(F.collect_list(term)).alias("sums")
+    maxima = [F.max(name).alias(name) for name in greatest]
     totals = (
-        _summed(sums.repartition(*keys), keys)
+        _summed(sums, keys, *maxima)
         .groupBy(*keys)
-        .agg(F.sum("count").alias("count"), F.sort_array(F.collect_list(term)).alias("sums"))
+        .agg(F.sum("count").alias("count"), terms, *maxima)
     )
 
     def add(mean: Column, part: Column) -> Column:
         return mean + part["units"].cast("double") / _UNITS / F.col("count") * _scale(part["band"])
 
     mean = F.when(F.col("count") != 0, F.aggregate("sums", F.lit(0.0), add))
-    return totals.select(*keys, mean.alias("value"), "count", "sums")
+    return totals.select(*keys, mean.alias("value"), "count", "sums", *greatest)
 
 
-def _summed(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _summed(terms: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("count", "units"))
-    return terms.groupBy(*keys, "band").agg(*sums)
+    return terms.groupBy(*keys, "band").agg(*sums, *others)
 
 
 def _scale(band: Column) -> Column:

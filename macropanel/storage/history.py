@@ -3,12 +3,15 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.functions.columns import long_array, text_array
 from macropanel.operators.lookups import lookup
+from macropanel.operators.partitions import task_count
 from macropanel.operators.upsert import keep_last, stack
 from macropanel.storage.scratch import staged, temporary_stages
 from macropanel.storage.versions import WHOLE, Version, VersionedTable
@@ -17,6 +20,9 @@ from macropanel.storage.versions import WHOLE, Version, VersionedTable
 _LAYER_RATIO = 4
 _MAX_LAYERS = 4
 
+# A task that combines rows and sorts them for writing holds each about this many times over.
+_COPIES_IN_TASK = 3
+
 
 class HistoryTable(VersionedTable):
     """A versioned table with a part for each span of time and each bucket of keys.
@@ -50,11 +56,6 @@ class HistoryTable(VersionedTable):
         wanted = _counts(rows, self._bucket(self.note("buckets", self.buckets)))
         return self._read_where(lambda part: part.rpartition("_")[2] in wanted)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The parts that some rows would be stored in."""
-        wanted = _counts(rows, self._part(self.note("buckets", self.buckets)))
-        return self._read_where(wanted.__contains__)
-
     def upsert(
         self,
         rows: DataFrame,
@@ -75,14 +76,11 @@ class HistoryTable(VersionedTable):
         if not version:
             self.replace(rows.where(visible), **notes)
             return
-        buckets, layers = version.notes["buckets"], version.notes.get("layer_rows", {})
+        buckets = version.notes["buckets"]
         part = self._part(buckets)
         with temporary_stages():
             rows = staged(rows)
-            added = _counts(rows, part)
-            stored = _counts(self.read_version(version, added.keys() & version.parts.keys()), part)
-            layers |= {name: [*layers.get(name, []), count] for name, count in added.items()}
-            merged = {name for name in added if _outweigh(layers[name], stored.get(name, 0))}
+            _, layers, merged = self._weigh(version, rows)
             if dropped is not None:
                 merged |= _counts(dropped, part).keys()
             earlier = self._read_where(merged.__contains__)
@@ -91,18 +89,45 @@ class HistoryTable(VersionedTable):
             winners = keep_last(stack(earlier, rows), keys, order).select(*earlier.columns)
             needed = winners.where(F.expr(visible) | ~part.isin(list(merged)))
             written = self.draft({WHOLE: needed}, buckets=buckets)
+        rules = {"upsert": {"keys": keys, "order": order}, "visible": visible}
+        self.commit(_overlaid(version, written, layers, merged, rules | notes))
+
+    def fold(
+        self,
+        terms: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        combine: Callable[[DataFrame, Sequence[str]], DataFrame],
+        terms_of: Callable[[DataFrame], DataFrame],
+        visible: str = "true",
+        **notes: Any,
+    ) -> None:
+        """Like ``upsert``, for rows that are made of ``terms``, of which a key may get several.
 
-        layers = {name: counts for name, counts in layers.items() if name not in merged}
-        parts = {name: at for name, at in version.parts.items() if _under(name) not in merged}
-        for name, folder in written.parts.items():
-            parts[name if name in merged else f"{name}+{len(layers[name])}"] = folder
-        resolution = {
-            "upsert": {"keys": keys, "order": order},
-            "overlap": [list(layers), [name for name in parts if name != _under(name)]],
-            "visible": visible,
-            "layer_rows": layers,
-        }
-        self.commit(Version(parts, written.schema, version.notes | resolution | notes))
+        ``combine`` groups terms by the columns that it is given into rows of the table, and
+        ``terms_of`` turns stored rows back into terms. New and stored terms meet in one shuffle,
+        which also lays them out for writing.
+        """
+        version = self.current() or Version({}, {}, {"buckets": self.buckets})
+        part = self._part(version.notes["buckets"])
+        with temporary_stages():
+            terms, earlier = staged(terms), []
+            sizes, layers, merged = self._weigh(version, terms)
+            if merged & version.parts.keys():
+                earlier.append(self._read_where(merged.__contains__))
+            if layered := sizes.keys() - merged:
+                touched = terms.where(part.isin(list(layered))).select(*keys)
+                stored = self._read_where(layered.__contains__)
+                earlier.append(lookup(stored, touched, keys, "left_semi"))
+            placed = self._in_tasks(stack(terms, *map(terms_of, earlier)), part, sizes)
+            rows = combine(placed, [*keys, "_task"]).drop("_task")
+            needed = rows.withColumn("part", part).where(
+                F.expr(visible) | F.col("part").isin(list(layered))
+            )
+            split = self.draft_split(needed.sortWithinPartitions("part", self.key), F.col("part"))
+        written = Version(split.parts, rows.schema.jsonValue(), {})
+        rules = {"upsert": {"keys": keys, "order": order}, "visible": visible}
+        self.commit(_overlaid(version, written, layers, merged, rules | notes))
 
     def derive_from(
         self, sources: Sequence["HistoryTable"], derive: Callable[..., DataFrame], basis: str
@@ -136,6 +161,31 @@ class HistoryTable(VersionedTable):
         version = self.draft_split(placed.sortWithinPartitions("part", self.key), F.col("part"))
         return Version(version.parts, parts[WHOLE].schema.jsonValue(), notes)
 
+    def _weigh(
+        self, version: Version, rows: DataFrame
+    ) -> tuple[dict[str, int], dict[str, list[int]], set[str]]:
+        """With these rows: the sizes of their parts, those of all layers, the parts to rewrite."""
+        part, layers = self._part(version.notes["buckets"]), version.notes.get("layer_rows", {})
+        added = _counts(rows, part)
+        known = added.keys() & version.parts.keys()
+        stored = _counts(self.read_version(version, known), part) if known else {}
+        layers = layers | {name: [*layers.get(name, []), count] for name, count in added.items()}
+        merged = {name for name in added if _outweigh(layers[name], stored.get(name, 0))}
+        return {name: stored.get(name, 0) + sum(layers[name]) for name in added}, layers, merged
+
+    def _in_tasks(self, rows: DataFrame, part: Column, sizes: Mapping[str, int]) -> DataFrame:
+        """Shuffle rows by a new ``_task``: small parts share one, large ones are split by key."""
+        *starts, total = accumulate(sizes.values(), initial=0)
+        tasks = task_count(self.spark, _COPIES_IN_TASK * total)
+        start, size = (F.element_at(long_array(n), F.col("_no")) for n in (starts, sizes.values()))
+        place = start + F.pmod(F.xxhash64(self.key, F.col("_no")), size)
+        return (
+            rows.withColumn("_no", F.array_position(text_array(sizes), part).cast("int"))
+            .withColumn("_task", (place * tasks / max(total, 1)).cast("int"))
+            .drop("_no")
+            .repartitionById(tasks, "_task")
+        )
+
     def _read_where(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         version = self.current()
         if not version:
@@ -167,6 +217,25 @@ def _span_stamps(tables: Sequence[HistoryTable]) -> dict[str, str]:
     return {span: digest.hexdigest() for span, digest in digests.items()}
 
 
+def _overlaid(
+    version: Version,
+    written: Version,
+    layers: Mapping[str, list[int]],
+    merged: set[str],
+    notes: dict[str, Any],
+) -> Version:
+    """The version in which written parts replace the ``merged`` ones and lie over the others."""
+    layers = {name: counts for name, counts in layers.items() if name not in merged}
+    parts = {name: at for name, at in version.parts.items() if _under(name) not in merged}
+    for name, folder in written.parts.items():
+        parts[name if name in merged else f"{name}+{len(layers[name])}"] = folder
+    layout = {
+        "overlap": [list(layers), [name for name in parts if name != _under(name)]],
+        "layer_rows": layers,
+    }
+    return Version(parts, written.schema, version.notes | layout | notes)
+
+
 def _outweigh(layers: list[int], rows: int) -> bool:
     return len(layers) > _MAX_LAYERS or _LAYER_RATIO * sum(layers) > rows
 

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.periods import year_span
 from macropanel.operators.exact_means import means_of_sums, signed_sums
-from macropanel.operators.lookups import lookup
-from macropanel.operators.upsert import stack
 from macropanel.storage.history import HistoryTable
-from macropanel.storage.scratch import staged
 from macropanel.storage.store import Store
 
 
 class RunningMeans:
     """The ``value`` and ``count`` per cell of ``keys``, among them ``period`` and ``sort_key``.
 
-    A batch reads only the years that it touches, and shuffles only the cells that it changes.
+    A batch reads only the years that it touches, and adds their sums to its own in one shuffle.
     Readers do not see a cell that has lost all its values.
     """
 
@@ -42,14 +39,16 @@ class RunningMeans:
         """Like ``apply``, for the ``signed_sums`` of a batch. Notes are committed with them."""
         if number <= self.last_number():
             return
-        if self.table.current():
-            sums = staged(sums)
-            cells = sums.select(*self.keys)
-            earlier = lookup(self.table.read_near(cells), cells, self.keys, "left_semi")
-            sums = stack(sums, earlier.select(*self.keys, F.inline("sums")))
-        means = means_of_sums(sums, self.keys).withColumn("batch", F.lit(number))
-        notes["increment"] = number
-        self.table.upsert(means, self.keys, ["batch"], visible="count != 0", **notes)
+        self.table.fold(
+            sums.withColumn("batch", F.lit(number)),
+            self.keys,
+            ["batch"],
+            combine=lambda terms, keys: means_of_sums(terms, keys, "batch"),
+            terms_of=lambda means: means.select(*self.keys, F.inline("sums"), "batch"),
+            visible="count != 0",
+            increment=number,
+            **notes,
+        )
 
     def last_number(self) -> int:
         """The number of the last batch that was applied; -1 before the first."""

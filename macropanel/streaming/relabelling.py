@@ -7,17 +7,16 @@ the sums by code, they give what each labelled cell gains and loses, so no value
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.exact_means import regrouped_sums, signed_sums
+from macropanel.operators.exact_means import regrouped_sums, signed_sums, weighted_sums
 from macropanel.operators.lookups import lookup
 from macropanel.operators.upsert import stack
-from macropanel.parallel import together
 from macropanel.sources.fingerprints import row_checksum
+from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import staged, temporary_stages
 from macropanel.storage.store import Store
 from macropanel.storage.versions import WHOLE, Version
@@ -30,6 +29,24 @@ _CODES = "codes"
 Copy = dict[str, Any]
 
 
+class SumLog(IncrementalTable):
+    """The ``signed_sums`` of each batch. Sums add up in any order, so a batch reads no earlier one.
+
+    Those of a key are added up, and dropped if they cancel, when parts are rewritten.
+    """
+
+    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+        super().__init__(store.spark, store.path(name))
+        self.keys = list(keys)
+        if self.note("buckets"):
+            # The folder holds running means, whose sums become the first part.
+            sums, number = self.read().select(*keys, F.inline("sums")), self.last_number()
+            self.commit(self.draft({str(number): sums}, increment=number))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return regrouped_sums(rows.withColumn("weight", F.lit(1)), self.keys)
+
+
 class LabelledMeans:
     """The ``value`` and ``count`` per cell of ``keys``, some of which come from lookups.
 
@@ -51,20 +68,19 @@ class LabelledMeans:
         own = [key for key in keys if key not in labels]
         self.lookups = lookups
         self.labelled = RunningMeans(store, name, keys)
-        self.coded = RunningMeans(store, f"{name}/by_code", [*own, _CODES], sort_key=_CODES)
+        self.coded = SumLog(store, f"{name}/by_code", [*own, _CODES])
         self._copies = store.table(f"{name}/lookups")
 
     def apply(self, rows: DataFrame, number: int) -> None:
         """Count each ``value`` ``weight`` times, in whichever table still lacks this batch."""
         coded = rows.withColumn(_CODES, F.struct(*self.lookups))
-        sums = staged(signed_sums(coded, self.coded.keys))
-
-        def add_labelled() -> None:
-            if number > self._last_batch():
-                copies = self._counted_under() or {code: self._copy(code) for code in self.lookups}
-                self._publish(_paired(sums, self._tables(copies)), number, copies)
-
-        together(partial(self.coded.add, sums, number), add_labelled)
+        sums = signed_sums(coded, self.coded.keys)
+        if self.coded.apply(sums, number):
+            sums = self.coded.last_increment()
+        if number > self._last_batch():
+            copies = self._counted_under() or {code: self._copy(code) for code in self.lookups}
+            pairings = _paired(sums, self._tables(copies))
+            self._publish(weighted_sums(pairings, self.labelled.keys), number, copies)
 
     def relabel(self) -> None:
         """Move values to the cells that the present lookups give them; other cells are not written.
@@ -81,15 +97,15 @@ class LabelledMeans:
         }
         if not edited:
             return
-        sums = self.coded.table.read().select(*self.coded.keys, F.inline("sums"))
-        tables, moves = self._tables(earlier), []
+        sums, tables, moves = self.coded.read(), self._tables(earlier), []
         with temporary_stages():
             for code, table in self._tables(edited).items():
                 # Staging gives the edit a known size. It is joined first, so few sums go further.
                 edit = staged(_difference(table, tables.pop(code)))
                 moves.append(_paired(sums, {code: edit} | tables))
                 tables[code] = table
-            self._publish(stack(*moves), self._last_batch(), earlier | edited)
+            moved = regrouped_sums(stack(*moves), self.labelled.keys)
+            self._publish(moved, self._last_batch(), earlier | edited)
 
     def read(self) -> DataFrame:
         """``(*keys, value, count)`` as last published."""
@@ -101,8 +117,7 @@ class LabelledMeans:
     def _counted_under(self) -> dict[str, Copy]:
         return self.labelled.table.note("lookups", {})
 
-    def _publish(self, pairings: DataFrame, batch: int, copies: Mapping[str, Copy]) -> None:
-        sums = regrouped_sums(pairings, self.labelled.keys)
+    def _publish(self, sums: DataFrame, batch: int, copies: Mapping[str, Copy]) -> None:
         self.labelled.add(sums, self.labelled.last_number() + 1, batch=batch, lookups=copies)
 
     def _copy(self, code: str) -> Copy:
