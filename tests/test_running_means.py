@@ -48,3 +48,34 @@ def test_small_batches_lie_over_the_stored_means_until_they_pile_up(spark, frame
         means.apply(frame(VALUES, [rows[0], ("2020-01", str(number), 1.0, -1)]), number)
         assert (base < set(means.read().inputFiles())) == (number < 3)
         assert_same_rows(means.read(), [("2020-01", "0", 1.0, number + 1), *rows[number + 1 :]])
+
+
+def test_a_batch_reads_no_earlier_sums_by_code(spark, frame, tmp_path, monkeypatch):
+    store, names = Store(spark, tmp_path), [("x", "a", 1)]
+    means = LabelledMeans(store, "means", KEYS, {"code": lambda: frame(NAMES, names)})
+    means.apply(frame(CODED, [("2020-01", "x", 1.0, 1)]), 0)
+    second = frame(CODED, [("2020-01", "x", 3.0, 1)])
+
+    def stop(version):
+        raise OSError("stopped by the test")
+
+    with unreadable(store.table("means/by_code").read().inputFiles()):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(means.labelled.table, "commit", stop)
+            means.apply(second, 1)
+        names[0] = ("x", "b", 1)
+        means.relabel()
+        means.apply(second, 1)
+    means.relabel()
+    assert_same_rows(means.read(), [("2020-01", "b", 2.0, 2)])
+
+
+def test_sums_by_code_continue_stored_means_and_cancel_when_rewritten(spark, frame, tmp_path):
+    store = Store(spark, tmp_path)
+    first = frame(CODED, [("2020-01", "x", 1.0, 1)]).withColumn("codes", F.struct("code"))
+    RunningMeans(store, "means/by_code", ["period", "codes"], sort_key="codes").apply(first, 0)
+    means = LabelledMeans(store, "means", KEYS, {"code": lambda: frame(NAMES, [])})
+    means.coded.max_parts = 2
+    means.apply(frame(CODED, [("2020-01", "x", 1.0, -1)]), 1)
+    means.apply(frame(CODED, [("2020-01", "y", 1.0, 3)]), 2)
+    assert_same_rows(means.coded.read().select("codes.code", "count"), [("y", 3)])
