@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import checksum_of, text_array
 from macropanel.functions.numbers import TOLERANCE, finite_or_null, is_finite, nan_to_null
 from macropanel.functions.text import matches_path
+from macropanel.operators.partitions import partitioned
 from macropanel.operators.upsert import stack
 from macropanel.sources.landed import WITHDRAWN
 from macropanel.sources.tables import landed_table, read_table
@@ -89,7 +90,7 @@ def leading_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     names = release_names(facts, newest=2)
     is_new, value = F.col("source_file").isin(names[-1:]), finite_or_null(F.col("value"))
     compared = (
-        facts.where(F.col("source_file").isin(names))
+        partitioned(facts.where(F.col("source_file").isin(names)), CELL)
         .groupBy(*CELL)
         .agg(
             F.bool_and(is_new).alias("only_new"),
