@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.functions.periods import parse_month
+from macropanel.operators.partitions import task_count
 
 
 def monthly_means(
@@ -21,11 +22,12 @@ def monthly_means(
     """Average the finite values of facts with complete keys per real ``YYYY-MM`` period.
 
     The result is partitioned for windows over each series or, with ``partition_by``, over some of
-    the keys.
+    the keys. Packed years unfold into far more than their shuffled bytes, so the number of tasks
+    follows the number of facts.
     """
     return (
         _years_of_means(facts, keys)
-        .repartition(*(partition_by or keys))
+        .repartition(task_count(facts.sparkSession, facts.count()), *(partition_by or keys))
         .sortWithinPartitions(*keys, "january")
         .selectExpr(*keys, "january", "posexplode(means) AS (place, value)")
         .where(present("value"))
