@@ -55,13 +55,13 @@ def merge_releases(
         return history.read()
     names = sorted(merged | found)
     cells = (
-        facts.where(F.col("source_file").isin(pending))
+        partitioned(facts.where(F.col("source_file").isin(pending)), CELL)
         .groupBy(*CELL, "source_file")
         .agg(F.avg(finite_or_null(F.col("value"))).alias("value"), F.lit(1).alias("releases"))
     )
     # Comparing release numbers in place of names keeps this a hash aggregation.
     by_number = text_array(names)
-    numbered = (stack(cells, history.read()) if merged else cells).withColumn(
+    numbered = (partitioned(stack(cells, history.read()), CELL) if merged else cells).withColumn(
         "number", F.array_position(by_number, F.col("source_file")).cast("int")
     )
     newest = numbered.groupBy(*CELL).agg(
