@@ -143,11 +143,11 @@ def read_csv(files: CsvFiles, columns: Mapping[str, str]) -> DataFrame:
     Each file has its own header. A repeated one means its leftmost column, an absent one nulls.
     """
     records = files.records(positions=positions_in("header", columns))
-    picked = (
-        field_value(F.expr(f"get(fields, positions[{index}] - 1)")).alias(name)
-        for index, name in enumerate(columns.values())
-    )
-    return records.select("path", *picked, "problem", "rejected_text")
+    # With an expression per column, the generated method gets too long for the JVM to compile.
+    texts = F.transform("positions", lambda position: F.get("fields", position - 1))
+    values = records.withColumn("values", F.transform(texts, field_value))
+    picked = (F.col("values")[index].alias(name) for index, name in enumerate(columns.values()))
+    return values.select("path", *picked, "problem", "rejected_text")
 
 
 def _decoded(content: str) -> Column:
