@@ -126,7 +126,7 @@ def leading_revision_statistics(
     limit = F.when(spread > TOLERANCE, gross_spreads * spread).otherwise(F.abs("level") / 2)
     revision = F.when(F.abs(moved) <= limit + TOLERANCE, moved)
     return (
-        facts.where(F.col("source_file").isin(names) & is_finite("value"))
+        partitioned(facts.where(F.col("source_file").isin(names) & is_finite("value")), CELL[:-1])
         .groupBy(*CELL, F.array_position(text_array(names), F.col("source_file")).alias("number"))
         .agg(F.avg("value").alias("value"))
         .groupBy(*CELL)
