@@ -65,6 +65,9 @@ class Feed:
 
     With ``keys``, the last row of each key by ``order`` wins; without, rows are appended. With a
     ``poll`` interval such as ``"1 minute"``, the job keeps running once it has caught up.
+
+    A job that ``rereads`` its result in each batch catches up in a fixed number of batches, however
+    many files wait. With batches of a fixed size, its work would grow with the square of the input.
     """
 
     def __init__(
@@ -74,9 +77,11 @@ class Feed:
         poll: str | None = None,
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
+        rereads: bool = False,
     ):
         self.spark = store.spark
         self.poll = poll
+        self.rereads = rereads
         self.table = IncrementalTable(store.spark, store.path(name), keys, order)
         self.rejects = IncrementalTable(store.spark, store.rejects(name).path)
 
@@ -163,7 +168,8 @@ class Feed:
         batch_files = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
         if not self.poll:
             files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
-            batch_files = min(batch_files, math.ceil(files / _FIRST_RUN_BATCHES) or 1)
+            share = math.ceil(files / _FIRST_RUN_BATCHES) or 1
+            batch_files = share if self.rereads else min(batch_files, share)
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
         return reader.parquet(folder).where(wanted)
 

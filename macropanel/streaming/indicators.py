@@ -43,7 +43,7 @@ def stream_short_term_panel(
     The facts of a replaced file are taken back out of them.
     """
     store, name = Store(spark, output_dir), "live_short_term_means"
-    feed = Feed(store, name, poll)
+    feed = Feed(store, name, poll, rereads=True)
     means = RunningMeans(store, name, ["source_file", *ROW_KEYS, "indicator"])
     lookups = feed.fixed(input_dir, *_LOOKUPS)
 
@@ -84,7 +84,7 @@ def stream_curated_panel(
         means.relabel()
 
     store, name = Store(spark, output_dir), "live_curated_means"
-    feed, keys = Feed(store, name, poll), ["source_file", *ROW_KEYS, "indicator"]
+    feed, keys = Feed(store, name, poll, rereads=True), ["source_file", *ROW_KEYS, "indicator"]
     means = LabelledMeans(store, name, keys, {"location": countries, "subject_code": labels})
     source = feed.follow(input_dir, "indicator_facts", F.col("source_file").isin(*SHORT_TERM_FILES))
     means.relabel()
@@ -133,7 +133,7 @@ def stream_country_means(
 
     def follow(kind: str, table: str, lookups: list[str], decode: Callable) -> DataFrame:
         name = f"live_{kind}_means"
-        feed, means = Feed(store, name, poll), RunningMeans(store, name, COUNTRY_CELL)
+        feed, means = Feed(store, name, poll, rereads=True), RunningMeans(store, name, COUNTRY_CELL)
         fixed = feed.fixed(input_dir, *lookups)
 
         def fold(batch: Batch) -> None:

@@ -79,3 +79,18 @@ def test_sums_by_code_continue_stored_means_and_cancel_when_rewritten(spark, fra
     means.apply(frame(CODED, [("2020-01", "x", 1.0, -1)]), 1)
     means.apply(frame(CODED, [("2020-01", "y", 1.0, 3)]), 2)
     assert_same_rows(means.coded.read().select("codes.code", "count"), [("y", 3)])
+
+
+def test_a_long_backlog_takes_no_more_batches_than_a_short_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_MAX_FILES_PER_CORE", 1)
+    lookups = {"country_master": [("K", "k", "High", "Asia")], "subject_labels": [("P", "output")]}
+    tables = write_inputs(tmp_path / "in", indicator_facts=None, **lookups)
+    inbox = tmp_path / "in/indicator_facts.parquet"
+    inbox.mkdir()
+    files = 5 * spark.sparkContext.defaultParallelism
+    fact = ("short_term/production.csv", "K", "K", "P", None, None, None, "2020-01", 2.0)
+    for no in range(files):
+        pq.write_table(arrow_table(SCHEMAS["indicator_facts"], [fact]), inbox / f"{no}.parquet")
+    means = stream_short_term_panel(spark, tables, str(tmp_path / "out"))
+    assert_same_rows(means.select("value", "pairings"), [(2.0, files)])
+    assert Store(spark, tmp_path / "out").table("live_short_term_means").note("increment") == 2
