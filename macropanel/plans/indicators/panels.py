@@ -62,10 +62,8 @@ def publish_country_panel(
     store: Store, name: str, facts: DataFrame, input_dir: str, rejects: DataFrame | None = None
 ) -> DataFrame:
     """Publish a panel of means and return its cells. ``panel_loss_audit`` shows what it omits."""
-    pairings = panel_pairings(facts, *read_lookups(store.spark, input_dir)).withColumns(
-        {tag: F.lit(text) for tag, text in PANEL_TAGS.items()}
-    )
-    return store.publish_panel(name, pairings, PANEL_KEYS, "indicator", "copies", rejects)
+    pairings = panel_pairings(facts, *read_lookups(store.spark, input_dir))
+    return store.publish_panel(name, pairings, ROW_KEYS, "indicator", "copies", rejects, PANEL_TAGS)
 
 
 def leading_indicator_panel(

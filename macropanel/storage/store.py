@@ -1,6 +1,6 @@
 """The output folder of a run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +69,18 @@ class Store:
         label: str,
         weight: str | None = None,
         rejects: DataFrame | None = None,
+        tags: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Publish the means of ``rows`` as ``<name>_cells`` and then, from those, as a wide panel.
 
         Returns the cells of the stored panel. If there are too many labels for columns, that is an
-        error, but the long table has been published by then.
+        error, but the long table has been published by then. ``tags`` are constant columns that
+        follow the keys; as keys they would cost the means a second shuffle.
         """
-        cells = self.publish(f"{name}_cells", label_means(rows, keys, label, weight))
+        tags = tags or {}
+        constants = (F.lit(text).alias(tag) for tag, text in tags.items())
+        means = label_means(rows, keys, label, weight).select(*keys, *constants, label, "value")
+        cells, keys = self.publish(f"{name}_cells", means), [*keys, *tags]
         return panel_cells(self.publish(name, widen(cells, keys, label), rejects), keys, label)
 
     def publish_both_forms(
