@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import present
 from macropanel.functions.numbers import TOLERANCE, is_finite, parse_price
 from macropanel.functions.periods import month_of_date, parse_month
+from macropanel.operators.partitions import partitioned
 from macropanel.operators.upsert import stack
 from macropanel.plans.cubes.slices import slice_cube
 from macropanel.plans.indicators.panels import SHORT_TERM_FILES
@@ -58,9 +59,9 @@ def cube_download_compare(
     )
     excess = F.abs(F.col("cube") - F.col("download")) - agreement * F.abs("download")
     return (
-        both.groupBy(*series, "month")
+        partitioned(both.where(present(*series, "month")), series)
+        .groupBy(*series, "month")
         .agg(F.avg("download").alias("download"), F.avg("cube").alias("cube"))
-        .where(present(*series, "month"))
         .groupBy(*series)
         .agg(
             F.count_if(~present("cube")).alias("only_download"),
