@@ -20,6 +20,9 @@ from macropanel.storage.versions import WHOLE, Version, VersionedTable
 _LAYER_RATIO = 4
 _MAX_LAYERS = 4
 
+# The keys of about so many rows can be broadcast. Joining more to a part shuffles all of that part.
+_BROADCAST_ROWS = 50_000
+
 # A task that combines rows and sorts them for writing holds each about this many times over.
 _COPIES_IN_TASK = 3
 
@@ -107,12 +110,17 @@ class HistoryTable(VersionedTable):
         ``combine`` groups terms by the columns that it is given into rows of the table, and
         ``terms_of`` turns stored rows back into terms. New and stored terms meet in one shuffle,
         which also lays them out for writing.
+
+        Only terms that are few enough to broadcast become layers. More would have the parts under
+        them shuffled to find their keys, and again by every reader, so those parts are rewritten.
         """
         version = self.current() or Version({}, {}, {"buckets": self.buckets})
         part = self._part(version.notes["buckets"])
         with temporary_stages():
             terms, earlier = staged(terms), []
             sizes, layers, merged = self._weigh(version, terms)
+            if sum(sum(layers[name]) for name in sizes.keys() - merged) > _BROADCAST_ROWS:
+                merged = set(sizes)
             if merged & version.parts.keys():
                 earlier.append(self._read_where(merged.__contains__))
             if layered := sizes.keys() - merged:

@@ -50,6 +50,17 @@ def test_small_batches_lie_over_the_stored_means_until_they_pile_up(spark, frame
         assert_same_rows(means.read(), [("2020-01", "0", 1.0, number + 1), *rows[number + 1 :]])
 
 
+def test_a_batch_too_large_to_broadcast_leaves_readers_nothing_to_shuffle(spark, tmp_path, capsys):
+    means = RunningMeans(Store(spark, tmp_path), "means", KEYS)
+    cell = "string(2019 + id % 2) AS period", "string(id) AS country_name", "1L AS weight"
+    means.apply(spark.range(300_000).selectExpr(*cell, "1D AS value"), 0)
+    means.apply(spark.range(60_000).selectExpr(*cell, "3D AS value"), 1)
+    means.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = means.read().groupBy("value", "count").agg(F.count("*").alias("cells"))
+    assert_same_rows(found, [(1.0, 1, 240_000), (2.0, 2, 60_000)])
+
+
 def test_a_batch_reads_no_earlier_sums_by_code(spark, frame, tmp_path, monkeypatch):
     store, names = Store(spark, tmp_path), [("x", "a", 1)]
     means = LabelledMeans(store, "means", KEYS, {"code": lambda: frame(NAMES, names)})
