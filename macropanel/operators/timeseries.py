@@ -1,6 +1,6 @@
 """Operators on monthly series: rows ``(*keys, month, value)`` with one row per month number.
 
-``monthly_means`` reduces any number of repeated facts to that form with a two-phase aggregation.
+``monthly_means`` reduces any number of repeated facts to that form, in tasks of bounded memory.
 From then on the calendar bounds the size of a series, so a window or an array per series is safe
 however skewed the facts were. All windows of a series share one shuffle and one sort.
 """
@@ -25,9 +25,10 @@ def monthly_means(
     the keys. Packed years unfold into far more than their shuffled bytes, so the number of tasks
     follows the number of facts.
     """
+    tasks = task_count(facts.sparkSession, facts.count())
     return (
-        _years_of_means(facts, keys)
-        .repartition(task_count(facts.sparkSession, facts.count()), *(partition_by or keys))
+        _years_of_means(facts, keys, tasks)
+        .repartition(tasks, *(partition_by or keys))
         .sortWithinPartitions(*keys, "january")
         .selectExpr(*keys, "january", "posexplode(means) AS (place, value)")
         .where(present("value"))
@@ -38,7 +39,8 @@ def monthly_means(
 def packed_means(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same means with one row per series, in which ``month`` and ``value`` are arrays."""
     months = "array_compact(transform(means, (mean, i) -> if(mean IS NULL, NULL, january + i)))"
-    years = _years_of_means(facts, keys).withColumns(
+    tasks = task_count(facts.sparkSession, facts.count())
+    years = _years_of_means(facts, keys, tasks).withColumns(
         {"month": F.expr(months), "value": F.array_compact("means")}
     )
     return pack(years, keys, "january", "month", "value").selectExpr(
@@ -211,15 +213,20 @@ def unit_profiles(packed: DataFrame, keys: Sequence[str], min_months: int) -> Da
     )
 
 
-def _years_of_means(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys outweigh values by far, so rows are aggregated and shuffled as years of twelve means."""
+def _years_of_means(facts: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Keys outweigh values by far, so means are aggregated and passed on as years of twelve.
+
+    One split of a scan can hold millions of years, so facts are shuffled before they are averaged.
+    The repeats within one year of one series pass through one task, in a single hash entry.
+    """
     means = ", ".join(f"avg(value) FILTER (WHERE place = {place})" for place in range(12))
     return (
         facts.where(present(*keys) & is_finite("value"))
         .select(*keys, "value", computed_once(parse_month(F.col("period"))).alias("month"))
         .where(present("month"))
-        .withColumn("place", F.col("month") % 12)
-        .groupBy(*keys, F.expr("month - place AS january"))
+        .selectExpr(*keys, "value", "month % 12 AS place", "month - month % 12 AS january")
+        .repartition(tasks, *keys, "january")
+        .groupBy(*keys, "january")
         .agg(F.expr(f"array({means}) AS means"))
     )
 
