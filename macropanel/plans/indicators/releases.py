@@ -11,7 +11,7 @@ from macropanel.functions.text import matches_path
 from macropanel.operators.partitions import partitioned
 from macropanel.operators.upsert import stack
 from macropanel.sources.landed import WITHDRAWN
-from macropanel.sources.tables import landed_table, read_table
+from macropanel.sources.tables import landed_table, read_table, table_home
 from macropanel.storage.store import Store
 from macropanel.storage.versions import WHOLE, VersionedTable
 
@@ -77,7 +77,8 @@ def leading_release_merge(
 ) -> DataFrame:
     """Merge all releases into one history in which the newest release of each cell wins."""
     history = Store(spark, output_dir).table("leading_history")
-    landed, withdrawn = landed_table(spark, input_dir, "indicator_facts"), []
+    home = table_home(spark, input_dir, "indicator_facts")
+    landed, withdrawn = landed_table(spark, home, "indicator_facts"), []
     if landed.ledger.current():
         gone = landed.changed_files(after=0).where(F.col("status") == WITHDRAWN)
         withdrawn = release_names(gone.withColumnRenamed("path", "source_file"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.columns import checksum_of, quoted
+from macropanel.sources.tables import table_home
 from macropanel.storage.files import SharedPath
 
 
@@ -21,8 +22,9 @@ def row_checksum(rows: DataFrame) -> str:
 
 def file_checksum(spark: SparkSession, input_dir: str, name: str) -> str | None:
     """A checksum of the names, sizes and times of an input table's files. None is opened."""
+    home = table_home(spark, input_dir, name)
     endings = "parquet", "csv", "parquet.ledger/versions"
-    places = (f"{input_dir}/{name}.{ending}" for ending in endings)
+    places = (f"{home}/{name}.{ending}" for ending in endings)
     found = [place for place in places if SharedPath(spark, place).exists()]
     files = spark.read.load(found, "binaryFile", recursiveFileLookup=True)
     return files.agg(checksum_of(F.xxhash64("path", "length", "modificationTime"))).first()[0]

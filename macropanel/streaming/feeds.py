@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.parallel import together
 from macropanel.sources.fingerprints import row_checksum
 from macropanel.sources.landed import LandedTable, origin
-from macropanel.sources.tables import SCHEMAS, read_table, table_path
+from macropanel.sources.tables import SCHEMAS, read_table, table_home, table_path
 from macropanel.storage.files import SharedPath
 from macropanel.storage.increments import IncrementalTable
 from macropanel.storage.scratch import temporary_stages
@@ -91,6 +91,7 @@ class Feed:
         A landed table, or one that does not exist yet, gives a batch per completed landing. Any
         other gives its Parquet files as they appear.
         """
+        input_dir = table_home(self.spark, input_dir, table)
         landed = LandedTable(self.spark, table_path(input_dir, table))
         exists = SharedPath(self.spark, landed.path).exists()
         is_landed = bool(landed.ledger.current()) or not exists
