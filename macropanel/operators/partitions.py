@@ -21,6 +21,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(2, cores, math.ceil(rows / ROWS_PER_TASK))
 
 
+def unbuffered_task_count(spark: SparkSession) -> int:
+    """The most tasks that a shuffle can feed without its writers holding their rows in memory."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows and shuffle them by key into that many tasks.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.columns import computed_once, present
 from macropanel.functions.numbers import TOLERANCE, is_finite
 from macropanel.functions.periods import parse_month
-from macropanel.operators.partitions import task_count
+from macropanel.operators.partitions import task_count, unbuffered_task_count
 
 
 def monthly_means(
@@ -218,7 +218,12 @@ def _years_of_means(facts: DataFrame, keys: Sequence[str], tasks: int) -> DataFr
 
     One split of a scan can hold millions of years, so facts are shuffled before they are averaged.
     The repeats within one year of one series pass through one task, in a single hash entry.
+
+    A scan that feeds too many tasks holds its whole split to sort it. An entry stands for twelve
+    months, so a task takes up to twelve times its share of facts if that spares the scan this sort.
     """
+    if tasks <= 12 * (limit := unbuffered_task_count(facts.sparkSession)):
+        tasks = min(tasks, limit)
     means = ", ".join(f"avg(value) FILTER (WHERE place = {place})" for place in range(12))
     return (
         facts.where(present(*keys) & is_finite("value"))
